@@ -1,10 +1,19 @@
 """Cartferry moves a web shop's customers, gift cards, orders and products to another platform."""
 
 from cartferry.delivery.dry_run import DryRun
-from cartferry.delivery.transport import HttpTransport
+from cartferry.delivery.transport import HeaderFile, HttpTransport
 from cartferry.plans.migration import Migration, Mode
 from cartferry.session import build_session
 from cartferry.settings import Settings
 from cartferry.sources.extracts import Shop
 
-__all__ = ["DryRun", "HttpTransport", "Migration", "Mode", "Settings", "Shop", "build_session"]
+__all__ = [
+    "DryRun",
+    "HeaderFile",
+    "HttpTransport",
+    "Migration",
+    "Mode",
+    "Settings",
+    "Shop",
+    "build_session",
+]

@@ -1,8 +1,8 @@
 """Resumable delivery: requests go out in waves, and each wave's replies are stored before the next.
 
-The stored replies are the record of what happened; ledger and error log follow from them and are
-brought up to date when a delivery starts. A run that dies loses at most the replies of the wave in
-flight. Those requests are sent again, under the same idempotency keys.
+The stored replies are the record of what happened; the ledger and the error log follow from them.
+A run that dies loses at most the replies of the wave in flight. Those requests are sent again,
+under the same idempotency keys.
 """
 
 from __future__ import annotations
@@ -12,13 +12,12 @@ import math
 from collections.abc import Callable, Iterator
 from itertools import islice
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartferry.delivery.books import ErrorLog, Ledger
 from cartferry.delivery.sender import send
 from cartferry.delivery.transport import Transport
-from cartferry.operators.keyed import stack
 from cartferry.operators.ranking import with_rank
 from cartferry.operators.replies import created_ids, with_outcome
 from cartferry.settings import Settings
@@ -29,7 +28,10 @@ from cartferry.sources.tables import Journal, concurrently
 
 log = logging.getLogger(__name__)
 
-Repair = Callable[[DataFrame], DataFrame]
+Transform = Callable[[DataFrame], DataFrame]
+
+# Marks a batch of replies that both the ledger and the error log have taken in.
+BOOKED = "_BOOKED"
 
 
 class WrongTarget(RuntimeError):
@@ -46,14 +48,13 @@ class Courier:
         self.ledger = Ledger(spark, f"{path}/ledger")
         self.error_log = ErrorLog(spark, f"{path}/error_log")
         self._targets = Folder(spark, f"{path}/target")
-        self._last_reply_id = 0
 
     def create(
         self,
         entity: str,
-        requests: Callable[[DataFrame], DataFrame],
+        requests: Transform,
         transport: Transport,
-        repair: Repair | None = None,
+        repair: Transform | None = None,
         max_waves: int | None = None,
     ) -> DataFrame:
         """Create the records that are not in the ledger, and return this run's replies.
@@ -62,79 +63,70 @@ class Courier:
         for all others. ``repair`` picks the refusals that get one more attempt and gives their
         ``retry_body``. ``max_waves`` stops early, say to look at a first wave in the target.
         """
-        self._begin(transport)
-        if self.replies.exists():
-            self._record(self._stored_replies(entity), fresh=False)
-        received = [self.replies.read().limit(0)]
+        self._open_books(transport)
+        batches = []
         pending = requests(self.ledger.ids(entity).select("record_key"))
         for wave in islice(self._waves(pending), max_waves):
-            replies = self._send(wave, transport)
+            batches.append(self._send(wave, transport))
             if repair:
-                replies = replies.unionByName(self._send(_retries(repair(replies)), transport))
-            self._record(replies, fresh=True)
-            received.append(replies)
-        return stack(received)
+                repaired = repair(self.replies.read(batches[-1:]))
+                batches.append(self._send(_retries(repaired), transport))
+            self._book(fresh=True)
+        return self.replies.read(batches)
 
-    def follow_up(
-        self, entity: str, actions: Callable[[DataFrame], DataFrame], transport: Transport
-    ) -> DataFrame:
+    def follow_up(self, entity: str, actions: Transform, transport: Transport) -> DataFrame:
         """Act on the records that were created from here, and return this run's replies.
 
         ``actions`` is given their ``(record_key, target_id)`` and returns the actions due. Those
         that the target has already carried out are left out, so an interrupted run is made up for.
         """
-        self._begin(transport)
-        stored = self._stored_replies(entity)
+        self._open_books(transport)
+        stored = self.replies.read().where(F.col("entity") == entity)
         done = with_outcome(stored.where("step > 0")).where("readable AND NOT refused")
         due = actions(created_ids(stored, entity)).join(done, "endpoint", "left_anti")
-        received = [stored.limit(0)]
+        batches = []
         for wave in self._waves(_action_requests(due)):
-            received.append(self._send(wave, transport))
-            self.error_log.record(received[-1], fresh=True)
-        return stack(received)
+            batches.append(self._send(wave, transport))
+            self._book(fresh=True)
+        return self.replies.read(batches)
 
-    def _begin(self, transport: Transport) -> None:
-        """Make sure that the books are this target's, and find where their reply ids end."""
+    def _open_books(self, transport: Transport) -> None:
+        """Make sure that the books are this target's, and finish what a dead run left unbooked."""
         known = self._targets.find("*")
         if not known:
             self._targets.touch(transport.target)
         elif known != [transport.target]:
             raise WrongTarget(f"these books are kept for {known[0]}, not {transport.target}")
-        journals = (self.replies, self.ledger.journal, self.error_log.journal)
-        reply_ids = stack(journal.read().select("reply_id") for journal in journals)
-        self._last_reply_id = reply_ids.agg(F.max("reply_id")).first()[0] or 0
-
-    def _stored_replies(self, entity: str) -> DataFrame:
-        return self.replies.read().where(F.col("entity") == entity)
+        self._book(fresh=False)
+
+    def _book(self, *, fresh: bool) -> None:
+        versions = self.replies.versions
+        batches = sorted(set(versions.current()) - set(versions.marked(BOOKED)))
+        if not batches:
+            return
+        replies = self.replies.read(batches)
+        books = (self.ledger, self.error_log)
+        concurrently(self.spark, lambda book: book.record(replies, fresh=fresh), books)
+        for batch in batches:
+            versions.mark(batch, BOOKED)
 
     def _waves(self, requests: DataFrame) -> Iterator[DataFrame]:
-        """The requests in sending order, stored first so that a retried task finds the same ones."""
+        """The requests in sending order, stored first so that a retried task finds the same."""
         size = self.settings.wave_size
         outbox = materialize(requests)
         total = outbox.count()
         log.info("%d requests to send, in waves of %d", total, size)
         if total > size:
             ranked = with_rank(outbox, "_rank", "entity", ["send_order", "record_key", "step"])
-            dealt = ranked.withColumn("_wave", F.expr(f"(_rank - 1) div {size:d}"))
-            outbox = materialize(dealt, partition_by="_wave")
+            dealt = ranked.withColumn("wave", F.expr(f"(_rank - 1) div {size:d}"))
+            outbox = materialize(dealt, partition_by="wave")
             for wave in range(math.ceil(total / size)):
-                yield outbox.where(F.col("_wave") == wave)
+                yield outbox.where(F.col("wave") == wave)
         elif total:
             yield outbox
 
-    def _send(self, requests: DataFrame, transport: Transport) -> DataFrame:
-        sent = Observation()
-        replies = send(requests, transport, self.settings.senders, self._last_reply_id + 1)
-        stored = self.replies.append(
-            replies.observe(sent, F.count("*").alias("replies"), F.max("reply_id").alias("last"))
-        )
-        log.info("%d replies stored", sent.get["replies"])
-        self._last_reply_id = sent.get["last"] or self._last_reply_id
-        return stored
-
-    def _record(self, replies: DataFrame, *, fresh: bool) -> None:
-        books = (self.ledger, self.error_log)
-        concurrently(self.spark, lambda book: book.record(replies, fresh=fresh), books)
+    def _send(self, requests: DataFrame, transport: Transport) -> str:
+        return self.replies.append(send(requests, transport, self.settings.senders))
 
 
 def _retries(repaired: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import time
 from collections.abc import Iterator
 from datetime import UTC, datetime
 
@@ -20,17 +21,19 @@ from cartferry.sources.tables import parse_schema
 cloudpickle.register_pickle_by_value(delivery)
 
 
-def send(requests: DataFrame, transport: Transport, senders: int, first_id: int) -> DataFrame:
+def send(requests: DataFrame, transport: Transport, senders: int) -> DataFrame:
     """The reply to each request, in the shape of the ``api_replies`` extract.
 
     Evaluating the result makes the calls, so write it exactly once and read it back. ``senders``
     tasks work at once, each in ``send_order``, and one record's steps stay together and in order.
-    Reply ids are unique, at least ``first_id``, and higher for a record's later steps.
+    Reply ids count up from the clock's nanoseconds, which no sender can outrun: they are unique,
+    and higher for a record's later replies, without anything having to be looked up.
     """
     if requests.sparkSession.conf.get("spark.speculation", "false").lower() == "true":
         raise RuntimeError("turn spark.speculation off: a speculative task would send twice")
     schema = parse_schema(SOURCE_SCHEMAS["api_replies"])
     arrow_schema = to_arrow_schema(schema)
+    first_id = time.time_ns()
 
     def call_target(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reply_ids = itertools.count(first_id + TaskContext.get().partitionId(), senders)

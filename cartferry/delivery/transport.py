@@ -11,6 +11,7 @@ import urllib.request
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from http import HTTPStatus
+from pathlib import Path
 from typing import NamedTuple, Protocol
 
 
@@ -49,6 +50,17 @@ class Transport(Protocol):
         """Send one request and wait for the reply."""
 
 
+@dataclass(frozen=True)
+class HeaderFile:
+    """Credentials from a JSON object of headers, in a file that is mounted on every executor."""
+
+    path: str
+
+    def __call__(self) -> Mapping[str, str]:
+        """Read the file anew, so that a rotated secret takes effect during a long delivery."""
+        return json.loads(Path(self.path).read_text(encoding="utf-8"))
+
+
 class _NoRedirects(urllib.request.HTTPRedirectHandler):
     """Following a redirect would hand the credentials to whichever host it names."""
 

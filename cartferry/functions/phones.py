@@ -15,6 +15,9 @@ SEPARATOR = ";"
 NATIONAL_LENGTH = 10
 ZIP_LENGTH = 5
 
+# The form that the target always accepts.
+WELL_FORMED = "[0-9]{3}-[0-9]{3}-[0-9]{4}(;ext=[0-9]+)?"
+
 
 def mark_extension(typed: Column | str) -> Column:
     """The typed text in lower case, with every extension marker turned into the separator."""

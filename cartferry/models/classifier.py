@@ -23,7 +23,7 @@ MAX_CLASSES = 100
 
 
 def split(key: str, label: Column | str) -> Column:
-    """'unlabelled', 'test' or 'train'. Equal keys fall alike, so none is both learned and tested."""
+    """'unlabelled', 'test' or 'train'. No key is both learned from and tested on."""
     return (
         F.when(F.isnull(label), "unlabelled")
         .when(is_drawn(key, TEST_OUT_OF_256), "test")
@@ -53,9 +53,9 @@ def classify(
     else:
         nominal = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
         number = (F.array_position(labels, F.col(label)) - 1).cast("double")
-        known = train.select("features", number.alias("label", metadata=nominal)).where("label >= 0")
+        numbered = train.select("features", number.alias("label", metadata=nominal))
         tree = DecisionTreeClassifier(maxDepth=depth, minInstancesPerNode=min_leaf, seed=0)
-        model = tree.fit(known)
+        model = tree.fit(numbered.where("label >= 0"))
         weights = dict(zip(features, model.featureImportances.toArray().round(3), strict=True))
         log.info("%s: feature importances %s", label, {k: float(v) for k, v in weights.items()})
         scored = model.transform(examples)

@@ -53,7 +53,7 @@ def predict_customer_segment(
 def predict_carrier(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """A carrier for every tracking number, learned from the shape of those whose track names one."""
+    """A carrier for every tracking number, learned from the numbers whose track names one."""
     track = F.col("track")
     own_van = F.lower(track.title).isin([title.lower() for title in settings.house_track_titles])
     carrier = F.coalesce(fulfillments.named_carrier(track), F.when(own_van, settings.house_carrier))
@@ -107,13 +107,14 @@ def predict_phone_rejection(
     # The target sees the cleaned phone, so that is what the features describe.
     number = F.substring_index("clean_phone", phones.SEPARATOR, 1)
     features = {
+        "well_formed": F.col("clean_phone").rlike(f"^({phones.WELL_FORMED})?$"),
         "length": F.length("clean_phone"),
         "digits": F.length(digits(number)),
         "symbols": F.regexp_count(number, F.lit("[^0-9-]")),
         "extension_length": F.length("phone_ext"),
         "extension_symbols": F.regexp_count("phone_ext", F.lit("[^0-9]")),
     }
-    result = classify(buyers, "refused", features, depth=5, min_leaf=5).selectExpr(
+    result = classify(buyers, "refused", features, depth=4, min_leaf=8).selectExpr(
         "email", "split", "refused", "coalesce(chances[1], 0.0D) AS risk"
     )
     area = held_out_auc(result, "refused", "risk")

@@ -9,7 +9,13 @@ from cartferry.functions.contacts import normalize_email
 from cartferry.functions.numbers import flag
 from cartferry.functions.text import fold, or_empty
 from cartferry.operators import cleansing
-from cartferry.operators.attributes import ACCOUNT, SAVED_ADDRESS, read_attributes
+from cartferry.operators.attributes import (
+    ACCOUNT,
+    SAVED_ADDRESS,
+    attribute_rows,
+    pivot,
+    read_attributes,
+)
 from cartferry.operators.customers import emailed_orders
 from cartferry.operators.skew import salted_join
 from cartferry.settings import Settings
@@ -80,28 +86,49 @@ def default_addresses(orders: DataFrame, addresses: DataFrame) -> DataFrame:
     return _with_typed_fields(_default_uses(orders, addresses), orders, addresses).drop("origin")
 
 
-def address_book(
+def saved_addresses(
     attributes: DataFrame, accounts: DataFrame, lookups: DataFrame, settings: Settings
 ) -> DataFrame:
-    """Accounts' saved addresses that are complete and lie in a known region and country."""
-    saved = read_attributes(
-        attributes, SAVED_ADDRESS, ADDRESS_ATTRIBUTES, settings, ADDRESS_ATTRIBUTES, "street"
-    ).withColumnRenamed("entity_id", "address_id")
+    """Every saved address with its owner, once per region of its name.
+
+    Those with a ``problem`` are incomplete, ownerless or cannot be placed, and do not migrate.
+    """
+    rows = attribute_rows(attributes, SAVED_ADDRESS, ADDRESS_ATTRIBUTES, settings)
+    saved = pivot(rows, ADDRESS_ATTRIBUTES, settings, ADDRESS_ATTRIBUTES, parent_from="street")
     names = read_attributes(attributes, ACCOUNT, NAME_ATTRIBUTES, settings, NAME_ATTRIBUTES)
-    owners = accounts.join(names, "entity_id").withColumnRenamed("entity_id", "parent_id")
-    countries = lookups.where(F.col("kind") == "country").select(fold("code").alias("_country"))
+    owners = accounts.join(names, "entity_id").selectExpr(
+        "entity_id AS parent_id", "email", *NAME_ATTRIBUTES, "true AS owned"
+    )
+    countries = lookups.where(F.col("kind") == "country").select(fold("code").alias("country"))
     regions = lookups.where(F.col("kind") == "region").select(
-        fold("default_name").alias("_region"),
+        fold("default_name").alias("region"),
         F.col("lookup_id").alias("region_id"),
         F.col("code").alias("province"),
     )
-    located = saved.join(countries, fold("country_code") == F.col("_country"), "left_semi").join(
-        regions, fold("region_name") == F.col("_region")
+    problem = (
+        F.when(F.size("missing") > 0, "missing_attribute")
+        .when(F.isnull("owned"), "no_named_account")
+        .when(F.isnull("country"), "unknown_country")
+        .when(F.isnull("region"), "unknown_region")
+    )
+    return (
+        salted_join(saved, owners, "parent_id", "left", keys_like=rows)
+        .join(countries.distinct(), fold("country_code") == F.col("country"), "left")
+        .join(regions, fold("region_name") == F.col("region"), "left")
+        .withColumnsRenamed({"entity_id": "address_id", "parent_id": "account_id"})
+        .withColumn("problem", problem)
     )
-    return salted_join(located, owners, "parent_id", keys_like=attributes).select(
+
+
+def address_book(
+    attributes: DataFrame, accounts: DataFrame, lookups: DataFrame, settings: Settings
+) -> DataFrame:
+    """Accounts' saved addresses that are complete and lie in a known region and country."""
+    saved = saved_addresses(attributes, accounts, lookups, settings)
+    return saved.where(F.col("problem").isNull()).select(
         "address_id",
         "region_id",
-        F.col("parent_id").alias("account_id"),
+        "account_id",
         normalize_email("email").alias("email"),
         F.trim("first_name").alias("first_name"),
         F.trim("last_name").alias("last_name"),
@@ -124,17 +151,16 @@ def gather_addresses(
 ) -> DataFrame:
     """The customers' default, billing, shipping and saved addresses, each with its ``clean_phone``.
 
+    ``book`` is the customers' own address book. Billing and shipping rows name their ``order_id``.
     Only ids travel until the last join, so the wide address rows are shuffled once.
     """
-    emails = customers.select("email")
     emailed = emailed_orders(orders)
-    uses = emailed.select("email", address_uses()).unionByName(_default_uses(orders, addresses))
-    uses = salted_join(uses, emails, "email", keys_like=emailed)
+    uses = emailed.select("email", F.col("entity_id").alias("order_id"), address_uses())
+    uses = uses.unionByName(_default_uses(orders, addresses), allowMissingColumns=True)
+    uses = salted_join(uses, customers.select("email"), "email", keys_like=emailed)
     typed = _with_typed_fields(uses, orders, addresses).withColumnRenamed("address_id", "source_id")
-    saved = salted_join(book, emails, "email").withColumns(
-        {"origin": F.lit("book"), "source_id": F.lit(None).cast("bigint")}
-    )
-    gathered = typed.unionByName(saved.select(*typed.columns))
+    saved = book.drop("address_id", "region_id", "account_id").withColumn("origin", F.lit("book"))
+    gathered = typed.unionByName(saved, allowMissingColumns=True)
     return cleansing.with_clean_phone(gathered, "phone", settings).drop("phone", "phone_ext")
 
 
@@ -178,6 +204,7 @@ def finish_addresses(gathered: DataFrame, lost: DataFrame) -> DataFrame:
         .select(
             "email",
             "origin",
+            "order_id",
             "source_id",
             flag(F.col("origin") == "default").alias("is_default"),
             *ADDRESS_FIELDS[:-1],

@@ -29,6 +29,14 @@ def store_values(values: DataFrame, entity_type: int, settings: Settings) -> Dat
     )
 
 
+def attribute_rows(
+    values: DataFrame, entity_type: int, names: Sequence[str], settings: Settings
+) -> DataFrame:
+    """The ``store_values`` of the named attributes; the others are skipped by the scan."""
+    wanted = F.col("attribute_id").isin([settings.attribute_ids[name] for name in names])
+    return store_values(values, entity_type, settings).where(wanted)
+
+
 def pivot(
     values: DataFrame,
     names: Sequence[str],
@@ -65,13 +73,8 @@ def read_attributes(
     names: Sequence[str],
     settings: Settings,
     required: Sequence[str] = (),
-    parent_from: str | None = None,
 ) -> DataFrame:
-    """The named attributes of the entities that have a row for each required one.
-
-    Other attributes are filtered out at the scan.
-    """
-    wanted = F.col("attribute_id").isin([settings.attribute_ids[name] for name in names])
-    rows = store_values(values, entity_type, settings).where(wanted)
-    entities = pivot(rows, names, settings, required, parent_from)
+    """The named attributes of the entities that have a row for each required one."""
+    rows = attribute_rows(values, entity_type, names, settings)
+    entities = pivot(rows, names, settings, required)
     return entities.where("size(missing) = 0").drop("missing") if required else entities

@@ -58,6 +58,12 @@ def buyers(orders: DataFrame, lookups: DataFrame, settings: Settings) -> DataFra
     return qualifying.groupBy("email").agg(first_tax_exemption().alias("tax_exempt"))
 
 
+def accounts_of(customers: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The accounts that are registered under the email of one of the customers."""
+    normalized = accounts.withColumn("email", normalize_email("email"))
+    return salted_join(normalized, customers.select("email"), "email")
+
+
 def first_accounts(accounts: DataFrame) -> DataFrame:
     """``(email, source_id)``: the oldest account registered under each email."""
     return accounts.groupBy(normalize_email("email").alias("email")).agg(

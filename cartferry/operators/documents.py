@@ -15,11 +15,11 @@ from pyspark.sql.types import DecimalType
 
 from cartferry.functions.json import TIME_FORMAT, render
 from cartferry.functions.text import fold, or_empty, title_case
-from cartferry.operators import order_lines
 from cartferry.operators.addresses import ADDRESS_FIELDS
 from cartferry.operators.fulfillments import collapse_fulfillments
 from cartferry.operators.gift_cards import reissue
-from cartferry.operators.keyed import with_children
+from cartferry.operators.keyed import with_child, with_children
+from cartferry.operators.order_lines import properties
 from cartferry.operators.orders import note_attributes
 from cartferry.operators.skew import salted_join
 from cartferry.settings import Settings
@@ -114,22 +114,7 @@ def gift_card_documents(staged: Staged) -> DataFrame:
 def order_documents(staged: Staged, customers: DataFrame, settings: Settings) -> DataFrame:
     """Orders with their addresses and child rows. The buyer gets no mail about an old order."""
     consent = customers.selectExpr("email", "accepts_marketing = 1 AS buyer_accepts_marketing")
-    rows = salted_join(_decimals_as_text(staged["orders"]), consent, "email", "left")
-    rows = rows.join(_addresses_by_slot(staged["addresses"]), "order_id", "left")
-    lines = staged["line_items"].withColumn("properties", order_lines.properties())
-    rows = with_children(
-        rows, "line_items", _decimals_as_text(lines), "order_id", ["item_id"], LINE_FIELDS
-    )
-    children = {
-        "transactions": staged["transactions"],
-        "tax_lines": staged["tax_lines"],
-        "discount_codes": staged["discounts"],
-        "shipping_lines": staged["shipping_lines"],
-        "fulfillments": collapse_fulfillments(staged["fulfillments"], settings).drop("track_count"),
-    }
-    for name, table in children.items():
-        rows = with_children(rows, name, _decimals_as_text(table), "order_id")
-
+    headers = salted_join(_decimals_as_text(staged["orders"]), consent, "email", "left")
     no_address = F.parse_json(F.lit("{}"))
     document = F.struct(
         F.concat(F.lit("#"), "name").alias("name"),
@@ -147,7 +132,30 @@ def order_documents(staged: Staged, customers: DataFrame, settings: Settings) ->
     )
     has_notes = F.size("note_attributes") > 0
     body = _render_with_optional("order", document, "note_attributes", has_notes)
-    return _with_body(rows.withColumn("note_attributes", note_attributes()), "name", body)
+    return _with_body(_with_order_parts(headers, staged, settings), "name", body)
+
+
+def _with_order_parts(rows: DataFrame, staged: Staged, settings: Settings) -> DataFrame:
+    """Join all child tables on the order's id. Those with one row per order need no grouping."""
+    lines = _decimals_as_text(staged["line_items"]).withColumn("properties", properties())
+    rows = with_children(rows, "line_items", lines, "order_id", ["item_id"], LINE_FIELDS)
+    for name in ("transactions", "tax_lines"):
+        rows = with_children(rows, name, _decimals_as_text(staged[name]), "order_id")
+    slots = staged["addresses"].drop("source_id")
+    singles = {
+        "billing": slots.where("slot = 'billing'").drop("slot"),
+        "shipping": slots.where("slot = 'shipping'").drop("slot"),
+        "discount_code": _decimals_as_text(staged["discounts"]),
+        "shipping_line": _decimals_as_text(staged["shipping_lines"]),
+        "fulfillment": collapse_fulfillments(staged["fulfillments"], settings).drop("track_count"),
+    }
+    for name, table in singles.items():
+        rows = with_child(rows, name, table, "order_id")
+    lists = {
+        f"{name}s": F.expr(f"if({name} IS NULL, array(), array({name}))")
+        for name in ("discount_code", "shipping_line", "fulfillment")
+    }
+    return rows.withColumns(lists | {"note_attributes": note_attributes()})
 
 
 def _with_body(rows: DataFrame, key: str, body: Column) -> DataFrame:
@@ -168,16 +176,6 @@ def _distinct_addresses(addresses: DataFrame) -> DataFrame:
     )
 
 
-def _addresses_by_slot(slots: DataFrame) -> DataFrame:
-    address = F.struct(*ADDRESS_FIELDS, "is_billing", "is_shipping")
-    return slots.groupBy("order_id").agg(
-        *(
-            F.max(F.when(F.col("slot") == slot, address)).alias(slot)
-            for slot in ("billing", "shipping")
-        )
-    )
-
-
 def _printable_transaction(transaction: Column) -> Column:
     """The target wants '' for a missing authorization, and also for a missing card id."""
     card = F.coalesce(transaction.gift_card_id.cast("variant"), F.lit("").cast("variant"))
@@ -194,7 +192,7 @@ def _printable_fulfillment(fulfillment: Column) -> Column:
 
 
 def _printable(rows: DataFrame) -> list[Column | str]:
-    """All columns, with decimals as text at their full scale so that no reader rounds them."""
+    """All columns, with decimals as text at their full scale so that no digit is lost."""
     return [
         F.col(column.name).cast("string").alias(column.name)
         if isinstance(column.dataType, DecimalType)

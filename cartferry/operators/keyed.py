@@ -85,6 +85,12 @@ def with_children(
     return parents.join(nested, key, "left").withColumn(name, F.coalesce(name, F.array()))
 
 
+def with_child(parents: DataFrame, name: str, children: DataFrame, key: str) -> DataFrame:
+    """Add struct column ``name``: each parent's only child without the key, or null."""
+    entry = F.struct(*(column for column in children.columns if column != key))
+    return parents.join(children.select(key, entry.alias(name)), key, "left")
+
+
 def with_child_counts(parents: DataFrame, key: str, **children: DataFrame) -> DataFrame:
     """Add one column per named table: its rows with the parent's key. Takes a single join."""
     tagged = stack(rows.select(key, F.lit(name).alias("_table")) for name, rows in children.items())

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartferry.functions.contacts import normalize_email
 from cartferry.functions.lookups import named_values, translate
 from cartferry.functions.numbers import flag, grams, money
 from cartferry.functions.text import mentions
-from cartferry.operators.addresses import ADDRESS_FIELDS, address_uses
+from cartferry.operators.addresses import ADDRESS_FIELDS
 from cartferry.operators.customers import emailed_orders
 from cartferry.operators.skew import salted_join
 from cartferry.settings import Settings
@@ -114,39 +114,21 @@ def with_tags(headers: DataFrame, settings: Settings) -> DataFrame:
 
 
 def address_slots(orders: DataFrame, customer_addresses: DataFrame) -> DataFrame:
-    """The cleaned billing and shipping address of each of the ``migrating_orders``.
+    """The cleaned billing and shipping address of each of the given orders.
 
     An order that was not shipped anywhere gets its billing address in both slots.
     """
-    keys = ["email", "origin", "source_id"]
-    uses = orders.select(F.col("entity_id").alias("order_id"), "email", address_uses())
-    cleaned = (
-        customer_addresses.where(F.col("origin").isin("billing", "shipping"))
-        .select(*keys, F.struct("source_id", *ADDRESS_FIELDS).alias("address"))
-        .dropDuplicates(keys)
-    )
-    per_order = (
-        salted_join(uses.withColumnRenamed("address_id", "source_id"), cleaned, keys)
-        .groupBy("order_id")
-        .agg(
-            *(
-                F.max(F.when(F.col("origin") == slot, F.col("address"))).alias(slot)
-                for slot in ("billing", "shipping")
-            )
-        )
-    )
-    slots = per_order.selectExpr(
-        "order_id",
-        "shipping IS NULL AS fills_both",
-        "stack(2, 'billing', billing, 'shipping', coalesce(shipping, billing)) AS (slot, address)",
-    )
-    return slots.where(F.col("address").isNotNull()).select(
+    own = customer_addresses.join(orders.selectExpr("entity_id AS order_id"), "order_id")
+    # An order has at most these two rows.
+    ships = F.bool_or(F.col("origin") == "shipping").over(Window.partitionBy("order_id"))
+    slots = F.when(ships, F.array("origin")).otherwise(F.lit(["billing", "shipping"]))
+    return own.withColumn("slots", slots).select(
         "order_id",
-        "slot",
-        "address.source_id",
-        flag(F.col("fills_both") | (F.col("slot") == "billing")).alias("is_billing"),
-        flag(F.col("fills_both") | (F.col("slot") == "shipping")).alias("is_shipping"),
-        *(f"address.{name}" for name in ADDRESS_FIELDS),
+        F.explode("slots").alias("slot"),
+        "source_id",
+        flag(F.array_contains("slots", "billing")).alias("is_billing"),
+        flag(F.array_contains("slots", "shipping")).alias("is_shipping"),
+        *ADDRESS_FIELDS,
     )
 
 

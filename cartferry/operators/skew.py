@@ -8,20 +8,20 @@ key, which is the usual case here, so they are salted.
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartferry.sources.scratch import materialize
-
 # Inputs up to this size are not examined: one task could take all of their rows.
 SMALL_INPUT_SETTING = "spark.cartferry.skew.smallInputBytes"
 SMALL_INPUT_BYTES = 32 << 20
 
 # Hot keys are looked for in about this much of the input, but in no less than this share of it.
 PROBE_BYTES = 16 << 20
-MIN_PROBE_SHARE = 1e-4
+MIN_PROBE_SHARE = 1e-5
 
 # A hot key is cut into pieces of about a quarter of an average shuffle partition.
 PIECES_PER_PARTITION = 4
@@ -55,35 +55,39 @@ def salted_join(
 
     fingerprint = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     share = min(1.0, max(MIN_PROBE_SHARE, PROBE_BYTES / size))
-    hot = _hot_keys(probe.select(fingerprint.alias("_key")).sample(share, seed=0))
-    if hot.isEmpty():
+    hot = _hot_keys(probe.sample(share, seed=0).select(fingerprint.alias("_key")))
+    if not hot:
         return rows.join(lookup, keys, how)
 
-    def with_pieces(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key", fingerprint).join(F.broadcast(hot), "_key", "left")
+    tiers = (f"WHEN _key IN ({', '.join(members)}) THEN {count}" for count, members in hot.items())
+    pieces = F.expr(f"CASE {' '.join(tiers)} ELSE 1 END")
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.withColumn("_key", fingerprint).withColumn("_salt", salt).drop("_key")
 
     # Salting by input partition parts even identical rows, and a retried task salts alike.
-    pieces = F.coalesce("_pieces", F.lit(1))
-    spread = with_pieces(rows).withColumn("_salt", F.spark_partition_id() % pieces)
-    copied = with_pieces(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return (
-        spread.drop("_key", "_pieces")
-        .join(copied.drop("_key", "_pieces"), [*keys, "_salt"], how)
-        .drop("_salt")
-    )
+    spread = salted(rows, F.spark_partition_id() % pieces)
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(fingerprints: DataFrame) -> DataFrame:
-    """Each ``_key`` that fills two or more pieces, and how many.
+def _hot_keys(sample: DataFrame) -> dict[int, list[str]]:
+    """The hot values of ``_key`` as SQL literals, by the power of two of pieces that they need.
 
-    All keys together fill a fixed number of pieces, which bounds the result whatever the data:
-    at most two rows of 12 bytes per shuffle partition.
+    All keys together fill a fixed number of pieces, so whatever the data no more keys than that
+    can overfill one. Nothing larger is brought back.
     """
-    partitions = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = fingerprints.groupBy("_key").count()
-    share = F.col("count") / counts.select(F.sum("count")).scalar()
-    pieces = (share * partitions * PIECES_PER_PARTITION).cast("int")
-    return materialize(counts.select("_key", pieces.alias("_pieces")).where("_pieces > 1"))
+    partitions = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    all_pieces = partitions * PIECES_PER_PARTITION
+    counts = dict(
+        sample.rollup("_key").count().orderBy(F.desc("count")).limit(all_pieces + 1).collect()
+    )
+    piece = max(counts.pop(None, 0) / all_pieces, 1)
+    hot = defaultdict(list)
+    for key, count in sorted(counts.items()):
+        if count > piece:
+            hot[2 ** math.ceil(math.log2(count / piece))].append(f"{key}L")
+    return hot
 
 
 def _input_bytes(rows: DataFrame) -> int:

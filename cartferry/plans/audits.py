@@ -109,6 +109,19 @@ def left_behind_records(
     ).where("reason IS NOT NULL")
 
 
+def dropped_saved_addresses(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The saved addresses that account holders will not find in the new shop, and why."""
+    shop = Shop(spark, source_dir)
+    return (
+        addresses.saved_addresses(shop.attributes, shop.accounts, shop.lookups, settings)
+        .where("problem IS NOT NULL")
+        .selectExpr("address_id", "account_id", "country_code", "region_name", "problem AS reason")
+        .distinct()
+    )
+
+
 def migration_progress(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -239,7 +252,9 @@ def catalog_drift(spark: SparkSession, source_dir: str, settings: Settings = DEF
     per_label = items.groupBy("product_id", "sku", "item_name").agg(
         F.count("*").alias("lines"), F.sum(F.col("qty_ordered") * F.col("price")).alias("revenue")
     )
-    order_counts = items.groupBy("product_id").agg(F.count_distinct("order_id").alias("order_count"))
+    order_counts = items.groupBy("product_id").agg(
+        F.count_distinct("order_id").alias("order_count")
+    )
 
     def rewrites(sold_as: str, current: str) -> Column:
         differs = F.col(current).isNotNull() & ~F.col(sold_as).eqNullSafe(F.col(current))

@@ -62,7 +62,7 @@ def customer_addresses(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """All addresses of all customers, cleansed, with no phone under two emails."""
-    return staging.cleaned_addresses(Shop(spark, source_dir), settings)
+    return staging.cleaned_addresses(Shop(spark, source_dir), settings).drop("order_id")
 
 
 def resolve_shared_phones(

@@ -9,7 +9,7 @@ from cartferry.functions.contacts import normalize_email
 from cartferry.functions.numbers import list_total, money_total, or_zero
 from cartferry.functions.text import or_empty
 from cartferry.operators import addresses, customers, gift_cards, orders
-from cartferry.operators.keyed import stack
+from cartferry.operators.replies import created_ids
 from cartferry.operators.skew import salted_join
 from cartferry.settings import DEFAULTS, Settings
 from cartferry.sources.extracts import Shop
@@ -21,10 +21,10 @@ PAID_STATUSES = ("complete", "processing", "closed")
 def reconcile_order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """The orders whose header amounts disagree with their lines, taxes, own sum or payments."""
     shop = Shop(spark, source_dir)
-    sold = shop.items.selectExpr("order_id AS entity_id", "qty_ordered * price AS sold", "0 AS paid")
-    paid = shop.payments.selectExpr("parent_id AS entity_id", "0 AS sold", "amount_paid AS paid")
+    sold = shop.items.selectExpr("order_id AS entity_id", "qty_ordered * price AS sold")
+    paid = shop.payments.selectExpr("parent_id AS entity_id", "amount_paid AS paid")
     sums = (
-        stack([sold, paid])
+        sold.unionByName(paid, allowMissingColumns=True)
         .groupBy("entity_id")
         .agg(F.sum("sold").alias("sold"), F.sum("paid").alias("paid"))
     )
@@ -56,6 +56,27 @@ def reconcile_order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def unlinked_card_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order, the gift card spending that it would lose because the card has no target id yet.
+
+    An order is sent only once, so deliver these cards before the orders.
+    """
+    shop = Shop(spark, source_dir)
+    delivered = created_ids(shop.replies, "gift_card").selectExpr("record_key AS gift_code")
+    return (
+        salted_join(shop.vouchers, delivered, "gift_code", "left_anti")
+        .select("giftvoucher_id", F.inline("history"))
+        .where(F.col("amount") > 0)
+        .groupBy(F.col("order_increment_id").alias("name"))
+        .agg(
+            F.count_distinct("giftvoucher_id").alias("cards"),
+            money_total(F.sum(F.round("amount", 2))).alias("amount"),
+        )
+        .join(shop.orders.selectExpr("entity_id AS order_id", "increment_id AS name"), "name")
+        .select("order_id", "name", "cards", "amount")
+    )
+
+
 def monthly_control_totals(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -49,6 +49,10 @@ class Migration:
         self._durable = workspace is not None
         self.workspace = workspace or scratch_dir(shop.spark, "workspace")
         self.courier = Courier(shop.spark, self.workspace, settings)
+        self.snapshots = {
+            name: Snapshot(shop.spark, f"{self.workspace}/staging/{name}", entity.schemas)
+            for name, entity in ENTITIES.items()
+        }
 
     @classmethod
     def continuing(
@@ -66,14 +70,9 @@ class Migration:
         migration.courier.ledger.record(migration.shop.replies)
         return migration
 
-    def snapshot(self, entity: str) -> Snapshot:
-        """Where the entity's staging tables are kept."""
-        path = f"{self.workspace}/staging/{entity}"
-        return Snapshot(self.shop.spark, path, ENTITIES[entity].schemas)
-
     def staged(self, entity: str) -> Tables:
         """The entity's staging tables. After a failed staging run the older ones are not served."""
-        snapshot = self.snapshot(entity)
+        snapshot = self.snapshots[entity]
         if snapshot.versions.last_write_failed():
             raise MissingTable(f"the last staging of {entity} records failed; stage them again")
         return snapshot.read()
@@ -81,7 +80,7 @@ class Migration:
     def stage(self, entity: str) -> Tables:
         """Replace the entity's staging tables from the source, and return them as read back."""
         log.info("staging %s records", entity)
-        return self.snapshot(entity).rebuild(partial(self._build_tables, entity))
+        return self.snapshots[entity].rebuild(partial(self._build_tables, entity))
 
     def documents(self, entity: str, delivered: DataFrame | None = None) -> DataFrame:
         """The documents of the entity's staged records, but for the keys already ``delivered``."""
@@ -152,11 +151,36 @@ class Migration:
         The last counts the links that earlier ids made possible: delivered cards with an owner,
         and order transactions with a card.
         """
-        return stack(self._summary(entity) for entity in ENTITIES if entity in entities)
+        ledger = self.courier.ledger
+        follow_ups = self.courier.replies.read().where("step > 0").select("entity", "endpoint")
+        tallies = [
+            ledger.read().selectExpr("entity", "'delivered' AS measure"),
+            follow_ups.distinct().selectExpr("entity", "'follow_ups' AS measure"),
+        ]
+        for entity in entities:
+            tables = self.staged(entity)
+            counted = {"listed": self.shop.spark.range(1), "staged": tables[ENTITIES[entity].root]}
+            if entity == "gift_card":
+                delivered = ledger.ids(entity).selectExpr("record_key AS code")
+                owned = tables["gift_cards"].where("user_id IS NOT NULL")
+                counted["linked"] = owned.join(delivered, "code")
+            elif entity == "order":
+                counted["linked"] = tables["transactions"].where("gift_card_id IS NOT NULL")
+            tallies += [
+                rows.selectExpr(f"'{entity}' AS entity", f"'{measure}' AS measure")
+                for measure, rows in counted.items()
+            ]
+        measures = ("staged", "delivered", "follow_ups", "linked")
+        return (
+            stack(tallies)
+            .where(F.col("entity").isin(*entities))
+            .groupBy("entity")
+            .agg(*(F.count_if(F.col("measure") == name).alias(name) for name in measures))
+        )
 
     def _build_tables(self, entity: str) -> Tables:
         shop, settings, ledger = self.shop, self.settings, self.courier.ledger
-        customers = self.snapshot("customer")
+        customers = self.snapshots["customer"]
         match entity:
             case "customer":
                 stored = customers.read()["customers"] if customers.exists() else None
@@ -173,25 +197,6 @@ class Migration:
             case _:
                 return staging.product_tables(shop, settings)
 
-    def _summary(self, entity: str) -> DataFrame:
-        tables = self.staged(entity)
-        ids = self.courier.ledger.ids(entity)
-        follow_ups = self.courier.replies.read().where(F.col("entity") == entity).where("step > 0")
-        counted = {
-            "staged": tables[ENTITIES[entity].root],
-            "delivered": ids,
-            "follow_ups": follow_ups.select("endpoint").distinct(),
-            "linked": ids.limit(0),
-        }
-        if entity == "gift_card":
-            owned = tables["gift_cards"].where("user_id IS NOT NULL")
-            counted["linked"] = owned.join(ids, F.col("code") == F.col("record_key"))
-        elif entity == "order":
-            counted["linked"] = tables["transactions"].where("gift_card_id IS NOT NULL")
-        tagged = stack(rows.select(F.lit(name).alias("what")) for name, rows in counted.items())
-        counts = [F.count_if(F.col("what") == name).alias(name) for name in counted]
-        return tagged.agg(F.lit(entity).alias("entity"), *counts)
-
 
 def run_migration(
     spark: SparkSession,

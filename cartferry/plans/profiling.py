@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartferry.functions.numbers import money_total
 from cartferry.functions.text import digits
 from cartferry.operators import customers, orders
-from cartferry.operators.keyed import with_child_counts
+from cartferry.operators.keyed import stack, with_child_counts
 from cartferry.operators.ranking import with_running_total
 from cartferry.settings import DEFAULTS, Settings
 from cartferry.sources.extracts import Shop
@@ -17,9 +17,10 @@ from cartferry.sources.scratch import materialize
 # 2**14 HyperLogLog buckets give a standard error of 0.8%.
 HLL_BITS = 14
 # Quantiles are off by at most one part in this many of the rows.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 2_000
 # The frequent-items sketch tracks this many values, so a count is off by under 0.03% of the rows.
 TRACKED_PHONES = 10_000
+MERGE_TASKS = 256
 
 TOP_SCORE = 5
 
@@ -98,22 +99,57 @@ def approx_order_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def heaviest_orders(spark: SparkSession, source_dir: str, top: int = 100) -> DataFrame:
+    """The orders with the most child rows, and their bytes of free text.
+
+    An order travels as one request, built in one task. This finds the ones that would be too large
+    for that, or for the target, by counting alone.
+    """
+    shop = Shop(spark, source_dir)
+    designs = "concat_ws('', personalizations.cart_params, personalizations.design_params)"
+    parts = stack(
+        rows.selectExpr(f"{key} AS order_id", f"bigint(octet_length({text})) AS bytes")
+        for rows, key, text in [
+            (shop.items, "order_id", designs),
+            (shop.payments, "parent_id", "''"),
+            (shop.activity, "order_id", "coalesce(comment_text, '')"),
+        ]
+    )
+    return (
+        parts.groupBy("order_id")
+        .agg(F.count("*").alias("child_rows"), F.sum("bytes").alias("text_bytes"))
+        .join(shop.orders.selectExpr("entity_id AS order_id", "increment_id AS name"), "order_id")
+        .orderBy(F.desc("child_rows"), "order_id")
+        .limit(top)
+        .select("order_id", "name", "child_rows", "text_bytes")
+    )
+
+
 def frequent_phones(spark: SparkSession, source_dir: str, min_share: float = 0.0025) -> DataFrame:
     """The phone digits on about ``min_share`` of the addresses or more: blocklist candidates.
 
-    One pass with a sketch of fixed size, so no phone is ever shuffled.
+    One pass with sketches of fixed size, so no phone is ever shuffled. The sketches are merged in
+    two steps, as a single task could not take one from each of many thousand input partitions.
     """
-    typed = Shop(spark, source_dir).addresses.select(digits("telephone").alias("digits"))
-    candidates = min(TRACKED_PHONES, int(2 / min_share))
-    return (
-        typed.selectExpr("nullif(digits, '') AS digits")
-        .selectExpr(
-            f"approx_top_k(digits, {candidates}, {TRACKED_PHONES}) AS top",
-            "count(digits) AS total_rows",
+    typed = Shop(spark, source_dir).addresses.select(
+        digits("telephone").alias("digits"), (F.spark_partition_id() % MERGE_TASKS).alias("task")
+    )
+    partial = (
+        typed.where(F.col("digits") != "")
+        .groupBy("task")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(digits, {TRACKED_PHONES})").alias("sketch"),
+            F.count("*").alias("rows"),
         )
-        .selectExpr("inline(top) AS (digits, row_estimate)", "total_rows")
-        .where(F.col("digits").isNotNull())
-        .where(F.col("row_estimate") >= F.col("total_rows") * min_share)
+    )
+    # Combining no sketches at all is an error; with a group, empty tasks never try.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {TRACKED_PHONES})").alias("sketch"),
+        F.sum("rows").alias("total_rows"),
+    )
+    top = f"approx_top_k_estimate(sketch, {min(TRACKED_PHONES, int(2 / min_share))})"
+    return merged.selectExpr(f"inline({top}) AS (digits, row_estimate)", "total_rows").where(
+        F.col("row_estimate") >= F.col("total_rows") * min_share
     )
 
 

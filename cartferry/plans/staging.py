@@ -34,8 +34,8 @@ CUSTOMER_SCHEMAS = {
         email string, source_id bigint, first_name string, last_name string,
         accepts_marketing int, tax_exempt int, tags string, note string""",
     "addresses": f"""
-        email string, origin string, source_id bigint, is_default int, {ADDRESS},
-        clean_phone string""",
+        email string, origin string, order_id bigint, source_id bigint, is_default int,
+        {ADDRESS}, clean_phone string""",
     "metafields": """
         email string, key string, description string, namespace string, value string,
         value_type string""",
@@ -99,7 +99,8 @@ ORDER_SCHEMAS = {
 def gathered_addresses(shop: Shop, settings: Settings) -> DataFrame:
     """All addresses of all customers. Stored, as most of what follows reads some of its columns."""
     buyers = customers.buyers(shop.orders, shop.lookups, settings)
-    book = addresses.address_book(shop.attributes, shop.accounts, shop.lookups, settings)
+    accounts = customers.accounts_of(buyers, shop.accounts)
+    book = addresses.address_book(shop.attributes, accounts, shop.lookups, settings)
     return materialize(
         addresses.gather_addresses(buyers, shop.orders, shop.addresses, book, settings)
     )

@@ -27,5 +27,6 @@ RECOMMENDED_CONF = {
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Leave ``master`` to spark-submit on a cluster."""
-    builder = SparkSession.builder.appName("cartferry").config(map={**RECOMMENDED_CONF, **(conf or {})})
+    settings = {**RECOMMENDED_CONF, **(conf or {})}
+    builder = SparkSession.builder.appName("cartferry").config(map=settings)
     return (builder.master(master) if master else builder).getOrCreate()

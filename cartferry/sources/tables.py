@@ -25,7 +25,7 @@ MAX_CONCURRENT_JOBS = 12
 
 
 class MissingTable(LookupError):
-    """A table was read before any write to it had finished."""
+    """A table was read although no write to it, or not the latest, has finished."""
 
 
 @cache
@@ -64,33 +64,39 @@ class Versions:
 
     def start(self) -> str:
         """Claim the next folder and return its path."""
-        number = max(map(int, self._marked(STARTED)), default=0) + 1
-        self._folder.touch(f"{number:08d}/{STARTED}")
-        return f"{self.path}/{number:08d}"
+        number = max((int(_name(folder)) for folder in self.marked(STARTED)), default=0) + 1
+        folder = f"{self.path}/{number:08d}"
+        self.mark(folder, STARTED)
+        return folder
 
     def commit(self, folder: str, *, replaces: bool) -> None:
         """Make a written folder count, beside the earlier ones or instead of them."""
-        self._folder.touch(f"{folder.rsplit('/', 1)[1]}/{REPLACED if replaces else APPENDED}")
+        self.mark(folder, REPLACED if replaces else APPENDED)
 
     def current(self) -> list[str]:
         """The newest replacement and everything appended since, oldest first."""
-        base = self._marked(REPLACED)[-1:]
-        later = [number for number in self._marked(APPENDED) if [number] > base]
-        return [f"{self.path}/{number}" for number in base + later]
+        base = max(self.marked(REPLACED), default="")
+        later = [folder for folder in self.marked(APPENDED) if folder > base]
+        return [base, *later] if base else later
 
     def obsolete(self) -> list[str]:
         """Replaced folders, and those of writes that failed before the newest finished one."""
         current = self.current()
-        started = [f"{self.path}/{number}" for number in self._marked(STARTED)]
-        return sorted({path for path in started if [path] < current[-1:]} - set(current))
+        newest = max(current, default="")
+        return [each for each in self.marked(STARTED) if each < newest and each not in current]
 
     def last_write_failed(self) -> bool:
         """Whether the newest write was started and never committed."""
-        newest = [f"{self.path}/{number}" for number in self._marked(STARTED)[-1:]]
-        return newest != self.current()[-1:]
+        return max(self.marked(STARTED), default="") != max(self.current(), default="")
 
-    def _marked(self, marker: str) -> list[str]:
-        return [match.split("/")[0] for match in self._folder.find(f"*/{marker}")]
+    def mark(self, folder: str, marker: str) -> None:
+        """Put a marker file into one of the folders."""
+        self._folder.touch(f"{_name(folder)}/{marker}")
+
+    def marked(self, marker: str) -> list[str]:
+        """The folders that hold the marker, oldest first."""
+        matches = self._folder.find(f"*/{marker}")
+        return [f"{self.path}/{match.partition('/')[0]}" for match in matches]
 
 
 class Snapshot:
@@ -100,6 +106,7 @@ class Snapshot:
         self.spark = spark
         self.schemas = schemas
         self.versions = Versions(spark, path)
+        self._opened: dict[str, Tables] = {}
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -113,14 +120,14 @@ class Snapshot:
         return current[-1]
 
     def read(self) -> Tables:
-        """The current tables."""
-        return self._read(self.location())
-
-    def read_or_empty(self) -> Tables:
-        """The current tables, or empty ones before the first write."""
-        if self.exists():
-            return self.read()
-        return {name: _empty(self.spark, ddl) for name, ddl in self.schemas.items()}
+        """The current tables. A committed folder never changes, so each is listed only once."""
+        folder = self.location()
+        if folder not in self._opened:
+            self._opened[folder] = {
+                name: self.spark.read.schema(ddl).parquet(table_path(folder, name))
+                for name, ddl in self.schemas.items()
+            }
+        return dict(self._opened[folder])
 
     def replace(self, tables: Mapping[str, DataFrame]) -> Tables:
         """Write all tables, as concurrent Spark jobs, and return them as read back."""
@@ -136,13 +143,7 @@ class Snapshot:
 
         concurrently(self.spark, write, self.schemas)
         self.versions.commit(folder, replaces=True)
-        return self._read(folder)
-
-    def _read(self, folder: str) -> Tables:
-        return {
-            name: self.spark.read.schema(ddl).parquet(table_path(folder, name))
-            for name, ddl in self.schemas.items()
-        }
+        return self.read()
 
 
 class Journal:
@@ -153,33 +154,28 @@ class Journal:
         self.schema = schema
         self.versions = Versions(spark, path)
 
-    def exists(self) -> bool:
-        """Whether any write has finished."""
-        return bool(self.versions.current())
-
-    def read(self) -> DataFrame:
-        """All rows committed so far; none before the first write."""
-        folders = self.versions.current()
-        return self._read(*folders) if folders else _empty(self.spark, self.schema)
+    def read(self, folders: list[str] | None = None) -> DataFrame:
+        """All rows committed so far, or those of the given folders; none before the first write."""
+        folders = self.versions.current() if folders is None else folders
+        if not folders:
+            return self.spark.range(0).to(parse_schema(self.schema)).limit(0)
+        paths = [table_path(folder, "rows") for folder in folders]
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add a batch, evaluating it in exactly one action, and return it as read back."""
+    def append(self, rows: DataFrame) -> str:
+        """Add a batch, evaluating it in exactly one action, and return its folder."""
         return self._write(rows, replaces=False)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Put the rows in place of all earlier batches, and return them as read back."""
-        return self._write(rows, replaces=True)
+        return self.read([self._write(rows, replaces=True)])
 
-    def _write(self, rows: DataFrame, *, replaces: bool) -> DataFrame:
+    def _write(self, rows: DataFrame, *, replaces: bool) -> str:
         folder = self.versions.start()
         conform(rows, self.schema).write.parquet(table_path(folder, "rows"))
         self.versions.commit(folder, replaces=replaces)
-        return self._read(folder)
-
-    def _read(self, *folders: str) -> DataFrame:
-        paths = [table_path(folder, "rows") for folder in folders]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return folder
 
 
-def _empty(spark: SparkSession, ddl: str) -> DataFrame:
-    return spark.range(0).to(parse_schema(ddl)).limit(0)
+def _name(folder: str) -> str:
+    return folder.rpartition("/")[2]

@@ -109,7 +109,7 @@ class RetryPairs(LiveView):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Pair the touched slots, reading only the stored attempts of the batch's time span."""
-        arrived = self.attempts.append(batch)
+        arrived = self.attempts.read([self.attempts.append(batch)])
         first, last = arrived.agg(F.min("slot"), F.max("slot")).first()
         if first is None:
             return

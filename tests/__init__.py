@@ -1,0 +1,5 @@
+"""Tests. All names, emails, phones, card codes and credentials in them are made up."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections import Counter
+from collections.abc import Callable
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -14,6 +16,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from cartferry.delivery.transport import Request, Transport
 from cartferry.sources.extracts import SOURCE_SCHEMAS
 from cartferry.sources.tables import parse_schema
 
@@ -69,6 +72,26 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The plan that Spark would start with, as text."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def recording(log: Path, answer: Callable) -> tuple[Transport, Callable[[], list[Request]]]:
+    """A transport that notes each request in a file before it answers, and a reader for those."""
+
+    def transport(request):
+        with open(log, "a", encoding="utf-8") as file:
+            file.write(json.dumps(request) + "\n")
+        return answer(request)
+
+    def sent() -> list[Request]:
+        return [Request(*json.loads(line)) for line in log.read_text().splitlines()]
+
+    transport.target = "recorder"
+    return transport, sent
+
+
 def _typed(value, kind: pa.DataType):
     if value is None:
         return None
