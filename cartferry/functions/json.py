@@ -64,7 +64,17 @@ def with_members(members: Column, **updates: Column) -> Column:
     )
 
 
-def render(root: str, document: Column) -> Column:
-    """A struct as the JSON text ``{root: {...}}``, with nulls spelled out and ISO 8601 times."""
-    options = {"ignoreNullFields": "false", "timestampNTZFormat": TIME_FORMAT}
-    return F.to_json(F.struct(document.alias(root)), options)
+def to_text(value: Column | str) -> Column:
+    """A struct or list as JSON text, with nulls spelled out and ISO 8601 times."""
+    return F.to_json(value, {"ignoreNullFields": "false", "timestampNTZFormat": TIME_FORMAT})
+
+
+def render(root: str, document: Column, **varying: Column) -> Column:
+    """A struct as the JSON text ``{root: {...}}``.
+
+    Members whose shape differs from row to row fit no struct. They are given as JSON text in
+    ``varying``, and are absent where that is null.
+    """
+    members = (F.concat(F.lit(f'"{name}":'), text, F.lit(",")) for name, text in varying.items())
+    rest = F.substr(to_text(document), F.lit(2))
+    return F.concat_ws("", F.lit(f'{{"{root}":{{'), *members, rest, F.lit("}"))

@@ -43,6 +43,17 @@ def title_case(text: Column | str) -> Column:
     return F.array_join(recased, "")
 
 
+def joined_in_order(text: Column, order_by: str, separator: str) -> Column:
+    """Aggregate: the group's non-null texts as one, sorted by another column; '' if none."""
+    pieces = F.collect_list(F.when(text.isNotNull(), F.struct(order_by, text.alias("text"))))
+    return F.array_join(F.sort_array(pieces)["text"], separator)
+
+
+def iso_time(time: Column) -> Column:
+    """A zoneless time as yyyy-MM-ddTHH:mm:ss; ``date_format`` would apply the session's zone."""
+    return F.translate(F.substring(time.cast("string"), 1, 19), " ", "T")
+
+
 def is_drawn(text: Column | str, out_of_256: int) -> Column:
     """A repeatable draw: whether the first byte of the text's SHA-256 is below the limit."""
     return F.conv(F.substring(F.sha2(text, 256), 1, 2), 16, 10).cast("int") < out_of_256

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cartferry.functions.contacts import normalize_email, recase_first_name, recase_last_name
 from cartferry.functions.numbers import flag
 from cartferry.functions.text import mentions
+from cartferry.operators.keyed import with_exists
 from cartferry.operators.skew import salted_join
 from cartferry.settings import Settings
 
@@ -86,10 +87,9 @@ def stored_opt_outs(customers: DataFrame) -> DataFrame:
 
 def with_consent(customers: DataFrame, refusing: DataFrame) -> DataFrame:
     """Set ``accepts_marketing``: 0 for the emails in ``refusing``, else 1."""
-    refusals = refusing.distinct().withColumn("_refused", F.lit(True))
     return (
-        customers.join(refusals, "email", "left")
-        .withColumn("accepts_marketing", flag(F.col("_refused").isNull()))
+        with_exists(customers, "_refused", refusing, "email")
+        .withColumn("accepts_marketing", flag(~F.col("_refused")))
         .drop("_refused")
     )
 

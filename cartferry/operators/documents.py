@@ -13,15 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from cartferry.functions.json import TIME_FORMAT, render
-from cartferry.functions.text import fold, or_empty, title_case
+from cartferry.functions.json import render, to_text
+from cartferry.functions.text import fold, iso_time, or_empty, title_case
 from cartferry.operators.addresses import ADDRESS_FIELDS
 from cartferry.operators.fulfillments import collapse_fulfillments
 from cartferry.operators.gift_cards import reissue
 from cartferry.operators.keyed import with_child, with_children
 from cartferry.operators.order_lines import properties
 from cartferry.operators.orders import note_attributes
-from cartferry.operators.skew import salted_join
+from cartferry.operators.skew import salted_join, spread_by
 from cartferry.settings import Settings
 
 Staged = Mapping[str, DataFrame]
@@ -56,7 +56,6 @@ ORDER_FIELDS = (
     "tags",
     "note",
     "buyer_accepts_marketing",
-    "note_attributes",
     "line_items",
     "tax_lines",
     "discount_codes",
@@ -75,7 +74,6 @@ def customer_documents(staged: Staged) -> DataFrame:
         "email",
         "first_name",
         "last_name",
-        "phone",
         "accepts_marketing",
         "tax_exempt",
         "tags",
@@ -86,7 +84,7 @@ def customer_documents(staged: Staged) -> DataFrame:
         "addresses",
         "metafields",
     )
-    body = _render_with_optional("customer", document, "phone", F.col("phone").isNotNull())
+    body = render("customer", document, phone=F.to_json(F.col("phone").cast("variant")))
     return _with_body(rows, "email", body)
 
 
@@ -115,28 +113,31 @@ def order_documents(staged: Staged, customers: DataFrame, settings: Settings) ->
     """Orders with their addresses and child rows. The buyer gets no mail about an old order."""
     consent = customers.selectExpr("email", "accepts_marketing = 1 AS buyer_accepts_marketing")
     headers = salted_join(_decimals_as_text(staged["orders"]), consent, "email", "left")
-    no_address = F.parse_json(F.lit("{}"))
     document = F.struct(
         F.concat(F.lit("#"), "name").alias("name"),
         *ORDER_FIELDS,
-        or_empty(F.date_format("cancelled_at", TIME_FORMAT)).alias("cancelled_at"),
-        F.coalesce(F.to_variant_object("billing"), no_address).alias("billing_address"),
-        F.coalesce(F.to_variant_object("shipping"), no_address).alias("shipping_address"),
+        or_empty(iso_time(F.col("cancelled_at"))).alias("cancelled_at"),
         F.transform("transactions", _printable_transaction).alias("transactions"),
-        F.transform("fulfillments", _printable_fulfillment).alias("fulfillments"),
         F.array().alias("metafields"),
         F.array().alias("refunds"),
         F.lit(True).alias("suppress_notifications"),
         F.lit(False).alias("send_receipt"),
         F.lit(False).alias("send_fulfillment_receipt"),
     )
-    has_notes = F.size("note_attributes") > 0
-    body = _render_with_optional("order", document, "note_attributes", has_notes)
+    body = render(
+        "order",
+        document,
+        billing_address=F.coalesce(to_text("billing"), F.lit("{}")),
+        shipping_address=F.coalesce(to_text("shipping"), F.lit("{}")),
+        fulfillments=_fulfillments_text(F.col("fulfillment")),
+        note_attributes=F.when(F.size("note_attributes") > 0, to_text("note_attributes")),
+    )
     return _with_body(_with_order_parts(headers, staged, settings), "name", body)
 
 
 def _with_order_parts(rows: DataFrame, staged: Staged, settings: Settings) -> DataFrame:
     """Join all child tables on the order's id. Those with one row per order need no grouping."""
+    rows = spread_by(rows, "order_id")
     lines = _decimals_as_text(staged["line_items"]).withColumn("properties", properties())
     rows = with_children(rows, "line_items", lines, "order_id", ["item_id"], LINE_FIELDS)
     for name in ("transactions", "tax_lines"):
@@ -184,11 +185,15 @@ def _printable_transaction(transaction: Column) -> Column:
     )
 
 
-def _printable_fulfillment(fulfillment: Column) -> Column:
-    """Only one of the two tracking keys may be present."""
-    one = F.to_variant_object(fulfillment.dropFields("tracking_numbers"))
-    several = F.to_variant_object(fulfillment.dropFields("tracking_number"))
-    return F.when(fulfillment.tracking_numbers.isNull(), one).otherwise(several)
+def _fulfillments_text(fulfillment: Column) -> Column:
+    """The list of none or one fulfillment, in which only one of the two tracking keys may stand."""
+    one = to_text(F.array(fulfillment.dropFields("tracking_numbers")))
+    several = to_text(F.array(fulfillment.dropFields("tracking_number")))
+    return (
+        F.when(fulfillment.isNull(), "[]")
+        .when(fulfillment.tracking_numbers.isNull(), one)
+        .otherwise(several)
+    )
 
 
 def _printable(rows: DataFrame) -> list[Column | str]:
@@ -203,9 +208,3 @@ def _printable(rows: DataFrame) -> list[Column | str]:
 
 def _decimals_as_text(rows: DataFrame) -> DataFrame:
     return rows.select(*_printable(rows))
-
-
-def _render_with_optional(root: str, document: Column, member: str, present: Column) -> Column:
-    return F.when(present, render(root, document)).otherwise(
-        render(root, document.dropFields(member))
-    )

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from cartferry.functions.lookups import translate
 from cartferry.functions.text import mentions
+from cartferry.operators.keyed import with_exists
 from cartferry.operators.order_lines import FULFILLED, is_gift_card
+from cartferry.operators.orders import order_numbers
 from cartferry.operators.skew import salted_join
 from cartferry.settings import Settings
 
@@ -57,15 +59,9 @@ def with_progress(headers: DataFrame, activity: DataFrame) -> DataFrame:
 
 def with_fulfillment_status(headers: DataFrame, items: DataFrame, settings: Settings) -> DataFrame:
     """Add ``fulfillment_status``: one shipment, or one gift card sold, fulfils the whole order."""
-    sold_card = (
-        items.where(is_gift_card(settings))
-        .select("order_id")
-        .distinct()
-        .withColumn("_sold_card", F.lit(True))
-    )
     fulfilled = (F.col("shipment_count") > 0) | F.col("_sold_card")
     return (
-        headers.join(sold_card, "order_id", "left")
+        with_exists(headers, "_sold_card", items.where(is_gift_card(settings)), "order_id")
         .withColumn("fulfillment_status", F.when(fulfilled, FULFILLED))
         .drop("_sold_card")
     )
@@ -89,10 +85,9 @@ def fulfillments(activity: DataFrame, orders: DataFrame, settings: Settings) ->
         )
         .distinct()
     )
-    order_ids = orders.selectExpr("entity_id AS order_id")
     plain = F.col("tracking_number").rlike(PLAIN_NUMBER)
     guess = F.when(plain, FEDEX).otherwise(settings.house_carrier)
-    return salted_join(tracks, order_ids, "order_id", keys_like=activity).select(
+    return salted_join(tracks, order_numbers(orders), "order_id", keys_like=activity).select(
         "order_id",
         F.lit("success").alias("status"),
         F.coalesce("carrier", guess).alias("tracking_company"),

@@ -21,6 +21,12 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFr
     return latest.select(*keys, "_row.*").select(*rows.columns)
 
 
+def with_exists(rows: DataFrame, name: str, other: DataFrame, key: str) -> DataFrame:
+    """Add boolean column ``name``: whether ``other`` has the key, by which ``rows`` are unique."""
+    present = other.select(key).distinct().withColumn(name, F.lit(True))
+    return rows.join(present, key, "left").withColumn(name, F.col(name).isNotNull())
+
+
 def with_key_problem(rows: DataFrame, key: Column, id_column: str) -> DataFrame:
     """Add ``problem``: 'no_key', 'repeated_key', or null for the only holder of its key.
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from cartferry.functions.lookups import named_values
 from cartferry.functions.numbers import flag, grams, money
 from cartferry.functions.text import fold
+from cartferry.operators.keyed import with_exists
+from cartferry.operators.orders import order_numbers
 from cartferry.operators.skew import salted_join
 from cartferry.settings import Settings
 
@@ -34,17 +36,12 @@ def line_items(
     ``labels`` are the ``current_labels`` of the catalog: the target links a line to a product by
     today's SKU, so the values at the sale serve only for products that are gone.
     """
-    shipped = (
-        activity.where(F.col("kind") == "shipment")
-        .select("order_id")
-        .distinct()
-        .withColumn("fulfillment_status", F.lit(FULFILLED))
-    )
-    parents = _order_numbers(orders).join(shipped, "order_id", "left")
+    shipments = activity.where(F.col("kind") == "shipment")
+    parents = with_exists(order_numbers(orders), "shipped", shipments, "order_id")
     lines = salted_join(items, labels.drop("in_catalog"), "product_id", "left")
     lines = salted_join(lines, parents, "order_id", keys_like=items)
     own_designs = F.filter(
-        "personalizations", lambda design: design.order_increment_id == F.col("increment_id")
+        "personalizations", lambda design: design.order_increment_id == F.col("name")
     )
     gift_card = is_gift_card(settings)
     return lines.withColumn("_design", F.explode_outer(own_designs)).select(
@@ -61,7 +58,7 @@ def line_items(
         flag(~gift_card).alias("requires_shipping"),
         flag(~gift_card).alias("taxable"),
         F.lit("manual").alias("fulfillment_service"),
-        "fulfillment_status",
+        F.when(F.col("shipped"), FULFILLED).alias("fulfillment_status"),
         "_design.cart_params",
         "_design.design_params",
     )
@@ -72,13 +69,7 @@ def line_item_properties(items: DataFrame, orders: DataFrame) -> DataFrame:
     designs = items.select(
         "item_id", "order_id", F.posexplode("personalizations").alias("_place", "_design")
     ).selectExpr("item_id", "order_id", "_place + 1 AS design_no", "_design.*")
-    own = salted_join(designs, _order_numbers(orders), "order_id").where(
-        "order_increment_id = increment_id"
-    )
+    own = salted_join(designs, order_numbers(orders), "order_id").where("order_increment_id = name")
     return own.select("item_id", "design_no", F.posexplode(properties())).selectExpr(
         "item_id", "design_no", "col.name", "pos + 1 AS position", "col.value"
     )
-
-
-def _order_numbers(orders: DataFrame) -> DataFrame:
-    return orders.selectExpr("entity_id AS order_id", "increment_id")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartferry.functions.contacts import normalize_email
 from cartferry.functions.lookups import named_values, translate
 from cartferry.functions.numbers import flag, grams, money
-from cartferry.functions.text import mentions
+from cartferry.functions.text import joined_in_order, mentions
 from cartferry.operators.addresses import ADDRESS_FIELDS
 from cartferry.operators.customers import emailed_orders
 from cartferry.operators.skew import salted_join
@@ -25,6 +25,11 @@ def migrating_orders(orders: DataFrame, customer_addresses: DataFrame) -> DataFr
     return salted_join(emailed_orders(orders), defaults, "email")
 
 
+def order_numbers(orders: DataFrame) -> DataFrame:
+    """``(order_id, name)`` of each source order."""
+    return orders.selectExpr("entity_id AS order_id", "increment_id AS name")
+
+
 def shop_time(stored: str, settings: Settings) -> Column:
     """A stored time on the shop's clock, which has the same offset in every season."""
     return F.col(stored) + F.make_dt_interval(hours=F.lit(settings.clock_offset_hours))
@@ -82,12 +87,8 @@ def comment_rows(activity: DataFrame) -> DataFrame:
 
 def with_comments(headers: DataFrame, activity: DataFrame) -> DataFrame:
     """Add ``comments``: all of the order's comments as the one text that the target keeps."""
-    in_order = F.sort_array(F.collect_list(F.struct("activity_id", "comment_text")))
-    comments = (
-        comment_rows(activity)
-        .groupBy("order_id")
-        .agg(F.array_join(in_order["comment_text"], COMMENT_SEPARATOR).alias("comments"))
-    )
+    joined = joined_in_order(F.col("comment_text"), "activity_id", COMMENT_SEPARATOR)
+    comments = comment_rows(activity).groupBy("order_id").agg(joined.alias("comments"))
     return headers.join(comments, "order_id", "left")
 
 
@@ -118,7 +119,7 @@ def address_slots(orders: DataFrame, customer_addresses: DataFrame) -> DataFrame
 
     An order that was not shipped anywhere gets its billing address in both slots.
     """
-    own = customer_addresses.join(orders.selectExpr("entity_id AS order_id"), "order_id")
+    own = customer_addresses.join(order_numbers(orders), "order_id")
     # An order has at most these two rows.
     ships = F.bool_or(F.col("origin") == "shipping").over(Window.partitionBy("order_id"))
     slots = F.when(ships, F.array("origin")).otherwise(F.lit(["billing", "shipping"]))

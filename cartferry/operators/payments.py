@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartferry.functions.numbers import money
 from cartferry.functions.text import or_empty
+from cartferry.operators.orders import order_numbers
 from cartferry.operators.skew import salted_join
 
 # How the source's payment methods begin, and the target's name for each gateway.
@@ -47,7 +48,7 @@ def gift_card_transactions(
         "gift_code",
     )
     entries = delivered.select("gift_card_id", F.inline("history")).where(F.col("amount") > 0)
-    numbers = orders.selectExpr("entity_id AS order_id", "increment_id AS order_increment_id")
+    numbers = order_numbers(orders).withColumnRenamed("name", "order_increment_id")
     all_entries = vouchers.select(F.inline("history"))
     return salted_join(entries, numbers, "order_increment_id", keys_like=all_entries).select(
         "order_id",
@@ -71,7 +72,7 @@ def all_transactions(
 def sendable_transactions(transactions: DataFrame, orders: DataFrame) -> DataFrame:
     """The transactions of the given orders without the sales of zero, which the target refuses."""
     moving_money = transactions.where("kind != 'sale' OR amount != 0")
-    known = salted_join(moving_money, orders.selectExpr("entity_id AS order_id"), "order_id")
+    known = salted_join(moving_money, order_numbers(orders), "order_id")
     return known.selectExpr(
         "order_id",
         "kind",

@@ -71,14 +71,25 @@ def salted_join(
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def spread_by(rows: DataFrame, key: str) -> DataFrame:
+    """Partition the rows as a join on the key would, and keep those partitions from being merged.
+
+    Spark sizes tasks by their bytes, which starves the cluster when the work per row is heavy.
+    """
+    return rows.repartition(_shuffle_partitions(rows), key)
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _hot_keys(sample: DataFrame) -> dict[int, list[str]]:
     """The hot values of ``_key`` as SQL literals, by the power of two of pieces that they need.
 
     All keys together fill a fixed number of pieces, so whatever the data no more keys than that
     can overfill one. Nothing larger is brought back.
     """
-    partitions = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    all_pieces = partitions * PIECES_PER_PARTITION
+    all_pieces = _shuffle_partitions(sample) * PIECES_PER_PARTITION
     counts = dict(
         sample.rollup("_key").count().orderBy(F.desc("count")).limit(all_pieces + 1).collect()
     )

@@ -72,7 +72,7 @@ def unlinked_card_payments(spark: SparkSession, source_dir: str) -> DataFrame:
             F.count_distinct("giftvoucher_id").alias("cards"),
             money_total(F.sum(F.round("amount", 2))).alias("amount"),
         )
-        .join(shop.orders.selectExpr("entity_id AS order_id", "increment_id AS name"), "name")
+        .join(orders.order_numbers(shop.orders), "name")
         .select("order_id", "name", "cards", "amount")
     )
 
@@ -88,7 +88,7 @@ def monthly_control_totals(
         .agg(F.sum(F.round("amount_refunded", 2)).alias("refunds"))
     )
     billing = addresses.billing_address_ids(shop.addresses).withColumn("billed", F.lit(True))
-    month = F.date_format(orders.shop_time("created_at", settings), "yyyy-MM")
+    month = F.date_format(orders.shop_time("created_at", settings).cast("date"), "yyyy-MM")
     amounts = {
         "total_price": F.col("grand_total"),
         "total_tax": F.col("tax_amount"),

@@ -118,7 +118,7 @@ def heaviest_orders(spark: SparkSession, source_dir: str, top: int = 100) -> Dat
     return (
         parts.groupBy("order_id")
         .agg(F.count("*").alias("child_rows"), F.sum("bytes").alias("text_bytes"))
-        .join(shop.orders.selectExpr("entity_id AS order_id", "increment_id AS name"), "order_id")
+        .join(orders.order_numbers(shop.orders), "order_id")
         .orderBy(F.desc("child_rows"), "order_id")
         .limit(top)
         .select("order_id", "name", "child_rows", "text_bytes")

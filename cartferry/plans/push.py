@@ -5,11 +5,12 @@ Without a transport each job is a dry run, which shows what the target would ref
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartferry.delivery.dry_run import DryRun
 from cartferry.delivery.transport import Transport
+from cartferry.functions.text import joined_in_order
 from cartferry.operators.keyed import stack
 from cartferry.operators.ranking import with_rank
 from cartferry.operators.replies import CREATE_STEP
@@ -137,6 +138,7 @@ def _push(
     logged = migration.courier.error_log.read().select("reply_id", "failure")
     creating = F.col("step") == CREATE_STEP
     document = F.from_json("request_body", f"`{entity}` struct<{members}>")[entity]
+    action = F.when(~creating, F.regexp_extract("endpoint", r"/(\w+)\.json$", 1))
     return (
         replies.withColumn("document", F.when(creating, document))
         .join(logged, "reply_id", "left")
@@ -145,14 +147,8 @@ def _push(
             F.max("attempt").alias("attempts"),
             F.count("failure").cast("int").alias("errors_logged"),
             F.max_by("document", F.when(creating, F.col("attempt"))).alias("document"),
-            _actions_in_order(~creating).alias("follow_ups"),
+            joined_in_order(action, "reply_id", ",").alias("follow_ups"),
         )
         .join(migration.courier.ledger.ids(entity), "record_key", "left")
         .withColumn("delivered", F.col("target_id").isNotNull())
     )
-
-
-def _actions_in_order(is_follow_up: Column) -> Column:
-    action = F.regexp_extract("endpoint", r"/(\w+)\.json$", 1).alias("action")
-    sent = F.collect_list(F.when(is_follow_up, F.struct("reply_id", action)))
-    return F.array_join(F.sort_array(sent)["action"], ",")

@@ -8,7 +8,7 @@ Each table takes one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
@@ -21,7 +21,6 @@ from cartferry.sources.files import Folder
 Tables = dict[str, DataFrame]
 
 STARTED, APPENDED, REPLACED = "_STARTED", "_APPENDED", "_REPLACED"
-MAX_CONCURRENT_JOBS = 12
 
 
 class MissingTable(LookupError):
@@ -48,9 +47,9 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def concurrently(spark: SparkSession, action: Callable, items: Collection) -> list:
+def concurrently(spark: SparkSession, action: Callable, items: Iterable, at_once: int = 12) -> list:
     """Run an action on each item as concurrent Spark jobs, so that small ones fill idle cores."""
-    with ThreadPoolExecutor(min(len(items), MAX_CONCURRENT_JOBS)) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
 
