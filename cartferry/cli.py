@@ -60,7 +60,8 @@ def _extract(arguments: argparse.Namespace) -> None:
 
 def _transport(arguments: argparse.Namespace) -> Transport | None:
     if arguments.target:
-        return HttpTransport(arguments.target, arguments.headers, arguments.calls_per_second)
+        pace = arguments.calls_per_second, arguments.senders, arguments.wave_size
+        return HttpTransport(arguments.target, arguments.headers, *pace)
     return DryRun() if arguments.dry_run else None
 
 
@@ -101,7 +102,9 @@ def _parser() -> argparse.ArgumentParser:
     migrate.add_argument(
         "--headers", type=HeaderFile, default=dict, help="JSON file of headers, on the executors"
     )
-    migrate.add_argument("--calls-per-second", type=float, default=2.0, help="for each sender")
+    migrate.add_argument("--calls-per-second", type=float, default=HttpTransport.calls_per_second)
+    migrate.add_argument("--senders", type=int, default=HttpTransport.senders)
+    migrate.add_argument("--wave-size", type=int, default=HttpTransport.wave_size)
 
     extract = commands.add_parser("extract", help="copy the live database into extracts")
     extract.set_defaults(command=_extract)

@@ -9,8 +9,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Iterator
-from itertools import islice
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +19,6 @@ from cartferry.delivery.sender import send
 from cartferry.delivery.transport import Transport
 from cartferry.operators.ranking import with_rank
 from cartferry.operators.replies import created_ids, with_outcome
-from cartferry.settings import Settings
 from cartferry.sources.extracts import SOURCE_SCHEMAS
 from cartferry.sources.files import Folder
 from cartferry.sources.scratch import materialize
@@ -41,9 +39,8 @@ class WrongTarget(RuntimeError):
 class Courier:
     """Delivers requests and keeps the replies, the ledger and the error log under one path."""
 
-    def __init__(self, spark: SparkSession, path: str, settings: Settings) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.settings = settings
         self.replies = Journal(spark, f"{path}/replies", SOURCE_SCHEMAS["api_replies"])
         self.ledger = Ledger(spark, f"{path}/ledger")
         self.error_log = ErrorLog(spark, f"{path}/error_log")
@@ -66,7 +63,7 @@ class Courier:
         self._open_books(transport)
         batches = []
         pending = requests(self.ledger.ids(entity).select("record_key"))
-        for wave in islice(self._waves(pending), max_waves):
+        for wave in _waves(pending, transport.wave_size)[:max_waves]:
             batches.append(self._send(wave, transport))
             if repair:
                 repaired = repair(self.replies.read(batches[-1:]))
@@ -85,7 +82,7 @@ class Courier:
         done = with_outcome(stored.where("step > 0")).where("readable AND NOT refused")
         due = actions(created_ids(stored, entity)).join(done, "endpoint", "left_anti")
         batches = []
-        for wave in self._waves(_action_requests(due)):
+        for wave in _waves(_action_requests(due), transport.wave_size):
             batches.append(self._send(wave, transport))
             self._book(fresh=True)
         return self.replies.read(batches)
@@ -110,23 +107,22 @@ class Courier:
         for batch in batches:
             versions.mark(batch, BOOKED)
 
-    def _waves(self, requests: DataFrame) -> Iterator[DataFrame]:
-        """The requests in sending order, stored first so that a retried task finds the same."""
-        size = self.settings.wave_size
-        outbox = materialize(requests)
-        total = outbox.count()
-        log.info("%d requests to send, in waves of %d", total, size)
-        if total > size:
-            ranked = with_rank(outbox, "_rank", "entity", ["send_order", "record_key", "step"])
-            dealt = ranked.withColumn("wave", F.expr(f"(_rank - 1) div {size:d}"))
-            outbox = materialize(dealt, partition_by="wave")
-            for wave in range(math.ceil(total / size)):
-                yield outbox.where(F.col("wave") == wave)
-        elif total:
-            yield outbox
-
     def _send(self, requests: DataFrame, transport: Transport) -> str:
-        return self.replies.append(send(requests, transport, self.settings.senders))
+        return self.replies.append(send(requests, transport))
+
+
+def _waves(requests: DataFrame, size: int | None) -> list[DataFrame]:
+    """The requests in sending order, stored first so that every wave is cut from the same."""
+    if size is None:
+        return [requests]
+    outbox = materialize(requests)
+    count = math.ceil(outbox.count() / size)
+    log.info("%d waves of up to %d requests to send", count, size)
+    if count <= 1:
+        return [outbox] * count
+    ranked = with_rank(outbox, "_rank", "entity", ["send_order", "record_key", "step"])
+    dealt = materialize(ranked.withColumn("wave", F.expr(f"(_rank - 1) div {size:d}")), "wave")
+    return [dealt.where(F.col("wave") == wave) for wave in range(count)]
 
 
 def _retries(repaired: DataFrame) -> DataFrame:

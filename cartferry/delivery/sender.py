@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from cartferry import delivery
 from cartferry.delivery.transport import Reply, Request, Transport
+from cartferry.operators.skew import shuffle_partitions
 from cartferry.sources.extracts import SOURCE_SCHEMAS
 from cartferry.sources.tables import parse_schema
 
@@ -21,11 +22,11 @@ from cartferry.sources.tables import parse_schema
 cloudpickle.register_pickle_by_value(delivery)
 
 
-def send(requests: DataFrame, transport: Transport, senders: int) -> DataFrame:
+def send(requests: DataFrame, transport: Transport) -> DataFrame:
     """The reply to each request, in the shape of the ``api_replies`` extract.
 
-    Evaluating the result makes the calls, so write it exactly once and read it back. ``senders``
-    tasks work at once, each in ``send_order``, and one record's steps stay together and in order.
+    Evaluating the result makes the calls, so write it exactly once and read it back. Each sender
+    works in ``send_order``, and one record's steps stay together and in order.
     Reply ids count up from the clock's nanoseconds, which no sender can outrun: they are unique,
     and higher for a record's later replies, without anything having to be looked up.
     """
@@ -33,6 +34,7 @@ def send(requests: DataFrame, transport: Transport, senders: int) -> DataFrame:
         raise RuntimeError("turn spark.speculation off: a speculative task would send twice")
     schema = parse_schema(SOURCE_SCHEMAS["api_replies"])
     arrow_schema = to_arrow_schema(schema)
+    senders = transport.senders or shuffle_partitions(requests)
     first_id = time.time_ns()
 
     def call_target(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

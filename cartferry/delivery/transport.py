@@ -8,11 +8,12 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from http import HTTPStatus
 from pathlib import Path
-from typing import NamedTuple, Protocol
+from typing import NamedTuple
 
 
 class Request(NamedTuple):
@@ -39,13 +40,22 @@ class Reply(NamedTuple):
     body: str | None
 
 
-class Transport(Protocol):
-    """Anything that answers requests."""
+class Transport(ABC):
+    """Anything that answers requests, and the pace at which it may be given them.
+
+    ``senders`` tasks call it at once; None is one per shuffle partition. Replies are stored after
+    every ``wave_size`` requests, so a crash repeats no more than that; None sends all in one go.
+    """
+
+    senders: int | None = 4
+    wave_size: int | None = 10_000
 
     @property
+    @abstractmethod
     def target(self) -> str:
         """Names the shop that answers. Its ids mean nothing to any other."""
 
+    @abstractmethod
     def __call__(self, request: Request) -> Reply:
         """Send one request and wait for the reply."""
 
@@ -69,7 +79,7 @@ class _NoRedirects(urllib.request.HTTPRedirectHandler):
 
 
 @dataclass
-class HttpTransport:
+class HttpTransport(Transport):
     """JSON over HTTPS.
 
     ``credentials`` returns the authentication headers. It is called on the executors, so it can
@@ -80,6 +90,8 @@ class HttpTransport:
     base_url: str
     credentials: Callable[[], Mapping[str, str]] = field(default=dict, repr=False)
     calls_per_second: float = 2.0
+    senders: int = Transport.senders
+    wave_size: int = Transport.wave_size
     throttle_retries: int = 5
     timeout_seconds: float = 60.0
     _opener: urllib.request.OpenerDirector | None = field(default=None, init=False, repr=False)
@@ -89,6 +101,8 @@ class HttpTransport:
         url = urllib.parse.urlsplit(self.base_url)
         if url.scheme != "https" or "@" in url.netloc:
             raise ValueError("base_url must be an https address without user name or password")
+        if min(self.calls_per_second, self.senders, self.wave_size) <= 0:
+            raise ValueError("calls_per_second, senders and wave_size must be positive")
 
     @property
     def target(self) -> str:

@@ -8,15 +8,17 @@ from collections.abc import Mapping
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartferry.functions.text import is_drawn
-from cartferry.sources.scratch import materialize
+from cartferry.sources.scratch import materialize, output_path
+from cartferry.sources.tables import Journal, parse_schema
 
 log = logging.getLogger(__name__)
 
 TEST_OUT_OF_256 = 51
+SCORE_SCHEMA = "label string, metric string, value double, test_rows bigint"
 
 # A tree learns at most this many classes; rarer labels are never proposed.
 MAX_CLASSES = 100
@@ -67,15 +69,24 @@ def classify(
     )
 
 
-def held_out_accuracy(rows: DataFrame, label: str, predicted: str) -> float | None:
-    """The share of 'test' rows predicted right; None if there are none."""
+def report_accuracy(rows: DataFrame, label: str, predicted: str, workspace: str | None) -> None:
+    """Log and store the share of 'test' rows that were predicted right."""
     right = (F.col(label) == F.col(predicted)).cast("int")
-    return rows.where(F.col("split") == "test").agg(F.avg(right)).first()[0]
+    test_rows, accuracy = rows.where("split = 'test'").agg(F.count("*"), F.avg(right)).first()
+    _report(rows.sparkSession, workspace, label, "accuracy", accuracy, test_rows)
 
 
-def held_out_auc(rows: DataFrame, label: str, risk: str) -> float | None:
-    """The area under the ROC curve on the 'test' rows; None unless they have both labels."""
-    test = rows.where(F.col("split") == "test")
-    if test.select(label).distinct().count() < 2:
-        return None
-    return BinaryClassificationEvaluator(rawPredictionCol=risk, labelCol=label).evaluate(test)
+def report_auc(rows: DataFrame, label: str, risk: str, workspace: str | None) -> None:
+    """Log and store the area under the ROC curve on the 'test' rows, if they have both labels."""
+    test = rows.where("split = 'test'")
+    test_rows, labels = test.agg(F.count("*"), F.count_distinct(label)).first()
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol=risk, labelCol=label)
+    area = evaluator.evaluate(test) if labels == 2 else None
+    _report(rows.sparkSession, workspace, label, "area under ROC", area, test_rows)
+
+
+def _report(spark: SparkSession, workspace: str | None, *score: str | float | None) -> None:
+    log.info("%s: %s is %s on %d test rows", *score)
+    row = spark.range(1, numPartitions=1).select(*map(F.lit, score))
+    scores = Journal(spark, output_path(spark, workspace, "model_scores"), SCORE_SCHEMA)
+    scores.append(row.toDF(*parse_schema(SCORE_SCHEMA).names))

@@ -1,25 +1,24 @@
-"""Prediction jobs. Each learns from its train rows alone and logs how it does on the test rows."""
+"""Prediction jobs. Each learns from train rows alone and adds its test score to model_scores."""
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartferry.functions import json, phones
 from cartferry.functions.numbers import flag
 from cartferry.functions.text import digits
-from cartferry.models.classifier import classify, held_out_accuracy, held_out_auc, split
+from cartferry.models.classifier import classify, report_accuracy, report_auc, split
 from cartferry.operators import addresses, cleansing, customers, fulfillments, orders, replies
 from cartferry.settings import DEFAULTS, Settings
 from cartferry.sources.extracts import Shop
 
-log = logging.getLogger(__name__)
-
 
 def predict_customer_segment(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source_dir: str,
+    workspace: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """A segment for every buyer, learned from the orders of those whom marketing has labelled."""
     shop = Shop(spark, source_dir)
@@ -45,13 +44,15 @@ def predict_customer_segment(
     result = classify(buyers, "segment", features, depth=5, min_leaf=8).selectExpr(
         "email", "split", "segment AS known_segment", "predicted AS predicted_segment"
     )
-    accuracy = held_out_accuracy(result, "known_segment", "predicted_segment")
-    log.info("customer segments: accuracy on the test rows is %s", accuracy)
+    report_accuracy(result, "known_segment", "predicted_segment", workspace)
     return result
 
 
 def predict_carrier(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source_dir: str,
+    workspace: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """A carrier for every tracking number, learned from the numbers whose track names one."""
     track = F.col("track")
@@ -81,13 +82,15 @@ def predict_carrier(
     result = classify(tracks, "known_carrier", features, depth=7, min_leaf=2).selectExpr(
         "activity_id", "track_no", "split", "known_carrier", "predicted AS predicted_carrier"
     )
-    accuracy = held_out_accuracy(result, "known_carrier", "predicted_carrier")
-    log.info("carriers: accuracy on the test rows is %s", accuracy)
+    report_accuracy(result, "known_carrier", "predicted_carrier", workspace)
     return result
 
 
 def predict_phone_rejection(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source_dir: str,
+    workspace: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The chance that the target refuses each buyer's default phone, learned from first replies."""
     shop = Shop(spark, source_dir)
@@ -117,6 +120,5 @@ def predict_phone_rejection(
     result = classify(buyers, "refused", features, depth=4, min_leaf=8).selectExpr(
         "email", "split", "refused", "coalesce(chances[1], 0.0D) AS risk"
     )
-    area = held_out_auc(result, "refused", "risk")
-    log.info("phone refusals: area under the ROC curve on the test rows is %s", area)
+    report_auc(result, "refused", "risk", workspace)
     return result

@@ -76,10 +76,11 @@ def spread_by(rows: DataFrame, key: str) -> DataFrame:
 
     Spark sizes tasks by their bytes, which starves the cluster when the work per row is heavy.
     """
-    return rows.repartition(_shuffle_partitions(rows), key)
+    return rows.repartition(shuffle_partitions(rows), key)
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many partitions the session of these rows shuffles."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -89,7 +90,7 @@ def _hot_keys(sample: DataFrame) -> dict[int, list[str]]:
     All keys together fill a fixed number of pieces, so whatever the data no more keys than that
     can overfill one. Nothing larger is brought back.
     """
-    all_pieces = _shuffle_partitions(sample) * PIECES_PER_PARTITION
+    all_pieces = shuffle_partitions(sample) * PIECES_PER_PARTITION
     counts = dict(
         sample.rollup("_key").count().orderBy(F.desc("count")).limit(all_pieces + 1).collect()
     )

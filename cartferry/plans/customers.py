@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartferry.operators import addresses, customers
+from cartferry.operators import addresses, customers, documents
 from cartferry.operators.keyed import with_child_counts
 from cartferry.operators.ranking import with_rank
 from cartferry.operators.skew import salted_join
@@ -27,15 +27,11 @@ def prime_customers(
 
 
 def customer_documents(
-    spark: SparkSession,
-    source_dir: str,
-    workspace: str | None = None,
-    settings: Settings = DEFAULTS,
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Stage the customers and render the JSON document of each."""
-    migration = Migration(Shop(spark, source_dir), workspace, settings)
-    migration.stage("customer")
-    return migration.documents("customer").selectExpr(
+    """The JSON document of every customer, as a delivery would send it."""
+    tables = staging.customer_tables(Shop(spark, source_dir), settings)
+    return documents.customer_documents(tables).selectExpr(
         "email",
         "phone",
         "bigint(size(addresses)) AS address_count",

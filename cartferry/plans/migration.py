@@ -48,7 +48,7 @@ class Migration:
         self.settings = settings
         self._durable = workspace is not None
         self.workspace = workspace or scratch_dir(shop.spark, "workspace")
-        self.courier = Courier(shop.spark, self.workspace, settings)
+        self.courier = Courier(shop.spark, self.workspace)
         self.snapshots = {
             name: Snapshot(shop.spark, f"{self.workspace}/staging/{name}", entity.schemas)
             for name, entity in ENTITIES.items()

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartferry.operators import attributes, products
+from cartferry.operators import attributes, documents, products
 from cartferry.operators.keyed import with_child_counts
+from cartferry.plans import staging
 from cartferry.plans.migration import Migration
 from cartferry.settings import DEFAULTS, Settings
 from cartferry.sources.extracts import Shop
@@ -29,15 +30,11 @@ def prime_products(
 
 
 def product_documents(
-    spark: SparkSession,
-    source_dir: str,
-    workspace: str | None = None,
-    settings: Settings = DEFAULTS,
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Stage the products and render the JSON document of each."""
-    migration = Migration(Shop(spark, source_dir), workspace, settings)
-    migration.stage("product")
-    return migration.documents("product").selectExpr(
+    """The JSON document of every product that can be staged, as a delivery would send it."""
+    tables = staging.product_tables(Shop(spark, source_dir), settings)
+    return documents.product_documents(tables).selectExpr(
         "handle",
         "get(variants, 0).price AS price",
         "get(images, 0).src AS first_image_src",

@@ -75,7 +75,7 @@ TAX_TITLES = {
 
 @dataclass(frozen=True)
 class Settings:
-    """One shop's labels, hosts and limits. The defaults describe an example shop."""
+    """One shop's labels, hosts and codes. The defaults describe an example shop."""
 
     # The day of the cutover. It is a setting, not the clock, so that reruns agree.
     run_date: date = date(2025, 1, 15)
@@ -112,14 +112,6 @@ class Settings:
     house_tracking_url: str = "https://track.shop.example"
     location_id: int = 1001
 
-    # Delivery: tasks that talk to the target at once, and requests sent between two commits.
-    senders: int = 8
-    wave_size: int = 1_000_000
-
-    def __post_init__(self) -> None:
-        if self.senders < 1 or self.wave_size < 1:
-            raise ValueError("senders and wave_size must be at least 1")
-
     @classmethod
     def from_json(cls, text: str) -> Settings:
         """Read a JSON object of field names and values; what it omits keeps its default."""

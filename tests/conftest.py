@@ -7,10 +7,9 @@ import itertools
 import pytest
 
 from cartferry import build_session
-from cartferry.operators.skew import SMALL_INPUT_SETTING
 from cartferry.sources.extracts import SOURCE_SCHEMAS
 from tests.messy_shop import messy_tables
-from tests.support import arrow_table, write_shop
+from tests.support import AS_IF_LARGE, arrow_table, write_shop
 
 TEST_CONF = {
     "spark.sql.shuffle.partitions": "4",
@@ -75,11 +74,4 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Plan as for a large shop: no table is small enough to broadcast or to leave unsalted."""
-    configure(
-        {
-            SMALL_INPUT_SETTING: "0",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    configure(AS_IF_LARGE)

@@ -16,12 +16,20 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from cartferry.delivery.transport import Request, Transport
+from cartferry.delivery.transport import Reply, Request, Transport
+from cartferry.operators.skew import SMALL_INPUT_SETTING
 from cartferry.sources.extracts import SOURCE_SCHEMAS
 from cartferry.sources.tables import parse_schema
 
 DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
 
+# Plan as for a large shop: no table is small enough to broadcast or to leave unsalted.
+AS_IF_LARGE = {
+    SMALL_INPUT_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def sample_shop(size: str) -> str:
     """The folder of one of the sample shops, such as 'sf0.001'."""
@@ -77,19 +85,23 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-def recording(log: Path, answer: Callable) -> tuple[Transport, Callable[[], list[Request]]]:
+def recording(
+    log: Path, answer: Callable[[Request], Reply], waves_of: int = 100
+) -> tuple[Transport, Callable[[], list[Request]]]:
     """A transport that notes each request in a file before it answers, and a reader for those."""
 
-    def transport(request):
-        with open(log, "a", encoding="utf-8") as file:
-            file.write(json.dumps(request) + "\n")
-        return answer(request)
+    class Recorder(Transport):
+        target, senders, wave_size = "recorder", 1, waves_of
+
+        def __call__(self, request):
+            with open(log, "a", encoding="utf-8") as file:
+                file.write(json.dumps(request) + "\n")
+            return answer(request)
 
     def sent() -> list[Request]:
         return [Request(*json.loads(line)) for line in log.read_text().splitlines()]
 
-    transport.target = "recorder"
-    return transport, sent
+    return Recorder(), sent
 
 
 def _typed(value, kind: pa.DataType):

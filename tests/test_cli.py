@@ -27,7 +27,7 @@ def test_settings_are_read_from_json():
     assert settings.product_metafields[0].key == "k"
 
 
-@pytest.mark.parametrize("text", ['{"vendr": "x"}', '{"senders": 0}'])
+@pytest.mark.parametrize("text", ['{"vendr": "x"}', '{"run_date": "2025-02-30"}'])
 def test_misspelt_and_impossible_settings_are_refused(text):
     with pytest.raises((TypeError, ValueError)):
         Settings.from_json(text)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import pytest
 
-from cartferry import DryRun, Settings
+from cartferry import DryRun
 from cartferry.delivery.books import ErrorLog, Ledger
 from cartferry.delivery.courier import Courier, WrongTarget
 from cartferry.delivery.sender import send
@@ -23,7 +25,7 @@ def requests(frame):
 @pytest.fixture
 def restart(spark, workspace):
     """A new courier that knows only what is stored."""
-    return lambda size=10: Courier(spark, workspace, Settings(senders=1, wave_size=size))
+    return lambda: Courier(spark, workspace)
 
 
 def failing_on(key: str, error: BaseException):
@@ -38,9 +40,9 @@ def failing_on(key: str, error: BaseException):
 
 
 def test_a_run_that_dies_mid_wave_resends_only_that_wave(restart, requests, tmp_path):
-    dying, _ = recording(tmp_path / "first", failing_on("d", SystemExit()))
+    dying, _ = recording(tmp_path / "first", failing_on("d", SystemExit()), waves_of=2)
     with pytest.raises(Exception, match="exited unexpectedly|SystemExit"):
-        restart(size=2).create("customer", requests, dying)
+        restart().create("customer", requests, dying)
     assert rows_of(restart().ledger.read(), "record_key") == [("a",), ("b",)]
 
     healthy, sent = recording(tmp_path / "second", DryRun(validate=False))
@@ -66,8 +68,9 @@ def test_replies_stored_but_not_yet_booked_are_not_sent_again(
 
 def test_a_transport_error_is_logged_without_its_text(restart, requests, tmp_path):
     # A made-up secret, as a client library might quote it.
-    transport, _ = recording(tmp_path / "calls", failing_on("b", OSError("token=not-a-real-one")))
-    courier = restart(size=4)
+    leaky = failing_on("b", OSError("token=not-a-real-one"))
+    transport, _ = recording(tmp_path / "calls", leaky, waves_of=4)
+    courier = restart()
     replies = courier.create("customer", requests, transport, max_waves=1)
     assert [row.record_key for row in replies.orderBy("reply_id").collect()] == list("abcd")
     assert rows_of(courier.error_log.read(), "sent_key", "failure", "message") == [
@@ -77,15 +80,10 @@ def test_a_transport_error_is_logged_without_its_text(restart, requests, tmp_pat
         restart().create("customer", requests, DryRun())
 
 
-def test_sending_refuses_speculation(requests, restart, configure):
-    configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
-    pending = requests(restart().ledger.ids("customer"))
-    pending.sparkSession.conf.set("spark.speculation", "true")
-    try:
-        with pytest.raises(RuntimeError, match="speculation"):
-            send(pending, DryRun(), senders=1)
-    finally:
-        pending.sparkSession.conf.set("spark.speculation", "false")
+def test_sending_refuses_speculation():
+    speculative = SimpleNamespace(sparkSession=SimpleNamespace(conf={"spark.speculation": "true"}))
+    with pytest.raises(RuntimeError, match="speculation"):
+        send(speculative, DryRun())
 
 
 def reply(reply_id: int, key: str, body: str) -> dict:

@@ -12,7 +12,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from cartferry.models import predictions
+from cartferry.models.classifier import SCORE_SCHEMA
 from cartferry.plans import profiling
+from cartferry.sources.tables import Journal
 from tests.support import rows_of, sample_shop
 
 
@@ -102,9 +104,13 @@ def test_segments_beat_the_commonest_label(spark):
     assert {row.predicted_segment for row in rows} <= set(labels)
 
 
-def test_carriers_are_told_from_their_numbers(spark):
-    rows = predictions.predict_carrier(spark, sample_shop("sf0.01")).collect()
-    assert mean(r.known_carrier == r.predicted_carrier for r in rows if r.split == "test") >= 0.9
+def test_carriers_are_told_from_their_numbers_and_the_score_is_kept(spark, workspace):
+    rows = predictions.predict_carrier(spark, sample_shop("sf0.01"), workspace).collect()
+    right = [row.known_carrier == row.predicted_carrier for row in rows if row.split == "test"]
+    assert mean(right) >= 0.9
+    assert rows_of(Journal(spark, f"{workspace}/model_scores", SCORE_SCHEMA).read()) == [
+        ("known_carrier", "accuracy", pytest.approx(mean(right)), len(right))
+    ]
 
 
 def test_refused_phones_get_the_higher_risks(spark):

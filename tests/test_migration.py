@@ -6,18 +6,16 @@ import json
 
 import pytest
 
-from cartferry import DryRun, Migration, Mode, Settings, Shop
+from cartferry import DryRun, Migration, Mode, Shop
 from cartferry.sources.tables import MissingTable
 from tests.support import recording, rows_of
 from tests.tiny_shop import ANN, BOB, CY, tiny_tables
 
-ONE_SENDER = Settings(senders=1)
-
 
 def test_ids_feed_later_stages_and_a_rerun_sends_nothing(spark, shop_with, workspace, tmp_path):
     shop = Shop(spark, shop_with(**tiny_tables()))
     transport, sent = recording(tmp_path / "calls", DryRun())
-    migration = Migration(shop, workspace, ONE_SENDER)
+    migration = Migration(shop, workspace)
     migration.run(["product", "order", "gift_card", "customer"], Mode.BOTH, transport)
 
     ids = dict(rows_of(migration.courier.ledger.read(), "record_key", "target_id"))
@@ -44,7 +42,7 @@ def test_ids_feed_later_stages_and_a_rerun_sends_nothing(spark, shop_with, works
     assert rows_of(migration.courier.error_log.read(), "sent_key") == [("#N2",), (BOB,)]
 
     before = rows_of(migration.staged("order")["orders"])
-    again = Migration(shop, workspace, ONE_SENDER)
+    again = Migration(shop, workspace)
     again.run(transport=transport)
     assert sent() == calls
     assert rows_of(again.staged("order")["orders"]) == before
@@ -66,7 +64,7 @@ def test_clashing_cards_are_set_aside_and_a_missed_follow_up_is_made_up(
         card(5, "XYZ"),
         card(6, "xyz-0000"),
     ]
-    migration = Migration(Shop(spark, shop_with(gift_vouchers=vouchers)), workspace, ONE_SENDER)
+    migration = Migration(Shop(spark, shop_with(gift_vouchers=vouchers)), workspace)
     staged = migration.stage("gift_card")
     assert rows_of(staged["quarantine"], "source_id", "reason") == [
         (2, "repeated_key"),

@@ -77,6 +77,12 @@ def test_redirects_are_not_followed(answering):
     assert HttpTransport(BASE_URL)(REQUEST).status == 302
 
 
+@pytest.mark.parametrize("limit", ["calls_per_second", "senders", "wave_size"])
+def test_a_pace_of_zero_is_refused(limit):
+    with pytest.raises(ValueError, match="positive"):
+        HttpTransport(BASE_URL, **{limit: 0})
+
+
 @pytest.mark.parametrize("url", ["http://target.example", "https://made:up@target.example"])
 def test_addresses_that_would_expose_credentials_are_refused(url):
     with pytest.raises(ValueError, match="https address"):
