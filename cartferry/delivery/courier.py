@@ -21,7 +21,7 @@ from cartferry.operators.ranking import with_rank
 from cartferry.operators.replies import created_ids, with_outcome
 from cartferry.sources.extracts import SOURCE_SCHEMAS
 from cartferry.sources.files import Folder
-from cartferry.sources.scratch import materialize
+from cartferry.sources.scratch import materialize, short_lived
 from cartferry.sources.tables import Journal, concurrently
 
 log = logging.getLogger(__name__)
@@ -46,6 +46,7 @@ class Courier:
         self.error_log = ErrorLog(spark, f"{path}/error_log")
         self._targets = Folder(spark, f"{path}/target")
 
+    @short_lived()
     def create(
         self,
         entity: str,
@@ -71,6 +72,7 @@ class Courier:
             self._book(fresh=True)
         return self.replies.read(batches)
 
+    @short_lived()
     def follow_up(self, entity: str, actions: Transform, transport: Transport) -> DataFrame:
         """Act on the records that were created from here, and return this run's replies.
 
@@ -87,14 +89,18 @@ class Courier:
             self._book(fresh=True)
         return self.replies.read(batches)
 
+    def recover(self) -> None:
+        """Take the replies that a dead run stored but did not book into ledger and error log."""
+        self._book(fresh=False)
+
     def _open_books(self, transport: Transport) -> None:
-        """Make sure that the books are this target's, and finish what a dead run left unbooked."""
+        """Make sure that the books are this target's, and up to date."""
         known = self._targets.find("*")
         if not known:
             self._targets.touch(transport.target)
         elif known != [transport.target]:
             raise WrongTarget(f"these books are kept for {known[0]}, not {transport.target}")
-        self._book(fresh=False)
+        self.recover()
 
     def _book(self, *, fresh: bool) -> None:
         versions = self.replies.versions

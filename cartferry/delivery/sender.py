@@ -34,11 +34,11 @@ def send(requests: DataFrame, transport: Transport) -> DataFrame:
         raise RuntimeError("turn spark.speculation off: a speculative task would send twice")
     schema = parse_schema(SOURCE_SCHEMAS["api_replies"])
     arrow_schema = to_arrow_schema(schema)
-    senders = transport.senders or shuffle_partitions(requests)
+    most_tasks = transport.senders or shuffle_partitions(requests)
     first_id = time.time_ns()
 
     def call_target(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reply_ids = itertools.count(first_id + TaskContext.get().partitionId(), senders)
+        reply_ids = itertools.count(first_id + TaskContext.get().partitionId(), most_tasks)
         for batch in batches:
             columns = (column.to_pylist() for column in batch.columns)
             replies = [
@@ -47,9 +47,12 @@ def send(requests: DataFrame, transport: Transport) -> DataFrame:
             ]
             yield pa.RecordBatch.from_pylist(replies, arrow_schema)
 
+    if transport.senders:
+        dealt = requests.repartition(transport.senders, "record_key")
+    else:
+        dealt = requests.repartition("record_key")
     return (
-        requests.repartition(senders, "record_key")
-        .sortWithinPartitions("send_order", "record_key", "step")
+        dealt.sortWithinPartitions("send_order", "record_key", "step")
         .select(*Request._fields)
         .mapInArrow(call_target, schema)
     )

@@ -43,7 +43,7 @@ class Reply(NamedTuple):
 class Transport(ABC):
     """Anything that answers requests, and the pace at which it may be given them.
 
-    ``senders`` tasks call it at once; None is one per shuffle partition. Replies are stored after
+    ``senders`` tasks call it at once; None leaves their number to Spark. Replies are stored after
     every ``wave_size`` requests, so a crash repeats no more than that; None sends all in one go.
     """
 

@@ -38,13 +38,13 @@ def _capitalize_if(name: Column, eligible: Column) -> Column:
 
 
 def street_line(street: Column | str, number: int) -> Column:
-    """One line of a multi-line street, counted from 1; null if there is no such line."""
-    return F.get(F.split(street, "\n", number + 1), number - 1)
+    """One line of a multi-line street, counted from 1; '' if there is no such line."""
+    return F.split_part(or_empty(street), F.lit("\n"), F.lit(number))
 
 
 def address_lines(street: Column | str) -> dict[str, Column]:
     """The target's two street fields. A second line that only repeats the first is blanked."""
-    first, second = (or_empty(street_line(street, number)) for number in (1, 2))
+    first, second = street_line(street, 1), street_line(street, 2)
     return {
         "address1": first,
         "address2": F.when(fold(second) == fold(first), "").otherwise(second),

@@ -170,35 +170,36 @@ def phone_claims(gathered: DataFrame) -> DataFrame:
     return with_phone.groupBy("clean_phone", "email").agg(F.count("*").alias("address_rows"))
 
 
-def lost_phones(gathered: DataFrame) -> DataFrame:
-    """``(clean_phone, email)`` of each claim that fails.
+def phone_owners(gathered: DataFrame) -> DataFrame:
+    """``(clean_phone, owner)`` of each phone that several customers gave.
 
     The target allows one customer per phone, and the smallest email keeps it. That is a minimum,
     not a ranking, so the claims on a popular number are reduced where they lie.
     """
-    claims = phone_claims(gathered).drop("address_rows")
-    contested = (
-        claims.groupBy("clean_phone")
-        .agg(F.min("email").alias("_owner"), F.count("*").alias("_claims"))
-        .where("_claims > 1")
-    )
     return (
-        salted_join(claims, contested, "clean_phone", keys_like=gathered)
-        .where("email != _owner")
-        .select("clean_phone", "email")
+        gathered.where(F.col("clean_phone") != "")
+        .groupBy("clean_phone")
+        .agg(F.min("email").alias("owner"), F.max("email").alias("_last"))
+        .where("owner != _last")
+        .drop("_last")
     )
 
 
+def lost_phones(gathered: DataFrame, owners: DataFrame) -> DataFrame:
+    """``(clean_phone, email)`` of each address whose phone goes to another customer."""
+    claims = gathered.select("clean_phone", "email")
+    return salted_join(claims, owners, "clean_phone").where("email != owner").drop("owner")
+
+
 def phone_notes(lost: DataFrame) -> DataFrame:
     """``(email, note)``: the smallest phone that the customer lost, so that staff still have it."""
     return lost.groupBy("email").agg(F.min("clean_phone").alias("note"))
 
 
-def finish_addresses(gathered: DataFrame, lost: DataFrame) -> DataFrame:
+def finish_addresses(gathered: DataFrame, owners: DataFrame) -> DataFrame:
     """The gathered addresses with names and streets cleansed and lost phones blanked."""
-    losses = lost.withColumn("_lost", F.lit(True))
     return (
-        salted_join(gathered, losses, ["clean_phone", "email"], "left")
+        salted_join(gathered, owners, "clean_phone", "left")
         .transform(cleansing.with_recased_names)
         .transform(cleansing.with_address_lines)
         .select(
@@ -209,7 +210,7 @@ def finish_addresses(gathered: DataFrame, lost: DataFrame) -> DataFrame:
             flag(F.col("origin") == "default").alias("is_default"),
             *ADDRESS_FIELDS[:-1],
             "clean_phone",
-            F.when(F.col("_lost"), "").otherwise(F.col("clean_phone")).alias("phone"),
+            F.expr("if(email != owner, '', clean_phone) AS phone"),
         )
     )
 

@@ -112,7 +112,10 @@ def gift_card_documents(staged: Staged) -> DataFrame:
 def order_documents(staged: Staged, customers: DataFrame, settings: Settings) -> DataFrame:
     """Orders with their addresses and child rows. The buyer gets no mail about an old order."""
     consent = customers.selectExpr("email", "accepts_marketing = 1 AS buyer_accepts_marketing")
-    headers = salted_join(_decimals_as_text(staged["orders"]), consent, "email", "left")
+    buyers = salted_join(staged["orders"].select("order_id", "email"), consent, "email")
+    headers = spread_by(_decimals_as_text(staged["orders"]), "order_id").join(
+        buyers.drop("email"), "order_id", "left"
+    )
     document = F.struct(
         F.concat(F.lit("#"), "name").alias("name"),
         *ORDER_FIELDS,
@@ -137,7 +140,6 @@ def order_documents(staged: Staged, customers: DataFrame, settings: Settings) ->
 
 def _with_order_parts(rows: DataFrame, staged: Staged, settings: Settings) -> DataFrame:
     """Join all child tables on the order's id. Those with one row per order need no grouping."""
-    rows = spread_by(rows, "order_id")
     lines = _decimals_as_text(staged["line_items"]).withColumn("properties", properties())
     rows = with_children(rows, "line_items", lines, "order_id", ["item_id"], LINE_FIELDS)
     for name in ("transactions", "tax_lines"):
@@ -169,9 +171,13 @@ def _distinct_addresses(addresses: DataFrame) -> DataFrame:
     A customer has two address rows per order but few different ones. Grouping by the whole address
     spreads a busy customer's rows over the cluster and leaves only those few to be nested.
     """
-    spellings = addresses.groupBy(
-        "email", "is_default", *(fold(name).alias(f"_{name}") for name in ADDRESS_FIELDS)
-    ).agg(F.min(F.struct(*ADDRESS_FIELDS)).alias("address"))
+    folded = F.to_json(F.array(*map(fold, ADDRESS_FIELDS)))
+    # The hash only leads the key, where it lets the sort tell most rows apart by eight bytes.
+    spellings = (
+        addresses.withColumn("folded", folded)
+        .groupBy(F.xxhash64("folded"), "folded", "email", "is_default")
+        .agg(F.min(F.struct(*ADDRESS_FIELDS)).alias("address"))
+    )
     return spellings.selectExpr("email", "address.*", "is_default AS `default`").withColumns(
         {name: title_case(name) for name in ("address1", "address2", "city")}
     )

@@ -80,8 +80,10 @@ def spread_by(rows: DataFrame, key: str) -> DataFrame:
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
-    """Into how many partitions the session of these rows shuffles."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Into how many partitions the session of these rows shuffles, before it merges small ones."""
+    conf = rows.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "1")
+    return max(int(initial), int(conf.get("spark.sql.shuffle.partitions")))
 
 
 def _hot_keys(sample: DataFrame) -> dict[int, list[str]]:

@@ -19,7 +19,7 @@ from cartferry.plans import staging
 from cartferry.plans.entities import ENTITIES
 from cartferry.settings import DEFAULTS, Settings
 from cartferry.sources.extracts import Shop
-from cartferry.sources.scratch import scratch_dir
+from cartferry.sources.scratch import scratch_dir, short_lived
 from cartferry.sources.tables import MissingTable, Snapshot, Tables
 
 log = logging.getLogger(__name__)
@@ -77,9 +77,11 @@ class Migration:
             raise MissingTable(f"the last staging of {entity} records failed; stage them again")
         return snapshot.read()
 
+    @short_lived()
     def stage(self, entity: str) -> Tables:
         """Replace the entity's staging tables from the source, and return them as read back."""
         log.info("staging %s records", entity)
+        self.courier.recover()
         return self.snapshots[entity].rebuild(partial(self._build_tables, entity))
 
     def documents(self, entity: str, delivered: DataFrame | None = None) -> DataFrame:

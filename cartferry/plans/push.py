@@ -17,6 +17,7 @@ from cartferry.operators.replies import CREATE_STEP
 from cartferry.plans.entities import ENTITIES
 from cartferry.plans.migration import Migration, Mode
 from cartferry.settings import DEFAULTS, Settings
+from cartferry.sources.scratch import short_lived
 from cartferry.sources.tables import Versions, concurrently
 
 EXPORT_SCHEMA = """
@@ -114,6 +115,7 @@ def export_requests(
     exports = Versions(spark, f"{migration.workspace}/export")
     folder = exports.start()
 
+    @short_lived()
     def export(entity: str) -> DataFrame:
         requests = migration.requests(entity, migration.courier.ledger.ids(entity))
         ranked = with_rank(requests, "send_rank", "entity", ["send_order", "record_key"])

@@ -109,28 +109,28 @@ def gathered_addresses(shop: Shop, settings: Settings) -> DataFrame:
 def cleaned_addresses(shop: Shop, settings: Settings) -> DataFrame:
     """The customers' address table on its own."""
     gathered = gathered_addresses(shop, settings)
-    return addresses.finish_addresses(gathered, addresses.lost_phones(gathered))
+    return addresses.finish_addresses(gathered, addresses.phone_owners(gathered))
 
 
 def customer_tables(shop: Shop, settings: Settings, stored: DataFrame | None = None) -> Tables:
     """The customer tables. Whoever has opted out among the ``stored`` customers stays out."""
     buyers = customers.buyers(shop.orders, shop.lookups, settings)
     gathered = gathered_addresses(shop, settings)
-    lost = addresses.lost_phones(gathered)
+    owners = addresses.phone_owners(gathered)
     refusing = customers.opt_outs(shop.email_lists)
     if stored is not None:
         refusing = refusing.unionByName(customers.stored_opt_outs(stored))
     profiles = (
         buyers.join(customers.first_accounts(shop.accounts), "email", "left")
         .join(customers.customer_names(gathered.where("origin = 'default'")), "email", "left")
-        .join(addresses.phone_notes(lost), "email", "left")
+        .join(addresses.phone_notes(addresses.lost_phones(gathered, owners)), "email", "left")
         .transform(customers.with_consent, refusing)
         .transform(customers.with_segment_tags, shop.email_lists)
     )
     history = customers.order_history(shop.orders, shop.accounts, shop.lookups, settings)
     return {
         "customers": profiles,
-        "addresses": addresses.finish_addresses(gathered, lost),
+        "addresses": addresses.finish_addresses(gathered, owners),
         "metafields": customers.customer_metafields(history.join(buyers, "email"), settings),
     }
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -23,14 +25,20 @@ class Folder:
         """Create an empty marker file, and its parent folders. Fails if the file exists."""
         self._fs.create(self._resolve(name), False).close()
 
-    def make_temporary(self, name: str) -> str:
-        """Create a new subfolder that is removed when the application ends, and return its path."""
-        child = self._resolve(name)
-        if self._fs.exists(child):
-            raise FileExistsError(f"{self.path}/{name}")
-        self._fs.mkdirs(child)
-        self._fs.deleteOnExit(child)
-        return f"{self.path}/{name}"
-
     def _resolve(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
+
+
+class TemporaryFolder(Folder):
+    """A folder that is made here under a new name, and removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        self._made = self._hadoop_path(self.path)
+        self._fs.mkdirs(self._made)
+        self._fs.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        """Remove the folder and its content now."""
+        self._fs.delete(self._made, True)
+        self._fs.cancelDeleteOnExit(self._made)

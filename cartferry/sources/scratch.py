@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import re
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartferry.sources.files import Folder
+from cartferry.sources.files import TemporaryFolder
+
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    name = f"cartferry-{purpose}-{uuid.uuid4().hex}"
-    return Folder(spark, _shared_root(spark)).make_temporary(name)
+    return _new_folder(spark, purpose).path
 
 
 def output_path(spark: SparkSession, workspace: str | None, name: str) -> str:
@@ -29,11 +32,26 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     columns that it needs, and Spark learns the true size before it chooses a join.
     """
     spark = rows.sparkSession
-    path = f"{scratch_dir(spark, 'step')}/rows"
+    folder = _new_folder(spark, "step")
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
+    path = f"{folder.path}/rows"
     rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived() -> Iterator[None]:
+    """Free what is materialized inside the block at its end, not at the end of the application."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, _shared_root(spark), f"cartferry-{purpose}")
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import cache
 
 from pyspark import inheritable_thread_target
@@ -50,7 +51,10 @@ def table_path(folder: str, name: str) -> str:
 def concurrently(spark: SparkSession, action: Callable, items: Iterable, at_once: int = 12) -> list:
     """Run an action on each item as concurrent Spark jobs, so that small ones fill idle cores."""
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
     return [future.result() for future in futures]
 
 

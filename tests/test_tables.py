@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,8 +12,8 @@ import pytest
 from cartferry import Shop
 from cartferry.plans.snapshots import rehearsal_sample, snapshot_source_tables
 from cartferry.sources.extracts import SOURCE_SCHEMAS, SchemaMismatch
-from cartferry.sources.scratch import materialize, scratch_dir
-from cartferry.sources.tables import Journal, MissingTable, Snapshot, conform
+from cartferry.sources.scratch import materialize, scratch_dir, short_lived
+from cartferry.sources.tables import Journal, MissingTable, Snapshot, concurrently, conform
 from tests.support import arrow_table, rows_of
 
 
@@ -57,6 +58,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert shared.removeprefix("file:") in file
 
 
+def test_only_what_a_short_lived_block_made_is_freed_at_its_end(spark):
+    before = materialize(spark.range(1))
+    with short_lived():
+        inside = concurrently(spark, materialize, [before, before])
+    after = materialize(before)
+    kept = [Path(urlsplit(rows.inputFiles()[0]).path).exists() for rows in (before, *inside, after)]
+    assert kept == [True, False, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
