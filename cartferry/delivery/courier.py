@@ -36,6 +36,10 @@ class WrongTarget(RuntimeError):
     """The books hold the ids of another shop than the one that the transport reaches."""
 
 
+class TargetDown(RuntimeError):
+    """The delivery was stopped because the target no longer answers; run it again later."""
+
+
 class Courier:
     """Delivers requests and keeps the replies, the ledger and the error log under one path."""
 
@@ -62,15 +66,8 @@ class Courier:
         ``retry_body``. ``max_waves`` stops early, say to look at a first wave in the target.
         """
         self._open_books(transport)
-        batches = []
         pending = requests(self.ledger.ids(entity).select("record_key"))
-        for wave in _waves(pending, transport.wave_size)[:max_waves]:
-            batches.append(self._send(wave, transport))
-            if repair:
-                repaired = repair(self.replies.read(batches[-1:]))
-                batches.append(self._send(_retries(repaired), transport))
-            self._book(fresh=True)
-        return self.replies.read(batches)
+        return self._send(_waves(pending, transport.wave_size)[:max_waves], transport, repair)
 
     @short_lived()
     def follow_up(self, entity: str, actions: Transform, transport: Transport) -> DataFrame:
@@ -83,11 +80,7 @@ class Courier:
         stored = self.replies.read().where(F.col("entity") == entity)
         done = with_outcome(stored.where("step > 0")).where("readable AND NOT refused")
         due = actions(created_ids(stored, entity)).join(done, "endpoint", "left_anti")
-        batches = []
-        for wave in _waves(_action_requests(due), transport.wave_size):
-            batches.append(self._send(wave, transport))
-            self._book(fresh=True)
-        return self.replies.read(batches)
+        return self._send(_waves(_action_requests(due), transport.wave_size), transport)
 
     def recover(self) -> None:
         """Take the replies that a dead run stored but did not book into ledger and error log."""
@@ -113,8 +106,20 @@ class Courier:
         for batch in batches:
             versions.mark(batch, BOOKED)
 
-    def _send(self, requests: DataFrame, transport: Transport) -> str:
-        return self.replies.append(send(requests, transport))
+    def _send(
+        self, waves: list[DataFrame], transport: Transport, repair: Transform | None = None
+    ) -> DataFrame:
+        batches = []
+        for number, wave in enumerate(waves, start=1):
+            batches.append(self.replies.append(send(wave, transport)))
+            replies = self.replies.read(batches[-1:])
+            if repair:
+                batches.append(self.replies.append(send(_retries(repair(replies)), transport)))
+            self._book(fresh=True)
+            log.info("wave %d of %d is booked", number, len(waves))
+            if number < len(waves) and with_outcome(replies).where("readable").isEmpty():
+                raise TargetDown(f"{transport.target} gave no readable reply to a whole wave")
+        return self.replies.read(batches)
 
 
 def _waves(requests: DataFrame, size: int | None) -> list[DataFrame]:
@@ -123,7 +128,6 @@ def _waves(requests: DataFrame, size: int | None) -> list[DataFrame]:
         return [requests]
     outbox = materialize(requests)
     count = math.ceil(outbox.count() / size)
-    log.info("%d waves of up to %d requests to send", count, size)
     if count <= 1:
         return [outbox] * count
     ranked = with_rank(outbox, "_rank", "entity", ["send_order", "record_key", "step"])

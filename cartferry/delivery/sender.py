@@ -14,8 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from cartferry import delivery
 from cartferry.delivery.transport import Reply, Request, Transport
-from cartferry.operators.skew import shuffle_partitions
 from cartferry.sources.extracts import SOURCE_SCHEMAS
+from cartferry.sources.sizes import shuffle_partitions
 from cartferry.sources.tables import parse_schema
 
 # This package travels with each task, so the executors need not have the library installed.

@@ -24,7 +24,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFr
 def with_exists(rows: DataFrame, name: str, other: DataFrame, key: str) -> DataFrame:
     """Add boolean column ``name``: whether ``other`` has the key, by which ``rows`` are unique."""
     present = other.select(key).distinct().withColumn(name, F.lit(True))
-    return rows.join(present, key, "left").withColumn(name, F.col(name).isNotNull())
+    return rows.join(present, key, "left").select(*rows.columns, F.isnotnull(name).alias(name))
 
 
 def with_key_problem(rows: DataFrame, key: Column, id_column: str) -> DataFrame:

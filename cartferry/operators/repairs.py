@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cartferry.functions import json
 from cartferry.functions.lookups import named_values
 from cartferry.functions.text import or_null
-from cartferry.operators.replies import creation_replies
+from cartferry.operators.replies import refusals
 
 # The target's words for a phone that it will not take.
 CUSTOMER_PHONE_ERRORS = ("is invalid", "has already been taken")
@@ -118,17 +118,17 @@ def _first_refusals(replies: DataFrame, entity: str, field: str) -> DataFrame:
     first = replies.where((F.col("entity") == entity) & (F.col("attempt") == 1))
     complaints = json.as_texts(json.as_object(F.col("errors"))[field])
     return (
-        creation_replies(first)
+        refusals(first)
         .select(*replies.columns, complaints.alias("_complaints"))
         .where(F.col("_complaints").isNotNull())
         .dropDuplicates(["reply_id"])
     )
 
 
-def _with_document(refusals: DataFrame, entity: str) -> DataFrame:
+def _with_document(refused: DataFrame, entity: str) -> DataFrame:
     """The refusals whose ``_request`` was kept, with the ``_document`` under its root."""
     return (
-        json.with_json_object(refusals, "_request", "request_body")
+        json.with_json_object(refused, "_request", "request_body")
         .withColumn("_document", json.as_object(F.col("_request")[entity]))
         .where(F.col("_document").isNotNull())
     )

@@ -48,6 +48,13 @@ def creations(replies: DataFrame) -> DataFrame:
     return creation_replies(replies).where(F.col("target_id").isNotNull())
 
 
+def refusals(replies: DataFrame) -> DataFrame:
+    """The replies that refuse to create a record. Bodies that cannot hold errors aren't parsed."""
+    body = F.col("response_body")
+    suspects = replies.where(body.contains("errors") | body.contains("\\u"))
+    return creation_replies(suspects).where("refused")
+
+
 def ledger_entries(replies: DataFrame) -> DataFrame:
     """Each created record's id, taken from its latest creation."""
     entries = creations(replies).selectExpr(
@@ -91,7 +98,7 @@ def failures(replies: DataFrame) -> DataFrame:
     return entries.dropDuplicates(["reply_id"])
 
 
-def with_error_messages(outcomes: DataFrame) -> DataFrame:
+def with_error_messages(refused: DataFrame) -> DataFrame:
     """One row per ``field`` and ``message`` in a reply's errors; the field of a bare text is ''."""
 
     def texts(value: Column) -> Column:
@@ -100,8 +107,7 @@ def with_error_messages(outcomes: DataFrame) -> DataFrame:
     errors = F.col("errors")
     by_field = F.coalesce(json.as_object(errors), F.create_map(F.lit(""), errors))
     return (
-        outcomes.where("refused")
-        .select("*", F.explode(by_field).alias("field", "_messages"))
+        refused.select("*", F.explode(by_field).alias("field", "_messages"))
         .withColumn("message", F.explode(texts(F.col("_messages"))))
         .where(F.col("message") != "")
         .drop("_messages")

@@ -15,9 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Inputs up to this size are not examined: one task could take all of their rows.
-SMALL_INPUT_SETTING = "spark.cartferry.skew.smallInputBytes"
-SMALL_INPUT_BYTES = 32 << 20
+from cartferry.sources import sizes
 
 # Hot keys are looked for in about this much of the input, but in no less than this share of it.
 PROBE_BYTES = 16 << 20
@@ -48,13 +46,11 @@ def salted_join(
     if how not in JOIN_TYPES:
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
     probe = rows if keys_like is None else keys_like
-    size = _input_bytes(probe)
-    small = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
-    if size <= small or _will_be_broadcast(lookup):
+    if sizes.has_small_input(probe) or sizes.will_be_broadcast(lookup):
         return rows.join(lookup, keys, how)
 
     fingerprint = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    share = min(1.0, max(MIN_PROBE_SHARE, PROBE_BYTES / size))
+    share = min(1.0, max(MIN_PROBE_SHARE, PROBE_BYTES / sizes.input_bytes(probe)))
     hot = _hot_keys(probe.sample(share, seed=0).select(fingerprint.alias("_key")))
     if not hot:
         return rows.join(lookup, keys, how)
@@ -76,14 +72,7 @@ def spread_by(rows: DataFrame, key: str) -> DataFrame:
 
     Spark sizes tasks by their bytes, which starves the cluster when the work per row is heavy.
     """
-    return rows.repartition(shuffle_partitions(rows), key)
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """Into how many partitions the session of these rows shuffles, before it merges small ones."""
-    conf = rows.sparkSession.conf
-    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "1")
-    return max(int(initial), int(conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(sizes.shuffle_partitions(rows), key)
 
 
 def _hot_keys(sample: DataFrame) -> dict[int, list[str]]:
@@ -92,7 +81,7 @@ def _hot_keys(sample: DataFrame) -> dict[int, list[str]]:
     All keys together fill a fixed number of pieces, so whatever the data no more keys than that
     can overfill one. Nothing larger is brought back.
     """
-    all_pieces = shuffle_partitions(sample) * PIECES_PER_PARTITION
+    all_pieces = sizes.shuffle_partitions(sample) * PIECES_PER_PARTITION
     counts = dict(
         sample.rollup("_key").count().orderBy(F.desc("count")).limit(all_pieces + 1).collect()
     )
@@ -102,13 +91,3 @@ def _hot_keys(sample: DataFrame) -> dict[int, list[str]]:
         if count > piece:
             hot[2 ** math.ceil(math.log2(count / piece))].append(f"{key}L")
     return hot
-
-
-def _input_bytes(rows: DataFrame) -> int:
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(i).computeStats().sizeInBytes()) for i in range(leaves.size()))
-
-
-def _will_be_broadcast(rows: DataFrame) -> bool:
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    return int(plan.stats().sizeInBytes()) <= plan.conf().autoBroadcastJoinThreshold()

@@ -14,6 +14,7 @@ from cartferry.operators.keyed import latest_per_key, stack
 from cartferry.operators.skew import salted_join
 from cartferry.settings import DEFAULTS, Settings
 from cartferry.sources.extracts import Shop
+from cartferry.sources.scratch import reused
 
 # What a relational staging schema holds per column: characters, and bytes for long texts.
 ADDRESS_WIDTHS = {
@@ -46,13 +47,12 @@ def duplicate_natural_keys(
             key.alias("natural_key"),
         )
 
-    records = stack(
-        [
-            keyed(shop.catalog.join(handles, "entity_id"), "handle", "entity_id", fold("handle")),
-            keyed(shop.vouchers, "gift_code", "giftvoucher_id", fold("gift_code")),
-            keyed(shop.accounts, "email", "entity_id", normalize_email("email")),
-        ]
-    )
+    kinds = [
+        keyed(shop.catalog.join(handles, "entity_id"), "handle", "entity_id", fold("handle")),
+        keyed(shop.vouchers, "gift_code", "giftvoucher_id", fold("gift_code")),
+        keyed(shop.accounts, "email", "entity_id", normalize_email("email")),
+    ]
+    records = reused(stack(kinds))
     shared = (
         records.groupBy("key_kind", "natural_key")
         .agg(F.count("*").alias("holders"), F.min("source_id").alias("first_source_id"))
@@ -312,7 +312,7 @@ def store_overrides(
 
 def _buyers_with_default(shop: Shop, settings: Settings) -> DataFrame:
     """``(email, has_default)`` of each customer; only orders of those with a default migrate."""
-    return (
+    return reused(
         customers.buyers(shop.orders, shop.lookups, settings)
         .join(addresses.default_address_ids(shop.orders, shop.addresses), "email", "left")
         .selectExpr("email", "address_id IS NOT NULL AS has_default")

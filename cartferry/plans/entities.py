@@ -6,8 +6,10 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cartferry.operators import follow_ups, repairs
+from cartferry.operators.ranking import with_rank
 from cartferry.operators.replies import CREATE_STEP
 from cartferry.plans import staging
 from cartferry.sources.tables import Tables
@@ -19,7 +21,7 @@ class Entity:
 
     ``root`` is the staging table with one row per record and ``key`` its natural key. ``needs``
     names the entities whose staging tables or target ids this one is staged from. ``send_order``
-    is a SQL expression over the documents.
+    is a SQL expression over the root table and its ``record_key``.
     """
 
     name: str
@@ -40,6 +42,16 @@ class Entity:
                 records = records.join(keys, self.key, "left_anti")
         return staged | {self.root: records}
 
+    def send_ranks(self, staged: Tables) -> DataFrame:
+        """``(record_key, send_rank)``: each record's place in line, found without its document."""
+        line = (
+            staged[self.root]
+            .withColumn("record_key", F.col(self.key))
+            .selectExpr("record_key", f"'{self.name}' AS entity", f"{self.send_order} AS place")
+        )
+        ranked = with_rank(line, "send_rank", "entity", ["place", "record_key"])
+        return ranked.select("record_key", "send_rank")
+
     def requests(self, documents: DataFrame) -> DataFrame:
         """The request that creates each document's record."""
         return documents.selectExpr(

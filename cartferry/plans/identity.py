@@ -9,7 +9,7 @@ from cartferry.operators import identity
 from cartferry.operators.components import star_edges
 from cartferry.operators.skew import salted_join
 from cartferry.sources.extracts import Shop
-from cartferry.sources.scratch import materialize, output_path
+from cartferry.sources.scratch import materialize, output_path, reused
 from cartferry.sources.tables import Journal
 
 EMAIL_MAP_SCHEMA = """
@@ -20,7 +20,7 @@ EMAIL_MAP_SCHEMA = """
 def mistyped_email_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     """The pairs of emails that share a billing phone and differ by one character."""
     shop = Shop(spark, source_dir)
-    nodes = materialize(identity.buyer_nodes(shop.orders))
+    nodes = reused(identity.buyer_nodes(shop.orders))
     patterns = _typo_patterns(shop, nodes)
     # Every match of this join is a pair of the result; there are no candidates to discard.
     pairs = (
@@ -49,7 +49,7 @@ def remap_duplicate_emails(
 ) -> DataFrame:
     """Map each email in a chain of typos to the spelling with most orders, and store the map."""
     shop = Shop(spark, source_dir)
-    nodes = materialize(identity.buyer_nodes(shop.orders))
+    nodes = reused(identity.buyer_nodes(shop.orders))
     hub = F.min("node").over(Window.partitionBy("pattern"))
     edges = _typo_patterns(shop, nodes).select(hub.alias("a"), F.col("node").alias("b"))
     members = materialize(identity.with_group(nodes, edges, "inner"))
@@ -65,7 +65,7 @@ def remap_duplicate_emails(
 def shared_contact_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each buyer's household or office: all who are linked by billing phones or accounts."""
     shop = Shop(spark, source_dir)
-    nodes = identity.buyer_nodes(shop.orders)
+    nodes = reused(identity.buyer_nodes(shop.orders))
     contacts = identity.contacts(shop.orders, shop.addresses)
     holders = identity.with_buyer(contacts, nodes, shop.orders).select("contact", "node")
     edges = star_edges(materialize(holders), "contact")

@@ -79,7 +79,11 @@ class Migration:
 
     @short_lived()
     def stage(self, entity: str) -> Tables:
-        """Replace the entity's staging tables from the source, and return them as read back."""
+        """Replace the entity's staging tables from the source, and return them as read back.
+
+        Cards and orders are linked to the ids in the ledger at this moment, and orders take their
+        addresses from the staged customers, so stage and deliver the entities in turn.
+        """
         log.info("staging %s records", entity)
         self.courier.recover()
         return self.snapshots[entity].rebuild(partial(self._build_tables, entity))
@@ -161,7 +165,8 @@ class Migration:
         ]
         for entity in entities:
             tables = self.staged(entity)
-            counted = {"listed": self.shop.spark.range(1), "staged": tables[ENTITIES[entity].root]}
+            # The single row that measures nothing keeps an entity without records in the result.
+            counted = {"": self.shop.spark.range(1), "staged": tables[ENTITIES[entity].root]}
             if entity == "gift_card":
                 delivered = ledger.ids(entity).selectExpr("record_key AS code")
                 owned = tables["gift_cards"].where("user_id IS NOT NULL")

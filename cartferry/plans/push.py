@@ -12,7 +12,6 @@ from cartferry.delivery.dry_run import DryRun
 from cartferry.delivery.transport import Transport
 from cartferry.functions.text import joined_in_order
 from cartferry.operators.keyed import stack
-from cartferry.operators.ranking import with_rank
 from cartferry.operators.replies import CREATE_STEP
 from cartferry.plans.entities import ENTITIES
 from cartferry.plans.migration import Migration, Mode
@@ -117,8 +116,9 @@ def export_requests(
 
     @short_lived()
     def export(entity: str) -> DataFrame:
-        requests = migration.requests(entity, migration.courier.ledger.ids(entity))
-        ranked = with_rank(requests, "send_rank", "entity", ["send_order", "record_key"])
+        kind, delivered = ENTITIES[entity], migration.courier.ledger.ids(entity)
+        ranks = kind.send_ranks(kind.sendable(migration.staged(entity), delivered))
+        ranked = migration.requests(entity, delivered).join(ranks, "record_key")
         lines = ranked.select("entity", "record_key", "send_rank", "method", "endpoint", "body")
         lines.orderBy("send_rank").write.json(f"{folder}/{entity}")
         return spark.read.json(f"{folder}/{entity}", EXPORT_SCHEMA, mode="FAILFAST")

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartferry.operators import follow_ups, fulfillments, gift_cards, orders, repairs, replies
+from cartferry.operators.keyed import with_exists
 from cartferry.operators.skew import salted_join
 from cartferry.plans.migration import Migration
 from cartferry.settings import DEFAULTS, Settings
 from cartferry.sources.extracts import Shop
+from cartferry.sources.scratch import reused
 
 
 def record_target_ids(
@@ -60,18 +62,15 @@ def follow_up_actions(
     due = follow_ups.card_follow_ups(
         dead_cards, replies.created_ids(shop.replies, "gift_card")
     ).unionByName(follow_ups.order_follow_ups(headers, replies.created_ids(shop.replies, "order")))
-    called = shop.replies.select("endpoint").distinct().withColumn("_called", F.lit(True))
-    return salted_join(due, called, "endpoint", "left").select(
-        *due.columns, F.col("_called").isNotNull().alias("already_sent")
-    )
+    return with_exists(due, "already_sent", shop.replies, "endpoint")
 
 
 def reject_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refusals by entity, field and message, and how many of those records got through later."""
-    outcomes = replies.creation_replies(Shop(spark, source_dir).replies)
+    source = Shop(spark, source_dir).replies
     reason = ["entity", "field", "message"]
     per_record = (
-        replies.with_error_messages(outcomes)
+        replies.with_error_messages(replies.refusals(source))
         .groupBy(*reason, "record_key")
         .agg(
             F.count_distinct("reply_id").alias("replies"),
@@ -79,10 +78,10 @@ def reject_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
             F.max("received_at").alias("last_seen"),
         )
     )
-    created = outcomes.where("target_id IS NOT NULL").select(*replies.RECORD).distinct()
+    created = replies.creations(source).select(*replies.RECORD).distinct()
     recovered = created.withColumn("recovered", F.lit(True))
     return (
-        salted_join(per_record, recovered, replies.RECORD, "left", keys_like=outcomes)
+        salted_join(per_record, recovered, replies.RECORD, "left", keys_like=source)
         .groupBy(*reason)
         .agg(
             F.sum("replies").alias("replies"),
@@ -97,7 +96,7 @@ def reject_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
 def duplicate_creations(spark: SparkSession, source_dir: str) -> DataFrame:
     """The surplus ids of records that reruns created more than once, to remove in the target."""
     source = Shop(spark, source_dir).replies
-    copies = (
+    copies = reused(
         replies.creations(source)
         .groupBy(*replies.RECORD, "target_id")
         .agg(F.min("received_at").alias("created_at"), F.max("reply_id").alias("reply_id"))
@@ -108,7 +107,7 @@ def duplicate_creations(spark: SparkSession, source_dir: str) -> DataFrame:
         .where("copies > 1")
     )
     return (
-        salted_join(copies, repeated, replies.RECORD, keys_like=source)
+        salted_join(copies, repeated, replies.RECORD)
         .where("target_id != kept_id")
         .selectExpr(*replies.RECORD, "target_id AS surplus_id", "kept_id", "created_at", "copies")
     )

@@ -22,7 +22,7 @@ from cartferry.operators import (
 from cartferry.operators.skew import salted_join
 from cartferry.settings import Settings
 from cartferry.sources.extracts import Shop
-from cartferry.sources.scratch import materialize
+from cartferry.sources.scratch import materialize, reused
 from cartferry.sources.tables import Tables
 
 MONEY = "decimal(10,2)"
@@ -109,14 +109,14 @@ def gathered_addresses(shop: Shop, settings: Settings) -> DataFrame:
 def cleaned_addresses(shop: Shop, settings: Settings) -> DataFrame:
     """The customers' address table on its own."""
     gathered = gathered_addresses(shop, settings)
-    return addresses.finish_addresses(gathered, addresses.phone_owners(gathered))
+    return addresses.finish_addresses(gathered, reused(addresses.phone_owners(gathered)))
 
 
 def customer_tables(shop: Shop, settings: Settings, stored: DataFrame | None = None) -> Tables:
     """The customer tables. Whoever has opted out among the ``stored`` customers stays out."""
     buyers = customers.buyers(shop.orders, shop.lookups, settings)
     gathered = gathered_addresses(shop, settings)
-    owners = addresses.phone_owners(gathered)
+    owners = reused(addresses.phone_owners(gathered))
     refusing = customers.opt_outs(shop.email_lists)
     if stored is not None:
         refusing = refusing.unionByName(customers.stored_opt_outs(stored))
@@ -140,17 +140,14 @@ def product_tables(shop: Shop, settings: Settings) -> Tables:
     candidates = materialize(products.product_candidates(shop.catalog, shop.attributes, settings))
     staged = candidates.where("problem IS NULL").drop("problem")
     handles = staged.selectExpr("source_id AS product_id", "handle")
-
-    def by_handle(children: DataFrame) -> DataFrame:
-        return salted_join(children, handles, "product_id").drop("product_id")
-
+    variants = products.product_variants(shop.catalog, shop.attributes, settings)
+    images = products.product_images(shop.catalog, settings)
+    metafields = reused(products.product_metafields(shop.catalog, shop.attributes, settings))
     return {
         "products": staged,
-        "variants": by_handle(products.product_variants(shop.catalog, shop.attributes, settings)),
-        "images": by_handle(products.product_images(shop.catalog, settings)),
-        "metafields": by_handle(
-            products.product_metafields(shop.catalog, shop.attributes, settings)
-        ),
+        "variants": variants.join(handles, "product_id").drop("product_id"),
+        "images": images.join(handles, "product_id").drop("product_id"),
+        "metafields": salted_join(metafields, handles, "product_id").drop("product_id"),
         "quarantine": _set_aside(candidates, "source_id", "handle"),
     }
 
@@ -172,7 +169,7 @@ def order_tables(
 ) -> Tables:
     """The order tables, for the orders of staged customers. All are keyed by ``order_id``."""
     source = materialize(orders.migrating_orders(shop.orders, customer_addresses))
-    transactions = payments.all_transactions(shop.payments, shop.vouchers, card_ids, source)
+    transactions = reused(payments.all_transactions(shop.payments, shop.vouchers, card_ids, source))
     labels = products.current_labels(shop.catalog, shop.attributes, settings)
     headers = (
         orders.order_headers(source, settings, "phone", *orders.schedule_dates())

@@ -11,6 +11,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from cartferry.sources.files import TemporaryFolder
+from cartferry.sources.sizes import has_small_input
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
@@ -40,6 +41,11 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def reused(rows: DataFrame) -> DataFrame:
+    """Rows that several branches of a plan read: materialized, unless they are cheap to redo."""
+    return rows if has_small_input(rows) else materialize(rows)
+
+
 @contextmanager
 def short_lived() -> Iterator[None]:
     """Free what is materialized inside the block at its end, not at the end of the application."""

@@ -21,6 +21,7 @@ class TargetIds(LiveView):
     """Each record's current id, and how often creating it succeeded and failed."""
 
     source = "api_replies"
+    reads = ("reply_id", *RECORD, "step", "response_body", "received_at")
     schema = """
         entity string, record_key string, target_id bigint, successes bigint, failures bigint,
         last_reply_at timestamp_ntz"""
@@ -45,6 +46,7 @@ class ReplyOutcomes(LiveView):
     """Accepted, refused, unusable and throttled replies per entity and ten minutes."""
 
     source = "api_replies"
+    reads = ("reply_id", "entity", "http_status", "response_body", "received_at")
     schema = """
         entity string, window_start timestamp_ntz, replies bigint, accepted bigint,
         rejected bigint, unusable bigint, throttled bigint"""
@@ -83,6 +85,7 @@ class RetryPairs(LiveView):
     """
 
     source = "api_replies"
+    reads = ("reply_id", *RECORD, "attempt", "step", "response_body", "received_at")
     schema = """
         reply_id bigint, entity string, record_key string, retry_reply_id bigint, wait_ms bigint,
         outcome string"""
@@ -127,6 +130,7 @@ class PushRuns(LiveView):
     """
 
     source = "api_replies"
+    reads = ("reply_id", "entity", "attempt", "step", "received_at")
     _RUNS = """
         entity string, started_at timestamp_ntz, ended_at timestamp_ntz, requests bigint,
         retries bigint, follow_ups bigint"""

@@ -17,6 +17,7 @@ class Customers(LiveView):
     """The customer list, fed by new orders. Groups and mailing lists come from the extracts."""
 
     source = "shop_orders"
+    reads = ("entity_id", "customer_email", "customer_group_id", "created_at")
     schema = """
         email string, tax_exempt int, accepts_marketing int, order_count bigint,
         first_order_at timestamp_ntz, last_order_at timestamp_ntz"""
@@ -52,6 +53,7 @@ class OrderStatus(LiveView):
     """Each order's invoices, shipments and closing time, fed by new order activity."""
 
     source = "order_activity"
+    reads = ("activity_id", "order_id", "kind", "updated_at", "invoice_state")
     schema = """
         order_id bigint, invoice_count bigint, shipment_count bigint, invoice_status string,
         closed_at timestamp_ntz"""

@@ -52,12 +52,15 @@ class UpsertTable:
 class LiveView(ABC):
     """A stored table that follows a stream of one extract's rows.
 
+    ``source`` names the extract and ``reads`` the columns that matter, its id first.
+
     The table, the stream's checkpoint and a default inbox for Parquet files all lie under ``path``,
     so a view that is stopped and started again loses and doubles nothing. No view sets a watermark:
     rows arrive up to months late, and the books must count them all.
     """
 
     source: ClassVar[str]
+    reads: ClassVar[Sequence[str]]
     schema: ClassVar[str]
     keys: ClassVar[Sequence[str]]
 
@@ -105,7 +108,8 @@ class LiveView(ABC):
         interrupted backfill repeats one slice at most and a finished one is not repeated at all.
         """
         inbox = Folder(self.spark, self.inbox)
-        slice_of_row = F.pmod(F.xxhash64(history.columns[0]), F.lit(slices))
+        history = history.select(*self.reads)
+        slice_of_row = F.pmod(F.xxhash64(self.reads[0]), F.lit(slices))
         for number in range(slices):
             name = f"backfill-{number + 1}-of-{slices}"
             if not inbox.find(f"{name}/_LANDED"):

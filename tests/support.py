@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from cartferry.delivery.transport import Reply, Request, Transport
-from cartferry.operators.skew import SMALL_INPUT_SETTING
 from cartferry.sources.extracts import SOURCE_SCHEMAS
+from cartferry.sources.sizes import SMALL_INPUT_SETTING
 from cartferry.sources.tables import parse_schema
 
 DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}

@@ -8,8 +8,9 @@ import pytest
 
 from cartferry import DryRun
 from cartferry.delivery.books import ErrorLog, Ledger
-from cartferry.delivery.courier import Courier, WrongTarget
+from cartferry.delivery.courier import Courier, TargetDown, WrongTarget
 from cartferry.delivery.sender import send
+from cartferry.delivery.transport import Reply
 from cartferry.plans.entities import CUSTOMER
 from tests.support import recording, rows_of
 
@@ -80,6 +81,13 @@ def test_a_transport_error_is_logged_without_its_text(restart, requests, tmp_pat
         restart().create("customer", requests, DryRun())
 
 
+def test_delivery_stops_when_a_whole_wave_goes_unanswered(restart, requests, tmp_path):
+    transport, sent = recording(tmp_path / "calls", lambda _: Reply(502, "<html>"), waves_of=2)
+    with pytest.raises(TargetDown):
+        restart().create("customer", requests, transport)
+    assert len(sent()) == restart().error_log.read().count() == 2
+
+
 def test_sending_refuses_speculation():
     speculative = SimpleNamespace(sparkSession=SimpleNamespace(conf={"spark.speculation": "true"}))
     with pytest.raises(RuntimeError, match="speculation"):

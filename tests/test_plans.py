@@ -51,3 +51,17 @@ def test_each_reply_body_is_parsed_once(spark, messy_shop):
 def test_order_statuses_share_one_partitioning(spark, messy_shop, as_if_large):
     plan = physical_plan(JOBS["order_completion"](spark, messy_shop))
     assert plan.count("Exchange hashpartitioning") == plan.count("FileScan") == 4
+
+
+def test_salting_does_not_widen_the_scan(spark, messy_shop, as_if_large):
+    plan = physical_plan(JOBS["left_behind_records"](spark, messy_shop))
+    assert "_salt" in plan
+    assert "gift_message" not in plan
+
+
+@pytest.mark.parametrize("name", ["order_documents", "customer_documents", "migration_progress"])
+def test_large_jobs_stay_in_the_jvm_and_never_meet_in_one_place(
+    spark, messy_shop, as_if_large, name
+):
+    plan = physical_plan(JOBS[name](spark, messy_shop))
+    assert not re.search("Python|Arrow|Cartesian|Broadcast|SinglePartition", plan)

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cartferry import Shop
-from cartferry.plans.snapshots import rehearsal_sample, snapshot_source_tables
+from cartferry.plans.snapshots import rehearsal_sample, rehearsal_shop, snapshot_source_tables
 from cartferry.sources.extracts import SOURCE_SCHEMAS, SchemaMismatch
 from cartferry.sources.scratch import materialize, scratch_dir, short_lived
 from cartferry.sources.tables import Journal, MissingTable, Snapshot, concurrently, conform
@@ -116,3 +116,7 @@ def test_a_rehearsal_sample_has_the_schemas_of_the_source(spark, messy_shop, wor
         sampled, source = stored_rows(folder, table), stored_rows(messy_shop, table)
         assert 0 < len(sampled) < len(source)
         assert sampled == [row for row in source if row in sampled]
+
+    trial = rehearsal_shop(spark, workspace, messy_shop)
+    assert trial.orders.count() == len(stored_rows(folder, "shop_orders"))
+    assert trial.catalog.count() == len(stored_rows(messy_shop, "catalog_products"))
