@@ -12,7 +12,7 @@ from cartferry.delivery.dry_run import DryRun
 from cartferry.delivery.transport import HeaderFile, HttpTransport, Transport
 from cartferry.jobs import JOBS, parameters, purpose
 from cartferry.plans.entities import ENTITIES
-from cartferry.plans.extraction import EXTRACT_SCHEMAS, extract_shop
+from cartferry.plans.extraction import extract_shop
 from cartferry.plans.migration import Migration, Mode
 from cartferry.session import build_session
 from cartferry.settings import DEFAULTS, Settings
@@ -45,13 +45,16 @@ def _run(arguments: argparse.Namespace) -> None:
 
 
 def _migrate(arguments: argparse.Namespace) -> None:
+    transport = _transport(arguments)
+    if transport is None and arguments.mode != Mode.STAGE:
+        raise SystemExit("cartferry migrate: give --target or --dry-run, or only stage")
     shop = Shop(build_session(), arguments.source)
-    shop.check_schemas(EXTRACT_SCHEMAS)
+    shop.check_schemas()
     migration = Migration(shop, arguments.workspace, arguments.settings)
     if arguments.adopt_replies:
         migration.courier.ledger.record(shop.replies)
-    migration.run(arguments.entities, arguments.mode, _transport(arguments))
-    migration.summary(arguments.entities).show()
+    migration.run(arguments.entities, arguments.mode, transport)
+    migration.summary(arguments.entities).orderBy("entity").show()
 
 
 def _extract(arguments: argparse.Namespace) -> None:
@@ -85,7 +88,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[shop], help="run one job")
     run.set_defaults(command=_run)
     run.add_argument("job", choices=JOBS, metavar="JOB")
-    run.add_argument("--workspace", help="folder for the tables that the job keeps")
+    run.add_argument("--workspace", help="folder of the tables that the job keeps or reads")
     run.add_argument("--output", help="new folder for the result; without it, rows are shown")
 
     migrate = commands.add_parser("migrate", parents=[shop], help="stage and deliver")

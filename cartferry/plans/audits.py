@@ -12,6 +12,7 @@ from cartferry.operators import addresses, customers, gift_cards, orders, produc
 from cartferry.operators.attributes import PRODUCT, read_attributes
 from cartferry.operators.keyed import latest_per_key, stack
 from cartferry.operators.skew import salted_join
+from cartferry.plans.migration import known_replies
 from cartferry.settings import DEFAULTS, Settings
 from cartferry.sources.extracts import Shop
 from cartferry.sources.scratch import reused
@@ -123,7 +124,10 @@ def dropped_saved_addresses(
 
 
 def migration_progress(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source_dir: str,
+    workspace: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Per entity, how many records are delivered, rejected, unanswered or unsent.
 
@@ -144,7 +148,7 @@ def migration_progress(
         ]
     )
     answered = (
-        replies.creation_replies(shop.replies)
+        replies.creation_replies(known_replies(shop, workspace))
         .groupBy(*replies.RECORD)
         .agg(
             F.count_distinct("reply_id").alias("requests"),

@@ -11,6 +11,7 @@ from cartferry.functions.text import or_empty
 from cartferry.operators import addresses, customers, gift_cards, orders
 from cartferry.operators.replies import created_ids
 from cartferry.operators.skew import salted_join
+from cartferry.plans.migration import known_replies
 from cartferry.settings import DEFAULTS, Settings
 from cartferry.sources.extracts import Shop
 
@@ -56,13 +57,16 @@ def reconcile_order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def unlinked_card_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+def unlinked_card_payments(
+    spark: SparkSession, source_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Per order, the gift card spending that it would lose because the card has no target id yet.
 
     An order is sent only once, so deliver these cards before the orders.
     """
     shop = Shop(spark, source_dir)
-    delivered = created_ids(shop.replies, "gift_card").selectExpr("record_key AS gift_code")
+    card_ids = created_ids(known_replies(shop, workspace), "gift_card")
+    delivered = card_ids.selectExpr("record_key AS gift_code")
     return (
         salted_join(shop.vouchers, delivered, "gift_code", "left_anti")
         .select("giftvoucher_id", F.inline("history"))

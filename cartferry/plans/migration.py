@@ -205,6 +205,13 @@ class Migration:
                 return staging.product_tables(shop, settings)
 
 
+def known_replies(shop: Shop, workspace: str | None) -> DataFrame:
+    """The replies to earlier deliveries, and to those made from the workspace if there is one."""
+    if workspace is None:
+        return shop.replies
+    return shop.replies.unionByName(Courier(shop.spark, workspace).replies.read())
+
+
 def run_migration(
     spark: SparkSession,
     source_dir: str,

@@ -1,4 +1,4 @@
-"""Jobs over the replies to earlier deliveries: bookkeeping, retries and what went wrong."""
+"""Jobs over the target's replies: bookkeeping, retries and what went wrong."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartferry.operators import follow_ups, fulfillments, gift_cards, orders, repairs, replies
 from cartferry.operators.keyed import with_exists
 from cartferry.operators.skew import salted_join
-from cartferry.plans.migration import Migration
+from cartferry.plans.migration import Migration, known_replies
 from cartferry.settings import DEFAULTS, Settings
 from cartferry.sources.extracts import Shop
 from cartferry.sources.scratch import reused
@@ -51,7 +51,10 @@ def repair_order_phones(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def follow_up_actions(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source_dir: str,
+    workspace: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The disable, close and cancel requests due for delivered records, and which were sent."""
     shop = Shop(spark, source_dir)
@@ -59,15 +62,15 @@ def follow_up_actions(
         F.col("gift_code").alias("code"), gift_cards.cutover(settings).alias("disabled_at")
     )
     headers = fulfillments.with_progress(orders.order_headers(shop.orders, settings), shop.activity)
-    due = follow_ups.card_follow_ups(
-        dead_cards, replies.created_ids(shop.replies, "gift_card")
-    ).unionByName(follow_ups.order_follow_ups(headers, replies.created_ids(shop.replies, "order")))
-    return with_exists(due, "already_sent", shop.replies, "endpoint")
+    known = known_replies(shop, workspace)
+    for_cards = follow_ups.card_follow_ups(dead_cards, replies.created_ids(known, "gift_card"))
+    for_orders = follow_ups.order_follow_ups(headers, replies.created_ids(known, "order"))
+    return with_exists(for_cards.unionByName(for_orders), "already_sent", known, "endpoint")
 
 
-def reject_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
+def reject_reasons(spark: SparkSession, source_dir: str, workspace: str | None = None) -> DataFrame:
     """Refusals by entity, field and message, and how many of those records got through later."""
-    source = Shop(spark, source_dir).replies
+    source = known_replies(Shop(spark, source_dir), workspace)
     reason = ["entity", "field", "message"]
     per_record = (
         replies.with_error_messages(replies.refusals(source))
@@ -93,9 +96,11 @@ def reject_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def duplicate_creations(spark: SparkSession, source_dir: str) -> DataFrame:
+def duplicate_creations(
+    spark: SparkSession, source_dir: str, workspace: str | None = None
+) -> DataFrame:
     """The surplus ids of records that reruns created more than once, to remove in the target."""
-    source = Shop(spark, source_dir).replies
+    source = known_replies(Shop(spark, source_dir), workspace)
     copies = reused(
         replies.creations(source)
         .groupBy(*replies.RECORD, "target_id")

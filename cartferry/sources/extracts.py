@@ -6,7 +6,8 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartferry.sources.tables import parse_schema, table_path
+from cartferry.sources.files import Folder
+from cartferry.sources.tables import empty_table, parse_schema, table_path
 
 AMOUNT = "decimal(12,4)"
 
@@ -56,6 +57,9 @@ SOURCE_SCHEMAS = {
         http_status int, request_body string, response_body string, received_at timestamp_ntz""",
 }
 
+# A shop from which nothing has been delivered before has no replies.
+OPTIONAL = ("api_replies",)
+
 
 class SchemaMismatch(ValueError):
     """An extract lacks a declared column or holds it with another type."""
@@ -95,8 +99,7 @@ class Shop:
     def table(self, name: str) -> DataFrame:
         """One extract, read with its declared schema."""
         if name not in self._opened:
-            reader = self.spark.read.schema(SOURCE_SCHEMAS[name])
-            self._opened[name] = reader.parquet(table_path(self.folder, name))
+            self._opened[name] = self._read(name)
         return self._opened[name]
 
     def check_schemas(self, names: Iterable[str] = SOURCE_SCHEMAS) -> None:
@@ -108,7 +111,17 @@ class Shop:
         if problems:
             raise SchemaMismatch("; ".join(problems))
 
+    def _read(self, name: str) -> DataFrame:
+        if self._omits(name):
+            return empty_table(self.spark, SOURCE_SCHEMAS[name])
+        return self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(table_path(self.folder, name))
+
+    def _omits(self, name: str) -> bool:
+        return name in OPTIONAL and not Folder(self.spark, self.folder).find(f"{name}.parquet")
+
     def _schema_problems(self, name: str) -> Iterable[str]:
+        if self._omits(name):
+            return
         stored = dict(self.spark.read.parquet(table_path(self.folder, name)).dtypes)
         for column in parse_schema(SOURCE_SCHEMAS[name]):
             declared = column.dataType.simpleString()

@@ -43,6 +43,11 @@ def conform(rows: DataFrame, ddl: str) -> DataFrame:
     return rows.to(schema)
 
 
+def empty_table(spark: SparkSession, ddl: str) -> DataFrame:
+    """No rows, in a form that lets the optimizer drop the joins and unions with them."""
+    return spark.range(0).to(parse_schema(ddl)).limit(0)
+
+
 def table_path(folder: str, name: str) -> str:
     """Where a folder of tables keeps the named one."""
     return f"{folder}/{name}.parquet"
@@ -161,10 +166,15 @@ class Journal:
         """All rows committed so far, or those of the given folders; none before the first write."""
         folders = self.versions.current() if folders is None else folders
         if not folders:
-            return self.spark.range(0).to(parse_schema(self.schema)).limit(0)
+            return empty_table(self.spark, self.schema)
         paths = [table_path(folder, "rows") for folder in folders]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def stream(self) -> DataFrame:
+        """The rows of a journal that is only appended to, as a stream."""
+        files = table_path(f"{self.versions.path}/*", "rows")
+        return self.spark.readStream.schema(self.schema).parquet(files)
+
     def append(self, rows: DataFrame) -> str:
         """Add a batch, evaluating it in exactly one action, and return its folder."""
         return self._write(rows, replaces=False)

@@ -53,6 +53,8 @@ def test_run_applies_the_settings_and_writes_the_result(spark, shop_with, tmp_pa
 
 def test_migrate_stages_in_one_run_and_delivers_in_the_next(shop_with, workspace, capsys):
     common = ["migrate", "--source", shop_with(**tiny_tables()), "--workspace", workspace]
+    with pytest.raises(SystemExit, match="--dry-run"):
+        main(common)
     main([*common, "--entities", "product", "--mode", "stage"])
     assert "|product|1|0|" in capsys.readouterr().out.replace(" ", "")
     main([*common, "--entities", "product", "--mode", "deliver", "--dry-run"])

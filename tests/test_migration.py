@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 import pytest
 
 from cartferry import DryRun, Migration, Mode, Shop
+from cartferry.plans.audits import migration_progress
+from cartferry.plans.replies import reject_reasons
 from cartferry.sources.tables import MissingTable
+from cartferry.streaming.replies import TargetIds
 from tests.support import recording, rows_of
 from tests.tiny_shop import ANN, BOB, CY, tiny_tables
 
@@ -85,6 +89,22 @@ def test_clashing_cards_are_set_aside_and_a_missed_follow_up_is_made_up(
     assert calls == [("DEAD-CARD", 0), ("DEAD-CARD", 1), ("DEAD-CARD", 1)]
 
 
+def test_reports_and_live_views_follow_a_first_delivery(spark, shop_with, workspace, tmp_path):
+    folder = shop_with(gift_vouchers=[card(1, "GOOD-CARD"), card(2, "OVERDRAWN", balance="-1")])
+    Path(folder, "api_replies.parquet").unlink()
+    migration = Migration.continuing(spark, folder, workspace)
+    migration.run(["gift_card"], transport=DryRun())
+
+    assert rows_of(migration_progress(spark, folder, workspace)) == [
+        ("gift_card", "delivered", 1, 1),
+        ("gift_card", "rejected", 1, 1),
+    ]
+    assert rows_of(reject_reasons(spark, folder, workspace), "message") == [("must be positive",)]
+    view = TargetIds(spark, str(tmp_path / "view"))
+    view.start(migration.courier.replies.stream()).awaitTermination()
+    assert rows_of(view.read(), "record_key", "failures") == [("GOOD-CARD", 0), ("OVERDRAWN", 1)]
+
+
 def test_orders_that_share_a_number_are_held_back(spark, shop_with):
     tables = tiny_tables()
     tables["shop_orders"].append(tables["shop_orders"][1] | {"entity_id": 4})
