@@ -8,12 +8,15 @@ nodes per pass in expectation, so even one long chain takes a logarithmic number
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartferry.operators.skew import salted_join
 from cartferry.sources.scratch import materialize
 
+# The first passes order nodes by their id, which collapses each of the ``star_edges`` at once.
+ORDERED_PASSES = 3
+
 
 def star_edges(members: DataFrame, group: str) -> DataFrame:
     """Edges ``(a, b)`` that connect each group's ``node`` values: one per member, not per pair."""
@@ -28,9 +31,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Nodes are integers. A component is named after one of its nodes, though not a particular one.
     """
     graph = _simple_graph(edges)
-    passes = [_picks(graph, seed=0)]
+    passes = [_picks(graph, number=0)]
     while not (graph := _contract(graph, passes[-1])).isEmpty():
-        passes.append(_picks(graph, seed=len(passes)))
+        passes.append(_picks(graph, number=len(passes)))
 
     components = passes.pop().withColumnRenamed("pick", "component")
     for picks in reversed(passes):
@@ -46,9 +49,11 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
     return materialize(edges.where("a != b").select(*ends).distinct())
 
 
-def _picks(graph: DataFrame, seed: int) -> DataFrame:
-    def place(node: str):
-        return F.xxhash64(F.lit(seed), node)
+def _picks(graph: DataFrame, number: int) -> DataFrame:
+    """``(node, pick)`` in the pass of that number."""
+
+    def place(node: str) -> Column:
+        return F.col(node) if number < ORDERED_PASSES else F.xxhash64(F.lit(number), node)
 
     first_end = F.when(place("a") < place("b"), F.col("a")).otherwise(F.col("b"))
     offers = graph.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("offer"))

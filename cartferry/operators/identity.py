@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from cartferry.functions.phones import identifying_digits
 from cartferry.operators.components import connected_components
 from cartferry.operators.customers import emailed_orders
-from cartferry.operators.skew import salted_join
+from cartferry.operators.skew import salted_join, spread_by
+
+PATTERN = ("pattern_high", "pattern_low")
 
 
 def buyer_nodes(orders: DataFrame) -> DataFrame:
@@ -47,22 +49,22 @@ def with_buyer(rows: DataFrame, nodes: DataFrame, orders: DataFrame) -> DataFram
 
 
 def typo_patterns(phones: DataFrame) -> DataFrame:
-    """Add ``pattern``: two rows get an equal one exactly if they are a typo of each other.
+    """Add the ``PATTERN`` columns: two rows get equal ones if they are a typo of each other.
 
     That is, they share the ``phone`` and their ``email`` differs by one inserted, deleted or
-    replaced character. A pattern is the digest of the email with one gap, in place of a character
-    or between two. Emails are never compared in pairs, so the cost is linear in their number even
-    where one phone has millions of them, and a pattern's holders cannot outnumber the alphabet.
+    replaced character. A pattern is the 128-bit hash of the email with one gap, in place of a
+    character or between two. Emails are never compared in pairs, so the cost is linear even where
+    one phone has millions of them, and a pattern's holders cannot outnumber the alphabet.
     """
     shared = phones.groupBy("phone").count().where("count > 1").select("phone")
-    gaps = salted_join(phones, shared, "phone").selectExpr(
+    gaps = spread_by(salted_join(phones, shared, "phone"), "phone", "email").selectExpr(
         "*", "explode(sequence(0, 2 * length(email))) AS _gap"
     )
     # Even gaps lie between two characters and odd gaps cover one.
-    before = "substr(email, 1, _gap div 2)"
-    after = "substr(email, (_gap + 1) div 2 + 1)"
-    pattern = F.expr(f"unhex(md5(concat_ws(' ', phone, _gap div 2, {before} || {after})))")
-    return gaps.withColumn("pattern", pattern).drop("_gap")
+    before = F.expr("substr(email, 1, _gap div 2)")
+    after = F.expr("substr(email, (_gap + 1) div 2 + 1)")
+    halves = {half: F.xxhash64(F.lit(half), "phone", before, after) for half in PATTERN}
+    return gaps.withColumns(halves).drop("_gap")
 
 
 def with_group(nodes: DataFrame, edges: DataFrame, how: str) -> DataFrame:

@@ -67,12 +67,12 @@ def salted_join(
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def spread_by(rows: DataFrame, key: str) -> DataFrame:
-    """Partition the rows as a join on the key would, and keep those partitions from being merged.
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition the rows as a join on the keys would, and keep the partitions from being merged.
 
     Spark sizes tasks by their bytes, which starves the cluster when the work per row is heavy.
     """
-    return rows.repartition(sizes.shuffle_partitions(rows), key)
+    return rows.repartition(sizes.shuffle_partitions(rows), *keys)
 
 
 def _hot_keys(sample: DataFrame) -> dict[int, list[str]]:

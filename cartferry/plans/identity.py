@@ -24,8 +24,8 @@ def mistyped_email_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     patterns = _typo_patterns(shop, nodes)
     # Every match of this join is a pair of the result; there are no candidates to discard.
     pairs = (
-        patterns.toDF("pattern", "phone", "a")
-        .join(patterns.toDF("pattern", "phone", "b"), ["pattern", "phone"])
+        patterns.withColumnRenamed("node", "a")
+        .join(patterns.withColumnRenamed("node", "b"), [*identity.PATTERN, "phone"])
         .where("a < b")
         .groupBy("a", "b")
         .agg(F.min("phone").alias("phone"))
@@ -50,7 +50,7 @@ def remap_duplicate_emails(
     """Map each email in a chain of typos to the spelling with most orders, and store the map."""
     shop = Shop(spark, source_dir)
     nodes = reused(identity.buyer_nodes(shop.orders))
-    hub = F.min("node").over(Window.partitionBy("pattern"))
+    hub = F.min("node").over(Window.partitionBy(*identity.PATTERN))
     edges = _typo_patterns(shop, nodes).select(hub.alias("a"), F.col("node").alias("b"))
     members = materialize(identity.with_group(nodes, edges, "inner"))
     groups = members.groupBy("group").agg(
@@ -83,4 +83,4 @@ def shared_contact_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 def _typo_patterns(shop: Shop, nodes: DataFrame) -> DataFrame:
     phones = identity.billing_phones(shop.orders, shop.addresses)
     holders = identity.with_buyer(phones, nodes, shop.orders).select("phone", "email", "node")
-    return identity.typo_patterns(materialize(holders)).select("pattern", "phone", "node")
+    return identity.typo_patterns(materialize(holders)).drop("email")

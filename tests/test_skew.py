@@ -100,6 +100,6 @@ def test_typo_patterns_match_exactly_the_texts_one_edit_apart(frame):
     rows = [{"phone": "1", "email": text} for text in texts] + [{"phone": "2", "email": "11"}]
     holders = defaultdict(list)
     for row in typo_patterns(frame("phone string, email string", rows)).collect():
-        holders[bytes(row.pattern)].append(row.email)
+        holders[row.pattern_high, row.pattern_low].append(row.email)
     found = {pair for same in holders.values() for pair in itertools.permutations(same, 2)}
     assert found == {pair for pair in itertools.permutations(texts, 2) if one_edit_apart(*pair)}
