@@ -17,7 +17,7 @@ from cartferry.operators.attributes import (
     read_attributes,
 )
 from cartferry.operators.customers import emailed_orders
-from cartferry.operators.skew import salted_join
+from cartferry.operators.skew import lookup_join, salted_join
 from cartferry.settings import Settings
 
 # An address as the target takes it.
@@ -99,7 +99,9 @@ def saved_addresses(
     owners = accounts.join(names, "entity_id").selectExpr(
         "entity_id AS parent_id", "email", *NAME_ATTRIBUTES, "true AS owned"
     )
-    countries = lookups.where(F.col("kind") == "country").select(fold("code").alias("country"))
+    countries = lookups.where(F.col("kind") == "country").select(
+        fold("code").alias("country"), F.lit(True).alias("known_country")
+    )
     regions = lookups.where(F.col("kind") == "region").select(
         fold("default_name").alias("region"),
         F.col("lookup_id").alias("region_id"),
@@ -108,13 +110,14 @@ def saved_addresses(
     problem = (
         F.when(F.size("missing") > 0, "missing_attribute")
         .when(F.isnull("owned"), "no_named_account")
-        .when(F.isnull("country"), "unknown_country")
-        .when(F.isnull("region"), "unknown_region")
+        .when(F.isnull("known_country"), "unknown_country")
+        .when(F.isnull("region_id"), "unknown_region")
     )
     return (
         salted_join(saved, owners, "parent_id", "left", keys_like=rows)
-        .join(countries.distinct(), fold("country_code") == F.col("country"), "left")
-        .join(regions, fold("region_name") == F.col("region"), "left")
+        .withColumns({"country": fold("country_code"), "region": fold("region_name")})
+        .transform(lookup_join, countries.distinct(), "country", "left")
+        .transform(lookup_join, regions, "region", "left")
         .withColumnsRenamed({"entity_id": "address_id", "parent_id": "account_id"})
         .withColumn("problem", problem)
     )

@@ -9,7 +9,7 @@ from cartferry.functions.contacts import normalize_email, recase_first_name, rec
 from cartferry.functions.numbers import flag
 from cartferry.functions.text import mentions
 from cartferry.operators.keyed import with_exists
-from cartferry.operators.skew import salted_join
+from cartferry.operators.skew import lookup_join, salted_join
 from cartferry.settings import Settings
 
 UNSUBSCRIBED = 3
@@ -33,7 +33,6 @@ def with_qualification(orders: DataFrame, lookups: DataFrame, settings: Settings
     """Add ``qualifies``, whether the order makes its buyer a customer, and its ``tax_exempt``.
 
     Orders of the shop's own inventory group, and of groups that no longer exist, don't qualify.
-    The lookups are a fixed handful of rows, which Spark broadcasts after checking their size.
     """
     groups = (
         customer_groups(lookups, "customer_group_id")
@@ -43,7 +42,7 @@ def with_qualification(orders: DataFrame, lookups: DataFrame, settings: Settings
             flag(mentions("code", settings.tax_exempt_marker)).alias("tax_exempt"),
         )
     )
-    return orders.join(groups, "customer_group_id", "left").withColumn(
+    return lookup_join(orders, groups, "customer_group_id", "left").withColumn(
         "qualifies", F.col("tax_exempt").isNotNull()
     )
 
@@ -132,7 +131,7 @@ def order_history(
     named_groups = customer_groups(lookups, "group_id").where(
         F.lower("code") != settings.guest_group.lower()
     )
-    account_groups = accounts.join(named_groups, "group_id").select(
+    account_groups = lookup_join(accounts, named_groups, "group_id").select(
         F.col("entity_id").alias("customer_id"), "code"
     )
     per_account = (

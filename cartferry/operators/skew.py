@@ -24,6 +24,9 @@ MIN_PROBE_SHARE = 1e-5
 # A hot key is cut into pieces of about a quarter of an average shuffle partition.
 PIECES_PER_PARTITION = 4
 
+# The shop's groups, regions and countries take a few kilobytes and don't grow with its trade.
+MAX_LOOKUP_BYTES = 1 << 20
+
 JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -37,20 +40,20 @@ def salted_join(
     """``rows.join(lookup, on, how)``, with each hot key of ``rows`` spread over many tasks.
 
     ``lookup`` should hold few rows per key, as those of hot keys are copied to every piece. Small
-    inputs, lookups that Spark will broadcast and evenly spread keys get the plain join. Otherwise
-    one narrow pass over ``rows`` runs at once to find the hot keys; where ``rows`` is costly to
-    compute, pass a cheaper table with a like distribution of the key columns as ``keys_like``.
-    That pass decides only where rows are joined, never whether.
+    inputs, streams, lookups that Spark will broadcast and evenly spread keys get the plain join.
+    Otherwise one narrow pass over ``rows`` runs at once to find the hot keys; where ``rows`` is
+    costly to compute, pass a cheaper table with a like distribution of the key columns as
+    ``keys_like``. That pass decides only where rows are joined, never whether.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if how not in JOIN_TYPES:
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
     probe = rows if keys_like is None else keys_like
-    if sizes.has_small_input(probe) or sizes.will_be_broadcast(lookup):
+    if rows.isStreaming or sizes.has_small_input(probe) or sizes.will_be_broadcast(lookup):
         return rows.join(lookup, keys, how)
 
     fingerprint = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    share = min(1.0, max(MIN_PROBE_SHARE, PROBE_BYTES / sizes.input_bytes(probe)))
+    share = min(1.0, max(MIN_PROBE_SHARE, PROBE_BYTES / (sizes.input_bytes(probe) or 1)))
     hot = _hot_keys(probe.sample(share, seed=0).select(fingerprint.alias("_key")))
     if not hot:
         return rows.join(lookup, keys, how)
@@ -67,6 +70,13 @@ def salted_join(
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join to a fixed list of codes: broadcast if its file is as tiny as expected, else salted."""
+    if sizes.input_bytes(lookup) <= MAX_LOOKUP_BYTES:
+        return rows.join(F.broadcast(lookup), on, how)
+    return salted_join(rows, lookup, on, how)
+
+
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition the rows as a join on the keys would, and keep the partitions from being merged.
 

@@ -96,9 +96,12 @@ ORDER_SCHEMAS = {
 }
 
 
-def gathered_addresses(shop: Shop, settings: Settings) -> DataFrame:
+def gathered_addresses(
+    shop: Shop, settings: Settings, buyers: DataFrame | None = None
+) -> DataFrame:
     """All addresses of all customers. Stored, as most of what follows reads some of its columns."""
-    buyers = customers.buyers(shop.orders, shop.lookups, settings)
+    if buyers is None:
+        buyers = _buyers(shop, settings)
     accounts = customers.accounts_of(buyers, shop.accounts)
     book = addresses.address_book(shop.attributes, accounts, shop.lookups, settings)
     return materialize(
@@ -114,8 +117,8 @@ def cleaned_addresses(shop: Shop, settings: Settings) -> DataFrame:
 
 def customer_tables(shop: Shop, settings: Settings, stored: DataFrame | None = None) -> Tables:
     """The customer tables. Whoever has opted out among the ``stored`` customers stays out."""
-    buyers = customers.buyers(shop.orders, shop.lookups, settings)
-    gathered = gathered_addresses(shop, settings)
+    buyers = _buyers(shop, settings)
+    gathered = gathered_addresses(shop, settings, buyers)
     owners = reused(addresses.phone_owners(gathered))
     refusing = customers.opt_outs(shop.email_lists)
     if stored is not None:
@@ -148,7 +151,7 @@ def product_tables(shop: Shop, settings: Settings) -> Tables:
         "variants": variants.join(handles, "product_id").drop("product_id"),
         "images": images.join(handles, "product_id").drop("product_id"),
         "metafields": salted_join(metafields, handles, "product_id").drop("product_id"),
-        "quarantine": _set_aside(candidates, "source_id", "handle"),
+        "quarantine": _set_aside(candidates, "handle"),
     }
 
 
@@ -159,8 +162,8 @@ def gift_card_tables(shop: Shop, settings: Settings, customer_ids: DataFrame) ->
     clashes = gift_cards.padding_clashes(staged).withColumn("problem", F.lit("padded_code_taken"))
     return {
         "gift_cards": gift_cards.with_owner_ids(staged, customer_ids),
-        "quarantine": _set_aside(candidates, "source_id", "code").distinct(),
-        "held_back": _set_aside(clashes, "source_id", "code"),
+        "quarantine": _set_aside(candidates, "code").distinct(),
+        "held_back": _set_aside(clashes, "code"),
     }
 
 
@@ -193,9 +196,13 @@ def order_tables(
     }
 
 
-def _set_aside(screened: DataFrame, id_column: str, key: str) -> DataFrame:
+def _buyers(shop: Shop, settings: Settings) -> DataFrame:
+    return reused(customers.buyers(shop.orders, shop.lookups, settings))
+
+
+def _set_aside(screened: DataFrame, key: str) -> DataFrame:
     return screened.where("problem IS NOT NULL").selectExpr(
-        f"{id_column} AS source_id", f"{key} AS record_key", "problem AS reason"
+        "source_id", f"{key} AS record_key", "problem AS reason"
     )
 
 

@@ -4,10 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# Input up to this size needs no precautions: one task could take all of its rows.
-SMALL_INPUT_SETTING = "spark.cartferry.smallInputBytes"
-SMALL_INPUT_BYTES = 32 << 20
-
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of the files from which the rows are computed."""
@@ -16,15 +12,17 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def has_small_input(rows: DataFrame) -> bool:
-    """Whether so little is read for the rows that an extra job would cost more than it saves."""
-    limit = rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES))
-    return input_bytes(rows) <= int(limit)
+    """Whether so little is read for the rows that an extra job would cost more than it saves.
+
+    The yardstick is Spark's own for a small table, doubled as jobs read only some of the columns.
+    """
+    return input_bytes(rows) <= 2 * _broadcast_limit(rows)
 
 
 def will_be_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the rows is within its own limit for broadcasting."""
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    return int(plan.stats().sizeInBytes()) <= plan.conf().autoBroadcastJoinThreshold()
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(estimate) <= _broadcast_limit(rows)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -32,3 +30,7 @@ def shuffle_partitions(rows: DataFrame) -> int:
     conf = rows.sparkSession.conf
     initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "1")
     return max(int(initial), int(conf.get("spark.sql.shuffle.partitions")))
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartferry.operators.replies import CREATE_STEP, RECORD, creation_replies, with_outcome
 from cartferry.sources.extracts import Shop
 from cartferry.sources.scratch import output_path
-from cartferry.sources.tables import Journal
+from cartferry.sources.tables import Journal, parse_schema
 from cartferry.streaming.view import LiveView
 
 THROTTLED = 429
@@ -108,11 +108,12 @@ class RetryPairs(LiveView):
             retried.where("(attempt = 1 AND refused) OR attempt = 2")
             .withColumn("accepted", F.col("target_id").isNotNull())
             .withColumn("slot", F.explode(slots))
+            .select(*parse_schema(self._ATTEMPTS).names)
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Pair the touched slots, reading only the stored attempts of the batch's time span."""
-        arrived = self.attempts.read([self.attempts.append(batch)])
+        arrived = self.attempts.read([self.attempts.append(batch.distinct())])
         first, last = arrived.agg(F.min("slot"), F.max("slot")).first()
         if first is None:
             return

@@ -18,14 +18,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from cartferry.delivery.transport import Reply, Request, Transport
 from cartferry.sources.extracts import SOURCE_SCHEMAS
-from cartferry.sources.sizes import SMALL_INPUT_SETTING
 from cartferry.sources.tables import parse_schema
 
 DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
 
-# Plan as for a large shop: no table is small enough to broadcast or to leave unsalted.
+# Plan as for a large shop: no growing table is small enough to broadcast or to leave unsalted.
 AS_IF_LARGE = {
-    SMALL_INPUT_SETTING: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }

@@ -60,8 +60,12 @@ def test_salting_does_not_widen_the_scan(spark, messy_shop, as_if_large):
 
 
 @pytest.mark.parametrize("name", ["order_documents", "customer_documents", "migration_progress"])
-def test_large_jobs_stay_in_the_jvm_and_never_meet_in_one_place(
+def test_large_jobs_stay_in_the_jvm_and_broadcast_only_lookups(
     spark, messy_shop, as_if_large, name
 ):
     plan = physical_plan(JOBS[name](spark, messy_shop))
-    assert not re.search("Python|Arrow|Cartesian|Broadcast|SinglePartition", plan)
+    assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
+    broadcast = re.findall(r"(?s)BroadcastExchange.*?FileScan parquet \[(.*?)]", plan)
+    columns = set(re.findall(r"(\w+)#", " ".join(broadcast)))
+    assert len(broadcast) == plan.count("BroadcastExchange")
+    assert columns <= {"lookup_id", "kind", "code", "default_name"}
