@@ -55,6 +55,7 @@ def _migrate(arguments: argparse.Namespace) -> None:
         migration.courier.ledger.record(shop.replies)
     migration.run(arguments.entities, arguments.mode, transport)
     migration.summary(arguments.entities).orderBy("entity").show()
+    migration.set_aside(arguments.entities).groupBy("entity", "reason").count().show()
 
 
 def _extract(arguments: argparse.Namespace) -> None:

@@ -18,7 +18,7 @@ from cartferry.delivery.books import ErrorLog, Ledger
 from cartferry.delivery.sender import send
 from cartferry.delivery.transport import Transport
 from cartferry.operators.ranking import with_rank
-from cartferry.operators.replies import created_ids, with_outcome
+from cartferry.operators.replies import created_ids, refusals, with_outcome
 from cartferry.sources.extracts import SOURCE_SCHEMAS
 from cartferry.sources.files import Folder
 from cartferry.sources.scratch import materialize, short_lived
@@ -113,7 +113,7 @@ class Courier:
         for number, wave in enumerate(waves, start=1):
             batches.append(self.replies.append(send(wave, transport)))
             replies = self.replies.read(batches[-1:])
-            if repair:
+            if repair and not refusals(replies).isEmpty():
                 batches.append(self.replies.append(send(_retries(repair(replies)), transport)))
             self._book(fresh=True)
             log.info("wave %d of %d is booked", number, len(waves))

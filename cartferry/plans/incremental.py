@@ -1,8 +1,9 @@
 """Registers that are merged run after run while the old shop still trades.
 
 Staging recomputes everything from the source. A register instead freezes what a record looked like
-when it was first seen, which is what was sent, and refreshes only what is meant to move. Target
-ids lie in the ledger, which no merge touches. Merging the same source twice changes nothing.
+when it was first seen, which is what was sent, and refreshes only what is meant to move. Each
+record carries its ``target_id`` from the workspace's ledger, which no merge changes. Merging the
+same source twice changes nothing.
 """
 
 from __future__ import annotations
@@ -10,18 +11,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartferry.delivery.courier import Courier
 from cartferry.functions.numbers import money, or_zero
 from cartferry.operators import addresses, customers, fulfillments
 from cartferry.operators.keyed import merge
+from cartferry.plans.entities import CUSTOMER, ORDER, Entity
 from cartferry.settings import DEFAULTS, Settings
 from cartferry.sources.extracts import Shop
 from cartferry.sources.tables import Journal
 
 CUSTOMER_REGISTER = """
-    email string, inserted_in int, tax_exempt int, accepts_marketing int, address_id bigint"""
+    email string, inserted_in int, tax_exempt int, accepts_marketing int, address_id bigint,
+    target_id bigint"""
 ORDER_REGISTER = """
     name string, order_id bigint, total_price decimal(10,2), invoice_status string,
-    shipped boolean"""
+    shipped boolean, target_id bigint"""
 GROUP_REGISTER = "email string, key string, value string, batches int, last_batch int"
 
 
@@ -44,7 +48,9 @@ def merge_customers(
     )
     defaults = addresses.default_address_ids(shop.orders, shop.addresses)
     return register.replace(
-        customers.with_consent(frozen, refusing).join(defaults, "email", "left")
+        customers.with_consent(frozen, refusing)
+        .join(defaults, "email", "left")
+        .transform(_with_target_id, CUSTOMER, workspace)
     )
 
 
@@ -61,9 +67,9 @@ def merge_orders(shop: Shop, workspace: str) -> DataFrame:
     )
     frozen = merge(before.select(*incoming.columns), incoming, ["name"])
     after = register.replace(
-        fulfillments.with_progress(frozen, shop.activity).withColumn(
-            "shipped", or_zero("shipment_count") > 0
-        )
+        _with_target_id(frozen, ORDER, workspace)
+        .transform(fulfillments.with_progress, shop.activity)
+        .withColumn("shipped", or_zero("shipment_count") > 0)
     )
     statuses = F.struct("invoice_status", "shipped")
     result = (
@@ -100,3 +106,8 @@ def upsert_groups(
 
     on_match = {"value": appended, "batches": lambda old, new: old + new, "last_batch": F.greatest}
     return register.replace(merge(stored, incoming, ["email"], on_match)).drop("last_batch")
+
+
+def _with_target_id(records: DataFrame, entity: Entity, workspace: str) -> DataFrame:
+    ids = Courier(records.sparkSession, workspace).ledger.ids(entity.name)
+    return records.join(ids.withColumnRenamed("record_key", entity.key), entity.key, "left")

@@ -20,7 +20,7 @@ from cartferry.plans.entities import ENTITIES
 from cartferry.settings import DEFAULTS, Settings
 from cartferry.sources.extracts import Shop
 from cartferry.sources.scratch import scratch_dir, short_lived
-from cartferry.sources.tables import MissingTable, Snapshot, Tables
+from cartferry.sources.tables import MissingTable, Snapshot, Tables, empty_table
 
 log = logging.getLogger(__name__)
 
@@ -185,6 +185,15 @@ class Migration:
             .agg(*(F.count_if(F.col("measure") == name).alias(name) for name in measures))
         )
 
+    def set_aside(self, entities: Collection[str] = tuple(ENTITIES)) -> DataFrame:
+        """The records that are quarantined or held back, with the reason: they need a person."""
+        tables = [empty_table(self.shop.spark, f"entity string, {staging.SET_ASIDE}")]
+        for entity in entities:
+            staged = self.staged(entity)
+            names = staged.keys() & {"quarantine", "held_back"}
+            tables += [staged[name].withColumn("entity", F.lit(entity)) for name in names]
+        return stack(tables)
+
     def _build_tables(self, entity: str) -> Tables:
         shop, settings, ledger = self.shop, self.settings, self.courier.ledger
         customers = self.snapshots["customer"]

@@ -91,6 +91,21 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
     }
 
 
+def garbled_addresses(seed: int) -> list[dict]:
+    """Order addresses whose fields are random runs of the fragments that the rules look for."""
+    dice = random.Random(seed)
+    phone = [*"eExX:.;- \té٣", "ext", "EXT", "tbd", "5", "55", "290", "555", "0143", "5555555"]
+    words = [*"aZéЖカ1 -'`\"\n\r", "Mc", "MAC", "o'", "ST", "ave"]
+    pools = {"telephone": phone} | dict.fromkeys(
+        ("firstname", "lastname", "company", "street", "city"), words
+    )
+    return [
+        {"entity_id": number}
+        | {name: "".join(dice.choices(pool, k=dice.randint(0, 7))) for name, pool in pools.items()}
+        for number in range(20_000)
+    ]
+
+
 def _lookups() -> list[dict]:
     groups = ["not logged in", "Retail", "School NON-PROFIT", "INTERNAL: inventory", None, "Été"]
     entries = [

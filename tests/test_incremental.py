@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from decimal import Decimal
 
+import pytest
+
 from cartferry import Shop
+from cartferry.delivery.courier import Courier
 from cartferry.plans.incremental import merge_customers, merge_orders, upsert_groups
 from tests.support import rows_of
 
@@ -18,7 +22,21 @@ def order(number: int, email: str = "a", **columns) -> dict:
     return {"entity_id": number, "increment_id": f"N{number}", "customer_email": email} | columns
 
 
-def test_customers_keep_first_flags_and_opt_outs_but_follow_addresses(spark, shop_with, workspace):
+@pytest.fixture
+def delivered(spark, frame, workspace):
+    """Note in the workspace's ledger that a record got the id 70."""
+
+    def record(entity: str, key: str) -> None:
+        reply = {"reply_id": 1, "entity": entity, "record_key": key, "step": 0}
+        body = {"response_body": json.dumps({entity: {"id": 70}})}
+        Courier(spark, workspace).ledger.record(frame("api_replies", [reply | body]))
+
+    return record
+
+
+def test_customers_keep_flags_opt_outs_and_ids_but_follow_addresses(
+    spark, shop_with, workspace, delivered
+):
     addresses = [{"entity_id": number, "address_type": "billing"} for number in (1, 2)]
     early = [order(5, customer_group_id=2, billing_address_id=1)]
     back_dated = order(1, customer_group_id=1, billing_address_id=2)
@@ -34,25 +52,27 @@ def test_customers_keep_first_flags_and_opt_outs_but_follow_addresses(spark, sho
         shop_lookups=GROUPS,
     )
     merge_customers(Shop(spark, first), workspace, run=1)
+    delivered("customer", "a")
     for run in (2, 3):
         assert rows_of(merge_customers(Shop(spark, second), workspace, run)) == [
-            ("a", 1, 1, 0, 2),
-            ("b", 2, 0, 1, None),
+            ("a", 1, 1, 0, 2, 70),
+            ("b", 2, 0, 1, None, None),
         ]
 
 
-def test_orders_keep_their_total_but_follow_their_status(spark, shop_with, workspace):
+def test_orders_keep_total_and_id_but_follow_their_status(spark, shop_with, workspace, delivered):
     first = shop_with(shop_orders=[order(1, grand_total="9.995"), order(2)])
     second = shop_with(
         shop_orders=[order(1, grand_total="99"), order(3)],
         order_activity=[{"activity_id": 1, "order_id": 1, "kind": "shipment"}],
     )
     merge_orders(Shop(spark, first), workspace)
+    delivered("order", "N1")
     merged = rows_of(merge_orders(Shop(spark, second), workspace))
     assert merged == [
-        ("N1", 1, Decimal("10.00"), None, True, "updated"),
-        ("N2", 2, None, None, False, "unchanged"),
-        ("N3", 3, None, None, False, "inserted"),
+        ("N1", 1, Decimal("10.00"), None, True, 70, "updated"),
+        ("N2", 2, None, None, False, None, "unchanged"),
+        ("N3", 3, None, None, False, None, "inserted"),
     ]
     repeated = rows_of(merge_orders(Shop(spark, second), workspace))
     assert repeated == [(*row[:-1], "unchanged") for row in merged]

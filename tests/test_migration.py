@@ -69,13 +69,14 @@ def test_clashing_cards_are_set_aside_and_a_missed_follow_up_is_made_up(
         card(6, "xyz-0000"),
     ]
     migration = Migration(Shop(spark, shop_with(gift_vouchers=vouchers)), workspace)
-    staged = migration.stage("gift_card")
-    assert rows_of(staged["quarantine"], "source_id", "reason") == [
+    assert rows_of(migration.stage("gift_card")["gift_cards"], "source_id") == [(1,), (5,), (6,)]
+    assert rows_of(migration.set_aside(["gift_card"]), "source_id", "reason") == [
         (2, "repeated_key"),
         (3, "repeated_key"),
         (4, "no_key"),
+        (5, "padded_code_taken"),
+        (6, "padded_code_taken"),
     ]
-    assert rows_of(staged["held_back"], "source_id") == [(5,), (6,)]
 
     def only_creating(request):
         if request.step:

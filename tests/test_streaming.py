@@ -30,11 +30,17 @@ def reply(reply_id: int, minutes: float, new_id: int | None = None, **columns) -
     return sent | {"received_at": at(minutes), "response_body": body} | columns
 
 
-def feed(view: LiveView, *rows: dict) -> list[tuple]:
-    """Land a file, run the view from its checkpoint until it has caught up, and read it."""
+def land(view: LiveView, *rows: dict) -> None:
     Path(view.inbox).mkdir(parents=True, exist_ok=True)
     table = arrow_table(SOURCE_SCHEMAS[view.source], list(rows))
-    pq.write_table(table, f"{view.inbox}/{uuid.uuid4()}.parquet")
+    unfinished = Path(view.inbox, "_landing")
+    pq.write_table(table, unfinished)
+    unfinished.rename(unfinished.with_name(f"{uuid.uuid4()}.parquet"))
+
+
+def feed(view: LiveView, *rows: dict) -> list[tuple]:
+    """Land a file, run the view from its checkpoint until it has caught up, and read it."""
+    land(view, *rows)
     view.start().awaitTermination()
     return rows_of(view.read())
 
@@ -102,7 +108,16 @@ def test_a_backfill_is_not_repeated_and_live_rows_follow_it(spark, frame, worksp
     for _ in range(2):
         assert rows_of(view.backfill(history, slices=2)) == [(7, 1, 0, "paid", None)]
     shipped = {"activity_id": 2, "order_id": 7, "kind": "shipment", "updated_at": at(0)}
-    assert feed(view, shipped) == [(7, 1, 1, "paid", at(5))]
+    following = view.start(every="100 milliseconds")
+    try:
+        following.processAllAvailable()
+        land(view, shipped)
+        # The first call may end with a listing that began before the file was there.
+        following.processAllAvailable()
+        following.processAllAvailable()
+    finally:
+        following.stop()
+    assert rows_of(view.read()) == [(7, 1, 1, "paid", at(5))]
 
 
 def test_compaction_keeps_the_latest_rows_and_drops_the_rest(spark, workspace):

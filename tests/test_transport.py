@@ -83,6 +83,7 @@ def test_a_pace_of_zero_is_refused(limit):
         HttpTransport(BASE_URL, **{limit: 0})
 
 
+# The user name and password are made up.
 @pytest.mark.parametrize("url", ["http://target.example", "https://made:up@target.example"])
 def test_addresses_that_would_expose_credentials_are_refused(url):
     with pytest.raises(ValueError, match="https address"):
