@@ -30,7 +30,8 @@ def send(requests: DataFrame, transport: Transport) -> DataFrame:
     Reply ids count up from the clock's nanoseconds, which no sender can outrun: they are unique,
     and higher for a record's later replies, without anything having to be looked up.
     """
-    if requests.sparkSession.conf.get("spark.speculation", "false").lower() == "true":
+    speculating = requests.sparkSession.conf.get("spark.speculation", "false").lower() == "true"
+    if speculating and transport.has_effects:
         raise RuntimeError("turn spark.speculation off: a speculative task would send twice")
     schema = parse_schema(SOURCE_SCHEMAS["api_replies"])
     arrow_schema = to_arrow_schema(schema)

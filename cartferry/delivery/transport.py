@@ -45,8 +45,10 @@ class Transport(ABC):
 
     ``senders`` tasks call it at once; None leaves their number to Spark. Replies are stored after
     every ``wave_size`` requests, so a crash repeats no more than that; None sends all in one go.
+    Only a transport that changes nothing anywhere may turn ``has_effects`` off.
     """
 
+    has_effects: bool = True
     senders: int | None = 4
     wave_size: int | None = 10_000
 

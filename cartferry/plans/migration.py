@@ -108,7 +108,7 @@ class Migration:
 
     def deliver(self, entity: str, transport: Transport, max_waves: int | None = None) -> DataFrame:
         """Send the entity's undelivered records and their follow-ups; return this run's replies."""
-        if not self._durable and not isinstance(transport, DryRun):
+        if transport.has_effects and not self._durable:
             raise ValueError("a real delivery needs a workspace in which to keep its ledger")
         log.info("delivering %s records to %s", entity, transport.target)
         kind = ENTITIES[entity]

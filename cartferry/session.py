@@ -18,7 +18,9 @@ RECOMMENDED_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python call site of every expression doubles the time to build a plan.
+    # A migration generates several hundred classes, and every wave needs the same ones again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Job pages would show customers' data to anyone who can reach them.
     "spark.ui.enabled": "false",

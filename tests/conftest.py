@@ -16,7 +16,6 @@ TEST_CONF = {
     "spark.driver.memory": "4g",
     # Thousands of tiny queries never run long enough to repay the optimizing compiler.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-    "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.ui.showConsoleProgress": "false",
 }
 

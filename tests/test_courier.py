@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from cartferry import DryRun
+from cartferry import DryRun, HttpTransport
 from cartferry.delivery.books import ErrorLog, Ledger
 from cartferry.delivery.courier import Courier, TargetDown, WrongTarget
 from cartferry.delivery.sender import send
@@ -88,10 +88,10 @@ def test_delivery_stops_when_a_whole_wave_goes_unanswered(restart, requests, tmp
     assert len(sent()) == restart().error_log.read().count() == 2
 
 
-def test_sending_refuses_speculation():
+def test_real_sending_refuses_speculation():
     speculative = SimpleNamespace(sparkSession=SimpleNamespace(conf={"spark.speculation": "true"}))
     with pytest.raises(RuntimeError, match="speculation"):
-        send(speculative, DryRun())
+        send(speculative, HttpTransport("https://target.example"))
 
 
 def reply(reply_id: int, key: str, body: str) -> dict:
