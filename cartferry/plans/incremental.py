@@ -1,9 +1,9 @@
 """Registers that are merged run after run while the old shop still trades.
 
 Staging recomputes everything from the source. A register instead freezes what a record looked like
-when it was first seen, which is what was sent, and refreshes only what is meant to move. Each
-record carries its ``target_id`` from the workspace's ledger, which no merge changes. Merging the
-same source twice changes nothing.
+when it was first seen, and refreshes only what is meant to move. Each record carries its
+``target_id`` from the workspace's ledger, which no merge changes. Merging the same source twice
+changes nothing.
 """
 
 from __future__ import annotations

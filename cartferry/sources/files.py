@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +26,13 @@ class Folder:
         """Create an empty marker file, and its parent folders. Fails if the file exists."""
         self._fs.create(self._resolve(name), False).close()
 
+    def publish(self, name: str, write: Callable[[str], None]) -> None:
+        """Have a subfolder written under a name that Spark skips, and reveal it once complete."""
+        hidden = f"_{name}-{uuid.uuid4().hex}"
+        write(f"{self.path}/{hidden}")
+        if not self._fs.rename(self._resolve(hidden), self._resolve(name)):
+            raise OSError(f"could not publish {self.path}/{name}")
+
     def _resolve(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 

@@ -112,8 +112,7 @@ class LiveView(ABC):
         slice_of_row = F.pmod(F.xxhash64(self.reads[0]), F.lit(slices))
         for number in range(slices):
             name = f"backfill-{number + 1}-of-{slices}"
-            if not inbox.find(f"{name}/_LANDED"):
-                history.where(slice_of_row == number).write.parquet(f"{inbox.path}/{name}")
-                inbox.touch(f"{name}/_LANDED")
+            if not inbox.find(name):
+                inbox.publish(name, history.where(slice_of_row == number).write.parquet)
             self.start().awaitTermination()
         return self.read()

@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from cartferry import Shop
 from cartferry.sources.extracts import SOURCE_SCHEMAS
@@ -120,6 +121,16 @@ def test_a_backfill_is_not_repeated_and_live_rows_follow_it(spark, frame, worksp
     assert rows_of(view.read()) == [(7, 1, 1, "paid", at(5))]
 
 
+def test_a_backfill_that_dies_while_writing_a_slice_can_be_run_again(spark, frame, workspace):
+    rows = [{"activity_id": number, "order_id": 7, "kind": "shipment"} for number in range(20)]
+    history = frame("order_activity", rows)
+    failing = F.expr("if(activity_id = 13, raise_error('source lost'), kind)")
+    view = OrderStatus(spark, workspace)
+    with pytest.raises(Exception, match="source lost"):
+        view.backfill(history.repartition(4).withColumn("kind", failing), slices=2)
+    assert rows_of(view.backfill(history, slices=2)) == [(7, 0, 20, None, None)]
+
+
 def test_compaction_keeps_the_latest_rows_and_drops_the_rest(spark, workspace):
     table = UpsertTable(spark, workspace, "id bigint, value int", ["id"], compact_after=2)
     for batch in range(3):
