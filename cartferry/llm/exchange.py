@@ -2,13 +2,14 @@
 
 The aim is that of Brown et al., "Class-based n-gram models of natural language" (1992): the classes
 under which a class bigram model makes the corpus likeliest. The exchange algorithm (Kneser and Ney,
-1993) takes each symbol out of its class and puts it where the likelihood gains most. As in Uszkoreit
-and Brants (2008), tasks do so side by side against the counts of the last sweep, and only part of
-the symbols move at once, which keeps them from chasing each other.
+1993) takes each symbol out of its class and puts it where the likelihood gains most. As in
+Uszkoreit and Brants (2008), tasks do so side by side against the counts of the last sweep, and only
+part of the symbols move at once, which keeps them from chasing each other.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -41,7 +42,8 @@ def cluster(
     states = [(class_of, _class_bigrams(contexts, class_of, classes))]
     for sweep in range(sweeps):
         movers = contexts.where((F.col("symbol") != BOUNDARY) & (F.col("symbol") % 2 == sweep % 2))
-        moves = movers.mapInArrow(partial(_moves, *states[-1]), "symbol int, class bigint").toArrow()
+        propose = partial(_moves, *states[-1])
+        moves = movers.mapInArrow(propose, "symbol int, class bigint").toArrow()
         class_of = class_of.copy()
         class_of[moves["symbol"].to_numpy()] = moves["class"].to_numpy()
         states.append((class_of, _class_bigrams(contexts, class_of, classes)))
@@ -68,8 +70,9 @@ def best_class(
     as_first, as_second = _x_log_x(rest + after) - base, _x_log_x(rest + before[:, None]) - base
     np.fill_diagonal(as_first, _x_log_x(rest.diagonal() + after + before + loops) - base.diagonal())
     np.fill_diagonal(as_second, 0)
-    sizes = rest.sum(axis=1)
-    growth = _x_log_x(sizes + after.sum() + loops) - _x_log_x(sizes)
+    sizes, frequency = transitions.sum(axis=1), after.sum() + loops
+    sizes[current] -= frequency
+    growth = _x_log_x(sizes + frequency) - _x_log_x(sizes)
     gains = as_first.sum(axis=1) + as_second.sum(axis=0) - 2 * growth
     best = 1 + int(np.argmax(gains[1:]))
     return best if gains[best] > gains[current] + 1e-9 else current
@@ -91,11 +94,11 @@ def _contexts(bigrams: DataFrame, symbols: int) -> DataFrame:
     return (
         spread_by(bigrams.select(F.inline(sides), "count"), "symbol")
         .groupBy("symbol")
-        .agg(F.collect_list("neighbour").alias("neighbours"), F.collect_list("count").alias("counts"))
+        .agg(*(F.collect_list(name).alias(f"{name}s") for name in ("neighbour", "count")))
     )
 
 
-def _profiles(batch: pa.RecordBatch, class_of: np.ndarray, classes: int):
+def _profiles(batch: pa.RecordBatch, class_of: np.ndarray, classes: int) -> Iterator[tuple]:
     """Each symbol, the counts of its other neighbours after and before it by class, its loops."""
     side_and_class = np.concatenate([class_of, class_of + classes])
     columns = batch["symbol"].to_pylist(), batch["neighbours"], batch["counts"]
