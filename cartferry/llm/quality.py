@@ -29,6 +29,13 @@ DIMENSIONS = 48
 NEIGHBOURS = 15
 THRESHOLD = 0.3
 
+# A text has few forms and many words, which would drown them.
+FORM_WEIGHT = 2.0
+
+# A neighbour's weight is its cosine to this power, so that a few close examples of a rare kind of
+# junk outvote the many far ones that fill up the neighbourhood.
+SHARPNESS = 8
+
 # Documents per block of cosines.
 BLOCK_ROWS = 128
 
@@ -65,6 +72,7 @@ def fit_quality(
     """
     texts = docs.select(doc_id(), text_bytes())
     idf = _inverse_frequencies(texts)
+    idf[WORD_TERMS:] *= FORM_WEIGHT
     sample = _example_terms(texts, labels, max_examples)
 
     matrix = np.zeros((len(sample), TERMS), np.float32)
@@ -77,7 +85,7 @@ def fit_quality(
 
 
 def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = NEIGHBOURS) -> DataFrame:
-    """``(doc_id, score)`` for each input row: the neighbours' mean label, weighted by cosine.
+    """``(doc_id, score)`` for each input row: the neighbours' mean label, weighted by similarity.
 
     A score depends on the whole text alone, so ids may be null, rows may repeat and other columns
     are ignored. Examples that tie with the last neighbour all vote. A text without words, or a null
@@ -122,7 +130,7 @@ def _vote(vectors: np.ndarray, model: QualityModel, neighbours: int) -> np.ndarr
     last = max(0, len(model.labels) - neighbours)
     least = np.maximum(np.partition(cosines, last, axis=1)[:, last] - TIE, TIE)
     rows, voters = np.divmod(np.flatnonzero(cosines >= least[:, None]), len(model.labels))
-    weights = cosines[rows, voters]
+    weights = cosines[rows, voters] ** SHARPNESS
     in_favour = np.bincount(rows, weights * model.labels[voters], len(vectors))
     in_all = np.bincount(rows, weights, len(vectors))
     return (in_favour + PRIOR_WEIGHT * model.labels.mean()) / (in_all + PRIOR_WEIGHT)
