@@ -39,7 +39,8 @@ NUMBER_WORDS = """
 # Units of length, mass, volume, time, money and others; slashes part the spellings of one unit.
 # A spelling of one or two letters is a unit only after a number.
 UNITS = """
-    millimeter/millimeters/millimetre/millimetres/mm centimeter/centimeters/centimetre/centimetres/cm
+    millimeter/millimeters/millimetre/millimetres/mm
+    centimeter/centimeters/centimetre/centimetres/cm
     meter/meters/metre/metres/m kilometer/kilometers/kilometre/kilometres/km inch/inches
     foot/feet/ft yard/yards/yd mile/miles/mi acre/acres hectare/hectares
     milligram/milligrams/mg gram/grams/g kilogram/kilograms/kg ounce/ounces/oz pound/pounds/lb/lbs
@@ -128,11 +129,11 @@ class Canonicaliser:
         sure = ~self._unit_is_short[which] | continues[units] & (kind[units - 1] == NUMBER)
         kind[units[sure]], value[units[sure]] = UNIT, self._unit_names[which[sure]]
 
-        # "Mary Ann" and "twenty five" fill one slot each, which goes by its first word.
-        opens = (kind == LITERAL) | (kind != np.roll(kind, 1)) | ~continues
+        # "Mary Ann", "Later Ann" and "twenty five" fill one slot each, named by its last word.
+        last = (kind == LITERAL) | (kind != np.roll(kind, -1)) | ~np.roll(continues, -1)
         return (
             Reading(False, row, np.zeros_like(kind), written),
-            Reading(True, row[opens], kind[opens], value[opens]),
+            Reading(True, row[last], kind[last], value[last]),
         )
 
 
@@ -199,7 +200,8 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
                     starts = np.flatnonzero(fitting[: len(hashes)] == width)
                     yield _window_rows(owners, reading, width, hashes, starts)
 
-    items = benchmark.groupBy(text_bytes()).agg(F.min(F.col("item_id").cast("bigint")).alias("item_id"))
+    first_id = F.min(F.col("item_id").cast("bigint")).alias("item_id")
+    items = benchmark.groupBy(text_bytes()).agg(first_id)
     return items.withColumn("item_hash", F.xxhash64("bytes")).mapInArrow(
         item_windows, f"item_id bigint, item_hash bigint, {WINDOWS}"
     )
