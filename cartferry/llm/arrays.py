@@ -36,7 +36,7 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str, most_bytes: in
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all values end to end, and the offsets at which each begins and the last ends."""
+    """The bytes of all values end to end, and the offsets before, between and after them."""
     values = values.cast(pa.large_binary())
     _, offsets, data = values.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)

@@ -73,7 +73,8 @@ BSD_GRANT = """
 """
 BSD_THIRD_CLAUSE = """
     3. Neither the name of the copyright holder nor the names of its contributors may be used to
-    endorse or promote products derived from this software without specific prior written permission.
+    endorse or promote products derived from this software without specific prior written
+    permission.
 """
 NOTICES = {
     "AGPL-3.0": GNU_HEADER.format("Affero General", "3"),

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartferry.functions.text import or_empty
 from cartferry.llm.license_texts import TEMPLATES
 from cartferry.llm.rows import doc_id, text
 from cartferry.llm.steps import distil, settle
@@ -79,13 +80,13 @@ def scan_licenses(
 def _with_passages(files: DataFrame, cues: str) -> DataFrame:
     """Each file's place, and the passages in it that may state a licence."""
     repo, path = (F.col(name).cast("string").alias(name) for name in ("repo", "path"))
-    steps = F.filter(F.split(F.coalesce(path, F.lit("")), "/"), lambda step: ~step.isin("", "."))
+    steps = F.filter(F.split(or_empty(path), "/"), lambda step: ~step.isin("", "."))
     located = files.select(doc_id(), repo, path, text(), steps.alias("steps"))
 
     # The repository is the first step of a directory.
-    root = F.array(F.coalesce(F.concat(F.lit("/"), "repo"), F.lit("")))
+    root = F.array(or_empty(F.concat(F.lit("/"), "repo")))
     folders = F.slice("steps", 1, F.greatest(F.size("steps") - 1, F.lit(0)))
-    is_license_file = F.coalesce(F.try_element_at("steps", F.lit(-1)), F.lit("")).rlike(LICENSE_FILE)
+    is_license_file = or_empty(F.try_element_at("steps", F.lit(-1))).rlike(LICENSE_FILE)
     whole = F.array(F.when(is_license_file, F.col("text")))
     pieces = F.array_distinct(F.concat(whole, *(F.split("text", end) for end in PASSAGE_ENDS)))
     passages = F.when(F.col("text").rlike(cues), F.filter(pieces, lambda piece: piece.rlike(cues)))
@@ -131,9 +132,10 @@ def _idf(holders: Column, templates: Sequence[tuple[str, str]]) -> Column:
 def _best_templates(
     passages: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float
 ) -> DataFrame:
-    """``(digest, license, similarity, evidence)`` for the distinct passages that match a template."""
+    """``(digest, license, similarity, evidence)`` for each passage that matches a template."""
     index = settle(_template_index(passages.sparkSession, templates).coalesce(1))
-    terms = _term_frequencies(passages.select("digest", "passage").distinct(), ["digest"], "passage")
+    distinct = passages.select("digest", "passage").distinct()
+    terms = _term_frequencies(distinct, ["digest"], "passage")
     # A term of no template, such as a holder's name, counts like one that all of them have.
     weight = F.col("tf") * F.coalesce("idf", F.lit(1.0))
     # Each term also goes to a null template, under which the passage's own length is summed.

@@ -33,9 +33,10 @@ ENDED_BY = {
 # The elements, and the words in classes, ids and roles, by which authors mark what is not content.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs complementary consent"
-    " contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter"
-    " notice pagination popup promo related share sidebar social sponsor sponsored subscribe".split()
+    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs complementary consent
+    contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter
+    notice pagination popup promo related share sidebar social sponsor sponsored
+    subscribe""".split()
 )
 COMMENT_WORDS = frozenset("comment comments disqus replies reply".split())
 

@@ -91,7 +91,8 @@ def _planned(docs: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
         size = F.regexp_count(text(), F.lit(WORD)).cast("bigint").alias("size")
         # Once written, the serial number is stable. It only parts rows that are alike.
         serial = F.monotonically_increasing_id().alias("serial")
-        sized = settle(docs.select(doc_id(), *key_columns(_queue()), _source(), _queue(), size, serial))
+        names = doc_id(), *key_columns(_queue()), _source(), _queue()
+        sized = settle(docs.select(*names, size, serial))
         queues = settle(_queues(sized, weights))
         budget = recipe.share * (queues.agg(F.sum("source_size")).first()[0] or 0)
         queued = salted_join(sized, _with_targets(queues, budget, recipe.max_epochs), "queue")
@@ -134,8 +135,8 @@ def _with_targets(queues: DataFrame, budget: float, max_epochs: int) -> DataFram
     words_per_weight = 0.0
     while True:
         dry = supply <= weight * words_per_weight
-        totals = queues.where(weight > 0).agg(F.sum(F.when(dry, supply)), F.sum(F.when(~dry, weight)))
-        supplied, open_weight = totals.first()
+        totals = F.sum(F.when(dry, supply)), F.sum(F.when(~dry, weight))
+        supplied, open_weight = queues.agg(*totals).first()
         level = (budget - (supplied or 0)) / open_weight if open_weight else 0.0
         if level <= words_per_weight or math.isclose(level, words_per_weight, rel_tol=1e-13):
             return queues.withColumn("target", F.least(supply, weight * words_per_weight))

@@ -37,6 +37,9 @@ SWEEPS = 8
 FREE_WORDS = 8192
 HEAD_WORDS = 1 << 18
 
+# With more, a pair of symbols would not fit an int.
+MOST_FREE_WORDS = 45_000
+
 # Longer words stay out of the head, so that its size in bytes has a bound too.
 HEAD_WORD_BYTES = 48
 
@@ -100,8 +103,10 @@ def fit_class_model(
     A null text is an empty one, and repeated rows count each time. Without any text, all tokens
     are unknown. ``head_words`` bounds the broadcast.
     """
-    if classes < 2 or smoothing <= 0 or not 0 <= free_words <= min(head_words, 45_000):
-        raise ValueError("need two classes, some smoothing and at most 45,000 free words of the head")
+    if classes < 2 or smoothing <= 0:
+        raise ValueError("a model needs at least two classes and some smoothing")
+    if not 0 <= free_words <= min(head_words, MOST_FREE_WORDS):
+        raise ValueError(f"free words must lie in the head and be at most {MOST_FREE_WORDS:,}")
     texts = docs.select(text())
     words = texts.mapInArrow(_word_counts, "word string, count bigint")
     vocabulary = settle(words.groupBy("word").agg(F.sum("count").alias("count")))
@@ -110,7 +115,8 @@ def fit_class_model(
 
     frequencies, members = np.zeros((2, symbols), np.int64)
     sizes = vocabulary.mapInArrow(partial(_symbol_counts, head), "symbol bigint, count bigint")
-    for symbol, total, distinct in sizes.groupBy("symbol").agg(F.sum("count"), F.count("*")).collect():
+    sizes = sizes.groupBy("symbol").agg(F.sum("count"), F.count("*"))
+    for symbol, total, distinct in sizes.collect():
         frequencies[symbol], members[symbol] = total, distinct
     frequencies[BOUNDARY] = ends = texts.count()
     distinct_tokens = int(members.sum()) + (ends > 0)
@@ -139,7 +145,8 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     counts the tokens seen in training. A null or empty text is just its end token. Ids may be null,
     repeated rows each get their row, other columns are ignored and no documents give no rows.
     """
-    task = partial(_score_head, model.head, model.class_of, model.steps, model.smoothing, model.texts)
+    tables = model.head, model.class_of, model.steps
+    task = partial(_score_head, *tables, model.smoothing, model.texts)
     schema = (
         "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, log_steps double,"
         " rare_words array<string>"
@@ -232,7 +239,7 @@ def _bunches(parts: Iterator, size: int) -> Iterator[list]:
 def _word_counts(batches: Batches) -> Batches:
     def counted(batch: pa.RecordBatch) -> pa.RecordBatch:
         words, places, _ = _split(batch["text"])
-        return pa.record_batch([words, np.bincount(places, minlength=len(words))], ["word", "count"])
+        return pa.record_batch([words, np.bincount(places)], ["word", "count"])
 
     for bunch in _bunches(map(counted, small_batches(batches, "text", SLICE_BYTES)), WORDS_AT_ONCE):
         joined = pa.concat_batches(bunch)

@@ -2,8 +2,8 @@
 
 A suffix's *window* is its first ``window`` bytes. Sorted that deep and no deeper, suffixes fall
 into groups of equal windows, and the groups of two or more are exactly the repeated ones (Lee et
-al., "Deduplicating training data makes language models better", 2022, get them from a full
-suffix array). As in any most-significant-digit sort, a suffix is done once it is alone in its group.
+al., "Deduplicating training data makes language models better", 2022, get them from a full suffix
+array). As in any most-significant-digit sort, a suffix is done once it is alone in its group.
 
 1. The leading digit is the window's *anchor*, a minimizer. Neighbouring suffixes mostly share it,
    so they travel as one *run*: a row for about seventy suffixes, at first without their bytes.

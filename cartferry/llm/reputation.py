@@ -17,10 +17,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartferry.functions.text import or_empty
 from cartferry.llm.steps import distil, settle
 from cartferry.operators.skew import salted_join
 
 ALLOW, BLOCK = "allow", "block"
+RULING = "struct<rule: string, verdict: string>"
 
 # Common public suffixes of more than one label. Any other host's suffix is its last label.
 SUFFIXES = (
@@ -45,7 +47,7 @@ class Rule(NamedTuple):
 
 
 def url_host(url: Column) -> Column:
-    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased; or empty."""
+    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, A-Z lower-cased; or empty."""
     return F.translate(_url_part(url, 1), string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -107,11 +109,11 @@ def filter_urls(
     fitting = [
         F.when(
             ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(F.lit(rule.host + rule.path), F.lit(rule.verdict)).cast(RULING),
         )
         for rule in sorted(rules, key=_precedence)
     ]
-    ruling = F.coalesce(*fitting, F.lit(None).cast("struct<rule: string, verdict: string>"))
+    ruling = F.coalesce(*fitting, F.lit(None).cast(RULING))
     learned = F.when(F.col("bad_share_bound") > tolerated_share, BLOCK).otherwise(ALLOW)
 
     url = F.col("url")
@@ -140,7 +142,7 @@ def _precedence(rule: Rule) -> tuple:
 
 
 def _url_part(url: Column, group: int) -> Column:
-    return F.regexp_extract(F.coalesce(url.cast("string"), F.lit("")), "://([^/?#]*)([^?#]*)", group)
+    return F.regexp_extract(or_empty(url.cast("string")), "://([^/?#]*)([^?#]*)", group)
 
 
 def _site(host: Column) -> Column:

@@ -1,14 +1,15 @@
 """Near-duplicate detection with SimHash fingerprints and a segment-popcount embedding.
 
 Cut a fingerprint into segments and count the set bits of each: that makes it a point in a small
-integer lattice. A differing bit moves one count by one, so the Manhattan distance between two points
-is a lower bound of the Hamming distance between their fingerprints. Points are range-joined on
-grids under that distance, and the pairs in range are verified on the fingerprints themselves.
+integer lattice. A differing bit moves one count by one, so the Manhattan distance between two
+points is a lower bound of the Hamming distance between their fingerprints. Points are range-joined
+on grids under that distance, and the pairs in range are verified on the fingerprints themselves.
 
 Counts crowd around their mean, so one grid with cells as wide as the range would hold nearly all
 points in a few cells. The grids here have cells of side one instead, each over some of the axes.
-Points within distance ``d`` differ on at most ``d`` axes; the axes are dealt into bundles, and there
-is a grid for every way to leave ``d`` bundles out. So such points share a cell, and no link is lost.
+Points within distance ``d`` differ on at most ``d`` axes; the axes are dealt into bundles, and
+there is a grid for every way to leave ``d`` bundles out. So such points share a cell, and no link
+is lost.
 """
 
 from __future__ import annotations
@@ -121,8 +122,8 @@ def spanning_links(
         raise ValueError(f"max_bits must be from 0 to {AXES - 1}")
     masks = F.lit(grids(distinct.count(), max_bits, tile_points)).cast("array<bigint>")
     cell = ["grid", "cell"]
-    placed = distinct.select("fingerprint", F.posexplode(masks).alias("grid", "axes")).select(
-        "fingerprint", "grid", _embedded(F.col("fingerprint")).bitwiseAND(F.col("axes")).alias("cell")
+    placed = distinct.select("fingerprint", F.posexplode(masks).alias("grid", "axes")).withColumn(
+        "cell", _embedded(F.col("fingerprint")).bitwiseAND(F.col("axes"))
     )
     sizes = placed.groupBy(*cell).agg(F.ceil(F.count("*") / tile_points).alias("tiles"))
     tiles = F.coalesce("tiles", F.lit(1))

@@ -4,7 +4,7 @@ The method is that of Arasu and Garcia-Molina, "Extracting structured data from
 A *token* is an element or a block of text, told apart by its path in the page. Its *occurrence
 vector* says how often it occurs on each page of the host.
 
-1. Frequent tokens with the same vector form an *equivalence class*: the template made them together.
+1. Frequent tokens with the same vector form an *equivalence class*: one template part made them.
 2. A class is *valid* if its tokens keep one order on its pages and it lies within a valid class.
 3. Nested, the valid classes are the template. Text in them is fixed; all other text fills *slots*.
 4. A page's main text is what fills the slots of the region where the host puts most of its prose.
@@ -16,10 +16,11 @@ task. Only its frequent tokens do, and those are at most ``1 / min_share`` times
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -54,6 +55,9 @@ TEMPLATE = """array<struct<
     token: bigint, class_id: bigint, outer_class_id: bigint, role: string, slot_chars: double>>"""
 SLICE_BYTES = 1 << 21
 
+# The entries of a ``TEMPLATE`` by their token.
+Template = dict[int, dict]
+
 
 def deduce_templates(
     pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE
@@ -82,10 +86,9 @@ def deduce_templates(
             F.sum("chars").alias("chars"),
         )
         hosts = settle(outlines.groupBy("host").agg(F.count("*").alias("host_pages")))
-        frequent = settle(
-            salted_join(vectors.where(F.col("pages") >= min_pages), hosts, "host", keys_like=outlines)
-            .where(F.col("pages") >= min_share * F.col("host_pages"))
-        )
+        recurring = vectors.where(F.col("pages") >= min_pages)
+        recurring = salted_join(recurring, hosts, "host", keys_like=outlines)
+        frequent = settle(recurring.where(F.col("pages") >= min_share * F.col("host_pages")))
         members = frequent.join(_ordered_classes(occurrences, frequent), "class_id", "left_semi")
         kind = _arrow_type(TEMPLATE)
 
@@ -122,7 +125,7 @@ def nest(members: list[dict]) -> list[dict]:
     """The template that the tokens of one host's ordered classes make, outermost first."""
     elements = [member for member in members if member["kind"] != "text"]
     class_sizes = Counter(element["class_id"] for element in elements)
-    template: dict[int, dict] = {}
+    template: Template = {}
     outer_classes: dict[int, int | None] = {}
 
     def place(member: dict, role: str, slot_chars: float) -> None:
@@ -152,7 +155,7 @@ def nest(members: list[dict]) -> list[dict]:
     return list(template.values())
 
 
-def main_text(page: Outline, template: dict[int, dict]) -> str:
+def main_text(page: Outline, template: Template) -> str:
     """What fills the slots of the page's main region, and its headline."""
     furniture = _furniture(page)
     main, is_copy = _main_region(page, template, furniture)
@@ -169,10 +172,9 @@ def main_text(page: Outline, template: dict[int, dict]) -> str:
         for block in page.blocks
         if not furniture[block.element] and (is_copy or block.token not in template)
     ]
-    lacks_headline = not any(within and is_headline for _, within, is_headline in slots)
-    return "\n".join(
-        block.text for block, within, is_headline in slots if within or is_headline and lacks_headline
-    )
+    headless = not any(within and is_headline for _, within, is_headline in slots)
+    kept = (block for block, within, is_headline in slots if within or is_headline and headless)
+    return "\n".join(block.text for block in kept)
 
 
 def _furniture(page: Outline) -> list[bool]:
@@ -189,7 +191,7 @@ def _furniture(page: Outline) -> list[bool]:
     return furniture
 
 
-def _main_region(page: Outline, template: dict[int, dict], furniture: list[bool]) -> tuple[int, bool]:
+def _main_region(page: Outline, template: Template, furniture: list[bool]) -> tuple[int, bool]:
     """The region that holds the article, and whether nearly all its text is fixed.
 
     A slot weighs what it holds on this page and what it holds on the host's average page, so even
@@ -224,7 +226,7 @@ def _main_region(page: Outline, template: dict[int, dict], furniture: list[bool]
     return main, varying[main] < FIXED_WEIGHT * fixed[main]
 
 
-def _sums_below(page: Outline, amounts) -> list[float]:
+def _sums_below(page: Outline, amounts: Iterable[tuple[int, float]]) -> list[float]:
     """For each element, the sum of the ``(element, amount)`` pairs in and below it."""
     sums = [0.0] * len(page.elements)
     for number, amount in amounts:
@@ -234,7 +236,7 @@ def _sums_below(page: Outline, amounts) -> list[float]:
     return sums
 
 
-def _hosted(pages: DataFrame, *columns) -> DataFrame:
+def _hosted(pages: DataFrame, *columns: Column) -> DataFrame:
     html = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     return pages.select(*columns, url_host(F.col("url")).alias("host"), html.alias("html"))
 
@@ -243,7 +245,7 @@ def _arrow_type(ddl: str) -> pa.DataType:
     return to_arrow_type(DataType.fromDDL(ddl))
 
 
-def _outlines(batch: pa.RecordBatch):
+def _outlines(batch: pa.RecordBatch) -> Iterator[tuple[str, Outline]]:
     for host, html in zip(batch["host"].to_pylist(), batch["html"], strict=True):
         yield host, Outline(host, html.as_py().decode("utf-8-sig", errors="replace"))
 
@@ -276,7 +278,7 @@ def _count_tokens(page: Outline) -> list[tuple]:
 def _ordered_classes(occurrences: DataFrame, frequent: DataFrame) -> DataFrame:
     """The ``class_id`` of the classes whose tokens first and last occur in one and the same order."""
 
-    def order(place: str):
+    def order(place: str) -> Column:
         return F.xxhash64(F.sort_array(F.collect_list(F.struct(place, "token")))["token"])
 
     classed = salted_join(occurrences, frequent.select("token", "class_id"), "token")
