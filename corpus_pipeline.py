@@ -7,8 +7,6 @@ that a stage calls says what becomes of nulls, empty texts, ties and repeated ro
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cartferry.llm import decontamination, mixing, quality, repeats, simhash
@@ -51,8 +49,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mix of the folder's documents. Each stage is written as Parquet and reread."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = distil(partial(stage, spark, docs, sf_dir))
-    return docs
+    """The training mix of the folder's documents.
+
+    Each stage is written as Parquet and reread, and freed as soon as the next one is written.
+    """
+
+    def result_of(stages: list) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        *earlier, (_, last) = stages
+        return distil(lambda: last(spark, result_of(earlier), sf_dir))
+
+    return result_of(STAGES)
