@@ -16,12 +16,16 @@ def with_json_object(rows: DataFrame, name: str, text: str) -> DataFrame:
     """Add column ``name``: the object that column ``text`` holds, null unless it is valid JSON.
 
     Spark's parser stops after one value and ignores what follows, so the text is parsed as the
-    first item of a two-item list. The ``explode`` keeps filters on the result from being pushed
-    below it, where each would parse the text again.
+    first item of a list whose second is the text's own hash, which no text can supply itself. Of
+    members with the same name the last counts; that takes a setting of the session. The ``explode``
+    keeps filters on the result from being pushed below it, where each would parse the text again.
     """
-    pair = as_list(F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))))
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    seal = F.xxhash64(text)
+    pair = as_list(F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))))
+    sealed = F.get(name, 1).try_cast("bigint") == seal
     return rows.withColumn(name, F.explode(F.array(pair))).withColumn(
-        name, F.when(F.size(name) == 2, as_object(F.get(name, 0)))
+        name, F.when(sealed, as_object(F.get(name, 0)))
     )
 
 
