@@ -20,8 +20,8 @@ log = logging.getLogger(__name__)
 TEST_OUT_OF_256 = 51
 SCORE_SCHEMA = "label string, metric string, value double, test_rows bigint"
 
-# A tree learns at most this many classes; rarer labels are never proposed.
-MAX_CLASSES = 100
+# Every node of a tree holds a count per label. A column with more labels than this is refused.
+MOST_LABELS = 10_000
 
 
 def split(key: str, label: Column | str) -> Column:
@@ -40,13 +40,16 @@ def classify(
 
     Adds ``predicted``, the likeliest label, and ``chances``, a map from each label to its
     probability. Both are null if there is nothing to learn from. Null features count as -1.
+    Every label is learned; where there are too many for a tree of that ``depth``, it grows deeper.
     """
     numbers = [F.coalesce(feature.cast("double"), F.lit(-1.0)) for feature in features.values()]
     examples = materialize(rows.withColumn("features", F.array(*numbers)))
     examples = examples.withColumn("features", array_to_vector(F.col("features")))
     train = examples.where(F.col("split") == "train")
-    commonest = train.groupBy(label).count().orderBy(F.desc("count"), label).limit(MAX_CLASSES)
-    classes = [row[label] for row in commonest.collect()]
+    commonest = train.groupBy(label).count().orderBy(F.desc("count"), label)
+    classes = [row[label] for row in commonest.take(MOST_LABELS + 1)]
+    if len(classes) > MOST_LABELS:
+        raise ValueError(f"{label} has over {MOST_LABELS:,} values, too many to learn as classes")
     labels = F.array(*map(F.lit, classes)).cast(f"array<{dict(rows.dtypes)[label]}>")
 
     if len(classes) < 2:
@@ -56,8 +59,10 @@ def classify(
         nominal = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
         number = (F.array_position(labels, F.col(label)) - 1).cast("double")
         numbered = train.select("features", number.alias("label", metadata=nominal))
+        # A tree may have to split off one class at a time, and Spark allows 30 levels.
+        depth = depth if len(classes) <= 2**depth / 2 else 30
         tree = DecisionTreeClassifier(maxDepth=depth, minInstancesPerNode=min_leaf, seed=0)
-        model = tree.fit(numbered.where("label >= 0"))
+        model = tree.fit(numbered)
         weights = dict(zip(features, model.featureImportances.toArray().round(3), strict=True))
         log.info("%s: feature importances %s", label, {k: float(v) for k, v in weights.items()})
         scored = model.transform(examples)
