@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,8 +59,21 @@ SOURCE_SCHEMAS = {
         http_status int, request_body string, response_body string, received_at timestamp_ntz""",
 }
 
-# A shop from which nothing has been delivered before has no replies.
-OPTIONAL = ("api_replies",)
+# What is known of the target: the bodies of earlier creations, and an export of its records.
+TARGET_SCHEMAS = {
+    "sent_requests": "reply_id bigint, request_body string",
+    "target_records": """
+        target_id bigint, entity string, natural_key string, created_at timestamp_ntz,
+        amount decimal(10,2), line_count int, voided int""",
+}
+
+SCHEMAS = SOURCE_SCHEMAS | TARGET_SCHEMAS
+
+# A shop from which nothing has been delivered before has no log of requests and replies.
+OPTIONAL = ("api_replies", "sent_requests")
+
+# The extracts, by path and stamp, whose columns have been found right.
+_checked: set[tuple] = set()
 
 
 class SchemaMismatch(ValueError):
@@ -72,8 +87,8 @@ def _extract(table: str) -> property:
 class Shop:
     """A folder of extracts, one ``<table>.parquet`` each.
 
-    A table is opened on first use, so a job needs only the tables that it reads. ``overrides``
-    stands in for whole tables, for instance to work on the shop as of some day.
+    A table is checked and opened on first use, so a job needs only the tables that it reads.
+    ``overrides`` stands in for whole tables, for instance to work on the shop as of some day.
     """
 
     def __init__(
@@ -82,6 +97,7 @@ class Shop:
         self.spark = spark
         self.folder = folder
         self._opened = dict(overrides or {})
+        self._overridden = uuid.uuid4().hex if overrides else ""
 
     orders = _extract("shop_orders")
     addresses = _extract("order_addresses")
@@ -95,9 +111,21 @@ class Shop:
     email_lists = _extract("email_lists")
     lookups = _extract("shop_lookups")
     replies = _extract("api_replies")
+    sent_requests = _extract("sent_requests")
+    target_records = _extract("target_records")
+
+    @cached_property
+    def stamp(self) -> str:
+        """Equal for two shops only if they read the very same source files."""
+        stamps = [self._files.stamp(f"{name}.parquet") for name in SOURCE_SCHEMAS]
+        return repr((self._files.path, stamps, self._overridden))
+
+    @cached_property
+    def _files(self) -> Folder:
+        return Folder(self.spark, self.folder)
 
     def table(self, name: str) -> DataFrame:
-        """One extract, read with its declared schema."""
+        """One extract with its declared schema; ``SchemaMismatch`` if it is stored with another."""
         if name not in self._opened:
             self._opened[name] = self._read(name)
         return self._opened[name]
@@ -113,17 +141,21 @@ class Shop:
 
     def _read(self, name: str) -> DataFrame:
         if self._omits(name):
-            return empty_table(self.spark, SOURCE_SCHEMAS[name])
-        return self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(table_path(self.folder, name))
+            return empty_table(self.spark, SCHEMAS[name])
+        path = table_path(self.folder, name)
+        if (version := (path, self._files.stamp(f"{name}.parquet"))) not in _checked:
+            self.check_schemas([name])
+            _checked.add(version)
+        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
 
     def _omits(self, name: str) -> bool:
-        return name in OPTIONAL and not Folder(self.spark, self.folder).find(f"{name}.parquet")
+        return name in OPTIONAL and not self._files.find(f"{name}.parquet")
 
     def _schema_problems(self, name: str) -> Iterable[str]:
         if self._omits(name):
             return
         stored = dict(self.spark.read.parquet(table_path(self.folder, name)).dtypes)
-        for column in parse_schema(SOURCE_SCHEMAS[name]):
+        for column in parse_schema(SCHEMAS[name]):
             declared = column.dataType.simpleString()
             if column.name not in stored:
                 yield f"{name}.{column.name} is missing"

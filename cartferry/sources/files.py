@@ -33,6 +33,14 @@ class Folder:
         if not self._fs.rename(self._resolve(hidden), self._resolve(name)):
             raise OSError(f"could not publish {self.path}/{name}")
 
+    def stamp(self, name: str) -> tuple[int, ...]:
+        """Numbers that change when a file or subfolder is written anew; none if it is missing."""
+        path = self._resolve(name)
+        if not self._fs.exists(path):
+            return ()
+        size = self._fs.getContentSummary(path).getLength()
+        return self._fs.getFileStatus(path).getModificationTime(), size
+
     def _resolve(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from cartferry.delivery.transport import Reply, Request, Transport
-from cartferry.sources.extracts import SOURCE_SCHEMAS
+from cartferry.sources.extracts import SCHEMAS
 from cartferry.sources.tables import parse_schema
 
 DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
@@ -42,9 +42,9 @@ def arrow_table(ddl: str, rows: list[dict]) -> pa.Table:
 
 def write_shop(folder: Path, **tables: list[dict]) -> str:
     """Write a folder of extracts in which the tables that are not given are empty."""
-    assert set(tables) <= set(SOURCE_SCHEMAS)
+    assert set(tables) <= set(SCHEMAS)
     folder.mkdir(parents=True, exist_ok=True)
-    for name, ddl in SOURCE_SCHEMAS.items():
+    for name, ddl in SCHEMAS.items():
         pq.write_table(arrow_table(ddl, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
@@ -52,7 +52,7 @@ def write_shop(folder: Path, **tables: list[dict]) -> str:
 def run_sql(source_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with their types, and the rows of a DuckDB statement over a shop's extracts."""
     with duckdb.connect() as database:
-        for name in SOURCE_SCHEMAS:
+        for name in SCHEMAS:
             database.read_parquet(f"{source_dir}/{name}.parquet").create_view(name)
         result = database.sql(sql)
         return list(zip(result.columns, map(str, result.types), strict=True)), result.fetchall()
