@@ -115,10 +115,19 @@ def dropped_saved_addresses(
 ) -> DataFrame:
     """The saved addresses that account holders will not find in the new shop, and why."""
     shop = Shop(spark, source_dir)
+    saved = addresses.saved_addresses(shop.attributes, shop.accounts, shop.lookups, settings)
+    buyers = customers.buyers(shop.orders, shop.lookups, settings)
+    staged = customers.accounts_of(buyers, shop.accounts).selectExpr(
+        "entity_id AS account_id", "true AS staged"
+    )
+    reason = F.coalesce(
+        "problem", F.when(F.isnull("email"), "no_email").when(F.isnull("staged"), "no_customer")
+    )
+    owners = shop.attributes.selectExpr("parent_id AS account_id").dropna()
     return (
-        addresses.saved_addresses(shop.attributes, shop.accounts, shop.lookups, settings)
-        .where("problem IS NOT NULL")
-        .selectExpr("address_id", "account_id", "country_code", "region_name", "problem AS reason")
+        salted_join(saved, staged, "account_id", "left", keys_like=owners)
+        .select("address_id", "account_id", "country_code", "region_name", reason.alias("reason"))
+        .where("reason IS NOT NULL")
         .distinct()
     )
 

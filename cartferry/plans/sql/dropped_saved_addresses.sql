@@ -1,4 +1,4 @@
--- uses: current_attributes, address_book_addresses
+-- uses: current_attributes, address_book_addresses, buyers
 WITH saved AS (
     SELECT entity_id AS address_id, max(parent_id) FILTER (attribute_id = 25) AS account_id,
         max(text_value) FILTER (attribute_id = 27) AS country_code,
@@ -16,6 +16,9 @@ SELECT * EXCLUDE (attributes),
             FROM shop_lookups
             WHERE kind = 'country' AND lower(rtrim(code, ' ')) = lower(rtrim(country_code, ' '))
         ) THEN 'unknown_country'
-        ELSE 'unknown_region'
+        WHEN address_id NOT IN (SELECT address_id FROM address_book_addresses) THEN 'unknown_region'
+        WHEN address_id IN (SELECT address_id FROM address_book_addresses WHERE email IS NULL)
+            THEN 'no_email'
+        ELSE 'no_customer'
     END AS reason
-FROM saved ANTI JOIN address_book_addresses USING (address_id)
+FROM saved ANTI JOIN (FROM address_book_addresses SEMI JOIN buyers USING (email)) USING (address_id)
