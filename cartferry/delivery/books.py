@@ -17,6 +17,12 @@ ERROR_LOG_SCHEMA = """
     reply_id bigint, entity string, sent_key string, failure string, message string,
     payload string, logged_at timestamp_ntz"""
 
+# An id that was adopted from the target has no reply. It ranks below every one that has.
+ADOPTED = -(2**63)
+
+# A book is merged into one table when it has more batches than this.
+MOST_BATCHES = 16
+
 
 class Ledger:
     """Maps each delivered record's natural key to its id in the target.
@@ -47,6 +53,13 @@ class Ledger:
                 "_stored IS NULL OR reply_id > _stored"
             )
         self.journal.append(entries)
+        self.journal.compact(MOST_BATCHES)
+
+    def adopt(self, ids: DataFrame) -> None:
+        """Add ``(entity, record_key, target_id)`` for the records that have no id yet."""
+        new = ids.join(self.journal.read().select(*RECORD), RECORD, "left_anti")
+        origin = {"reply_id": F.lit(ADOPTED), "attempt": F.lit(0)}
+        self.journal.append(new.withColumns(origin | {"recorded_at": F.localtimestamp()}))
 
 
 class ErrorLog:
@@ -68,3 +81,4 @@ class ErrorLog:
         if not fresh:
             entries = entries.join(self.read().select("reply_id"), "reply_id", "left_anti")
         self.journal.append(entries)
+        self.journal.compact(MOST_BATCHES)

@@ -1,15 +1,16 @@
 """Resumable delivery: requests go out in waves, and each wave's replies are stored before the next.
 
-The stored replies are the record of what happened; the ledger and the error log follow from them.
-A run that dies loses at most the replies of the wave in flight. Those requests are sent again,
-under the same idempotency keys.
+The stored replies are the record of what happened; the ledger and the error log follow from them,
+and take in all waves of a delivery at once. A run that dies loses at most the replies of the wave
+in flight. Those requests are sent again, under the same idempotency keys.
 """
 
 from __future__ import annotations
 
+import itertools
 import logging
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from cartferry.delivery.books import ErrorLog, Ledger
 from cartferry.delivery.sender import send
 from cartferry.delivery.transport import Transport
 from cartferry.operators.ranking import with_rank
-from cartferry.operators.replies import created_ids, refusals, with_outcome
+from cartferry.operators.replies import answers, created_ids, ledger_entries, refusals
 from cartferry.sources.extracts import SOURCE_SCHEMAS
 from cartferry.sources.files import Folder
 from cartferry.sources.scratch import materialize, short_lived
@@ -28,7 +29,7 @@ log = logging.getLogger(__name__)
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# Marks a batch of replies that both the ledger and the error log have taken in.
+# Marks a batch of replies that the books have taken in.
 BOOKED = "_BOOKED"
 
 
@@ -41,14 +42,19 @@ class TargetDown(RuntimeError):
 
 
 class Courier:
-    """Delivers requests and keeps the replies, the ledger and the error log under one path."""
+    """Delivers requests and keeps the replies, the ledger and the error log under one path.
+
+    Any wave, or round of retries, in which no request is answered raises ``TargetDown``.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.replies = Journal(spark, f"{path}/replies", SOURCE_SCHEMAS["api_replies"])
+        self.update_replies = Journal(spark, f"{path}/update_replies", self.replies.schema)
         self.ledger = Ledger(spark, f"{path}/ledger")
         self.error_log = ErrorLog(spark, f"{path}/error_log")
         self._targets = Folder(spark, f"{path}/target")
+        self._begun = Folder(spark, f"{path}/begun")
 
     @short_lived()
     def create(
@@ -66,8 +72,23 @@ class Courier:
         ``retry_body``. ``max_waves`` stops early, say to look at a first wave in the target.
         """
         self._open_books(transport)
+        if not self.has_begun(entity):
+            self._begun.touch(entity)
         pending = requests(self.ledger.ids(entity).select("record_key"))
-        return self._send(_waves(pending, transport.wave_size)[:max_waves], transport, repair)
+        waves = itertools.islice(_waves(pending, transport.wave_size), max_waves)
+        return self._send(self.replies, waves, transport, _retrying(repair, "post"))
+
+    @short_lived()
+    def update(
+        self, requests: DataFrame, transport: Transport, repair: Transform | None = None
+    ) -> DataFrame:
+        """Put one entity's new versions under their ids, and return this run's replies.
+
+        They are kept apart from those to creations, and never reach the ledger.
+        """
+        self._open_books(transport)
+        waves = _waves(requests, transport.wave_size)
+        return self._send(self.update_replies, waves, transport, _retrying(repair, "put"))
 
     @short_lived()
     def follow_up(self, entity: str, actions: Transform, transport: Transport) -> DataFrame:
@@ -78,13 +99,29 @@ class Courier:
         """
         self._open_books(transport)
         stored = self.replies.read().where(F.col("entity") == entity)
-        done = with_outcome(stored.where("step > 0")).where("readable AND NOT refused")
-        due = actions(created_ids(stored, entity)).join(done, "endpoint", "left_anti")
-        return self._send(_waves(_action_requests(due), transport.wave_size), transport)
+        due = actions(created_ids(stored, entity)).join(_done(stored), "endpoint", "left_anti")
+        return self._act(self.replies, due, transport)
+
+    @short_lived()
+    def follow_up_updates(self, entity: str, actions: Transform, transport: Transport) -> DataFrame:
+        """Like ``follow_up``, for the records not acted on since their last accepted update."""
+        self._open_books(transport)
+        stored = self.update_replies.read().where(F.col("entity") == entity)
+        acted = _done(stored).groupBy("record_key").agg(F.max("reply_id").alias("acted"))
+        updated = ledger_entries(stored).join(acted, "record_key", "left")
+        open_ids = updated.where("acted IS NULL OR acted < reply_id")
+        due = actions(open_ids.select("record_key", "target_id"))
+        return self._act(self.update_replies, due, transport)
+
+    def has_begun(self, entity: str) -> bool:
+        """Whether a delivery of that entity was ever started from here."""
+        return bool(self._begun.find(entity))
 
     def recover(self) -> None:
         """Take the replies that a dead run stored but did not book into ledger and error log."""
-        self._book(fresh=False)
+        for journal in (self.replies, self.update_replies):
+            unbooked = set(journal.versions.current()) - set(journal.versions.marked(BOOKED))
+            self._book(journal, sorted(unbooked), fresh=False)
 
     def _open_books(self, transport: Transport) -> None:
         """Make sure that the books are this target's, and up to date."""
@@ -95,67 +132,90 @@ class Courier:
             raise WrongTarget(f"these books are kept for {known[0]}, not {transport.target}")
         self.recover()
 
-    def _book(self, *, fresh: bool) -> None:
-        versions = self.replies.versions
-        batches = sorted(set(versions.current()) - set(versions.marked(BOOKED)))
+    def _book(self, journal: Journal, batches: list[str], *, fresh: bool) -> None:
         if not batches:
             return
-        replies = self.replies.read(batches)
-        books = (self.ledger, self.error_log)
+        replies = journal.read(batches)
+        books = (self.ledger, self.error_log) if journal is self.replies else (self.error_log,)
         concurrently(self.spark, lambda book: book.record(replies, fresh=fresh), books)
         for batch in batches:
-            versions.mark(batch, BOOKED)
+            journal.versions.mark(batch, BOOKED)
+
+    def _act(self, journal: Journal, actions: DataFrame, transport: Transport) -> DataFrame:
+        requests = actions.selectExpr(
+            "entity",
+            "record_key",
+            "1 AS attempt",
+            "step",
+            "'post' AS method",
+            "endpoint",
+            "CASE WHEN reason IS NOT NULL THEN to_json(struct(reason)) END AS body",
+            "record_key AS send_order",
+        )
+        return self._send(journal, _waves(requests, transport.wave_size), transport)
 
     def _send(
-        self, waves: list[DataFrame], transport: Transport, repair: Transform | None = None
+        self,
+        journal: Journal,
+        waves: Iterable[DataFrame],
+        transport: Transport,
+        retries: Transform | None = None,
     ) -> DataFrame:
+        """Send the waves. No wave lists or reads what earlier ones have stored."""
         batches = []
-        for number, wave in enumerate(waves, start=1):
-            batches.append(self.replies.append(send(wave, transport)))
-            replies = self.replies.read(batches[-1:])
-            if repair and not refusals(replies).isEmpty():
-                batches.append(self.replies.append(send(_retries(repair(replies)), transport)))
-            self._book(fresh=True)
-            log.info("wave %d of %d is booked", number, len(waves))
-            if number < len(waves) and with_outcome(replies).where("readable").isEmpty():
-                raise TargetDown(f"{transport.target} gave no readable reply to a whole wave")
-        return self.replies.read(batches)
-
-
-def _waves(requests: DataFrame, size: int | None) -> list[DataFrame]:
-    """The requests in sending order, stored first so that every wave is cut from the same."""
-    if size is None:
-        return [requests]
-    outbox = materialize(requests)
-    count = math.ceil(outbox.count() / size)
-    if count <= 1:
-        return [outbox] * count
-    ranked = with_rank(outbox, "_rank", "entity", ["send_order", "record_key", "step"])
-    dealt = materialize(ranked.withColumn("wave", F.expr(f"(_rank - 1) div {size:d}")), "wave")
-    return [dealt.where(F.col("wave") == wave) for wave in range(count)]
-
-
-def _retries(repaired: DataFrame) -> DataFrame:
-    return repaired.selectExpr(
-        "entity",
-        "record_key",
-        "attempt + 1 AS attempt",
-        "step",
-        "'post' AS method",
-        "endpoint",
-        "retry_body AS body",
-        "reply_id AS send_order",
-    )
-
-
-def _action_requests(actions: DataFrame) -> DataFrame:
-    return actions.selectExpr(
-        "entity",
-        "record_key",
-        "1 AS attempt",
-        "step",
-        "'post' AS method",
-        "endpoint",
-        "CASE WHEN reason IS NOT NULL THEN to_json(struct(reason)) END AS body",
-        "record_key AS send_order",
-    )
+
+        def exchange(requests: DataFrame) -> DataFrame:
+            batches.append(journal.append(send(requests, transport)))
+            replies = journal.read(batches[-1:])
+            if answers(replies).isEmpty() and not replies.isEmpty():
+                raise TargetDown(f"{transport.target} answered no request of a whole wave")
+            return replies
+
+        try:
+            for number, wave in enumerate(waves, start=1):
+                replies = exchange(wave)
+                if retries and not refusals(replies).isEmpty():
+                    exchange(retries(replies))
+                log.info("wave %d is stored", number)
+        finally:
+            self._book(journal, batches, fresh=True)
+        return journal.read(batches)
+
+
+def _waves(requests: DataFrame, size: int | None) -> Iterator[DataFrame]:
+    """The requests of ``size`` records at a time, in sending order.
+
+    Only keys are ranked. The bodies are written once, each into the folder of its wave.
+    """
+    line = requests.select("entity", "record_key", "send_order").distinct()
+    if size is None or (records := (line := materialize(line)).count()) <= size:
+        yield requests
+        return
+    ranked = with_rank(line, "rank", "entity", ["send_order", "record_key"])
+    waves = ranked.selectExpr("record_key", f"(rank - 1) div {size:d} AS wave")
+    outbox = materialize(requests.join(waves, "record_key").repartition("wave"), "wave")
+    for wave in range(math.ceil(records / size)):
+        yield outbox.where(F.col("wave") == wave)
+
+
+def _retrying(repair: Transform | None, method: str) -> Transform | None:
+    """What turns replies into the second attempts that ``repair`` asks for."""
+
+    def retries(replies: DataFrame) -> DataFrame:
+        return repair(replies).selectExpr(
+            "entity",
+            "record_key",
+            "attempt + 1 AS attempt",
+            "step",
+            f"'{method}' AS method",
+            "endpoint",
+            "retry_body AS body",
+            "reply_id AS send_order",
+        )
+
+    return repair and retries
+
+
+def _done(replies: DataFrame) -> DataFrame:
+    """The replies to follow-ups that the target carried out."""
+    return answers(replies.where("step > 0")).where("NOT refused")

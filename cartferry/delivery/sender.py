@@ -1,8 +1,9 @@
-"""The one step of a migration that runs Python on the executors: calling the target."""
+"""Calling the target from the executors."""
 
 from __future__ import annotations
 
 import itertools
+import json
 import time
 from collections.abc import Iterator
 from datetime import UTC, datetime
@@ -26,7 +27,8 @@ def send(requests: DataFrame, transport: Transport) -> DataFrame:
     """The reply to each request, in the shape of the ``api_replies`` extract.
 
     Evaluating the result makes the calls, so write it exactly once and read it back. Each sender
-    works in ``send_order``, and one record's steps stay together and in order.
+    works in ``send_order``. One record's steps stay together and in order, and after one that
+    fails the others are not sent.
     Reply ids count up from the clock's nanoseconds, which no sender can outrun: they are unique,
     and higher for a record's later replies, without anything having to be looked up.
     """
@@ -40,12 +42,13 @@ def send(requests: DataFrame, transport: Transport) -> DataFrame:
 
     def call_target(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reply_ids = itertools.count(first_id + TaskContext.get().partitionId(), most_tasks)
+        last = None
         for batch in batches:
-            columns = (column.to_pylist() for column in batch.columns)
-            replies = [
-                _exchange(transport, request, next(reply_ids))
-                for request in map(Request, *columns)
-            ]
+            replies = []
+            for request in map(Request, *(column.to_pylist() for column in batch.columns)):
+                follows = request.step and last and last["record_key"] == request.record_key
+                if not follows or _carried_out(last["response_body"]):
+                    replies.append(last := _exchange(transport, request, next(reply_ids)))
             yield pa.RecordBatch.from_pylist(replies, arrow_schema)
 
     if transport.senders:
@@ -59,6 +62,15 @@ def send(requests: DataFrame, transport: Transport) -> DataFrame:
     )
 
 
+def _carried_out(body: str | None) -> bool:
+    """Whether the reply to a follow-up is a JSON object without errors, as the books judge it."""
+    try:
+        errors = json.loads(body).get("errors")
+    except (TypeError, ValueError, AttributeError):
+        return False
+    return not (errors and isinstance(errors, str | list | dict))
+
+
 def _exchange(transport: Transport, request: Request, reply_id: int) -> dict:
     try:
         reply = transport(request)

@@ -44,7 +44,7 @@ class Transport(ABC):
     """Anything that answers requests, and the pace at which it may be given them.
 
     ``senders`` tasks call it at once; None leaves their number to Spark. Replies are stored after
-    every ``wave_size`` requests, so a crash repeats no more than that; None sends all in one go.
+    every ``wave_size`` records, so a crash repeats no more than those; None sends all in one go.
     Only a transport that changes nothing anywhere may turn ``has_effects`` off.
     """
 

@@ -154,12 +154,12 @@ def gather_addresses(
 ) -> DataFrame:
     """The customers' default, billing, shipping and saved addresses, each with its ``clean_phone``.
 
-    ``book`` is the customers' own address book. Billing and shipping rows name their ``order_id``.
+    ``book`` is the customers' own address book.
     Only ids travel until the last join, so the wide address rows are shuffled once.
     """
     emailed = emailed_orders(orders)
-    uses = emailed.select("email", F.col("entity_id").alias("order_id"), address_uses())
-    uses = uses.unionByName(_default_uses(orders, addresses), allowMissingColumns=True)
+    uses = emailed.select("email", address_uses())
+    uses = uses.unionByName(_default_uses(orders, addresses))
     uses = salted_join(uses, customers.select("email"), "email", keys_like=emailed)
     typed = _with_typed_fields(uses, orders, addresses).withColumnRenamed("address_id", "source_id")
     saved = book.drop("address_id", "region_id", "account_id").withColumn("origin", F.lit("book"))
@@ -208,7 +208,6 @@ def finish_addresses(gathered: DataFrame, owners: DataFrame) -> DataFrame:
         .select(
             "email",
             "origin",
-            "order_id",
             "source_id",
             flag(F.col("origin") == "default").alias("is_default"),
             *ADDRESS_FIELDS[:-1],

@@ -144,10 +144,13 @@ def _with_order_parts(rows: DataFrame, staged: Staged, settings: Settings) -> Da
     rows = with_children(rows, "line_items", lines, "order_id", ["item_id"], LINE_FIELDS)
     for name in ("transactions", "tax_lines"):
         rows = with_children(rows, name, _decimals_as_text(staged[name]), "order_id")
-    slots = staged["addresses"].drop("source_id")
+    address = F.struct("is_billing", "is_shipping", *ADDRESS_FIELDS)
+    slots = [
+        F.max(F.when(F.col("slot") == slot, address)).alias(slot)
+        for slot in ("billing", "shipping")
+    ]
+    rows = rows.join(staged["addresses"].groupBy("order_id").agg(*slots), "order_id", "left")
     singles = {
-        "billing": slots.where("slot = 'billing'").drop("slot"),
-        "shipping": slots.where("slot = 'shipping'").drop("slot"),
         "discount_code": _decimals_as_text(staged["discounts"]),
         "shipping_line": _decimals_as_text(staged["shipping_lines"]),
         "fulfillment": collapse_fulfillments(staged["fulfillments"], settings).drop("track_count"),

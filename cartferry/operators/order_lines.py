@@ -29,22 +29,20 @@ def properties() -> Column:
 
 
 def line_items(
-    items: DataFrame, orders: DataFrame, labels: DataFrame, activity: DataFrame, settings: Settings
+    items: DataFrame, orders: DataFrame, labels: DataFrame, progress: DataFrame, settings: Settings
 ) -> DataFrame:
     """The lines of the given orders, once for each design that was saved for this very order.
 
     ``labels`` are the ``current_labels`` of the catalog: the target links a line to a product by
-    today's SKU, so the values at the sale serve only for products that are gone.
+    today's SKU, so the values at the sale serve only for products that are gone. ``progress`` is
+    the ``order_progress``.
     """
-    shipments = activity.where(F.col("kind") == "shipment")
+    shipments = progress.where(F.col("shipment_count") > 0)
     parents = with_exists(order_numbers(orders), "shipped", shipments, "order_id")
     lines = salted_join(items, labels.drop("in_catalog"), "product_id", "left")
     lines = salted_join(lines, parents, "order_id", keys_like=items)
-    own_designs = F.filter(
-        "personalizations", lambda design: design.order_increment_id == F.col("name")
-    )
     gift_card = is_gift_card(settings)
-    return lines.withColumn("_design", F.explode_outer(own_designs)).select(
+    return lines.withColumn("_design", F.explode_outer(_own_designs())).select(
         "item_id",
         "order_id",
         F.coalesce("current_sku", "sku").alias("sku"),
@@ -64,6 +62,13 @@ def line_items(
     )
 
 
+def line_counts(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """``(order_id, line_count)``: how many ``line_items`` each order has, if it has any."""
+    copies = F.greatest(F.size(_own_designs()), F.lit(1))
+    lines = salted_join(items, order_numbers(orders), "order_id")
+    return lines.groupBy("order_id").agg(F.sum(copies).alias("line_count"))
+
+
 def line_item_properties(items: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per property of each design that was saved for its line's own order."""
     designs = items.select(
@@ -73,3 +78,8 @@ def line_item_properties(items: DataFrame, orders: DataFrame) -> DataFrame:
     return own.select("item_id", "design_no", F.posexplode(properties())).selectExpr(
         "item_id", "design_no", "col.name", "pos + 1 AS position", "col.value"
     )
+
+
+def _own_designs() -> Column:
+    """A line's designs that were saved for the order of that ``name``."""
+    return F.filter("personalizations", lambda design: design.order_increment_id == F.col("name"))

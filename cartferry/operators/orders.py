@@ -9,7 +9,7 @@ from cartferry.functions.contacts import normalize_email
 from cartferry.functions.lookups import named_values, translate
 from cartferry.functions.numbers import flag, grams, money
 from cartferry.functions.text import joined_in_order, mentions
-from cartferry.operators.addresses import ADDRESS_FIELDS
+from cartferry.operators.addresses import ADDRESS_FIELDS, address_uses
 from cartferry.operators.customers import emailed_orders
 from cartferry.operators.skew import salted_join
 from cartferry.settings import Settings
@@ -30,6 +30,17 @@ def order_numbers(orders: DataFrame) -> DataFrame:
     return orders.selectExpr("entity_id AS order_id", "increment_id AS name")
 
 
+def later_namesakes(orders: DataFrame) -> DataFrame:
+    """``(order_id, name)`` of the orders whose number one with a lower id has too."""
+    numbers = order_numbers(orders)
+    repeated = (
+        numbers.groupBy("name")
+        .agg(F.min("order_id").alias("first"), F.count("*").alias("holders"))
+        .where("holders > 1")
+    )
+    return salted_join(numbers, repeated, "name").where("order_id > first").select(*numbers.columns)
+
+
 def shop_time(stored: str, settings: Settings) -> Column:
     """A stored time on the shop's clock, which has the same offset in every season."""
     return F.col(stored) + F.make_dt_interval(hours=F.lit(settings.clock_offset_hours))
@@ -115,11 +126,18 @@ def with_tags(headers: DataFrame, settings: Settings) -> DataFrame:
 
 
 def address_slots(orders: DataFrame, customer_addresses: DataFrame) -> DataFrame:
-    """The cleaned billing and shipping address of each of the given orders.
+    """The cleaned billing and shipping address of each of the ``migrating_orders``.
 
     An order that was not shipped anywhere gets its billing address in both slots.
     """
-    own = customer_addresses.join(order_numbers(orders), "order_id")
+    address = ["email", "origin", "address_id"]
+    uses = orders.select(F.col("entity_id").alias("order_id"), "email", address_uses())
+    cleaned = (
+        customer_addresses.where(F.col("origin").isin("billing", "shipping"))
+        .withColumn("address_id", F.col("source_id"))
+        .dropDuplicates(address)
+    )
+    own = salted_join(uses, cleaned, address)
     # An order has at most these two rows.
     ships = F.bool_or(F.col("origin") == "shipping").over(Window.partitionBy("order_id"))
     slots = F.when(ships, F.array("origin")).otherwise(F.lit(["billing", "shipping"]))

@@ -60,6 +60,17 @@ def gift_card_transactions(
     )
 
 
+def unlinked_cards(vouchers: DataFrame, card_ids: DataFrame) -> DataFrame:
+    """``(record_key, linked_key)``: order number and code of each sale that lacks its card's id."""
+    delivered = card_ids.selectExpr("record_key AS gift_code")
+    return (
+        salted_join(vouchers.select("gift_code", "history"), delivered, "gift_code", "left_anti")
+        .select("gift_code", F.inline("history"))
+        .where("amount > 0 AND order_increment_id IS NOT NULL AND gift_code IS NOT NULL")
+        .selectExpr("order_increment_id AS record_key", "gift_code AS linked_key")
+    )
+
+
 def all_transactions(
     payments: DataFrame, vouchers: DataFrame, card_ids: DataFrame, orders: DataFrame
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from cartferry.functions.lookups import translate
 from cartferry.operators.keyed import latest_per_key
 
 CREATE_STEP = 0
+THROTTLED, FIRST_SERVER_ERROR = 429, 500
 RECORD = ["entity", "record_key"]
 
 # The member of each document that names its record.
@@ -38,6 +39,18 @@ def with_outcome(replies: DataFrame) -> DataFrame:
     )
 
 
+def answers(replies: DataFrame) -> DataFrame:
+    """The replies in which the target accepted or refused the request, with their outcome.
+
+    Errors that come with a status for overload or failure speak of the target, not of the record.
+    That is the one use of the status, and it can only make a delivery more careful.
+    """
+    status = F.coalesce("http_status", F.lit(0))
+    refused = F.col("refused") & (status != THROTTLED) & (status < FIRST_SERVER_ERROR)
+    acted = (F.col("step") != CREATE_STEP) & F.col("readable") & ~F.col("refused")
+    return with_outcome(replies).where(F.col("target_id").isNotNull() | refused | acted)
+
+
 def creation_replies(replies: DataFrame) -> DataFrame:
     """The replies to requests that create a record, with their outcome."""
     return with_outcome(replies.where(F.col("step") == CREATE_STEP))

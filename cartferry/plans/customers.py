@@ -10,6 +10,7 @@ from cartferry.operators.keyed import with_child_counts
 from cartferry.operators.ranking import with_rank
 from cartferry.operators.skew import salted_join
 from cartferry.plans import staging
+from cartferry.plans.entities import CUSTOMER
 from cartferry.plans.migration import Migration
 from cartferry.settings import DEFAULTS, Settings
 from cartferry.sources.extracts import Shop
@@ -31,6 +32,7 @@ def customer_documents(
 ) -> DataFrame:
     """The JSON document of every customer, as a delivery would send it."""
     tables = staging.customer_tables(Shop(spark, source_dir), settings)
+    CUSTOMER.refuse_oversized(tables, settings)
     return documents.customer_documents(tables).selectExpr(
         "email",
         "phone",
@@ -58,7 +60,7 @@ def customer_addresses(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """All addresses of all customers, cleansed, with no phone under two emails."""
-    return staging.cleaned_addresses(Shop(spark, source_dir), settings).drop("order_id")
+    return staging.cleaned_addresses(Shop(spark, source_dir), settings)
 
 
 def resolve_shared_phones(

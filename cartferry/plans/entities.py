@@ -8,10 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartferry.operators import follow_ups, repairs
+from cartferry.operators import follow_ups, repairs, sizing
 from cartferry.operators.ranking import with_rank
 from cartferry.operators.replies import CREATE_STEP
+from cartferry.operators.skew import salted_join
 from cartferry.plans import staging
+from cartferry.settings import Settings
+from cartferry.sources.scratch import materialize
 from cartferry.sources.tables import Tables
 
 
@@ -19,28 +22,45 @@ from cartferry.sources.tables import Tables
 class Entity:
     """One kind of record.
 
-    ``root`` is the staging table with one row per record and ``key`` its natural key. ``needs``
-    names the entities whose staging tables or target ids this one is staged from. ``send_order``
-    is a SQL expression over the root table and its ``record_key``.
+    ``root`` is the staging table with one row per record and ``key`` its natural key. Child tables
+    name their record in ``child_key``, and ``held_back`` by its ``source_id``. ``needs`` names the
+    entities whose staging tables or target ids this one is staged from; its documents carry the ids
+    of the one that it ``links_to``. ``send_order`` is a SQL expression over the root table and its
+    ``record_key``. ``sizes`` estimates the documents, where their lists have no bound.
     """
 
     name: str
     schemas: Mapping[str, str]
     root: str
     key: str
+    child_key: str
     send_order: str
+    source_id: str = "source_id"
     needs: tuple[str, ...] = ()
+    links_to: str | None = None
+    sizes: Callable[[Tables], DataFrame] | None = None
     repair: Callable[[DataFrame], DataFrame] | None = None
     follow_ups: Callable[[DataFrame, DataFrame], DataFrame] | None = None
 
-    def sendable(self, staged: Tables, delivered: DataFrame | None = None) -> Tables:
-        """The staged tables without the records that are held back or already ``delivered``."""
-        records = staged[self.root]
-        for excluded in (staged.get("held_back"), delivered):
-            if excluded is not None:
-                keys = excluded.selectExpr(f"record_key AS {self.key}")
-                records = records.join(keys, self.key, "left_anti")
-        return staged | {self.root: records}
+    def sendable(self, staged: Tables) -> Tables:
+        """The staged tables without the records that are held back."""
+        if "held_back" not in staged:
+            return staged
+        held_back = staged["held_back"].selectExpr(f"source_id AS {self.source_id}")
+        return staged | {self.root: staged[self.root].join(held_back, self.source_id, "left_anti")}
+
+    def only(self, staged: Tables, keys: DataFrame) -> Tables:
+        """The staged tables cut down to the records with one of these ``record_key`` values."""
+        return self._narrowed(staged, keys, "left_semi")
+
+    def without(self, staged: Tables, keys: DataFrame) -> Tables:
+        """The staged tables without the records that have one of these ``record_key`` values."""
+        return staged if keys.isEmpty() else self._narrowed(staged, keys, "left_anti")
+
+    def refuse_oversized(self, staged: Tables, settings: Settings) -> None:
+        """Raise ``DocumentTooLarge`` before a record is nested that no task could hold."""
+        if self.sizes:
+            sizing.refuse_oversized(self.sizes(staged), self.key, settings.max_document_bytes)
 
     def send_ranks(self, staged: Tables) -> DataFrame:
         """``(record_key, send_rank)``: each record's place in line, found without its document."""
@@ -65,13 +85,25 @@ class Entity:
             f"{self.send_order} AS send_order",
         )
 
+    def _narrowed(self, staged: Tables, keys: DataFrame, how: str) -> Tables:
+        """The children are cut down too, so that only those of the remaining records are nested."""
+        named = keys.selectExpr(f"record_key AS {self.key}")
+        parents = materialize(staged[self.root].join(named, self.key, how).select(self.child_key))
+        return staged | {
+            name: salted_join(rows, parents, self.child_key, "left_semi").select(*rows.columns)
+            for name, rows in staged.items()
+            if self.child_key in rows.columns
+        }
+
 
 CUSTOMER = Entity(
     "customer",
     staging.CUSTOMER_SCHEMAS,
     root="customers",
     key="email",
+    child_key="email",
     send_order="record_key",
+    sizes=lambda staged: sizing.customer_sizes(staged["addresses"]),
     repair=repairs.repair_customer_phones,
 )
 GIFT_CARD = Entity(
@@ -79,8 +111,10 @@ GIFT_CARD = Entity(
     staging.GIFT_CARD_SCHEMAS,
     root="gift_cards",
     key="code",
+    child_key="code",
     send_order="record_key",
     needs=("customer",),
+    links_to="customer",
     follow_ups=follow_ups.card_follow_ups,
 )
 ORDER = Entity(
@@ -88,13 +122,22 @@ ORDER = Entity(
     staging.ORDER_SCHEMAS,
     root="orders",
     key="name",
+    child_key="order_id",
     send_order="email",
+    source_id="order_id",
     needs=("customer", "gift_card"),
+    links_to="gift_card",
+    sizes=sizing.order_sizes,
     repair=repairs.repair_order_phones,
     follow_ups=follow_ups.order_follow_ups,
 )
 PRODUCT = Entity(
-    "product", staging.PRODUCT_SCHEMAS, root="products", key="handle", send_order="~source_id"
+    "product",
+    staging.PRODUCT_SCHEMAS,
+    root="products",
+    key="handle",
+    child_key="handle",
+    send_order="~source_id",
 )
 
 # In the order of migration: each entity comes after those that it needs.

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Collection
 from enum import StrEnum
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +16,14 @@ from cartferry.delivery.dry_run import DryRun
 from cartferry.delivery.transport import Transport
 from cartferry.operators import documents
 from cartferry.operators.keyed import stack
+from cartferry.operators.replies import answers, refusals
+from cartferry.operators.skew import salted_join
 from cartferry.plans import staging
 from cartferry.plans.entities import ENTITIES
 from cartferry.settings import DEFAULTS, Settings
-from cartferry.sources.extracts import Shop
+from cartferry.sources.extracts import SchemaMismatch, Shop
 from cartferry.sources.scratch import scratch_dir, short_lived
-from cartferry.sources.tables import MissingTable, Snapshot, Tables, empty_table
+from cartferry.sources.tables import MissingTable, Snapshot, Tables, concurrently, empty_table
 
 log = logging.getLogger(__name__)
 
@@ -81,16 +84,53 @@ class Migration:
     def stage(self, entity: str) -> Tables:
         """Replace the entity's staging tables from the source, and return them as read back.
 
-        Cards and orders are linked to the ids in the ledger at this moment, and orders take their
-        addresses from the staged customers, so stage and deliver the entities in turn.
+        Cards and orders are linked to the ids in the ledger at this moment, so stage and deliver
+        the entities in turn. Orders take their addresses from the staged customers, which are
+        staged anew first if they come from other extracts or settings.
         """
         log.info("staging %s records", entity)
         self.courier.recover()
-        return self.snapshots[entity].rebuild(partial(self._build_tables, entity))
+        return self.snapshots[entity].rebuild(partial(self._build_tables, entity), self._stamp)
 
-    def documents(self, entity: str, delivered: DataFrame | None = None) -> DataFrame:
-        """The documents of the entity's staged records, but for the keys already ``delivered``."""
-        tables = ENTITIES[entity].sendable(self.staged(entity), delivered)
+    def refresh(self, entity: str) -> Tables:
+        """The entity's staging tables, staged anew only if they are missing or out of date."""
+        self.courier.recover()
+        if not self.snapshots[entity].is_built_from(self._stamp):
+            return self.stage(entity)
+        if linked := ENTITIES[entity].links_to:
+            if not self._lacking(entity, self.courier.ledger.ids(linked)).isEmpty():
+                return self.stage(entity)
+        return self.staged(entity)
+
+    def refresh_all(self) -> None:
+        """Bring the staging tables of all entities up to date, side by side where they can be."""
+        self.courier.recover()
+        chains = (("customer", "order"), ("gift_card",), ("product",))
+        concurrently(self.shop.spark, lambda chain: [self.refresh(each) for each in chain], chains)
+
+    def waiting(self, entity: str) -> DataFrame:
+        """``(record_key, linked_key)`` of the records that would lose a link if they were sent now.
+
+        A record is created once, so a card waits for its owner and an order for its cards: until it
+        is staged with their ids, or the target has refused them. Only a delivery that was begun
+        from this workspace is waited for.
+        """
+        if not (linked := ENTITIES[entity].links_to):
+            return empty_table(self.shop.spark, staging.MISSING_LINKS)
+        awaited = self.courier.ledger.ids(linked).select("record_key")
+        if self.courier.has_begun(linked):
+            kind = ENTITIES[linked]
+            due = kind.sendable(self.staged(linked))[kind.root].selectExpr(f"{kind.key} record_key")
+            replies = self.courier.replies.read().where(F.col("entity") == linked)
+            refused = answers(refusals(replies)).select("record_key")
+            awaited = awaited.union(due.join(refused, "record_key", "left_anti"))
+        return self._lacking(entity, awaited)
+
+    def documents(self, entity: str, tables: Tables | None = None) -> DataFrame:
+        """The documents of the entity's sendable records, or of those in the given tables."""
+        kind = ENTITIES[entity]
+        tables = tables or kind.sendable(self.staged(entity))
+        kind.refuse_oversized(tables, self.settings)
         match entity:
             case "customer":
                 return documents.customer_documents(tables)
@@ -102,17 +142,22 @@ class Migration:
             case _:
                 return documents.product_documents(tables)
 
+    def pending(self, entity: str, delivered: DataFrame) -> Tables:
+        """The staging tables without the records that are held back, ``delivered`` or waiting."""
+        kind = ENTITIES[entity]
+        skipped = stack(keys.select("record_key") for keys in (delivered, self.waiting(entity)))
+        return kind.without(kind.sendable(self.staged(entity)), skipped)
+
     def requests(self, entity: str, delivered: DataFrame) -> DataFrame:
-        """The requests that create the entity's records, but for the keys already ``delivered``."""
-        return ENTITIES[entity].requests(self.documents(entity, delivered))
+        """The requests that create the entity's ``pending`` records."""
+        return ENTITIES[entity].requests(self.documents(entity, self.pending(entity, delivered)))
 
     def deliver(self, entity: str, transport: Transport, max_waves: int | None = None) -> DataFrame:
-        """Send the entity's undelivered records and their follow-ups; return this run's replies."""
-        if transport.has_effects and not self._durable:
-            raise ValueError("a real delivery needs a workspace in which to keep its ledger")
+        """Send the entity's pending records and their follow-ups; return this run's replies."""
+        self.check_workspace(transport)
         log.info("delivering %s records to %s", entity, transport.target)
         kind = ENTITIES[entity]
-        records = self.staged(entity)[kind.root]
+        records = kind.sendable(self.staged(entity))[kind.root]
         requests = partial(self.requests, entity)
         replies = self.courier.create(entity, requests, transport, kind.repair, max_waves)
         if kind.follow_ups:
@@ -120,6 +165,11 @@ class Migration:
             replies = replies.unionByName(self.courier.follow_up(entity, actions, transport))
         return replies
 
+    def check_workspace(self, transport: Transport) -> None:
+        """Refuse to change a real target without a place in which to remember that."""
+        if transport.has_effects and not self._durable:
+            raise ValueError("a real delivery needs a workspace in which to keep its ledger")
+
     def run(
         self,
         entities: Collection[str] = tuple(ENTITIES),
@@ -129,7 +179,8 @@ class Migration:
         """Stage and deliver the entities, in the order of migration whatever order they come in.
 
         An entity that fails is not delivered, and those that need it are skipped. The others still
-        run, and all failures are raised together at the end.
+        run, and all failures are raised together at the end. Only extracts with wrong columns
+        stop the run at once.
         """
         mode = Mode(mode)
         if unknown := set(entities) - set(ENTITIES):
@@ -145,6 +196,8 @@ class Migration:
                     self.stage(entity)
                 if mode != Mode.STAGE:
                     self.deliver(entity, transport)
+            except SchemaMismatch:
+                raise
             except Exception as error:
                 log.exception("%s records were not migrated", entity)
                 failures[entity] = error
@@ -194,6 +247,15 @@ class Migration:
             tables += [staged[name].withColumn("entity", F.lit(entity)) for name in names]
         return stack(tables)
 
+    @cached_property
+    def _stamp(self) -> str:
+        return hashlib.sha256(repr((self.shop.stamp, self.settings)).encode()).hexdigest()[:32]
+
+    def _lacking(self, entity: str, linked: DataFrame) -> DataFrame:
+        """The entity's missing links that lead to one of these ``record_key`` values."""
+        keys = linked.selectExpr("record_key AS linked_key")
+        return salted_join(self.staged(entity)["missing_links"], keys, "linked_key", "left_semi")
+
     def _build_tables(self, entity: str) -> Tables:
         shop, settings, ledger = self.shop, self.settings, self.courier.ledger
         customers = self.snapshots["customer"]
@@ -205,7 +267,7 @@ class Migration:
                 return staging.gift_card_tables(shop, settings, ledger.ids("customer"))
             case "order":
                 addresses = (
-                    self.staged("customer")["addresses"]
+                    self.refresh("customer")["addresses"]
                     if customers.exists()
                     else staging.cleaned_addresses(shop, settings)
                 )

@@ -14,7 +14,7 @@ from cartferry.functions.text import joined_in_order
 from cartferry.operators.keyed import stack
 from cartferry.operators.replies import CREATE_STEP
 from cartferry.plans.entities import ENTITIES
-from cartferry.plans.migration import Migration, Mode
+from cartferry.plans.migration import Migration
 from cartferry.settings import DEFAULTS, Settings
 from cartferry.sources.scratch import short_lived
 from cartferry.sources.tables import Versions, concurrently
@@ -93,7 +93,7 @@ def push_orders(
 ) -> DataFrame:
     """Send the undelivered orders, retrying each refused one once, then close and cancel."""
     migration = Migration.continuing(spark, source_dir, workspace, settings)
-    migration.stage("customer")
+    migration.refresh("customer")
     return _push(migration, "order", transport, "name string").selectExpr(
         "record_key AS name", "attempts", "errors_logged", "delivered", "follow_ups", "target_id"
     )
@@ -110,32 +110,33 @@ def export_requests(
     Each entity gets a folder whose files, taken by name, hold its requests in sending order.
     """
     migration = Migration.continuing(spark, source_dir, workspace, settings)
-    migration.run(mode=Mode.STAGE)
+    migration.refresh_all()
     exports = Versions(spark, f"{migration.workspace}/export")
     folder = exports.start()
 
     @short_lived()
     def export(entity: str) -> DataFrame:
-        kind, delivered = ENTITIES[entity], migration.courier.ledger.ids(entity)
-        ranks = kind.send_ranks(kind.sendable(migration.staged(entity), delivered))
-        ranked = migration.requests(entity, delivered).join(ranks, "record_key")
+        kind = ENTITIES[entity]
+        pending = migration.pending(entity, migration.courier.ledger.ids(entity))
+        requests = kind.requests(migration.documents(entity, pending))
+        ranked = requests.join(kind.send_ranks(pending), "record_key")
         lines = ranked.select("entity", "record_key", "send_rank", "method", "endpoint", "body")
         lines.orderBy("send_rank").write.json(f"{folder}/{entity}")
         return spark.read.json(f"{folder}/{entity}", EXPORT_SCHEMA, mode="FAILFAST")
 
     written = concurrently(spark, export, ENTITIES)
-    exports.commit(folder, replaces=True)
+    exports.commit(folder)
     return stack(written)
 
 
 def _push(
     migration: Migration, entity: str, transport: Transport | None, members: str
 ) -> DataFrame:
-    """Stage and deliver, then read back one row per record that this run sent.
+    """Stage if need be and deliver, then read back one row per record that this run sent.
 
     Column ``document`` holds the given ``members`` of the document that was sent last.
     """
-    migration.stage(entity)
+    migration.refresh(entity)
     replies = migration.deliver(entity, transport or DryRun())
     logged = migration.courier.error_log.read().select("reply_id", "failure")
     creating = F.col("step") == CREATE_STEP

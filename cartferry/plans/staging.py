@@ -1,7 +1,8 @@
 """The staging tables: each entity in the target's shape, as flat tables that can be inspected.
 
 ``quarantine`` holds source records that could not be staged, and ``held_back`` staged records that
-must not be sent. Neither stops the others.
+must not be sent. Neither stops the others. ``missing_links`` says which ids of earlier entities a
+record was staged without.
 """
 
 from __future__ import annotations
@@ -18,7 +19,9 @@ from cartferry.operators import (
     orders,
     payments,
     products,
+    sizing,
 )
+from cartferry.operators.keyed import stack
 from cartferry.operators.skew import salted_join
 from cartferry.settings import Settings
 from cartferry.sources.extracts import Shop
@@ -28,14 +31,15 @@ from cartferry.sources.tables import Tables
 MONEY = "decimal(10,2)"
 ADDRESS = ", ".join(f"{name} string" for name in addresses.ADDRESS_FIELDS)
 SET_ASIDE = "source_id bigint, record_key string, reason string"
+MISSING_LINKS = "record_key string, linked_key string"
 
 CUSTOMER_SCHEMAS = {
     "customers": """
         email string, source_id bigint, first_name string, last_name string,
         accepts_marketing int, tax_exempt int, tags string, note string""",
     "addresses": f"""
-        email string, origin string, order_id bigint, source_id bigint, is_default int,
-        {ADDRESS}, clean_phone string""",
+        email string, origin string, source_id bigint, is_default int, {ADDRESS},
+        clean_phone string""",
     "metafields": """
         email string, key string, description string, namespace string, value string,
         value_type string""",
@@ -64,6 +68,7 @@ GIFT_CARD_SCHEMAS = {
         expires_on date, user_id bigint, disabled_at timestamp_ntz, note string""",
     "quarantine": SET_ASIDE,
     "held_back": SET_ASIDE,
+    "missing_links": MISSING_LINKS,
 }
 
 ORDER_SCHEMAS = {
@@ -93,6 +98,7 @@ ORDER_SCHEMAS = {
         inferred boolean""",
     "shipping_lines": f"order_id bigint, code string, price {MONEY}, source string, title string",
     "held_back": SET_ASIDE,
+    "missing_links": MISSING_LINKS,
 }
 
 
@@ -160,8 +166,11 @@ def gift_card_tables(shop: Shop, settings: Settings, customer_ids: DataFrame) ->
     candidates = materialize(gift_cards.card_candidates(shop.vouchers, settings))
     staged = candidates.where("problem IS NULL").drop("problem")
     clashes = gift_cards.padding_clashes(staged).withColumn("problem", F.lit("padded_code_taken"))
+    cards = gift_cards.with_owner_ids(staged, customer_ids)
+    ownerless = cards.where("user_id IS NULL AND email IS NOT NULL")
     return {
-        "gift_cards": gift_cards.with_owner_ids(staged, customer_ids),
+        "gift_cards": cards,
+        "missing_links": ownerless.selectExpr("code AS record_key", "email AS linked_key"),
         "quarantine": _set_aside(candidates, "code").distinct(),
         "held_back": _set_aside(clashes, "code"),
     }
@@ -174,10 +183,11 @@ def order_tables(
     source = materialize(orders.migrating_orders(shop.orders, customer_addresses))
     transactions = reused(payments.all_transactions(shop.payments, shop.vouchers, card_ids, source))
     labels = products.current_labels(shop.catalog, shop.attributes, settings)
+    progress = reused(fulfillments.order_progress(shop.activity))
     headers = (
         orders.order_headers(source, settings, "phone", *orders.schedule_dates())
         .transform(orders.with_comments, shop.activity)
-        .transform(fulfillments.with_progress, shop.activity)
+        .join(progress, "order_id", "left")
         .transform(fulfillments.with_fulfillment_status, shop.items, settings)
         .transform(payments.with_payment_summary, transactions)
         .transform(payments.with_financial_status)
@@ -186,16 +196,34 @@ def order_tables(
     return {
         "orders": headers,
         "addresses": orders.address_slots(source, customer_addresses),
-        "line_items": order_lines.line_items(shop.items, source, labels, shop.activity, settings),
+        "line_items": order_lines.line_items(shop.items, source, labels, progress, settings),
         "transactions": payments.sendable_transactions(transactions, source),
         "tax_lines": orders.tax_lines(source, settings),
         "discounts": orders.discounts(source),
         "fulfillments": fulfillments.fulfillments(shop.activity, source, settings),
         "shipping_lines": orders.shipping_lines(source, settings),
         "held_back": _ambiguous_orders(source),
+        "missing_links": payments.unlinked_cards(shop.vouchers, card_ids),
     }
 
 
+def order_sizes(shop: Shop, settings: Settings) -> DataFrame:
+    """The ``sizing.order_sizes`` of all source orders, found without joining their comments."""
+    labels = products.current_labels(shop.catalog, shop.attributes, settings)
+    progress = fulfillments.order_progress(shop.activity)
+    lines = order_lines.line_items(shop.items, shop.orders, labels, progress, settings)
+    return sizing.order_sizes(
+        {
+            "orders": orders.order_headers(shop.orders, settings),
+            "comments": orders.comment_rows(shop.activity),
+            "line_items": lines,
+            "transactions": payments.payment_transactions(shop.payments),
+            "tax_lines": orders.tax_lines(shop.orders, settings),
+            "fulfillments": fulfillments.fulfillments(shop.activity, shop.orders, settings),
+        }
+    )
+
+
 def _buyers(shop: Shop, settings: Settings) -> DataFrame:
     return reused(customers.buyers(shop.orders, shop.lookups, settings))
 
@@ -207,14 +235,14 @@ def _set_aside(screened: DataFrame, key: str) -> DataFrame:
 
 
 def _ambiguous_orders(source: DataFrame) -> DataFrame:
-    """The orders that share their number or their id with another, and would be mixed up."""
-    claims = source.selectExpr(
-        "entity_id AS source_id",
-        "increment_id AS record_key",
-        "stack(2, 'repeated_name', increment_id, 'repeated_id', string(entity_id))"
-        " AS (reason, claim)",
-    )
-    contested = claims.groupBy("reason", "claim").count().where("count > 1")
-    return salted_join(claims, contested, ["reason", "claim"]).select(
-        "source_id", "record_key", "reason"
+    """The later holders of a repeated number, and all whose child rows a shared id would mix."""
+    ids = orders.order_numbers(source).groupBy("order_id")
+    shared = ids.agg(F.min("name").alias("name"), F.count("*").alias("holders"))
+    contested = {
+        "repeated_name": orders.later_namesakes(source),
+        "repeated_id": shared.where("holders > 1"),
+    }
+    return stack(
+        rows.selectExpr("order_id AS source_id", "name AS record_key", f"'{reason}' AS reason")
+        for reason, rows in contested.items()
     )

@@ -81,6 +81,8 @@ class Settings:
     run_date: date = date(2025, 1, 15)
     store_id: int = 0
     attribute_ids: Mapping[str, int] = field(default_factory=ATTRIBUTE_IDS.copy)
+    # A document is built in one task. A record estimated to be larger stops the job beforehand.
+    max_document_bytes: int = 512 << 20
 
     # Customers
     excluded_group: str = "Internal: Inventory"

@@ -1,7 +1,8 @@
 """Stored Parquet tables that a failed write cannot damage.
 
-Every write goes to a new numbered folder and counts only once a marker file has been put there.
-So readers never see half-written output, and a job may replace a table that it is reading.
+Every write goes to a new numbered folder. A replacement counts once a marker file has been put
+there, and an appended batch once it has been given its name. So neither readers nor streams see
+half-written output, and a job may replace a table that it is reading.
 Nothing here deletes: ``obsolete`` names the folders that a retention policy may expire.
 Each table takes one writer at a time.
 """
@@ -21,7 +22,7 @@ from cartferry.sources.files import Folder
 
 Tables = dict[str, DataFrame]
 
-STARTED, APPENDED, REPLACED = "_STARTED", "_APPENDED", "_REPLACED"
+STARTED, REPLACED, APPENDED = "_STARTED", "_REPLACED", "appended.parquet"
 
 
 class MissingTable(LookupError):
@@ -69,22 +70,29 @@ class Versions:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = Folder(spark, path)
         self.path = self._folder.path
+        self._claimed = 0
 
     def start(self) -> str:
-        """Claim the next folder and return its path."""
-        number = max((int(_name(folder)) for folder in self.marked(STARTED)), default=0) + 1
-        folder = f"{self.path}/{number:08d}"
+        """Claim the next folder and return its path. Successive claims list nothing."""
+        if not self._claimed or self._folder.find(f"{self._claimed + 1:08d}"):
+            self._claimed = max(map(int, self._folder.find("[0-9]*")), default=0)
+        self._claimed += 1
+        folder = f"{self.path}/{self._claimed:08d}"
         self.mark(folder, STARTED)
         return folder
 
-    def commit(self, folder: str, *, replaces: bool) -> None:
-        """Make a written folder count, beside the earlier ones or instead of them."""
-        self.mark(folder, REPLACED if replaces else APPENDED)
+    def commit(self, folder: str) -> None:
+        """Make a written folder count instead of all earlier ones."""
+        self.mark(folder, REPLACED)
 
-    def current(self) -> list[str]:
-        """The newest replacement and everything appended since, oldest first."""
+    def base_and_appended(self) -> tuple[str, list[str]]:
+        """The newest replacement, or '', and everything appended since, oldest first."""
         base = max(self.marked(REPLACED), default="")
-        later = [folder for folder in self.marked(APPENDED) if folder > base]
+        return base, [folder for folder in self.marked(APPENDED) if folder > base]
+
+    def current(self) -> list[str]:
+        """The folders that count, oldest first."""
+        base, later = self.base_and_appended()
         return [base, *later] if base else later
 
     def obsolete(self) -> list[str]:
@@ -141,16 +149,28 @@ class Snapshot:
         """Write all tables, as concurrent Spark jobs, and return them as read back."""
         return self.rebuild(lambda: tables)
 
-    def rebuild(self, build: Callable[[], Mapping[str, DataFrame]]) -> Tables:
-        """Like ``replace``, but a failure while the tables are built counts as a failed write."""
+    def is_built_from(self, stamp: str) -> bool:
+        """Whether the latest write has finished, and was given this stamp."""
+        stamped = self.versions.marked(f"_FROM-{stamp}")
+        if not stamped or self.versions.last_write_failed():
+            return False
+        return self.location() in stamped
+
+    def rebuild(self, build: Callable[[], Mapping[str, DataFrame]], stamp: str = "") -> Tables:
+        """Like ``replace``, but a failure while the tables are built counts as a failed write.
+
+        ``stamp`` names what the tables are built from.
+        """
         folder = self.versions.start()
+        if stamp:
+            self.versions.mark(folder, f"_FROM-{stamp}")
         tables = build()
 
         def write(name: str) -> None:
             conform(tables[name], self.schemas[name]).write.parquet(table_path(folder, name))
 
         concurrently(self.spark, write, self.schemas)
-        self.versions.commit(folder, replaces=True)
+        self.versions.commit(folder)
         return self.read()
 
 
@@ -162,32 +182,39 @@ class Journal:
         self.schema = schema
         self.versions = Versions(spark, path)
 
-    def read(self, folders: list[str] | None = None) -> DataFrame:
-        """All rows committed so far, or those of the given folders; none before the first write."""
-        folders = self.versions.current() if folders is None else folders
-        if not folders:
+    def read(self, appended: list[str] | None = None) -> DataFrame:
+        """All rows committed so far, or the batches appended in the given folders."""
+        paths = []
+        if appended is None:
+            base, appended = self.versions.base_and_appended()
+            paths = [table_path(base, "rows")] if base else []
+        paths += [f"{folder}/{APPENDED}" for folder in appended]
+        if not paths:
             return empty_table(self.spark, self.schema)
-        paths = [table_path(folder, "rows") for folder in folders]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def stream(self) -> DataFrame:
-        """The rows of a journal that is only appended to, as a stream."""
-        files = table_path(f"{self.versions.path}/*", "rows")
-        return self.spark.readStream.schema(self.schema).parquet(files)
+        """The appended batches as a stream, each once it is committed."""
+        batches = f"{self.versions.path}/*/{APPENDED}"
+        return self.spark.readStream.schema(self.schema).parquet(batches)
 
     def append(self, rows: DataFrame) -> str:
         """Add a batch, evaluating it in exactly one action, and return its folder."""
-        return self._write(rows, replaces=False)
+        folder = self.versions.start()
+        Folder(self.spark, folder).publish(APPENDED, conform(rows, self.schema).write.parquet)
+        return folder
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Put the rows in place of all earlier batches, and return them as read back."""
-        return self.read([self._write(rows, replaces=True)])
-
-    def _write(self, rows: DataFrame, *, replaces: bool) -> str:
         folder = self.versions.start()
         conform(rows, self.schema).write.parquet(table_path(folder, "rows"))
-        self.versions.commit(folder, replaces=replaces)
-        return folder
+        self.versions.commit(folder)
+        return self.read()
+
+    def compact(self, most_batches: int) -> None:
+        """Merge the batches into one table, if there are more than so many."""
+        if len(self.versions.current()) > most_batches:
+            self.replace(self.read())
 
 
 def _name(folder: str) -> str:

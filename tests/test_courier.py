@@ -12,6 +12,7 @@ from cartferry.delivery.courier import Courier, TargetDown, WrongTarget
 from cartferry.delivery.sender import send
 from cartferry.delivery.transport import Reply
 from cartferry.plans.entities import CUSTOMER
+from cartferry.sources.files import Folder
 from tests.support import recording, rows_of
 
 KEYS = list("abcdef")
@@ -61,7 +62,8 @@ def test_replies_stored_but_not_yet_booked_are_not_sent_again(
     with pytest.raises(ZeroDivisionError):
         courier.create("customer", requests, transport)
 
-    restart().create("customer", requests, transport)
+    with pytest.raises(TargetDown):
+        restart().create("customer", requests, transport)
     assert [request.record_key for request in sent()] == [*KEYS, "f"]
     assert restart().ledger.journal.read().count() == 5
     assert rows_of(restart().error_log.read(), "sent_key") == [("f",), ("f",)]
@@ -81,11 +83,66 @@ def test_a_transport_error_is_logged_without_its_text(restart, requests, tmp_pat
         restart().create("customer", requests, DryRun())
 
 
-def test_delivery_stops_when_a_whole_wave_goes_unanswered(restart, requests, tmp_path):
-    transport, sent = recording(tmp_path / "calls", lambda _: Reply(502, "<html>"), waves_of=2)
+@pytest.mark.parametrize(
+    ("waves_of", "down_from", "calls"),
+    [(2, "a", 2), (2, "e", 6), (100, "a", 6), (None, "a", 6)],
+    ids=["first wave", "last wave", "only wave", "no waves"],
+)
+def test_delivery_stops_when_a_whole_wave_goes_unanswered(
+    restart, requests, tmp_path, waves_of, down_from, calls
+):
+    def answer(request):
+        is_down = request.record_key >= down_from
+        return Reply(502, "<html>") if is_down else DryRun(validate=False)(request)
+
+    transport, sent = recording(tmp_path / "calls", answer, waves_of)
     with pytest.raises(TargetDown):
         restart().create("customer", requests, transport)
-    assert len(sent()) == restart().error_log.read().count() == 2
+    assert restart().ledger.read().count() == KEYS.index(down_from)
+    assert len(sent()) == KEYS.index(down_from) + restart().error_log.read().count() == calls
+
+
+def test_an_outage_during_the_retries_stops_the_delivery_too(restart, requests, tmp_path):
+    def answer(request):
+        return Reply(422 if request.attempt == 1 else 503, '{"errors":"no"}')
+
+    def repair(replies):
+        return replies.withColumn("retry_body", replies.request_body)
+
+    with pytest.raises(TargetDown):
+        restart().create("customer", requests, recording(tmp_path / "calls", answer)[0], repair)
+
+
+def test_more_waves_take_no_more_listings_or_ledger_batches(spark, requests, tmp_path, monkeypatch):
+    patterns, find = [], Folder.find
+    monkeypatch.setattr(Folder, "find", lambda at, glob: patterns.append(glob) or find(at, glob))
+    listings = []
+    for waves_of in (3, 1):
+        courier = Courier(spark, str(tmp_path / f"books{waves_of}"))
+        transport, _ = recording(tmp_path / "calls", DryRun(validate=False), waves_of)
+        patterns.clear()
+        courier.create("customer", requests, transport)
+        listings.append(sum("*" in pattern for pattern in patterns))
+        assert len(courier.replies.versions.current()) == len(KEYS) // waves_of
+        assert len(courier.ledger.journal.versions.current()) == 1
+    assert listings[0] == listings[1]
+
+
+def test_a_failed_step_holds_back_the_later_ones_of_its_record(restart, requests, tmp_path):
+    def actions(ids):
+        steps = ids.where("record_key < 'c'").selectExpr("*", "explode(array(1, 2)) AS step")
+        return steps.selectExpr(
+            "*", "'customer' entity", "concat(record_key, step) endpoint", "string(NULL) reason"
+        )
+
+    def answer(request):
+        return Reply(422, '{"errors":"no"}') if request.endpoint == "a1" else Reply(200, "{}")
+
+    healthy, sent = recording(tmp_path / "calls", DryRun(validate=False))
+    restart().create("customer", requests, healthy)
+    restart().follow_up("customer", actions, recording(tmp_path / "calls", answer)[0])
+    restart().follow_up("customer", actions, healthy)
+    assert [call.endpoint for call in sent() if call.step] == ["a1", "b1", "b2", "a1", "a2"]
 
 
 def test_real_sending_refuses_speculation():

@@ -5,14 +5,19 @@ from __future__ import annotations
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from cartferry import DryRun, Migration, Mode, Shop
+from cartferry.delivery.courier import TargetDown
+from cartferry.delivery.transport import Reply
 from cartferry.plans.audits import migration_progress
+from cartferry.plans.customers import prime_customers
 from cartferry.plans.replies import reject_reasons
+from cartferry.sources.extracts import SchemaMismatch
 from cartferry.sources.tables import MissingTable
 from cartferry.streaming.replies import TargetIds
-from tests.support import recording, rows_of
+from tests.support import arrow_table, recording, rows_of
 from tests.tiny_shop import ANN, BOB, CY, tiny_tables
 
 
@@ -83,9 +88,10 @@ def test_clashing_cards_are_set_aside_and_a_missed_follow_up_is_made_up(
             raise TimeoutError
         return DryRun()(request)
 
-    for answer in (only_creating, DryRun()):
-        transport, sent = recording(tmp_path / "calls", answer)
-        migration.deliver("gift_card", transport)
+    with pytest.raises(TargetDown):
+        migration.deliver("gift_card", recording(tmp_path / "calls", only_creating)[0])
+    transport, sent = recording(tmp_path / "calls", DryRun())
+    migration.deliver("gift_card", transport)
     calls = [(call.record_key, call.step) for call in sent()]
     assert calls == [("DEAD-CARD", 0), ("DEAD-CARD", 1), ("DEAD-CARD", 1)]
 
@@ -106,16 +112,70 @@ def test_reports_and_live_views_follow_a_first_delivery(spark, shop_with, worksp
     assert rows_of(view.read(), "record_key", "failures") == [("GOOD-CARD", 0), ("OVERDRAWN", 1)]
 
 
-def test_orders_that_share_a_number_are_held_back(spark, shop_with):
+def test_of_orders_that_share_a_number_only_the_first_is_sent(spark, shop_with, frame):
     tables = tiny_tables()
     tables["shop_orders"].append(tables["shop_orders"][1] | {"entity_id": 4})
     migration = Migration(Shop(spark, shop_with(**tables)))
     migration.run(["customer", "order"], Mode.STAGE)
-    assert rows_of(migration.staged("order")["held_back"]) == [
-        (2, "N2", "repeated_name"),
-        (4, "N2", "repeated_name"),
+    assert rows_of(migration.staged("order")["held_back"]) == [(4, "N2", "repeated_name")]
+    assert rows_of(migration.documents("order"), "record_key", "order_id") == [("N1", 1), ("N2", 2)]
+
+    pending = migration.pending("order", frame("record_key string", [{"record_key": "N1"}]))
+    for name in ("orders", "addresses", "line_items", "fulfillments", "shipping_lines"):
+        assert set(rows_of(pending[name], "order_id")) == {(2,)}, name
+    assert pending["transactions"].isEmpty()
+
+
+def test_an_order_waits_while_its_card_is_unanswered(spark, shop_with, workspace, tmp_path):
+    def answer(request):
+        return Reply(502, "<html>") if request.record_key == "ABC" else DryRun()(request)
+
+    tables = tiny_tables()
+    spent = [{"action_code": code, "amount": "5", "order_increment_id": "N2"} for code in (1, 5)]
+    tables["gift_vouchers"].append(card(2, "OVERDRAWN", balance="-1", history=spent))
+    migration = Migration(Shop(spark, shop_with(**tables)), workspace)
+    migration.stage("customer")
+    flaky, sent = recording(tmp_path / "first", answer)
+    migration.run(["gift_card", "order"], transport=flaky)
+    assert {call.record_key for call in sent() if call.entity == "order"} == {"N2"}
+    assert rows_of(migration.waiting("order"), "record_key", "linked_key") == [("N1", "ABC")]
+
+    healthy, sent = recording(tmp_path / "second", DryRun())
+    migration.deliver("gift_card", healthy)
+    assert not migration.waiting("order").isEmpty(), "it is still staged without the card"
+    migration.refresh("order")
+    migration.deliver("order", healthy)
+    sale, _ = json.loads(sent()[-1].body)["order"]["transactions"]
+    assert (sent()[-1].record_key, sale["gateway"], sale["amount"]) == ("N1", "gift_card", "10.00")
+
+
+def test_orders_of_a_later_extract_never_get_stale_addresses(spark, shop_with, workspace):
+    tables = tiny_tables()
+    earlier = Migration(Shop(spark, shop_with(**tables)), workspace)
+    for _ in range(2):
+        earlier.refresh("customer")
+    assert earlier.snapshots["customer"].versions.obsolete() == []
+
+    tables["order_addresses"].append({"entity_id": 9, "city": "Newtown"})
+    new = {"entity_id": 77, "increment_id": "N77", "shipping_address_id": 9}
+    tables["shop_orders"].append(tables["shop_orders"][0] | new)
+    staged = Migration(Shop(spark, shop_with(**tables)), workspace).stage("order")
+    assert rows_of(staged["addresses"].where("order_id = 77"), "slot", "city") == [
+        ("billing", "o'vel"),
+        ("shipping", "Newtown"),
     ]
-    assert rows_of(migration.documents("order"), "record_key") == [("N1",)]
+
+
+@pytest.mark.parametrize("list_name", ["", "list_name int,"])
+def test_a_missing_or_mistyped_column_cannot_undo_an_opt_out(spark, shop_with, list_name):
+    folder = shop_with(**tiny_tables())
+    assert Shop(spark, folder).email_lists.count() == 1
+    schema = f"email string, {list_name} subscriber_status int, rfm_segment string"
+    pq.write_table(arrow_table(schema, [{"email": ANN}]), f"{folder}/email_lists.parquet")
+    with pytest.raises(SchemaMismatch, match="email_lists.list_name"):
+        prime_customers(spark, folder)
+    with pytest.raises(SchemaMismatch):
+        Migration(Shop(spark, folder)).run(["customer"], Mode.STAGE)
 
 
 def test_an_opt_out_survives_the_loss_of_its_list(spark, shop_with, workspace):

@@ -69,3 +69,11 @@ def test_large_jobs_stay_in_the_jvm_and_broadcast_only_lookups(
     columns = set(re.findall(r"(\w+)#", " ".join(broadcast)))
     assert len(broadcast) == plan.count("BroadcastExchange")
     assert columns <= {"lookup_id", "kind", "code", "default_name"}
+
+
+def test_order_documents_read_their_addresses_once(spark, messy_shop, as_if_large):
+    plan = physical_plan(JOBS["order_documents"](spark, messy_shop))
+    scans = re.findall(r"FileScan parquet \[(.*?)]", plan)
+    assert sum("street#" in columns for columns in scans) == plan.count("Window ") == 1
+    assert not any("invoice_state#" in columns for columns in scans)
+    assert len(scans) <= 25
