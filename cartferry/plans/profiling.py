@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartferry.functions.numbers import money_total
 from cartferry.functions.text import digits
-from cartferry.operators import customers, orders
-from cartferry.operators.keyed import stack, with_child_counts
+from cartferry.operators import customers, orders, sizing
+from cartferry.operators.keyed import with_child_counts
 from cartferry.operators.ranking import with_running_total
+from cartferry.plans import staging
 from cartferry.settings import DEFAULTS, Settings
 from cartferry.sources.extracts import Shop
 from cartferry.sources.scratch import materialize
@@ -18,8 +21,9 @@ from cartferry.sources.scratch import materialize
 HLL_BITS = 14
 # Quantiles are off by at most one part in this many of the rows.
 QUANTILE_ACCURACY = 2_000
-# The frequent-items sketch tracks this many values, so a count is off by under 0.03% of the rows.
-TRACKED_PHONES = 10_000
+# The frequent-items sketch tracks this many times the values that can be frequent, so a count is
+# off by about an eighth of the threshold at most. Spark's sketch tracks a million values at most.
+SKETCH_MARGIN, MOST_TRACKED = 25, 1_000_000
 MERGE_TASKS = 256
 
 TOP_SCORE = 5
@@ -99,30 +103,23 @@ def approx_order_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def heaviest_orders(spark: SparkSession, source_dir: str, top: int = 100) -> DataFrame:
-    """The orders with the most child rows, and their bytes of free text.
+def heaviest_orders(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, top: int = 100
+) -> DataFrame:
+    """The orders with the largest documents, by their estimated bytes.
 
     An order travels as one request, built in one task. This finds the ones that would be too large
-    for that, or for the target, by counting alone.
+    for that, or for the target, by summing alone.
     """
-    shop = Shop(spark, source_dir)
-    designs = "concat_ws('', personalizations.cart_params, personalizations.design_params)"
-    parts = stack(
-        rows.selectExpr(f"{key} AS order_id", f"bigint(octet_length({text})) AS bytes")
-        for rows, key, text in [
-            (shop.items, "order_id", designs),
-            (shop.payments, "parent_id", "''"),
-            (shop.activity, "order_id", "coalesce(comment_text, '')"),
-        ]
-    )
-    return (
-        parts.groupBy("order_id")
-        .agg(F.count("*").alias("child_rows"), F.sum("bytes").alias("text_bytes"))
-        .join(orders.order_numbers(shop.orders), "order_id")
-        .orderBy(F.desc("child_rows"), "order_id")
-        .limit(top)
-        .select("order_id", "name", "child_rows", "text_bytes")
-    )
+    return sizing.heaviest(staging.order_sizes(Shop(spark, source_dir), settings), top)
+
+
+def heaviest_customers(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, top: int = 100
+) -> DataFrame:
+    """The customers with the largest documents, by the estimated bytes of their addresses."""
+    addresses = staging.cleaned_addresses(Shop(spark, source_dir), settings)
+    return sizing.heaviest(sizing.customer_sizes(addresses), top)
 
 
 def frequent_phones(spark: SparkSession, source_dir: str, min_share: float = 0.0025) -> DataFrame:
@@ -131,6 +128,9 @@ def frequent_phones(spark: SparkSession, source_dir: str, min_share: float = 0.0
     One pass with sketches of fixed size, so no phone is ever shuffled. The sketches are merged in
     two steps, as a single task could not take one from each of many thousand input partitions.
     """
+    if not SKETCH_MARGIN / MOST_TRACKED <= min_share <= 1:
+        raise ValueError(f"min_share must be from {SKETCH_MARGIN / MOST_TRACKED} to 1")
+    tracked = min(MOST_TRACKED, math.ceil(SKETCH_MARGIN / min_share))
     typed = Shop(spark, source_dir).addresses.select(
         digits("telephone").alias("digits"), (F.spark_partition_id() % MERGE_TASKS).alias("task")
     )
@@ -138,16 +138,16 @@ def frequent_phones(spark: SparkSession, source_dir: str, min_share: float = 0.0
         typed.where(F.col("digits") != "")
         .groupBy("task")
         .agg(
-            F.expr(f"approx_top_k_accumulate(digits, {TRACKED_PHONES})").alias("sketch"),
+            F.expr(f"approx_top_k_accumulate(digits, {tracked})").alias("sketch"),
             F.count("*").alias("rows"),
         )
     )
     # Combining no sketches at all is an error; with a group, empty tasks never try.
     merged = partial.groupBy(F.lit("all")).agg(
-        F.expr(f"approx_top_k_combine(sketch, {TRACKED_PHONES})").alias("sketch"),
+        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("rows").alias("total_rows"),
     )
-    top = f"approx_top_k_estimate(sketch, {min(TRACKED_PHONES, int(2 / min_share))})"
+    top = f"approx_top_k_estimate(sketch, {int(2 / min_share)})"
     return merged.selectExpr(f"inline({top}) AS (digits, row_estimate)", "total_rows").where(
         F.col("row_estimate") >= F.col("total_rows") * min_share
     )

@@ -10,9 +10,10 @@ from statistics import mean
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cartferry.models import predictions
-from cartferry.models.classifier import SCORE_SCHEMA
+from cartferry.models.classifier import SCORE_SCHEMA, classify
 from cartferry.plans import profiling
 from cartferry.sources.tables import Journal
 from tests.support import rows_of, sample_shop
@@ -139,3 +140,20 @@ def test_without_train_rows_there_is_no_label_but_still_a_risk(spark, shop_with)
     buyer = ("", "unlabelled", None)
     assert rows_of(predictions.predict_customer_segment(spark, shop)) == [(*buyer, None)]
     assert rows_of(predictions.predict_phone_rejection(spark, shop)) == [(*buyer, 0)]
+
+
+def test_a_tiny_share_is_honoured_or_refused(spark, shop_with):
+    folder = shop_with(order_addresses=[{"telephone": str(number)} for number in range(15_000)])
+    assert profiling.frequent_phones(spark, folder, min_share=0.00005).count() == 15_000
+    with pytest.raises(ValueError, match="min_share"):
+        profiling.frequent_phones(spark, folder, min_share=1e-9)
+
+
+def test_the_rarest_of_many_labels_is_learned_and_countless_labels_are_refused(spark):
+    rows = spark.range(2012).selectExpr("id div 20 AS segment", "'train' AS split")
+    features = {"is_last": F.col("segment") == 100}
+    learned = classify(rows, "segment", features, depth=5, min_leaf=8).where("segment = 100")
+    assert rows_of(learned, "predicted") == [(100,)] * 12
+    countless = spark.range(10_001).selectExpr("id AS segment", "'train' AS split")
+    with pytest.raises(ValueError, match="too many"):
+        classify(countless, "segment", features, depth=5, min_leaf=8)
