@@ -5,16 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartferry.operators.replies import CREATE_STEP, RECORD, creation_replies, with_outcome
+from cartferry.operators.keyed import stack
+from cartferry.operators.replies import (
+    CREATE_STEP,
+    RECORD,
+    THROTTLED,
+    creation_replies,
+    with_outcome,
+)
 from cartferry.sources.extracts import Shop
-from cartferry.sources.scratch import output_path
-from cartferry.sources.tables import Journal, parse_schema
+from cartferry.sources.scratch import materialize, output_path, short_lived
+from cartferry.sources.tables import Journal, concurrently, parse_schema
 from cartferry.streaming.view import LiveView
 
-THROTTLED = 429
 OUTCOME_WINDOW = "10 minutes"
 RETRY_MINUTES = 10
 RUN_GAP_MINUTES = 30
+SLOTS_PER_DAY = 24 * 60 // RETRY_MINUTES
 
 
 class TargetIds(LiveView):
@@ -79,7 +86,7 @@ class ReplyOutcomes(LiveView):
 class RetryPairs(LiveView):
     """Each refused first attempt with the retry that followed within ten minutes, if any.
 
-    Refusals and retries are stored, and each batch pairs anew the ten-minute slots that it
+    Refusals and retries are stored by day, and each batch pairs anew the ten-minute slots that it
     touches. A stream-stream join would match every refusal of a record with every retry, and
     could report a missing retry only by dropping late rows.
     """
@@ -95,9 +102,9 @@ class RetryPairs(LiveView):
         entity string, record_key string, slot bigint, reply_id bigint, attempt int,
         received_at timestamp_ntz, accepted boolean"""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path)
-        self.attempts = Journal(spark, f"{path}/attempts", self._ATTEMPTS)
+    def attempts(self, day: int) -> Journal:
+        """The stored refusals and retries of one day."""
+        return Journal(self.spark, f"{self.path}/attempts/{day}", self._ATTEMPTS)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         """Refusals under their own slot; retries also under the slot before, which they reach."""
@@ -111,15 +118,21 @@ class RetryPairs(LiveView):
             .select(*parse_schema(self._ATTEMPTS).names)
         )
 
+    @short_lived()
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Pair the touched slots, reading only the stored attempts of the batch's time span."""
-        arrived = self.attempts.read([self.attempts.append(batch.distinct())])
-        first, last = arrived.agg(F.min("slot"), F.max("slot")).first()
-        if first is None:
-            return
-        touched = arrived.select(*RECORD, "slot").distinct()
-        nearby = self.attempts.read().where(F.col("slot").between(first, last))
-        self.table.upsert(_pair(nearby.join(touched, touched.columns).distinct()), batch_id)
+        """Pair the touched slots. Only their days are opened, however late a reply is."""
+        arrived = materialize(batch.distinct().selectExpr("*", f"slot div {SLOTS_PER_DAY} AS day"))
+
+        def file_day(day: int) -> DataFrame:
+            attempts = self.attempts(day)
+            attempts.append(arrived.where(F.col("day") == day))
+            attempts.compact(self.table.compact_after)
+            return attempts.read()
+
+        if days := [day for (day,) in arrived.select("day").distinct().collect()]:
+            stored = stack(concurrently(self.spark, file_day, days))
+            touched = arrived.select(*RECORD, "slot").distinct()
+            self.table.upsert(_pair(stored.join(touched, touched.columns).distinct()), batch_id)
 
 
 class PushRuns(LiveView):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import ClassVar
@@ -10,12 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cartferry.functions.json import to_text
 from cartferry.operators.keyed import latest_per_key
 from cartferry.sources.extracts import SOURCE_SCHEMAS
 from cartferry.sources.files import Folder
+from cartferry.sources.scratch import materialize, short_lived
 from cartferry.sources.tables import Journal
 
 
+class HistoryChanged(ValueError):
+    """An extract contradicts the rows that a view has already counted."""
+
+
 class UpsertTable:
     """A keyed table to which a micro-batch writes only the rows that it changed.
 
@@ -101,18 +108,40 @@ class LiveView(ABC):
             .start()
         )
 
+    @short_lived()
     def backfill(self, history: DataFrame, slices: int = 3) -> DataFrame:
         """Stream past rows through the inbox, so that live files can follow; return the view.
 
-        The rows go in slices. The stream stops after each and restarts from its checkpoint, so an
-        interrupted backfill repeats one slice at most and a finished one is not repeated at all.
+        Only rows that the inbox lacks are taken in, so a later extract adds just what is new. They
+        go in slices, and the stream stops after each and restarts from its checkpoint, so an
+        interrupted backfill repeats one slice at most. A row that was taken in with other values
+        cannot be taken back out, and raises ``HistoryChanged``.
         """
         inbox = Folder(self.spark, self.inbox)
         history = history.select(*self.reads)
+        if inbox.find("[^_.]*"):
+            history = self._unseen(history)
+            if history.isEmpty():
+                self.start().awaitTermination()
+                return self.read()
         slice_of_row = F.pmod(F.xxhash64(self.reads[0]), F.lit(slices))
         for number in range(slices):
-            name = f"backfill-{number + 1}-of-{slices}"
-            if not inbox.find(name):
-                inbox.publish(name, history.where(slice_of_row == number).write.parquet)
+            rows = history.where(slice_of_row == number)
+            inbox.publish(f"backfill-{uuid.uuid4().hex}", rows.write.parquet)
             self.start().awaitTermination()
         return self.read()
+
+    def _unseen(self, history: DataFrame) -> DataFrame:
+        """The rows whose id is not in the inbox; all others must be there as they are."""
+        row_id, content = self.reads[0], F.xxhash64(to_text(F.struct(*self.reads)), *self.reads)
+        reader = self.spark.read.schema(SOURCE_SCHEMAS[self.source])
+        arrived = reader.parquet(self.inbox, recursiveFileLookup=True)
+        seen = arrived.groupBy(row_id).agg(F.min(content).alias("_seen"))
+        differing = history.join(seen, row_id, "left").where(~content.eqNullSafe(F.col("_seen")))
+        differing = materialize(differing)
+        if changed := differing.where(F.col("_seen").isNotNull()).first():
+            raise HistoryChanged(
+                f"{self.source} row {changed[row_id]} has changed since the view in {self.path}"
+                " took it in; build the view anew in another folder"
+            )
+        return differing.drop("_seen")

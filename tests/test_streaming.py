@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from cartferry import Shop
 from cartferry.sources.extracts import SOURCE_SCHEMAS
+from cartferry.sources.tables import Journal, table_path
 from cartferry.streaming.replies import PushRuns, ReplyOutcomes, RetryPairs, TargetIds
 from cartferry.streaming.trading import Customers, OrderStatus
-from cartferry.streaming.view import LiveView, UpsertTable
+from cartferry.streaming.view import HistoryChanged, LiveView, UpsertTable
 from tests.support import arrow_table, rows_of
 
 NOON = datetime(2025, 1, 6, 12)
@@ -137,3 +138,37 @@ def test_compaction_keeps_the_latest_rows_and_drops_the_rest(spark, workspace):
         table.upsert(spark.range(batch, 3).selectExpr("id", f"{batch} AS value"), batch)
     assert rows_of(table.read()) == [(0, 0), (1, 1), (2, 2)]
     assert table.journal.read().count() == 3
+
+
+def test_a_later_extract_adds_its_new_rows_and_may_not_change_old_ones(spark, frame, workspace):
+    first, second = ({"activity_id": n, "order_id": n, "kind": "shipment"} for n in (1, 2))
+    view = OrderStatus(spark, workspace)
+    view.backfill(frame("order_activity", [first]), slices=1)
+    grown = view.backfill(frame("order_activity", [first, second]), slices=1)
+    assert rows_of(grown, "order_id", "shipment_count") == [(1, 1), (2, 1)]
+    with pytest.raises(HistoryChanged, match="row 2"):
+        view.backfill(frame("order_activity", [first, second | {"kind": "invoice"}]))
+
+
+def test_an_uncommitted_batch_never_reaches_a_view(spark, frame, workspace, tmp_path):
+    journal = Journal(spark, workspace, SOURCE_SCHEMAS["api_replies"])
+    journal.append(frame("api_replies", [reply(1, 0, new_id=10)]))
+    torn = frame("api_replies", [reply(2, 1, new_id=-1)])
+    torn.write.parquet(table_path(journal.versions.start(), "rows"))
+    with pytest.raises(Exception, match="lost"):
+        journal.append(torn.union(torn.withColumn("entity", F.raise_error("lost").cast("string"))))
+    view = TargetIds(spark, str(tmp_path / "view"))
+    view.start(journal.stream()).awaitTermination()
+    assert rows_of(view.read(), "target_id", "successes") == [(10, 1)]
+
+
+def test_a_late_reply_opens_only_its_own_day_of_attempts(spark, workspace, monkeypatch):
+    day = 24 * 60
+    view = RetryPairs(spark, workspace)
+    view.table.compact_after = 1
+    feed(view, *(reply(number, number * day) for number in range(4)))
+    opened, attempts = [], view.attempts
+    monkeypatch.setattr(view, "attempts", lambda number: opened.append(number) or attempts(number))
+    rows = feed(view, reply(8, 1, new_id=1, attempt=2), reply(9, 3 * day + 1, attempt=2))
+    assert [row[-1] for row in rows] == ["recovered", "no_retry", "no_retry", "failed_again"]
+    assert [len(attempts(number).versions.current()) for number in opened] == [1, 1]
