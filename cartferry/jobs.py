@@ -20,8 +20,10 @@ from cartferry.plans import (
     products,
     profiling,
     push,
+    reconciliation,
     replies,
     snapshots,
+    updates,
 )
 from cartferry.streaming import replies as reply_streams
 from cartferry.streaming import trading
@@ -35,6 +37,8 @@ JOB_MODULES = (
     gift_cards,
     orders,
     push,
+    updates,
+    reconciliation,
     replies,
     cleansing,
     audits,

@@ -88,6 +88,7 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         "email_lists": shop.with_repeats([shop.listing() for _ in range(50)]),
         "shop_lookups": _lookups(),
         "api_replies": shop.with_repeats(shop.replies(400)),
+        "target_records": [shop.exported(number) for number in range(1, 121)],
     }
 
 
@@ -290,6 +291,22 @@ class _Dice(random.Random):
         segments = ["new", "Old", ""]
         return self.row(fixed, email=EMAILS, subscriber_status=[1, 3], rfm_segment=segments)
 
+    def exported(self, number: int) -> dict:
+        keys = {
+            "customer": EMAILS,
+            "order": [f"{mark}{order}" for order in range(1, 40) for mark in ("#N", " #n")],
+            "gift_card": [*CODES, "ABC-0000"],
+            "product": HANDLES,
+        }
+        entity = self.choice(list(keys))
+        return self.row(
+            {"target_id": number, "entity": entity},
+            natural_key=keys[entity],
+            amount=["0.01", "10", "20"],
+            line_count=range(4),
+            voided=[0, 1],
+        )
+
     def replies(self, count: int) -> list[dict]:
         keys = {
             "customer": EMAILS[::2],
