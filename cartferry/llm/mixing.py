@@ -1,9 +1,9 @@
 """Mix sources to target weights by weighted fair queueing (Demers, Keshav and Shenker, 1989).
 
-Each source is a queue of its shuffled documents, repeated once per epoch. A copy's virtual finish
-time is the number of words that its queue has sent by its end, divided by the source's weight. All
-copies are sorted by that time and the sequence is cut at the budget. So every prefix of the mix is
-in proportion too, and the share of a queue that runs dry goes to the others by weight.
+Each source is a queue of its shuffled documents, repeated epoch by epoch until it reaches its
+target. A copy's virtual finish time is the number of words that its queue has sent by its end,
+divided by the source's weight. All copies are sorted by that time and the sequence is cut at the
+budget. So every prefix of the mix is in proportion too, for as long as no queue has run dry.
 
 Both sorts are range sorts over rows without text, so no source ever lies in one task.
 """
@@ -41,7 +41,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = DEFAULT_RECIP
 
     ``weights`` has ``source`` and ``weight``. Sizes are in words. ``target`` is the source's exact
     due, and ``taken`` the words that the mix takes of the document. Documents are taken whole,
-    however long, so a source ends within about a document of its target. ``copies`` lists the
+    however long, so a source ends within one of its documents of its target. ``copies`` lists the
     ``epoch``, ``finish_time`` and ``position`` (the words before it in the mix) of each copy.
 
     The null source is a source like any other. One without a positive, finite weight gets nothing,
@@ -148,12 +148,13 @@ def _schedule(queued: DataFrame, budget: float, recipe: Recipe) -> DataFrame:
     size = F.col("size")
     lot = F.xxhash64(F.lit(recipe.seed), *KEY).alias("lot")
     waiting = queued.where((size > 0) & (F.col("weight") > 0)).select(
-        "queue", lot, "serial", "size", "source_size", "weight"
+        "queue", lot, "serial", "size", "source_size", "weight", "target"
     )
     shuffled = with_running_total(waiting, "sent", size, "queue", ["lot", "serial"])
     sent = F.col("epoch") * F.col("source_size") + F.col("sent")
     copies = settle(
         shuffled.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(recipe.max_epochs - 1))))
+        .where(sent - size < F.col("target"))
         .withColumns({"finish_time": sent / F.col("weight"), "everything": F.lit(0)})
         .select("everything", "finish_time", "queue", "serial", "epoch", "size")
     )
