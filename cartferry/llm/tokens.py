@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from typing import NamedTuple
 
@@ -36,8 +37,26 @@ def scan(texts: list[bytes]) -> Tokens:
     """The tokens of UTF-8 texts.
 
     A token is a run of letters, a number with its inner points and commas, one ideograph or kana,
-    or one currency, percent or degree sign. Everything else only parts tokens.
+    or one currency, percent or degree sign. Everything else only parts tokens. A long text is read
+    in pieces, so that memory grows with its tokens and not with its characters.
     """
+    if all(len(text) <= SCAN_BYTES for text in texts):
+        return _scan(texts)
+    pieces = ((row, _scan([piece])) for row, text in enumerate(texts) for piece in _pieces(text))
+    numbered = (tokens._replace(row=tokens.row + row) for row, tokens in pieces)
+    return Tokens(*map(np.concatenate, zip(*numbered, strict=True)))
+
+
+def token_values(words: list[str]) -> np.ndarray:
+    """The ``value`` that each of these words, of one token each, has in a text."""
+    return scan([word.encode() for word in words]).value
+
+
+def _pieces(text: bytes) -> list[bytes]:
+    return re.findall(rb"(?s).{1,%d}\S*\s*" % SCAN_BYTES, text)
+
+
+def _scan(texts: list[bytes]) -> Tokens:
     padded = [f"\n{text.decode(errors='replace')}\n\n" for text in texts]
     points = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4").astype(np.intp)
     roles, folded, is_upper = _alphabet(points)
@@ -66,11 +85,6 @@ def scan(texts: list[bytes]) -> Tokens:
     return Tokens(row, _hashes(folded[points], starts), shape, first << 21 | second)
 
 
-def token_values(words: list[str]) -> np.ndarray:
-    """The ``value`` that each of these words, of one token each, has in a text."""
-    return scan([word.encode() for word in words]).value
-
-
 def _alphabet(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Role, caseless form (0 for a gap) and case of the characters present, by code point."""
     counts = np.bincount(points)

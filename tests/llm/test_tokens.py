@@ -27,3 +27,9 @@ def test_tokens_have_equal_values_exactly_if_they_are_equal(texts):
     expected = [word for text in texts for word in pattern.findall(text.lower())]
     values = scan([text.encode() for text in texts]).value.tolist()
     assert len(set(zip(expected, values, strict=True))) == len(set(expected)) == len(set(values))
+
+
+def test_a_long_text_is_read_in_pieces_without_a_trace():
+    tokens = scan([b"one", "één 2,5 ".encode() * 100_000, b"", b"two"])
+    assert tokens.value.tolist() == token_values(["one", *["één", "2,5"] * 100_000, "two"]).tolist()
+    assert tokens.row.tolist() == [0, *[1] * 200_000, 3]
