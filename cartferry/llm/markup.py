@@ -39,6 +39,10 @@ FURNITURE_WORDS = frozenset(
     subscribe""".split()
 )
 COMMENT_WORDS = frozenset("comment comments disqus replies reply".split())
+ARTICLE_WORDS = frozenset("article entry post story".split())
+
+# Classes such as "has-sidebar" and "comments-open" speak of an element without naming it.
+REMARK = re.compile("(has|with|no|tag|category)[-_]|.*[-_](open|closed|enabled|disabled)$")
 
 # What an element says of itself. A frame is furniture unless it turns out to wrap the article.
 CONTENT, FRAME, NEVER_CONTENT = range(3)
@@ -128,7 +132,8 @@ class Outline:
         self._pieces, self._link_chars = [], 0
 
     def _start(self, tag: str, attributes: str) -> None:
-        name, mark = _describe(tag, attributes, in_article=self._open["article"] > 0)
+        in_article = bool(self._open.get("article") or self._open.get("main"))
+        name, mark = _describe(tag, attributes, in_article)
         if tag in BLOCKS:
             self._end_block()
             self._close("p")
@@ -181,10 +186,15 @@ def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, int]:
         values = {key.lower(): value.strip("\"'") for key, value in ATTRIBUTE.findall(attributes)}
         labels = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
         name = re.sub("[0-9]{2,}", "", labels[0]) if labels else ""
-        words = {word.lower() for word in NAME_WORD.findall(" ".join(labels))}
+        naming = " ".join(label for label in labels if not REMARK.match(label))
+        words = {word.lower() for word in NAME_WORD.findall(naming)}
         hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
         if hidden or tag in BLOCKS and words & COMMENT_WORDS:
             return name, NEVER_CONTENT
+    elif tag not in FURNITURE_TAGS:
+        return name, CONTENT
     signs = (words & FURNITURE_WORDS) | ({tag} & FURNITURE_TAGS)
-    # An article's own header holds its headline.
-    return name, FRAME if signs and not (in_article and signs == {"header"}) else CONTENT
+    if in_article or words & ARTICLE_WORDS:
+        # An article's own header holds its headline.
+        signs -= {"header"}
+    return name, FRAME if signs else CONTENT

@@ -112,6 +112,7 @@ def test_no_pages_give_no_rows(table):
         ('<p title="a > b">1 < 2 <a href="/x">link</a>.</p>', "1 < 2 link."),
         ("<ul><li>one<li>two</ul><table><tr><td>a<td>b<tr><td>c</table>", "one\ntwo\na\nb\nc"),
         ("<header>site</header><article><header><h1>T</h1></header>body</article>", "T\nbody"),
+        ('<div class="post has-comments"><div class="post-header">T</div>body', "T\nbody"),
         ("<nav>a</nav><aside>b</aside><form>c</form><footer>d</footer>", ""),
         ('<p>text<span class="ad">buy</span><button>go</button><p hidden>no', "text"),
         ('<div class="cookieNotice">accept</div><p>text<div id="comments"><p>long reply', "text"),
@@ -120,7 +121,7 @@ def test_no_pages_give_no_rows(table):
         ("<div><h1>T</h1></div><div><p>a long paragraph</p></div>", "T\na long paragraph"),
         ("<div>" * 5000 + "deep" + "</span>" * 5000 + "&#" + "9" * 5000, "deep�"),
     ],
-    ids=range(13),
+    ids=range(14),
 )
 def test_markup_of_a_single_page(page, text):
     assert alone(page) == text
