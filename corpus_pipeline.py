@@ -1,41 +1,62 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate and mix.
 
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py CORPUS OUTPUT
+
 Each stage takes a session, the documents that the stage before it kept, and the folder of corpus
-tables. All but the last return the columns that they were given, extra ones included; the operator
-that a stage calls says what becomes of nulls, empty texts, ties and repeated rows.
+tables. It reads texts of any length whole, and gives no rows for no documents. All but the last
+return the columns that they were given, extra ones included, whatever their names.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
+from cartferry import build_session
 from cartferry.llm import decontamination, mixing, quality, repeats, simhash
 from cartferry.llm.queries import MIX_RECIPE, SOURCE_WEIGHTS, quality_model, read_table
 from cartferry.llm.steps import distil
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier trained on the folder's labels rejects."""
+    """Drop the documents that a classifier trained on the folder's labels rejects.
+
+    A null or empty text scores the labels' mean, and repeated rows stay or go together.
+    """
     return quality.drop_low_quality(docs, quality_model(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies and near copies."""
+    """Keep the document with the smallest id of each group of copies and near copies.
+
+    One of repeated rows stays, and one of all null and blank texts. A null id comes last.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def strip_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 200 bytes that occurs twice, and drop what that leaves blank."""
+    """Cut out every passage of 200 bytes that occurs twice, and drop what that leaves blank.
+
+    Null, empty and short texts stay as they are; repeated rows cut each other out.
+    """
     return repeats.strip_repeats(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
+    """Drop the documents that hold an item of the folder's benchmark.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row for each copy that the mix takes, with its epoch, finish time and position."""
+    """A row for each copy that the mix takes, with its epoch, finish time and position.
+
+    Texts without words are not taken, repeated rows are separate documents, and the null source
+    is weighted last.
+    """
     return mixing.mix_sources(docs, mixing.cycled_weights(docs, SOURCE_WEIGHTS), MIX_RECIPE)
 
 
@@ -61,3 +82,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return distil(lambda: last(spark, result_of(earlier), sf_dir))
 
     return result_of(STAGES)
+
+
+def main() -> None:
+    """Write the training mix of a corpus."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="new folder for the mix")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.corpus).orderBy("position").write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
