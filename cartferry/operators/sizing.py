@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cartferry.functions.text import fold
 from cartferry.operators.addresses import ADDRESS_FIELDS
 from cartferry.operators.keyed import stack
+from cartferry.settings import Settings
 
 # For each table of an order: the round figure per row, and the columns of free text.
 ORDER_PARTS = {
@@ -64,8 +65,9 @@ def heaviest(sizes: DataFrame, top: int) -> DataFrame:
     return sizes.orderBy(F.desc("estimated_bytes"), sizes.columns[0]).limit(top)
 
 
-def refuse_oversized(sizes: DataFrame, key: str, most_bytes: int) -> None:
+def refuse_oversized(sizes: DataFrame, key: str, settings: Settings) -> None:
     """Raise ``DocumentTooLarge``, naming the largest, if any record exceeds the limit."""
+    most_bytes = settings.max_document_bytes
     if found := heaviest(sizes.where(F.col("estimated_bytes") > most_bytes), 10).collect():
         named = ", ".join(f"{row[key]} (about {row.estimated_bytes:,} bytes)" for row in found)
         raise DocumentTooLarge(f"over the max_document_bytes of {most_bytes:,}: {named}")

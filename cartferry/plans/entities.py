@@ -60,7 +60,7 @@ class Entity:
     def refuse_oversized(self, staged: Tables, settings: Settings) -> None:
         """Raise ``DocumentTooLarge`` before a record is nested that no task could hold."""
         if self.sizes:
-            sizing.refuse_oversized(self.sizes(staged), self.key, settings.max_document_bytes)
+            sizing.refuse_oversized(self.sizes(staged), self.key, settings)
 
     def send_ranks(self, staged: Tables) -> DataFrame:
         """``(record_key, send_rank)``: each record's place in line, found without its document."""
