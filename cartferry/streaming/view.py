@@ -16,7 +16,7 @@ from cartferry.operators.keyed import latest_per_key
 from cartferry.sources.extracts import SOURCE_SCHEMAS
 from cartferry.sources.files import Folder
 from cartferry.sources.scratch import materialize, short_lived
-from cartferry.sources.tables import Journal
+from cartferry.sources.tables import Journal, parse_schema
 
 
 class HistoryChanged(ValueError):
@@ -118,7 +118,7 @@ class LiveView(ABC):
         cannot be taken back out, and raises ``HistoryChanged``.
         """
         inbox = Folder(self.spark, self.inbox)
-        history = history.select(*self.reads)
+        history = history.to(parse_schema(SOURCE_SCHEMAS[self.source])).select(*self.reads)
         if inbox.find("[^_.]*"):
             history = self._unseen(history)
             if history.isEmpty():
