@@ -202,7 +202,7 @@ def order_tables(
         "discounts": orders.discounts(source),
         "fulfillments": fulfillments.fulfillments(shop.activity, source, settings),
         "shipping_lines": orders.shipping_lines(source, settings),
-        "held_back": _ambiguous_orders(source),
+        "held_back": reused(_ambiguous_orders(source)),
         "missing_links": payments.unlinked_cards(shop.vouchers, card_ids),
     }
 
