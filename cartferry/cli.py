@@ -35,7 +35,11 @@ def _list(_: argparse.Namespace) -> None:
 
 def _run(arguments: argparse.Namespace) -> None:
     job = JOBS[arguments.job]
-    offered = {"workspace": arguments.workspace, "settings": arguments.settings}
+    offered = {
+        "workspace": arguments.workspace,
+        "settings": arguments.settings,
+        "transport": _transport(arguments),
+    }
     taken = {name: value for name, value in offered.items() if name in parameters(job)}
     result = job(build_session(), arguments.source, **taken)
     if arguments.output:
@@ -84,15 +88,26 @@ def _parser() -> argparse.ArgumentParser:
     shop.add_argument("--source", required=True, help="folder of Parquet extracts")
     shop.add_argument("--settings", type=_settings_file, default=DEFAULTS, help="JSON file")
 
+    sending = argparse.ArgumentParser(add_help=False)
+    target = sending.add_mutually_exclusive_group()
+    target.add_argument("--target", help="https address of the target's API")
+    target.add_argument("--dry-run", action="store_true", help="send nothing")
+    sending.add_argument(
+        "--headers", type=HeaderFile, default=dict, help="JSON file of headers, on the executors"
+    )
+    sending.add_argument("--calls-per-second", type=float, default=HttpTransport.calls_per_second)
+    sending.add_argument("--senders", type=int, default=HttpTransport.senders)
+    sending.add_argument("--wave-size", type=int, default=HttpTransport.wave_size)
+
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
 
-    run = commands.add_parser("run", parents=[shop], help="run one job")
+    run = commands.add_parser("run", parents=[shop, sending], help="run one job")
     run.set_defaults(command=_run)
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--workspace", help="folder of the tables that the job keeps or reads")
     run.add_argument("--output", help="new folder for the result; without it, rows are shown")
 
-    migrate = commands.add_parser("migrate", parents=[shop], help="stage and deliver")
+    migrate = commands.add_parser("migrate", parents=[shop, sending], help="stage and deliver")
     migrate.set_defaults(command=_migrate)
     migrate.add_argument("--workspace", required=True, help="folder for all state")
     migrate.add_argument("--entities", nargs="+", choices=ENTITIES, default=list(ENTITIES))
@@ -100,15 +115,6 @@ def _parser() -> argparse.ArgumentParser:
     migrate.add_argument(
         "--adopt-replies", action="store_true", help="take earlier ids from the api_replies extract"
     )
-    target = migrate.add_mutually_exclusive_group()
-    target.add_argument("--target", help="https address of the target's API")
-    target.add_argument("--dry-run", action="store_true", help="send nothing")
-    migrate.add_argument(
-        "--headers", type=HeaderFile, default=dict, help="JSON file of headers, on the executors"
-    )
-    migrate.add_argument("--calls-per-second", type=float, default=HttpTransport.calls_per_second)
-    migrate.add_argument("--senders", type=int, default=HttpTransport.senders)
-    migrate.add_argument("--wave-size", type=int, default=HttpTransport.wave_size)
 
     extract = commands.add_parser("extract", help="copy the live database into extracts")
     extract.set_defaults(command=_extract)
