@@ -17,10 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartferry.llm.rows import KEY, WORD, doc_id, key_columns, packed_once, text
-from cartferry.llm.steps import distil, settle
-from cartferry.operators.ranking import with_rank, with_running_total
+from cartferry.llm.steps import settle
+from cartferry.llm.totals import with_running_total
 from cartferry.operators.skew import salted_join
 
+# What the mix says of each copy that it takes.
+COPY = ("epoch", "finish_time", "position")
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -49,7 +52,19 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = DEFAULT_RECIP
     Repeated rows are separate documents, and ids may be null. Equal finish times go in the order
     of the sources. Other columns are ignored, no documents give no rows, and reruns agree.
     """
-    return _planned(docs, weights, recipe).drop(*KEY)
+    queued, budget = _enqueue(docs, weights, recipe)
+    taken = (
+        _schedule(queued, budget, recipe)
+        .groupBy("serial")
+        .agg(F.sort_array(F.collect_list(F.struct(*COPY))).alias("copies"))
+    )
+    copies = F.coalesce("copies", F.array())
+    return queued.join(taken, "serial", "left").select(
+        *("doc_id", "size", "source_size", "target"),
+        (F.col("size") * F.size(copies)).alias("taken"),
+        "source",
+        copies.alias("copies"),
+    )
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = DEFAULT_RECIPE) -> DataFrame:
@@ -58,18 +73,18 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = DEFAULT_RE
     It has the document's own columns, and ``epoch``, ``finish_time`` and ``position``, which take
     the place of any columns with those names.
     """
-    copies = _planned(docs, weights, recipe).select(*KEY, F.inline("copies"))
+    copies = _schedule(*_enqueue(docs, weights, recipe), recipe).select(*KEY, *COPY)
     row = F.col("row")
-    for name in ("epoch", "finish_time", "position"):
+    for name in COPY:
         row = row.withField(name, F.col(name))
     return packed_once(docs, _queue()).join(copies, KEY).select(row.alias("row")).select("row.*")
 
 
 def cycled_weights(docs: DataFrame, cycle: list[float]) -> DataFrame:
     """Weights that repeat ``cycle`` over the sources, in code point order with null last."""
-    sources = settle(docs.select(_source(), _queue(), F.lit(0).alias("everything")).distinct())
+    sources = settle(docs.select(_source(), _queue(), F.lit(1).alias("one")).distinct())
     place = ((F.col("rank") - 1) % len(cycle)).cast("int")
-    return with_rank(sources, "rank", "everything", ["queue"]).select(
+    return with_running_total(sources, "rank", "one", ["queue"]).select(
         "source", F.get(F.lit(cycle), place).alias("weight")
     )
 
@@ -83,50 +98,29 @@ def _queue() -> Column:
     return F.coalesce(F.concat(F.lit("0"), _source()), F.lit("1")).alias("queue")
 
 
-def _planned(docs: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
+def _enqueue(docs: DataFrame, weights: DataFrame, recipe: Recipe) -> tuple[DataFrame, float]:
+    """Each document's size with the size, weight and target of its source; and the budget."""
     if recipe.share < 0 or recipe.max_epochs < 1:
         raise ValueError("a mix needs a share of 0 or more and at least one epoch")
-
-    def build() -> DataFrame:
-        size = F.regexp_count(text(), F.lit(WORD)).cast("bigint").alias("size")
-        # Once written, the serial number is stable. It only parts rows that are alike.
-        serial = F.monotonically_increasing_id().alias("serial")
-        names = doc_id(), *key_columns(_queue()), _source(), _queue()
-        sized = settle(docs.select(*names, size, serial))
-        queues = settle(_queues(sized, weights))
-        budget = recipe.share * (queues.agg(F.sum("source_size")).first()[0] or 0)
-        queued = salted_join(sized, _with_targets(queues, budget, recipe.max_epochs), "queue")
-
-        copy = F.struct("epoch", "finish_time", "position")
-        taken = (
-            _schedule(queued, budget, recipe)
-            .groupBy("serial")
-            .agg(F.sort_array(F.collect_list(copy)).alias("copies"), F.sum("size").alias("taken"))
-        )
-        return queued.join(taken, "serial", "left").select(
-            *KEY,
-            "doc_id",
-            "size",
-            "source_size",
-            "target",
-            F.coalesce("taken", F.lit(0)).alias("taken"),
-            "source",
-            F.coalesce("copies", F.array()).alias("copies"),
-        )
-
-    return distil(build)
+    size = F.regexp_count(text(), F.lit(WORD)).cast("bigint").alias("size")
+    # Once written, the serial number is stable. It only parts rows that are alike.
+    serial = F.monotonically_increasing_id().alias("serial")
+    sized = settle(docs.select(doc_id(), *key_columns(_queue()), _source(), _queue(), size, serial))
+    queues = settle(_queues(sized, weights))
+    budget = recipe.share * (queues.agg(F.sum("source_size")).first()[0] or 0)
+    return salted_join(sized, _with_targets(queues, budget, recipe.max_epochs), "queue"), budget
 
 
 def _queues(sized: DataFrame, weights: DataFrame) -> DataFrame:
-    """``(queue, source_size, weight)`` for each source of the corpus."""
-    given = (
-        weights.select(_queue(), F.col("weight").cast("double"))
-        .where((F.col("weight") > 0) & (F.col("weight") < math.inf))
+    """``(queue, source_size, weight)`` for each source; what is not known of one is 0."""
+    weight = F.col("weight").cast("double").alias("weight")
+    given = weights.select(_queue(), weight, F.lit(0).alias("size"))
+    return (
+        sized.select("queue", "size", F.lit(0.0).alias("weight"))
+        .unionByName(given.where((weight > 0) & (weight < math.inf)))
         .groupBy("queue")
-        .agg(F.max("weight").alias("weight"))
+        .agg(F.sum("size").alias("source_size"), F.max("weight").alias("weight"))
     )
-    sizes = sized.groupBy("queue").agg(F.sum("size").alias("source_size"))
-    return sizes.join(given, "queue", "left").fillna({"weight": 0.0})
 
 
 def _with_targets(queues: DataFrame, budget: float, max_epochs: int) -> DataFrame:
@@ -148,15 +142,15 @@ def _schedule(queued: DataFrame, budget: float, recipe: Recipe) -> DataFrame:
     size = F.col("size")
     lot = F.xxhash64(F.lit(recipe.seed), *KEY).alias("lot")
     waiting = queued.where((size > 0) & (F.col("weight") > 0)).select(
-        "queue", lot, "serial", "size", "source_size", "weight", "target"
+        *KEY, "queue", lot, "serial", "size", "source_size", "weight", "target"
     )
-    shuffled = with_running_total(waiting, "sent", size, "queue", ["lot", "serial"])
     sent = F.col("epoch") * F.col("source_size") + F.col("sent")
-    copies = settle(
-        shuffled.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(recipe.max_epochs - 1))))
+    finish_time = (sent / F.col("weight")).alias("finish_time")
+    copies = (
+        with_running_total(waiting, "sent", "size", ["lot", "serial"], "queue")
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(recipe.max_epochs - 1))))
         .where(sent - size < F.col("target"))
-        .withColumns({"finish_time": sent / F.col("weight"), "everything": F.lit(0)})
-        .select("everything", "finish_time", "queue", "serial", "epoch", "size")
+        .select(*KEY, "serial", "queue", "size", "epoch", finish_time)
     )
-    mixed = with_running_total(copies, "end", size, "everything", ["finish_time", "queue"])
+    mixed = with_running_total(copies, "end", "size", ["finish_time", "queue"])
     return mixed.where(F.col("end") <= budget).withColumn("position", F.col("end") - size)
