@@ -274,10 +274,13 @@ def _window_rows(
 
 
 def _judge(matches: DataFrame, matching: Matching) -> DataFrame:
-    """The leaks among the matched windows. No group holds more than the tokens of one item."""
+    """The leaks among the matched windows.
+
+    One shuffle serves all groupings, and no group holds more than the tokens of one item.
+    """
     pair = ["doc_id", *KEY, "item_id", "item_hash"]
     reading = [*pair, "as_template", "length"]
-    tokens = matches.select(
+    tokens = matches.repartition(*pair).select(
         *reading,
         "at",
         (F.col("seen_at") - F.col("at")).alias("offset"),
