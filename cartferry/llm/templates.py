@@ -276,7 +276,7 @@ def _count_tokens(page: Outline) -> list[tuple]:
 
 
 def _ordered_classes(occurrences: DataFrame, frequent: DataFrame) -> DataFrame:
-    """The ``class_id`` of the classes whose tokens first and last occur in one and the same order."""
+    """The ``class_id`` of the classes whose tokens first and last occur in the same order."""
 
     def order(place: str) -> Column:
         return F.xxhash64(F.sort_array(F.collect_list(F.struct(place, "token")))["token"])

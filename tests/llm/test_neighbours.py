@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pytest
 
 from cartferry.llm.neighbours import build_index, measure_recall, search
 from cartferry.llm.router import balanced_parts, learn_router, nearest
