@@ -19,7 +19,7 @@ from cartferry.functions.text import or_empty
 from cartferry.llm.license_texts import TEMPLATES
 from cartferry.llm.rows import doc_id, text
 from cartferry.llm.steps import distil, settle
-from cartferry.operators.skew import lookup_join, salted_join
+from cartferry.operators.skew import lookup_join, salted_join, spread_by
 
 MIN_SIMILARITY = 0.7
 
@@ -134,7 +134,8 @@ def _best_templates(
 ) -> DataFrame:
     """``(digest, license, similarity, evidence)`` for each passage that matches a template."""
     index = settle(_template_index(passages.sparkSession, templates).coalesce(1))
-    distinct = passages.select("digest", "passage").distinct()
+    # All groupings below start with the digest, so a passage's terms never leave its task.
+    distinct = spread_by(passages.select("digest", "passage").distinct(), "digest")
     terms = _term_frequencies(distinct, ["digest"], "passage")
     # A term of no template, such as a holder's name, counts like one that all of them have.
     weight = F.col("tf") * F.coalesce("idf", F.lit(1.0))
