@@ -46,10 +46,13 @@ HEAD_WORD_BYTES = 48
 # Rare words are tied by a hash of their last bytes.
 ENDINGS, ENDING_BYTES = 1024, 4
 
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 21
 
 # A task sums up this many words or bigrams before it hands their counts to Spark.
-WORDS_AT_ONCE, BIGRAMS_AT_ONCE = 1 << 19, 1 << 22
+WORDS_AT_ONCE, BIGRAMS_AT_ONCE = 1 << 18, 1 << 21
+
+# Counts leave a task in batches of this many rows.
+BATCH_ROWS = 1 << 16
 
 
 class Lexicon:
@@ -266,7 +269,7 @@ def _bigram_counts(head: Broadcast, batches: Batches) -> Batches:
 
     for bunch in _bunches(map(pairs, small_batches(batches, "text", SLICE_BYTES)), BIGRAMS_AT_ONCE):
         counted = np.unique(np.concatenate(bunch), return_counts=True)
-        yield pa.record_batch(list(counted), ["pair", "count"])
+        yield from pa.table(list(counted), ["pair", "count"]).to_batches(BATCH_ROWS)
 
 
 def _score_head(
