@@ -76,19 +76,23 @@ class Courier:
             self._begun.touch(entity)
         pending = requests(self.ledger.ids(entity).select("record_key"))
         waves = itertools.islice(_waves(pending, transport.wave_size), max_waves)
-        return self._send(self.replies, waves, transport, _retrying(repair, "post"))
+        return self._send(self.replies, entity, waves, transport, _retrying(repair, "post"))
 
     @short_lived()
     def update(
-        self, requests: DataFrame, transport: Transport, repair: Transform | None = None
+        self,
+        entity: str,
+        requests: DataFrame,
+        transport: Transport,
+        repair: Transform | None = None,
     ) -> DataFrame:
-        """Put one entity's new versions under their ids, and return this run's replies.
+        """Put the entity's new versions under their ids, and return this run's replies.
 
         They are kept apart from those to creations, and never reach the ledger.
         """
         self._open_books(transport)
         waves = _waves(requests, transport.wave_size)
-        return self._send(self.update_replies, waves, transport, _retrying(repair, "put"))
+        return self._send(self.update_replies, entity, waves, transport, _retrying(repair, "put"))
 
     @short_lived()
     def follow_up(self, entity: str, actions: Transform, transport: Transport) -> DataFrame:
@@ -98,20 +102,20 @@ class Courier:
         that the target has already carried out are left out, so an interrupted run is made up for.
         """
         self._open_books(transport)
-        stored = self.replies.read().where(F.col("entity") == entity)
+        stored = self.replies.read_part("entity", entity)
         due = actions(created_ids(stored, entity)).join(_done(stored), "endpoint", "left_anti")
-        return self._act(self.replies, due, transport)
+        return self._act(self.replies, entity, due, transport)
 
     @short_lived()
     def follow_up_updates(self, entity: str, actions: Transform, transport: Transport) -> DataFrame:
         """Like ``follow_up``, for the records not acted on since their last accepted update."""
         self._open_books(transport)
-        stored = self.update_replies.read().where(F.col("entity") == entity)
+        stored = self.update_replies.read_part("entity", entity)
         acted = _done(stored).groupBy("record_key").agg(F.max("reply_id").alias("acted"))
         updated = ledger_entries(stored).join(acted, "record_key", "left")
         open_ids = updated.where("acted IS NULL OR acted < reply_id")
         due = actions(open_ids.select("record_key", "target_id"))
-        return self._act(self.update_replies, due, transport)
+        return self._act(self.update_replies, entity, due, transport)
 
     def has_begun(self, entity: str) -> bool:
         """Whether a delivery of that entity was ever started from here."""
@@ -141,7 +145,9 @@ class Courier:
         for batch in batches:
             journal.versions.mark(batch, BOOKED)
 
-    def _act(self, journal: Journal, actions: DataFrame, transport: Transport) -> DataFrame:
+    def _act(
+        self, journal: Journal, entity: str, actions: DataFrame, transport: Transport
+    ) -> DataFrame:
         requests = actions.selectExpr(
             "entity",
             "record_key",
@@ -152,11 +158,12 @@ class Courier:
             "CASE WHEN reason IS NOT NULL THEN to_json(struct(reason)) END AS body",
             "record_key AS send_order",
         )
-        return self._send(journal, _waves(requests, transport.wave_size), transport)
+        return self._send(journal, entity, _waves(requests, transport.wave_size), transport)
 
     def _send(
         self,
         journal: Journal,
+        entity: str,
         waves: Iterable[DataFrame],
         transport: Transport,
         retries: Transform | None = None,
@@ -165,7 +172,7 @@ class Courier:
         batches = []
 
         def exchange(requests: DataFrame) -> DataFrame:
-            batches.append(journal.append(send(requests, transport)))
+            batches.append(journal.append(send(requests, transport), part=entity))
             replies = journal.read(batches[-1:])
             if answers(replies).isEmpty() and not replies.isEmpty():
                 raise TargetDown(f"{transport.target} answered no request of a whole wave")

@@ -121,7 +121,7 @@ class Migration:
         if self.courier.has_begun(linked):
             kind = ENTITIES[linked]
             due = kind.sendable(self.staged(linked))[kind.root].selectExpr(f"{kind.key} record_key")
-            replies = self.courier.replies.read().where(F.col("entity") == linked)
+            replies = self.courier.replies.read_part("entity", linked)
             refused = answers(refusals(replies)).select("record_key")
             awaited = awaited.union(due.join(refused, "record_key", "left_anti"))
         return self._lacking(entity, awaited)

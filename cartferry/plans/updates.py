@@ -59,7 +59,7 @@ def push_updates(
         requests = updates.selectExpr(
             "*", "1 AS attempt", f"{CREATE_STEP} AS step", "record_key AS send_order"
         )
-        replies.append(courier.update(requests, transport, ENTITIES[entity].repair))
+        replies.append(courier.update(entity, requests, transport, ENTITIES[entity].repair))
         if entity == GIFT_CARD.name:
             disables = partial(GIFT_CARD.follow_ups, migration.staged(entity)[GIFT_CARD.root])
             replies.append(courier.follow_up_updates(entity, disables, transport))

@@ -22,7 +22,7 @@ from cartferry.sources.files import Folder
 
 Tables = dict[str, DataFrame]
 
-STARTED, REPLACED, APPENDED = "_STARTED", "_REPLACED", "appended.parquet"
+STARTED, REPLACED, PART, APPENDED = "_STARTED", "_REPLACED", "_PART", "appended.parquet"
 
 
 class MissingTable(LookupError):
@@ -184,23 +184,31 @@ class Journal:
 
     def read(self, appended: list[str] | None = None) -> DataFrame:
         """All rows committed so far, or the batches appended in the given folders."""
-        paths = []
         if appended is None:
-            base, appended = self.versions.base_and_appended()
-            paths = [table_path(base, "rows")] if base else []
-        paths += [f"{folder}/{APPENDED}" for folder in appended]
-        if not paths:
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+            return self._open(*self.versions.base_and_appended())
+        return self._open("", appended)
+
+    def read_part(self, column: str, part: str) -> DataFrame:
+        """The rows with that value in the column. Batches of other parts are never opened."""
+        base, appended = self.versions.base_and_appended()
+        marked = self.versions.marked
+        foreign = set(marked(f"{PART}-*")) - set(marked(f"{PART}-{part}"))
+        rows = self._open(base, [folder for folder in appended if folder not in foreign])
+        return rows.where(rows[column] == part)
 
     def stream(self) -> DataFrame:
         """The appended batches as a stream, each once it is committed."""
         batches = f"{self.versions.path}/*/{APPENDED}"
         return self.spark.readStream.schema(self.schema).parquet(batches)
 
-    def append(self, rows: DataFrame) -> str:
-        """Add a batch, evaluating it in exactly one action, and return its folder."""
+    def append(self, rows: DataFrame, part: str = "") -> str:
+        """Add a batch, evaluating it in exactly one action, and return its folder.
+
+        ``part`` promises that all rows have this value in the column that ``read_part`` goes by.
+        """
         folder = self.versions.start()
+        if part:
+            self.versions.mark(folder, f"{PART}-{part}")
         Folder(self.spark, folder).publish(APPENDED, conform(rows, self.schema).write.parquet)
         return folder
 
@@ -216,6 +224,13 @@ class Journal:
         if len(self.versions.current()) > most_batches:
             self.replace(self.read())
 
+    def _open(self, base: str, appended: list[str]) -> DataFrame:
+        paths = [table_path(base, "rows")] if base else []
+        paths += [f"{folder}/{APPENDED}" for folder in appended]
+        if not paths:
+            return empty_table(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
 
 def _name(folder: str) -> str:
     return folder.rpartition("/")[2]

@@ -11,7 +11,7 @@ from cartferry.delivery.books import ErrorLog, Ledger
 from cartferry.delivery.courier import Courier, TargetDown, WrongTarget
 from cartferry.delivery.sender import send
 from cartferry.delivery.transport import Reply
-from cartferry.plans.entities import CUSTOMER
+from cartferry.plans.entities import CUSTOMER, PRODUCT
 from cartferry.sources.files import Folder
 from tests.support import recording, rows_of
 
@@ -128,6 +128,22 @@ def test_more_waves_take_no_more_listings_or_ledger_batches(spark, requests, tmp
     assert listings[0] == listings[1]
 
 
+def test_follow_ups_open_no_replies_of_other_entities(restart, requests, frame):
+    courier, transport, opened = restart(), DryRun(validate=False), []
+    product = frame("record_key string, source_id bigint, body string", [{"record_key": "p"}])
+    own = courier.create("customer", requests, transport)
+    courier.create("product", lambda _: PRODUCT.requests(product), transport)
+
+    def actions(ids):
+        opened.extend(ids.inputFiles())
+        return ids.selectExpr(
+            "*", "1 step", "'customer' entity", "record_key endpoint", "string(NULL) reason"
+        )
+
+    assert restart().follow_up("customer", actions, transport).count() == len(KEYS)
+    assert sorted(opened) == sorted(own.inputFiles())
+
+
 def test_a_failed_step_holds_back_the_later_ones_of_its_record(restart, requests, tmp_path):
     def actions(ids):
         steps = ids.where("record_key < 'c'").selectExpr("*", "explode(array(1, 2)) AS step")

@@ -45,6 +45,23 @@ def test_a_journal_appends_until_it_is_replaced(spark, workspace):
     assert rows_of(journal.read()) == [(0,), (1,), (5,)]
 
 
+def test_a_part_is_read_from_its_own_batches_and_from_the_mixed_ones(spark, workspace):
+    journal = Journal(spark, workspace, "kind string, id bigint")
+
+    def rows(*values):
+        return spark.createDataFrame(list(values), journal.schema)
+
+    assert rows_of(journal.read_part("kind", "a")) == []
+    journal.replace(rows(("a", 1), ("b", 2)))
+    journal.append(rows(("a", 3), ("b", 4)))
+    journal.append(rows(("a", 5)), part="a")
+    foreign = journal.append(rows(("ab", 6)), part="ab")
+    part = journal.read_part("kind", "a")
+    assert rows_of(part, "id") == [(1,), (3,), (5,)]
+    assert not any(foreign in file for file in part.inputFiles())
+    assert journal.read().count() == 6
+
+
 def test_conform_orders_and_casts_but_invents_no_column(spark):
     rows = spark.sql("SELECT 1.005 AS price, 'x' AS extra, 2 AS id")
     assert str(conform(rows, "id bigint, price decimal(10,2)").first().price) == "1.01"
