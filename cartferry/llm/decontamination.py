@@ -8,6 +8,7 @@ which counts only if it fills the slots consistently: "Tom gives Ann 3 miles ...
 
 A bit filter of bounded size keeps nearly all windows of the corpus from ever becoming rows. The
 benchmark itself may be of any size: a fuller filter only lets more windows through to the join.
+Wording that many items share, such as a preamble, is matched per layout and not per item.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from cartferry.llm.arrays import SPREAD, Batches, lists, ranges, small_batches,
 from cartferry.llm.rows import KEY, KEY_SCHEMA, doc_id, key_columns, packed, text_bytes
 from cartferry.llm.steps import distil, settle
 from cartferry.llm.tokens import CAPITALISED, DIGITS, SCAN_BYTES, SIGN, scan, token_values
+from cartferry.operators.keyed import stack
 from cartferry.operators.skew import salted_join
 
 LITERAL, NUMBER, NAME, UNIT = range(4)
@@ -67,6 +69,8 @@ WINDOWS = (
     "as_template boolean, hash bigint, at bigint, length bigint,"
     " values array<bigint>, kinds array<tinyint>"
 )
+WINDOW_KEY = ["as_template", "hash"]
+ITEM_READING = ["item_hash", "as_template"]
 
 
 @dataclass(frozen=True)
@@ -82,6 +86,9 @@ class Matching:
     """...unless one of them covers this many tokens."""
     min_consistency: float = 0.9
     """The share of an alignment's slots that must not contradict the others."""
+    stock_uses: int = 16
+    """A window that the benchmark uses more often is stock wording. This bears on which items are
+    named for a document, never on whether it is contaminated."""
     number_words: str = NUMBER_WORDS
     units: str = UNITS
     sentence_openers: str = SENTENCE_OPENERS
@@ -147,6 +154,9 @@ def find_leaks(
     whole; null and empty ones, on either side, match nothing. Items with the same text count once,
     under the smallest id, and so do repeated rows. Ids may be null. Other columns are ignored, and
     an empty table on either side gives no rows.
+
+    Where a document has only stock wording, one item is named for each way in which the items space
+    that wording: the shortest, and among equals the one with the smallest id.
     """
     return _leaks(docs, benchmark, matching).drop(*KEY)
 
@@ -182,7 +192,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
     def build() -> DataFrame:
         wanted = settle(_item_windows(benchmark, matching))
         seen = settle(_document_windows(docs, wanted, matching))
-        return _judge(salted_join(seen, wanted, ["as_template", "hash"]), matching)
+        return _judge(_matches(seen, wanted, matching), matching)
 
     return distil(build)
 
@@ -273,13 +283,63 @@ def _window_rows(
     )
 
 
+def _matches(seen: DataFrame, wanted: DataFrame, matching: Matching) -> DataFrame:
+    """Equal windows of documents and items, without pairing all that share some stock wording.
+
+    An item's stock windows are joined only to the documents that have one of its other windows.
+    What stock wording proves by itself is judged on the ``_stand_ins``.
+    """
+    uses = wanted.groupBy(*WINDOW_KEY).count()
+    crowded = settle(uses.where(F.col("count") > matching.stock_uses).select(*WINDOW_KEY))
+    wanted = wanted.withColumn("stands_in", F.lit(False))
+    if crowded.isEmpty():
+        return salted_join(seen, wanted, WINDOW_KEY)
+
+    stock = settle(salted_join(wanted, crowded, WINDOW_KEY, "left_semi"))
+    telling = salted_join(wanted, crowded, WINDOW_KEY, "left_anti")
+    sought = settle(stack([telling, _stand_ins(stock, matching)]))
+    direct = settle(salted_join(seen, sought, WINDOW_KEY))
+    pairs = direct.where("NOT stands_in").select(*KEY, *ITEM_READING).distinct()
+    remaining = salted_join(pairs, stock, ITEM_READING, keys_like=direct)
+    return stack([direct, remaining.join(seen, [*KEY, *WINDOW_KEY])])
+
+
+def _stand_ins(stock: DataFrame, matching: Matching) -> DataFrame:
+    """The stock windows of one item for each wording that is enough for a leak.
+
+    Items share a wording if their stock windows are the same, lie as far apart and repeat values in
+    the same slots. They all align alike with any document, and the shortest is covered most.
+    """
+    slots = F.filter("values", lambda _, step: F.get("kinds", step) != LITERAL).alias("slots")
+    places = F.sequence("at", F.col("at") + F.size("values") - 1).alias("places")
+    items = stock.groupBy("item_id", *ITEM_READING, "length").agg(
+        F.sort_array(F.collect_list(F.struct("at", "hash", slots, places))).alias("windows"),
+        F.min("at").alias("first"),
+    )
+    covered = F.size(F.array_distinct(F.flatten("windows.places")))
+    enough = (covered >= matching.min_tokens) | (covered / F.col("length") >= matching.min_coverage)
+    wording = F.xxhash64(
+        "windows.hash",
+        F.transform("windows.at", lambda at: at - F.col("first")),
+        F.transform("slots", lambda value: F.array_position("slots", value)),
+    )
+    shortest = F.min_by("item_hash", F.struct("length", "item_id", "item_hash"))
+    chosen = (
+        items.where(enough)
+        .withColumn("slots", F.flatten("windows.slots"))
+        .groupBy("as_template", wording.alias("wording"))
+        .agg(shortest.alias("item_hash"))
+    )
+    return stock.join(chosen, ITEM_READING, "left_semi").withColumn("stands_in", F.lit(True))
+
+
 def _judge(matches: DataFrame, matching: Matching) -> DataFrame:
     """The leaks among the matched windows.
 
     One shuffle serves all groupings, and no group holds more than the tokens of one item.
     """
     pair = ["doc_id", *KEY, "item_id", "item_hash"]
-    reading = [*pair, "as_template", "length"]
+    reading = [*pair, "as_template", "stands_in", "length"]
     tokens = matches.repartition(*pair).select(
         *reading,
         "at",
@@ -319,7 +379,7 @@ def _judge(matches: DataFrame, matching: Matching) -> DataFrame:
     leaks = covered.where(
         (F.col("coverage") >= matching.min_coverage) | (F.col("longest") >= matching.min_tokens)
     )
-    better = F.struct("coverage", ~F.col("as_template"))
+    better = F.struct("coverage", ~F.col("as_template"), ~F.col("stands_in"))
     return (
         leaks.groupBy(*pair)
         .agg(*(F.max_by(name, better).alias(name) for name in ("coverage", "changed_slots")))

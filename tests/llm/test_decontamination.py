@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from cartferry.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
+from cartferry.llm.decontamination import Matching, drop_contaminated, find_leaks, flag_contaminated
 from tests.llm.support import prose
 from tests.support import rows_of
 
@@ -42,6 +42,39 @@ def test_changed_values_are_caught_only_if_they_fill_the_slots_consistently(docs
     ]
 
 
+def test_stock_wording_flags_the_same_documents_without_naming_every_item(docs, table, as_if_large):
+    # A made-up preamble, and at one of two distances a closing line that is too short for a leak.
+    preamble = "the following are questions with several answers of which only one can be right"
+    closing = "give your answer as a single capital letter"
+    framed = {n: f"{preamble} {prose(n, 20 + n % 2).lower()} {closing}" for n in range(40)}
+    family = {
+        100 + n: QUESTION.format("Tom", n, "km", "Ann", "Tom", 50 + n, "km", "Ann", "Tom")
+        for n in range(40)
+    }
+    crowd = QUESTION.format("Al", 1, "km", "Bo", "Cy", 2, "km", "Di", "Ed")
+    benchmark = table(ITEMS, [*framed.items(), *family.items(), (200, crowd)])
+    passages = {
+        1: preamble,
+        2: closing,
+        3: framed[7],
+        4: " ".join(framed[9].split()[-13:]),
+        5: QUESTION.format("Raj", 900, "feet", "Mia", "Raj", 901, "feet", "Mia", "Raj"),
+        6: QUESTION.format("Raj", 900, "feet", "Mia", "Lee", 901, "feet", "Jo", "Kim"),
+    }
+    given = docs([(number, within(500 + number, passage)) for number, passage in passages.items()])
+
+    found = rows_of(find_leaks(given, benchmark))
+    assert [leak[:2] for leak in found] == [
+        *((1, 0), (1, 1), (3, 0), (3, 1), (3, 7), (4, 9)),
+        *((5, 100), (6, 200)),
+    ]
+    every_pair = rows_of(find_leaks(given, benchmark, Matching(stock_uses=1000)))
+    assert set(found) < set(every_pair)
+    # Five names must not become two, whichever way the windows are joined.
+    assert (5, 200) not in [leak[:2] for leak in every_pair]
+    assert {leak[0] for leak in found} == {leak[0] for leak in every_pair}
+
+
 def test_odd_rows_each_get_a_flag(docs, table):
     short, numbers = "which planet has nine moons", " ".join(map(str, range(20)))
     items = [(7, ORIGINAL), (3, ORIGINAL), (4, short), (5, "too short"), (6, numbers)]
