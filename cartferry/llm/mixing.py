@@ -77,7 +77,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = DEFAULT_RE
     row = F.col("row")
     for name in COPY:
         row = row.withField(name, F.col(name))
-    return packed_once(docs, _queue()).join(copies, KEY).select(row.alias("row")).select("row.*")
+    mixed = salted_join(copies, packed_once(docs, _queue()), KEY)
+    return mixed.select(row.alias("row")).select("row.*")
 
 
 def cycled_weights(docs: DataFrame, cycle: list[float]) -> DataFrame:
