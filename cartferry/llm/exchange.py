@@ -5,49 +5,94 @@ under which a class bigram model makes the corpus likeliest. The exchange algori
 1993) takes each symbol out of its class and puts it where the likelihood gains most. As in
 Uszkoreit and Brants (2008), tasks do so side by side against the counts of the last sweep, and only
 part of the symbols move at once, which keeps them from chasing each other.
+
+Every symbol is placed on its own, however many there are. Those of the *head* are numbered from 0,
+and their classes are sent to all tasks. All others are negative; their classes stay in a table,
+which is joined to their bigrams so that they can tell their neighbours. What a symbol learns is its
+*profile*: the counts of its neighbours by class and side, then its loops and its own class.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartferry.llm.arrays import Batches
-from cartferry.llm.steps import settle
-from cartferry.operators.skew import spread_by
+from cartferry.llm.arrays import Batches, lists, ranges
+from cartferry.llm.steps import distil, settle
+from cartferry.llm.tallies import TALLIES, Tally, merge, pack, runs, unpack
+from cartferry.sources.scratch import short_lived
 
 # The symbol that starts and ends each text. It has class 0 to itself.
 BOUNDARY = 0
 
+# A task weighs the moves of this many symbols together.
+SYMBOLS_AT_ONCE = 2048
 
-def cluster(
-    bigrams: DataFrame, frequencies: np.ndarray, classes: int, sweeps: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each symbol, and the counts of the class bigrams.
 
-    ``bigrams`` has ``(first, second, count)`` over symbols numbered like ``frequencies``. At first
-    the commonest symbols have a class each and all others share one. Each sweep offers every other
-    symbol a move, and the best state that was seen is returned.
+class _State(NamedTuple):
+    head: np.ndarray
+    """The classes of the head, by symbol."""
+    rest: DataFrame | None
+    """``(block, classes)``, in the order of each block's symbols. At first there is none."""
+
+
+def contexts_of(sequence: np.ndarray, blocks: int) -> Batches:
+    """The bigrams of a sequence of symbols as ``TALLIES`` of each symbol and its neighbours.
+
+    A neighbour is doubled, with one added if it stands before the symbol. A bigram with only one
+    symbol of the head is kept by the other, so the commonest symbols have bounded contexts too.
     """
-    class_of = np.full(len(frequencies), classes - 1)
-    commonest = (1 + np.argsort(-frequencies[1:], kind="stable"))[: classes - 2]
-    class_of[commonest], class_of[BOUNDARY] = np.arange(1, len(commonest) + 1), 0
+    first, second = sequence[:-1], sequence[1:]
+    for side, (symbols, neighbours) in enumerate([(first, second), (second, first)]):
+        pairs = Tally(symbols, 2 * neighbours + side, np.ones(len(symbols), np.int8))
+        yield from pack([pairs.take((symbols >= 0) & (neighbours >= 0))], blocks)
+        yield from pack([pairs.take(symbols < 0)], blocks)
 
-    contexts = settle(_contexts(bigrams, len(frequencies)))
-    states = [(class_of, _class_bigrams(contexts, class_of, classes))]
+
+def cluster(
+    contexts: DataFrame, blocks: int, head_symbols: int, classes: int, sweeps: int
+) -> tuple[np.ndarray, DataFrame, np.ndarray]:
+    """The head's classes, ``(symbol, class)`` for all others, and the counts of the class bigrams.
+
+    ``contexts`` holds rows of ``contexts_of``, and the head is numbered by falling frequency. At
+    first the commonest symbols have a class each and all others share one. Each sweep offers every
+    other symbol a move, and the best state that was seen is returned.
+    """
+    contexts = settle(merge(contexts, blocks))
+    seen: list[tuple[_State, np.ndarray]] = []
+
+    def profiled(state: _State) -> tuple[DataFrame, np.ndarray]:
+        rows = contexts.where("block >= 0").unionByName(_placed(contexts, state), True)
+        told = rows.mapInArrow(partial(_tell, state.head, classes, blocks), TALLIES)
+        profiles = settle(merge(told, blocks))
+        transitions = _class_bigrams(profiles, state.head, classes)
+        seen.append((state, transitions))
+        return profiles, transitions
+
+    def moved(state: _State, parity: int) -> DataFrame:
+        profiles, transitions = profiled(state)
+        propose = partial(_moves, state.head, transitions, parity)
+        return profiles.mapInArrow(propose, "block bigint, classes array<bigint>")
+
+    start = np.minimum(np.arange(head_symbols), classes - 1)
+    state = _State(start.astype(np.min_scalar_type(classes)), None)
     for sweep in range(sweeps):
-        movers = contexts.where((F.col("symbol") != BOUNDARY) & (F.col("symbol") % 2 == sweep % 2))
-        propose = partial(_moves, *states[-1])
-        moves = movers.mapInArrow(propose, "symbol int, class bigint").toArrow()
-        class_of = class_of.copy()
-        class_of[moves["symbol"].to_numpy()] = moves["class"].to_numpy()
-        states.append((class_of, _class_bigrams(contexts, class_of, classes)))
-    return max(states, key=lambda state: likelihood(state[1]))
+        table = distil(partial(moved, state, sweep % 2))
+        state = _State(state.head.copy(), table)
+        for block, chosen in table.where("block >= 0").collect():
+            state.head[block::blocks] = chosen
+    with short_lived():
+        profiled(state)
+    state, transitions = max(seen, key=lambda each: likelihood(each[1]))
+    listed = partial(_listed, classes)
+    rest = _placed(contexts, state).mapInArrow(listed, "symbol bigint, class bigint")
+    return state.head, rest, transitions
 
 
 def likelihood(transitions: np.ndarray) -> float:
@@ -56,79 +101,133 @@ def likelihood(transitions: np.ndarray) -> float:
 
 
 def best_class(
-    transitions: np.ndarray, current: int, after: np.ndarray, before: np.ndarray, loops: float
-) -> int:
+    transitions: np.ndarray,
+    current: np.ndarray,
+    after: np.ndarray,
+    before: np.ndarray,
+    loops: np.ndarray,
+) -> np.ndarray:
     """Where a symbol adds most to the ``likelihood``; it stays unless another class is better.
 
     ``after`` and ``before`` count its other neighbours by class, ``loops`` its bigrams with itself.
+    Given a row for each of many symbols, it weighs each one's move as if the others stayed.
     """
-    rest = transitions.copy()
-    rest[current, :] -= after
-    rest[:, current] -= before
-    rest[current, current] -= loops
-    base = _x_log_x(rest)
-    as_first, as_second = _x_log_x(rest + after) - base, _x_log_x(rest + before[:, None]) - base
-    np.fill_diagonal(as_first, _x_log_x(rest.diagonal() + after + before + loops) - base.diagonal())
-    np.fill_diagonal(as_second, 0)
-    sizes, frequency = transitions.sum(axis=1), after.sum() + loops
-    sizes[current] -= frequency
-    growth = _x_log_x(sizes + frequency) - _x_log_x(sizes)
-    gains = as_first.sum(axis=1) + as_second.sum(axis=0) - 2 * growth
-    best = 1 + int(np.argmax(gains[1:]))
-    return best if gains[best] > gains[current] + 1e-9 else current
+    shape = np.shape(current)
+    (current, loops), (after, before) = np.atleast_1d(current, loops), np.atleast_2d(after, before)
+    each = np.arange(len(current))
+    own = each, current
+    gains, staying = np.zeros(after.shape), np.zeros(len(each))
+    for counts, table in ((after, transitions.T), (before, transitions)):
+        # A class of neighbours changes one cell for each target, and equal counts change it alike.
+        for other, column in enumerate(counts.T):
+            rows = np.flatnonzero((column > 0) & (current != other))
+            amounts, which = np.unique(column[rows], return_inverse=True)
+            growth = _growth(table[other], amounts[:, None])
+            growth[:, other] = 0
+            gains[rows] += growth[which]
+
+    # The row and the column of the symbol's own class are counted without the symbol.
+    for counts, opposite, table in ((after, before, transitions), (before, after, transitions.T)):
+        rest = table[current] - counts
+        base = _x_log_x(rest)
+        gains += _x_log_x(rest + opposite[own][:, None]) - base
+        restored = _x_log_x(table)[current] - base
+        restored[own] = 0
+        staying += restored.sum(axis=1)
+
+    sizes, frequency = transitions.sum(axis=1), after.sum(axis=1) + loops
+    diagonal, within = transitions.diagonal(), after + before + loops[:, None]
+    gains += _growth(diagonal, within) - 2 * _growth(sizes, frequency[:, None])
+    staying += _growth(diagonal[current] - within[own], within[own])
+    gains[own] = staying - 2 * _growth(sizes[current] - frequency, frequency)
+    best = 1 + np.argmax(gains[:, 1:], axis=1)
+    return np.where(gains[each, best] > gains[own] + 1e-9, best, current).reshape(shape)[()]
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
-def _contexts(bigrams: DataFrame, symbols: int) -> DataFrame:
-    """A row per symbol with its neighbours and their counts, at most two for each symbol there is.
+def _growth(counts: np.ndarray, more: np.ndarray) -> np.ndarray:
+    return _x_log_x(counts + more) - _x_log_x(counts)
+
+
+def _placed(contexts: DataFrame, state: _State) -> DataFrame:
+    """The contexts of the symbols outside the head, with their ``classes``."""
+    rest = contexts.where("block < 0")
+    if state.rest is None:
+        return rest.withColumn("classes", F.lit(None).cast("array<bigint>"))
+    return rest.join(state.rest, "block", "left")
 
-    A neighbour that stands before the symbol has ``symbols`` added to its number.
-    """
-    sides = F.array(
-        F.struct(F.col("first").alias("symbol"), F.col("second").alias("neighbour")),
-        F.struct(F.col("second").alias("symbol"), (F.col("first") + symbols).alias("neighbour")),
-    )
-    return (
-        spread_by(bigrams.select(F.inline(sides), "count"), "symbol")
-        .groupBy("symbol")
-        .agg(*(F.collect_list(name).alias(f"{name}s") for name in ("neighbour", "count")))
-    )
-
-
-def _profiles(batch: pa.RecordBatch, class_of: np.ndarray, classes: int) -> Iterator[tuple]:
-    """Each symbol, the counts of its other neighbours after and before it by class, its loops."""
-    side_and_class = np.concatenate([class_of, class_of + classes])
-    columns = batch["symbol"].to_pylist(), batch["neighbours"], batch["counts"]
-    for symbol, neighbours, counts in zip(*columns, strict=True):
-        neighbours, counts = neighbours.values.to_numpy(), counts.values.to_numpy()
-        sides = np.bincount(side_and_class[neighbours], counts, 2 * classes).reshape(2, classes)
-        loops = counts[neighbours == symbol].sum()
-        sides[:, class_of[symbol]] -= loops
-        yield symbol, *sides, loops
-
-
-def _moves(class_of: np.ndarray, transitions: np.ndarray, batches: Batches) -> Batches:
-    for batch in batches:
-        chosen = [
-            best_class(transitions, int(class_of[symbol]), *profile)
-            for symbol, *profile in _profiles(batch, class_of, len(transitions))
-        ]
-        yield pa.record_batch([batch["symbol"], pa.array(chosen, pa.int64())], ["symbol", "class"])
 
+def _own_classes(row: pa.RecordBatch, symbols: int, classes: int) -> np.ndarray:
+    stated = row["classes"][0]
+    return stated.values.to_numpy() if stated.is_valid else np.full(symbols, classes - 1)
 
-def _class_bigrams(contexts: DataFrame, class_of: np.ndarray, classes: int) -> np.ndarray:
+
+def _listed(classes: int, batches: Batches) -> Batches:
+    for _, pairs, row in unpack(batches):
+        symbols, _ = runs(pairs.symbols)
+        own = _own_classes(row, len(symbols), classes)
+        yield pa.record_batch([symbols, own], ["symbol", "class"])
+
+
+def _tell(head: np.ndarray, classes: int, blocks: int, batches: Batches) -> Batches:
+    """What each block of contexts adds to the profiles of its symbols and of their neighbours."""
+    columns = (2 * head.astype(np.int32)[:, None] + np.arange(2, dtype=np.int32)).ravel()
+    for block, pairs, row in unpack(batches):
+        loops = pairs.take(np.flatnonzero(pairs.others == 2 * pairs.symbols))
+        near = pairs if block >= 0 else pairs.take(pairs.others >= 0)
+        parts = [
+            near._replace(others=columns[near.others]),
+            loops._replace(others=np.full_like(loops.others, 2 * classes)),
+        ]
+        if block < 0:
+            symbols, bounds = runs(pairs.symbols)
+            own = _own_classes(row, len(symbols), classes)
+            seen_as = np.repeat(2 * own, np.diff(bounds)) + 1 - (pairs.others & 1)
+            told = Tally(pairs.others >> 1, seen_as, pairs.counts)
+            yield from pack([told.take(told.symbols >= 0)], blocks)
+            parts.append(told.take(told.symbols < 0))
+            parts.append(Tally(symbols, np.full_like(symbols, 2 * classes + 1), own))
+        yield from pack(parts, blocks)
+
+
+def _current(block: int, profiles: Tally, head: np.ndarray, classes: int) -> np.ndarray:
+    """The class of each symbol of a block of profiles."""
+    if block >= 0:
+        return head[runs(profiles.symbols)[0]].astype(np.int64)
+    return profiles.counts[profiles.others == 2 * classes + 1]
+
+
+def _moves(head: np.ndarray, transitions: np.ndarray, parity: int, batches: Batches) -> Batches:
+    classes = len(transitions)
+    for block, profiles, _ in unpack(batches):
+        symbols, bounds = runs(profiles.symbols)
+        chosen, lengths = _current(block, profiles, head, classes), np.diff(bounds)
+        movers = np.flatnonzero((symbols != BOUNDARY) & (symbols % 2 == parity))
+        for first in range(0, len(movers), SYMBOLS_AT_ONCE):
+            some = movers[first : first + SYMBOLS_AT_ONCE]
+            each, cells = np.arange(len(some)), profiles.take(ranges(bounds[some], lengths[some]))
+            dense = np.zeros((2, len(some), classes + 1))
+            dense[cells.others & 1, each.repeat(lengths[some]), cells.others >> 1] = cells.counts
+            sides, loops = dense[:, :, :classes], dense[0, :, classes]
+            sides[:, each, chosen[some]] -= loops
+            chosen[some] = best_class(transitions, chosen[some], *sides, loops)
+        yield pa.record_batch([[block], lists(chosen, [len(chosen)])], ["block", "classes"])
+
+
+def _class_bigrams(profiles: DataFrame, head: np.ndarray, classes: int) -> np.ndarray:
     def count(batches: Batches) -> Batches:
-        counts = np.zeros((classes, classes))
-        for batch in batches:
-            for symbol, after, _, loops in _profiles(batch, class_of, classes):
-                counts[class_of[symbol]] += after
-                counts[class_of[symbol], class_of[symbol]] += loops
+        width = 2 * classes + 2
+        sums = np.zeros(classes * width)
+        for block, cells, _ in unpack(batches):
+            own = _current(block, cells, head, classes).repeat(np.diff(runs(cells.symbols)[1]))
+            sums += np.bincount(own * width + cells.others, cells.counts, len(sums))
+        counts = sums.reshape(classes, width)[:, : 2 * classes : 2]
         yield pa.record_batch([np.flatnonzero(counts), counts[counts > 0]], ["cell", "count"])
 
-    totals = contexts.mapInArrow(count, "cell bigint, count double").groupBy("cell").sum("count")
+    totals = profiles.mapInArrow(count, "cell bigint, count double").groupBy("cell").sum("count")
     transitions = np.zeros((classes, classes))
     for cell, total in totals.collect():
         transitions.flat[cell] = total

@@ -3,19 +3,20 @@
     P(word | previous word) = P(its class | the previous class) * P(word | its class)
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, and one end token per text.
-Classes come from ``exchange`` clustering over every bigram of the training texts. Each of the
-commonest words is a *symbol* that moves on its own. Rarer words have too few contexts to be placed
-alone, so those with the same ending move together, which gives unseen words a class as well.
-Transitions are smoothed after Witten and Bell; emissions are smoothed additively.
-
-Every training word keeps its own count, in a table that grows with the corpus and stays on the
-cluster. Only a bounded head of it is broadcast; that takes the hot words out of the join in which
-all other words are looked up.
+Classes come from ``exchange`` clustering over every bigram of the training texts, in which every
+training word moves on its own. A word that was never seen belongs to each class by the share of the
+training words with its ending that lie there. Transitions are smoothed after Witten and Bell;
+emissions are smoothed additively.
+
+Every training word keeps its own count and class, in a table that grows with the corpus and stays
+on the cluster. Only a bounded head of it is broadcast; that takes the hot words out of the joins in
+which all other words are looked up.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextvars import copy_context
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,54 +26,51 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from cartferry.llm.arrays import Batches, flat_bytes, lists, scramble, small_batches, with_columns
-from cartferry.llm.exchange import BOUNDARY, cluster
+from cartferry.llm.exchange import BOUNDARY, cluster, contexts_of
 from cartferry.llm.rows import doc_id, text
 from cartferry.llm.steps import settle
+from cartferry.llm.tallies import TALLIES
 from cartferry.sources.scratch import short_lived
 
 CLASSES = 64
 SWEEPS = 8
-FREE_WORDS = 8192
 HEAD_WORDS = 1 << 18
 
-# With more, a pair of symbols would not fit an int.
-MOST_FREE_WORDS = 45_000
-
 # Longer words stay out of the head, so that its size in bytes has a bound too.
 HEAD_WORD_BYTES = 48
 
-# Rare words are tied by a hash of their last bytes.
+# Unseen words are told apart by a hash of their last bytes.
 ENDINGS, ENDING_BYTES = 1024, 4
 
 SLICE_BYTES = 1 << 21
 
 # A task sums up this many words or bigrams before it hands their counts to Spark.
-WORDS_AT_ONCE, BIGRAMS_AT_ONCE = 1 << 18, 1 << 21
+WORDS_AT_ONCE, BIGRAMS_AT_ONCE = 1 << 18, 1 << 19
 
-# Counts leave a task in batches of this many rows.
-BATCH_ROWS = 1 << 16
+# The bigram table is dealt out in blocks for about this many training tokens each.
+BLOCK_TOKENS = 1 << 19
 
 
 class Lexicon:
-    """The commonest training words, in order. The first ``free_words`` are symbols of their own."""
+    """The commonest training words, in order."""
 
-    def __init__(self, words: pa.Array, counts: np.ndarray, free_words: int) -> None:
+    def __init__(self, words: pa.Array, counts: np.ndarray) -> None:
         self.words, self.counts = words, counts
-        self.free_words = min(free_words, len(words))
-        self.symbols = 1 + ENDINGS + self.free_words
 
-    def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's symbol, and its count: 0 if it is not in the head."""
-        ranks = pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()
-        data, offsets = flat_bytes(words)
-        ending = np.zeros(len(words), np.uint64)
-        for back in range(1, ENDING_BYTES + 1):
-            ending = ending << np.uint64(8) | data[np.maximum(offsets[1:] - back, offsets[:-1])]
-        tied = (scramble(ending) >> np.uint64(32)).astype(np.int64) % ENDINGS
-        symbols = 1 + np.where(ranks < self.free_words, ENDINGS + ranks, tied)
-        return symbols, np.append(self.counts, 0)[ranks]
+    def ranks(self, words: pa.Array) -> np.ndarray:
+        """Each word's rank from 1, or 0 if it is not in the head."""
+        return pc.index_in(words, self.words).fill_null(-1).to_numpy().astype(np.int64) + 1
+
+    def symbols(self, words: pa.Array) -> np.ndarray:
+        """Each word's rank, or outside the head a negative hash of 62 bits of the whole word."""
+        symbols = self.ranks(words)
+        rare = words.filter(symbols == 0).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxh64_intdigest, rare), np.uint64, len(rare))
+        symbols[symbols == 0] = ~(hashes >> np.uint64(2)).astype(np.int64)
+        return symbols
 
 
 @dataclass(frozen=True)
@@ -80,13 +78,14 @@ class ClassModel:
     """What ``fit_class_model`` learns."""
 
     vocabulary: DataFrame
-    """``(word, count)`` for every training word."""
+    """``(word, count, ending, class)`` for every training word."""
     head: Broadcast
     """The arguments of the ``Lexicon``."""
     class_of: np.ndarray
-    """By symbol."""
-    steps: np.ndarray
-    """By pair of classes: log10 of the transition probability over the second's smoothed size."""
+    """By rank in the head."""
+    steps: Broadcast
+    """By pair of states, which are the classes and then the endings of unseen words: log10 of the
+    transition probability over the second's smoothed size."""
     smoothing: float
     texts: int
     tokens: int
@@ -97,46 +96,43 @@ def fit_class_model(
     docs: DataFrame,
     classes: int = CLASSES,
     sweeps: int = SWEEPS,
-    free_words: int = FREE_WORDS,
     head_words: int = HEAD_WORDS,
     smoothing: float = 1.0,
 ) -> ClassModel:
     """Learn from every token of every ``text``.
 
     A null text is an empty one, and repeated rows count each time. Without any text, all tokens
-    are unknown. ``head_words`` bounds the broadcast.
+    are unknown. ``head_words`` bounds the broadcast, not the words that are placed.
     """
     if classes < 2 or smoothing <= 0:
         raise ValueError("a model needs at least two classes and some smoothing")
-    if not 0 <= free_words <= min(head_words, MOST_FREE_WORDS):
-        raise ValueError(f"free words must lie in the head and be at most {MOST_FREE_WORDS:,}")
-    texts = docs.select(text())
-    words = texts.mapInArrow(_word_counts, "word string, count bigint")
-    vocabulary = settle(words.groupBy("word").agg(F.sum("count").alias("count")))
-    head = docs.sparkSession.sparkContext.broadcast((*_head(vocabulary, head_words), free_words))
-    symbols = Lexicon(*head.value).symbols
-
-    frequencies, members = np.zeros((2, symbols), np.int64)
-    sizes = vocabulary.mapInArrow(partial(_symbol_counts, head), "symbol bigint, count bigint")
-    sizes = sizes.groupBy("symbol").agg(F.sum("count"), F.count("*"))
-    for symbol, total, distinct in sizes.collect():
-        frequencies[symbol], members[symbol] = total, distinct
-    frequencies[BOUNDARY] = ends = texts.count()
-    distinct_tokens = int(members.sum()) + (ends > 0)
-
-    pairs = texts.mapInArrow(partial(_bigram_counts, head), "pair int, count bigint")
-    bigrams = pairs.groupBy("pair").agg(F.sum("count").alias("count"))
-    first, second = F.floor(F.col("pair") / symbols).cast("int"), F.col("pair") % symbols
+    context, texts = docs.sparkSession.sparkContext, docs.select(text())
+    outside = copy_context()
     with short_lived():
-        class_of, transitions = cluster(
-            bigrams.withColumns({"first": first, "second": second}), frequencies, classes, sweeps
+        words = texts.mapInArrow(_word_counts, "word string, count bigint")
+        words = settle(words.groupBy("word").agg(F.sum("count").alias("count")))
+        head = context.broadcast(_head(words, head_words, classes - 2))
+        ends, (distinct, total) = texts.count(), words.agg(F.count("*"), F.sum("count")).first()
+        tokens, distinct_tokens = (total or 0) + ends, distinct + (ends > 0)
+
+        # With an odd number of blocks, each has symbols that move in any sweep.
+        blocks = tokens // BLOCK_TOKENS | 1
+        contexts = texts.mapInArrow(partial(_contexts, head, blocks), TALLIES)
+        head_symbols = 1 + len(Lexicon(*head.value).words)
+        class_of, rest, transitions = cluster(contexts, blocks, head_symbols, classes, sweeps)
+        described = words.mapInArrow(
+            partial(_describe, head, class_of),
+            "word string, count bigint, ending bigint, symbol bigint, head_class bigint",
+        )
+        placed = described.join(rest, "symbol", "left").select(
+            "word", "count", "ending", F.coalesce("class", "head_class").alias("class")
         )
+        vocabulary = outside.run(settle, placed)
 
-    # The end token is a word of its class, and so is one unknown word for each ending.
-    members[: 1 + ENDINGS] += 1
-    masses = np.bincount(class_of, frequencies + smoothing * members, classes)
-    steps = _log_steps(transitions, masses)
-    tokens = int(frequencies.sum())
+    members = np.zeros((ENDINGS, classes))
+    sizes = vocabulary.groupBy("ending", "class").count().toArrow()
+    members[sizes["ending"].to_numpy(), sizes["class"].to_numpy()] = sizes["count"].to_numpy()
+    steps = context.broadcast(_log_steps(transitions, members, smoothing))
     return ClassModel(vocabulary, head, class_of, steps, smoothing, ends, tokens, distinct_tokens)
 
 
@@ -151,7 +147,7 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     tables = model.head, model.class_of, model.steps
     task = partial(_score_head, *tables, model.smoothing, model.texts)
     schema = (
-        "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, log_steps double,"
+        "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, path binary,"
         " rare_words array<string>"
     )
     # Once written, the serial number is stable.
@@ -162,18 +158,27 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     )
     # Rare words were scored as unknown; those that are known make up the difference.
     known = (
-        begun.select("serial", F.explode("rare_words").alias("word"))
+        begun.select("serial", F.posexplode("rare_words").alias("place", "word"))
         .join(model.vocabulary, "word")
         .groupBy("serial")
         .agg(
             F.count("*").alias("more_known"),
             F.sum(F.log10(F.col("count") / model.smoothing + 1)).alias("more_log_counts"),
+            F.collect_list(F.shiftleft("class", 32) + F.col("place")).alias("placed"),
         )
     )
+    steps = model.steps
+
+    def log_steps(paths: pa.Array, placed: pa.Array) -> pa.Array:
+        return pa.array(map(partial(_walk, steps.value), paths, placed), pa.float64())
+
     log_counts = F.col("log_counts") + F.coalesce("more_log_counts", F.lit(0.0))
     all_mass = model.tokens + model.smoothing * (model.distinct_tokens + 1)
     score = log_counts + F.col("log_steps")
-    return begun.join(known, "serial", "left").select(
+    walked = begun.join(known, "serial", "left").withColumn(
+        "log_steps", F.arrow_udf(log_steps, "double")("path", "placed")
+    )
+    return walked.select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
@@ -185,29 +190,50 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
 
 def word_classes(model: ClassModel) -> DataFrame:
     """``(word, count, class)`` for every training word."""
-    head, class_of = model.head, model.class_of
+    return model.vocabulary.select("word", "count", "class")
 
-    def classes(words: pa.Array) -> pa.Array:
-        return pa.array(class_of[Lexicon(*head.value).look_up(words)[0]])
 
-    return model.vocabulary.withColumn("class", F.arrow_udf(classes, "bigint")("word"))
+def endings(words: pa.Array) -> np.ndarray:
+    """Which of the ``ENDINGS`` each word has."""
+    data, offsets = flat_bytes(words)
+    ending = np.zeros(len(words), np.uint64)
+    for back in range(1, ENDING_BYTES + 1):
+        ending = ending << np.uint64(8) | data[np.maximum(offsets[1:] - back, offsets[:-1])]
+    return (scramble(ending) >> np.uint64(32)).astype(np.int64) % ENDINGS
 
 
-def _head(vocabulary: DataFrame, most: int) -> tuple[pa.Array, np.ndarray]:
-    """The words above the least count that leaves no more than ``most``, and their counts."""
+def _head(vocabulary: DataFrame, most: int, least: int) -> tuple[pa.Array, np.ndarray]:
+    """The words above the least count that leaves no more than ``most``, and their counts.
+
+    The ``least`` commonest are always taken, as they start the classes: words that move side by
+    side would all rush into the same empty one.
+    """
     short = vocabulary.where(F.octet_length("word") <= HEAD_WORD_BYTES)
     histogram = short.groupBy("count").agg(F.count("*").alias("words"))
     top = histogram.orderBy(F.desc("count")).limit(most + 1).toArrow()
     too_rare = top["count"].to_numpy()[np.cumsum(top["words"].to_numpy()) > most].max(initial=0)
     head = short.where(F.col("count") > int(too_rare)).toArrow()
+    if len(head) < least:
+        head = short.orderBy(F.desc("count"), "word").limit(least).toArrow()
     head = head.sort_by([("count", "descending"), ("word", "ascending")])
     return head["word"].combine_chunks(), head["count"].to_numpy()
 
 
-def _log_steps(transitions: np.ndarray, masses: np.ndarray) -> np.ndarray:
+def _log_steps(transitions: np.ndarray, members: np.ndarray, smoothing: float) -> np.ndarray:
+    """The model's ``steps``. ``members`` counts the training words by ending and class."""
+    # An ending that no training word has is shared out like all words together.
+    overall = members.sum(axis=0) if members.any() else np.arange(len(transitions)) > 0
+    shares = np.where(members.any(axis=1, keepdims=True), members, overall)
+    shares /= shares.sum(axis=1, keepdims=True)
+
+    # The end token is a word of its class, and each ending shares out one unknown word.
+    masses = transitions.sum(axis=0) + smoothing * (members + shares).sum(axis=0)
+    masses[0] += smoothing
     novelty = np.maximum(np.count_nonzero(transitions, axis=1), 1)[:, None]
     seen = np.divide(transitions, masses, out=np.zeros_like(transitions), where=masses > 0)
-    return np.log10((seen + novelty / masses.sum()) / (transitions.sum(axis=1)[:, None] + novelty))
+    steps = (seen + novelty / masses.sum()) / (transitions.sum(axis=1)[:, None] + novelty)
+    states = np.vstack([np.eye(len(transitions)), shares])
+    return np.log10(states @ steps @ states.T)
 
 
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -222,7 +248,7 @@ def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 def _with_boundaries(symbols: np.ndarray, rows: np.ndarray, texts: int) -> np.ndarray:
     """The symbols of all texts in a row, with a boundary before, between and after the texts."""
-    sequence = np.full(len(symbols) + texts + 1, BOUNDARY, np.int32)
+    sequence = np.full(len(symbols) + texts + 1, BOUNDARY, symbols.dtype)
     sequence[np.arange(len(symbols)) + rows + 1] = symbols
     return sequence
 
@@ -251,51 +277,66 @@ def _word_counts(batches: Batches) -> Batches:
         yield pa.record_batch([encoded.dictionary, counts.astype(np.int64)], ["word", "count"])
 
 
-def _symbol_counts(head: Broadcast, batches: Batches) -> Batches:
+def _contexts(head: Broadcast, blocks: int, batches: Batches) -> Batches:
     lexicon = Lexicon(*head.value)
-    for bunch in _bunches(batches, WORDS_AT_ONCE):
-        joined = pa.concat_batches(bunch)
-        symbols, _ = lexicon.look_up(joined["word"])
-        yield pa.record_batch([symbols, joined["count"]], ["symbol", "count"])
 
+    def tokens(batch: pa.RecordBatch) -> np.ndarray:
+        words, places, rows = _split(batch["text"])
+        return _with_boundaries(lexicon.symbols(words)[places], rows, len(batch))[1:]
 
-def _bigram_counts(head: Broadcast, batches: Batches) -> Batches:
-    lexicon = Lexicon(*head.value)
+    parts = map(tokens, small_batches(batches, "text", SLICE_BYTES))
+    for bunch in _bunches(parts, BIGRAMS_AT_ONCE):
+        yield from contexts_of(np.concatenate([[BOUNDARY], *bunch]), blocks)
 
-    def pairs(batch: pa.RecordBatch) -> np.ndarray:
-        words, places, rows = _split(batch["text"])
-        sequence = _with_boundaries(lexicon.look_up(words)[0][places], rows, len(batch))
-        return sequence[:-1] * lexicon.symbols + sequence[1:]
 
-    for bunch in _bunches(map(pairs, small_batches(batches, "text", SLICE_BYTES)), BIGRAMS_AT_ONCE):
-        counted = np.unique(np.concatenate(bunch), return_counts=True)
-        yield from pa.table(list(counted), ["pair", "count"]).to_batches(BATCH_ROWS)
+def _describe(head: Broadcast, class_of: np.ndarray, batches: Batches) -> Batches:
+    lexicon = Lexicon(*head.value)
+    for bunch in _bunches(batches, WORDS_AT_ONCE):
+        joined = pa.concat_batches(bunch)
+        symbols = lexicon.symbols(joined["word"])
+        own = pa.array(class_of[np.maximum(symbols, 0)].astype(np.int64), mask=symbols < 0)
+        yield with_columns(joined, ending=endings(joined["word"]), symbol=symbols, head_class=own)
 
 
 def _score_head(
     head: Broadcast,
     class_of: np.ndarray,
-    steps: np.ndarray,
+    steps: Broadcast,
     smoothing: float,
     ends: int,
     batches: Batches,
 ) -> Batches:
-    """Each text's sums as if all words outside the head were unknown, and a list of those."""
-    lexicon = Lexicon(*head.value)
+    """Each text's sums and states as if all words outside the head were unknown, and those."""
+    lexicon, states = Lexicon(*head.value), len(steps.value)
     for batch in small_batches(batches, "text", SLICE_BYTES):
         words, places, rows = _split(batch["text"])
-        symbols, counts = lexicon.look_up(words)
+        ranks = lexicon.ranks(words)
+        counts = np.append(0, lexicon.counts)[ranks]
         per_text = partial(np.bincount, minlength=len(batch))
         n_tokens = per_text(rows) + 1
-        rare = (counts == 0)[places]
+        rare = (ranks == 0)[places]
         n_rare = per_text(rows[rare])
         log_counts = per_text(rows, np.log10(counts + smoothing)[places])
-        path = class_of[_with_boundaries(symbols[places], rows, len(batch))]
+        state_of = np.where(ranks > 0, class_of[ranks], states - ENDINGS + endings(words))
+        path = state_of.astype(np.min_scalar_type(states))[places]
+        paths = np.split(path, np.cumsum(n_tokens - 1)[:-1])
         yield with_columns(
             batch.select(["doc_id"]),
             n_tokens=n_tokens,
             n_known=n_tokens - n_rare - (ends == 0),
             log_counts=log_counts + np.log10(ends + smoothing),
-            log_steps=np.add.reduceat(steps[path[:-1], path[1:]], np.cumsum(n_tokens) - n_tokens),
+            path=pa.array([each.tobytes() for each in paths], pa.binary()),
             rare_words=lists(words.take(places[rare]), n_rare),
         )
+
+
+def _walk(steps: np.ndarray, states: pa.BinaryScalar, placed: pa.ListScalar) -> float:
+    """The sum of one text's steps, once its known rare words have their classes.
+
+    ``placed`` has the class of each in the upper half, and its place among the rare words below.
+    """
+    path = np.concatenate([[0], np.frombuffer(states.as_py(), np.min_scalar_type(len(steps))), [0]])
+    if placed.is_valid:
+        classes, places = np.divmod(placed.values.to_numpy(), 1 << 32)
+        path[np.flatnonzero(path >= len(steps) - ENDINGS)[places]] = classes
+    return float(steps[path[:-1], path[1:]].sum())

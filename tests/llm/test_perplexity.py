@@ -11,8 +11,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cartferry.llm import exchange
-from cartferry.llm.perplexity import ENDINGS, Lexicon, fit_class_model, score_texts, word_classes
+from cartferry.llm import exchange, perplexity
+from cartferry.llm.perplexity import ENDINGS, endings, fit_class_model, score_texts, word_classes
 from tests.llm.support import prose, words_of
 from tests.support import rows_of
 
@@ -42,19 +42,65 @@ def test_exchange_finds_the_parts_of_speech_and_beats_unigrams_on_unseen_text(do
     assert fluent.perplexity == pytest.approx(10 ** (-fluent.score / 37))
 
 
+@pytest.mark.parametrize("head_words", [perplexity.HEAD_WORDS, 4])
+def test_rare_words_with_one_ending_are_each_placed_by_their_contexts(docs, head_words):
+    frames = ("the {}ation runs", "we {}ation it")
+    texts = docs([(n, frames[n % 2].format(n)) for n in range(10_000)])
+    model = fit_class_model(texts, classes=10, sweeps=4, head_words=head_words)
+    classes = dict(rows_of(word_classes(model), "word", "class"))
+    nouns, verbs = ({classes[f"{n}ation"] for n in range(kind, 10_000, 2)} for kind in (0, 1))
+    assert len(classes) == 10_004
+    assert not nouns & verbs
+
+
+def test_sweeps_over_many_blocks_move_each_word_as_a_plain_count_would(docs, monkeypatch):
+    monkeypatch.setattr(perplexity, "BLOCK_TOKENS", 200)
+    chance, words = random.Random(1), [f"w{n}" for n in range(60)]
+    texts = [chance.choices(words, range(1, 61), k=50) for _ in range(20)]
+    given = docs([(n, " ".join(text)) for n, text in enumerate(texts)])
+    model = fit_class_model(given, classes=5, sweeps=3, head_words=10)
+    found = dict(rows_of(word_classes(model), "word", "class"))
+    tokens = [None, *found]
+    symbols = np.append(0, perplexity.Lexicon(*model.head.value).symbols(pa.array(list(found))))
+    bigrams = np.zeros((len(tokens), len(tokens)))
+    for a, b in (pair for text in texts for pair in pairwise([None, *text, None])):
+        bigrams[tokens.index(a), tokens.index(b)] += 1
+
+    def likelihood(classes):
+        return exchange.likelihood(np.eye(5)[classes].T @ bigrams @ np.eye(5)[classes])
+
+    def best(classes, symbol):
+        return max(range(1, 5), key=lambda to: likelihood(np.where(symbols == symbol, to, classes)))
+
+    states = [np.where(symbols < 0, 4, np.minimum(symbols, 4))]
+    for sweep in range(3):
+        moved, movers = states[-1].copy(), (symbols != 0) & (symbols % 2 == sweep % 2)
+        moved[movers] = [best(states[-1], symbol) for symbol in symbols[movers]]
+        states.append(moved)
+    assert list(found.values()) == max(states, key=likelihood)[1:].tolist()
+    assert list(found.values()) != states[0][1:].tolist()
+
+
 def test_odd_rows_score_as_the_formulas_say_within_the_head_and_beyond(docs):
     training = [(1, prose(1, 30_000)), *[(2, " The\tTHE É é x\n")] * 2, (3, None), (None, "a b")]
     rows = [*training, (4, ""), (5, f"unseen {prose(5, 50)} {'w' * 99}")]
-    model = fit_class_model(docs(training), classes=4, sweeps=1, free_words=20, head_words=100)
+    model = fit_class_model(docs(training), classes=4, sweeps=1, head_words=100)
+    class_of = dict(rows_of(word_classes(model), "word", "class"))
+    by_ending = [Counter() for _ in range(ENDINGS)]
+    for ending, own in zip(endings(pa.array(list(class_of))), class_of.values(), strict=True):
+        by_ending[ending][own] += 1
+    by_ending = [members or Counter(class_of.values()) for members in by_ending]
+    shares = [{own: n / members.total() for own, n in members.items()} for members in by_ending]
 
     def classed(text):
-        words = words_of(text)
-        symbols, _ = Lexicon(*model.head.value).look_up(pa.array(words, pa.string()))
-        return [(None, 0), *zip(words, model.class_of[symbols], strict=True), (None, 0)]
+        return [(None, 0), *((word, class_of.get(word)) for word in words_of(text)), (None, 0)]
+
+    def memberships(word, own):
+        return (shares[endings(pa.array([word]))[0]] if own is None else {own: 1}).items()
 
     counts = Counter(token for _, text in training for token in classed(text)[1:])
     pairs = Counter((a[1], b[1]) for _, text in training for a, b in pairwise(classed(text)))
-    masses = Counter(model.class_of[1 : 1 + ENDINGS])
+    masses = sum(map(Counter, shares), Counter())
     for (_, own), count in counts.items():
         masses[own] += count + 1
 
@@ -63,6 +109,13 @@ def test_odd_rows_score_as_the_formulas_say_within_the_head_and_beyond(docs):
         prior = masses[second] / masses.total()
         return (pairs[first, second] + len(followers) * prior) / (sum(followers) + len(followers))
 
+    def probability(a, b):
+        return sum(
+            share * part * transition(first, second) * (counts[b] + 1) / masses[second]
+            for first, share in memberships(*a)
+            for second, part in memberships(*b)
+        )
+
     assert sum(transition(0, second) for second in masses) == pytest.approx(1)
     assert (model.tokens, model.distinct_tokens) == (counts.total(), len(counts))
     scored = score_texts(docs(rows), model).collect()
@@ -70,10 +123,7 @@ def test_odd_rows_score_as_the_formulas_say_within_the_head_and_beyond(docs):
     for row in scored:
         start, *tokens = classed(dict(rows)[row.doc_id])
         unigram = (math.log10((counts[t] + 1) / (model.tokens + len(counts) + 1)) for t in tokens)
-        steps = (
-            math.log10(transition(a[1], b[1]) * (counts[b] + 1) / masses[b[1]])
-            for a, b in pairwise([start, *tokens])
-        )
+        steps = (math.log10(probability(a, b)) for a, b in pairwise([start, *tokens]))
         expected = len(tokens), sum(token in counts for token in tokens), sum(unigram), sum(steps)
         assert row[1:5] == pytest.approx(expected)
 
