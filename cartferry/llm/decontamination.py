@@ -8,7 +8,8 @@ which counts only if it fills the slots consistently: "Tom gives Ann 3 miles ...
 
 A bit filter of bounded size keeps nearly all windows of the corpus from ever becoming rows. The
 benchmark itself may be of any size: a fuller filter only lets more windows through to the join.
-Wording that many items share, such as a preamble, is matched per layout and not per item.
+Wording that many items share, such as a preamble, is first matched per layout. Only a document in
+which a layout leaks is then compared with the items that have it.
 """
 
 from __future__ import annotations
@@ -71,6 +72,7 @@ WINDOWS = (
 )
 WINDOW_KEY = ["as_template", "hash"]
 ITEM_READING = ["item_hash", "as_template"]
+PAIR = ["doc_id", *KEY, "item_id", "item_hash"]
 
 
 @dataclass(frozen=True)
@@ -87,8 +89,7 @@ class Matching:
     min_consistency: float = 0.9
     """The share of an alignment's slots that must not contradict the others."""
     stock_uses: int = 16
-    """A window that the benchmark uses more often is stock wording. This bears on which items are
-    named for a document, never on whether it is contaminated."""
+    """A window that the benchmark uses more often is stock wording. No result depends on this."""
     number_words: str = NUMBER_WORDS
     units: str = UNITS
     sentence_openers: str = SENTENCE_OPENERS
@@ -154,9 +155,6 @@ def find_leaks(
     whole; null and empty ones, on either side, match nothing. Items with the same text count once,
     under the smallest id, and so do repeated rows. Ids may be null. Other columns are ignored, and
     an empty table on either side gives no rows.
-
-    Where a document has only stock wording, one item is named for each way in which the items space
-    that wording: the shortest, and among equals the one with the smallest id.
     """
     return _leaks(docs, benchmark, matching).drop(*KEY)
 
@@ -184,15 +182,19 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = DEFAULT_MATCHING
 ) -> DataFrame:
     """The rows, with all their own columns, in which ``find_leaks`` finds nothing."""
-    leaks = _leaks(docs, benchmark, matching)
+    leaks = _leaks(docs, benchmark, matching, every_item=False)
     return packed(docs).join(leaks.select(*KEY), KEY, "left_anti").select("row.*")
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+def _leaks(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching, every_item: bool = True
+) -> DataFrame:
+    """All leaks, or without ``every_item`` at least one for each document that has any."""
+
     def build() -> DataFrame:
         wanted = settle(_item_windows(benchmark, matching))
         seen = settle(_document_windows(docs, wanted, matching))
-        return _judge(_matches(seen, wanted, matching), matching)
+        return _judge(_matches(seen, wanted, matching, every_item), matching)
 
     return distil(build)
 
@@ -283,29 +285,35 @@ def _window_rows(
     )
 
 
-def _matches(seen: DataFrame, wanted: DataFrame, matching: Matching) -> DataFrame:
+def _matches(seen: DataFrame, wanted: DataFrame, matching: Matching, every_item: bool) -> DataFrame:
     """Equal windows of documents and items, without pairing all that share some stock wording.
 
-    An item's stock windows are joined only to the documents that have one of its other windows.
-    What stock wording proves by itself is judged on the ``_stand_ins``.
+    An item's stock windows are joined only to the documents that have one of its other windows,
+    or in which the stock wording of its stand-in is a leak by itself.
     """
     uses = wanted.groupBy(*WINDOW_KEY).count()
     crowded = settle(uses.where(F.col("count") > matching.stock_uses).select(*WINDOW_KEY))
-    wanted = wanted.withColumn("stands_in", F.lit(False))
     if crowded.isEmpty():
         return salted_join(seen, wanted, WINDOW_KEY)
 
     stock = settle(salted_join(wanted, crowded, WINDOW_KEY, "left_semi"))
     telling = salted_join(wanted, crowded, WINDOW_KEY, "left_anti")
-    sought = settle(stack([telling, _stand_ins(stock, matching)]))
-    direct = settle(salted_join(seen, sought, WINDOW_KEY))
-    pairs = direct.where("NOT stands_in").select(*KEY, *ITEM_READING).distinct()
-    remaining = salted_join(pairs, stock, ITEM_READING, keys_like=direct)
+    direct = settle(salted_join(seen, settle(telling), WINDOW_KEY))
+    pair = [*KEY, *ITEM_READING]
+
+    members = settle(_stand_ins(stock, matching))
+    sought = settle(stock.join(members.where("member = item_hash"), ITEM_READING, "left_semi"))
+    hits = settle(_leaking(salted_join(seen, sought, WINDOW_KEY), matching).select(*pair))
+    # A stand-in is proof enough, unless its other windows may yet contradict its stock wording.
+    unsettled = hits if every_item else hits.join(direct, pair, "left_semi")
+    others = unsettled.join(members, ITEM_READING).withColumn("item_hash", F.col("member"))
+    pairs = settle(stack([each.select(*pair) for each in (direct, hits, others)]).distinct())
+    remaining = salted_join(pairs, stock, ITEM_READING)
     return stack([direct, remaining.join(seen, [*KEY, *WINDOW_KEY])])
 
 
 def _stand_ins(stock: DataFrame, matching: Matching) -> DataFrame:
-    """The stock windows of one item for each wording that is enough for a leak.
+    """Each ``member`` whose stock wording is enough for a leak, and its stand-in's ``item_hash``.
 
     Items share a wording if their stock windows are the same, lie as far apart and repeat values in
     the same slots. They all align alike with any document, and the shortest is covered most.
@@ -324,23 +332,34 @@ def _stand_ins(stock: DataFrame, matching: Matching) -> DataFrame:
         F.transform("slots", lambda value: F.array_position("slots", value)),
     )
     shortest = F.min_by("item_hash", F.struct("length", "item_id", "item_hash"))
-    chosen = (
+    members = (
         items.where(enough)
         .withColumn("slots", F.flatten("windows.slots"))
-        .groupBy("as_template", wording.alias("wording"))
-        .agg(shortest.alias("item_hash"))
+        .select("item_id", *ITEM_READING, "length", wording.alias("wording"))
     )
-    return stock.join(chosen, ITEM_READING, "left_semi").withColumn("stands_in", F.lit(True))
+    chosen = members.groupBy("as_template", "wording").agg(shortest.alias("item_hash"))
+    named = members.withColumnRenamed("item_hash", "member")
+    return named.join(chosen, ["as_template", "wording"]).select("member", *ITEM_READING)
 
 
 def _judge(matches: DataFrame, matching: Matching) -> DataFrame:
-    """The leaks among the matched windows.
+    """The leaks among the matched windows, each in its better reading."""
+    better = F.struct("coverage", ~F.col("as_template"))
+    return (
+        _leaking(matches, matching)
+        .groupBy(*PAIR)
+        .agg(*(F.max_by(name, better).alias(name) for name in ("coverage", "changed_slots")))
+        .drop("item_hash")
+    )
+
+
+def _leaking(matches: DataFrame, matching: Matching) -> DataFrame:
+    """The readings in which the matched windows amount to a leak.
 
     One shuffle serves all groupings, and no group holds more than the tokens of one item.
     """
-    pair = ["doc_id", *KEY, "item_id", "item_hash"]
-    reading = [*pair, "as_template", "stands_in", "length"]
-    tokens = matches.repartition(*pair).select(
+    reading = [*PAIR, "as_template", "length"]
+    tokens = matches.repartition(*PAIR).select(
         *reading,
         "at",
         (F.col("seen_at") - F.col("at")).alias("offset"),
@@ -376,12 +395,6 @@ def _judge(matches: DataFrame, matching: Matching) -> DataFrame:
             F.max_by("changed", F.struct("size", -F.col("changed"))).alias("changed_slots"),
         )
     )
-    leaks = covered.where(
+    return covered.where(
         (F.col("coverage") >= matching.min_coverage) | (F.col("longest") >= matching.min_tokens)
     )
-    better = F.struct("coverage", ~F.col("as_template"), ~F.col("stands_in"))
-    return (
-        leaks.groupBy(*pair)
-        .agg(*(F.max_by(name, better).alias(name) for name in ("coverage", "changed_slots")))
-        .drop("item_hash")
-    )

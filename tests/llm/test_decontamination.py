@@ -42,7 +42,7 @@ def test_changed_values_are_caught_only_if_they_fill_the_slots_consistently(docs
     ]
 
 
-def test_stock_wording_flags_the_same_documents_without_naming_every_item(docs, table, as_if_large):
+def test_stock_wording_gives_the_same_leaks_as_the_plain_join(docs, table, as_if_large):
     # A made-up preamble, and at one of two distances a closing line that is too short for a leak.
     preamble = "the following are questions with several answers of which only one can be right"
     closing = "give your answer as a single capital letter"
@@ -65,14 +65,19 @@ def test_stock_wording_flags_the_same_documents_without_naming_every_item(docs,
 
     found = rows_of(find_leaks(given, benchmark))
     assert [leak[:2] for leak in found] == [
-        *((1, 0), (1, 1), (3, 0), (3, 1), (3, 7), (4, 9)),
-        *((5, 100), (6, 200)),
+        *((number, item) for number in (1, 3) for item in framed),
+        (4, 9),
+        *((5, item) for item in family),
+        (6, 200),
     ]
     every_pair = rows_of(find_leaks(given, benchmark, Matching(stock_uses=1000)))
-    assert set(found) < set(every_pair)
+    assert found == every_pair
     # Five names must not become two, whichever way the windows are joined.
     assert (5, 200) not in [leak[:2] for leak in every_pair]
     assert {leak[0] for leak in found} == {leak[0] for leak in every_pair}
+    counted = rows_of(flag_contaminated(given, benchmark), "doc_id", "n_items")
+    assert counted == [(1, 40), (2, 0), (3, 40), (4, 1), (5, 40), (6, 1)]
+    assert rows_of(drop_contaminated(given, benchmark), "doc_id") == [(2,)]
 
 
 def test_odd_rows_each_get_a_flag(docs, table):
