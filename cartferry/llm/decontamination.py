@@ -4,7 +4,8 @@ Each text is read twice, without case and punctuation: as it stands, and as a *t
 numbers, names and units are typed placeholders. Windows of both readings are hash-joined to those
 of the benchmark. The matches of a document and an item that lie at one offset form an *alignment*,
 which counts only if it fills the slots consistently: "Tom gives Ann 3 miles ... Tom" matches
-"Raj gives Mia 8 km ... Raj", but not "Raj gives Mia 8 km ... Lee".
+"Raj gives Mia 8 km ... Raj", but not "Raj gives Mia 8 km ... Lee". A window that is nearly all
+placeholders proves nothing by itself, so it is widened, if need be to the item's whole template.
 
 A bit filter of bounded size keeps nearly all windows of the corpus from ever becoming rows. The
 benchmark itself may be of any size: a fuller filter only lets more windows through to the join.
@@ -14,7 +15,7 @@ which a layout leaks is then compared with the items that have it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -210,7 +211,13 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
                 fitting = np.minimum(np.bincount(reading.row), widths[-1])[reading.row]
                 for width, hashes in _window_hashes(reading, widths):
                     starts = np.flatnonzero(fitting[: len(hashes)] == width)
-                    yield _window_rows(owners, reading, width, hashes, starts)
+                    starts = starts[_in_one_text(reading, starts, width)]
+                    sparse = _is_sparse(reading, width)[starts]
+                    worded = starts[~sparse]
+                    yield _window_rows(owners, reading, worded, width, hashes[worded])
+                    if sparse.any():
+                        spans = _widened(reading, starts[sparse], width)
+                        yield _window_rows(owners, reading, *spans, _hasher(reading)(*spans))
 
     first_id = F.min(F.col("item_id").cast("bigint")).alias("item_id")
     items = benchmark.groupBy(text_bytes()).agg(first_id)
@@ -231,10 +238,11 @@ def _document_windows(docs: DataFrame, wanted: DataFrame, matching: Matching) ->
         for batch in small_batches(batches, "bytes", SCAN_BYTES):
             owners = batch.select(["doc_id", *KEY])
             for reading in read(batch["bytes"].to_pylist()):
-                for width, hashes in _window_hashes(reading, widths):
+                for width, starts, hashes in _candidates(reading, widths, matching.window):
                     bits = (hashes >> np.uint64(shift)).view(np.int64)
-                    starts = np.flatnonzero(shared.value[bits >> 6] >> (bits & 63) & 1)
-                    yield _window_rows(owners, reading, width, hashes, starts)
+                    kept = np.flatnonzero(shared.value[bits >> 6] >> (bits & 63) & 1)
+                    kept = kept[_in_one_text(reading, starts[kept], width)]
+                    yield _window_rows(owners, reading, starts[kept], width, hashes[kept])
 
     return (
         docs.select(doc_id(), *key_columns(), text_bytes())
@@ -254,9 +262,13 @@ def _bit_filter(windows: DataFrame, shift: int) -> np.ndarray:
     return words
 
 
+def _symbols(reading: Reading) -> np.ndarray:
+    return np.where(reading.kind == LITERAL, reading.value, reading.kind.astype(np.uint64))
+
+
 def _window_hashes(reading: Reading, widths: Sequence[int]) -> Iterator[tuple[int, np.ndarray]]:
     """For each width, the hash of the window that starts at each token."""
-    symbols = np.where(reading.kind == LITERAL, reading.value, reading.kind.astype(np.uint64))
+    symbols = _symbols(reading)
     hashes = np.zeros(len(symbols) + 1, np.uint64)
     for width in range(1, max(widths, default=0) + 1):
         hashes = (hashes[:-1] + symbols[width - 1 :]) * SPREAD
@@ -264,20 +276,86 @@ def _window_hashes(reading: Reading, widths: Sequence[int]) -> Iterator[tuple[in
             yield width, hashes
 
 
+def _hasher(reading: Reading) -> Callable[[np.ndarray, np.ndarray | int], np.ndarray]:
+    """A function from starts and widths to those ``_window_hashes``, as fast for any width."""
+    symbols = _symbols(reading)
+    powers = np.cumprod(np.full(len(symbols) + 1, SPREAD))
+    inverses = np.cumprod(np.full(len(symbols), pow(int(SPREAD), -1, 1 << 64), np.uint64))
+    sums = np.append(np.uint64(0), np.cumsum(symbols * inverses))
+    return lambda starts, widths: (sums[starts + widths] - sums[starts]) * powers[starts + widths]
+
+
+def _in_one_text(reading: Reading, starts: np.ndarray, width: int) -> np.ndarray:
+    return reading.row[starts] == reading.row[starts + width - 1]
+
+
+def _is_sparse(reading: Reading, width: int) -> np.ndarray:
+    """Whether the window that starts at each token is nearly all placeholders."""
+    literals = np.append(0, np.cumsum(reading.kind == LITERAL))
+    return 3 * (literals[width:] - literals[:-width]) <= width
+
+
+def _widened(reading: Reading, starts: np.ndarray, width: int) -> np.ndarray:
+    """The starts and the widths of the windows that take the place of these sparse ones.
+
+    Each grows forwards, and also backwards, until it has as many different words as its first width
+    called for. If neither is enough it becomes the whole text, provided that has a word at all.
+    """
+
+    def reach(places: range) -> int | None:
+        words = set()
+        for place in places:
+            if reading.kind[place] == LITERAL:
+                words.add(reading.value[place])
+                if 3 * len(words) > width:
+                    return place
+        return None
+
+    spans = set()
+    bounds = (np.searchsorted(reading.row, reading.row[starts], side) for side in ("left", "right"))
+    for start, first, after in zip(starts, *bounds, strict=True):
+        last = start + width - 1
+        grown = (start, reach(range(start, after))), (reach(range(last, first - 1, -1)), last)
+        if enough := [span for span in grown if None not in span]:
+            spans.update(enough)
+        elif (reading.kind[first:after] == LITERAL).any():
+            spans.add((first, after - 1))
+    windows = [(start, last + 1 - start) for start, last in sorted(spans)]
+    return np.array(windows, np.int64).reshape(-1, 2).T
+
+
+def _candidates(reading: Reading, widths: Sequence[int], window: int) -> Iterator[tuple]:
+    """For each width, the starts and the hashes of the windows that could equal an item's."""
+    places = np.arange(len(reading.row))
+    for width, hashes in _window_hashes(reading, [each for each in widths if each <= window]):
+        yield width, places[: len(hashes)], hashes
+
+    # A widened window has a sparse one in it.
+    wider = [each for each in widths if each > window and reading.as_template]
+    if wider and len(sparse := np.flatnonzero(_is_sparse(reading, window))):
+        places, hashes_of = places[: sparse[-1] + 1], _hasher(reading)
+        least = np.repeat(sparse, np.diff(sparse, prepend=-1)) + window - places
+        for width in wider:
+            starts = np.flatnonzero(least <= width)
+            starts = starts[starts + width <= len(reading.row)]
+            yield width, starts, hashes_of(starts, width)
+
+
 def _window_rows(
-    owners: pa.RecordBatch, reading: Reading, width: int, hashes: np.ndarray, starts: np.ndarray
+    owners: pa.RecordBatch,
+    reading: Reading,
+    starts: np.ndarray,
+    widths: np.ndarray | int,
+    hashes: np.ndarray,
 ) -> pa.RecordBatch:
-    """Those of the windows that lie in one text and are not nearly all placeholders."""
-    starts = starts[reading.row[starts] == reading.row[starts + width - 1]]
-    literals = (reading.kind[starts[:, None] + np.arange(width)] == LITERAL).sum(axis=1)
-    starts = starts[3 * literals > width]
-    rows, widths = reading.row[starts], np.full(len(starts), width)
+    """The windows as ``WINDOWS``, each after the columns of its text's owner."""
+    rows, widths = reading.row[starts], np.full(len(starts), widths)
     first, after = (np.searchsorted(reading.row, rows, side) for side in ("left", "right"))
     tokens = ranges(starts, widths)
     return with_columns(
         owners.take(rows),
         as_template=np.full(len(starts), reading.as_template),
-        hash=hashes[starts].view(np.int64),
+        hash=hashes.view(np.int64),
         at=starts - first,
         length=after - first,
         values=lists(reading.value[tokens].view(np.int64), widths),

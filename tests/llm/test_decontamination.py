@@ -80,6 +80,28 @@ def test_stock_wording_gives_the_same_leaks_as_the_plain_join(docs, table, as_if
     assert rows_of(drop_contaminated(given, benchmark), "doc_id") == [(2,)]
 
 
+def test_items_dense_in_values_are_found_with_other_values(docs, table):
+    # Made-up benchmark questions, and a made-up price list that is none of them.
+    prices = "{} kg at {} dollars, {} {} kg at {} dollars, {} {} kg at {} dollars."
+    question = "{} buys " + prices + " Who pays most?"
+    terse = "{} {} km, {} {} km, {} {} km: how far?"
+    items = [
+        (1, question.format("Tom", 3, 5, "Ann", 2, 7, "Raj", 4, 6)),
+        (2, terse.format("Tom", 1, "Ann", 2, "Raj", 3)),
+    ]
+    copy = question.format("Mia", 8, 9, "Lee", 1, 12, "Bo", 10, 11)
+    passages = {
+        1: copy,
+        2: copy.replace("most", "least"),
+        3: terse.format("Mia", 7, "Lee", 8, "Bo", 9),
+        4: question.format("Mia", 8, 9, "Mia", 1, 12, "Mia", 10, 11),
+        5: "Mia sold " + prices.format(8, 9, "Lee", 1, 12, "Bo", 10, 11),
+    }
+    given = docs([(number, within(number, passage)) for number, passage in passages.items()])
+    found = rows_of(find_leaks(given, table(ITEMS, items)))
+    assert found == [(1, 1, 1.0, 9), (2, 1, 21 / 22, 9), (3, 2, 1.0, 6)]
+
+
 def test_odd_rows_each_get_a_flag(docs, table):
     short, numbers = "which planet has nine moons", " ".join(map(str, range(20)))
     items = [(7, ORIGINAL), (3, ORIGINAL), (4, short), (5, "too short"), (6, numbers)]
