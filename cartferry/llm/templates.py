@@ -7,7 +7,8 @@ vector* says how often it occurs on each page of the host.
 1. Frequent tokens with the same vector form an *equivalence class*: one template part made them.
 2. A class is *valid* if its tokens keep one order on its pages and it lies within a valid class.
 3. Nested, the valid classes are the template. Text in them is fixed; all other text fills *slots*.
-4. A page's main text is what fills the slots of the region where the host puts most of its prose.
+4. A page's main text is what fills the slots of the region where the host puts most of its prose,
+   and the slots beside it that are no furniture, menus or records.
 
 A vector is held as a hash that is summed up page by page, so the pages of a host never meet in one
 task. Only its frequent tokens do, and those are at most ``1 / min_share`` times an average page's.
@@ -26,7 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from cartferry.llm.arrays import Batches, small_batches, with_columns
-from cartferry.llm.markup import FRAME, LISTS, NEVER_CONTENT, REGIONS, Outline
+from cartferry.llm.markup import FRAME, LISTS, NEVER_CONTENT, REGIONS, Block, Outline
 from cartferry.llm.reputation import url_host
 from cartferry.llm.steps import distil, settle
 from cartferry.operators.skew import salted_join
@@ -48,6 +49,8 @@ ARTICLE_WEIGHT, RECORD_WEIGHT, FIXED_WEIGHT = 8.0, 0.15, 0.05
 # A list or region with this share of its text in links is a menu.
 MENU_SHARE = 0.7
 
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
 OCCURRENCES = """array<struct<
     token: bigint, parent: bigint, depth: int, kind: string, count: int, first: int, last: int,
     chars: bigint>>"""
@@ -156,27 +159,53 @@ def nest(members: list[dict]) -> list[dict]:
 
 
 def main_text(page: Outline, template: Template) -> str:
-    """What fills the slots of the page's main region, and its headline."""
+    """What fills the slots in and beside the page's main region, and its headline.
+
+    Only an ``<article>`` or ``<main>`` says that nothing outside it belongs to the text.
+    """
     furniture = _furniture(page)
     main, is_copy = _main_region(page, template, furniture)
     plain = _sums_below(page, ((block.element, block.plain_chars) for block in page.blocks))
     whole = _sums_below(page, ((block.element, len(block.text)) for block in page.blocks))
 
-    inside = [number == main for number in range(len(page.elements))]
-    for number, element in enumerate(page.elements[main + 1 :], main + 1):
+    outermost, around = main, {main}
+    while outermost and page.elements[outermost].tag not in ("article", "main"):
+        around.add(outermost := page.elements[outermost].parent)
+    in_main = [number == main for number in range(len(page.elements))]
+    inside = [number in around for number in range(len(page.elements))]
+    for number, element in enumerate(page.elements[outermost + 1 :], outermost + 1):
+        in_main[number] |= in_main[element.parent]
         groups = element.tag in LISTS or element.tag in REGIONS
         is_menu = groups and plain[number] < (1 - MENU_SHARE) * whole[number]
-        inside[number] = inside[element.parent] and not is_menu
+        is_record = not in_main[number] and template.get(element.token, {}).get("role") == RECORD
+        inside[number] |= inside[element.parent] and not is_menu and not is_record
+
+    filled = [block for block in page.blocks if is_copy or block.token not in template]
     slots = [
-        (block, inside[block.element], page.elements[block.element].tag == "h1")
-        for block in page.blocks
-        if not furniture[block.element] and (is_copy or block.token not in template)
+        (block, inside[block.element] and not stray, page.elements[block.element].tag == "h1")
+        for block, stray in zip(filled, _strays(page, filled, in_main, around), strict=True)
+        if not furniture[block.element]
     ]
     headless = not any(within and is_headline for _, within, is_headline in slots)
     kept = (block for block, within, is_headline in slots if within or is_headline and headless)
     return "\n".join(block.text for block in kept)
 
 
+def _strays(page: Outline, blocks: list[Block], in_main: list[bool], around: set) -> Iterator[bool]:
+    """For each block, whether it lies outside the main region and is no part of the article.
+
+    Such are links that stand loose around that region, and text that is set in no paragraph above
+    the article's opening heading, as a banner is.
+    """
+    elements = [page.elements[block.element] for block in blocks]
+    heading = next((at for at, element in enumerate(elements) if element.tag in HEADINGS), 0)
+    opens = not any(in_main[block.element] for block in blocks[:heading])
+    for at, (block, element) in enumerate(zip(blocks, elements, strict=True)):
+        is_banner = opens and at < heading and element.region == block.element
+        is_link = block.plain_chars < (1 - MENU_SHARE) * len(block.text)
+        yield not in_main[block.element] and (is_banner or is_link and element.region in around)
+
+
 def _furniture(page: Outline) -> list[bool]:
     """For each element, whether the markup says that it lies outside the content."""
     plain = _sums_below(page, ((block.element, block.plain_chars) for block in page.blocks))

@@ -67,6 +67,21 @@ def test_the_template_finds_the_article_where_the_markup_gives_no_hint(table, as
     assert [token.class_id for token in tokens if token.role == FIXED_TEXT] == [root.class_id] * 2
 
 
+def test_an_article_in_sibling_regions_is_kept_whole(table):
+    layout = """<nav>Home</nav><div class="lead">{}</div><div class="text"><p>{}</p></div>
+        <div class="end"><p>{}</p></div><a href="/next">Next</a>"""
+    articles = [[prose(n, 30), prose(n + 100, 100), prose(n + 200, 3)] for n in range(6)]
+    rows = []
+    for n, article in enumerate(articles):
+        remarks = (f'<div class="e"><p>{prose(300 + 9 * n + k, 9)}</p></div>' for k in range(n))
+        page = f'{layout.format(*article)}{"".join(remarks)}<div class="g">Visit us again.</div>'
+        rows.append((n, f"http://news.example/{n}", page))
+    assert rows_of(extract_main_text(table(PAGES, rows)), "page_id", "text") == [
+        (n, "\n".join(article)) for n, article in enumerate(articles)
+    ]
+    assert alone("<h1>T</h1>" + layout.format(*articles[0])) == "\n".join(["T", *articles[0]])
+
+
 def test_a_class_without_a_steady_order_is_not_valid(table):
     halves = ['<div class="x">left</div>', '<div class="y">right</div>']
     rows = [
