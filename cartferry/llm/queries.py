@@ -19,7 +19,9 @@ from cartferry.llm import (
     reputation,
     simhash,
     templates,
+    token_counts,
 )
+from cartferry.llm.encoders import Vocabulary
 from cartferry.llm.reputation import ALLOW, BLOCK, Rule
 from cartferry.operators.skew import salted_join
 from cartferry.sources.tables import table_path
@@ -35,6 +37,8 @@ URL_RULES = (
 SOURCE_WEIGHTS = [3.0, 1.0, 2.0]
 MIX_RECIPE = mixing.Recipe(share=1.5, max_epochs=2)
 
+TOKENIZER, CONTEXT_TOKENS = "byte_bpe_50k.json", 512
+
 
 def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
     """One of the corpus tables."""
@@ -142,3 +146,13 @@ def page_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     extracted = templates.extract_main_text(read_table(spark, corpus_dir, "pages"))
     n_chars = F.length("text").cast("bigint").alias("n_chars")
     return extracted.select("page_id", "url", "text", n_chars, "has_template")
+
+
+def document_tokens(
+    spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How many tokens each document has, and whether that is more than a context holds."""
+    docs = read_table(spark, corpus_dir, "documents")
+    counts = token_counts.count_tokens(docs, Vocabulary.read(TOKENIZER, tokenizer_dir))
+    over_limit = (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
+    return counts.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_chunks")
