@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sized
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +21,27 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed * SPREAD
 
 
+def slices(sizes: np.ndarray, most: int) -> Iterator[slice]:
+    """Consecutive slices in which the sizes add up to about that much."""
+    firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // most, prepend=-1)).tolist()
+    return map(slice, firsts, [*firsts[1:], len(sizes)])
+
+
 def text_slices(texts: pa.Array, most_bytes: int) -> Iterator[slice]:
     """Consecutive slices with about that much text each. A longer text is never cut."""
-    sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + 1
-    firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // most_bytes, prepend=-1)).tolist()
-    return map(slice, firsts, [*firsts[1:], len(texts)])
+    return slices(pc.binary_length(texts).to_numpy().astype(np.int64) + 1, most_bytes)
+
+
+def bunches(parts: Iterable[Sized], size: int) -> Iterator[list]:
+    """The parts in lists whose lengths add up to about ``size``."""
+    bunch, held = [], 0
+    for part in parts:
+        bunch.append(part)
+        if (held := held + len(part)) >= size:
+            yield bunch
+            bunch, held = [], 0
+    if bunch:
+        yield bunch
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int) -> Batches:

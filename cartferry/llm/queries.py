@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartferry.llm import (
+    collocations,
     decontamination,
+    lexical,
     mixing,
     neighbours,
     perplexity,
@@ -148,6 +150,18 @@ def page_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return extracted.select("page_id", "url", "text", n_chars, "has_template")
 
 
+def phrase_collocations(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The 2,000 tightest phrases of each language, among those that occur a hundred times."""
+    return collocations.top_collocations(read_table(spark, corpus_dir, "documents"))
+
+
+def lexical_matches(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return lexical.search(
+        read_table(spark, corpus_dir, "documents"), read_table(spark, corpus_dir, "benchmark")
+    )
+
+
 def document_tokens(
     spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
