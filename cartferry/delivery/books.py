@@ -1,4 +1,4 @@
-"""The ledger of delivered records and the log of failures. Both are derived from replies."""
+"""The books that follow from the replies: ids, errors, and how often each record has failed."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartferry.operators.keyed import latest_per_key
-from cartferry.operators.replies import RECORD, failures, ledger_entries, target_ids
+from cartferry.operators.replies import RECORD, failed_records, failures, ledger_entries, target_ids
 from cartferry.sources.tables import Journal
 
 LEDGER_SCHEMA = """
@@ -20,9 +20,6 @@ ERROR_LOG_SCHEMA = """
 # An id that was adopted from the target has no reply. It ranks below every one that has.
 ADOPTED = -(2**63)
 
-# A book is merged into one table when it has more batches than this.
-MOST_BATCHES = 16
-
 
 class Ledger:
     """Maps each delivered record's natural key to its id in the target.
@@ -32,6 +29,7 @@ class Ledger:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.journal = Journal(spark, path, LEDGER_SCHEMA)
+        self.removed = Journal(spark, f"{path}/removed", f"{LEDGER_SCHEMA}, reason string")
 
     def read(self) -> DataFrame:
         """One entry per record: that of its latest creation."""
@@ -48,12 +46,13 @@ class Ledger:
         """
         entries = ledger_entries(replies)
         if not fresh:
-            stored = self.journal.read().groupBy(*RECORD).agg(F.max("reply_id").alias("_stored"))
+            known = self.journal.read().unionByName(self.removed.read().drop("reason"))
+            stored = known.groupBy(*RECORD).agg(F.max("reply_id").alias("_stored"))
             entries = entries.join(stored, RECORD, "left").where(
                 "_stored IS NULL OR reply_id > _stored"
             )
         self.journal.append(entries)
-        self.journal.compact(MOST_BATCHES)
+        self.journal.compact()
 
     def adopt(self, ids: DataFrame) -> None:
         """Add ``(entity, record_key, target_id)`` for the records that have no id yet."""
@@ -61,6 +60,13 @@ class Ledger:
         origin = {"reply_id": F.lit(ADOPTED), "attempt": F.lit(0)}
         self.journal.append(new.withColumns(origin | {"recorded_at": F.localtimestamp()}))
 
+    def remove(self, entries: DataFrame, reason: str) -> None:
+        """Make the records of these entries pending again. No earlier reply brings an id back."""
+        if not entries.isEmpty():
+            batch = self.removed.append(entries.withColumn("reason", F.lit(reason)))
+            gone = self.removed.read([batch]).select(*RECORD)
+            self.journal.replace(self.journal.read().join(gone, RECORD, "left_anti"))
+
 
 class ErrorLog:
     """Every refused or unreadable reply, with the payload that caused it."""
@@ -81,4 +87,43 @@ class ErrorLog:
         if not fresh:
             entries = entries.join(self.read().select("reply_id"), "reply_id", "left_anti")
         self.journal.append(entries)
-        self.journal.compact(MOST_BATCHES)
+        self.journal.compact()
+
+
+class FailureBook:
+    """Counts the runs that sent a record in vain, and sets the record aside at the ``limit``.
+
+    A refusal that its repair overcomes is no failure, and neither is an outage of the target.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, limit: int) -> None:
+        if limit < 1:
+            raise ValueError("a record must be allowed to fail at least once")
+        record = "entity string, record_key string"
+        self.limit = limit
+        self.journal = Journal(spark, path, f"{record}, reply_id bigint")
+        self.set_aside = Journal(spark, f"{path}/set_aside", f"{record}, failures int")
+
+    def counts(self) -> DataFrame:
+        """``(entity, record_key, failures)`` of each record that has ever failed."""
+        runs = self.journal.read().distinct()
+        return runs.groupBy(*RECORD).agg(F.count("*").cast("int").alias("failures"))
+
+    def given_up(self, entity: str) -> DataFrame:
+        """The ``record_key`` of the entity's records that are set aside."""
+        return self.set_aside.read_part("entity", entity).select("record_key")
+
+    def record(self, replies: DataFrame, *, fresh: bool = False) -> None:
+        """Count the failures among one run's replies, ``fresh`` or not: none counts twice."""
+        self.journal.append(failed_records(replies))
+        hopeless = self.counts().where(F.col("failures") >= self.limit)
+        new = hopeless.join(self.set_aside.read(), RECORD, "left_anti")
+        if not new.isEmpty():
+            self.set_aside.append(new)
+        for book in (self.journal, self.set_aside):
+            book.compact()
+
+    def release(self, records: DataFrame) -> None:
+        """Forget the failures of these ``(entity, record_key)``, so that they are sent again."""
+        for book in (self.journal, self.set_aside):
+            book.replace(book.read().join(records.select(*RECORD), RECORD, "left_anti"))

@@ -1,8 +1,9 @@
 """Resumable delivery: requests go out in waves, and each wave's replies are stored before the next.
 
-The stored replies are the record of what happened; the ledger and the error log follow from them,
-and take in all waves of a delivery at once. A run that dies loses at most the replies of the wave
-in flight. Those requests are sent again, under the same idempotency keys.
+The stored replies are the record of what happened. The books follow from them and take in many
+waves at once; a cursor says how far they are, and the replies behind it are merged. A run that dies
+loses at most the replies of the wave in flight. Those requests are sent again, under the same
+idempotency keys.
 """
 
 from __future__ import annotations
@@ -12,15 +13,15 @@ import logging
 import math
 from collections.abc import Callable, Iterable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cartferry.delivery.books import ErrorLog, Ledger
-from cartferry.delivery.sender import send
+from cartferry.delivery.books import ErrorLog, FailureBook, Ledger
+from cartferry.delivery.sender import REPLY_SCHEMA, send
 from cartferry.delivery.transport import Transport
 from cartferry.operators.ranking import with_rank
-from cartferry.operators.replies import answers, created_ids, ledger_entries, refusals
-from cartferry.sources.extracts import SOURCE_SCHEMAS
+from cartferry.operators.replies import carried_out, created_ids, ledger_entries, refusals
+from cartferry.settings import DEFAULTS
 from cartferry.sources.files import Folder
 from cartferry.sources.scratch import materialize, short_lived
 from cartferry.sources.tables import Journal, concurrently
@@ -29,8 +30,8 @@ log = logging.getLogger(__name__)
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# Marks a batch of replies that the books have taken in.
-BOOKED = "_BOOKED"
+# A long delivery brings the books up to date after so many waves.
+WAVES_PER_BOOKING = 64
 
 
 class WrongTarget(RuntimeError):
@@ -42,17 +43,23 @@ class TargetDown(RuntimeError):
 
 
 class Courier:
-    """Delivers requests and keeps the replies, the ledger and the error log under one path.
+    """Delivers requests, and keeps the replies and the books under one path.
 
-    Any wave, or round of retries, in which no request is answered raises ``TargetDown``.
+    A request that fails while the target answers its probe counts against the record, and the
+    delivery goes on. If the probe goes unanswered too, the wave is the last and ``TargetDown`` is
+    raised. Neither depends on what else the wave holds.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, max_failures: int = DEFAULTS.max_failures
+    ) -> None:
         self.spark = spark
-        self.replies = Journal(spark, f"{path}/replies", SOURCE_SCHEMAS["api_replies"])
-        self.update_replies = Journal(spark, f"{path}/update_replies", self.replies.schema)
+        self.replies = Journal(spark, f"{path}/replies", REPLY_SCHEMA)
+        self.update_replies = Journal(spark, f"{path}/update_replies", REPLY_SCHEMA)
+        self.removal_replies = Journal(spark, f"{path}/removal_replies", REPLY_SCHEMA)
         self.ledger = Ledger(spark, f"{path}/ledger")
         self.error_log = ErrorLog(spark, f"{path}/error_log")
+        self.failures = FailureBook(spark, f"{path}/failures", max_failures)
         self._targets = Folder(spark, f"{path}/target")
         self._begun = Folder(spark, f"{path}/begun")
 
@@ -64,17 +71,19 @@ class Courier:
         transport: Transport,
         repair: Transform | None = None,
         max_waves: int | None = None,
+        selective: bool = False,
     ) -> DataFrame:
         """Create the records that are not in the ledger, and return this run's replies.
 
-        ``requests`` is given the ``record_key`` of the delivered records and returns the requests
-        for all others. ``repair`` picks the refusals that get one more attempt and gives their
-        ``retry_body``. ``max_waves`` stops early, say to look at a first wave in the target.
+        ``requests`` is given the ``record_key`` of the records that are delivered or set aside, and
+        returns the requests for all others, or for some if the delivery is ``selective``.
+        ``repair`` picks the refusals that get one more attempt and gives their ``retry_body``.
+        ``max_waves`` stops early, say to look at a first wave in the target.
         """
-        self._open_books(transport)
-        if not self.has_begun(entity):
+        self.open_books(transport)
+        if not selective and not self.has_begun(entity):
             self._begun.touch(entity)
-        pending = requests(self.ledger.ids(entity).select("record_key"))
+        pending = requests(self.settled(entity))
         waves = itertools.islice(_waves(pending, transport.wave_size), max_waves)
         return self._send(self.replies, entity, waves, transport, _retrying(repair, "post"))
 
@@ -90,7 +99,7 @@ class Courier:
 
         They are kept apart from those to creations, and never reach the ledger.
         """
-        self._open_books(transport)
+        self.open_books(transport)
         waves = _waves(requests, transport.wave_size)
         return self._send(self.update_replies, entity, waves, transport, _retrying(repair, "put"))
 
@@ -101,15 +110,30 @@ class Courier:
         ``actions`` is given their ``(record_key, target_id)`` and returns the actions due. Those
         that the target has already carried out are left out, so an interrupted run is made up for.
         """
-        self._open_books(transport)
+        self.open_books(transport)
         stored = self.replies.read_part("entity", entity)
-        due = actions(created_ids(stored, entity)).join(_done(stored), "endpoint", "left_anti")
+        lost = self.ledger.removed.read_part("entity", entity)
+        ids = created_ids(stored, entity).join(lost, ["record_key", "target_id"], "left_anti")
+        due = actions(ids).join(_done(stored), "endpoint", "left_anti")
         return self._act(self.replies, entity, due, transport)
 
+    @short_lived()
+    def act(self, entity: str, actions: DataFrame, transport: Transport) -> DataFrame:
+        """Send exactly these follow-ups, whoever created the records, and return the replies."""
+        self.open_books(transport)
+        return self._act(self.replies, entity, actions, transport)
+
+    @short_lived()
+    def remove(self, entity: str, requests: DataFrame, transport: Transport) -> DataFrame:
+        """Send requests that take copies out of the target. The replies never reach the ledger."""
+        self.open_books(transport)
+        waves = _waves(requests, transport.wave_size)
+        return self._send(self.removal_replies, entity, waves, transport)
+
     @short_lived()
     def follow_up_updates(self, entity: str, actions: Transform, transport: Transport) -> DataFrame:
         """Like ``follow_up``, for the records not acted on since their last accepted update."""
-        self._open_books(transport)
+        self.open_books(transport)
         stored = self.update_replies.read_part("entity", entity)
         acted = _done(stored).groupBy("record_key").agg(F.max("reply_id").alias("acted"))
         updated = ledger_entries(stored).join(acted, "record_key", "left")
@@ -117,17 +141,20 @@ class Courier:
         due = actions(open_ids.select("record_key", "target_id"))
         return self._act(self.update_replies, entity, due, transport)
 
+    def settled(self, entity: str) -> DataFrame:
+        """The ``record_key`` of the records that are no longer sent: delivered, or set aside."""
+        return self.ledger.ids(entity).select("record_key").union(self.failures.given_up(entity))
+
     def has_begun(self, entity: str) -> bool:
         """Whether a delivery of that entity was ever started from here."""
         return bool(self._begun.find(entity))
 
     def recover(self) -> None:
-        """Take the replies that a dead run stored but did not book into ledger and error log."""
-        for journal in (self.replies, self.update_replies):
-            unbooked = set(journal.versions.current()) - set(journal.versions.marked(BOOKED))
-            self._book(journal, sorted(unbooked), fresh=False)
+        """Take the replies that a dead run stored but did not book into the books."""
+        for journal in (self.replies, self.update_replies, self.removal_replies):
+            self._book(journal, fresh=False)
 
-    def _open_books(self, transport: Transport) -> None:
+    def open_books(self, transport: Transport) -> None:
         """Make sure that the books are this target's, and up to date."""
         known = self._targets.find("*")
         if not known:
@@ -136,14 +163,15 @@ class Courier:
             raise WrongTarget(f"these books are kept for {known[0]}, not {transport.target}")
         self.recover()
 
-    def _book(self, journal: Journal, batches: list[str], *, fresh: bool) -> None:
-        if not batches:
+    def _book(self, journal: Journal, *, fresh: bool, failed: bool = True) -> None:
+        if not (backlog := journal.versions.backlog()):
             return
-        replies = journal.read(batches)
-        books = (self.ledger, self.error_log) if journal is self.replies else (self.error_log,)
+        replies, books = journal.read_from(backlog.start), [self.error_log]
+        if journal is self.replies:
+            books += [self.ledger, self.failures] if failed else [self.ledger]
         concurrently(self.spark, lambda book: book.record(replies, fresh=fresh), books)
-        for batch in batches:
-            journal.versions.mark(batch, BOOKED)
+        journal.versions.advance(backlog[-1])
+        journal.compact()
 
     def _act(
         self, journal: Journal, entity: str, actions: DataFrame, transport: Transport
@@ -169,24 +197,33 @@ class Courier:
         retries: Transform | None = None,
     ) -> DataFrame:
         """Send the waves. No wave lists or reads what earlier ones have stored."""
-        batches = []
-
-        def exchange(requests: DataFrame) -> DataFrame:
-            batches.append(journal.append(send(requests, transport), part=entity))
-            replies = journal.read(batches[-1:])
-            if answers(replies).isEmpty() and not replies.isEmpty():
-                raise TargetDown(f"{transport.target} answered no request of a whole wave")
-            return replies
+        first, failed = journal.versions.cursor() + 1, False
+
+        def exchange(requests: DataFrame) -> DataFrame | None:
+            """Store the replies, and return them unless all are successes."""
+            nonlocal failed
+            seen = Observation()
+            counts = F.expr("count_if(NOT succeeded) AS failed"), F.expr("any(outage) AS down")
+            batch = journal.append(send(requests, transport).observe(seen, *counts), part=entity)
+            failed |= seen.get["failed"] > 0
+            if seen.get["down"]:
+                raise TargetDown(f"{transport.target} answered neither a request nor the probe")
+            return journal.read([batch]) if seen.get["failed"] else None
 
         try:
             for number, wave in enumerate(waves, start=1):
                 replies = exchange(wave)
-                if retries and not refusals(replies).isEmpty():
+                if retries and replies is not None and not refusals(replies).isEmpty():
                     exchange(retries(replies))
                 log.info("wave %d is stored", number)
-        finally:
-            self._book(journal, batches, fresh=True)
-        return journal.read(batches)
+                if number % WAVES_PER_BOOKING == 0:
+                    self._book(journal, fresh=True, failed=failed)
+                    failed = False
+        except Exception:
+            self._book(journal, fresh=False)
+            raise
+        self._book(journal, fresh=True, failed=failed)
+        return journal.read_from(first)
 
 
 def _waves(requests: DataFrame, size: int | None) -> Iterator[DataFrame]:
@@ -225,4 +262,4 @@ def _retrying(repair: Transform | None, method: str) -> Transform | None:
 
 def _done(replies: DataFrame) -> DataFrame:
     """The replies to follow-ups that the target carried out."""
-    return answers(replies.where("step > 0")).where("NOT refused")
+    return carried_out(replies.where("step > 0"))

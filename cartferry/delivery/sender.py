@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from cartferry import delivery
 from cartferry.delivery.transport import Reply, Request, Transport
+from cartferry.operators.replies import CREATE_STEP, FIRST_SERVER_ERROR, TURNED_AWAY
 from cartferry.sources.extracts import SOURCE_SCHEMAS
 from cartferry.sources.sizes import shuffle_partitions
 from cartferry.sources.tables import parse_schema
@@ -22,9 +23,15 @@ from cartferry.sources.tables import parse_schema
 # This package travels with each task, so the executors need not have the library installed.
 cloudpickle.register_pickle_by_value(delivery)
 
+# An ``outage`` is a request that went unanswered at a moment when the probe did too.
+REPLY_SCHEMA = f"{SOURCE_SCHEMAS['api_replies']}, succeeded boolean, outage boolean"
+
+# After so many outages in a row, a sender leaves the rest of its wave for the next run.
+MOST_OUTAGES = 10
+
 
 def send(requests: DataFrame, transport: Transport) -> DataFrame:
-    """The reply to each request, in the shape of the ``api_replies`` extract.
+    """The reply to each request, with the columns of the ``api_replies`` extract and two more.
 
     Evaluating the result makes the calls, so write it exactly once and read it back. Each sender
     works in ``send_order``. One record's steps stay together and in order, and after one that
@@ -35,22 +42,23 @@ def send(requests: DataFrame, transport: Transport) -> DataFrame:
     speculating = requests.sparkSession.conf.get("spark.speculation", "false").lower() == "true"
     if speculating and transport.has_effects:
         raise RuntimeError("turn spark.speculation off: a speculative task would send twice")
-    schema = parse_schema(SOURCE_SCHEMAS["api_replies"])
+    schema = parse_schema(REPLY_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
     most_tasks = transport.senders or shuffle_partitions(requests)
     first_id = time.time_ns()
 
     def call_target(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reply_ids = itertools.count(first_id + TaskContext.get().partitionId(), most_tasks)
-        last = None
+        last, outages = None, 0
         for batch in batches:
             replies = []
             for request in map(Request, *(column.to_pylist() for column in batch.columns)):
-                follows = request.step and last and last["record_key"] == request.record_key
-                if not follows or _carried_out(last["response_body"]):
+                if outages < MOST_OUTAGES and not (last and _holds_back(last, request)):
                     replies.append(last := _exchange(transport, request, next(reply_ids)))
+                    outages = outages + 1 if last["outage"] else 0
             yield pa.RecordBatch.from_pylist(replies, arrow_schema)
 
+    requests = transport.prepare(requests)
     if transport.senders:
         dealt = requests.repartition(transport.senders, "record_key")
     else:
@@ -62,22 +70,36 @@ def send(requests: DataFrame, transport: Transport) -> DataFrame:
     )
 
 
-def _carried_out(body: str | None) -> bool:
-    """Whether the reply to a follow-up is a JSON object without errors, as the books judge it."""
-    try:
-        errors = json.loads(body).get("errors")
-    except (TypeError, ValueError, AttributeError):
-        return False
-    return not (errors and isinstance(errors, str | list | dict))
+def _holds_back(last: dict, request: Request) -> bool:
+    follows = last["record_key"] == request.record_key and last["step"] < request.step
+    return follows and not last["succeeded"]
 
 
-def _exchange(transport: Transport, request: Request, reply_id: int) -> dict:
+def _call(transport: Transport, request: Request) -> Reply:
     try:
-        reply = transport(request)
+        return transport(request)
     except Exception as error:
         # Failing the task would make Spark resend all that it has sent. The record stays pending
         # instead, and the error's text is left out as it may quote credentials.
-        reply = Reply(None, f"no reply: {type(error).__name__}")
+        return Reply(None, f"no reply: {type(error).__name__}")
+
+
+def _verdict(request: Request, reply: Reply) -> bool | None:
+    """Whether the target did or refused what was asked, as the books judge it; else None."""
+    try:
+        body = json.loads(reply.body)
+        errors = body.get("errors")
+        if errors and isinstance(errors, str | list | dict):
+            about_target = reply.status in TURNED_AWAY or (reply.status or 0) >= FIRST_SERVER_ERROR
+            return None if about_target else False
+        return request.step != CREATE_STEP or type(body[request.entity]["id"]) is int or None
+    except (TypeError, ValueError, AttributeError, KeyError, RecursionError):
+        return None
+
+
+def _exchange(transport: Transport, request: Request, reply_id: int) -> dict:
+    reply, probe = _call(transport, request), transport.probe
+    verdict = _verdict(request, reply)
     return {
         "reply_id": reply_id,
         "entity": request.entity,
@@ -89,4 +111,6 @@ def _exchange(transport: Transport, request: Request, reply_id: int) -> dict:
         "request_body": request.body,
         "response_body": reply.body,
         "received_at": datetime.now(UTC).replace(tzinfo=None),
+        "succeeded": bool(verdict),
+        "outage": verdict is None and _verdict(probe, _call(transport, probe)) is None,
     }

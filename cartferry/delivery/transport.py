@@ -15,6 +15,8 @@ from http import HTTPStatus
 from pathlib import Path
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+
 
 class Request(NamedTuple):
     """One call to the target. Step 0 creates the record and later steps act on it."""
@@ -40,17 +42,23 @@ class Reply(NamedTuple):
     body: str | None
 
 
+# A request that concerns no record and changes nothing. A target that answers it is up.
+PROBE = Request("shop", "probe", 0, -1, "get", "/shop.json", None)
+
+
 class Transport(ABC):
     """Anything that answers requests, and the pace at which it may be given them.
 
     ``senders`` tasks call it at once; None leaves their number to Spark. Replies are stored after
     every ``wave_size`` records, so a crash repeats no more than those; None sends all in one go.
-    Only a transport that changes nothing anywhere may turn ``has_effects`` off.
+    Only a transport that changes nothing anywhere may turn ``has_effects`` off. Whenever a request
+    goes unanswered the ``probe`` is sent, to tell whether the record or the target is at fault.
     """
 
     has_effects: bool = True
     senders: int | None = 4
     wave_size: int | None = 10_000
+    probe: Request = PROBE
 
     @property
     @abstractmethod
@@ -61,6 +69,10 @@ class Transport(ABC):
     def __call__(self, request: Request) -> Reply:
         """Send one request and wait for the reply."""
 
+    def prepare(self, requests: DataFrame) -> DataFrame:
+        """A wave as this transport needs it, for one that must look something up in a table."""
+        return requests
+
 
 @dataclass(frozen=True)
 class HeaderFile:

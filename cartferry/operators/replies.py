@@ -13,6 +13,9 @@ CREATE_STEP = 0
 THROTTLED, FIRST_SERVER_ERROR = 429, 500
 RECORD = ["entity", "record_key"]
 
+# Like server errors, these statuses speak of the target: it wants other credentials, or a pause.
+TURNED_AWAY = (401, THROTTLED)
+
 # The member of each document that names its record.
 KEY_MEMBERS = {"customer": "email", "product": "handle", "gift_card": "code", "order": "name"}
 
@@ -42,15 +45,31 @@ def with_outcome(replies: DataFrame) -> DataFrame:
 def answers(replies: DataFrame) -> DataFrame:
     """The replies in which the target accepted or refused the request, with their outcome.
 
-    Errors that come with a status for overload or failure speak of the target, not of the record.
-    That is the one use of the status, and it can only make a delivery more careful.
+    Errors that come with a status for overload, failure or bad credentials speak of the target, not
+    of the record. That is the one use of the status, and it only makes a delivery more careful.
     """
     status = F.coalesce("http_status", F.lit(0))
-    refused = F.col("refused") & (status != THROTTLED) & (status < FIRST_SERVER_ERROR)
+    refused = F.col("refused") & ~status.isin(*TURNED_AWAY) & (status < FIRST_SERVER_ERROR)
     acted = (F.col("step") != CREATE_STEP) & F.col("readable") & ~F.col("refused")
     return with_outcome(replies).where(F.col("target_id").isNotNull() | refused | acted)
 
 
+def carried_out(replies: DataFrame) -> DataFrame:
+    """The replies that are a JSON object without errors, which is all that an action gets."""
+    return with_outcome(replies).where("readable AND NOT refused")
+
+
+def failed_records(replies: DataFrame) -> DataFrame:
+    """The records that one run sent in vain while the target was up, with their first reply."""
+    excused = F.col("target_id").isNotNull() | F.col("outage").eqNullSafe(True)
+    return (
+        creation_replies(replies)
+        .groupBy(*RECORD)
+        .agg(F.min("reply_id").alias("reply_id"), F.bool_or(excused).alias("excused"))
+        .where("NOT excused")
+    )
+
+
 def creation_replies(replies: DataFrame) -> DataFrame:
     """The replies to requests that create a record, with their outcome."""
     return with_outcome(replies.where(F.col("step") == CREATE_STEP))

@@ -6,7 +6,7 @@ import hashlib
 import logging
 from collections.abc import Collection
 from enum import StrEnum
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,16 +14,23 @@ from pyspark.sql import functions as F
 from cartferry.delivery.courier import Courier
 from cartferry.delivery.dry_run import DryRun
 from cartferry.delivery.transport import Transport
-from cartferry.operators import documents
+from cartferry.operators import documents, merging
 from cartferry.operators.keyed import stack
-from cartferry.operators.replies import answers, refusals
+from cartferry.operators.replies import RECORD, answers, refusals
 from cartferry.operators.skew import salted_join
 from cartferry.plans import staging
 from cartferry.plans.entities import ENTITIES
 from cartferry.settings import DEFAULTS, Settings
 from cartferry.sources.extracts import SchemaMismatch, Shop
-from cartferry.sources.scratch import scratch_dir, short_lived
-from cartferry.sources.tables import MissingTable, Snapshot, Tables, concurrently, empty_table
+from cartferry.sources.scratch import materialize, scratch_dir, short_lived
+from cartferry.sources.tables import (
+    Journal,
+    MissingTable,
+    Snapshot,
+    Tables,
+    concurrently,
+    empty_table,
+)
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +58,8 @@ class Migration:
         self.settings = settings
         self._durable = workspace is not None
         self.workspace = workspace or scratch_dir(shop.spark, "workspace")
-        self.courier = Courier(shop.spark, self.workspace)
+        self.courier = Courier(shop.spark, self.workspace, settings.max_failures)
+        self.merges = Journal(shop.spark, f"{self.workspace}/merges", merging.MERGE_SCHEMA)
         self.snapshots = {
             name: Snapshot(shop.spark, f"{self.workspace}/staging/{name}", entity.schemas)
             for name, entity in ENTITIES.items()
@@ -90,42 +98,55 @@ class Migration:
         """
         log.info("staging %s records", entity)
         self.courier.recover()
-        return self.snapshots[entity].rebuild(partial(self._build_tables, entity), self._stamp)
+        build = partial(self._build_tables, entity)
+        return self.snapshots[entity].rebuild(build, self._stamp(entity))
 
     def refresh(self, entity: str) -> Tables:
         """The entity's staging tables, staged anew only if they are missing or out of date."""
         self.courier.recover()
-        if not self.snapshots[entity].is_built_from(self._stamp):
+        if not self.snapshots[entity].is_built_from(self._stamp(entity)):
             return self.stage(entity)
         if linked := ENTITIES[entity].links_to:
             if not self._lacking(entity, self.courier.ledger.ids(linked)).isEmpty():
                 return self.stage(entity)
         return self.staged(entity)
 
-    def refresh_all(self) -> None:
-        """Bring the staging tables of all entities up to date, side by side where they can be."""
+    def refresh_all(self, entities: Collection[str] = tuple(ENTITIES)) -> None:
+        """Bring the staging tables of the entities up to date, side by side where they can be."""
         self.courier.recover()
         chains = (("customer", "order"), ("gift_card",), ("product",))
+        chains = ([each for each in chain if each in entities] for chain in chains)
         concurrently(self.shop.spark, lambda chain: [self.refresh(each) for each in chain], chains)
 
-    def waiting(self, entity: str) -> DataFrame:
+    def waiting(self, entity: str, among: DataFrame | None = None) -> DataFrame:
         """``(record_key, linked_key)`` of the records that would lose a link if they were sent now.
 
         A record is created once, so a card waits for its owner and an order for its cards: until it
-        is staged with their ids, or the target has refused them. Only a delivery that was begun
-        from this workspace is waited for.
+        is staged with their ids, or they are refused or set aside. Only a delivery that was begun
+        from this workspace is waited for, or else the records ``among`` which one is selected.
         """
         if not (linked := ENTITIES[entity].links_to):
             return empty_table(self.shop.spark, staging.MISSING_LINKS)
         awaited = self.courier.ledger.ids(linked).select("record_key")
-        if self.courier.has_begun(linked):
-            kind = ENTITIES[linked]
-            due = kind.sendable(self.staged(linked))[kind.root].selectExpr(f"{kind.key} record_key")
+        if among is not None or self.courier.has_begun(linked):
             replies = self.courier.replies.read_part("entity", linked)
             refused = answers(refusals(replies)).select("record_key")
-            awaited = awaited.union(due.join(refused, "record_key", "left_anti"))
+            hopeless = refused.union(self.courier.failures.given_up(linked))
+            due = self.sendable_keys(linked, among)
+            awaited = awaited.union(due.join(hopeless, "record_key", "left_anti"))
         return self._lacking(entity, awaited)
 
+    def sendable_keys(self, entity: str, among: DataFrame | None = None) -> DataFrame:
+        """The ``record_key`` of each staged record that has a document, delivered or not."""
+        kind = ENTITIES[entity]
+        keys = kind.sendable(self.staged(entity))[kind.root].selectExpr(f"{kind.key} record_key")
+        return keys if among is None else keys.join(_of(entity, among), "record_key", "left_semi")
+
+    def is_finished(self, entity: str) -> bool:
+        """Whether each of the entity's staged documents is delivered or set aside."""
+        settled = self.courier.settled(entity)
+        return self.sendable_keys(entity).join(settled, "record_key", "left_anti").isEmpty()
+
     def documents(self, entity: str, tables: Tables | None = None) -> DataFrame:
         """The documents of the entity's sendable records, or of those in the given tables."""
         kind = ENTITIES[entity]
@@ -142,24 +163,41 @@ class Migration:
             case _:
                 return documents.product_documents(tables)
 
-    def pending(self, entity: str, delivered: DataFrame) -> Tables:
+    def pending(self, entity: str, delivered: DataFrame, among: DataFrame | None = None) -> Tables:
         """The staging tables without the records that are held back, ``delivered`` or waiting."""
         kind = ENTITIES[entity]
-        skipped = stack(keys.select("record_key") for keys in (delivered, self.waiting(entity)))
-        return kind.without(kind.sendable(self.staged(entity)), skipped)
-
-    def requests(self, entity: str, delivered: DataFrame) -> DataFrame:
+        tables, waiting = kind.sendable(self.staged(entity)), self.waiting(entity, among)
+        skipped = stack(keys.select("record_key") for keys in (delivered, waiting))
+        if among is None:
+            return kind.without(tables, skipped)
+        return kind.only(tables, _of(entity, among).join(skipped, "record_key", "left_anti"))
+
+    def requests(
+        self, entity: str, delivered: DataFrame, among: DataFrame | None = None
+    ) -> DataFrame:
         """The requests that create the entity's ``pending`` records."""
-        return ENTITIES[entity].requests(self.documents(entity, self.pending(entity, delivered)))
+        pending = self.pending(entity, delivered, among)
+        return ENTITIES[entity].requests(self.documents(entity, pending))
 
-    def deliver(self, entity: str, transport: Transport, max_waves: int | None = None) -> DataFrame:
-        """Send the entity's pending records and their follow-ups; return this run's replies."""
+    def deliver(
+        self,
+        entity: str,
+        transport: Transport,
+        max_waves: int | None = None,
+        among: DataFrame | None = None,
+    ) -> DataFrame:
+        """Send the entity's pending records and their follow-ups; return this run's replies.
+
+        ``among`` limits the delivery to the records with these ``(entity, record_key)``.
+        """
         self.check_workspace(transport)
         log.info("delivering %s records to %s", entity, transport.target)
         kind = ENTITIES[entity]
         records = kind.sendable(self.staged(entity))[kind.root]
-        requests = partial(self.requests, entity)
-        replies = self.courier.create(entity, requests, transport, kind.repair, max_waves)
+        requests = partial(self.requests, entity, among=among)
+        replies = self.courier.create(
+            entity, requests, transport, kind.repair, max_waves, selective=among is not None
+        )
         if kind.follow_ups:
             actions = partial(kind.follow_ups, records)
             replies = replies.unionByName(self.courier.follow_up(entity, actions, transport))
@@ -239,17 +277,34 @@ class Migration:
         )
 
     def set_aside(self, entities: Collection[str] = tuple(ENTITIES)) -> DataFrame:
-        """The records that are quarantined or held back, with the reason: they need a person."""
-        tables = [empty_table(self.shop.spark, f"entity string, {staging.SET_ASIDE}")]
+        """The records that are quarantined, held back or given up, and why: they need a person."""
+        given_up = self.courier.failures.set_aside.read().where(F.col("entity").isin(*entities))
+        undelivered = given_up.join(self.courier.ledger.read(), RECORD, "left_anti")
+        columns = "entity", "bigint(NULL) AS source_id", "record_key", "'keeps_failing' AS reason"
+        tables = [undelivered.selectExpr(*columns)]
         for entity in entities:
             staged = self.staged(entity)
             names = staged.keys() & {"quarantine", "held_back"}
             tables += [staged[name].withColumn("entity", F.lit(entity)) for name in names]
         return stack(tables)
 
-    @cached_property
-    def _stamp(self) -> str:
-        return hashlib.sha256(repr((self.shop.stamp, self.settings)).encode()).hexdigest()[:32]
+    def _stamp(self, entity: str) -> str:
+        """Changes with the extracts, the settings, the merges, and the loss of any linked id."""
+        lost = ENTITIES[entity].links_to and self.courier.ledger.removed.versions.segments()
+        sources = self.shop.stamp, self.settings, self.merges.versions.segments(), lost
+        return hashlib.sha256(repr(sources).encode()).hexdigest()[:32]
+
+    def _merged_shop(self, *tables: str) -> Shop:
+        """The shop, with each merged email in these tables read as its final one."""
+        if not self.merges.versions.segments():
+            return self.shop
+
+        def merged(name: str) -> DataFrame:
+            column = merging.EMAIL_COLUMNS[name]
+            return materialize(merging.remap(self.shop.table(name), column, self.merges.read()))
+
+        rewritten = concurrently(self.shop.spark, merged, tables)
+        return self.shop.with_tables(dict(zip(tables, rewritten, strict=True)))
 
     def _lacking(self, entity: str, linked: DataFrame) -> DataFrame:
         """The entity's missing links that lead to one of these ``record_key`` values."""
@@ -257,15 +312,19 @@ class Migration:
         return salted_join(self.staged(entity)["missing_links"], keys, "linked_key", "left_semi")
 
     def _build_tables(self, entity: str) -> Tables:
-        shop, settings, ledger = self.shop, self.settings, self.courier.ledger
-        customers = self.snapshots["customer"]
+        settings, ledger, customers = self.settings, self.courier.ledger, self.snapshots["customer"]
         match entity:
             case "customer":
-                stored = customers.read()["customers"] if customers.exists() else None
+                shop = self._merged_shop("shop_orders", "customer_accounts", "email_lists")
+                if not customers.exists():
+                    return staging.customer_tables(shop, settings)
+                stored = merging.remap(customers.read()["customers"], "email", self.merges.read())
                 return staging.customer_tables(shop, settings, stored)
             case "gift_card":
+                shop = self._merged_shop("gift_vouchers")
                 return staging.gift_card_tables(shop, settings, ledger.ids("customer"))
             case "order":
+                shop = self._merged_shop("shop_orders", "customer_accounts")
                 addresses = (
                     self.refresh("customer")["addresses"]
                     if customers.exists()
@@ -273,14 +332,19 @@ class Migration:
                 )
                 return staging.order_tables(shop, settings, addresses, ledger.ids("gift_card"))
             case _:
-                return staging.product_tables(shop, settings)
+                return staging.product_tables(self.shop, settings)
+
+
+def _of(entity: str, records: DataFrame) -> DataFrame:
+    return records.where(F.col("entity") == entity).select("record_key")
 
 
 def known_replies(shop: Shop, workspace: str | None) -> DataFrame:
     """The replies to earlier deliveries, and to those made from the workspace if there is one."""
     if workspace is None:
         return shop.replies
-    return shop.replies.unionByName(Courier(shop.spark, workspace).replies.read())
+    own = Courier(shop.spark, workspace).replies.read()
+    return shop.replies.union(own.select(*shop.replies.columns))
 
 
 def run_migration(

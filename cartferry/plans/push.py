@@ -17,7 +17,8 @@ from cartferry.plans.entities import ENTITIES
 from cartferry.plans.migration import Migration
 from cartferry.settings import DEFAULTS, Settings
 from cartferry.sources.scratch import short_lived
-from cartferry.sources.tables import Versions, concurrently
+from cartferry.sources.tables import concurrently
+from cartferry.sources.versions import Versions
 
 EXPORT_SCHEMA = """
     entity string, record_key string, send_rank bigint, method string, endpoint string,

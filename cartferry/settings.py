@@ -83,6 +83,8 @@ class Settings:
     attribute_ids: Mapping[str, int] = field(default_factory=ATTRIBUTE_IDS.copy)
     # A document is built in one task. A record estimated to be larger stops the job beforehand.
     max_document_bytes: int = 512 << 20
+    # A record that so many runs have sent in vain is set aside, and nothing waits for it any more.
+    max_failures: int = 3
 
     # Customers
     excluded_group: str = "Internal: Inventory"

@@ -130,6 +130,10 @@ class Shop:
             self._opened[name] = self._read(name)
         return self._opened[name]
 
+    def with_tables(self, overrides: Mapping[str, DataFrame]) -> Shop:
+        """The same shop, with these tables in place of its own."""
+        return Shop(self.spark, self.folder, self._opened | dict(overrides))
+
     def check_schemas(self, names: Iterable[str] = SOURCE_SCHEMAS) -> None:
         """Raise ``SchemaMismatch`` naming every missing or mistyped column of these tables.
 

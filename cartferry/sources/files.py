@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# How Hadoop reports a file whose write was cut short.
+TORN = ("ChecksumException", "EOFException")
+
 
 class Folder:
     """A folder on whichever file system its path names: HDFS, an object store or a local disk."""
@@ -22,6 +27,31 @@ class Folder:
         matches = self._fs.globStatus(self._resolve(pattern)) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
+    def names_in(self, name: str) -> list[str] | None:
+        """What one subfolder holds; None if it is missing."""
+        path = self._resolve(name)
+        if not self._fs.exists(path):
+            return None
+        return [entry.getPath().getName() for entry in self._fs.listStatus(path)]
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file; empty if it is missing or known to be torn."""
+        path = self._resolve(name)
+        if not self._fs.exists(path):
+            return ""
+        try:
+            with closing(self._fs.open(path)) as file:
+                return bytes(file.readAllBytes()).decode()
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() not in TORN:
+                raise
+            return ""
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create or overwrite a small file."""
+        with closing(self._fs.create(self._resolve(name), True)) as file:
+            file.write(text.encode())
+
     def touch(self, name: str) -> None:
         """Create an empty marker file, and its parent folders. Fails if the file exists."""
         self._fs.create(self._resolve(name), False).close()

@@ -9,6 +9,8 @@ Each table takes one writer at a time.
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -16,13 +18,28 @@ from functools import cache
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartferry.sources.files import Folder
+from cartferry.sources.versions import (
+    APPENDED,
+    MERGED,
+    PART,
+    ROWS,
+    Manifest,
+    Segment,
+    Versions,
+    number_of,
+)
 
 Tables = dict[str, DataFrame]
 
-STARTED, REPLACED, PART, APPENDED = "_STARTED", "_REPLACED", "_PART", "appended.parquet"
+# The stored rows of a journal remember the number of their batch, also once they are merged.
+BATCH = "_batch"
+
+# So many segments of like size are merged into one.
+FAN_IN = 16
 
 
 class MissingTable(LookupError):
@@ -64,57 +81,6 @@ def concurrently(spark: SparkSession, action: Callable, items: Iterable, at_once
     return [future.result() for future in futures]
 
 
-class Versions:
-    """The numbered folders under one path, and which of them count."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._folder = Folder(spark, path)
-        self.path = self._folder.path
-        self._claimed = 0
-
-    def start(self) -> str:
-        """Claim the next folder and return its path. Successive claims list nothing."""
-        if not self._claimed or self._folder.find(f"{self._claimed + 1:08d}"):
-            self._claimed = max(map(int, self._folder.find("[0-9]*")), default=0)
-        self._claimed += 1
-        folder = f"{self.path}/{self._claimed:08d}"
-        self.mark(folder, STARTED)
-        return folder
-
-    def commit(self, folder: str) -> None:
-        """Make a written folder count instead of all earlier ones."""
-        self.mark(folder, REPLACED)
-
-    def base_and_appended(self) -> tuple[str, list[str]]:
-        """The newest replacement, or '', and everything appended since, oldest first."""
-        base = max(self.marked(REPLACED), default="")
-        return base, [folder for folder in self.marked(APPENDED) if folder > base]
-
-    def current(self) -> list[str]:
-        """The folders that count, oldest first."""
-        base, later = self.base_and_appended()
-        return [base, *later] if base else later
-
-    def obsolete(self) -> list[str]:
-        """Replaced folders, and those of writes that failed before the newest finished one."""
-        current = self.current()
-        newest = max(current, default="")
-        return [each for each in self.marked(STARTED) if each < newest and each not in current]
-
-    def last_write_failed(self) -> bool:
-        """Whether the newest write was started and never committed."""
-        return max(self.marked(STARTED), default="") != max(self.current(), default="")
-
-    def mark(self, folder: str, marker: str) -> None:
-        """Put a marker file into one of the folders."""
-        self._folder.touch(f"{_name(folder)}/{marker}")
-
-    def marked(self, marker: str) -> list[str]:
-        """The folders that hold the marker, oldest first."""
-        matches = self._folder.find(f"*/{marker}")
-        return [f"{self.path}/{match.partition('/')[0]}" for match in matches]
-
-
 class Snapshot:
     """A set of tables that are replaced together or not at all."""
 
@@ -180,26 +146,36 @@ class Journal:
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self.spark = spark
         self.schema = schema
-        self.versions = Versions(spark, path)
+        self.versions = Manifest(spark, path)
 
     def read(self, appended: list[str] | None = None) -> DataFrame:
         """All rows committed so far, or the batches appended in the given folders."""
         if appended is None:
-            return self._open(*self.versions.base_and_appended())
-        return self._open("", appended)
+            return self._open(self.versions.segments())
+        numbers = map(number_of, appended)
+        return self._open(Segment(number, APPENDED, "", number) for number in numbers)
 
     def read_part(self, column: str, part: str) -> DataFrame:
         """The rows with that value in the column. Batches of other parts are never opened."""
-        base, appended = self.versions.base_and_appended()
-        marked = self.versions.marked
-        foreign = set(marked(f"{PART}-*")) - set(marked(f"{PART}-{part}"))
-        rows = self._open(base, [folder for folder in appended if folder not in foreign])
+        rows = self._open(each for each in self.versions.segments() if each.part in ("", part))
         return rows.where(rows[column] == part)
 
+    def read_from(self, number: int) -> DataFrame:
+        """The rows of the batch with that number and of all later ones."""
+        segments = [each for each in self.versions.segments() if each.newest >= number]
+        if all(each.table != MERGED for each in segments):
+            return self._open(segments)
+        return self._open(segments, numbered=True).where(F.col(BATCH) >= number).drop(BATCH)
+
     def stream(self) -> DataFrame:
-        """The appended batches as a stream, each once it is committed."""
-        batches = f"{self.versions.path}/*/{APPENDED}"
-        return self.spark.readStream.schema(self.schema).parquet(batches)
+        """The appended rows as a stream: each at least once, from when its batch is committed.
+
+        Rows come again whenever they are merged. So a stream that starts late, or has paused, loses
+        none to the expiry of obsolete folders, and its reader must drop those that it has seen.
+        """
+        batches = f"{self.versions.path}/*/{{{APPENDED},{MERGED}}}"
+        reader = self.spark.readStream.schema(self.schema).option("ignoreMissingFiles", True)
+        return reader.parquet(batches)
 
     def append(self, rows: DataFrame, part: str = "") -> str:
         """Add a batch, evaluating it in exactly one action, and return its folder.
@@ -208,29 +184,41 @@ class Journal:
         """
         folder = self.versions.start()
         if part:
-            self.versions.mark(folder, f"{PART}-{part}")
-        Folder(self.spark, folder).publish(APPENDED, conform(rows, self.schema).write.parquet)
+            self.versions.mark(folder, f"{PART}{part}")
+        batch = conform(rows, self.schema).withColumn(BATCH, F.lit(number_of(folder)))
+        Folder(self.spark, folder).publish(APPENDED, batch.write.parquet)
         return folder
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Put the rows in place of all earlier batches, and return them as read back."""
         folder = self.versions.start()
-        conform(rows, self.schema).write.parquet(table_path(folder, "rows"))
+        conform(rows, self.schema).write.parquet(f"{folder}/{ROWS}")
         self.versions.commit(folder)
         return self.read()
 
-    def compact(self, most_batches: int) -> None:
-        """Merge the batches into one table, if there are more than so many."""
-        if len(self.versions.current()) > most_batches:
-            self.replace(self.read())
+    def compact(self) -> None:
+        """Merge every ``FAN_IN`` segments of one part that hold about as many batches.
 
-    def _open(self, base: str, appended: list[str]) -> DataFrame:
-        paths = [table_path(base, "rows")] if base else []
-        paths += [f"{folder}/{APPENDED}" for folder in appended]
+        The number of segments, and how often a row is rewritten, then grow with the logarithm of
+        the number of batches.
+        """
+        while sources := self._crowded():
+            folder = self.versions.start()
+            rows = self._open(sources, numbered=True)
+            Folder(self.spark, folder).publish(MERGED, rows.write.parquet)
+            _, _, parts, newest, batches = zip(*sources, strict=True)
+            merged = Segment(number_of(folder), MERGED, parts[0], max(newest), sum(batches))
+            self.versions.substitute(merged, sources)
+
+    def _crowded(self) -> list[Segment]:
+        tiers = defaultdict(list)
+        for segment in self.versions.segments():
+            if segment.table != ROWS:
+                tiers[segment.part, int(math.log(segment.batches + 0.5, FAN_IN))].append(segment)
+        return next((tier for tier in tiers.values() if len(tier) >= FAN_IN), [])
+
+    def _open(self, segments: Iterable[Segment], *, numbered: bool = False) -> DataFrame:
+        paths = [f"{self.versions.folder(each.number)}/{each.table}" for each in segments]
         if not paths:
             return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-
-def _name(folder: str) -> str:
-    return folder.rpartition("/")[2]
+        return self.spark.read.schema(self.schema + f", {BATCH} int" * numbered).parquet(*paths)

@@ -86,7 +86,7 @@ def physical_plan(result: DataFrame) -> str:
 def recording(
     log: Path, answer: Callable[[Request], Reply], waves_of: int = 100
 ) -> tuple[Transport, Callable[[], list[Request]]]:
-    """A transport that notes each request in a file before it answers, and a reader for those."""
+    """A transport that notes each request in a file, and a reader for those about records."""
 
     class Recorder(Transport):
         target, senders, wave_size = "recorder", 1, waves_of
@@ -97,7 +97,8 @@ def recording(
             return answer(request)
 
     def sent() -> list[Request]:
-        return [Request(*json.loads(line)) for line in log.read_text().splitlines()]
+        calls = [Request(*json.loads(line)) for line in log.read_text().splitlines()]
+        return [call for call in calls if call != Recorder.probe]
 
     return Recorder(), sent
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from types import SimpleNamespace
 
 import pytest
@@ -9,7 +10,7 @@ import pytest
 from cartferry import DryRun, HttpTransport
 from cartferry.delivery.books import ErrorLog, Ledger
 from cartferry.delivery.courier import Courier, TargetDown, WrongTarget
-from cartferry.delivery.sender import send
+from cartferry.delivery.sender import MOST_OUTAGES, send
 from cartferry.delivery.transport import Reply
 from cartferry.plans.entities import CUSTOMER, PRODUCT
 from cartferry.sources.files import Folder
@@ -62,9 +63,9 @@ def test_replies_stored_but_not_yet_booked_are_not_sent_again(
     with pytest.raises(ZeroDivisionError):
         courier.create("customer", requests, transport)
 
-    with pytest.raises(TargetDown):
-        restart().create("customer", requests, transport)
+    restart().create("customer", requests, transport)
     assert [request.record_key for request in sent()] == [*KEYS, "f"]
+    assert rows_of(restart().failures.counts()) == [("customer", "f", 2)]
     assert restart().ledger.journal.read().count() == 5
     assert rows_of(restart().error_log.read(), "sent_key") == [("f",), ("f",)]
 
@@ -100,6 +101,72 @@ def test_delivery_stops_when_a_whole_wave_goes_unanswered(
         restart().create("customer", requests, transport)
     assert restart().ledger.read().count() == KEYS.index(down_from)
     assert len(sent()) == KEYS.index(down_from) + restart().error_log.read().count() == calls
+    assert restart().failures.counts().isEmpty()
+
+
+@pytest.mark.parametrize("waves_of", [2, None])
+def test_a_record_that_keeps_failing_is_set_aside_until_it_is_released(
+    spark, workspace, requests, tmp_path, waves_of
+):
+    transport, sent = recording(tmp_path / "calls", failing_on("a", TimeoutError()), waves_of)
+    for _ in range(3):
+        courier = Courier(spark, workspace, max_failures=2)
+        courier.create("customer", requests, transport)
+    assert [request.record_key for request in sent()] == [*KEYS, "a"]
+    assert rows_of(courier.failures.set_aside.read()) == [("customer", "a", 2)]
+
+    courier.failures.release(courier.failures.set_aside.read())
+    courier.create("customer", requests, recording(tmp_path / "calls", DryRun(validate=False))[0])
+    assert courier.ledger.read().count() == len(KEYS)
+
+
+def test_a_lone_failed_retry_does_not_end_the_delivery(restart, requests, tmp_path):
+    def answer(request):
+        if request.record_key != "a":
+            return DryRun(validate=False)(request)
+        return Reply(422, '{"errors":"no"}') if request.attempt == 1 else Reply(504, None)
+
+    def repair(replies):
+        return replies.where("NOT succeeded").withColumn("retry_body", replies.request_body)
+
+    restart().create("customer", requests, recording(tmp_path / "calls", answer, 3)[0], repair)
+    assert restart().ledger.read().count() == 5
+    assert rows_of(restart().failures.counts()) == [("customer", "a", 1)]
+
+
+def test_a_sender_soon_gives_up_on_a_target_that_refuses_its_credentials(spark, restart, tmp_path):
+    documents = spark.range(50).selectExpr("string(id) AS record_key", "'{}' AS body")
+    transport, sent = recording(tmp_path / "calls", lambda _: Reply(401, '{"errors":"Log in"}'))
+    with pytest.raises(TargetDown):
+        restart().create("customer", lambda _: CUSTOMER.requests(documents), transport)
+    assert len(sent()) == MOST_OUTAGES
+
+
+def test_a_long_delivery_books_and_merges_its_replies_on_the_way(restart, requests, monkeypatch):
+    monkeypatch.setattr("cartferry.delivery.courier.WAVES_PER_BOOKING", 2)
+    monkeypatch.setattr("cartferry.sources.tables.FAN_IN", 2)
+    transport = DryRun(validate=False, wave_size=1)
+    restart().create("customer", requests, transport, max_waves=1)
+    replies = restart().create("customer", requests, transport)
+    assert rows_of(replies, "record_key") == [(key,) for key in KEYS[1:]]
+    assert len(restart().replies.versions.current()) == 2
+    assert restart().replies.read().count() == restart().ledger.journal.read().count() == 6
+
+
+def test_recovery_opens_few_paths_after_a_thousand_waves(restart, requests, workspace, monkeypatch):
+    restart().create("customer", requests, DryRun(validate=False))
+    for number in range(2, 1001):
+        shutil.copytree(f"{workspace}/replies/00000001", f"{workspace}/replies/{number:08d}")
+    restart().recover()
+
+    opened, resolve = [], Folder._resolve
+    monkeypatch.setattr(Folder, "_resolve", lambda at, to: opened.append(to) or resolve(at, to))
+    courier = restart()
+    courier.recover()
+    assert len(opened) < 12
+    assert not any(name.startswith("*") for name in opened)
+    assert len(courier.replies.versions.current()) == 1
+    assert courier.replies.read().count() == 1000 * len(KEYS)
 
 
 def test_an_outage_during_the_retries_stops_the_delivery_too(restart, requests, tmp_path):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 import uuid
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -162,6 +163,24 @@ def test_an_uncommitted_batch_never_reaches_a_view(spark, frame, workspace, tmp_
     assert rows_of(view.read(), "target_id", "successes") == [(10, 1)]
 
 
+def test_a_paused_view_loses_and_doubles_nothing_when_batches_are_merged_and_expire(
+    spark, frame, workspace, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("cartferry.sources.tables.FAN_IN", 3)
+    journal = Journal(spark, workspace, SOURCE_SCHEMAS["api_replies"])
+    view = TargetIds(spark, str(tmp_path / "view"))
+    for number in range(4):
+        journal.append(frame("api_replies", [reply(number, number, new_id=10 + number)]))
+        journal.compact()
+        if number == 0:
+            view.start(journal.stream()).awaitTermination()
+    assert len(expired := journal.versions.obsolete()) == 3
+    for folder in expired:
+        shutil.rmtree(folder)
+    view.start(journal.stream()).awaitTermination()
+    assert rows_of(view.read(), "target_id", "successes") == [(13, 4)]
+
+
 def test_a_late_reply_opens_only_its_own_day_of_attempts(spark, workspace, monkeypatch):
     day = 24 * 60
     view = RetryPairs(spark, workspace)

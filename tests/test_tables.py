@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
@@ -14,6 +15,7 @@ from cartferry.plans.snapshots import rehearsal_sample, rehearsal_shop, snapshot
 from cartferry.sources.extracts import SOURCE_SCHEMAS, SchemaMismatch
 from cartferry.sources.scratch import materialize, scratch_dir, short_lived
 from cartferry.sources.tables import Journal, MissingTable, Snapshot, concurrently, conform
+from cartferry.sources.versions import number_of
 from tests.support import arrow_table, rows_of
 
 
@@ -62,6 +64,41 @@ def test_a_part_is_read_from_its_own_batches_and_from_the_mixed_ones(spark, work
     assert journal.read().count() == 6
 
 
+def test_batches_are_merged_in_tiers_and_expiry_loses_no_row(spark, workspace, monkeypatch):
+    monkeypatch.setattr("cartferry.sources.tables.FAN_IN", 3)
+    journal = Journal(spark, workspace, "id bigint")
+    for number in range(13):
+        last = journal.append(spark.range(number, number + 1, numPartitions=1))
+        journal.compact()
+        if number == 7:
+            eighth = number_of(last)
+    for folder in journal.versions.obsolete():
+        shutil.rmtree(folder)
+
+    reopened = Journal(spark, workspace, "id bigint")
+    reopened.append(spark.range(13, 14))
+    assert sorted(segment.batches for segment in journal.versions.segments()) == [1, 1, 3, 9]
+    assert rows_of(reopened.read()) == [(number,) for number in range(14)]
+    assert rows_of(reopened.read_from(eighth)) == [(number,) for number in range(7, 14)]
+
+
+def test_a_merge_whose_manifest_is_torn_does_not_count(spark, workspace, monkeypatch):
+    monkeypatch.setattr("cartferry.sources.tables.FAN_IN", 2)
+    journal = Journal(spark, workspace, "id bigint")
+    journal.append(spark.range(1))
+    journal.versions.advance(1)
+    journal.append(spark.range(1, 2))
+    journal.compact()
+    manifest = Path(workspace, "_MANIFEST-even")
+    manifest.write_text(manifest.read_text()[:9])
+
+    reopened = Journal(spark, workspace, "id bigint")
+    assert (rows_of(reopened.read()), reopened.versions.backlog()) == ([(0,), (1,)], range(2, 3))
+    reopened.compact()
+    assert reopened.versions.current() == [f"{workspace}/00000004"]
+    assert rows_of(reopened.read()) == [(0,), (1,)]
+
+
 def test_conform_orders_and_casts_but_invents_no_column(spark):
     rows = spark.sql("SELECT 1.005 AS price, 'x' AS extra, 2 AS id")
     assert str(conform(rows, "id bigint, price decimal(10,2)").first().price) == "1.01"
