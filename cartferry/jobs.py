@@ -21,6 +21,7 @@ from cartferry.plans import (
     profiling,
     push,
     reconciliation,
+    recovery,
     replies,
     snapshots,
     updates,
@@ -39,6 +40,7 @@ JOB_MODULES = (
     push,
     updates,
     reconciliation,
+    recovery,
     replies,
     cleansing,
     audits,

@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartferry.operators import identity
+from cartferry.functions.contacts import normalize_email
+from cartferry.operators import identity, merging
 from cartferry.operators.components import star_edges
+from cartferry.operators.keyed import with_child_counts
 from cartferry.operators.skew import salted_join
+from cartferry.plans.migration import Migration
+from cartferry.settings import DEFAULTS, Settings
 from cartferry.sources.extracts import Shop
 from cartferry.sources.scratch import materialize, output_path, reused
 from cartferry.sources.tables import Journal
@@ -15,6 +19,7 @@ from cartferry.sources.tables import Journal
 EMAIL_MAP_SCHEMA = """
     email string, final_email string, order_count bigint, group_size bigint,
     merged_order_count bigint"""
+REPLACED_SCHEMA = "email string, final_email string, target_id bigint"
 
 
 def mistyped_email_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -62,6 +67,48 @@ def remap_duplicate_emails(
     return table.replace(salted_join(members, groups, "group"))
 
 
+def merge_duplicate_customers(
+    spark: SparkSession,
+    source_dir: str,
+    workspace: str | None = None,
+    settings: Settings = DEFAULTS,
+    mapping: DataFrame | None = None,
+) -> DataFrame:
+    """Stage customers, cards and orders with all spellings of an email merged, and list them.
+
+    ``mapping`` is a reviewed table of ``(email, final_email)``; without one, that of
+    ``remap_duplicate_emails`` is taken. The workspace keeps it, so every later staging and delivery
+    from there is merged too. One spelling's opt-out holds for all. Nothing is sent, and no id
+    changes: replaced spellings that the target already has are listed in ``replaced_customers``.
+    """
+    migration = Migration.continuing(spark, source_dir, workspace, settings)
+    if mapping is None:
+        mapping = remap_duplicate_emails(spark, source_dir, migration.workspace)
+    shop, merges = migration.shop, migration.merges.replace(merging.replacements(mapping))
+    migration.refresh_all(("customer", "gift_card", "order"))
+    delivered = migration.courier.ledger.ids("customer").withColumnRenamed("record_key", "email")
+    for_review = Journal(spark, f"{migration.workspace}/replaced_customers", REPLACED_SCHEMA)
+    for_review.replace(merges.join(delivered, "email"))
+
+    staged, orders = migration.staged("customer"), migration.staged("order")["orders"]
+    typed = normalize_email("customer_email").alias("typed")
+    buyers = shop.orders.select(F.col("entity_id").alias("order_id"), typed)
+    owners = shop.vouchers.select(F.col("giftvoucher_id").alias("source_id"), typed.alias("email"))
+    cards = migration.staged("gift_card")["gift_cards"].join(owners, "source_id")
+    counts = {
+        "address_count": staged["addresses"],
+        "order_count": orders,
+        "moved_orders": orders.join(buyers, "order_id").where("typed != email"),
+        "card_count": merging.remap(cards, "email", merges),
+    }
+    replaced = merges.selectExpr("final_email AS email")
+    return (
+        with_child_counts(staged["customers"], "email", replaced=replaced, **counts)
+        .join(staged["addresses"].where("origin = 'default'"), "email", "left")
+        .selectExpr("email", "replaced + 1 AS spellings", "accepts_marketing", "phone", *counts)
+    )
+
+
 def shared_contact_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each buyer's household or office: all who are linked by billing phones or accounts."""
     shop = Shop(spark, source_dir)
