@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
@@ -11,7 +12,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from cartferry.sources.files import TemporaryFolder
-from cartferry.sources.sizes import has_small_input
+from cartferry.sources.sizes import has_small_input, shuffle_partitions
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
@@ -32,13 +33,24 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     A Parquet table serves better than ``checkpoint()`` here: each later reader scans only the
     columns that it needs, and Spark learns the true size before it chooses a join.
     """
-    spark = rows.sparkSession
-    folder = _new_folder(spark, "step")
-    if cleanup := _cleanup.get():
-        cleanup.callback(folder.remove)
-    path = f"{folder.path}/rows"
+    path = _step_path(rows.sparkSession)
     rows.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """Like ``materialize``, but in buckets: later joins and groupings on the key need no shuffle.
+
+    Spark learns of buckets only through its catalog, so the table is listed there for a moment.
+    """
+    spark, buckets = rows.sparkSession, shuffle_partitions(rows)
+    name = f"cartferry_step_{uuid.uuid4().hex}"
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
+    writer.saveAsTable(name, "parquet", path=_step_path(spark))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
 
 
 def reused(rows: DataFrame) -> DataFrame:
@@ -54,6 +66,13 @@ def short_lived() -> Iterator[None]:
         yield
 
 
+def _step_path(spark: SparkSession) -> str:
+    folder = _new_folder(spark, "step")
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
+    return f"{folder.path}/rows"
+
+
 def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     return TemporaryFolder(spark, _shared_root(spark), f"cartferry-{purpose}")
 

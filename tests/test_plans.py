@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cartferry.jobs import JOBS
 from tests.support import physical_plan
@@ -71,9 +72,33 @@ def test_large_jobs_stay_in_the_jvm_and_broadcast_only_lookups(
     assert columns <= {"lookup_id", "kind", "code", "default_name"}
 
 
-def test_order_documents_read_their_addresses_once(spark, messy_shop, as_if_large):
+def test_order_documents_build_each_child_table_once(spark, messy_shop, as_if_large, monkeypatch):
+    plans = []
+
+    def note(owner: type, action: str, rows_of_call) -> None:
+        original = getattr(owner, action)
+
+        def noting(self, *arguments, **options):
+            plans.append(physical_plan(rows_of_call(self)))
+            return original(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, action, noting)
+
+    note(type(spark.range(1)), "collect", lambda rows: rows)
+    for action in ("parquet", "saveAsTable"):
+        note(DataFrameWriter, action, lambda writer: writer._df)
     plan = physical_plan(JOBS["order_documents"](spark, messy_shop))
-    scans = re.findall(r"FileScan parquet \[(.*?)]", plan)
+
+    read = re.findall(r"FileScan parquet \S* ?\[(.*?)]", " ".join([plan, *plans]))
+    for column in ("qty_ordered#", "invoice_state#", "tracks#"):
+        assert sum(column in columns for columns in read) == 1, column
+    assert sum(bool(re.fullmatch(r"entity_id#\w+,sku#\w+", columns)) for columns in read) == 1
+    *_, sizing = (text for text in plans if "estimated_bytes" in text)
+    assert sizing.count("Exchange") <= 1
+    assert set(re.findall("cartferry_step_[0-9a-f]{32}", sizing)) <= set(re.findall(r"\w+", plan))
+
+    scans = re.findall(r"FileScan parquet \S* ?\[(.*?)]", plan)
     assert sum("street#" in columns for columns in scans) == plan.count("Window ") == 1
     assert not any("invoice_state#" in columns for columns in scans)
-    assert len(scans) <= 25
+    assert plan.count("Bucketed: true") >= 5
+    assert len(scans) <= 20
