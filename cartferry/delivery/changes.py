@@ -1,7 +1,7 @@
 """Compare a document with the version of it that the target was sent.
 
 The two may nest to any depth and differ in shape from row to row, which no Spark type can hold,
-so this one comparison is made in Python.
+so this one comparison is made in Python, for the few records that Spark cannot settle by itself.
 """
 
 from __future__ import annotations
@@ -12,12 +12,25 @@ from collections.abc import Hashable
 from decimal import Decimal
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def changed_fields(entity: str, sent: str, current: str, whole: str) -> Column:
-    """``changed_members`` over the named columns, joined by commas."""
+def changed_records(records: DataFrame) -> DataFrame:
+    """The ``(entity, sent, body, whole)`` that are not known to be unchanged, with how they differ.
+
+    A body that is letter for letter the one sent, or of which none was kept, never leaves the JVM.
+    """
+    comparable = F.when(F.col("sent") != "", F.col("body"))
+    return (
+        records.where("sent IS DISTINCT FROM body")
+        .withColumn("changed_fields", changed_fields("entity", "sent", comparable, "whole"))
+        .where("changed_fields IS DISTINCT FROM ''")
+    )
+
+
+def changed_fields(entity: str, sent: str, current: Column, whole: str) -> Column:
+    """``changed_members`` over the columns, joined by commas."""
 
     def compare(*columns: pa.Array) -> pa.Array:
         rows = zip(*columns, strict=True)

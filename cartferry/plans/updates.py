@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartferry.delivery.changes import changed_fields
+from cartferry.delivery.changes import changed_records
 from cartferry.delivery.dry_run import DryRun
 from cartferry.delivery.transport import Transport
 from cartferry.operators.keyed import stack
@@ -94,8 +94,7 @@ def prepare_updates(migration: Migration) -> Tables:
             migration.documents(entity, tables)
             .select("record_key", "body")
             .join(delivered, "record_key")
-            .withColumn("changed_fields", changed_fields("entity", "sent", "body", "whole"))
-            .where("changed_fields IS NULL OR changed_fields != ''")
+            .transform(changed_records)
             .selectExpr(
                 "*",
                 "if(changed_fields IS NULL, 'unknown', 'changed') AS reason",

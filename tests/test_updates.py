@@ -7,7 +7,7 @@ import json
 import pytest
 
 from cartferry import DryRun, Migration, Shop
-from cartferry.delivery.changes import changed_members
+from cartferry.delivery.changes import changed_members, changed_records
 from cartferry.plans.reconciliation import adopt_existing_records, verify_against_target
 from cartferry.plans.updates import changed_since_delivery, push_updates
 from tests.support import recording, rows_of
@@ -58,6 +58,16 @@ def test_a_new_member_is_a_change_to_a_version_that_is_known_whole():
     assert changed_members("x", '{"x": {"a": 1}}', '{"x": {"a": 1, "b": 2}}', whole=True) == ["b"]
 
 
+def test_only_bodies_that_may_have_changed_reach_python(spark, monkeypatch):
+    monkeypatch.setattr(
+        "cartferry.delivery.changes.changed_members", lambda _, sent, current, whole: [str(current)]
+    )
+    rows = [("x", "same", "same", True), ("x", None, "new", False), ("x", "old", "other", True)]
+    records = spark.createDataFrame(rows, "entity string, sent string, body string, whole boolean")
+    found = rows_of(changed_records(records), "body", "changed_fields")
+    assert found == [("new", "None"), ("other", "other")]
+
+
 def test_changed_records_are_put_once_under_their_ids(spark, shop_with, workspace, tmp_path):
     versions = {
         0: {"customer": {"email": ANN, "accepts_marketing": 1, "first_name": "Anne"}},
