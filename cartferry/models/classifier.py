@@ -1,11 +1,11 @@
-"""One way to learn and judge a label: a shallow decision tree, with a repeatable held-out fifth."""
+"""One way to learn and judge a label: a decision tree, with a repeatable held-out fifth."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
 
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +23,12 @@ SCORE_SCHEMA = "label string, metric string, value double, test_rows bigint"
 # Every node of a tree holds a count per label. A column with more labels than this is refused.
 MOST_LABELS = 10_000
 
+# Spark allows a tree so many levels.
+MOST_LEVELS = 30
+
+# One train row in so many is kept back to choose the depth.
+VALIDATE_EVERY = 5
+
 
 def split(key: str, label: Column | str) -> Column:
     """'unlabelled', 'test' or 'train'. No key is both learned from and tested on."""
@@ -40,7 +46,7 @@ def classify(
 
     Adds ``predicted``, the likeliest label, and ``chances``, a map from each label to its
     probability. Both are null if there is nothing to learn from. Null features count as -1.
-    Every label is learned; where there are too many for a tree of that ``depth``, it grows deeper.
+    The tree has at least that ``depth``, doubled for as long as validation shows a gain.
     """
     numbers = [F.coalesce(feature.cast("double"), F.lit(-1.0)) for feature in features.values()]
     examples = materialize(rows.withColumn("features", F.array(*numbers)))
@@ -58,11 +64,9 @@ def classify(
     else:
         nominal = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
         number = (F.array_position(labels, F.col(label)) - 1).cast("double")
-        numbered = train.select("features", number.alias("label", metadata=nominal))
-        # A tree may have to split off one class at a time, and Spark allows 30 levels.
-        depth = depth if len(classes) <= 2**depth / 2 else 30
-        tree = DecisionTreeClassifier(maxDepth=depth, minInstancesPerNode=min_leaf, seed=0)
-        model = tree.fit(numbered)
+        validates = (F.xxhash64(*rows.columns) % VALIDATE_EVERY == 0).alias("validates")
+        numbered = train.select("features", number.alias("label", metadata=nominal), validates)
+        model = fit_tree(numbered, depth, min_leaf)
         weights = dict(zip(features, model.featureImportances.toArray().round(3), strict=True))
         log.info("%s: feature importances %s", label, {k: float(v) for k, v in weights.items()})
         scored = model.transform(examples)
@@ -74,6 +78,27 @@ def classify(
     )
 
 
+def fit_tree(examples: DataFrame, depth: int, min_leaf: int) -> DecisionTreeClassificationModel:
+    """A tree over all examples, as deep as those that ``validates`` marks show to be of use."""
+
+    def fit(rows: DataFrame, levels: int) -> DecisionTreeClassificationModel:
+        tree = DecisionTreeClassifier(maxDepth=levels, minInstancesPerNode=min_leaf, seed=0)
+        return tree.fit(rows)
+
+    def mistakes(levels: int) -> int:
+        judged = fit(trial, levels).transform(examples.where("validates"))
+        return judged.where("prediction != label").count()
+
+    trial = examples.where("NOT validates")
+    fewest = 0 if trial.isEmpty() else mistakes(depth)
+    while fewest and depth < MOST_LEVELS:
+        deeper = min(2 * depth, MOST_LEVELS)
+        if (made := mistakes(deeper)) >= fewest:
+            break
+        depth, fewest = deeper, made
+    return fit(examples, depth)
+
+
 def report_accuracy(rows: DataFrame, label: str, predicted: str, workspace: str | None) -> None:
     """Log and store the share of 'test' rows that were predicted right."""
     right = (F.col(label) == F.col(predicted)).cast("int")

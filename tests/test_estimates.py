@@ -157,3 +157,9 @@ def test_the_rarest_of_many_labels_is_learned_and_countless_labels_are_refused(s
     countless = spark.range(10_001).selectExpr("id AS segment", "'train' AS split")
     with pytest.raises(ValueError, match="too many"):
         classify(countless, "segment", features, depth=5, min_leaf=8)
+
+
+def test_the_depth_follows_the_data_and_not_the_number_of_labels(spark):
+    rows = spark.range(1600).selectExpr("id", "id div 200 % 2 AS segment", "'train' AS split")
+    learned = classify(rows, "segment", {"stripe": F.expr("id div 200")}, depth=2, min_leaf=8)
+    assert learned.where("predicted != segment").count() == 0
