@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from xxhash import xxh64_intdigest
@@ -12,9 +13,10 @@ from xxhash import xxh64_intdigest
 # HTML's elements, by what they do to the flow of text.
 REGIONS = frozenset("article aside body center div footer form header main nav section td".split())
 LISTS = frozenset("dl menu ol table ul".split())
-BLOCKS = REGIONS | LISTS | frozenset(
-    "address blockquote caption dd details dialog dt fieldset figcaption figure h1 h2 h3 h4 h5 h6"
-    " hgroup legend li p pre summary tbody tfoot th thead tr".split()
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+BLOCKS = REGIONS | LISTS | HEADINGS | frozenset(
+    "address blockquote caption dd details dialog dt fieldset figcaption figure hgroup legend li p"
+    " pre summary tbody tfoot th thead tr".split()
 )
 BREAKS = frozenset({"br", "hr"})
 EMPTY = frozenset("area base col embed head html img input link meta source track wbr".split())
@@ -32,20 +34,28 @@ ENDED_BY = {
 
 # The elements, and the words in classes, ids and roles, by which authors mark what is not content.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs complementary consent
-    contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter
-    notice pagination popup promo related share sidebar social sponsor sponsored
-    subscribe""".split()
+ADVERT_WORDS = frozenset("ad ads advert advertisement adverts sponsored".split())
+FURNITURE_WORDS = ADVERT_WORDS | frozenset(
+    """banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies footer header
+    masthead menu modal nav navbar navigation newsletter notice pagination popup promo related share
+    sidebar social sponsor subscribe""".split()
 )
 COMMENT_WORDS = frozenset("comment comments disqus replies reply".split())
-ARTICLE_WORDS = frozenset("article entry post story".split())
+ARTICLE_WORDS = frozenset("article entry intro lead lede post standfirst story".split())
+
+# Words that say what shape a thing has or where it stands, and so leave its name as it is.
+SHAPE_WORDS = ARTICLE_WORDS | frozenset(
+    """area articles bar block body bottom box button buttons container content inline inner item
+    left link links list main page panel posts reader right section site slot stories text thread
+    top unit user widget wrap wrapper""".split()
+)
 
 # Classes such as "has-sidebar" and "comments-open" speak of an element without naming it.
 REMARK = re.compile("(has|with|no|tag|category)[-_]|.*[-_](open|closed|enabled|disabled)$")
 
-# What an element says of itself. A frame is furniture unless it turns out to wrap the article.
-CONTENT, FRAME, NEVER_CONTENT = range(3)
+# What an element says of itself. A hint is a name such as "related-work", in which only some words
+# speak of furniture. A frame is furniture unless it turns out to hold the article.
+CONTENT, PART_OF_ARTICLE, HINT, FRAME, NEVER_CONTENT = range(5)
 
 MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -118,6 +128,29 @@ class Outline:
         self._text(page[position:])
         self._end_block()
 
+    def sums_below(self, amounts: Iterable[tuple[int, float]]) -> list[float]:
+        """For each element, the sum of the ``(element, amount)`` pairs in and below it."""
+        sums = [0] * len(self.elements)
+        for number, amount in amounts:
+            sums[number] += amount
+        for number in range(len(sums) - 1, 0, -1):
+            sums[self.elements[number].parent] += sums[number]
+        return sums
+
+    def inherited(self, flags: Iterable[bool]) -> list[bool]:
+        """For each element, whether the flag of it or of one around it is set."""
+        passed_on = list(flags)
+        for number, element in enumerate(self.elements):
+            passed_on[number] = passed_on[number] or passed_on[element.parent]
+        return passed_on
+
+    def ancestors(self, number: int) -> set[int]:
+        """An element and all around it."""
+        found = {number}
+        while number:
+            found.add(number := self.elements[number].parent)
+        return found
+
     def _text(self, raw: str) -> None:
         inside = self._stack[-1]
         if not inside.muted:
@@ -148,7 +181,7 @@ class Outline:
         else:
             _, element, in_link, muted = self._stack[-1]
             is_link = tag == "a" and "href" in attributes.lower()
-            hides = tag in CONTROLS or mark != CONTENT
+            hides = tag in CONTROLS or mark == NEVER_CONTENT
             self._stack.append(_Open(tag, element, in_link or is_link, muted or hides))
         self._open[tag] += 1
 
@@ -181,20 +214,27 @@ def _unescape(raw: str) -> str:
 
 def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, int]:
     """The element's name (its first class or its id, without digits) and its mark."""
-    name, words = "", set()
+    name, marks = "", [CONTENT]
     if tag != "body" and TELLING.search(attributes):
         values = {key.lower(): value.strip("\"'") for key, value in ATTRIBUTE.findall(attributes)}
         labels = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
         name = re.sub("[0-9]{2,}", "", labels[0]) if labels else ""
-        naming = " ".join(label for label in labels if not REMARK.match(label))
-        words = {word.lower() for word in NAME_WORD.findall(naming)}
-        hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-        if hidden or tag in BLOCKS and words & COMMENT_WORDS:
+        if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
             return name, NEVER_CONTENT
-    elif tag not in FURNITURE_TAGS:
-        return name, CONTENT
-    signs = (words & FURNITURE_WORDS) | ({tag} & FURNITURE_TAGS)
-    if in_article or words & ARTICLE_WORDS:
-        # An article's own header holds its headline.
-        signs -= {"header"}
-    return name, FRAME if signs else CONTENT
+        marks += [_label_mark(tag, each, in_article) for each in labels if not REMARK.match(each)]
+    # An article's own header holds its headline.
+    is_own_header = tag == "header" and (in_article or PART_OF_ARTICLE in marks)
+    return name, max(*marks, FRAME if tag in FURNITURE_TAGS and not is_own_header else CONTENT)
+
+
+def _label_mark(tag: str, label: str, in_article: bool) -> int:
+    """What one class, id or role says. That of a heading or of a few words is about their topic."""
+    words = {word.lower() for word in NAME_WORD.findall(label)}
+    telling = words - SHAPE_WORDS - ({"header"} if in_article or words & ARTICLE_WORDS else set())
+    if tag in HEADINGS or tag not in BLOCKS:
+        return NEVER_CONTENT if telling and telling <= ADVERT_WORDS else CONTENT
+    if not telling & (FURNITURE_WORDS | COMMENT_WORDS):
+        return PART_OF_ARTICLE if words & ARTICLE_WORDS and not telling else CONTENT
+    if telling - FURNITURE_WORDS - COMMENT_WORDS:
+        return HINT
+    return NEVER_CONTENT if telling & COMMENT_WORDS else FRAME

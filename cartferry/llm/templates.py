@@ -7,8 +7,8 @@ vector* says how often it occurs on each page of the host.
 1. Frequent tokens with the same vector form an *equivalence class*: one template part made them.
 2. A class is *valid* if its tokens keep one order on its pages and it lies within a valid class.
 3. Nested, the valid classes are the template. Text in them is fixed; all other text fills *slots*.
-4. A page's main text is what fills the slots of the region where the host puts most of its prose,
-   and the slots beside it that are no furniture, menus or records.
+4. Each slot gets a role from what fills it on all pages of the host: prose, a menu, records, text
+   under a constant label, or a few texts in rotation. ``articles`` reads a page by these roles.
 
 A vector is held as a hash that is summed up page by page, so the pages of a host never meet in one
 task. Only its frequent tokens do, and those are at most ``1 / min_share`` times an average page's.
@@ -16,8 +16,10 @@ task. Only its frequent tokens do, and those are at most ``1 / min_share`` times
 
 from __future__ import annotations
 
+import math
+import zlib
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -27,7 +29,18 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from cartferry.llm.arrays import Batches, small_batches, with_columns
-from cartferry.llm.markup import FRAME, LISTS, NEVER_CONTENT, REGIONS, Block, Outline
+from cartferry.llm.articles import (
+    FIXED_TEXT,
+    LABELLED,
+    MENU,
+    MENU_SHARE,
+    PROSE,
+    RECORD,
+    ROTATING,
+    Template,
+    main_text,
+)
+from cartferry.llm.markup import LISTS, Outline
 from cartferry.llm.reputation import url_host
 from cartferry.llm.steps import distil, settle
 from cartferry.operators.skew import salted_join
@@ -38,29 +51,23 @@ MIN_SHARE = 0.05
 # The share of a class's pages on which its tokens must have the same order.
 ORDERED_SHARE = 0.9
 
-# The roles of a template's tokens. A record is a region that repeats as a unit, as comments do.
-ELEMENT, RECORD, FIXED_TEXT = "element", "record", "fixed text"
+# Fewer pages than this may open a slot with the same word, or fill it alike, by chance.
+TELLING_PAGES = 5
 
-# The main region is the innermost one with this share of the page's prose. There, a character
-# counts more within an <article>, less within a record, and hardly at all if it is fixed.
-MAIN_SHARE = 0.6
-ARTICLE_WEIGHT, RECORD_WEIGHT, FIXED_WEIGHT = 8.0, 0.15, 0.05
+# A slot's different texts are counted by the bits that their hashes set in one long.
+SKETCH_BITS = 63
 
-# A list or region with this share of its text in links is a menu.
-MENU_SHARE = 0.7
-
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+KINDS = dict.fromkeys(LISTS, "list") | {"p": "paragraph"}
 
 OCCURRENCES = """array<struct<
     token: bigint, parent: bigint, depth: int, kind: string, count: int, first: int, last: int,
-    chars: bigint>>"""
+    chars: bigint, plain_below: bigint, chars_below: bigint, opening: bigint, wording: bigint,
+    page_wording: bigint>>"""
 TEMPLATE = """array<struct<
-    token: bigint, class_id: bigint, outer_class_id: bigint, role: string, slot_chars: double>>"""
+    token: bigint, class_id: bigint, outer_class_id: bigint, role: string, slot_chars: double,
+    repeats: boolean>>"""
 SLICE_BYTES = 1 << 21
 
-# The entries of a ``TEMPLATE`` by their token.
-Template = dict[int, dict]
-
 
 def deduce_templates(
     pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE
@@ -68,8 +75,9 @@ def deduce_templates(
     """``(host, template)`` from all ``(url, html)`` of each host with at least ``min_pages``.
 
     A token is frequent if it is on that many pages and on ``min_share`` of the host's. The template
-    lists the tokens of the valid classes, each with its class, the class around that, its role and
-    the mean length of what fills its slot. URLs without a host belong to no template.
+    lists the tokens of the valid classes, each with its class, the class around that, its role,
+    the mean length of what fills its slot, and whether it is a paragraph that ``repeats``. URLs
+    without a host belong to no template.
     """
 
     def build() -> DataFrame:
@@ -85,8 +93,9 @@ def deduce_templates(
         vectors = occurrences.groupBy("host", "token", "parent", "depth", "kind").agg(
             F.bit_xor(F.xxhash64("page", "count")).alias("class_id"),
             F.count("*").alias("pages"),
-            F.sum("count").alias("count"),
-            F.sum("chars").alias("chars"),
+            *(F.sum(name).alias(name) for name in ("count", "chars", "plain_below", "chars_below")),
+            *(F.bit_or(name).alias(name) for name in ("wording", "page_wording")),
+            (F.min("opening") == F.max("opening")).alias("has_label"),
         )
         hosts = settle(outlines.groupBy("host").agg(F.count("*").alias("host_pages")))
         recurring = vectors.where(F.col("pages") >= min_pages)
@@ -110,8 +119,9 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
     ``templates`` are deduced from these pages unless they are given. Character references are
     decoded, white space within a block becomes one space, and blocks are joined by line feeds.
-    What the markup itself calls a menu, header, footer, sidebar, notice, advert, form or comment
-    is left out too, and a page without a template is judged by that and by its own text alone.
+    What the markup plainly calls a menu, header, footer, sidebar, notice, advert, form or comment
+    is left out too, and a page without a template is judged by that and by its own text alone. Of
+    equally heavy regions neither is the main one, and of equal headings the first is the headline.
 
     Pages of any length are read whole. Null or empty HTML gives an empty text. Ids and URLs may be
     null. Repeated rows each get their row, and an article is kept even if all pages of its host
@@ -138,14 +148,14 @@ def nest(members: list[dict]) -> list[dict]:
             "outer_class_id": outer_classes[member["class_id"]],
             "role": role,
             "slot_chars": slot_chars,
+            "repeats": member["kind"] == "paragraph" and member["count"] > member["pages"],
         }
 
     for element in sorted(elements, key=lambda each: (each["depth"], each["token"])):
         outer = template.get(element["parent"])
         if outer or element["depth"] == 0:
             outer_classes.setdefault(element["class_id"], outer and outer["class_id"])
-            repeats = element["kind"] == "region" and element["count"] > element["pages"]
-            role = RECORD if repeats and class_sizes[element["class_id"]] > 1 else ELEMENT
+            role = _role(element, class_sizes[element["class_id"]])
             place(element, role, element["chars"] / element["pages"])
 
     # A class of text alone is a passage that some articles share, not a part of the template.
@@ -158,111 +168,24 @@ def nest(members: list[dict]) -> list[dict]:
     return list(template.values())
 
 
-def main_text(page: Outline, template: Template) -> str:
-    """What fills the slots in and beside the page's main region, and its headline.
-
-    Only an ``<article>`` or ``<main>`` says that nothing outside it belongs to the text.
-    """
-    furniture = _furniture(page)
-    main, is_copy = _main_region(page, template, furniture)
-    plain = _sums_below(page, ((block.element, block.plain_chars) for block in page.blocks))
-    whole = _sums_below(page, ((block.element, len(block.text)) for block in page.blocks))
-
-    outermost, around = main, {main}
-    while outermost and page.elements[outermost].tag not in ("article", "main"):
-        around.add(outermost := page.elements[outermost].parent)
-    in_main = [number == main for number in range(len(page.elements))]
-    inside = [number in around for number in range(len(page.elements))]
-    for number, element in enumerate(page.elements[outermost + 1 :], outermost + 1):
-        in_main[number] |= in_main[element.parent]
-        groups = element.tag in LISTS or element.tag in REGIONS
-        is_menu = groups and plain[number] < (1 - MENU_SHARE) * whole[number]
-        is_record = not in_main[number] and template.get(element.token, {}).get("role") == RECORD
-        inside[number] |= inside[element.parent] and not is_menu and not is_record
-
-    filled = [block for block in page.blocks if is_copy or block.token not in template]
-    slots = [
-        (block, inside[block.element] and not stray, page.elements[block.element].tag == "h1")
-        for block, stray in zip(filled, _strays(page, filled, in_main, around), strict=True)
-        if not furniture[block.element]
-    ]
-    headless = not any(within and is_headline for _, within, is_headline in slots)
-    kept = (block for block, within, is_headline in slots if within or is_headline and headless)
-    return "\n".join(block.text for block in kept)
+def _role(element: dict, class_size: int) -> str:
+    """What the host uses an element for, by what it holds on all pages."""
+    if element["kind"] == "region" and element["count"] > element["pages"] and class_size > 1:
+        return RECORD
+    if element["kind"] not in ("region", "list") or not element["chars_below"]:
+        return PROSE
+    is_telling = element["pages"] >= TELLING_PAGES
+    if is_telling and 2 * _distinct(element["wording"]) < _distinct(element["page_wording"]):
+        return ROTATING
+    if element["plain_below"] < (1 - MENU_SHARE) * element["chars_below"]:
+        return MENU
+    return LABELLED if is_telling and element["has_label"] else PROSE
 
 
-def _strays(page: Outline, blocks: list[Block], in_main: list[bool], around: set) -> Iterator[bool]:
-    """For each block, whether it lies outside the main region and is no part of the article.
-
-    Such are links that stand loose around that region, and text that is set in no paragraph above
-    the article's opening heading, as a banner is.
-    """
-    elements = [page.elements[block.element] for block in blocks]
-    heading = next((at for at, element in enumerate(elements) if element.tag in HEADINGS), 0)
-    opens = not any(in_main[block.element] for block in blocks[:heading])
-    for at, (block, element) in enumerate(zip(blocks, elements, strict=True)):
-        is_banner = opens and at < heading and element.region == block.element
-        is_link = block.plain_chars < (1 - MENU_SHARE) * len(block.text)
-        yield not in_main[block.element] and (is_banner or is_link and element.region in around)
-
-
-def _furniture(page: Outline) -> list[bool]:
-    """For each element, whether the markup says that it lies outside the content."""
-    plain = _sums_below(page, ((block.element, block.plain_chars) for block in page.blocks))
-    signs = (element.tag in ("article", "main", "h1") for element in page.elements)
-    article_signs = _sums_below(page, enumerate(signs))
-    furniture = [False] * len(page.elements)
-    for number, element in enumerate(page.elements):
-        may_wrap = element.tag not in ("aside", "footer", "header", "nav")
-        wraps_article = may_wrap and article_signs[number] and 2 * plain[number] > plain[0]
-        marked = element.mark == NEVER_CONTENT or element.mark == FRAME and not wraps_article
-        furniture[number] = furniture[element.parent] or marked
-    return furniture
-
-
-def _main_region(page: Outline, template: Template, furniture: list[bool]) -> tuple[int, bool]:
-    """The region that holds the article, and whether nearly all its text is fixed.
-
-    A slot weighs what it holds on this page and what it holds on the host's average page, so even
-    an article that is shorter than the advert beside it is found.
-    """
-    elements = page.elements
-    occurrences = Counter(element.token for element in elements)
-    factors, varying, fixed = [1.0] * len(elements), [], []
-    for number, element in enumerate(elements):
-        known = template.get(element.token)
-        factors[number] = 0.0 if furniture[number] else factors[element.parent]
-        if known and known["role"] == RECORD:
-            factors[number] *= RECORD_WEIGHT
-        elif element.tag == "article":
-            factors[number] = min(1.0, factors[number]) * ARTICLE_WEIGHT
-        if known:
-            share = known["slot_chars"] / occurrences[element.token]
-            varying.append((number, factors[number] * share))
-    for block in page.blocks:
-        weight = block.element, factors[block.element] * block.plain_chars
-        (fixed if block.token in template else varying).append(weight)
-    varying, fixed = _sums_below(page, varying), _sums_below(page, fixed)
-    prose = [free + FIXED_WEIGHT * bound for free, bound in zip(varying, fixed, strict=True)]
-
-    main = 0
-    for number, element in enumerate(elements):
-        stands_alone = element.region == number and occurrences[element.token] == 1
-        if stands_alone and prose[number] > MAIN_SHARE * prose[0]:
-            main = number
-            if element.tag == "article":
-                break
-    return main, varying[main] < FIXED_WEIGHT * fixed[main]
-
-
-def _sums_below(page: Outline, amounts: Iterable[tuple[int, float]]) -> list[float]:
-    """For each element, the sum of the ``(element, amount)`` pairs in and below it."""
-    sums = [0.0] * len(page.elements)
-    for number, amount in amounts:
-        sums[number] += amount
-    for number in range(len(sums) - 1, 0, -1):
-        sums[page.elements[number].parent] += sums[number]
-    return sums
+def _distinct(sketch: int) -> float:
+    """About how many different values have each set one bit; infinite once all bits are set."""
+    unset = 1 - sketch.bit_count() / SKETCH_BITS
+    return -SKETCH_BITS * math.log(unset) if unset else math.inf
 
 
 def _hosted(pages: DataFrame, *columns: Column) -> DataFrame:
@@ -289,7 +212,7 @@ def _count_tokens(page: Outline) -> list[tuple]:
     """The page's distinct tokens, with the fields of ``OCCURRENCES``."""
     elements, places, described, chars = page.elements, {}, {}, Counter()
     for number, element in enumerate(elements):
-        kind = "region" if element.region == number else "element"
+        kind = "region" if element.region == number else KINDS.get(element.tag, "element")
         described[element.token] = elements[element.parent].token, element.depth, kind
         places.setdefault(element.token, []).append(number)
     for block in page.blocks:
@@ -298,12 +221,35 @@ def _count_tokens(page: Outline) -> list[tuple]:
         places.setdefault(block.token, []).append(block.element)
         chars[block.token] += block.plain_chars
         chars[region.token] += block.plain_chars
+    fillings, nothing = _fillings(page), (None,) * 5
     return [
         (token, *described[token], len(at), at[0], at[-1], chars[token])
+        + fillings.get(token, nothing)
         for token, at in places.items()
     ]
 
 
+def _fillings(page: Outline) -> dict[int, tuple]:
+    """The last five fields of ``OCCURRENCES``: what the first element of each token holds."""
+    blocks, openings = page.blocks, {}
+    plain = page.sums_below((block.element, block.plain_chars) for block in blocks)
+    whole = page.sums_below((block.element, len(block.text)) for block in blocks)
+    digests = page.sums_below((block.element, block.token) for block in blocks)
+    for block in blocks:
+        number, word = block.element, zlib.crc32(block.text.partition(" ")[0].encode())
+        while number not in openings:
+            openings[number], number = word, page.elements[number].parent
+    # Pages are told apart by their longest block, so that copies of an article count as one.
+    longest = max(((len(block.text), block.token) for block in blocks), default=(0, 0))[1]
+    return {
+        page.elements[number].token: (
+            *(plain[number], whole[number], word),
+            *(1 << digest % SKETCH_BITS for digest in (digests[number], longest)),
+        )
+        for number, word in reversed(openings.items())
+    }
+
+
 def _ordered_classes(occurrences: DataFrame, frequent: DataFrame) -> DataFrame:
     """The ``class_id`` of the classes whose tokens first and last occur in the same order."""
 

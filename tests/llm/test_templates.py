@@ -3,21 +3,20 @@
 from __future__ import annotations
 
 import html
+import random
+import re
+from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cartferry.llm.articles import FIXED_TEXT, RECORD, main_text
 from cartferry.llm.markup import Outline
-from cartferry.llm.templates import (
-    FIXED_TEXT,
-    RECORD,
-    deduce_templates,
-    extract_main_text,
-    main_text,
-)
+from cartferry.llm.templates import deduce_templates, extract_main_text
 from tests.llm.support import prose
-from tests.support import rows_of
+from tests.support import rows_of, sample_shop
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -82,6 +81,93 @@ def test_an_article_in_sibling_regions_is_kept_whole(table):
     assert alone("<h1>T</h1>" + layout.format(*articles[0])) == "\n".join(["T", *articles[0]])
 
 
+def texts_of(table, hosts: dict[str, list[str]], **options) -> list[str]:
+    pages = [(f"http://{host}/", page) for host, own in hosts.items() for page in own]
+    rows = [(number, *page) for number, page in enumerate(pages)]
+    found = extract_main_text(table(PAGES, rows), **options)
+    return [text for _, text in rows_of(found, "page_id", "text")]
+
+
+def test_frames_without_names_are_told_by_their_place_and_by_what_fills_them(table):
+    layouts = {
+        "varying": """<div><a href="/">Home</a></div><div>{advert}</div>
+            <div><h1>{title}</h1>{body}</div>
+            <div><h3>{more}</h3><p>{side}</p></div><div><p>{advert}</p></div><div>{more}</div>""",
+        "headline apart": "<p>{advert}</p><h1>{title}</h1><div>{body}</div><div>{more}</div>",
+        "no paragraphs": """<div>{stock}</div><div>{title}<br>{lines}</div>
+            <div>Copyright {more}</div>""",
+        "advert within": "<div><h1>{title}</h1><div>{stock}</div>{body}</div><div>{more}</div>",
+        "misnamed": '<div class="sidebar"><p>{title}</p>{body}</div><div>{more}</div>',
+    }
+    articles = [
+        [prose(n, 4), *(prose(9 * n + k, 40) for k in range(50, 52 + n % 2))] for n in range(20)
+    ]
+    fillings = [
+        {
+            "title": title,
+            "body": "".join(f"<p>{each}</p>" for each in paragraphs),
+            "lines": "<br>".join(paragraphs),
+            "advert": prose(1000 + n, 12),
+            "side": prose(2000 + n, 80),
+            "more": prose(3000 + n, 6),
+            "stock": prose(4000 + n % 3, 10),
+        }
+        for n, (title, *paragraphs) in enumerate(articles)
+    ]
+    hosts = {host: [page.format(**each) for each in fillings] for host, page in layouts.items()}
+    assert texts_of(table, hosts) == ["\n".join(article) for article in articles] * len(hosts)
+
+
+def test_an_article_keeps_its_own_links_and_whatever_its_parts_are_called(table):
+    layout = """<nav>Home</nav><article><h1>{0}</h1><p>{1}</p>
+        <section id="related-work"><h2>Related work</h2><p>{2}</p></section>
+        <h2 id="social-impact">{3}</h2><h2 id="comments-in-python">{4}</h2>
+        <p>closed at <span class="share-price">{5}</span> today</p>
+        <div class="share-buttons">{0}</div>
+        <table><tr><th>Source<td><a href="/t">{6}</a></table>
+        <ul><li><a href="/1">{7}</a><li><a href="/2">{8}</a></ul></article>"""
+    text = "{}\n{}\nRelated work\n{}\n{}\n{}\nclosed at {} today\nSource\n{}\n{}\n{}"
+    parts = [[prose(10 * n + k, 6) for k in range(9)] for n in range(9)]
+    pages = [layout.format(*each) for each in parts]
+    found = texts_of(table, {"many": pages[:-1], "one": pages[-1:]})
+    assert found == [text.format(*each) for each in parts]
+
+
+def test_the_sample_pages_need_only_their_templates_once_the_markup_is_neutral(table):
+    stored = pq.read_table(f"{sample_shop('sf0.1')}/pages.parquet").to_pylist()
+    rows, expected = [], []
+    for page_id, url, page in sorted(tuple(row.values()) for row in stored):
+        neutral = re.sub(r"<(/?)(article|aside|footer|header|nav)\b", r"<\1div", page)
+        rows.append((page_id, url, re.sub(r' (class|id)="[^"]*"', "", neutral)))
+        article = re.search("(?s)<article>(.*)</article>", page)[1]
+        blocks = (" ".join(html.unescape(part).split()) for part in re.split("<[^>]*>", article))
+        expected.append((page_id, "\n".join(filter(None, blocks))))
+    pages = table(PAGES, rows).repartition(4)
+    templates = deduce_templates(pages)
+    assert rows_of(extract_main_text(pages, templates), "page_id", "text") == expected
+    unaided = rows_of(extract_main_text(pages, templates.limit(0)), "page_id", "text")
+    assert len(set(unaided) & set(expected)) < len(expected) / 10
+
+
+def test_the_classes_are_those_of_whole_occurrence_vectors(table):
+    chance, pages, vectors = random.Random(0), [], defaultdict(lambda: [0] * 12)
+    parts = ["ab", "c", "def", "g", "hi"]
+    for number in range(12):
+        names = [name for part in parts for name in part * chance.choice([0, 1, 1, 2])]
+        names += ["rare"] * (number < 2)
+        pages.append("".join(f'<div class="{name}"></div>' for name in names))
+        for name in ["page", *names]:
+            vectors[name][number] += 1
+    frequent = Counter(tuple(each) for each in vectors.values() if sum(map(bool, each)) >= 3)
+    ((_, tokens),) = deduce_templates(table(PAGES, [(0, "://h", each) for each in pages])).collect()
+    found = Counter(token.class_id for token in tokens)
+    assert sorted(found.values()) == sorted(frequent.values()) == [1, 1, 1, 2, 2, 3]
+
+
+def test_equally_heavy_regions_are_both_kept():
+    assert alone("<div><p>left</p></div><div><p>west</p></div>") == "left\nwest"
+
+
 def test_a_class_without_a_steady_order_is_not_valid(table):
     halves = ['<div class="x">left</div>', '<div class="y">right</div>']
     rows = [
@@ -132,7 +218,7 @@ def test_no_pages_give_no_rows(table):
         ('<p>text<span class="ad">buy</span><button>go</button><p hidden>no', "text"),
         ('<div class="cookieNotice">accept</div><p>text<div id="comments"><p>long reply', "text"),
         ('<form><div class="has-sidebar"><h1>T</h1><p>wrapped</div></form>', "T\nwrapped"),
-        ('<article><p>text</p><ul><li><a href="/1">more stories</a></ul></article>', "text"),
+        ('<div><p>text</p></div><ul><li><a href="/1">more stories</a></ul>', "text"),
         ("<div><h1>T</h1></div><div><p>a long paragraph</p></div>", "T\na long paragraph"),
         ("<div>" * 5000 + "deep" + "</span>" * 5000 + "&#" + "9" * 5000, "deep�"),
     ],
