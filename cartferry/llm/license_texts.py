@@ -3,42 +3,66 @@
 from __future__ import annotations
 
 PROPRIETARY = "LicenseRef-Proprietary"
+TAG = "SPDX-License-Identifier:"
+
+# The conditions that a Creative Commons licence may add to attribution, and its versions.
+CC_CONDITIONS = {
+    "": "",
+    "-NC": "-NonCommercial",
+    "-NC-ND": "-NonCommercial-NoDerivatives",
+    "-NC-SA": "-NonCommercial-ShareAlike",
+    "-ND": "-NoDerivatives",
+    "-SA": "-ShareAlike",
+}
+CC_VERSIONS = {"3.0": "Unported", "4.0": "International"}
 
 # The names by which notices call each licence, by SPDX identifier.
 NAMES = {
     "AGPL-3.0": ("GNU Affero General Public License, version 3", "AGPLv3"),
+    "Apache-1.1": ("Apache Software License, Version 1.1",),
     "Apache-2.0": ("Apache License, Version 2.0", "Apache 2.0 License"),
     "BSD-2-Clause": ("BSD 2-Clause License", "Simplified BSD License"),
     "BSD-3-Clause": ("BSD 3-Clause License", "New BSD License"),
-    "CC-BY-4.0": ("CC BY 4.0", "Creative Commons Attribution 4.0 International License"),
-    "CC-BY-NC-4.0": (
-        "CC BY-NC 4.0",
-        "Creative Commons Attribution-NonCommercial 4.0 International License",
-    ),
-    "CC-BY-NC-SA-4.0": (
-        "CC BY-NC-SA 4.0",
-        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
-    ),
-    "CC-BY-ND-4.0": (
-        "CC BY-ND 4.0",
-        "Creative Commons Attribution-NoDerivatives 4.0 International License",
-    ),
-    "CC-BY-SA-4.0": (
-        "CC BY-SA 4.0",
-        "Creative Commons Attribution-ShareAlike 4.0 International License",
-    ),
+    "BSD-4-Clause": ("BSD 4-Clause License",),
+    **{
+        f"CC-BY{short}-{version}": (
+            f"CC BY{short} {version}",
+            f"Creative Commons Attribution{long} {version} {reach} License",
+        )
+        for short, long in CC_CONDITIONS.items()
+        for version, reach in CC_VERSIONS.items()
+    },
     "CC0-1.0": ("CC0 1.0 Universal",),
+    "EPL-1.0": ("Eclipse Public License, version 1.0",),
     "EPL-2.0": ("Eclipse Public License, version 2.0",),
+    "GFDL-1.2": ("GNU Free Documentation License, version 1.2",),
+    "GFDL-1.3": ("GNU Free Documentation License, version 1.3",),
+    "GPL-1.0": ("GNU General Public License, version 1",),
     "GPL-2.0": ("GNU General Public License, version 2", "GPLv2"),
     "GPL-3.0": ("GNU General Public License, version 3", "GPLv3"),
     "ISC": ("ISC License",),
+    "LGPL-2.0": ("GNU Library General Public License, version 2",),
     "LGPL-2.1": ("GNU Lesser General Public License, version 2.1",),
     "LGPL-3.0": ("GNU Lesser General Public License, version 3", "LGPLv3"),
     "MIT": ("MIT License",),
+    "MPL-1.1": ("Mozilla Public License, version 1.1",),
     "MPL-2.0": ("Mozilla Public License, version 2.0",),
     "Unlicense": ("Unlicense",),
 }
 
+# The terms that tell the members of a family apart, as patterns over lower-cased text.
+QUALIFIERS = (
+    r"\bby[- ]nc\b|non-? ?commercial",
+    r"\b(by|nc)[- ]nd\b|no-? ?deriv",
+    r"\b(by|nc)[- ]sa\b|share-? ?alike",
+    r"(lesser|library)\W+general|lgpl",
+    r"affero|agpl",
+    r"advertising\W+materials",
+)
+
+# A version is a small number after "version" or "v", before "clause", or with one decimal.
+VERSION = r"(?<![\d.])(?:\d\.\d|(?<=version\W{1,9}|v\W{0,2})\d|\d(?=.clause))(?!\.?\d)"
+
 # The sentences in which a one-line notice puts such a name.
 PHRASES = (
     "{}",
@@ -76,6 +100,15 @@ BSD_THIRD_CLAUSE = """
     endorse or promote products derived from this software without specific prior written
     permission.
 """
+BSD_ADVERTISING_CLAUSE = """
+    All advertising materials mentioning features or use of this software must display the following
+    acknowledgement: This product includes software developed by the copyright holder.
+"""
+GFDL_HEADER = """
+    Permission is granted to copy, distribute and/or modify this document under the terms of the GNU
+    Free Documentation License, Version {} or any later version published by the Free Software
+    Foundation; with no Invariant Sections, no Front-Cover Texts, and no Back-Cover Texts.
+"""
 NOTICES = {
     "AGPL-3.0": GNU_HEADER.format("Affero General", "3"),
     "Apache-2.0": """
@@ -88,6 +121,10 @@ NOTICES = {
     """,
     "BSD-2-Clause": BSD_GRANT.format(""),
     "BSD-3-Clause": BSD_GRANT.format(BSD_THIRD_CLAUSE),
+    "BSD-4-Clause": BSD_GRANT.format(BSD_ADVERTISING_CLAUSE.rstrip() + BSD_THIRD_CLAUSE),
+    "GFDL-1.2": GFDL_HEADER.format("1.2"),
+    "GFDL-1.3": GFDL_HEADER.format("1.3"),
+    "GPL-1.0": GNU_HEADER.format("General", "1"),
     "GPL-2.0": GNU_HEADER.format("General", "2"),
     "GPL-3.0": GNU_HEADER.format("General", "3"),
     "ISC": """
@@ -95,6 +132,7 @@ NOTICES = {
         without fee is hereby granted, provided that the above copyright notice and this permission
         notice appear in all copies.
     """,
+    "LGPL-2.0": GNU_HEADER.format("Library General", "2"),
     "LGPL-2.1": GNU_HEADER.format("Lesser General", "2.1"),
     "LGPL-3.0": GNU_HEADER.format("Lesser General", "3"),
     "MIT": """
@@ -106,6 +144,11 @@ NOTICES = {
         copyright notice and this permission notice shall be included in all copies or substantial
         portions of the Software.
     """,
+    "MPL-1.1": """
+        The contents of this file are subject to the Mozilla Public License Version 1.1 (the
+        "License"); you may not use this file except in compliance with the License. You may obtain
+        a copy of the License at http://www.mozilla.org/MPL/
+    """,
     "MPL-2.0": """
         This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a
         copy of the MPL was not distributed with this file, You can obtain one at
@@ -117,6 +160,6 @@ NOTICES = {
 
 TEMPLATES: tuple[tuple[str, str], ...] = (
     *NOTICES.items(),
-    *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in NAMES),
+    *((spdx, f"{TAG} {spdx}") for spdx in NAMES),
     *((spdx, phrase.format(name)) for spdx in NAMES for name in NAMES[spdx] for phrase in PHRASES),
 )

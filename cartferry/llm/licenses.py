@@ -1,8 +1,9 @@
 """Tell the licence of every file in a set of repositories, with built-in functions only.
 
 Passages that may state a licence are compared with templates by the cosine of their sparse TF-IDF
-vectors over words and word pairs. A file that states no licence inherits that of the licence file
-in the nearest directory above it.
+vectors over words and word pairs. The members of a family differ by a word or a number, which the
+cosine hardly sees, so a template counts only if its version and its qualifiers agree too. A file
+that grants no licence inherits that of the licence file in the nearest directory above it.
 
 Headers repeat endlessly, so each distinct passage is scored once. Inheritance is likewise worked
 out per directory, and only then joined to the files.
@@ -16,15 +17,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartferry.functions.text import or_empty
-from cartferry.llm.license_texts import TEMPLATES
+from cartferry.llm.license_texts import PROPRIETARY, QUALIFIERS, TAG, TEMPLATES, VERSION
 from cartferry.llm.rows import doc_id, text
 from cartferry.llm.steps import distil, settle
 from cartferry.operators.skew import lookup_join, salted_join, spread_by
 
 MIN_SIMILARITY = 0.7
 
-# What a licence file that matches no template stands for. It is inherited like any licence, as
-# the files below it are not under the terms of a directory further up.
+# A passage must be so much closer to one licence than to any other that agrees with it.
+MARGIN = 0.01
+
+# An identifier in a tag is a name, not prose, and must match all but exactly.
+TAG_SIMILARITY = 0.999
+
+# Terms that were found but cannot be told. They are inherited like any licence, as the files below
+# such a licence file are not under the terms of a directory further up.
 UNRECOGNISED = "NOASSERTION"
 
 LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][\w.-]+|\.(lesser|lib|md|rst|txt))?$"
@@ -37,6 +44,12 @@ PASSAGE_ENDS = (r"\n[ \t\r]*+\n", r"\n[^\p{L}\p{N}\n]*+\n", r"\n")
 
 TERM = r"[0-9]++(?:\.[0-9]++)?|\p{L}++"
 
+# An expression of identifiers after the tag. Exceptions and "or later" only ever permit more.
+OPERATORS = ("AND", "OR", "(", ")")
+OPERAND = r"\(*+\w[\w.+-]*+\)*+"
+EXPRESSION = rf"{TAG}[ \t]*+({OPERAND}(?: ++(?i:AND|OR|WITH) ++{OPERAND})*+)"
+PERMISSIONS = r"(?i) +WITH +[\w.-]+|-only\b|-or-later\b|\+"
+
 
 def scan_licenses(
     files: DataFrame,
@@ -48,9 +61,13 @@ def scan_licenses(
 
     ``files`` has ``doc_id``, ``repo``, ``path`` and ``text``; ``templates`` are pairs of a licence
     and a text. Every line, paragraph and comment block with one of the ``cues`` is scored, wherever
-    it stands in a text of any length, and so is the whole of a licence file. Of a file's passages
-    that reach ``min_similarity``, the one that shares most with its template wins: a grant beats
-    the "All rights reserved" above it. Ties go to the first licence, then the first path, by name.
+    it stands in a text of any length, and so is the whole of a licence file. A passage that reaches
+    ``min_similarity`` is 'NOASSERTION' if no such template agrees with its version and qualifiers,
+    or if two licences tie within the ``MARGIN``.
+
+    An SPDX tag comes first, and each side of its expression is scored. Then comes the passage that
+    shares most with its template, then the nearest licence file, and last a bare "All rights
+    reserved". Ties between passages or licence files go to the first licence, then path, by name.
 
     ``origin`` is 'header' or 'license_file' for what a file states itself, 'inherited', or 'none',
     with a null licence. A null or empty text states nothing. A null path lies at the top of its
@@ -60,23 +77,53 @@ def scan_licenses(
 
     def build() -> DataFrame:
         listed = settle(_with_passages(files, cues))
-        passages = listed.select("serial", F.explode("passages").alias("passage"))
+        operands = F.transform("tag", lambda name: F.concat(F.lit(f"{TAG} "), name))
+        numbered = F.posexplode(F.concat(operands, "passages")).alias("place", "passage")
+        passages = listed.select("serial", F.size("tag").alias("operands"), numbered)
         passages = passages.withColumn("digest", F.unhex(F.md5("passage")))
         matches = settle(_best_templates(passages, templates, min_similarity))
         found = F.struct("license", "similarity", "evidence")
+        in_tag = F.col("place") < F.col("operands")
+        precedence = F.struct(F.col("license") == PROPRIETARY, -F.col("evidence"), found)
+        named = in_tag & (F.col("similarity") >= TAG_SIMILARITY)
         stated = (
             salted_join(passages.drop("passage"), matches, "digest")
             .groupBy("serial")
-            .agg(F.min_by(found, F.struct(-F.col("evidence"), found)).alias("found"))
-            .select("serial", "found.*")
+            .agg(
+                F.min_by(found, F.when(~in_tag, precedence)).alias("found"),
+                F.collect_list(F.when(named, F.struct("place", "license"))).alias("named"),
+            )
         )
-        unrecognised = F.when(F.col("is_license_file"), UNRECOGNISED)
         own = listed.drop("passages").join(stated, "serial", "left")
-        return _inherit(settle(own.withColumn("license", F.coalesce("license", unrecognised))))
+        return _inherit(settle(own.withColumns(_statement()).drop("found", "named", "tag")))
 
     return distil(build)
 
 
+def _statement() -> dict[str, Column]:
+    """What a file says itself: by its ``tag`` if it has one, and else by the passage ``found``."""
+
+    def told(token: Column, place: Column) -> Column:
+        known = F.try_element_at(F.map_from_entries("named"), place)
+        operator = F.when(F.upper(token).isin(*OPERATORS), F.upper(token))
+        return F.coalesce(operator, known, F.lit(UNRECOGNISED))
+
+    spaced = F.array_join(F.transform("tag", told), " ")
+    expression = F.regexp_replace(spaced, r"(?<=\() | (?=\))", "")
+    tagged, found = F.size("tag") > 0, F.col("found")
+    reserves = ~tagged & (found["license"] == PROPRIETARY)
+    # Rights are not simply reserved where a licence is spoken of, though it could not be told.
+    untold = reserves & F.col("speaks_of_license") | F.isnull(found) & F.col("is_license_file")
+    license = F.when(tagged, expression).when(untold, UNRECOGNISED).otherwise(found["license"])
+    similarity = F.when(tagged, F.when(F.size("named") > 0, 1.0)).when(~untold, found["similarity"])
+    return {
+        "license": license,
+        "similarity": similarity,
+        "evidence": found["evidence"],
+        "inherits": ~F.col("is_license_file") & F.coalesce(reserves, F.lit(True)),
+    }
+
+
 def _with_passages(files: DataFrame, cues: str) -> DataFrame:
     """Each file's place, and the passages in it that may state a licence."""
     repo, path = (F.col(name).cast("string").alias(name) for name in ("repo", "path"))
@@ -90,14 +137,20 @@ def _with_passages(files: DataFrame, cues: str) -> DataFrame:
     whole = F.array(F.when(is_license_file, F.col("text")))
     pieces = F.array_distinct(F.concat(whole, *(F.split("text", end) for end in PASSAGE_ENDS)))
     passages = F.when(F.col("text").rlike(cues), F.filter(pieces, lambda piece: piece.rlike(cues)))
+    tags = F.array_distinct(F.regexp_extract_all("text", F.lit(EXPRESSION)))
+    tags = F.transform(tags, lambda tag: F.regexp_replace(tag, PERMISSIONS, ""))
+    joined = F.array_join(tags, ") AND (")
+    joined = F.when(F.size(tags) > 1, F.format_string("(%s)", joined)).otherwise(joined)
+    joined = F.when(F.col("text").contains(TAG), joined).otherwise("")
     return located.select(
         *("doc_id", "repo", "path"),
         F.concat(root, folders).alias("directory"),
         is_license_file.alias("is_license_file"),
         passages.alias("passages"),
+        F.regexp_extract_all(joined, F.lit(r"[()]|[\w.-]++"), 0).alias("tag"),
         # Once written, the serial number is stable.
         F.monotonically_increasing_id().alias("serial"),
-    )
+    ).withColumn("speaks_of_license", F.exists("passages", lambda p: p.rlike("(?i)licen[cs]")))
 
 
 def _term_frequencies(rows: DataFrame, owner: list[str], passage: str) -> DataFrame:
@@ -115,16 +168,25 @@ def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
     licenses, texts = (F.lit([pair[side] for pair in templates]) for side in (0, 1))
     pairs = F.arrays_zip(licenses, texts).cast("array<struct<license: string, text: string>>")
     rows = spark.range(0, 1, 1, 1).select(F.posexplode(pairs).alias("template", "pair"))
-    terms = _term_frequencies(rows.select("template", "pair.*"), ["template", "license"], "text")
+    marked = rows.select("template", "pair.*").withColumn("marks", _marks("text"))
+    terms = _term_frequencies(marked, ["template", "license", "marks"], "text")
     holders = F.size(F.collect_set("license").over(Window.partitionBy("term")))
     weight = F.col("tf") * F.col("idf")
     weighted = terms.withColumn("idf", _idf(holders, templates)).withColumn(
         "norm", F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template")))
     )
-    posting = F.struct("template", "license", "norm", weight.alias("weight"))
+    posting = F.struct("template", "license", "marks", "norm", weight.alias("weight"))
     return weighted.groupBy("term", "idf").agg(F.collect_list(posting).alias("postings"))
 
 
+def _marks(passage: str) -> Column:
+    """The passage's ``qualifiers`` as the bits of a number, and the ``versions`` that it names."""
+    lowered = F.lower(passage)
+    bits = sum(lowered.rlike(pattern).cast("int") * 2**n for n, pattern in enumerate(QUALIFIERS))
+    versions = F.regexp_extract_all(lowered, F.lit(VERSION), 0).cast("array<decimal(2, 1)>")
+    return F.struct(bits.alias("qualifiers"), F.array_distinct(versions).alias("versions"))
+
+
 def _idf(holders: Column, templates: Sequence[tuple[str, str]]) -> Column:
     return 1 + F.log((1 + len({license for license, _ in templates})) / (1 + holders))
 
@@ -144,23 +206,49 @@ def _best_templates(
         lookup_join(terms, index, "term", "left")
         .withColumn("postings", F.concat(F.array(F.lit(None)), F.coalesce("postings", F.array())))
         .select("digest", weight.alias("own"), F.inline("postings"))
-        .groupBy("digest", "template", "license", "norm")
+        .groupBy("digest", "template", "license", "marks", "norm")
         .agg(F.sum(F.col("own") * F.coalesce("weight", "own")).alias("product"))
     )
     along = F.round(F.col("product") / F.col("norm"), 9)
-    match = F.struct((-along).alias("behind"), "license", F.round("product", 6).alias("evidence"))
-    best = products.groupBy("digest").agg(
-        F.min(F.when(F.col("template").isNotNull(), match)).alias("best"),
+    match = F.struct((-along).alias("behind"), "license", "product", "marks")
+    ranked = products.groupBy("digest").agg(
+        F.sort_array(F.collect_list(F.when(F.isnotnull("template"), match))).alias("ranking"),
         F.sqrt(F.max(F.when(F.col("template").isNull(), F.col("product")))).alias("length"),
     )
-    similarity = F.round(-F.col("best.behind") / F.col("length"), 6).alias("similarity")
-    return best.select("digest", "best.license", similarity, "best.evidence").where(
-        F.col("similarity") >= min_similarity
+
+    def similarity(match: Column) -> Column:
+        return F.round(-match["behind"] / F.col("length"), 6)
+
+    def agrees(match: Column) -> Column:
+        theirs, own = match["marks"], F.col("own")
+        unnamed = F.array_except(theirs["versions"], own["versions"])
+        return (theirs["qualifiers"] == own["qualifiers"]) & (F.size(unnamed) == 0)
+
+    closest, best = F.get("ranking", 0), F.get("agreeing", 0)
+    rivals = F.filter("agreeing", lambda match: match["license"] != best["license"])
+    lead = similarity(best) - F.coalesce(similarity(F.get(rivals, 0)), F.lit(0.0))
+    sure = (similarity(best) >= min_similarity) & (lead >= MARGIN)
+    chosen = F.when(sure, best).otherwise(closest.withField("license", F.lit(UNRECOGNISED)))
+    # A paragraph of a notice that merely lacks the version must not outweigh the one that has it.
+    lacks_version = (F.size("own.versions") == 0) & (F.size(closest["marks"]["versions"]) > 0)
+    adds_nothing = F.col("own.qualifiers").isin(0, closest["marks"]["qualifiers"])
+    is_fragment = ~sure.eqNullSafe(True) & lacks_version & adds_nothing
+    return (
+        ranked.where(similarity(closest) >= min_similarity)
+        .join(distinct, "digest")
+        .withColumn("own", F.explode(F.array(_marks("passage"))))
+        .withColumn("agreeing", F.filter("ranking", agrees))
+        .select(
+            "digest",
+            chosen["license"].alias("license"),
+            similarity(chosen).alias("similarity"),
+            F.when(is_fragment, 0.0).otherwise(F.round(chosen["product"], 6)).alias("evidence"),
+        )
     )
 
 
 def _inherit(files: DataFrame) -> DataFrame:
-    """Give each file without a licence of its own that of the nearest licence file above it."""
+    """Give each file that grants no licence itself that of the nearest licence file above it."""
     terms = F.struct("license", "path", "similarity")
     strongest = F.struct(-F.coalesce("evidence", F.lit(0.0)), terms)
     governing = (
@@ -169,20 +257,21 @@ def _inherit(files: DataFrame) -> DataFrame:
         .agg(F.min_by(terms, strongest).alias("above"))
     )
     lineage = F.transform("directory", lambda _, depth: F.slice("directory", 1, depth + 1))
-    directories = settle(files.where(F.isnull("license")).select("directory").distinct())
+    directories = settle(files.where("inherits").select("directory").distinct())
     ancestors = directories.withColumn("ancestor", F.explode(lineage))
     nearest = settle(
         salted_join(ancestors, governing, "ancestor")
         .groupBy("directory")
         .agg(F.max_by("above", F.size("ancestor")).alias("above"))
     )
+    inherited = F.col("inherits") & F.col("above").isNotNull()
     origin = (
         F.when(F.col("is_license_file"), "license_file")
+        .when(inherited, "inherited")
         .when(F.col("license").isNotNull(), "header")
-        .when(F.col("above").isNotNull(), "inherited")
         .otherwise("none")
     )
-    applying = F.when(F.col("license").isNotNull(), terms).otherwise(F.col("above"))
+    applying = F.when(inherited, F.col("above")).when(F.col("license").isNotNull(), terms)
     return salted_join(files, nearest, "directory", "left").select(
         *("doc_id", "repo", "path"),
         applying["license"].alias("license"),

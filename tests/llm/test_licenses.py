@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 import textwrap
+from collections import Counter
+from itertools import pairwise
+from pathlib import PurePosixPath
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from cartferry.llm.license_texts import NOTICES, PROPRIETARY, TEMPLATES
+from cartferry.llm.license_texts import GNU_HEADER, NOTICES, PROPRIETARY, TAG, TEMPLATES
 from cartferry.llm.licenses import CUES, UNRECOGNISED, scan_licenses
 from tests.llm.support import prose
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 
 FILES = "doc_id bigint, repo string, path string, text string"
 
@@ -69,5 +74,87 @@ def test_the_similarity_is_the_cosine_of_tf_idf_vectors(table):
     assert (row.license, row.similarity) == ("A", pytest.approx(cosine, abs=1e-6))
 
 
+def test_notices_have_an_order_and_near_misses_are_not_asserted(table, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    reserved = "// Copyright 2020 Example Ltd.\n// All rights reserved.\n"
+    pointer = f"{reserved}// Use of this code is governed by a BSD-style license, found above."
+    apache = f"Apache License, Version 2.0\n{NOTICES['Apache-2.0']}"
+    files = {
+        ("bsd", "LICENSE", f"{reserved}\n{NOTICES['BSD-3-Clause']}"): "BSD-3-Clause",
+        ("bsd", "a.go", pointer): "BSD-3-Clause",
+        ("bsd", "b.go", reserved): "BSD-3-Clause",
+        ("bsd", "c.go", f"{reserved}// GPLv2"): "GPL-2.0",
+        ("closed", "LICENSE", reserved): PROPRIETARY,
+        ("r", "f", re.sub("(Unless|You may obtain)", r"\n\n\1", apache)): "Apache-2.0",
+        ("r", "f", pointer): UNRECOGNISED,
+        ("r", "f", f"<!-- {TAG} CC-BY-NC-ND-4.0 -->"): "CC-BY-NC-ND-4.0",
+        ("r", "f", f"{TAG} CC-BY-NC-2.5"): UNRECOGNISED,
+        ("r", "f", f"# {TAG} LGPL-2.0-or-later\n\n{NOTICES['MIT']}"): "LGPL-2.0",
+        ("r", "f", f"/* {TAG} MIT OR Apache-2.0 */"): "MIT OR Apache-2.0",
+        ("r", "f", f"{TAG} (GPL-2.0+ WITH x-note or MIT) AND MIT-0"): (
+            f"(GPL-2.0 OR MIT) AND {UNRECOGNISED}"
+        ),
+        ("r", "f", GNU_HEADER.format("General", "4")): UNRECOGNISED,
+        ("r", "f", GNU_HEADER.format("Affero General", "2")): UNRECOGNISED,
+        ("r", "f", "Licensed under the GNU General Public License"): UNRECOGNISED,
+        ("r", "f", f"{NOTICES['MIT'].strip()} For non-commercial use."): UNRECOGNISED,
+    }
+    scanned = scan_licenses(table(FILES, [(number, *file) for number, file in enumerate(files)]))
+    assert [spdx for _, spdx in rows_of(scanned, "doc_id", "license")] == list(files.values())
+    assert plans and not re.search("Python|Arrow|Pandas|RDD", " ".join(plans))
+
+
+def plain_scan(files: list[tuple], templates: list[tuple]) -> list[tuple]:
+    """``(doc_id, license, similarity)`` of files with one line each."""
+
+    def terms(text: str) -> Counter:
+        return Counter([*text.split(), *pairwise(text.split())])
+
+    def vector(text: str) -> dict:
+        weights = {}
+        for term, count in terms(text).items():
+            holders = sum(term in terms(each) for _, each in templates)
+            idf = 1 + math.log((1 + len(templates)) / (1 + holders)) if holders else 1
+            weights[term] = (1 + math.log(count)) * idf
+        return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
+
+    def stated(path: str, text: str) -> tuple | None:
+        own = vector(text)
+        scores = [(sum(own.get(t, 0) * w for t, w in vector(x).items()), n) for n, x in templates]
+        (second, _), (best, name) = sorted(scores)[-2:]
+        if best >= 0.7 and "license" in text:
+            return name if best - second >= 0.01 else UNRECOGNISED, pytest.approx(best, abs=1e-6)
+        return (UNRECOGNISED, None) if path.endswith("LICENSE") else None
+
+    own = {path: stated(path, text) for _, _, path, text in files}
+    found = []
+    for doc_id, _, path, _ in files:
+        places = [path, *(str(folder / "LICENSE") for folder in PurePosixPath(path).parents)]
+        found.append((doc_id, *next(filter(None, map(own.get, places)), (None, None))))
+    return found
+
+
+def test_a_random_tree_and_tied_licences_are_scanned_as_plain_code_would(table):
+    chance = random.Random(0)
+    templates = [(name, f"{prose(n, 8).lower()[:-1]} license") for n, name in enumerate("ABC")]
+    templates.append(("twin of C", templates[-1][1]))
+    texts = {"top": "nothing"}
+    for number in range(150):
+        folders = chance.choices("abc", k=chance.randint(1, 4))
+        words = [word for word in chance.choice(templates)[1].split() if chance.random() < 0.7]
+        texts["/".join([*folders, str(number) if number % 9 else "LICENSE"])] = " ".join(words)
+    files = [(number, "r", *file) for number, file in enumerate(texts.items())]
+    scanned = scan_licenses(table(FILES, files), templates)
+    found = rows_of(scanned, "doc_id", "license", "similarity")
+    assert found == plain_scan(files, templates)
+    assert {row[1] for row in found} == {"A", "B", UNRECOGNISED, None}
+
+
 def test_no_files_give_no_rows(table):
     assert scan_licenses(table(FILES, [])).collect() == []
