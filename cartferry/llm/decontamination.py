@@ -1,78 +1,50 @@
 """Find benchmark items in a corpus, even where their numbers, names and units were changed.
 
-Each text is read twice, without case and punctuation: as it stands, and as a *template* in which
-numbers, names and units are typed placeholders. Windows of both readings are hash-joined to those
-of the benchmark. The matches of a document and an item that lie at one offset form an *alignment*,
-which counts only if it fills the slots consistently: "Tom gives Ann 3 miles ... Tom" matches
-"Raj gives Mia 8 km ... Raj", but not "Raj gives Mia 8 km ... Lee". A window that is nearly all
-placeholders proves nothing by itself, so it is widened, if need be to the item's whole template.
+Each text has three ``readings``, in two of which numbers, names and units are typed placeholders.
+Their windows are hash-joined to those of the benchmark. The matches of a document and an item that
+lie at one offset form an *alignment*, which counts only if it fills the slots consistently: "Tom
+gives Ann 3 miles ... Tom" matches "Raj gives Mia 8 km ... Raj" in any case, but not "Raj gives Mia
+8 km ... Lee".
 
 A bit filter of bounded size keeps nearly all windows of the corpus from ever becoming rows. The
 benchmark itself may be of any size: a fuller filter only lets more windows through to the join.
-Wording that many items share, such as a preamble, is first matched per layout. Only a document in
-which a layout leaks is then compared with the items that have it.
+Items that share much wording, such as a preamble, form a *class*. That wording is matched once for
+the class, whose members are then counted and not paired with the document.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartferry.llm.arrays import SPREAD, Batches, lists, ranges, small_batches, with_columns
+from cartferry.llm import readings
+from cartferry.llm.arrays import Batches, lists, ranges, small_batches, with_columns
+from cartferry.llm.readings import AS_WRITTEN, CASELESS, LITERAL, NAME, Canonicaliser, Mask, Reading
 from cartferry.llm.rows import KEY, KEY_SCHEMA, doc_id, key_columns, packed, text_bytes
 from cartferry.llm.steps import distil, settle
-from cartferry.llm.tokens import CAPITALISED, DIGITS, SCAN_BYTES, SIGN, scan, token_values
+from cartferry.llm.tokens import SCAN_BYTES
+from cartferry.llm.totals import with_running_total
 from cartferry.operators.keyed import stack
 from cartferry.operators.skew import salted_join
 
-LITERAL, NUMBER, NAME, UNIT = range(4)
-
-# English numbers that are written as words.
-NUMBER_WORDS = """
-    zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
-    sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
-    hundred thousand million billion dozen
-"""
-
-# Units of length, mass, volume, time, money and others; slashes part the spellings of one unit.
-# A spelling of one or two letters is a unit only after a number.
-UNITS = """
-    millimeter/millimeters/millimetre/millimetres/mm
-    centimeter/centimeters/centimetre/centimetres/cm
-    meter/meters/metre/metres/m kilometer/kilometers/kilometre/kilometres/km inch/inches
-    foot/feet/ft yard/yards/yd mile/miles/mi acre/acres hectare/hectares
-    milligram/milligrams/mg gram/grams/g kilogram/kilograms/kg ounce/ounces/oz pound/pounds/lb/lbs
-    ton/tons/tonne/tonnes milliliter/milliliters/millilitre/millilitres/ml
-    liter/liters/litre/litres/l cup/cups pint/pints quart/quarts gallon/gallons
-    second/seconds/sec/s minute/minutes/min hour/hours/hr/h day/days week/weeks month/months
-    year/years cent/cents dollar/dollars/usd euro/euros/eur rupee/rupees peso/pesos yen
-    percent degree/degrees mph kph watt/watts/w volt/volts/v joule/joules/j calorie/calories
-"""
-
-# English words that often open a sentence, and so are no names although they are capitalised.
-SENTENCE_OPENERS = """
-    a after all an and are as assume at before but by calculate can compute determine did do does
-    during each every explain find for from given he her his how i if in is it its let my of on
-    our she since so solve suppose that the their then there these they this those to was we were
-    what when where which while who why will with write you your
-"""
-
 # The bit filter has this many bits per benchmark window, but no more than 32 MiB in all.
 FILTER_BITS_PER_WINDOW = 2048
 MOST_FILTER_BITS = 1 << 28
 
+# One pass over the corpus tries about this many masks.
+MASKS_PER_PASS = 4096
+
 WINDOWS = (
-    "as_template boolean, hash bigint, at bigint, length bigint,"
+    "reading tinyint, hash bigint, at bigint, length bigint,"
     " values array<bigint>, kinds array<tinyint>"
 )
-WINDOW_KEY = ["as_template", "hash"]
-ITEM_READING = ["item_hash", "as_template"]
+WINDOW_KEY = ["reading", "hash"]
+ITEM_READING = ["item_hash", "reading"]
 PAIR = ["doc_id", *KEY, "item_id", "item_hash"]
 
 
@@ -82,7 +54,7 @@ class Matching:
 
     window: int = 8
     shortest_item: int = 5
-    """An item shorter than the window is matched whole; one shorter than this proves nothing."""
+    """An item shorter than the window is matched whole; if shorter than this, only as written."""
     min_coverage: float = 0.7
     """The share of an item that consistent alignments must cover together..."""
     min_tokens: int = 13
@@ -91,59 +63,16 @@ class Matching:
     """The share of an alignment's slots that must not contradict the others."""
     stock_uses: int = 16
     """A window that the benchmark uses more often is stock wording. No result depends on this."""
-    number_words: str = NUMBER_WORDS
-    units: str = UNITS
-    sentence_openers: str = SENTENCE_OPENERS
+    number_words: str = readings.NUMBER_WORDS
+    units: str = readings.UNITS
+    sentence_openers: str = readings.SENTENCE_OPENERS
 
-
-DEFAULT_MATCHING = Matching()
+    def reader(self) -> Canonicaliser:
+        """What reads texts with these word lists."""
+        return Canonicaliser(self.number_words, self.units, self.sentence_openers)
 
 
-class Reading(NamedTuple):
-    """The tokens of some texts in one of the two readings."""
-
-    as_template: bool
-    row: np.ndarray
-    kind: np.ndarray
-    value: np.ndarray
-
-
-class Canonicaliser:
-    """Reads texts as they stand and as templates."""
-
-    def __init__(self, matching: Matching) -> None:
-        spellings = [unit.split("/") for unit in matching.units.split()]
-        words = [word for unit in spellings for word in unit]
-        order = np.argsort(token_values(words))
-        self._units = token_values(words)[order]
-        self._unit_names = token_values([unit[0] for unit in spellings for _ in unit])[order]
-        self._unit_is_short = np.array([len(word) <= 2 for word in words], bool)[order]
-        self._numbers = token_values(matching.number_words.split())
-        self._openers = token_values(matching.sentence_openers.split())
-        self._may_be_listed = np.zeros(1 << 16, bool)
-        self._may_be_listed[np.concatenate([self._units, self._numbers]) >> np.uint64(48)] = True
-
-    def __call__(self, texts: list[bytes]) -> tuple[Reading, Reading]:
-        row, written, shape, _ = scan(texts)
-        continues = np.diff(row, prepend=-1) == 0
-        kind, value = np.zeros(len(row), np.int8), written.copy()
-        capitalised = np.flatnonzero(shape == CAPITALISED)
-        kind[capitalised[~np.isin(value[capitalised], self._openers)]] = NAME
-        kind[shape == DIGITS], kind[shape == SIGN] = NUMBER, UNIT
-
-        listed = np.flatnonzero(self._may_be_listed[value >> np.uint64(48)])
-        kind[listed[np.isin(value[listed], self._numbers)]] = NUMBER
-        units = listed[np.isin(value[listed], self._units)]
-        which = np.searchsorted(self._units, value[units])
-        sure = ~self._unit_is_short[which] | continues[units] & (kind[units - 1] == NUMBER)
-        kind[units[sure]], value[units[sure]] = UNIT, self._unit_names[which[sure]]
-
-        # "Mary Ann", "Later Ann" and "twenty five" fill one slot each, named by its last word.
-        last = (kind == LITERAL) | (kind != np.roll(kind, -1)) | ~np.roll(continues, -1)
-        return (
-            Reading(False, row, np.zeros_like(kind), written),
-            Reading(True, row[last], kind[last], value[last]),
-        )
+DEFAULT_MATCHING = Matching()
 
 
 def find_leaks(
@@ -153,11 +82,12 @@ def find_leaks(
 
     ``benchmark`` has ``item_id`` and ``text``. ``coverage`` is the share of the item's tokens that
     were found, and ``changed_slots`` is 0 for a verbatim copy. Texts of any length are searched
-    whole; null and empty ones, on either side, match nothing. Items with the same text count once,
-    under the smallest id, and so do repeated rows. Ids may be null. Other columns are ignored, and
-    an empty table on either side gives no rows.
+    whole, on both sides, and an item of a few words is found as it is written. Null texts and those
+    without a word or number match nothing. Items with the same text count once, under the smallest
+    id, and so do repeated rows. Ids may be null. Other columns are ignored, and an empty table on
+    either side gives no rows.
     """
-    return _leaks(docs, benchmark, matching).drop(*KEY)
+    return _leaks(docs, benchmark, matching, every_item=True).drop(*KEY, "unlisted")
 
 
 def flag_contaminated(
@@ -170,7 +100,8 @@ def flag_contaminated(
     match = F.struct("item_id", "coverage", "changed_slots")
     best = F.min_by(match, F.struct(-F.col("coverage"), match))
     leaks = _leaks(docs, benchmark, matching)
-    found = leaks.groupBy(*KEY).agg(F.count("*").alias("n_items"), best.alias("best"))
+    n_items = F.count("*") + F.coalesce(F.max("unlisted"), F.lit(0))
+    found = leaks.groupBy(*KEY).agg(n_items.alias("n_items"), best.alias("best"))
     return salted_join(docs.select(doc_id(), *key_columns()), settle(found), KEY, "left").select(
         "doc_id",
         F.col("n_items").isNotNull().alias("contaminated"),
@@ -183,78 +114,92 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = DEFAULT_MATCHING
 ) -> DataFrame:
     """The rows, with all their own columns, in which ``find_leaks`` finds nothing."""
-    leaks = _leaks(docs, benchmark, matching, every_item=False)
+    leaks = _leaks(docs, benchmark, matching)
     return packed(docs).join(leaks.select(*KEY), KEY, "left_anti").select("row.*")
 
 
 def _leaks(
-    docs: DataFrame, benchmark: DataFrame, matching: Matching, every_item: bool = True
+    docs: DataFrame, benchmark: DataFrame, matching: Matching, every_item: bool = False
 ) -> DataFrame:
-    """All leaks, or without ``every_item`` at least one for each document that has any."""
+    """Each document's leaks: ``every_item``, or the best and a count of the ``unlisted``."""
 
     def build() -> DataFrame:
         wanted = settle(_item_windows(benchmark, matching))
         seen = settle(_document_windows(docs, wanted, matching))
-        return _judge(_matches(seen, wanted, matching, every_item), matching)
+        uses = wanted.groupBy(*WINDOW_KEY).count()
+        crowded = settle(uses.where(F.col("count") > matching.stock_uses).select(*WINDOW_KEY))
+        if crowded.isEmpty():
+            leaks = _judge(salted_join(seen, wanted, WINDOW_KEY), matching)
+            return leaks.withColumn("unlisted", F.lit(0))
+        return _leaks_by_class(seen, wanted, crowded, matching, every_item)
 
     return distil(build)
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    read = Canonicaliser(matching)
-    widths = range(min(matching.shortest_item, matching.window), matching.window + 1)
+    read = matching.reader()
 
     def item_windows(batches: Batches) -> Batches:
         for batch in small_batches(batches, "bytes", SCAN_BYTES):
             owners = batch.select(["item_id", "item_hash"])
-            for reading in read(batch["bytes"].to_pylist()):
-                fitting = np.minimum(np.bincount(reading.row), widths[-1])[reading.row]
-                for width, hashes in _window_hashes(reading, widths):
-                    starts = np.flatnonzero(fitting[: len(hashes)] == width)
-                    starts = starts[_in_one_text(reading, starts, width)]
-                    sparse = _is_sparse(reading, width)[starts]
-                    worded = starts[~sparse]
-                    yield _window_rows(owners, reading, worded, width, hashes[worded])
-                    if sparse.any():
-                        spans = _widened(reading, starts[sparse], width)
-                        yield _window_rows(owners, reading, *spans, _hasher(reading)(*spans))
+            for reading in read(batch["bytes"].to_pylist(), are_items=True):
+                shortest = 1 if reading.way == AS_WRITTEN else matching.shortest_item
+                for *spans, hashes in readings.item_windows(reading, shortest, matching.window):
+                    is_masked = reading.way == CASELESS
+                    anchor = readings.anchors(reading, *spans) if is_masked else hashes
+                    rows = _window_rows(owners, reading, *spans, hashes)
+                    yield with_columns(rows, anchor=anchor.view(np.int64))
 
     first_id = F.min(F.col("item_id").cast("bigint")).alias("item_id")
     items = benchmark.groupBy(text_bytes()).agg(first_id)
     return items.withColumn("item_hash", F.xxhash64("bytes")).mapInArrow(
-        item_windows, f"item_id bigint, item_hash bigint, {WINDOWS}"
+        item_windows, f"item_id bigint, item_hash bigint, {WINDOWS}, anchor bigint"
     )
 
 
 def _document_windows(docs: DataFrame, wanted: DataFrame, matching: Matching) -> DataFrame:
     """The windows of the corpus that may be among the wanted ones."""
-    read = Canonicaliser(matching)
-    count, widths = wanted.agg(F.count("*"), F.collect_set(F.size("values"))).first()
+    read, width, is_masked = matching.reader(), F.size("kinds"), F.col("reading") == CASELESS
+    places = F.transform("kinds", lambda kind, place: F.when(kind == NAME, place))
+    mask = F.when(is_masked, F.struct(width, F.array_compact(places)))
+    count, widths, mask_count = wanted.agg(
+        F.count("*"), F.collect_set(F.when(~is_masked, width)), F.count_distinct(mask)
+    ).first()
     size = min(MOST_FILTER_BITS, FILTER_BITS_PER_WINDOW << count.bit_length())
     shift = 65 - size.bit_length()
     shared = docs.sparkSession.sparkContext.broadcast(_bit_filter(wanted, shift))
 
-    def document_windows(batches: Batches) -> Batches:
+    def passing(hashes: np.ndarray) -> np.ndarray:
+        bits = (hashes >> np.uint64(shift)).view(np.int64)
+        return np.flatnonzero(shared.value[bits >> 6] >> (bits & 63) & 1 == 1)
+
+    def document_windows(widths: list[int], masks: list[Mask], batches: Batches) -> Batches:
         for batch in small_batches(batches, "bytes", SCAN_BYTES):
             owners = batch.select(["doc_id", *KEY])
-            for reading in read(batch["bytes"].to_pylist()):
-                for width, starts, hashes in _candidates(reading, widths, matching.window):
-                    bits = (hashes >> np.uint64(shift)).view(np.int64)
-                    kept = np.flatnonzero(shared.value[bits >> 6] >> (bits & 63) & 1)
-                    kept = kept[_in_one_text(reading, starts[kept], width)]
-                    yield _window_rows(owners, reading, starts[kept], width, hashes[kept])
+            for reading in read(batch["bytes"].to_pylist(), are_items=False):
+                if reading.way == CASELESS:
+                    found = readings.masked_windows(reading, masks, passing)
+                else:
+                    found = readings.plain_windows(reading, widths, matching.window, passing)
+                yield from (_window_rows(owners, reading, *each) for each in found if len(each[0]))
+
+    def one_pass(number: int) -> DataFrame:
+        own = wanted.where(is_masked & (F.pmod(F.xxhash64(mask), F.lit(passes)) == number))
+        masks = [Mask(*each) for (each,) in own.select(mask).distinct().collect()]
+        return docs.select(doc_id(), *key_columns(), text_bytes()).mapInArrow(
+            partial(document_windows, [] if number else widths, masks),
+            f"doc_id bigint, {KEY_SCHEMA}, {WINDOWS}",
+        )
 
-    return (
-        docs.select(doc_id(), *key_columns(), text_bytes())
-        .mapInArrow(document_windows, f"doc_id bigint, {KEY_SCHEMA}, {WINDOWS}")
-        .drop("length", "kinds")
-        .withColumnsRenamed({"at": "seen_at", "values": "seen_values"})
-    )
+    passes = mask_count // MASKS_PER_PASS + 1
+    seen = stack(map(one_pass, range(passes))).drop("length", "kinds")
+    return seen.withColumnsRenamed({"at": "seen_at", "values": "seen_values"})
 
 
 def _bit_filter(windows: DataFrame, shift: int) -> np.ndarray:
-    """Longs in which the bit is set that the top of each window's hash names."""
-    bits = windows.select(F.shiftrightunsigned("hash", shift).alias("bit"))
+    """Longs in which the bit is set that the top of each window's hash or anchor names."""
+    hashes = windows.select(F.explode(F.array("hash", "anchor")).alias("hash"))
+    bits = hashes.select(F.shiftrightunsigned("hash", shift).alias("bit"))
     mask = F.bit_or(F.expr("shiftleft(1L, int(bit % 64))")).alias("mask")
     filled = bits.groupBy(F.shiftright("bit", 6).alias("word")).agg(mask).toArrow()
     words = np.zeros(1 << (58 - shift), np.int64)
@@ -262,85 +207,6 @@ def _bit_filter(windows: DataFrame, shift: int) -> np.ndarray:
     return words
 
 
-def _symbols(reading: Reading) -> np.ndarray:
-    return np.where(reading.kind == LITERAL, reading.value, reading.kind.astype(np.uint64))
-
-
-def _window_hashes(reading: Reading, widths: Sequence[int]) -> Iterator[tuple[int, np.ndarray]]:
-    """For each width, the hash of the window that starts at each token."""
-    symbols = _symbols(reading)
-    hashes = np.zeros(len(symbols) + 1, np.uint64)
-    for width in range(1, max(widths, default=0) + 1):
-        hashes = (hashes[:-1] + symbols[width - 1 :]) * SPREAD
-        if width in widths:
-            yield width, hashes
-
-
-def _hasher(reading: Reading) -> Callable[[np.ndarray, np.ndarray | int], np.ndarray]:
-    """A function from starts and widths to those ``_window_hashes``, as fast for any width."""
-    symbols = _symbols(reading)
-    powers = np.cumprod(np.full(len(symbols) + 1, SPREAD))
-    inverses = np.cumprod(np.full(len(symbols), pow(int(SPREAD), -1, 1 << 64), np.uint64))
-    sums = np.append(np.uint64(0), np.cumsum(symbols * inverses))
-    return lambda starts, widths: (sums[starts + widths] - sums[starts]) * powers[starts + widths]
-
-
-def _in_one_text(reading: Reading, starts: np.ndarray, width: int) -> np.ndarray:
-    return reading.row[starts] == reading.row[starts + width - 1]
-
-
-def _is_sparse(reading: Reading, width: int) -> np.ndarray:
-    """Whether the window that starts at each token is nearly all placeholders."""
-    literals = np.append(0, np.cumsum(reading.kind == LITERAL))
-    return 3 * (literals[width:] - literals[:-width]) <= width
-
-
-def _widened(reading: Reading, starts: np.ndarray, width: int) -> np.ndarray:
-    """The starts and the widths of the windows that take the place of these sparse ones.
-
-    Each grows forwards, and also backwards, until it has as many different words as its first width
-    called for. If neither is enough it becomes the whole text, provided that has a word at all.
-    """
-
-    def reach(places: range) -> int | None:
-        words = set()
-        for place in places:
-            if reading.kind[place] == LITERAL:
-                words.add(reading.value[place])
-                if 3 * len(words) > width:
-                    return place
-        return None
-
-    spans = set()
-    bounds = (np.searchsorted(reading.row, reading.row[starts], side) for side in ("left", "right"))
-    for start, first, after in zip(starts, *bounds, strict=True):
-        last = start + width - 1
-        grown = (start, reach(range(start, after))), (reach(range(last, first - 1, -1)), last)
-        if enough := [span for span in grown if None not in span]:
-            spans.update(enough)
-        elif (reading.kind[first:after] == LITERAL).any():
-            spans.add((first, after - 1))
-    windows = [(start, last + 1 - start) for start, last in sorted(spans)]
-    return np.array(windows, np.int64).reshape(-1, 2).T
-
-
-def _candidates(reading: Reading, widths: Sequence[int], window: int) -> Iterator[tuple]:
-    """For each width, the starts and the hashes of the windows that could equal an item's."""
-    places = np.arange(len(reading.row))
-    for width, hashes in _window_hashes(reading, [each for each in widths if each <= window]):
-        yield width, places[: len(hashes)], hashes
-
-    # A widened window has a sparse one in it.
-    wider = [each for each in widths if each > window and reading.as_template]
-    if wider and len(sparse := np.flatnonzero(_is_sparse(reading, window))):
-        places, hashes_of = places[: sparse[-1] + 1], _hasher(reading)
-        least = np.repeat(sparse, np.diff(sparse, prepend=-1)) + window - places
-        for width in wider:
-            starts = np.flatnonzero(least <= width)
-            starts = starts[starts + width <= len(reading.row)]
-            yield width, starts, hashes_of(starts, width)
-
-
 def _window_rows(
     owners: pa.RecordBatch,
     reading: Reading,
@@ -354,7 +220,7 @@ def _window_rows(
     tokens = ranges(starts, widths)
     return with_columns(
         owners.take(rows),
-        as_template=np.full(len(starts), reading.as_template),
+        reading=np.full(len(starts), reading.way, np.int8),
         hash=hashes.view(np.int64),
         at=starts - first,
         length=after - first,
@@ -363,38 +229,49 @@ def _window_rows(
     )
 
 
-def _matches(seen: DataFrame, wanted: DataFrame, matching: Matching, every_item: bool) -> DataFrame:
-    """Equal windows of documents and items, without pairing all that share some stock wording.
+def _leaks_by_class(
+    seen: DataFrame, wanted: DataFrame, crowded: DataFrame, matching: Matching, every_item: bool
+) -> DataFrame:
+    """The leaks, without pairing all documents and items that share the ``crowded`` windows.
 
-    An item's stock windows are joined only to the documents that have one of its other windows,
-    or in which the stock wording of its stand-in is a leak by itself.
+    An item is judged by itself only in the documents that have one of its other windows. All other
+    members of its class leak together, or none does. Of those just enough are judged to be sure of
+    the best: one more than were judged by themselves.
     """
-    uses = wanted.groupBy(*WINDOW_KEY).count()
-    crowded = settle(uses.where(F.col("count") > matching.stock_uses).select(*WINDOW_KEY))
-    if crowded.isEmpty():
-        return salted_join(seen, wanted, WINDOW_KEY)
-
     stock = settle(salted_join(wanted, crowded, WINDOW_KEY, "left_semi"))
-    telling = salted_join(wanted, crowded, WINDOW_KEY, "left_anti")
-    direct = settle(salted_join(seen, settle(telling), WINDOW_KEY))
-    pair = [*KEY, *ITEM_READING]
-
-    members = settle(_stand_ins(stock, matching))
-    sought = settle(stock.join(members.where("member = item_hash"), ITEM_READING, "left_semi"))
-    hits = settle(_leaking(salted_join(seen, sought, WINDOW_KEY), matching).select(*pair))
-    # A stand-in is proof enough, unless its other windows may yet contradict its stock wording.
-    unsettled = hits if every_item else hits.join(direct, pair, "left_semi")
-    others = unsettled.join(members, ITEM_READING).withColumn("item_hash", F.col("member"))
-    pairs = settle(stack([each.select(*pair) for each in (direct, hits, others)]).distinct())
-    remaining = salted_join(pairs, stock, ITEM_READING)
-    return stack([direct, remaining.join(seen, [*KEY, *WINDOW_KEY])])
-
-
-def _stand_ins(stock: DataFrame, matching: Matching) -> DataFrame:
-    """Each ``member`` whose stock wording is enough for a leak, and its stand-in's ``item_hash``.
-
-    Items share a wording if their stock windows are the same, lie as far apart and repeat values in
-    the same slots. They all align alike with any document, and the shortest is covered most.
+    telling = settle(salted_join(wanted, crowded, WINDOW_KEY, "left_anti"))
+    direct = settle(salted_join(seen, telling, WINDOW_KEY))
+    members = settle(_classes(stock, matching))
+    class_of = settle(members.select("item_hash", "class", "members").distinct())
+
+    def per_class(pairs: DataFrame, name: str) -> DataFrame:
+        classed = salted_join(pairs, class_of, "item_hash")
+        return classed.groupBy(*KEY, "class", "members").agg(F.count("*").alias(name))
+
+    sought = settle(stock.join(members.where("rank = 1"), ITEM_READING, "left_semi"))
+    leaking = settle(_leaking(salted_join(seen, sought, WINDOW_KEY), matching))
+    own, hit = direct.select(*KEY, "item_hash").distinct(), [*KEY, "class", "members"]
+    hits = settle(per_class(leaking, "readings").join(per_class(own, "own"), hit, "left"))
+    depth = "members" if every_item else "coalesce(own, 0) + 1"
+    firsts = hits.selectExpr(*KEY, "class", f"explode(sequence(1, {depth})) AS rank")
+    firsts = salted_join(firsts, members, ["class", "rank"]).select(*own.columns)
+    pairs = settle(own.union(firsts).distinct())
+
+    remaining = salted_join(pairs, stock, "item_hash").join(seen, [*KEY, *WINDOW_KEY])
+    unlisted = (
+        hits.join(per_class(pairs, "listed"), hit)
+        .groupBy(*KEY)
+        .agg(F.sum(F.col("members") - F.col("listed")).alias("unlisted"))
+    )
+    return _judge(stack([direct, remaining]), matching).join(unlisted, KEY, "left")
+
+
+def _classes(stock: DataFrame, matching: Matching) -> DataFrame:
+    """The ``class`` of each item whose stock wording is enough for a leak, and its ``members``.
+
+    Items share a class if, in every reading, their stock windows are the same, lie as far apart and
+    repeat values in the same slots, and if they are equally long where that could decide. They all
+    align alike with any document. In each such reading, ``rank`` 1 is the one that is covered most.
     """
     slots = F.filter("values", lambda _, step: F.get("kinds", step) != LITERAL).alias("slots")
     places = F.sequence("at", F.col("at") + F.size("values") - 1).alias("places")
@@ -403,26 +280,29 @@ def _stand_ins(stock: DataFrame, matching: Matching) -> DataFrame:
         F.min("at").alias("first"),
     )
     covered = F.size(F.array_distinct(F.flatten("windows.places")))
-    enough = (covered >= matching.min_tokens) | (covered / F.col("length") >= matching.min_coverage)
+    by_share = covered / F.col("length") >= matching.min_coverage
     wording = F.xxhash64(
+        "reading",
         "windows.hash",
         F.transform("windows.at", lambda at: at - F.col("first")),
         F.transform("slots", lambda value: F.array_position("slots", value)),
+        F.when(by_share, F.col("length")),
     )
-    shortest = F.min_by("item_hash", F.struct("length", "item_id", "item_hash"))
-    members = (
-        items.where(enough)
+    worded = settle(
+        items.where(by_share | (covered >= matching.min_tokens))
         .withColumn("slots", F.flatten("windows.slots"))
         .select("item_id", *ITEM_READING, "length", wording.alias("wording"))
     )
-    chosen = members.groupBy("as_template", "wording").agg(shortest.alias("item_hash"))
-    named = members.withColumnRenamed("item_hash", "member")
-    return named.join(chosen, ["as_template", "wording"]).select("member", *ITEM_READING)
+    classes = worded.groupBy("item_hash").agg(F.bit_xor("wording").alias("class"))
+    sizes = classes.groupBy("class").agg(F.count("*").alias("members"))
+    line = {"line": F.concat_ws("/", "class", "reading"), "one": F.lit(1)}
+    members = worded.join(salted_join(classes, sizes, "class"), "item_hash").withColumns(line)
+    return with_running_total(members, "rank", "one", ["length", "item_id", "item_hash"], "line")
 
 
 def _judge(matches: DataFrame, matching: Matching) -> DataFrame:
-    """The leaks among the matched windows, each in its better reading."""
-    better = F.struct("coverage", ~F.col("as_template"))
+    """The leaks among the matched windows, each in its best reading."""
+    better = F.struct("coverage", -F.col("reading"))
     return (
         _leaking(matches, matching)
         .groupBy(*PAIR)
@@ -436,7 +316,7 @@ def _leaking(matches: DataFrame, matching: Matching) -> DataFrame:
 
     One shuffle serves all groupings, and no group holds more than the tokens of one item.
     """
-    reading = [*PAIR, "as_template", "length"]
+    reading = [*PAIR, "reading", "length"]
     tokens = matches.repartition(*PAIR).select(
         *reading,
         "at",

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+
+from cartferry.llm import decontamination
 from cartferry.llm.decontamination import Matching, drop_contaminated, find_leaks, flag_contaminated
 from tests.llm.support import prose
 from tests.support import rows_of
@@ -102,6 +105,105 @@ def test_items_dense_in_values_are_found_with_other_values(docs, table):
     assert found == [(1, 1, 1.0, 9), (2, 1, 21 / 22, 9), (3, 2, 1.0, 6)]
 
 
+def test_case_hides_no_name_and_no_item_is_too_short_or_too_long(docs, table, monkeypatch):
+    monkeypatch.setattr(decontamination, "MASKS_PER_PASS", 8)
+    # Made-up benchmark questions.
+    items = [ORIGINAL, "What is 12 * 7?", "Who wrote Hamlet?", prose(99, 5000)]
+    copy = QUESTION.format("Raj", 8, "km", "Mia", "Raj", 2, "km", "Mia", "Raj")
+    passages = [
+        *(copy.lower(), copy.upper(), copy.title(), copy.replace("Raj", "RAJ")),
+        "what is 12*7 and who wrote HAMLET",
+        items[3],
+        QUESTION.format("raj", 8, "km", "mia", "lee", 2, "km", "bo", "kim"),
+        "What is 13 * 7? Who wrote Faust?",
+    ]
+    given = docs([(number, within(number + 1, passage)) for number, passage in enumerate(passages)])
+    assert rows_of(find_leaks(given, table(ITEMS, enumerate(items)))) == [
+        *((number, 0, 1.0, 9) for number in range(4)),
+        (4, 1, 1.0, 0),
+        (4, 2, 1.0, 0),
+        (5, 3, 1.0, 0),
+    ]
+
+
+def test_a_preamble_costs_documents_plus_items_and_is_counted_exactly(docs, table, monkeypatch):
+    judged, leaking = [], decontamination._leaking
+
+    def noting(matches, matching):
+        judged.append(matches.select("doc_id", "item_id").distinct().count())
+        return leaking(matches, matching)
+
+    monkeypatch.setattr(decontamination, "_leaking", noting)
+    preamble = prose(0, 15).lower()
+    items = [(n, f"{preamble} {prose(n, 12 + n % 7).lower()}") for n in range(1, 301)]
+    given = docs([(n, f"{preamble} and so on") for n in range(99)] + [(99, items[6][1])])
+    flags = rows_of(flag_contaminated(given, table(ITEMS, items)))
+    assert flags == [(n, True, 300, 7, 1.0 if n == 99 else 15 / 27, 0) for n in range(100)]
+    assert sum(judged) < 100 + 300
+
+
+def plain_leaks(texts: list[list[str]], items: list[list[str]]) -> list[tuple]:
+    """Slide each item along each text. Their words are literals, numbers and single names."""
+
+    def fits(asked: str, seen: str, way: str) -> bool:
+        if way == "written" or asked.islower():
+            return asked.lower() == seen.lower()
+        if asked.isdigit():
+            return seen.isdigit()
+        return seen.istitle() or way == "caseless"
+
+    def aligned(item: list[str], text: list[str], offset: int, way: str) -> set[int]:
+        places = set()
+        for at in range(max(0, -offset), min(len(item), len(text) - offset) - 7):
+            if all(fits(item[n], text[n + offset], way) for n in range(at, at + 8)):
+                places.update(range(at, at + 8))
+        slots = [(item[n], text[n + offset].lower()) for n in places if not item[n].islower()]
+        names = {pair for pair in slots if pair[0].istitle()}
+        split = len(set(slots)) - len(dict(slots))
+        merged = len(names) - len({seen for _, seen in names})
+        return places if len(slots) - split - merged >= 0.9 * len(slots) else set()
+
+    leaks = []
+    for doc_id, text in enumerate(texts):
+        for item_id, item in enumerate(items):
+            shares = []
+            for way in ("written", "template", "caseless"):
+                found = [aligned(item, text, n, way) for n in range(-len(item), len(text))]
+                share = len(set().union(*found)) / len(item)
+                shares += [share] * (share >= 0.7 or max(map(len, found)) >= 13)
+            leaks += [(doc_id, item_id, max(shares))] if shares else []
+    return leaks
+
+
+def test_random_variants_leak_as_a_plain_aligner_says(docs, table):
+    chance, names = random.Random(0), ["Tom", "Ann", "Raj", "Mia"]
+
+    def value() -> str:
+        return chance.choice([*names, "3", "4"])
+
+    def varied(word: str) -> str:
+        if word.islower():
+            return word if chance.random() < 0.97 else "other"
+        return word if chance.random() < 0.6 else chance.choice([value(), value().lower()])
+
+    def phrase(seed: int, words: int) -> list[str]:
+        literals = prose(seed, words).lower().replace(".", "").split()
+        return [value() if n % 4 == 1 else word for n, word in enumerate(literals)]
+
+    stem = phrase(100, 16)
+    items = [stem * (n % 2) + phrase(n, 4 * chance.randint(3, 5)) for n in range(10)]
+    texts = [[*map(varied, chance.choice(items))][: chance.randint(12, 40)] for _ in range(80)]
+    given = docs(enumerate(map(" ".join, texts)))
+    benchmark, expected = table(ITEMS, enumerate(map(" ".join, items))), plain_leaks(texts, items)
+    assert 20 < len({doc_id for doc_id, *_ in expected}) < 70
+    assert rows_of(find_leaks(given, benchmark), "doc_id", "item_id", "coverage") == expected
+
+    flags = flag_contaminated(given, benchmark, Matching(stock_uses=2))
+    for doc_id, n_items, item_id in rows_of(flags, "doc_id", "n_items", "item_id"):
+        own = [(-share, item) for number, item, share in expected if number == doc_id]
+        assert (n_items, item_id) == (len(own), min(own, default=(0, None))[1])
+
+
 def test_odd_rows_each_get_a_flag(docs, table):
     short, numbers = "which planet has nine moons", " ".join(map(str, range(20)))
     items = [(7, ORIGINAL), (3, ORIGINAL), (4, short), (5, "too short"), (6, numbers)]
@@ -112,7 +214,7 @@ def test_odd_rows_each_get_a_flag(docs, table):
         (2, prose(2, 50)),
         (None, short),
         (3, prose(77, 20)),
-        (4, "too short " + " ".join(map(str, range(50, 90)))),
+        (4, "too long " + " ".join(map(str, range(50, 90)))),
         (5, "which planet has"),
         (6, "nine moons"),
         (7, None),
