@@ -1,205 +1,246 @@
-"""Approximate nearest neighbours by Euclidean distance, over learned partitions.
+"""Approximate nearest neighbours by Euclidean distance, over a tree of learned partitions.
 
-A ``router`` is learned from a bounded sample. It files every vector under its likeliest partition
-and sends each query to several, where the candidates are ranked by their exact distance. Partitions
-are stored in blocks of bounded size, so a vector with millions of copies crowds no task.
+The vectors of each length are a root. A node that is too large learns a ``router`` from a bounded
+sample of its own vectors, and files each of them under its likeliest child. Levels are added as the
+rows grow, so leaves stay small. A node is named by its path, such as "64/3/17".
+
+A query goes down to every leaf that is probable enough, where the candidates are ranked by their
+exact distance. Routers are learned in tasks and kept in a table, so nothing is broadcast.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartferry.llm.arrays import Batches, lists
+from cartferry.llm.arrays import Batches, lists, with_columns
 from cartferry.llm.router import Router, learn_router
 from cartferry.llm.steps import settle
-from cartferry.operators.skew import spread_by
+from cartferry.llm.vector_blocks import in_blocks, nearest_within, unpack, usable_vectors
+from cartferry.operators.keyed import stack
+from cartferry.operators.skew import salted_join, spread_by
 
-PARTITIONS = 128
+PARTITIONS, LEAF_ROWS = 128, 64
 SAMPLE_ROWS = 16_384
 RECALL = 0.95
 
+# No router learns from one vector in so many. Up to so many of those are searched by brute force.
+HOLD_OUT_EVERY, TRIAL_QUERIES = 8, 512
+
 # A block of vectors or of queries holds about this many numbers: 2,048 vectors of 64.
 BLOCK_VALUES = 1 << 17
-QUERIES_AT_ONCE = 64
+
+FILED = "node string, id bigint, vector array<double>"
 
 
 @dataclass(frozen=True)
 class VectorIndex:
     """What ``build_index`` makes."""
 
-    router: Router
+    levels: tuple[DataFrame, ...]
+    """For each level, ``(node, weights, bias, children)`` of the nodes that were split there."""
     blocks: DataFrame
-    """``(partition, block, members)``; every usable vector is a member of one block."""
-    sizes: np.ndarray
-    """The number of vectors in each partition."""
-    block_rows: int
+    """The leaves. Every usable vector is a member of one block."""
+    least_log_chance: float
+    """How probable a leaf must be for a query to probe it."""
+    block_values: int
 
 
 def build_index(
     vectors: DataFrame,
     partitions: int = PARTITIONS,
+    leaf_rows: int = LEAF_ROWS,
     sample_rows: int = SAMPLE_ROWS,
     recall: float = RECALL,
     k: int = 10,
     block_values: int = BLOCK_VALUES,
 ) -> VectorIndex:
-    """Index every usable row of ``(vec_id, embedding)``.
+    """Index every usable row of ``(vec_id, embedding)``, in leaves of about ``leaf_rows``.
 
-    The router learns from at most ``sample_rows`` distinct vectors, drawn by hash. Some of them are
-    held out and searched by brute force, to find how many probes give that ``recall`` at ``k``.
+    A router has at most ``partitions`` children, and learns from at most ``sample_rows`` distinct
+    vectors. Held-out vectors are searched among all rows by brute force, to find how improbable a
+    leaf may be that is still needed for that ``recall`` at ``k``.
 
-    A row is unusable if its id is null, or if its vector is null or zero, holds a null or a
-    non-finite number, or has another length than most. Other columns are ignored.
+    A row is unusable if its id is null, or if its vector is null or zero or holds a null or a
+    non-finite number. Vectors are compared only with those of their length. Other columns are
+    ignored.
     """
-    usable = _usable(vectors)
-    lengths = usable.groupBy(F.size("vector").alias("length")).count()
-    length, rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-    usable = usable.where(F.size("vector") == length)
-
-    # Thinning by id first keeps the search for distinct vectors small at any size.
-    thinned = usable.where(F.pmod(F.xxhash64("id"), F.lit(max(1, rows // (4 * sample_rows)))) == 0)
-    drawn = thinned.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(sample_rows)
-    sample = _matrix(drawn.toArrow()["vector"].combine_chunks(), length)
-    router = learn_router(sample, partitions, k, recall)
-
-    def home(embeddings: pa.Array) -> pa.Array:
-        return pa.array(router.logits(_matrix(embeddings, length)).argmax(axis=1), pa.int32())
-
-    filed = usable.withColumn("partition", F.arrow_udf(home, "int")("vector"))
-    sizes, block_rows = _sizes(filed, router), max(1, block_values // max(length, 32))
-    return VectorIndex(router, settle(_in_blocks(filed, sizes, block_rows)), sizes, block_rows)
-
-
-def search(
-    index: VectorIndex, queries: DataFrame, k: int = 10, probes: int | None = None
-) -> DataFrame:
+    if partitions < 2 or leaf_rows < 1:
+        raise ValueError("a router needs at least two partitions, and a leaf at least one row")
+    usable, most_bits = usable_vectors(vectors), partitions.bit_length() - 1
+    roots = blocks = settle(in_blocks(usable, block_values))
+    largest, leaves, levels = roots.agg(F.max("size")).first()[0] or 1, [], []
+    for _ in range(math.ceil(_halvings(largest, leaf_rows) / most_bits)):
+        leaves.append(blocks.where(F.col("size") <= leaf_rows))
+        crowded = blocks.where(F.col("size") > leaf_rows)
+        routers = settle(_routers(crowded, most_bits, leaf_rows, sample_rows, block_values))
+        filed = settle(salted_join(crowded, routers, "node").mapInArrow(_file, FILED))
+        blocks = settle(in_blocks(filed, block_values))
+        levels.append(settle(routers.join(_children(blocks), "node")))
+    index = VectorIndex(tuple(levels), stack([*leaves, blocks]), -math.inf, block_values)
+    if not levels:
+        return index
+    lot = F.xxhash64("id")
+    held_out = _one_per_id(usable.where(lot % HOLD_OUT_EVERY == 0))
+    trial = settle(held_out.orderBy(lot).limit(TRIAL_QUERIES))
+    truth = nearest_within(roots, trial, k, block_values)
+    return replace(index, least_log_chance=_threshold(_log_chances(index, trial, truth), recall))
+
+
+def search(index: VectorIndex, queries: DataFrame, k: int = 10) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` nearest vectors found for each query.
 
     Queries are rows of ``(vec_id, embedding)`` too, and unusable ones get no answer. Rows with the
     query's own id are no candidates. ``score`` is the exact distance in double precision; ties go
-    to the smaller id. A query probes further where its partitions hold too few vectors, and with as
-    many ``probes`` as there are partitions the search is exhaustive. A repeated query id is
-    answered once, for its least vector; a repeated row of the index is found as often as it is
-    there. An empty table on either side gives no rows.
+    to the smaller id. A query probes further where its leaves hold too few vectors. A repeated
+    query id is answered once, for its least vector; a repeated row of the index is found as often
+    as it is there. An empty table on either side gives no rows.
     """
-    router, sizes, length = index.router, index.sizes, len(index.router.weights)
-    wanted = probes or router.probes
-
-    def route(embeddings: pa.Array) -> pa.Array:
-        ranking = router.ranking(_matrix(embeddings, length))
-        held = sizes[ranking]
-        needed = (np.arange(len(sizes)) < wanted) | (np.cumsum(held, axis=1) - held <= k)
-        probed = needed & (held > 0)
-        return lists(ranking[probed].astype(np.int32), probed.sum(axis=1))
-
-    asked = _usable(queries).where(F.size("vector") == length)
-    routed = settle(
-        asked.groupBy("id")
-        .agg(F.min("vector").alias("vector"))
-        .withColumn("partitions", F.arrow_udf(route, "array<int>")("vector"))
-    ).select("id", "vector", F.explode("partitions").alias("partition"))
-    every_block = F.sequence(F.lit(0), _block_count(sizes, index.block_rows) - 1)
-    visits = _in_blocks(routed, _sizes(routed, router), index.block_rows).select(
-        "partition", F.explode(every_block).alias("block"), F.col("members").alias("queries")
-    )
-    found = (
-        spread_by(visits, "partition", "block")
-        .join(index.blocks, ["partition", "block"])
-        .select("queries", "members")
-        .mapInArrow(partial(_rerank, length, k), "query_id bigint, vec_id bigint, score double")
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return nearest_within(index.blocks, _probes(index, queries, k), k, index.block_values)
 
 
 def measure_recall(index: VectorIndex, queries: DataFrame, k: int = 10) -> float:
     """The share of the queries' true neighbours, by exhaustive search, that ``search`` finds."""
-    exact = search(index, queries, k, probes=len(index.sizes))
+    exact = search(replace(index, least_log_chance=-math.inf), queries, k)
     found = search(index, queries, k).select("query_id", "vec_id", F.lit(1).alias("hit")).distinct()
     both = exact.join(found, ["query_id", "vec_id"], "left")
     hits, neighbours = both.agg(F.count("hit"), F.count("*")).first()
     return hits / neighbours if neighbours else 1.0
 
 
-def _usable(rows: DataFrame) -> DataFrame:
-    typed = rows.select(
-        F.col("vec_id").cast("bigint").alias("id"),
-        F.col("embedding").cast("array<double>").alias("vector"),
-    )
-    finite = F.forall("vector", lambda value: value.isNotNull() & (F.abs(value) < math.inf))
-    return typed.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda v: v != 0))
-
-
-def _matrix(vectors: pa.Array, length: int) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(-1, length)
+def measure_candidates(index: VectorIndex, queries: DataFrame, k: int = 10) -> float:
+    """With how many vectors ``search`` compares the average query."""
+    sizes = index.blocks.select("node", "size").distinct()
+    per_query = salted_join(_probes(index, queries, k), sizes, "node").groupBy("id").sum("size")
+    return per_query.agg(F.avg("sum(size)")).first()[0] or 0.0
 
 
-def _sizes(rows: DataFrame, router: Router) -> np.ndarray:
-    sizes = np.zeros(len(router.bias), np.int64)
-    for partition, size in rows.groupBy("partition").count().collect():
-        sizes[partition] = size
-    return sizes
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    least = F.min(F.struct("vector", "node")).alias("least")
+    return rows.groupBy("id").agg(least).select("least.node", "id", "least.vector")
 
 
-def _block_count(sizes: np.ndarray, block_rows: int) -> Column:
-    """Into how many blocks the row's ``partition`` is cut."""
-    counts = np.maximum(1, -(-sizes // block_rows)).astype(np.int32)
-    return F.get(F.lit(counts), F.col("partition"))
+def _halvings(rows: int, leaf_rows: int) -> int:
+    return ((rows - 1) // leaf_rows).bit_length()
 
 
-def _in_blocks(rows: DataFrame, sizes: np.ndarray, block_rows: int) -> DataFrame:
-    # The input partition parts even identical rows, and a retried task deals them alike.
-    lot = F.hash("id", "vector", F.spark_partition_id())
-    dealt = rows.withColumn("block", F.pmod(lot, _block_count(sizes, block_rows)))
+def _routers(
+    blocks: DataFrame, most_bits: int, leaf_rows: int, sample_rows: int, block_values: int
+) -> DataFrame:
+    """A router for each node, from its first blocks: they hold a random share of its rows."""
+
+    def learn(batches: Batches) -> Batches:
+        for node, size, drawn in (row for batch in batches for row in zip(*batch, strict=True)):
+            sample = np.unique(drawn.values.flatten().to_numpy().reshape(len(drawn), -1), axis=0)
+            # The halvings that the node still needs are shared evenly among its levels.
+            halvings = _halvings(size.as_py(), leaf_rows)
+            bits = math.ceil(halvings / math.ceil(halvings / most_bits))
+            sample = np.random.default_rng(0).permutation(sample)[:sample_rows]
+            weights, bias = learn_router(sample, 1 << bits)
+            yield pa.record_batch({"node": [node], "weights": [weights.ravel()], "bias": [bias]})
+
+    block_rows = block_values / F.greatest(F.size(F.col("members")[0]["vector"]), F.lit(32))
+    firsts = settle(blocks.groupBy("node").agg(F.min("block").alias("first")))
+    drawn = salted_join(blocks, firsts, "node")
+    known = F.filter("members", lambda member: F.xxhash64(member["id"]) % HOLD_OUT_EVERY != 0)
+    known = F.when(F.size(known) > 0, known).otherwise(F.col("members"))
     return (
-        spread_by(dealt, "partition", "block")
-        .groupBy("partition", "block")
-        .agg(F.collect_list(F.struct("id", "vector")).alias("members"))
+        spread_by(drawn.where((F.col("block") - F.col("first")) * block_rows < sample_rows), "node")
+        .groupBy("node", "size")
+        .agg(F.flatten(F.collect_list(known["vector"])).alias("sample"))
+        .mapInArrow(learn, "node string, weights array<double>, bias array<double>")
     )
 
 
-def _rerank(length: int, k: int, batches: Batches) -> Batches:
-    def unpack(block: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
-        ids, vectors = block.values.flatten()
-        return ids.to_numpy(), _matrix(vectors, length)
+def _children(blocks: DataFrame) -> DataFrame:
+    """For the parent of each of these nodes, the numbers and sizes of its ``children``."""
+    child = F.array(F.substring_index("node", "/", -1).cast("bigint"), "size")
+    parent = F.regexp_replace("node", "/[0-9]+$", "").alias("node")
+    return blocks.groupBy(parent).agg(F.collect_set(child).alias("children"))
+
 
+def _probes(index: VectorIndex, queries: DataFrame, k: int) -> DataFrame:
+    """``(node, id, vector)`` for each query and each leaf that it probes."""
+    asked = _one_per_id(usable_vectors(queries))
+    # One of the candidates that a query needs may be its own row.
+    going, arrived = settle(asked.selectExpr("*", "0D AS log_chance", f"{k + 1:d}L AS needs")), []
+    for routers in index.levels:
+        arrived.append(salted_join(going, routers.select("node"), "node", "left_anti"))
+        going = settle(_step_down(going, routers, index.least_log_chance, index.block_values))
+    return stack([*arrived, going]).select("node", "id", "vector")
+
+
+def _step_down(
+    queries: DataFrame, routers: DataFrame, least: float, block_values: int
+) -> DataFrame:
+    routed = salted_join(in_blocks(queries, block_values), routers, "node", keys_like=queries)
+    return routed.mapInArrow(partial(_route, least), f"{FILED}, log_chance double, needs bigint")
+
+
+def _log_chances(index: VectorIndex, trial: DataFrame, truth: DataFrame) -> pa.Table:
+    """For each true neighbour of a query of the trial, how probable its leaf is for that query."""
+    homes = index.blocks.select("node", F.explode("members.id").alias("vec_id"))
+    pairs = homes.join(settle(truth), "vec_id").groupBy(F.col("query_id").alias("id"), "rank")
+    lineage = F.expr("transform(split(leaf, '/'), (_, n) -> substring_index(leaf, '/', n + 1))")
+    leaves = pairs.agg(F.min("node").alias("leaf"))
+    paths = settle(leaves.select("id", "rank", F.explode(lineage).alias("node")))
+    visits = paths.select("node", "id", F.substring_index("node", "/", 1).alias("root")).distinct()
+    visits = visits.join(trial.withColumnRenamed("node", "root"), ["id", "root"])
+    visits = visits.selectExpr("node", "id", "vector", "0D AS log_chance", "0L AS needs")
+    steps = _step_down(visits, stack(index.levels), -math.inf, index.block_values)
+    walked = paths.join(steps, ["id", "node"], "left").groupBy("id", "rank")
+    return walked.agg(F.sum(F.coalesce("log_chance", F.lit(0.0))).alias("log_chance")).toArrow()
+
+
+def _threshold(pairs: pa.Table, recall: float) -> float:
+    """The highest threshold whose recall in the trial, less two standard errors, is enough."""
+    chances = pairs["log_chance"].to_numpy()
+    _, queries, neighbours = np.unique(pairs["id"], return_inverse=True, return_counts=True)
+    for least in np.unique(chances)[::-1]:
+        found = np.bincount(queries, chances > least) / neighbours
+        if found.mean() - 2 * found.std() / np.sqrt(len(found)) >= recall:
+            return float(least)
+    return -math.inf
+
+
+def _routed_blocks(batches: Batches) -> Iterator[tuple[dict, Router]]:
     for batch in batches:
-        for queries, members in zip(batch["queries"], batch["members"], strict=True):
-            (query_ids, asked), candidates = unpack(queries), unpack(members)
-            for first in range(0, len(query_ids), QUERIES_AT_ONCE):
-                some = slice(first, first + QUERIES_AT_ONCE)
-                yield _closest(query_ids[some], asked[some], *candidates, k)
+        for values in zip(*batch, strict=True):
+            row = dict(zip(batch.schema.names, values, strict=True))
+            weights, bias = (row[name].values.to_numpy() for name in Router._fields)
+            yield row, Router(weights.reshape(-1, len(bias)), bias)
 
 
-def _closest(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
+def _under(
+    parent: pa.Scalar, children: np.ndarray, ids: np.ndarray, vectors: np.ndarray
 ) -> pa.RecordBatch:
-    """Each query's ``k`` nearest in one block.
-
-    A matrix product rules out what is too far even after allowing for its rounding. The rest is
-    measured by differences, which are exact for copies and never cancel.
-    """
-    norms = (queries**2).sum(axis=1)[:, None] + (vectors**2).sum(axis=1)
-    rough, error = norms - 2 * queries @ vectors.T, 1e-11 * norms
-    own = query_ids[:, None] == ids
-    rough[own] = np.inf
-    last = min(k, len(ids)) - 1
-    too_far = rough - error > np.partition(rough + error, last, axis=1)[:, last, None]
-
-    found, distances = [], []
-    for query, ruled_out in zip(queries, too_far | own, strict=True):
-        near = np.flatnonzero(~ruled_out)
-        exact = np.sqrt(((vectors[near] - query) ** 2).sum(axis=1))
-        best = np.lexsort((ids[near], exact))[:k]
-        found.append(ids[near[best]])
-        distances.append(exact[best])
-    askers = np.repeat(query_ids, [len(each) for each in found])
-    columns = [askers, np.concatenate(found), np.concatenate(distances)]
-    return pa.record_batch(columns, ["query_id", "vec_id", "score"])
+    names = pa.array([f"{parent}/{child}" for child in range(children.max(initial=0) + 1)])
+    listed = lists(vectors.ravel(), np.full(len(ids), vectors.shape[1]))
+    return pa.record_batch({"node": names.take(children), "id": ids, "vector": listed})
+
+
+def _file(batches: Batches) -> Batches:
+    for row, router in _routed_blocks(batches):
+        ids, vectors = unpack(row["members"])
+        yield _under(row["node"], router.log_chances(vectors).argmax(axis=1), ids, vectors)
+
+
+def _route(least: float, batches: Batches) -> Batches:
+    """Each query under its probable children, and under the likeliest until it has enough."""
+    for row, router in _routed_blocks(batches):
+        ids, vectors, log_chance, needs = unpack(row["members"])
+        sizes = np.bincount(*np.array(row["children"].as_py()).T, len(router.bias)).astype(np.int64)
+        chances = log_chance[:, None] + router.log_chances(vectors)
+        ranking = np.argsort(-chances, axis=1, kind="stable")
+        held, chances = sizes[ranking], np.take_along_axis(chances, ranking, axis=1)
+        lacking = np.maximum(needs[:, None] - (np.cumsum(held, axis=1) - held), 0)
+        probed = np.nonzero((held > 0) & ((chances >= least) | (lacking > 0)))
+        rows = _under(row["node"], ranking[probed], ids[probed[0]], vectors[probed[0]])
+        yield with_columns(rows, log_chance=chances[probed], needs=lacking[probed])

@@ -14,10 +14,7 @@ import numpy as np
 GRAPH_DEGREE = 10
 
 # A partition is learned from at least this many vectors of the sample.
-LEAST_PER_PARTITION = 32
-
-# One sample vector in so many is kept from the classifier, to measure how many probes it needs.
-HOLD_OUT_EVERY = 8
+LEAST_PER_PARTITION = 16
 
 SMOOTHING_STEPS, REFINING_STEPS, TRAINING_STEPS = 40, 12, 120
 LEARNING_RATE = 0.05
@@ -28,28 +25,22 @@ class Router(NamedTuple):
 
     weights: np.ndarray
     bias: np.ndarray
-    probes: int
-    """How many of a query's likeliest partitions reach the recall that was asked for."""
-
-    def logits(self, vectors: np.ndarray) -> np.ndarray:
-        """Vectors by partitions; the higher, the likelier."""
-        return vectors @ self.weights + self.bias
 
-    def ranking(self, vectors: np.ndarray) -> np.ndarray:
-        """For each vector all partitions, the likeliest first."""
-        return np.argsort(-self.logits(vectors), axis=1, kind="stable")
+    def log_chances(self, vectors: np.ndarray) -> np.ndarray:
+        """Vectors by partitions: the logarithm of the share of its neighbours that lies in each."""
+        logits = np.nan_to_num(vectors @ self.weights + self.bias, posinf=1e300, neginf=-1e300)
+        logits -= logits.max(axis=1, keepdims=True)
+        return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
 
 
-def learn_router(sample: np.ndarray, partitions: int, k: int, recall: float) -> Router:
+def learn_router(sample: np.ndarray, partitions: int) -> Router:
     """A router to a power of two of partitions: at most so many, and fewer for a small sample."""
     levels = max(1, min(partitions, len(sample) // LEAST_PER_PARTITION)).bit_length() - 1
     if not levels:
-        return Router(np.zeros((sample.shape[1], 1)), np.zeros(1), 1)
+        return Router(np.zeros((sample.shape[1], 1)), np.zeros(1))
     centre = np.median(sample, axis=0)
     scale = np.median(np.abs(sample - centre).mean(axis=1)) or 1.0
-    standard = np.clip((sample - centre) / scale, -100, 100).astype(np.float32)
-    held_out = np.arange(len(sample)) % HOLD_OUT_EVERY == 0
-    known = standard[~held_out]
+    known = np.clip((sample - centre) / scale, -100, 100).astype(np.float32)
 
     graph = nearest(known, known, GRAPH_DEGREE + 1)
     parts = balanced_parts(graph, levels)
@@ -58,10 +49,7 @@ def learn_router(sample: np.ndarray, partitions: int, k: int, recall: float) ->
     labels = np.zeros((len(known), 1 << levels), np.float32)
     np.add.at(labels, (np.arange(len(known))[:, None], parts[graph]), 1 / graph.shape[1])
     weights, bias = _fit_softmax(known, labels)
-    router = Router(weights / scale, bias - centre / scale @ weights, 1 << levels)
-
-    homes = router.logits(sample[~held_out]).argmax(axis=1)[nearest(standard[held_out], known, k)]
-    return router._replace(probes=_probes_needed(router.ranking(sample[held_out]), homes, recall))
+    return Router(weights / scale, bias - centre / scale @ weights)
 
 
 def nearest(queries: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
@@ -120,13 +108,3 @@ def _fit_softmax(vectors: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, n
         rate = LEARNING_RATE * (1 - (step - 1) / TRAINING_STEPS)
         weights -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     return weights[:-1].astype(np.float64), weights[-1].astype(np.float64)
-
-
-def _probes_needed(ranking: np.ndarray, homes: np.ndarray, recall: float) -> int:
-    """The fewest probes whose recall on held-out queries, less two standard errors, is enough."""
-    turns = np.take_along_axis(np.argsort(ranking, axis=1), homes, axis=1)
-    for probes in range(1, ranking.shape[1]):
-        found = (turns < probes).mean(axis=1)
-        if found.mean() - 2 * found.std() / np.sqrt(len(found)) >= recall:
-            return probes
-    return ranking.shape[1]

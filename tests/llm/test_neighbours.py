@@ -5,9 +5,12 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 
-from cartferry.llm.neighbours import build_index, measure_recall, search
-from cartferry.llm.router import balanced_parts, learn_router, nearest
+from cartferry.llm.neighbours import build_index, measure_candidates, measure_recall, search
+from cartferry.llm.router import balanced_parts, nearest
+from cartferry.llm.steps import settle
+from cartferry.sources.tables import concurrently
 from tests.support import rows_of
 
 VECTORS = "vec_id bigint, embedding array<double>"
@@ -25,9 +28,9 @@ def test_a_few_probes_find_nine_in_ten_neighbours_with_exact_distances(table):
     vectors = table(VECTORS, enumerate(points.tolist()))
     queries = vectors.where("vec_id % 20 = 0")
     index = build_index(vectors, partitions=32, block_values=32 * 100)
-    assert index.router.probes <= 8 < len(index.sizes)
-    assert index.sizes.sum() == 3000
-    assert index.blocks.selectExpr("max(size(members))").first()[0] < 200
+    assert measure_candidates(index, queries.where("vec_id < 2000")) <= 2000 / 4
+    members, largest = index.blocks.selectExpr("sum(size(members))", "max(size(members))").first()
+    assert (members, largest < 200) == (3000, True)
 
     found = rows_of(search(index, queries))
     hits = 0
@@ -43,14 +46,16 @@ def test_a_few_probes_find_nine_in_ten_neighbours_with_exact_distances(table):
 
 
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(table):
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0] * 3]
+    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [(1, [1.0, 0.0]), (1, [9.0, 9.0]), (5, [1.0, 1.0]), (None, [1.0, 0.0])]
-    rows += [(4, [1.0, -1.0])] * 2
+    rows += [*[(4, [1.0, -1.0])] * 2, (7, [1.0] * 3), (8, [1.0, 1.0, 3.0]), (9, [1.0])]
     vectors = table(VECTORS, [*rows, *enumerate(unusable, 100)])
     assert rows_of(search(build_index(vectors), vectors.where("vec_id NOT IN (4, 5)"))) == [
         (1, 1, 4, 1.0),
         (1, 2, 4, 1.0),
         (1, 3, 5, 1.0),
+        (7, 1, 8, 2.0),
+        (8, 1, 7, 2.0),
     ]
 
 
@@ -68,7 +73,22 @@ def test_parts_are_equal_in_size_and_cut_few_edges():
     assert (parts[graph] != parts[:, None]).mean() < 0.2
 
 
-def test_vectors_without_clusters_are_given_more_probes():
-    shapeless = np.random.default_rng(0).normal(size=(2048, 16))
-    probes = [learn_router(each, 32, 10, 0.95).probes for each in (clustered(2048), shapeless)]
-    assert 2 * probes[0] < probes[1] < 32
+def indexed(spark, points: np.ndarray) -> tuple[int, float, float]:
+    """The levels of an index of the points, its candidates per query, and its recall."""
+    columns = {"vec_id": np.arange(len(points)), "embedding": points.tolist()}
+    vectors = settle(spark.createDataFrame(pa.table(columns)))
+    index, queries = build_index(vectors), vectors.where("vec_id % 20 = 0")
+    truth = nearest(points[::20], points, 11)
+    hits = sum(row.vec_id in truth[row.query_id // 20] for row in search(index, queries).collect())
+    return len(index.levels), measure_candidates(index, queries), hits / (10 * len(truth))
+
+
+def test_more_rows_get_more_levels_and_vectors_without_clusters_more_probes(spark):
+    shapeless = np.random.default_rng(0).normal(size=(12_000, 16))
+    tables = clustered(12_000), clustered(48_000), shapeless
+    results = concurrently(spark, lambda points: indexed(spark.newSession(), points), tables)
+    levels, (few, many, scattered), recalls = zip(*results, strict=True)
+    assert levels == (1, 2, 1)
+    assert min(recalls) >= 0.9
+    assert many < 3.2 * few
+    assert 2 * few < scattered < 12_000
