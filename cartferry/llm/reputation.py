@@ -63,7 +63,11 @@ def host_reputation(
 
     ``pages`` has ``url`` and ``bad``, which is null for a page without a label. A site is a host
     without user, port and final dot. ``bad_share`` is its posterior mean, and the true share is
-    above ``bad_share_bound`` with about that ``confidence``.
+    above ``bad_share_bound`` with about that ``confidence``. Further rows, such as "?.example.com"
+    and "?.com", have the prior of any site that is new to a domain or to a suffix.
+
+    Null and malformed URLs count as one site with an empty name. Repeated rows count each time,
+    other columns are ignored and no pages give no rows.
     """
 
     def build() -> DataFrame:
@@ -77,6 +81,8 @@ def host_reputation(
         by_suffix = settle(domains.groupBy("world", "suffix").agg(*sums))
         uniform = {"prior": F.lit(0.5), "strength": F.lit(WEAKEST_PRIOR)}
         level = by_suffix.groupBy("world").agg(*sums).withColumns(uniform)
+        domains = domains.unionByName(_newcomers(by_suffix, "suffix", "domain"))
+        sites = sites.unionByName(_newcomers(domains.where("domain != suffix"), "domain", "site"))
         for children, parent in ((by_suffix, "world"), (domains, "suffix"), (sites, "domain")):
             level = _with_priors(children, level, parent)
 
@@ -96,11 +102,13 @@ def filter_urls(
     reputation: DataFrame,
     rules: Sequence[Rule] = (),
     tolerated_share: float = TOLERATED_SHARE,
+    suffixes: Sequence[str] = SUFFIXES,
 ) -> DataFrame:
     """``(page_id, host, path, rule, verdict, bad_share, bad_share_bound)`` for each input row.
 
     The longest rule that fits decides; among equals the longer host, and then a block. Without
-    one, ``rule`` is null and the ``host_reputation`` decides; a site that it lacks is allowed.
+    one, ``rule`` is null and the ``host_reputation`` decides. A site that it lacks is judged as
+    new to its domain, or else to its suffix, and is allowed if both are unknown too.
     A URL that is null or has no ``://`` has an empty host and path, and all such pages count as
     one site. Ids may be null, repeated rows each get their row, other columns are ignored and no
     pages give no rows.
@@ -114,17 +122,22 @@ def filter_urls(
         for rule in sorted(rules, key=_precedence)
     ]
     ruling = F.coalesce(*fitting, F.lit(None).cast(RULING))
-    learned = F.when(F.col("bad_share_bound") > tolerated_share, BLOCK).otherwise(ALLOW)
+    known = F.coalesce("site_shares", "domain_shares", "suffix_shares")
+    learned = F.when(known["bad_share_bound"] > tolerated_share, BLOCK).otherwise(ALLOW)
 
     url = F.col("url")
     parsed = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"))
-    shares = reputation.select("site", "bad_share", "bad_share_bound")
-    return salted_join(parsed.withColumn("site", _site(host)), shares, "site", "left").select(
+    sited = parsed.withColumn("site", _site(host))
+    lineage = _lineage(F.col("site"), suffixes)
+    judged = named = sited.withColumns({up: _any_in(lineage[up]) for up in ("domain", "suffix")})
+    shares = reputation.select("site", F.struct("bad_share", "bad_share_bound"))
+    for level in ("site", "domain", "suffix"):
+        judged = salted_join(judged, shares.toDF(level, f"{level}_shares"), level, "left", named)
+    return judged.select(
         *parsed.columns,
         ruling["rule"].alias("rule"),
         F.coalesce(ruling["verdict"], learned).alias("verdict"),
-        "bad_share",
-        "bad_share_bound",
+        *(known[name].alias(name) for name in ("bad_share", "bad_share_bound")),
     )
 
 
@@ -164,6 +177,17 @@ def _lineage(site: Column, suffixes: Sequence[str]) -> dict[str, Column]:
     }
 
 
+def _any_in(parent: Column) -> Column:
+    """The name of a newcomer. No host can hold a question mark."""
+    return F.regexp_replace(parent, r"^(\?\.)?", "?.")
+
+
+def _newcomers(parents: DataFrame, parent: str, child: str) -> DataFrame:
+    """For each parent, a child without labels that stands for all that are not known yet."""
+    blank = {child: _any_in(F.col(parent)), "labelled": F.lit(0), "bad": F.lit(0)}
+    return parents.withColumns(blank)
+
+
 def _with_priors(children: DataFrame, parents: DataFrame, parent: str) -> DataFrame:
     """Add each child's beta prior: its mean ``prior``, and its ``strength`` in pages.
 

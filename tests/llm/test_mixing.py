@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections import Counter
+import random
+from collections import Counter, deque
+from functools import reduce
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from cartferry.llm.mixing import Recipe, cycled_weights, mix_sources, plan_mix
 from tests.llm.support import prose
@@ -39,6 +42,46 @@ def test_sources_are_served_by_finish_time_until_the_budget_is_spent(docs):
     assert sorted(plan_mix(given.repartition(7), weights, recipe).collect()) == sorted(plan)
 
 
+def plain_schedule(rows: list[tuple], weights: dict, recipe: Recipe) -> Counter:
+    """The words taken of each document, by serving the queue whose next one finishes first."""
+
+    def chained(*parts: bytes) -> int:
+        return reduce(lambda seed, part: xxh64_intdigest(part, seed), parts, 42)
+
+    def lot(row: tuple) -> int:
+        own = row[0].to_bytes(8, "little")
+        content = chained(own, row[1].encode(), f"0{row[2]}".encode()).to_bytes(8, "little")
+        return chained(recipe.seed.to_bytes(4, "little"), own, content) ^ 1 << 63
+
+    shuffled = [(n, len(text.split()), source) for n, text, source in sorted(rows, key=lot)]
+    queues = {s: deque([r for r in shuffled if r[2] == s] * recipe.max_epochs) for s in weights}
+    supply = {source: sum(size for _, size, _ in queue) for source, queue in queues.items()}
+    budget, low, high = recipe.share * sum(size for _, size, _ in shuffled), 0.0, 1e9
+    for _ in range(100):
+        middle = (low + high) / 2
+        targets = {source: min(supply[source], middle * weights[source]) for source in weights}
+        low, high = (middle, high) if sum(targets.values()) < budget else (low, middle)
+
+    sent, taken = Counter(), Counter()
+    while waiting := [source for source in sorted(weights) if sent[source] < targets[source]]:
+        first = min(waiting, key=lambda each: (sent[each] + queues[each][0][1]) / weights[each])
+        doc_id, size, _ = queues[first].popleft()
+        if sent.total() + size > budget:
+            break
+        sent[first] += size
+        taken[doc_id] += size
+    return taken
+
+
+def test_every_document_is_taken_as_a_plain_scheduler_would(docs, table):
+    chance, weights = random.Random(0), {"a": 3.0, "b": 1.1, "c": 2.3, "d": 0.7}
+    sources = chance.choices(list(weights), [1, 5, 4, 3], k=300)
+    rows = [(n, prose(n, chance.randint(1, 60)), source) for n, source in enumerate(sources)]
+    recipe = Recipe(share=1.2, max_epochs=2, seed=5)
+    plan = plan_mix(docs(rows), table(WEIGHTS, weights.items()), recipe)
+    assert Counter(dict(rows_of(plan, "doc_id", "taken"))) == plain_schedule(rows, weights, recipe)
+
+
 def test_odd_rows_and_weights(docs, table):
     rows = [
         *[(1, "one\ttwo words", "a")] * 2,

@@ -58,5 +58,16 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, docs, tmp_path
     assert 0 < words <= 1.5 * sum(len((text or "").split()) for text in texts.values())
 
 
+def test_each_stage_gives_no_rows_for_no_documents(spark, docs, tmp_path):
+    corpus, nothing = write_corpus(tmp_path, CLEAN[:5] + JUNK[:5]), docs([])
+
+    def outcome(stage) -> tuple:
+        result = stage(spark, nothing, corpus)
+        return result.collect(), result.columns[: len(nothing.columns)]
+
+    stages = [stage for _, stage in corpus_pipeline.STAGES]
+    assert list(map(outcome, stages)) == [([], nothing.columns)] * len(stages)
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).collect() == []

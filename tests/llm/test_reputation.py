@@ -66,6 +66,47 @@ def test_thin_evidence_is_shrunk_to_the_domain_and_ample_evidence_stands(table):
     }
 
 
+def plain_posteriors(counts: dict[tuple, tuple[int, int]]) -> dict[tuple, float]:
+    """The posterior mean of each ``(suffix, domain, host)``, from its bad and labelled pages."""
+    priors = {(): (0.5, 2.0)}
+
+    def total(path: tuple) -> np.ndarray:
+        return sum(np.array(both) for site, both in counts.items() if site[: len(path)] == path)
+
+    for depth in (1, 2, 3):
+        paths, excess, scale = {site[:depth] for site in counts}, 0, 0
+        for path in paths:
+            (bad, n), (all_bad, all_n) = total(path), total(path[:-1])
+            if n:
+                chance = all_bad / all_n * (1 - all_bad / all_n) * (1 - n / all_n)
+                excess += n * (bad / n - all_bad / all_n) ** 2 - chance
+                scale += chance * (n - 1)
+        strength = max(1 / max(excess / scale, 1 / 201) - 1, 2)
+        for path in paths:
+            (bad, n), (mean, weight) = total(path[:-1]) - total(path), priors[path[:-1]]
+            priors[path] = (bad + weight * mean) / (n + weight), strength
+    return {
+        site: (bad + priors[site][1] * priors[site][0]) / (n + priors[site][1])
+        for site, (bad, n) in counts.items()
+    }
+
+
+def test_three_levels_give_the_plain_posteriors_also_for_sites_never_seen(table):
+    chance, counts = np.random.default_rng(1), {}
+    for suffix, shares in (("com", (0.05, 0.1, 0.2, 0.97)), ("net", (0.7, 0.8, 0.9))):
+        for domain, share in enumerate(shares):
+            for host, n in enumerate(chance.integers(1, 40, 5)):
+                counts[suffix, f"d{domain}", f"h{host}"] = chance.binomial(n, share), n
+    counts |= dict.fromkeys([("com", "d3", "new"), ("com", "d0", "new"), ("net", "x", "y")], (0, 0))
+    hosts = [".".join(reversed(site)) for site in counts]
+    sizes = zip(hosts, counts.values(), strict=True)
+    pages = table(PAGES, [row for host, (bad, n) in sizes for row in labelled(host, bad, n - bad)])
+    later = table(PAGES, enumerate(f"http://{host}/" for host in [*hosts, "a.org"]))
+    found = rows_of(filter_urls(later, host_reputation(pages)), "page_id", "bad_share", "verdict")
+    assert [row[1] for row in found] == pytest.approx([*plain_posteriors(counts).values(), None])
+    assert [found[at][2] for at in (-4, -3, -1)] == ["block", "allow", "allow"]
+
+
 def test_shrinking_comes_closer_to_the_true_shares_than_counting(table):
     chance = np.random.default_rng(0)
     truth = chance.beta(3, 9, 400)
