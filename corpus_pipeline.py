@@ -22,7 +22,8 @@ from cartferry.llm.steps import distil
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier trained on the folder's labels rejects.
 
-    A null or empty text scores the labels' mean, and repeated rows stay or go together.
+    A null or empty text scores the labels' mean, and repeated rows stay or go together. A score
+    that ties with the threshold passes.
     """
     return quality.drop_low_quality(docs, quality_model(spark, sf_dir))
 
@@ -55,7 +56,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A row for each copy that the mix takes, with its epoch, finish time and position.
 
     Texts without words are not taken, repeated rows are separate documents, and the null source
-    is weighted last.
+    is weighted last. Equal finish times go in the order of the sources. Any columns of the caller's
+    named ``epoch``, ``finish_time`` or ``position`` are overwritten.
     """
     return mixing.mix_sources(docs, mixing.cycled_weights(docs, SOURCE_WEIGHTS), MIX_RECIPE)
 
