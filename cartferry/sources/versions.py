@@ -157,9 +157,8 @@ class Manifest(Versions):
         """What counts now, and the number of the latest folder, whether finished or not."""
         known = max(self._known, self._stored())
         claimed = known.through
-        # Folders are listed only until there is a manifest. After it, no number is left out.
-        later = count(claimed + 1) if known.serial else [n for n in self._numbers() if n > claimed]
-        for number in later:
+        # Only folders behind the manifest expire, so after it no number is left out.
+        for number in count(claimed + 1) if claimed else self._numbers():
             if (names := self._folder.names_in(f"{number:08d}")) is None:
                 break
             claimed = number
