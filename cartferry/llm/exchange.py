@@ -6,15 +6,16 @@ under which a class bigram model makes the corpus likeliest. The exchange algori
 Uszkoreit and Brants (2008), tasks do so side by side against the counts of the last sweep, and only
 part of the symbols move at once, which keeps them from chasing each other.
 
-Every symbol is placed on its own, however many there are. Those of the *head* are numbered from 0,
-and their classes are sent to all tasks. All others are negative; their classes stay in a table,
-which is joined to their bigrams so that they can tell their neighbours. What a symbol learns is its
-*profile*: the counts of its neighbours by class and side, then its loops and its own class.
+Every symbol is placed on its own, however many there are, by its *profile*: the counts of its
+neighbours by class and side. The symbols of the *head* are numbered from 0, and their classes are
+sent to all tasks. All others are negative, and tell their neighbours their class: once at the
+start, and then only as a difference when they move. A table sums up what each symbol has *heard* so
+far. Profiles are put together inside the task, for the symbols that may move, and are never stored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -23,10 +24,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartferry.llm.arrays import Batches, lists, ranges
-from cartferry.llm.steps import distil, settle
-from cartferry.llm.tallies import TALLIES, Tally, merge, pack, runs, unpack
-from cartferry.sources.scratch import short_lived
+from cartferry.llm.arrays import Batches
+from cartferry.llm.steps import frugal, settle
+from cartferry.llm.tallies import (
+    TALLIES,
+    Tally,
+    by_block,
+    deal,
+    merge,
+    merge_by_frequency,
+    pack,
+    pack_sorted,
+    runs,
+    tally_of,
+)
 
 # The symbol that starts and ends each text. It has class 0 to itself.
 BOUNDARY = 0
@@ -35,11 +46,27 @@ BOUNDARY = 0
 SYMBOLS_AT_ONCE = 2048
 
 
-class _State(NamedTuple):
+class _Classes(NamedTuple):
+    """What every task knows of the classes."""
+
+    count: int
     head: np.ndarray
-    """The classes of the head, by symbol."""
-    rest: DataFrame | None
-    """``(block, classes)``, in the order of each block's symbols. At first there is none."""
+    blocks: int
+
+    @property
+    def own(self) -> int:
+        """Under this value a symbol hears how far it has moved. Those below are class and side."""
+        return 2 * self.count
+
+    def at_first(self, symbols: np.ndarray) -> np.ndarray:
+        """The commonest symbols start with a class each, and all others share one."""
+        return np.where(symbols < 0, self.count - 1, np.minimum(symbols, self.count - 1))
+
+    def of(self, symbols: np.ndarray, heard: Tally) -> np.ndarray:
+        """The classes of a block's symbols, which are in order and include all that have heard."""
+        classes, moves = self.at_first(symbols), heard.take(heard.others == self.own)
+        classes[np.searchsorted(symbols, moves.symbols)] += moves.counts
+        return classes
 
 
 def contexts_of(sequence: np.ndarray, blocks: int) -> Batches:
@@ -49,50 +76,39 @@ def contexts_of(sequence: np.ndarray, blocks: int) -> Batches:
     symbol of the head is kept by the other, so the commonest symbols have bounded contexts too.
     """
     first, second = sequence[:-1], sequence[1:]
-    for side, (symbols, neighbours) in enumerate([(first, second), (second, first)]):
-        pairs = Tally(symbols, 2 * neighbours + side, np.ones(len(symbols), np.int8))
-        yield from pack([pairs.take((symbols >= 0) & (neighbours >= 0))], blocks)
-        yield from pack([pairs.take(symbols < 0)], blocks)
+    once = np.ones(len(first), np.int8)
+    sides = Tally(first, 2 * second, once), Tally(second, 2 * first + 1, once)
+    yield from pack([side.take((first >= 0) & (second >= 0)) for side in sides], blocks)
+    yield from pack([side.take(side.symbols < 0) for side in sides], blocks)
 
 
 def cluster(
     contexts: DataFrame, blocks: int, head_symbols: int, classes: int, sweeps: int
 ) -> tuple[np.ndarray, DataFrame, np.ndarray]:
-    """The head's classes, ``(symbol, class)`` for all others, and the counts of the class bigrams.
+    """The head's classes, ``(symbol, class)`` for the others, and the counts of the class bigrams.
 
-    ``contexts`` holds rows of ``contexts_of``, and the head is numbered by falling frequency. At
-    first the commonest symbols have a class each and all others share one. Each sweep offers every
-    other symbol a move, and the best state that was seen is returned.
+    ``contexts`` holds rows of ``contexts_of``, and the head is numbered by falling frequency. The
+    sweeps offer the even and the odd symbols a move in turn, and read only their contexts: so
+    ``blocks`` must be even, and a hash odd just if it lies in the upper half. The best state that
+    was seen is returned, of equals the first. Symbols that are not listed are in the last class.
     """
-    contexts = settle(merge(contexts, blocks))
-    seen: list[tuple[_State, np.ndarray]] = []
-
-    def profiled(state: _State) -> tuple[DataFrame, np.ndarray]:
-        rows = contexts.where("block >= 0").unionByName(_placed(contexts, state), True)
-        told = rows.mapInArrow(partial(_tell, state.head, classes, blocks), TALLIES)
-        profiles = settle(merge(told, blocks))
-        transitions = _class_bigrams(profiles, state.head, classes)
-        seen.append((state, transitions))
-        return profiles, transitions
-
-    def moved(state: _State, parity: int) -> DataFrame:
-        profiles, transitions = profiled(state)
-        propose = partial(_moves, state.head, transitions, parity)
-        return profiles.mapInArrow(propose, "block bigint, classes array<bigint>")
-
-    start = np.minimum(np.arange(head_symbols), classes - 1)
-    state = _State(start.astype(np.min_scalar_type(classes)), None)
-    for sweep in range(sweeps):
-        table = distil(partial(moved, state, sweep % 2))
-        state = _State(state.head.copy(), table)
-        for block, chosen in table.where("block >= 0").collect():
-            state.head[block::blocks] = chosen
-    with short_lived():
-        profiled(state)
-    state, transitions = max(seen, key=lambda each: likelihood(each[1]))
-    listed = partial(_listed, classes)
-    rest = _placed(contexts, state).mapInArrow(listed, "symbol bigint, class bigint")
-    return state.head, rest, transitions
+    block = F.col("block")
+    shelf = F.when(block >= 0, block % 2).otherwise(2 + (block >= -blocks // 2).cast("bigint"))
+    contexts = merge_by_frequency(contexts, blocks, shelf)
+    forward = settle(contexts.where("shelf < 2").mapInArrow(partial(_forward, blocks), TALLIES))
+    known = _Classes(classes, np.zeros(head_symbols, np.min_scalar_type(classes)), blocks)
+    told = contexts.where("shelf >= 2").mapInArrow(partial(_introduce, known), TALLIES)
+    seen, heard = [], None
+    for sweep in range(sweeps + 1):
+        heard = settle(merge(told, blocks, into=heard))
+        known, transitions = _take_stock(forward, heard, known)
+        seen.append((known.head, heard, transitions))
+        moving = contexts.where(F.col("shelf") % 2 == sweep % 2)
+        both = deal(moving.unionByName(heard.where(shelf % 2 == sweep % 2), True))
+        told = both.mapInArrow(partial(_sweep, known, transitions), TALLIES)
+    head, heard, transitions = max(seen, key=lambda state: likelihood(state[-1]))
+    rest = heard.where("block < 0").mapInArrow(partial(_moved, known), "symbol long, class long")
+    return head, rest, transitions
 
 
 def likelihood(transitions: np.ndarray) -> float:
@@ -112,36 +128,39 @@ def best_class(
     ``after`` and ``before`` count its other neighbours by class, ``loops`` its bigrams with itself.
     Given a row for each of many symbols, it weighs each one's move as if the others stayed.
     """
-    shape = np.shape(current)
+    shape, classes = np.shape(current), len(transitions)
     (current, loops), (after, before) = np.atleast_1d(current, loops), np.atleast_2d(after, before)
-    each = np.arange(len(current))
-    own = each, current
-    gains, staying = np.zeros(after.shape), np.zeros(len(each))
-    for counts, table in ((after, transitions.T), (before, transitions)):
-        # A class of neighbours changes one cell for each target, and equal counts change it alike.
-        for other, column in enumerate(counts.T):
-            rows = np.flatnonzero((column > 0) & (current != other))
-            amounts, which = np.unique(column[rows], return_inverse=True)
-            growth = _growth(table[other], amounts[:, None])
-            growth[:, other] = 0
-            gains[rows] += growth[which]
-
-    # The row and the column of the symbol's own class are counted without the symbol.
-    for counts, opposite, table in ((after, before, transitions), (before, after, transitions.T)):
-        rest = table[current] - counts
-        base = _x_log_x(rest)
-        gains += _x_log_x(rest + opposite[own][:, None]) - base
-        restored = _x_log_x(table)[current] - base
-        restored[own] = 0
-        staying += restored.sum(axis=1)
-
-    sizes, frequency = transitions.sum(axis=1), after.sum(axis=1) + loops
-    diagonal, within = transitions.diagonal(), after + before + loops[:, None]
-    gains += _growth(diagonal, within) - 2 * _growth(sizes, frequency[:, None])
-    staying += _growth(diagonal[current] - within[own], within[own])
-    gains[own] = staying - 2 * _growth(sizes[current] - frequency, frequency)
-    best = 1 + np.argmax(gains[:, 1:], axis=1)
-    return np.where(gains[each, best] > gains[own] + 1e-9, best, current).reshape(shape)[()]
+    each, sizes, diagonal = np.arange(len(current)), transitions.sum(axis=1), transitions.diagonal()
+    rows, near = np.divmod(np.flatnonzero((after > 0) | (before > 0)), classes)
+    follow, precede, own = after[rows, near], before[rows, near], current[rows]
+    frequency = np.bincount(rows, follow, len(each)) + loops
+
+    # First as if the table held nothing of the symbol, and the target none of its neighbours.
+    sides = np.stack([follow, precede], axis=1).ravel()
+    cells = np.flatnonzero(sides > 0)
+    lines = near[cells >> 1] + classes * (cells & 1)
+    growths, which = _growths(np.vstack([transitions.T, transitions]), lines, sides[cells])
+    growths[which, near[cells >> 1]] = 0
+    gains = _row_sums(growths, which, np.bincount(rows[cells >> 1], minlength=len(each)))
+    growths, which = _growths(sizes[None], 0, frequency)
+    gains -= (2 * growths)[which]
+    gains[loops > 0] += _growth(diagonal, loops[loops > 0, None])
+
+    # Then for the few classes of its neighbours, where neither holds.
+    amends, staying = _growth(diagonal[near] + loops[rows], follow + precede), 0
+    for table, taken, back in ((transitions, follow, before), (transitions.T, precede, after)):
+        held, added = table[own, near], back[each, current][rows]
+        restored = _growth(held - taken, taken)
+        amends += restored - _growth(held - taken + added, taken)
+        staying += np.bincount(rows, restored * (near != own), len(each))
+    gains[rows, near] += amends
+    within = after[each, current] + before[each, current] + loops
+    staying = staying + _growth(diagonal[current] - within, within)
+    gains[each, current] = staying - 2 * _growth(sizes[current] - frequency, frequency)
+    least = gains[each, current] + 1e-9
+    gains[:, 0] = -np.inf
+    best = np.argmax(gains, axis=1)
+    return np.where(gains[each, best] > least, best, current).reshape(shape)[()]
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
@@ -152,83 +171,143 @@ def _growth(counts: np.ndarray, more: np.ndarray) -> np.ndarray:
     return _x_log_x(counts + more) - _x_log_x(counts)
 
 
-def _placed(contexts: DataFrame, state: _State) -> DataFrame:
-    """The contexts of the symbols outside the head, with their ``classes``."""
-    rest = contexts.where("block < 0")
-    if state.rest is None:
-        return rest.withColumn("classes", F.lit(None).cast("array<bigint>"))
-    return rest.join(state.rest, "block", "left")
+def _growths(table: np.ndarray, lines: np.ndarray | int, amounts: np.ndarray) -> tuple:
+    """The ``_growth`` of each distinct pair of a line and an amount, and which pair each is."""
+    pairs, which = np.unique(amounts.astype(np.int64) * len(table) + lines, return_inverse=True)
+    return _growth(table[pairs % len(table)], pairs[:, None] // len(table)), which
+
 
+def _row_sums(lines: np.ndarray, which: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The sums of ``lines[which]`` over consecutive runs of the given lengths."""
+    order, sums = np.argsort(-lengths), np.zeros((len(lengths), lines.shape[1]))
+    firsts = (np.cumsum(lengths) - lengths)[order]
+    for step, longer in enumerate(len(lengths) - np.cumsum(np.bincount(lengths))[:-1]):
+        sums[:longer] += lines[which[firsts[:longer] + step]]
+    return sums[np.argsort(order)]
 
-def _own_classes(row: pa.RecordBatch, symbols: int, classes: int) -> np.ndarray:
-    stated = row["classes"][0]
-    return stated.values.to_numpy() if stated.is_valid else np.full(symbols, classes - 1)
 
+def _news(pairs: Tally, classes: np.ndarray | int, sign: int = 1) -> Tally:
+    """What the neighbours hear when the symbols of these pairs join or leave those classes."""
+    return Tally(pairs.others >> 1, 2 * classes + 1 - (pairs.others & 1), sign * pairs.counts)
 
-def _listed(classes: int, batches: Batches) -> Batches:
-    for _, pairs, row in unpack(batches):
-        symbols, _ = runs(pairs.symbols)
-        own = _own_classes(row, len(symbols), classes)
-        yield pa.record_batch([symbols, own], ["symbol", "class"])
 
+def _forward(blocks: int, batches: Batches) -> Batches:
+    """Each bigram once, under its first symbol."""
+    for _, rows in by_block(batches):
+        for pairs in map(tally_of, rows):
+            yield from pack_sorted(pairs.take(pairs.others & 1 == 0), blocks, 1)
 
-def _tell(head: np.ndarray, classes: int, blocks: int, batches: Batches) -> Batches:
-    """What each block of contexts adds to the profiles of its symbols and of their neighbours."""
-    columns = (2 * head.astype(np.int32)[:, None] + np.arange(2, dtype=np.int32)).ravel()
-    for block, pairs, row in unpack(batches):
-        loops = pairs.take(np.flatnonzero(pairs.others == 2 * pairs.symbols))
-        near = pairs if block >= 0 else pairs.take(pairs.others >= 0)
+
+def _introduce(known: _Classes, batches: Batches) -> Batches:
+    for _, rows in by_block(batches):
+        yield from pack([_news(tally_of(each), known.count - 1) for each in rows], known.blocks)
+
+
+def _sweep(known: _Classes, transitions: np.ndarray, batches: Batches) -> Batches:
+    """The differences that the moves of these blocks' symbols make to what all have heard."""
+    columns = 2 * known.head.astype(np.int64)[:, None] + np.arange(2)
+    columns = columns.ravel().astype(np.min_scalar_type(known.own))
+    for block, rows in by_block(batches):
+        rows = pa.concat_batches(list(rows))
+        pairs = tally_of(rows.filter(rows["shelf"].is_valid()))
+        heard = tally_of(rows.filter(rows["shelf"].is_null()))
+        (symbols, bounds), near = runs(pairs.symbols), pairs
+        if block >= 0:
+            symbols = np.arange(block, len(known.head), known.blocks)
+        else:
+            near = pairs.take(pairs.others >= 0)
+        loops = pairs.take(pairs.others == 2 * pairs.symbols)
         parts = [
             near._replace(others=columns[near.others]),
-            loops._replace(others=np.full_like(loops.others, 2 * classes)),
+            heard,
+            loops._replace(others=np.full_like(loops.others, known.own + 1)),
         ]
+        old = known.of(symbols, heard)
+        new = np.where(symbols == BOUNDARY, 0, _choices(symbols, old, parts, transitions))
+        news = [Tally(symbols, np.full_like(symbols, known.own), new - old).take(new != old)]
         if block < 0:
-            symbols, bounds = runs(pairs.symbols)
-            own = _own_classes(row, len(symbols), classes)
-            seen_as = np.repeat(2 * own, np.diff(bounds)) + 1 - (pairs.others & 1)
-            told = Tally(pairs.others >> 1, seen_as, pairs.counts)
-            yield from pack([told.take(told.symbols >= 0)], blocks)
-            parts.append(told.take(told.symbols < 0))
-            parts.append(Tally(symbols, np.full_like(symbols, 2 * classes + 1), own))
-        yield from pack(parts, blocks)
-
-
-def _current(block: int, profiles: Tally, head: np.ndarray, classes: int) -> np.ndarray:
-    """The class of each symbol of a block of profiles."""
-    if block >= 0:
-        return head[runs(profiles.symbols)[0]].astype(np.int64)
-    return profiles.counts[profiles.others == 2 * classes + 1]
-
-
-def _moves(head: np.ndarray, transitions: np.ndarray, parity: int, batches: Batches) -> Batches:
-    classes = len(transitions)
-    for block, profiles, _ in unpack(batches):
-        symbols, bounds = runs(profiles.symbols)
-        chosen, lengths = _current(block, profiles, head, classes), np.diff(bounds)
-        movers = np.flatnonzero((symbols != BOUNDARY) & (symbols % 2 == parity))
-        for first in range(0, len(movers), SYMBOLS_AT_ONCE):
-            some = movers[first : first + SYMBOLS_AT_ONCE]
-            each, cells = np.arange(len(some)), profiles.take(ranges(bounds[some], lengths[some]))
-            dense = np.zeros((2, len(some), classes + 1))
-            dense[cells.others & 1, each.repeat(lengths[some]), cells.others >> 1] = cells.counts
-            sides, loops = dense[:, :, :classes], dense[0, :, classes]
-            sides[:, each, chosen[some]] -= loops
-            chosen[some] = best_class(transitions, chosen[some], *sides, loops)
-        yield pa.record_batch([[block], lists(chosen, [len(chosen)])], ["block", "classes"])
-
-
-def _class_bigrams(profiles: DataFrame, head: np.ndarray, classes: int) -> np.ndarray:
+            lengths = np.diff(bounds)
+            moved, lengths = pairs.take(np.repeat(new != old, lengths)), lengths * (new != old)
+            news += [_news(moved, old.repeat(lengths), -1), _news(moved, new.repeat(lengths))]
+        yield from pack(news, known.blocks)
+
+
+def _choices(
+    symbols: np.ndarray, current: np.ndarray, parts: list[Tally], transitions: np.ndarray
+) -> np.ndarray:
+    """The ``best_class`` of each symbol. The last value in the parts counts its loops."""
+    chosen, own = current.copy(), 2 * len(transitions)
+    for some, profiles in _profiles(symbols, parts, own + 2):
+        sides, loops = (profiles[:, :own:2], profiles[:, 1:own:2]), profiles[:, -1]
+        for side in sides:
+            side[np.arange(len(side)), current[some]] -= loops
+        chosen[some] = best_class(transitions, current[some], *sides, loops)
+    return chosen
+
+
+def _profiles(symbols: np.ndarray, parts: list[Tally], width: int) -> Iterator[tuple]:
+    """A slice of the symbols at a time, and a row for each that sums up its counts in the parts."""
+    for first in range(0, len(symbols), SYMBOLS_AT_ONCE):
+        some = slice(first, first + SYMBOLS_AT_ONCE)
+        own, cells, counts = symbols[some], [], []
+        for part in parts:
+            within = slice(*np.searchsorted(part.symbols, [own[0], own[-1] + 1]))
+            present, bounds = runs(part.symbols[within])
+            starts = width * np.searchsorted(own, present)
+            cells.append(starts.repeat(np.diff(bounds)) + part.others[within])
+            counts.append(part.counts[within])
+        sums = np.bincount(np.concatenate(cells), np.concatenate(counts), len(own) * width)
+        yield some, sums.reshape(-1, width)
+
+
+def _moved(known: _Classes, batches: Batches) -> Batches:
+    for heard in map(tally_of, batches):
+        symbols, _, steps = heard.take(heard.others == known.own)
+        yield pa.record_batch([symbols, known.at_first(symbols) + steps], ["symbol", "class"])
+
+
+def _take_stock(
+    forward: DataFrame, heard: DataFrame, known: _Classes
+) -> tuple[_Classes, np.ndarray]:
+    """The classes of the head after the moves that were heard, and the class bigrams."""
+    cells = known.count**2
+    sums = _sum_cells(heard, partial(_heard_cells, known), cells + len(known.head))
+    head = known.at_first(np.arange(len(known.head))) + sums[cells:]
+    known = known._replace(head=head.astype(known.head.dtype))
+    within_head = _sum_cells(forward, partial(_head_cells, known), cells)
+    return known, (sums[:cells] + within_head).reshape(known.count, known.count)
+
+
+def _heard_cells(known: _Classes, heard: Tally) -> np.ndarray:
+    """A cell for each class bigram, and after those one for the move of each symbol of the head.
+
+    A bigram is counted by its first symbol, unless only the second has heard of it.
+    """
+    symbols, bounds = runs(heard.symbols)
+    own, other = known.of(symbols, heard).repeat(np.diff(bounds)), heard.others >> 1
+    moves, backwards = known.count**2 + heard.symbols, other * known.count + own
+    if symbols[0] < 0:
+        moves = backwards = -1
+    cells = np.where(heard.others & 1, backwards, own * known.count + other)
+    return np.where(heard.others == known.own, moves, cells)
+
+
+def _head_cells(known: _Classes, pairs: Tally) -> np.ndarray:
+    return known.head[pairs.symbols] * np.int64(known.count) + known.head[pairs.others >> 1]
+
+
+def _sum_cells(tallies: DataFrame, cells: Callable[[Tally], np.ndarray], size: int) -> np.ndarray:
+    """The counts of all pairs, summed up in the cells that the function gives them; -1 is none."""
+
     def count(batches: Batches) -> Batches:
-        width = 2 * classes + 2
-        sums = np.zeros(classes * width)
-        for block, cells, _ in unpack(batches):
-            own = _current(block, cells, head, classes).repeat(np.diff(runs(cells.symbols)[1]))
-            sums += np.bincount(own * width + cells.others, cells.counts, len(sums))
-        counts = sums.reshape(classes, width)[:, : 2 * classes : 2]
-        yield pa.record_batch([np.flatnonzero(counts), counts[counts > 0]], ["cell", "count"])
-
-    totals = profiles.mapInArrow(count, "cell bigint, count double").groupBy("cell").sum("count")
-    transitions = np.zeros((classes, classes))
-    for cell, total in totals.collect():
-        transitions.flat[cell] = total
-    return transitions
+        sums = np.zeros(size + 1, np.int64)
+        for _, rows in by_block(batches):
+            for pairs in map(tally_of, rows):
+                np.add.at(sums, cells(pairs), pairs.counts)
+        filled = np.flatnonzero(sums[:size])
+        yield pa.record_batch([filled, sums[filled]], ["cell", "count"])
+
+    sums = tallies.mapInArrow(count, "cell bigint, count bigint").groupBy("cell").sum("count")
+    with frugal(tallies.sparkSession):
+        places, counts = (column.to_numpy() for column in sums.toArrow())
+    return np.bincount(places, counts, size).astype(np.float64)

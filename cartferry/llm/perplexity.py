@@ -15,7 +15,7 @@ which all other words are looked up.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import hashlib
 from contextvars import copy_context
 from dataclasses import dataclass
 from functools import partial
@@ -26,25 +26,35 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
-from cartferry.llm.arrays import Batches, flat_bytes, lists, scramble, small_batches, with_columns
+from cartferry.llm.arrays import (
+    Batches,
+    bunches,
+    flat_bytes,
+    lists,
+    scramble,
+    small_batches,
+    with_columns,
+)
 from cartferry.llm.exchange import BOUNDARY, cluster, contexts_of
 from cartferry.llm.rows import doc_id, text
 from cartferry.llm.steps import settle
 from cartferry.llm.tallies import TALLIES
+from cartferry.llm.tops import commonest
+from cartferry.llm.words import Splitter, WordIndex, word_hashes
 from cartferry.sources.scratch import short_lived
 
 CLASSES = 64
 SWEEPS = 8
 HEAD_WORDS = 1 << 18
 
-# Longer words stay out of the head, so that its size in bytes has a bound too.
+# The head knows a longer word by its SHA-256, so that its size in bytes has a bound too.
 HEAD_WORD_BYTES = 48
 
 # Unseen words are told apart by a hash of their last bytes.
 ENDINGS, ENDING_BYTES = 1024, 4
 
+SPLIT = Splitter(b" \t\n\v\f\r")
 SLICE_BYTES = 1 << 21
 
 # A task sums up this many words or bigrams before it hands their counts to Spark.
@@ -58,19 +68,18 @@ class Lexicon:
     """The commonest training words, in order."""
 
     def __init__(self, words: pa.Array, counts: np.ndarray) -> None:
-        self.words, self.counts = words, counts
-
-    def ranks(self, words: pa.Array) -> np.ndarray:
-        """Each word's rank from 1, or 0 if it is not in the head."""
-        return pc.index_in(words, self.words).fill_null(-1).to_numpy().astype(np.int64) + 1
+        self.words, self.counts = WordIndex(words), counts
 
     def symbols(self, words: pa.Array) -> np.ndarray:
-        """Each word's rank, or outside the head a negative hash of 62 bits of the whole word."""
-        symbols = self.ranks(words)
-        rare = words.filter(symbols == 0).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxh64_intdigest, rare), np.uint64, len(rare))
-        symbols[symbols == 0] = ~(hashes >> np.uint64(2)).astype(np.int64)
-        return symbols
+        """Each word's rank from 1, or outside the head a negative hash of the whole word."""
+        words = words.cast(pa.large_binary())
+        if (long := pc.greater(pc.binary_length(words), HEAD_WORD_BYTES)).true_count:
+            digests = [hashlib.sha256(word).hexdigest() for word in words.filter(long).to_pylist()]
+            words = pc.replace_with_mask(words, long, pa.array(digests, pa.large_binary()))
+        hashes = word_hashes(words)
+        ranks = self.words.places(words, hashes) + 1
+        # The lowest bit repeats the highest, as the ``exchange`` wants it.
+        return np.where(ranks > 0, ranks, ~(hashes >> 3 << 1 | hashes >> 63).view(np.int64))
 
 
 @dataclass(frozen=True)
@@ -102,7 +111,9 @@ def fit_class_model(
     """Learn from every token of every ``text``.
 
     A null text is an empty one, and repeated rows count each time. Without any text, all tokens
-    are unknown. ``head_words`` bounds the broadcast, not the words that are placed.
+    are unknown. ``head_words`` bounds the broadcast, not the words that are placed. Equally common
+    words are ranked by their bytes. A word stays in its class unless another is better, and of
+    equally good ones it takes the first. Other columns are ignored.
     """
     if classes < 2 or smoothing <= 0:
         raise ValueError("a model needs at least two classes and some smoothing")
@@ -115,18 +126,16 @@ def fit_class_model(
         ends, (distinct, total) = texts.count(), words.agg(F.count("*"), F.sum("count")).first()
         tokens, distinct_tokens = (total or 0) + ends, distinct + (ends > 0)
 
-        # With an odd number of blocks, each has symbols that move in any sweep.
-        blocks = tokens // BLOCK_TOKENS | 1
+        blocks = (tokens // BLOCK_TOKENS | 1) + 1
         contexts = texts.mapInArrow(partial(_contexts, head, blocks), TALLIES)
-        head_symbols = 1 + len(Lexicon(*head.value).words)
+        head_symbols = 1 + len(head.value[0])
         class_of, rest, transitions = cluster(contexts, blocks, head_symbols, classes, sweeps)
         described = words.mapInArrow(
             partial(_describe, head, class_of),
             "word string, count bigint, ending bigint, symbol bigint, head_class bigint",
         )
-        placed = described.join(rest, "symbol", "left").select(
-            "word", "count", "ending", F.coalesce("class", "head_class").alias("class")
-        )
+        own = F.coalesce("class", "head_class", F.lit(classes - 1)).alias("class")
+        placed = described.join(rest, "symbol", "left").select("word", "count", "ending", own)
         vocabulary = outside.run(settle, placed)
 
     members = np.zeros((ENDINGS, classes))
@@ -160,6 +169,8 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     known = (
         begun.select("serial", F.posexplode("rare_words").alias("place", "word"))
         .join(model.vocabulary, "word")
+        # A text's words lie in all tasks, where lists of one or two would only be in the way.
+        .repartition("serial")
         .groupBy("serial")
         .agg(
             F.count("*").alias("more_known"),
@@ -208,13 +219,12 @@ def _head(vocabulary: DataFrame, most: int, least: int) -> tuple[pa.Array, np.nd
     The ``least`` commonest are always taken, as they start the classes: words that move side by
     side would all rush into the same empty one.
     """
-    short = vocabulary.where(F.octet_length("word") <= HEAD_WORD_BYTES)
-    histogram = short.groupBy("count").agg(F.count("*").alias("words"))
-    top = histogram.orderBy(F.desc("count")).limit(most + 1).toArrow()
-    too_rare = top["count"].to_numpy()[np.cumsum(top["words"].to_numpy()) > most].max(initial=0)
-    head = short.where(F.col("count") > int(too_rare)).toArrow()
+    is_short = F.octet_length("word") <= HEAD_WORD_BYTES
+    name = F.when(is_short, F.col("word")).otherwise(F.sha2("word", 256))
+    named = vocabulary.withColumn("word", name)
+    head = commonest(named, most).toArrow()
     if len(head) < least:
-        head = short.orderBy(F.desc("count"), "word").limit(least).toArrow()
+        head = named.orderBy(F.desc("count"), "word").limit(least).toArrow()
     head = head.sort_by([("count", "descending"), ("word", "ascending")])
     return head["word"].combine_chunks(), head["count"].to_numpy()
 
@@ -236,14 +246,8 @@ def _log_steps(transitions: np.ndarray, members: np.ndarray, smoothing: float) -
     return np.log10(states @ steps @ states.T)
 
 
-def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct words; and for each word of the texts, its place among them and its row."""
-    by_text = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    words = by_text.flatten()
-    filled = pc.binary_length(words).to_numpy() > 0
-    encoded = (words if filled.all() else words.filter(filled)).dictionary_encode()
-    rows = pc.list_parent_indices(by_text).to_numpy()[filled]
-    return encoded.dictionary, encoded.indices.to_numpy(), rows
+def _as_text(words: pa.Array) -> pa.Array:
+    return words.cast(pa.binary()).view(pa.string())
 
 
 def _with_boundaries(symbols: np.ndarray, rows: np.ndarray, texts: int) -> np.ndarray:
@@ -253,45 +257,33 @@ def _with_boundaries(symbols: np.ndarray, rows: np.ndarray, texts: int) -> np.nd
     return sequence
 
 
-def _bunches(parts: Iterator, size: int) -> Iterator[list]:
-    """The parts in lists whose lengths add up to about ``size``."""
-    bunch = []
-    for part in parts:
-        bunch.append(part)
-        if sum(map(len, bunch)) >= size:
-            yield bunch
-            bunch = []
-    if bunch:
-        yield bunch
-
-
 def _word_counts(batches: Batches) -> Batches:
     def counted(batch: pa.RecordBatch) -> pa.RecordBatch:
-        words, places, _ = _split(batch["text"])
+        words, places, *_ = SPLIT(batch["text"])
         return pa.record_batch([words, np.bincount(places)], ["word", "count"])
 
-    for bunch in _bunches(map(counted, small_batches(batches, "text", SLICE_BYTES)), WORDS_AT_ONCE):
+    for bunch in bunches(map(counted, small_batches(batches, "text", SLICE_BYTES)), WORDS_AT_ONCE):
         joined = pa.concat_batches(bunch)
         encoded = joined["word"].dictionary_encode()
         counts = np.bincount(encoded.indices.to_numpy(), joined["count"].to_numpy())
-        yield pa.record_batch([encoded.dictionary, counts.astype(np.int64)], ["word", "count"])
+        yield pa.record_batch({"word": _as_text(encoded.dictionary), "count": counts.astype(int)})
 
 
 def _contexts(head: Broadcast, blocks: int, batches: Batches) -> Batches:
     lexicon = Lexicon(*head.value)
 
     def tokens(batch: pa.RecordBatch) -> np.ndarray:
-        words, places, rows = _split(batch["text"])
+        words, places, rows, _ = SPLIT(batch["text"])
         return _with_boundaries(lexicon.symbols(words)[places], rows, len(batch))[1:]
 
     parts = map(tokens, small_batches(batches, "text", SLICE_BYTES))
-    for bunch in _bunches(parts, BIGRAMS_AT_ONCE):
+    for bunch in bunches(parts, BIGRAMS_AT_ONCE):
         yield from contexts_of(np.concatenate([[BOUNDARY], *bunch]), blocks)
 
 
 def _describe(head: Broadcast, class_of: np.ndarray, batches: Batches) -> Batches:
     lexicon = Lexicon(*head.value)
-    for bunch in _bunches(batches, WORDS_AT_ONCE):
+    for bunch in bunches(batches, WORDS_AT_ONCE):
         joined = pa.concat_batches(bunch)
         symbols = lexicon.symbols(joined["word"])
         own = pa.array(class_of[np.maximum(symbols, 0)].astype(np.int64), mask=symbols < 0)
@@ -309,8 +301,8 @@ def _score_head(
     """Each text's sums and states as if all words outside the head were unknown, and those."""
     lexicon, states = Lexicon(*head.value), len(steps.value)
     for batch in small_batches(batches, "text", SLICE_BYTES):
-        words, places, rows = _split(batch["text"])
-        ranks = lexicon.ranks(words)
+        words, places, rows, _ = SPLIT(batch["text"])
+        ranks = np.maximum(lexicon.symbols(words), 0)
         counts = np.append(0, lexicon.counts)[ranks]
         per_text = partial(np.bincount, minlength=len(batch))
         n_tokens = per_text(rows) + 1
@@ -326,7 +318,7 @@ def _score_head(
             n_known=n_tokens - n_rare - (ends == 0),
             log_counts=log_counts + np.log10(ends + smoothing),
             path=pa.array([each.tobytes() for each in paths], pa.binary()),
-            rare_words=lists(words.take(places[rare]), n_rare),
+            rare_words=lists(_as_text(words).take(places[rare]), n_rare),
         )
 
 

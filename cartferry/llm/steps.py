@@ -2,29 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import copy_context
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cartferry.sources.scratch import materialize, short_lived
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+FRUGAL_CONF = {
+    # Left alone, Spark keeps shuffle files until it happens to collect garbage, and the steps of an
+    # operator would pile up several copies of the corpus on the executors' disks.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held outside the heap, once by the JVM and once by Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """Write the rows to the shared folder, read them back and free the shuffles that made them.
-
-    Left alone, Spark keeps shuffle files until it happens to collect garbage, and the steps of an
-    operator would pile up several copies of the corpus on the executors' disks.
-    """
-    conf = rows.sparkSession.conf
-    before = conf.get(SHUFFLE_CLEANUP)
-    conf.set(SHUFFLE_CLEANUP, "true")
+@contextmanager
+def frugal(spark: SparkSession) -> Iterator[None]:
+    """Run the actions inside the block with the ``FRUGAL_CONF``."""
+    before = {name: spark.conf.get(name) for name in FRUGAL_CONF}
     try:
-        return materialize(rows)
+        for name, value in FRUGAL_CONF.items():
+            spark.conf.set(name, value)
+        yield
     finally:
-        conf.set(SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def settle(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Write the rows to the shared folder, read them back and free the shuffles that made them."""
+    with frugal(rows.sparkSession):
+        return materialize(rows, partition_by)
 
 
 def distil(build: Callable[[], DataFrame]) -> DataFrame:

@@ -1,25 +1,40 @@
 """Tables of counted pairs of longs, packed so that Spark moves blocks and not single pairs.
 
-A pair lies in the block of its *symbol*, and negative symbols have negative blocks. Within a row
-the pairs are in order, and each column is as narrow as its values allow.
+A pair lies in the block of its *symbol*. A symbol is either a rank by frequency, from 0 up to some
+bound, or a negative hash of 62 bits, and then its block is negative too. Within a row the pairs are
+in order, each symbol is stored once, and each column is as narrow as its values allow.
+
+Blocks grow in number with the data, but a task never scatters its pairs over more than ``FAN_OUT``
+rows per sign. Beyond that it packs them by *lanes* of neighbouring blocks, which further shuffles
+split as a radix sort would, summing up on the way.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from cartferry.llm.arrays import Batches, flat_bytes
+from cartferry.llm.steps import settle
+from cartferry.sources.sizes import shuffle_partitions
+
+TALLIES = """
+    block bigint, size bigint, runs bigint, symbols binary, lengths binary, others binary,
+    counts binary"""
 
-TALLIES = "block bigint, size bigint, symbols binary, others binary, counts binary"
+FAN_OUT = 512
 
-BLOCKS_PER_TASK = 6
+# No piece of a hot block brings its task more than this many average loads.
+MOST_LOADS = 8
 
 # A task sums up a block whenever this many more pairs have arrived for it.
 PAIRS_AT_ONCE = 1 << 20
@@ -32,89 +47,173 @@ class Tally(NamedTuple):
     others: np.ndarray
     counts: np.ndarray
 
-    def take(self, which: np.ndarray | slice) -> Tally:
+    def take(self, mask: np.ndarray) -> Tally:
+        which = np.flatnonzero(mask)
         return Tally(*(column[which] for column in self))
 
 
 def pack(parts: Sequence[Tally], blocks: int) -> Batches:
     """The sum of the parts as ``TALLIES``, with that many blocks for each sign of the symbols."""
-    if not any(len(part.counts) for part in parts):
-        return
-    tally = _summed(parts, blocks)
-    symbols, bounds = runs(tally.symbols)
-    numbers, firsts = runs(_block(symbols, blocks))
-    columns = (_binary(column, bounds[firsts]) for column in tally)
-    names = ["block", "size", *Tally._fields]
-    yield pa.record_batch([numbers, np.diff(bounds[firsts]), *columns], names)
-
-
-def unpack(batches: Batches) -> Iterator[tuple[int, Tally, pa.RecordBatch]]:
-    """For each run of ``TALLIES`` with the same block: that block, the pairs and the rows."""
-    for batch in filter(len, batches):
-        numbers, bounds = runs(batch["block"].to_numpy())
-        for block, (first, after) in zip(numbers.tolist(), pairwise(bounds), strict=True):
-            rows = batch[first:after]
-            sizes = rows["size"].to_numpy()
-            yield block, Tally(*(_longs(rows[name], sizes) for name in Tally._fields)), rows
-
-
-def merge(tallies: DataFrame, blocks: int) -> DataFrame:
-    """One row for each block, in which each pair occurs once."""
-
-    def merged(batches: Batches) -> Batches:
-        for _, rows in groupby(unpack(batches), itemgetter(0)):
-            parts, waiting = [], 0
-            for _, part, _ in rows:
-                if waiting >= PAIRS_AT_ONCE:
-                    parts, waiting = [_summed(parts, blocks)], 0
-                parts.append(part)
-                waiting += len(part.counts)
-            yield from pack(parts, blocks)
-
-    dealt = tallies.repartition(2 * blocks // BLOCKS_PER_TASK + 1, "block")
-    return dealt.sortWithinPartitions("block").mapInArrow(merged, TALLIES)
+    if any(len(part.counts) for part in parts):
+        yield from pack_sorted(_summed(parts, blocks), blocks)
+
+
+def pack_sorted(tally: Tally, blocks: int, width: int | None = None) -> Batches:
+    """Like ``pack``, for distinct pairs in the order of block, symbol and other value.
+
+    A row holds a lane of ``width`` blocks, by default as ``merge`` expects it.
+    """
+    if len(tally.counts):
+        symbols, bounds = runs(tally.symbols)
+        numbers, firsts = runs(_block(symbols, blocks) // (width or _lane_widths(blocks)[0]))
+        columns = {
+            "block": numbers,
+            "size": np.diff(bounds[firsts]),
+            "runs": np.diff(firsts),
+            "symbols": _binary(symbols, firsts),
+            "lengths": _binary(np.diff(bounds), firsts),
+            "others": _binary(tally.others, bounds[firsts]),
+            "counts": _binary(tally.counts, bounds[firsts]),
+        }
+        yield pa.record_batch(columns)
+
+
+def tally_of(rows: pa.RecordBatch) -> Tally:
+    """The pairs of some ``TALLIES``, end to end."""
+    symbols, lengths = (_longs(rows[name], rows["runs"]) for name in ("symbols", "lengths"))
+    others, counts = (_longs(rows[name], rows["size"]) for name in ("others", "counts"))
+    return Tally(symbols.repeat(lengths), others, counts)
+
+
+def by_block(batches: Batches) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """For each run of ``TALLIES`` with the same block, that block and the rows."""
+
+    def cut() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            numbers, bounds = runs(batch["block"].to_numpy())
+            for block, (first, after) in zip(numbers.tolist(), pairwise(bounds), strict=True):
+                yield block, batch[first:after]
+
+    return ((block, map(itemgetter(1), run)) for block, run in groupby(cut(), itemgetter(0)))
+
+
+def deal(tallies: DataFrame, pieces: Column | int = 1) -> DataFrame:
+    """The rows of each block next to each other, in one task or shared among so many.
+
+    A task takes its blocks one after the other, so it may be given any number of them.
+    """
+    piece = F.spark_partition_id() % pieces
+    return tallies.repartition("block", piece).sortWithinPartitions("block")
+
+
+def merge(
+    tallies: DataFrame,
+    blocks: int,
+    hot_pieces: Column | int = 1,
+    into: DataFrame | None = None,
+    least: float = -math.inf,
+) -> DataFrame:
+    """From what ``pack`` gave, a row for each piece of each block in which each pair occurs once.
+
+    ``into`` is an earlier result to add to. Pairs that sum to less than ``least`` are left out.
+    """
+    for width, finer in pairwise([*_lane_widths(blocks), 1]):
+        pieces = hot_pieces + shuffle_partitions(tallies) * (width - 1) // (2 * blocks)
+        task = partial(_merged, blocks, finer, least=least if width == 1 else -math.inf)
+        if width == 1 and into is not None:
+            tallies = tallies.union(into)
+        tallies = deal(tallies, pieces).mapInArrow(task, TALLIES)
+    return tallies
+
+
+def merge_by_frequency(tallies: DataFrame, blocks: int, shelf: Column) -> DataFrame:
+    """A row for each block, stored by ``shelf``, where each occurrence of a symbol made a pair.
+
+    The symbol of rank ``r`` has at most one in ``r`` of all pairs. The first blocks are therefore
+    merged in two levels: in so many pieces that none crowds a task, and then those pieces' sums.
+    """
+    crowd = shuffle_partitions(tallies) / MOST_LOADS
+    pieces = F.when(F.col("block") >= 0, F.ceil(crowd / (F.col("block") + 1))).otherwise(1)
+    merged = merge(tallies, blocks, pieces).withColumn("shelf", F.when(pieces == 1, shelf))
+    merged = settle(merged, "shelf")
+    if crowd <= 1:
+        return merged
+    hot = deal(merged.where("shelf IS NULL")).mapInArrow(partial(_merged, blocks, 1), TALLIES)
+    return merged.where("shelf IS NOT NULL").union(settle(hot.withColumn("shelf", shelf), "shelf"))
 
 
 def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The value of each run of equal values, and the offsets before, between and after the runs."""
-    bounds = np.concatenate([[0], np.flatnonzero(values[1:] != values[:-1]) + 1, [len(values)]])
+    changes = np.ones(len(values) + 1, bool)
+    changes[1:-1] = values[1:] != values[:-1]
+    bounds = np.flatnonzero(changes)
     return values[bounds[:-1]], bounds
 
 
+def _lane_widths(blocks: int) -> list[int]:
+    levels = max(1, math.ceil(math.log(blocks, FAN_OUT)))
+    return [math.ceil(blocks ** (1 / levels)) ** level for level in reversed(range(levels))]
+
+
 def _block(symbols: np.ndarray, blocks: int) -> np.ndarray:
-    return symbols % blocks - blocks * (symbols < 0)
+    return np.where(symbols < 0, symbols // ((1 << 62) // blocks + 1), symbols % blocks)
+
+
+def _merged(blocks: int, width: int, batches: Batches, least: float = -math.inf) -> Batches:
+    """Each lane's pairs summed up, as lanes of that width. Only a single block is ever held."""
+    for _, rows in by_block(batches):
+        parts, waiting = [], 0
+        for part in map(tally_of, rows):
+            if waiting >= PAIRS_AT_ONCE:
+                parts, waiting = [_summed(parts, blocks)], 0
+                if len(runs(_block(runs(parts[0].symbols)[0], blocks))[0]) > 1:
+                    yield from pack_sorted(parts.pop(), blocks, width)
+            parts.append(part)
+            waiting += len(part.counts)
+        total = _summed(parts, blocks)
+        if least > -math.inf:
+            total = total.take(total.counts >= least)
+        yield from pack_sorted(total, blocks, width)
 
 
 def _summed(parts: Sequence[Tally], blocks: int) -> Tally:
-    """Each pair once, in the order of block, symbol and other value."""
+    """Each pair once, in the order of block, symbol and other value, unless it sums to nothing."""
     symbols, others, counts = map(np.concatenate, zip(*parts, strict=True))
-    symbols, keys = _numbered(symbols, blocks)
-    if others.min() >= 0 and others.max() < PAIRS_AT_ONCE:
-        values = np.arange(others.max() + 1)
-    else:
-        values, others = _numbered(others, 1)
-    keys *= len(values)
-    keys += others
-    if len(symbols) * len(values) <= 2 * len(keys):
-        counts = np.bincount(keys, counts).astype(np.int64)
-        keys = np.flatnonzero(counts)
-        counts = counts[keys]
+    symbols, bounds = runs(symbols)
+    (symbols, keys), (values, others) = _numbered(symbols, blocks), _numbered(others, 1)
+    keys = keys.repeat(np.diff(bounds))
+    value_bits, place_bits = len(values).bit_length(), len(keys).bit_length()
+    keys <<= value_bits
+    keys |= others
+    if len(symbols).bit_length() + value_bits + place_bits < 64:
+        # Sorting the keys with their places in the low bits is far quicker than ``argsort``.
+        keys = np.sort(keys << place_bits | np.arange(len(keys)))
+        keys, order = keys >> place_bits, keys & (1 << place_bits) - 1
     else:
-        order = np.argsort(keys)
-        keys, bounds = runs(keys[order])
-        counts = np.diff(np.cumsum(counts[order])[bounds[1:] - 1], prepend=0)
-    rows = keys // len(values)
-    return Tally(symbols[rows], values[keys - rows * len(values)], counts)
+        keys = keys[order := np.argsort(keys)]
+    keys, bounds = runs(keys)
+    counts = np.diff(np.cumsum(counts[order])[bounds[1:] - 1], prepend=0)
+    tally = Tally(symbols[keys >> value_bits], values[keys & (1 << value_bits) - 1], counts)
+    return tally if counts.all() else tally.take(counts)
 
 
 def _numbered(values: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in the order of block and value, and each value's place among them."""
-    encoded = pa.array(values).dictionary_encode()
-    distinct = encoded.dictionary.to_numpy()
-    order = np.lexsort((distinct, _block(distinct, blocks)))
-    places = np.empty_like(order)
-    places[order] = np.arange(len(order))
-    return distinct[order], places[encoded.indices.to_numpy()]
+    hashed = np.flatnonzero(values < 0)
+    if blocks == 1 and not len(hashed):
+        return np.arange(values.max() + 1), values
+    encoded = pa.array(values[hashed]).dictionary_encode()
+    hashes = encoded.dictionary.to_numpy()
+    # Negative places count from the end, so one table serves both kinds of value.
+    codes = values.copy()
+    codes[hashed] = encoded.indices.to_numpy() - len(hashes)
+    most = max(codes.max() + 1, 0)
+    present, places = np.zeros(most + len(hashes), bool), np.empty(most + len(hashes), np.int64)
+    present[codes] = True
+    ranks, order = np.flatnonzero(present[:most]), np.argsort(hashes)
+    ranks = np.sort(ranks % blocks * most + ranks) % max(most, 1) if blocks > 1 else ranks
+    places[np.append(order - len(hashes), ranks)] = np.arange(len(hashes) + len(ranks))
+    return np.append(hashes[order], ranks), places[codes]
 
 
 def _binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -123,13 +222,13 @@ def _binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, *map(pa.py_buffer, buffers)])
 
 
-def _longs(column: pa.Array, sizes: np.ndarray) -> np.ndarray:
-    data, offsets = flat_bytes(column)
+def _longs(column: pa.Array, sizes: pa.Array) -> np.ndarray:
+    (data, offsets), sizes = flat_bytes(column), sizes.to_numpy()
     widths = np.diff(offsets) // sizes
-    if widths.min() == widths.max():
+    if len(kinds := np.unique(widths)) == 1:
         return data.view(f"i{widths[0]}").astype(np.int64)
     values = np.empty(sizes.sum(), np.int64)
-    for width in np.unique(widths):
+    for width in kinds:
         data, _ = flat_bytes(column.filter(widths == width))
         values[np.repeat(widths == width, sizes)] = data.view(f"i{width}")
     return values

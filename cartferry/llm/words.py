@@ -78,10 +78,10 @@ class WordIndex:
     def __len__(self) -> int:
         return len(self.words)
 
-    def places(self, words: pa.Array) -> np.ndarray:
-        """Where each word stands in the list, or -1."""
-        words = words.cast(pa.large_binary())
-        hashes, places = word_hashes(words), np.full(len(words), -1)
+    def places(self, words: pa.Array, hashes: np.ndarray | None = None) -> np.ndarray:
+        """Where each word stands in the list, or -1. Their ``word_hashes`` may be given."""
+        words, places = words.cast(pa.large_binary()), np.full(len(words), -1)
+        hashes = word_hashes(words) if hashes is None else hashes
         buckets, sought = self._bucket(hashes), np.arange(len(words))
         at, after = self._firsts[buckets], self._firsts[buckets + 1]
         while len(left := np.flatnonzero(at < after)):

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cartferry.llm import exchange, perplexity
+from cartferry.llm import exchange, perplexity, tallies
 from cartferry.llm.perplexity import ENDINGS, endings, fit_class_model, score_texts, word_classes
 from tests.llm.support import prose, words_of
 from tests.support import rows_of
@@ -53,8 +53,10 @@ def test_rare_words_with_one_ending_are_each_placed_by_their_contexts(docs, head
     assert not nouns & verbs
 
 
-def test_sweeps_over_many_blocks_move_each_word_as_a_plain_count_would(docs, monkeypatch):
+@pytest.mark.parametrize("fan_out", [tallies.FAN_OUT, 3])
+def test_sweeps_over_many_blocks_move_each_word_as_a_plain_count_would(docs, monkeypatch, fan_out):
     monkeypatch.setattr(perplexity, "BLOCK_TOKENS", 200)
+    monkeypatch.setattr(tallies, "FAN_OUT", fan_out)
     chance, words = random.Random(1), [f"w{n}" for n in range(60)]
     texts = [chance.choices(words, range(1, 61), k=50) for _ in range(20)]
     given = docs([(n, " ".join(text)) for n, text in enumerate(texts)])
@@ -128,6 +130,14 @@ def test_odd_rows_score_as_the_formulas_say_within_the_head_and_beyond(docs):
         assert row[1:5] == pytest.approx(expected)
 
 
+def test_equally_common_words_go_by_their_bytes_and_a_long_one_enters_the_head(docs):
+    long = "w" * 5000
+    model = fit_class_model(docs([(1, f"b a é {long} {long} z")]), classes=6, sweeps=0)
+    classes = dict(rows_of(word_classes(model), "word", "class"))
+    assert classes == {long: 1, "a": 2, "b": 3, "z": 4, "é": 5}
+    assert model.head.value[0].nbytes < 200
+
+
 def test_without_training_texts_every_token_is_unknown(docs):
     model = fit_class_model(docs([]), sweeps=1)
     (row,) = score_texts(docs([(1, "two words")]), model).collect()
