@@ -4,7 +4,7 @@
 2. These candidates are spelled out and built into a double-array ``trie`` with a branch for each
    language, which is broadcast.
 3. In each task, every word of the texts starts a reader in the trie. All readers advance together,
-   level by level, and the states that they reach are counted. Spark sums the tasks' counts.
+   level by level, and the accepting states are counted. Spark sums these shards' count vectors.
 4. Joins on the table of counts score each phrase at its weakest cut.
 
 The trie holds a bounded number of candidates, the commonest. Any others are counted just as exactly
@@ -20,13 +20,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartferry.llm.arrays import Batches, bunches, lists, ranges, small_batches, with_columns
 from cartferry.llm.rows import text_bytes
-from cartferry.llm.sieve import frequent_keys, key_filter, may_hold, sift, word_codes
+from cartferry.llm.sieve import frequent_keys, sift, word_codes
 from cartferry.llm.steps import distil, settle
 from cartferry.llm.tops import commonest, first_of_each
 from cartferry.llm.trie import ROOT, Trie, build_trie
@@ -45,7 +45,13 @@ TRIE_PHRASES, TRIE_PHRASE_BYTES = 1 << 19, 96
 
 SLICE_BYTES, PHRASES_AT_ONCE = 1 << 20, 1 << 17
 
-COUNTS = "lang binary, phrase binary, count bigint"
+# A candidate is spelled out at about ln(count) random occurrences, but at no fewer than this. One
+# that is missed by chance is counted like those that the trie has no room for.
+SPELLINGS = 4
+
+# A task's counts travel in slices of so many candidates; those of other phrases travel in rows.
+COUNTS_PER_SLICE = 1 << 12
+SHARDS = "lang binary, phrase binary, count bigint, slice bigint, counts binary"
 
 
 class _Texts(NamedTuple):
@@ -73,11 +79,14 @@ def count_phrases(
     texts = docs.select(lang.alias("lang"), text_bytes())
 
     def build() -> DataFrame:
-        coded = settle(texts.mapInArrow(_coded, "codes binary"))
+        coded = settle(texts.mapInArrow(_coded, "codes binary, words bigint"))
         levels, filters = frequent_keys(coded, longest, min_count)
         trie = _candidate_trie(texts, commonest(stack(levels), trie_phrases), filters)
+        shards = settle(texts.mapInArrow(partial(_count, trie, filters), SHARDS))
+        vectors = shards.where("slice IS NOT NULL").select("slice", "counts").repartition("slice")
+        accepted = vectors.mapInArrow(partial(_sum, trie), "lang binary, phrase binary, count long")
         return (
-            texts.mapInArrow(partial(_count, trie, filters), COUNTS)
+            accepted.union(shards.where("slice IS NULL").select(*accepted.columns))
             .groupBy(*(F.col(name).cast("string").alias(name) for name in ("lang", "phrase")))
             .agg(F.sum("count").alias("count"))
             .where(F.col("count") >= min_count)
@@ -135,8 +144,10 @@ def top_collocations(docs: DataFrame, top: int = TOP, **counting: int) -> DataFr
 
 
 def _candidate_trie(texts: DataFrame, keys: DataFrame, filters: list[Broadcast]) -> Broadcast:
-    """The trie of one phrase for each of the keys: that which most tasks met first."""
-    nominate = partial(_nominate, key_filter(keys), filters)
+    """The trie of one phrase for each of the keys: that which was spelled out most often."""
+    share = texts.sparkSession.sparkContext.broadcast
+    wanted = [column.to_numpy() for column in keys.toArrow().sort_by("key")]
+    nominate = partial(_nominate, share(wanted), filters)
     phrase = F.struct("lang", "phrase")
     candidates = (
         texts.mapInArrow(nominate, "lang binary, phrase binary, key bigint")
@@ -145,7 +156,6 @@ def _candidate_trie(texts: DataFrame, keys: DataFrame, filters: list[Broadcast])
         .count()
         .groupBy("key")
         .agg(F.max_by(phrase, F.struct("count", phrase)).alias("usual"))
-        .join(keys, "key", "left_semi")
         .select("usual.*")
         .toArrow()
     )
@@ -155,8 +165,7 @@ def _candidate_trie(texts: DataFrame, keys: DataFrame, filters: list[Broadcast])
     lengths = split.value_lengths().to_numpy()
     symbols = np.insert(words.indices.to_numpy(), np.cumsum(lengths) - lengths, langs.indices)
     trie, accepting = build_trie(symbols, lengths + 1)
-    parts = tuple(trie), langs.dictionary, words.dictionary, accepting, lang, phrase
-    return texts.sparkSession.sparkContext.broadcast(parts)
+    return share((tuple(trie), langs.dictionary, words.dictionary, accepting, lang, phrase))
 
 
 def _read(batches: Batches) -> Iterator[_Texts]:
@@ -167,7 +176,7 @@ def _read(batches: Batches) -> Iterator[_Texts]:
 
 def _coded(batches: Batches) -> Batches:
     for texts in _read(batches):
-        yield pa.record_batch([[texts.codes.tobytes()]], ["codes"])
+        yield pa.record_batch({"codes": [texts.codes.tobytes()], "words": [len(texts.codes)]})
 
 
 def _spelled(texts: _Texts, starts: np.ndarray, length: int) -> pa.RecordBatch:
@@ -178,20 +187,22 @@ def _spelled(texts: _Texts, starts: np.ndarray, length: int) -> pa.RecordBatch:
 
 
 def _nominate(wanted: Broadcast, filters: list[Broadcast], batches: Batches) -> Batches:
-    """A spelling for each wanted key. Recent keys are remembered, so few are spelled twice."""
-    recent = np.zeros(4 * TRIE_PHRASES, np.uint64)
+    """The phrases at a few random occurrences of each wanted key."""
+    (known, counts), chance = wanted.value, np.random.default_rng(TaskContext.get().partitionId())
+    rates = np.maximum(np.log(counts), SPELLINGS) / counts
+    highest = rates.max(initial=0)
     for texts in _read(batches):
         for length, (starts, keys) in enumerate(sift(texts.codes, [f.value for f in filters]), 1):
-            slots = (keys >> np.uint64(32)).view(np.int64) % len(recent)
-            new = np.flatnonzero(recent[slots] != keys)
-            new = new[may_hold(wanted.value, keys[new])]
-            new = new[np.unique(keys[new], return_index=True)[1]]
-            recent[slots[new]] = keys[new]
-            yield with_columns(_spelled(texts, starts[new], length), key=keys[new].view(np.int64))
+            lots = chance.random(len(keys))
+            drawn = np.flatnonzero(lots < highest)
+            starts, keys, lots = starts[drawn], keys[drawn].view(np.int64), lots[drawn]
+            at = np.searchsorted(known, keys, "right") - 1
+            drawn = (known[at] == keys) & (lots < rates[at])
+            yield with_columns(_spelled(texts, starts[drawn], length), key=keys[drawn])
 
 
 def _count(shared: Broadcast, filters: list[Broadcast], batches: Batches) -> Batches:
-    arrays, langs, words, accepting, *candidates = shared.value
+    arrays, langs, words, accepting, *_ = shared.value
     trie, langs, words = Trie(*arrays), WordIndex(langs), WordIndex(words)
     accepts, visits = np.zeros(len(trie.check), bool), np.zeros(len(trie.check), np.int64)
     accepts[accepting] = True
@@ -222,6 +233,21 @@ def _count(shared: Broadcast, filters: list[Broadcast], batches: Batches) -> Bat
 
     for bunch in bunches(map(walk, _read(batches)), PHRASES_AT_ONCE):
         grouped = pa.Table.from_batches(bunch).group_by(["lang", "phrase"], use_threads=False)
-        yield from grouped.aggregate([("n", "sum")]).rename_columns({"n_sum": "count"}).to_batches()
-    counts = visits[accepting]
-    yield pa.record_batch([*candidates, counts], ["lang", "phrase", "count"]).filter(counts > 0)
+        summed = grouped.aggregate([("n", "sum")]).rename_columns({"n_sum": "count"})
+        for rows in summed.to_batches():
+            no_slice, no_counts = (pa.nulls(len(rows), kind) for kind in (pa.int64(), pa.binary()))
+            yield with_columns(rows, slice=no_slice, counts=no_counts)
+    no_phrase = {"lang": [b""], "phrase": [b""], "count": [0]}
+    for first in range(0, len(accepting), COUNTS_PER_SLICE):
+        counts = visits[accepting[first : first + COUNTS_PER_SLICE]]
+        yield pa.record_batch(no_phrase | {"slice": [first], "counts": [counts.tobytes()]})
+
+
+def _sum(shared: Broadcast, batches: Batches) -> Batches:
+    """The candidates of some slices, with their counts over all shards."""
+    *_, langs, phrases = shared.value
+    totals = np.zeros(len(phrases), np.int64)
+    for batch in batches:
+        for first, counts in zip(batch["slice"].to_pylist(), batch["counts"], strict=True):
+            totals[first : first + COUNTS_PER_SLICE] += np.frombuffer(counts.as_py(), np.int64)
+    yield pa.record_batch([langs, phrases, totals], ["lang", "phrase", "count"]).filter(totals > 0)

@@ -1,8 +1,8 @@
 """An Apriori sieve: which places of a corpus may start a frequent phrase of each length.
 
-A phrase is frequent only if the two shorter phrases inside it are. The sieve applies that rule level
-by level to hashed *keys*. Phrases that share a key are counted together, so its counts are upper
-bounds: it may let a rare phrase through, but never stops a frequent one.
+A phrase is frequent only if the two shorter phrases inside it are. The sieve applies that rule
+level by level to hashed *keys*. Phrases that share a key are counted together, so its counts are
+upper bounds: it may let a rare phrase through, but never stops a frequent one.
 """
 
 from __future__ import annotations
@@ -18,12 +18,19 @@ from pyspark.sql import functions as F
 
 from cartferry.llm.arrays import Batches, bunches, flat_bytes, scramble, small_batches
 from cartferry.llm.steps import settle
+from cartferry.llm.tallies import TALLIES, Tally, merge, pack_sorted, tally_of
 from cartferry.llm.words import Words, word_hashes
 
 # A filter spends this many bits on a key, but no more than 16 MiB in all.
 BITS_PER_KEY, MOST_BITS = 32, 1 << 27
 
-CODE_BYTES_AT_ONCE, KEYS_AT_ONCE = 1 << 20, 1 << 22
+# With these bits set, a key is a negative symbol of ``tallies``.
+TOP_BITS = np.uint64(3 << 62)
+
+CODE_BYTES_AT_ONCE, KEYS_AT_ONCE = 1 << 20, 1 << 20
+
+# The counts of the keys are dealt out in blocks, one for about this many words of the corpus.
+BLOCK_WORDS = 1 << 20
 
 
 def word_codes(words: Words, groups: pa.Array) -> np.ndarray:
@@ -34,14 +41,14 @@ def word_codes(words: Words, groups: pa.Array) -> np.ndarray:
 
 def sift(codes: np.ndarray, filters: Sequence[np.ndarray | None]) -> Iterator[tuple]:
     """For each length, the starts and keys of the phrases that pass its filter; None passes all."""
-    starts, keys = np.arange(len(codes)), scramble((codes | 1).astype(np.uint64))
+    starts, keys = np.arange(len(codes)), scramble((codes | 1).astype(np.uint64)) | TOP_BITS
     for length, bits in enumerate(filters, 1):
         if length > 1:
             both = np.flatnonzero((np.diff(starts) == 1) & (codes[starts[:-1]] & 1 == 1))
             starts = starts[both]
-            keys = scramble(keys[both] + (codes[starts + length - 1] | 1))
+            keys = scramble(keys[both] + (codes[starts + length - 1] | 1)) | TOP_BITS
         if bits is not None:
-            passing = np.flatnonzero(may_hold(bits, keys))
+            passing = np.flatnonzero(_may_hold(bits, keys))
             starts, keys = starts[passing], keys[passing]
         yield starts, keys
 
@@ -51,21 +58,22 @@ def frequent_keys(
 ) -> tuple[list[DataFrame], list[Broadcast]]:
     """For each length, the ``(key, count)`` that reach ``min_count``, and a filter of those keys.
 
-    Each row of ``coded`` holds the ``word_codes`` of some whole texts as binary ``codes``.
+    A row of ``coded`` holds the ``word_codes`` of whole texts: so many ``words``, as ``codes``.
     """
+    blocks = (coded.agg(F.sum("words")).first()[0] or 0) // BLOCK_WORDS + 1
     levels, filters = [], []
     for _ in range(longest):
-        counts = coded.mapInArrow(partial(_count_keys, [*filters]), "key bigint, count bigint")
-        totals = counts.groupBy("key").agg(F.sum("count").alias("count"))
-        levels.append(settle(totals.where(F.col("count") >= min_count)))
-        filters.append(key_filter(levels[-1]))
+        counts = coded.mapInArrow(partial(_count_keys, [*filters], blocks), TALLIES)
+        totals = merge(counts, blocks, least=min_count)
+        levels.append(settle(totals.mapInArrow(_listed, "key bigint, count bigint")))
+        filters.append(_key_filter(levels[-1]))
     return levels, filters
 
 
-def key_filter(keys: DataFrame) -> Broadcast:
+def _key_filter(keys: DataFrame) -> Broadcast:
     """A Bloom filter of bounded size, in which each ``key`` sets two bits of one long."""
     longs = max(2, min(MOST_BITS, BITS_PER_KEY << keys.count().bit_length()) // 64)
-    place = F.shiftrightunsigned("key", 65 - longs.bit_length()).alias("place")
+    place = F.shiftright("key", 32).bitwiseAND(longs - 1).alias("place")
     mask = F.bit_or(F.expr("shiftleft(1L, int(key & 63)) | shiftleft(1L, int(key >> 6 & 63))"))
     filled = keys.groupBy(place).agg(mask.alias("mask")).toArrow()
     bits = np.zeros(longs, np.int64)
@@ -73,13 +81,13 @@ def key_filter(keys: DataFrame) -> Broadcast:
     return keys.sparkSession.sparkContext.broadcast(bits.view(np.uint64))
 
 
-def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Which keys pass a ``key_filter``."""
-    longs = bits[(keys >> np.uint64(65 - len(bits).bit_length())).view(np.int64)]
+def _may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which keys pass a ``_key_filter``."""
+    longs = bits[keys.view(np.int64) >> 32 & len(bits) - 1]
     return longs >> (keys & 63) & longs >> (keys >> 6 & 63) & 1 == 1
 
 
-def _count_keys(filters: list[Broadcast], batches: Batches) -> Batches:
+def _count_keys(filters: list[Broadcast], blocks: int, batches: Batches) -> Batches:
     def next_level(batch: pa.RecordBatch) -> np.ndarray:
         codes = flat_bytes(batch["codes"])[0].view(np.uint32)
         *_, (_, keys) = sift(codes, [*(each.value for each in filters), None])
@@ -88,4 +96,9 @@ def _count_keys(filters: list[Broadcast], batches: Batches) -> Batches:
     parts = map(next_level, small_batches(batches, "codes", CODE_BYTES_AT_ONCE))
     for bunch in bunches(parts, KEYS_AT_ONCE):
         keys, counts = np.unique(np.concatenate(bunch), return_counts=True)
-        yield from pa.table([keys, counts], ["key", "count"]).to_batches(1 << 16)
+        yield from pack_sorted(Tally(keys, np.zeros(len(keys), np.int8), counts), blocks)
+
+
+def _listed(batches: Batches) -> Batches:
+    for keys, _, counts in map(tally_of, batches):
+        yield pa.record_batch([keys, counts], ["key", "count"])

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 # Up to this limit Spark itself keeps only each task's first rows for a ranking.
 GROUP_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 
+# Beyond it, the first rows of each task are thinned out in so many lots before they meet.
+FINAL_LOTS = 128
+
 
 def commonest(counted: DataFrame, most: int) -> DataFrame:
     """The rows above the least ``count`` that leaves no more than ``most`` of them."""
@@ -30,5 +33,6 @@ def first_of_each(
         return rows.withColumn("rank", rank).where(F.col("rank") <= most)
 
     if most > int(rows.sparkSession.conf.get(GROUP_LIMIT)):
-        rows = first(rows.withColumn("_lot", F.spark_partition_id()), *group, "_lot").drop("_lot")
-    return first(rows, *group)
+        for lot in (F.spark_partition_id(), F.col("_lot") % FINAL_LOTS):
+            rows = first(rows.withColumn("_lot", lot), *group, "_lot")
+    return first(rows.drop("_lot"), *group)
