@@ -18,6 +18,8 @@ from typing import NamedTuple
 import sentencepiece
 import tokenizers
 
+from cartferry.llm.ranks import RankCounter, ranked_tokens
+
 # No split pattern or normalisation looks further than this beyond the word that it works on.
 CONTEXT_CHARS = 8
 
@@ -57,6 +59,8 @@ class Vocabulary(NamedTuple):
 
     suffix: str
     content: bytes
+    ranked: tuple[bytes, ...] = ()
+    """Its ``ranked_tokens``, with which most whole texts are counted three times as fast."""
 
     @classmethod
     def read(cls, name: str, folder: str | None = None) -> Vocabulary:
@@ -64,11 +68,14 @@ class Vocabulary(NamedTuple):
         path = Path(folder or os.environ.get("TOKENIZER_DIR", ""), name)
         if path.suffix not in (".json", ".model"):
             raise ValueError(f"{name} is neither a tokenizers .json nor a SentencePiece .model")
-        return cls(path.suffix, path.read_bytes())
+        content = path.read_bytes()
+        return cls(path.suffix, content, ranked_tokens(content) if path.suffix == ".json" else ())
 
     def encoder(self) -> Encoder:
         """Load the tokenizer."""
-        return (_WordEncoder if self.suffix == ".json" else _PieceEncoder)(self.content)
+        if self.suffix == ".json":
+            return _WordEncoder(self.content, self.ranked)
+        return _PieceEncoder(self.content)
 
 
 class _WordEncoder(Encoder):
@@ -78,16 +85,19 @@ class _WordEncoder(Encoder):
     word's end keep clear of the piece's ends, where a special string may have been cut in two.
     """
 
-    def __init__(self, content: bytes) -> None:
+    def __init__(self, content: bytes, ranked: Sequence[bytes]) -> None:
         # Spark has given the task one core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = tokenizers.Tokenizer.from_buffer(content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        special = self._tokenizer.get_added_tokens_decoder().values()
-        self._margin = CONTEXT_CHARS + max((len(token.content) for token in special), default=0)
+        special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._margin = CONTEXT_CHARS + max(map(len, special), default=0)
+        self._quick = RankCounter(ranked, special) if ranked else None
 
     def count(self, text: str) -> int:
+        if self._quick and self._quick.takes(text):
+            return self._quick.count(text)
         return len(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0])
 
     def encode(self, text: str) -> Encoded:

@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import itertools
+import os
 import random
 import re
 import string
+from collections.abc import Callable
+
+import sentencepiece
+import tokenizers
 
 DOCUMENTS = "doc_id bigint, text string, source string, n_chars bigint"
 
@@ -43,3 +48,13 @@ def junk(seed: int, words: int = 80) -> str:
 def words_of(text: str | None) -> list[str]:
     """The words between ASCII white space, with A-Z lower-cased."""
     return re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(ASCII_LOWER))
+
+
+def library_count(name: str) -> Callable[[str], int]:
+    """How the tokenizer's own library counts the tokens of a whole text."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    if name.endswith(".model"):
+        processor = sentencepiece.SentencePieceProcessor(model_file=path)
+        return lambda text: len(processor.encode(text))
+    tokenizer = tokenizers.Tokenizer.from_file(path)
+    return lambda text: len(tokenizer.encode(text, add_special_tokens=False))

@@ -8,13 +8,15 @@ import re
 import zlib
 from collections import defaultdict
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
 from cartferry.llm import queries
 from cartferry.llm.simhash import fingerprint
 from cartferry.sources.tables import concurrently, parse_schema
-from tests.llm.support import words_of
+from cartferry.specs import spec_sql
+from tests.llm.support import library_count, words_of
 from tests.support import sample_shop
 
 COLUMNS = {
@@ -29,6 +31,10 @@ COLUMNS = {
     queries.simhash_groups: "doc_id bigint, fingerprint string, component_id bigint",
     queries.source_mix: "doc_id bigint, size bigint, source_size bigint, target double, taken long",
     queries.page_texts: "page_id bigint, url string, text string, n_chars bigint",
+    queries.phrase_collocations: """
+        lang string, rank long, phrase string, a long, l long, r long, n long, score long""",
+    queries.lexical_matches: "item_id bigint, rank int, doc_id bigint, score bigint",
+    queries.document_tokens: "doc_id bigint, n_bytes bigint, n_tokens bigint, over_limit boolean",
 }
 
 
@@ -54,6 +60,23 @@ def test_leading_columns(results, query):
     assert results[query][0][: len(declared)] == declared
 
 
+@pytest.mark.parametrize("query", [queries.phrase_collocations, queries.lexical_matches])
+def test_a_query_returns_what_its_sql_states(spark, query):
+    corpus = sample_shop("sf0.01")
+    with duckdb.connect() as database:
+        for name in ("documents", "benchmark"):
+            database.read_parquet(f"{corpus}/{name}.parquet").create_view(name)
+        expected = database.sql(spec_sql(query.__name__)).fetchall()
+    assert sorted(map(tuple, query(spark, corpus).collect())) == sorted(expected) != []
+
+
+def test_every_document_has_the_tokens_that_the_library_counts(results):
+    count, texts = library_count(queries.TOKENIZER), stored("documents", "text")
+    assert {row.doc_id: row[1:4] for row in results[queries.document_tokens][1]} == {
+        n: (len(text.encode()), count(text), count(text) > 512) for n, text in texts.items()
+    }
+
+
 def test_every_hundredth_vector_gets_ten_neighbours(results):
     asked = [vec_id for vec_id in sorted(stored("embeddings", "vec_id")) if vec_id % 100 == 0]
     found = sorted(row[:2] for row in results[queries.nearest_neighbours][1])

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import os
+import json
 import random
-from collections.abc import Callable
 
 import pytest
-import sentencepiece
-import tokenizers
 
 from cartferry.llm.encoders import Vocabulary
+from cartferry.llm.ranks import ranked_tokens
 from cartferry.llm.token_counts import Chunking, count_tokens
-from tests.llm.support import prose
+from tests.llm.support import library_count, prose
 from tests.support import rows_of
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -25,15 +23,6 @@ SCRAPS = (
 )
 
 
-def library_count(name: str) -> Callable[[str], int]:
-    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
-    if name.endswith(".model"):
-        processor = sentencepiece.SentencePieceProcessor(model_file=path)
-        return lambda text: len(processor.encode(text))
-    tokenizer = tokenizers.Tokenizer.from_file(path)
-    return lambda text: len(tokenizer.encode(text, add_special_tokens=False))
-
-
 @pytest.mark.parametrize("name", [BYTE_BPE, "word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_thousands_of_seams_in_awkward_texts_change_no_count(docs, name):
     chance, count = random.Random(0), library_count(name)
@@ -53,7 +42,7 @@ def test_only_a_failed_seam_is_widened_and_an_unbroken_word_is_encoded_whole(doc
         "z" * 3000,
     ]
     found = count_tokens(docs(enumerate(texts)), Vocabulary.read(BYTE_BPE), Chunking(1000, 64))
-    assert rows_of(found, "doc_id", "n_tokens") == list(enumerate(map(library_count(BYTE_BPE), texts)))
+    assert [row[2] for row in rows_of(found)] == list(map(library_count(BYTE_BPE), texts))
     assert [row[3:] for row in rows_of(found)] == [(2, 64), (2, 256), (2, 64), (1, 0)]
 
 
@@ -67,6 +56,23 @@ def test_odd_rows_each_get_their_count(docs):
     assert rows_of(found.where("doc_id = 4"), "n_tokens") == [(1,)]
 
 
+def test_counting_by_rank_agrees_with_the_library_on_every_character():
+    vocabulary, chance = Vocabulary.read(BYTE_BPE), random.Random(1)
+    assert len(vocabulary.ranked) == 50_256
+    characters = [chr(code) for code in range(0x10400) if not 0xD800 <= code < 0xE000]
+    texts = [f"a{each}'s  {each}1{each}{each}!\n\n{each}" for each in characters]
+    texts += ["".join(chance.choices(SCRAPS, k=6)) for _ in range(5000)]
+    encoder, count = vocabulary.encoder(), library_count(BYTE_BPE)
+    assert [text for text in texts if encoder.count(text) != count(text)] == []
+
+
+def test_merges_that_ranks_would_not_reproduce_are_left_to_the_library():
+    spec = json.loads(Vocabulary.read(BYTE_BPE).content)
+    spec["model"]["merges"] = [["t", "h"], ["h", "e"], ["t", "he"]]
+    assert ranked_tokens(json.dumps(spec).encode()) == ()
+    assert Vocabulary.read("word_bpe_49k.json").ranked == ()
+
+
 def test_no_documents_give_no_rows(docs):
     assert count_tokens(docs([]), Vocabulary.read(BYTE_BPE)).collect() == []
 
