@@ -5,13 +5,12 @@ sample of its own vectors, and files each of them under its likeliest child. Lev
 rows grow, so leaves stay small. A node is named by its path, such as "64/3/17".
 
 A query goes down to every leaf that is probable enough, where the candidates are ranked by their
-exact distance. Routers are learned in tasks and kept in a table, so nothing is broadcast.
+exact distance. Routers are learned in tasks and kept in a table, however many there are.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -21,11 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartferry.llm.arrays import Batches, lists, with_columns
-from cartferry.llm.router import Router, learn_router
+from cartferry.llm.probing import least_log_chance, with_routers
+from cartferry.llm.router import learn_router
 from cartferry.llm.steps import settle
 from cartferry.llm.vector_blocks import in_blocks, nearest_within, unpack, usable_vectors
 from cartferry.operators.keyed import stack
 from cartferry.operators.skew import salted_join, spread_by
+from cartferry.sources.scratch import reused
 
 PARTITIONS, LEAF_ROWS = 128, 64
 SAMPLE_ROWS = 16_384
@@ -84,14 +85,11 @@ def build_index(
         filed = settle(salted_join(crowded, routers, "node").mapInArrow(_file, FILED))
         blocks = settle(in_blocks(filed, block_values))
         levels.append(settle(routers.join(_children(blocks), "node")))
-    index = VectorIndex(tuple(levels), stack([*leaves, blocks]), -math.inf, block_values)
-    if not levels:
-        return index
-    lot = F.xxhash64("id")
-    held_out = _one_per_id(usable.where(lot % HOLD_OUT_EVERY == 0))
-    trial = settle(held_out.orderBy(lot).limit(TRIAL_QUERIES))
-    truth = nearest_within(roots, trial, k, block_values)
-    return replace(index, least_log_chance=_threshold(_log_chances(index, trial, truth), recall))
+    blocks, least, lot = stack([*leaves, blocks]), -math.inf, F.xxhash64("id")
+    if levels:
+        trial = usable.where(lot % HOLD_OUT_EVERY == 0).orderBy(lot, "vector").limit(TRIAL_QUERIES)
+        least = least_log_chance(blocks, stack(levels), trial.toArrow(), k, recall)
+    return VectorIndex(tuple(levels), blocks, least, block_values)
 
 
 def search(index: VectorIndex, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -147,7 +145,7 @@ def _routers(
             yield pa.record_batch({"node": [node], "weights": [weights.ravel()], "bias": [bias]})
 
     block_rows = block_values / F.greatest(F.size(F.col("members")[0]["vector"]), F.lit(32))
-    firsts = settle(blocks.groupBy("node").agg(F.min("block").alias("first")))
+    firsts = reused(blocks.groupBy("node").agg(F.min("block").alias("first")))
     drawn = salted_join(blocks, firsts, "node")
     known = F.filter("members", lambda member: F.xxhash64(member["id"]) % HOLD_OUT_EVERY != 0)
     known = F.when(F.size(known) > 0, known).otherwise(F.col("members"))
@@ -170,7 +168,7 @@ def _probes(index: VectorIndex, queries: DataFrame, k: int) -> DataFrame:
     """``(node, id, vector)`` for each query and each leaf that it probes."""
     asked = _one_per_id(usable_vectors(queries))
     # One of the candidates that a query needs may be its own row.
-    going, arrived = settle(asked.selectExpr("*", "0D AS log_chance", f"{k + 1:d}L AS needs")), []
+    going, arrived = reused(asked.selectExpr("*", "0D AS log_chance", f"{k + 1:d}L AS needs")), []
     for routers in index.levels:
         arrived.append(salted_join(going, routers.select("node"), "node", "left_anti"))
         going = settle(_step_down(going, routers, index.least_log_chance, index.block_values))
@@ -184,40 +182,6 @@ def _step_down(
     return routed.mapInArrow(partial(_route, least), f"{FILED}, log_chance double, needs bigint")
 
 
-def _log_chances(index: VectorIndex, trial: DataFrame, truth: DataFrame) -> pa.Table:
-    """For each true neighbour of a query of the trial, how probable its leaf is for that query."""
-    homes = index.blocks.select("node", F.explode("members.id").alias("vec_id"))
-    pairs = homes.join(settle(truth), "vec_id").groupBy(F.col("query_id").alias("id"), "rank")
-    lineage = F.expr("transform(split(leaf, '/'), (_, n) -> substring_index(leaf, '/', n + 1))")
-    leaves = pairs.agg(F.min("node").alias("leaf"))
-    paths = settle(leaves.select("id", "rank", F.explode(lineage).alias("node")))
-    visits = paths.select("node", "id", F.substring_index("node", "/", 1).alias("root")).distinct()
-    visits = visits.join(trial.withColumnRenamed("node", "root"), ["id", "root"])
-    visits = visits.selectExpr("node", "id", "vector", "0D AS log_chance", "0L AS needs")
-    steps = _step_down(visits, stack(index.levels), -math.inf, index.block_values)
-    walked = paths.join(steps, ["id", "node"], "left").groupBy("id", "rank")
-    return walked.agg(F.sum(F.coalesce("log_chance", F.lit(0.0))).alias("log_chance")).toArrow()
-
-
-def _threshold(pairs: pa.Table, recall: float) -> float:
-    """The highest threshold whose recall in the trial, less two standard errors, is enough."""
-    chances = pairs["log_chance"].to_numpy()
-    _, queries, neighbours = np.unique(pairs["id"], return_inverse=True, return_counts=True)
-    for least in np.unique(chances)[::-1]:
-        found = np.bincount(queries, chances > least) / neighbours
-        if found.mean() - 2 * found.std() / np.sqrt(len(found)) >= recall:
-            return float(least)
-    return -math.inf
-
-
-def _routed_blocks(batches: Batches) -> Iterator[tuple[dict, Router]]:
-    for batch in batches:
-        for values in zip(*batch, strict=True):
-            row = dict(zip(batch.schema.names, values, strict=True))
-            weights, bias = (row[name].values.to_numpy() for name in Router._fields)
-            yield row, Router(weights.reshape(-1, len(bias)), bias)
-
-
 def _under(
     parent: pa.Scalar, children: np.ndarray, ids: np.ndarray, vectors: np.ndarray
 ) -> pa.RecordBatch:
@@ -227,14 +191,14 @@ def _under(
 
 
 def _file(batches: Batches) -> Batches:
-    for row, router in _routed_blocks(batches):
+    for row, router in with_routers(batches):
         ids, vectors = unpack(row["members"])
         yield _under(row["node"], router.log_chances(vectors).argmax(axis=1), ids, vectors)
 
 
 def _route(least: float, batches: Batches) -> Batches:
     """Each query under its probable children, and under the likeliest until it has enough."""
-    for row, router in _routed_blocks(batches):
+    for row, router in with_routers(batches):
         ids, vectors, log_chance, needs = unpack(row["members"])
         sizes = np.bincount(*np.array(row["children"].as_py()).T, len(router.bias)).astype(np.int64)
         chances = log_chance[:, None] + router.log_chances(vectors)

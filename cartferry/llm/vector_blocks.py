@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartferry.llm.arrays import Batches
-from cartferry.llm.steps import settle
 from cartferry.llm.tops import first_of_each
 from cartferry.operators.skew import salted_join, spread_by
+from cartferry.sources.scratch import reused
 
 # A block of queries is copied once for so many blocks of vectors.
 BLOCKS_PER_GROUP = 16
@@ -40,13 +40,13 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
 
 def in_blocks(rows: DataFrame, block_values: int) -> DataFrame:
     """``(node, size, block, members)``, where ``size`` counts the whole node's rows."""
-    sizes = settle(rows.groupBy("node").agg(F.count("*").alias("size")))
+    sizes = reused(rows.groupBy("node").agg(F.count("*").alias("size")))
     blocks = F.ceil(F.col("size") * F.greatest(F.size("vector"), F.lit(32)) / block_values)
     # The input partition parts even identical rows, and a retried task deals them alike.
     lots = rows.withColumn("lot", F.xxhash64("id", "vector", F.spark_partition_id()))
     dealt = salted_join(lots, sizes, "node").withColumn("block", F.pmod("lot", blocks))
     members = F.collect_list(F.struct(*rows.drop("node").columns)).alias("members")
-    return spread_by(dealt, "node", "block").groupBy("node", "size", "block").agg(members)
+    return dealt.repartition("node", "block").groupBy("node", "size", "block").agg(members)
 
 
 def unpack(block: pa.ListScalar) -> tuple[np.ndarray, ...]:

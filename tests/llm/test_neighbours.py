@@ -7,7 +7,13 @@ import math
 import numpy as np
 import pyarrow as pa
 
-from cartferry.llm.neighbours import build_index, measure_candidates, measure_recall, search
+from cartferry.llm.neighbours import (
+    PARTITIONS,
+    build_index,
+    measure_candidates,
+    measure_recall,
+    search,
+)
 from cartferry.llm.router import balanced_parts, nearest
 from cartferry.llm.steps import settle
 from cartferry.sources.tables import concurrently
@@ -74,21 +80,22 @@ def test_parts_are_equal_in_size_and_cut_few_edges():
 
 
 def indexed(spark, points: np.ndarray) -> tuple[int, float, float]:
-    """The levels of an index of the points, its candidates per query, and its recall."""
+    """The leaves of an index of the points, its candidates per query, and its recall."""
     columns = {"vec_id": np.arange(len(points)), "embedding": points.tolist()}
     vectors = settle(spark.createDataFrame(pa.table(columns)))
     index, queries = build_index(vectors), vectors.where("vec_id % 20 = 0")
     truth = nearest(points[::20], points, 11)
     hits = sum(row.vec_id in truth[row.query_id // 20] for row in search(index, queries).collect())
-    return len(index.levels), measure_candidates(index, queries), hits / (10 * len(truth))
+    leaves = index.blocks.select("node").distinct().count()
+    return leaves, measure_candidates(index, queries), hits / (10 * len(truth))
 
 
-def test_more_rows_get_more_levels_and_vectors_without_clusters_more_probes(spark):
+def test_more_rows_get_more_leaves_and_vectors_without_clusters_more_probes(spark):
     shapeless = np.random.default_rng(0).normal(size=(12_000, 16))
     tables = clustered(12_000), clustered(48_000), shapeless
     results = concurrently(spark, lambda points: indexed(spark.newSession(), points), tables)
-    levels, (few, many, scattered), recalls = zip(*results, strict=True)
-    assert levels == (1, 2, 1)
+    leaves, (few, many, scattered), recalls = zip(*results, strict=True)
+    assert leaves[1] > 3 * leaves[0] > 3 * PARTITIONS
     assert min(recalls) >= 0.9
     assert many < 3.2 * few
     assert 2 * few < scattered < 12_000
