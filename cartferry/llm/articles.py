@@ -76,6 +76,8 @@ class _Layout:
             return []
         first, last = own[0], own[-1]
         headline = self._headline(at for at in range(last + 1) if free[at])
+        if headline is not None and self._tag(blocks[headline]) == self._tag(blocks[first]):
+            headline = first
         reach = self._reach(headline)
         if headline is None:
             first = self._last_in_reach(range(first, -1, -1), free, reach)

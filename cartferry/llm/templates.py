@@ -121,7 +121,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     decoded, white space within a block becomes one space, and blocks are joined by line feeds.
     What the markup plainly calls a menu, header, footer, sidebar, notice, advert, form or comment
     is left out too, and a page without a template is judged by that and by its own text alone. Of
-    equally heavy regions neither is the main one, and of equal headings the first is the headline.
+    equally heavy regions neither is the main one. Of equal headings, one that opens the main region
+    is the headline, and else the first.
 
     Pages of any length are read whole. Null or empty HTML gives an empty text. Ids and URLs may be
     null. Repeated rows each get their row, and an article is kept even if all pages of its host

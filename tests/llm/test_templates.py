@@ -97,6 +97,7 @@ def test_frames_without_names_are_told_by_their_place_and_by_what_fills_them(tab
         "no paragraphs": """<div>{stock}</div><div>{title}<br>{lines}</div>
             <div>Copyright {more}</div>""",
         "advert within": "<div><h1>{title}</h1><div>{stock}</div>{body}</div><div>{more}</div>",
+        "sidebar first": "<div><h2>{more}</h2>{advert}</div><div><h2>{title}</h2>{body}</div>",
         "misnamed": '<div class="sidebar"><p>{title}</p>{body}</div><div>{more}</div>',
     }
     articles = [
