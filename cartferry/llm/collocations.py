@@ -13,6 +13,7 @@ in the same pass, by spelling out their occurrences, so the passes do not grow w
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -38,7 +39,8 @@ MIN_COUNT, LONGEST, TOP = 100, 5, 2000
 UNKNOWN_LANGUAGE = "und"
 
 # Words end at spaces and tabs, and no phrase reaches over punctuation or the end of a line.
-SPLIT = Splitter(spaces=b" \t", breaks=b".,;:!?\n\v\f\r")
+SPACES, BREAKS = b" \t", b".,;:!?\n\v\f\r"
+SPLIT = Splitter(SPACES, BREAKS)
 
 # The bounds of the trie: its candidates, and the bytes of each with its language.
 TRIE_PHRASES, TRIE_PHRASE_BYTES = 1 << 19, 96
@@ -170,8 +172,19 @@ def _candidate_trie(texts: DataFrame, keys: DataFrame, filters: list[Broadcast])
 
 def _read(batches: Batches) -> Iterator[_Texts]:
     for batch in small_batches(batches, "bytes", SLICE_BYTES):
-        words = SPLIT(batch["bytes"])
-        yield _Texts(batch["lang"], words, word_codes(words, batch["lang"]))
+        for part in _in_parts(batch):
+            words = SPLIT(part["bytes"])
+            yield _Texts(part["lang"], words, word_codes(words, part["lang"]))
+
+
+def _in_parts(batch: pa.RecordBatch) -> Batches:
+    """The batch, with its last text cut at breaks if that is huge. No other one can be."""
+    if (last := batch["bytes"][-1].as_buffer()).size <= SLICE_BYTES:
+        yield batch
+        return
+    yield batch[:-1]
+    for piece in re.finditer(b"(?s).{1,%d}[^%s]*" % (SLICE_BYTES, BREAKS), last):
+        yield pa.record_batch({"lang": batch["lang"][-1:], "bytes": [bytes(piece[0])]})
 
 
 def _coded(batches: Batches) -> Batches:

@@ -65,7 +65,8 @@ def test_odd_rows_rank_as_plain_counting_says(table, as_if_large):
     assert rows_of(found) == plain_collocations(odd_corpus(), 3, 40)
 
 
-def test_a_full_trie_and_a_clogged_sieve_change_no_count(table, monkeypatch):
+def test_a_full_trie_a_clogged_sieve_and_cut_texts_change_no_count(table, monkeypatch):
+    monkeypatch.setattr(collocations, "SLICE_BYTES", 1000)
     monkeypatch.setattr(sieve, "MOST_BITS", 256)
     found = count_phrases(table(TEXTS, odd_corpus()), min_count=3, trie_phrases=50)
     assert {row[:2]: row[2] for row in found.collect()} == plain_counts(odd_corpus(), 3)
