@@ -33,6 +33,13 @@ Transform = Callable[[DataFrame], DataFrame]
 # A long delivery brings the books up to date after so many waves.
 WAVES_PER_BOOKING = 64
 
+# What is counted while a wave's replies are written.
+WAVE_COUNTS = (
+    "count_if(succeeded) AS successes",
+    "count_if(NOT succeeded) AS failures",
+    "count_if(outage) AS outages",
+)
+
 
 class WrongTarget(RuntimeError):
     """The books hold the ids of another shop than the one that the transport reaches."""
@@ -197,32 +204,31 @@ class Courier:
         retries: Transform | None = None,
     ) -> DataFrame:
         """Send the waves. No wave lists or reads what earlier ones have stored."""
-        first, failed = journal.versions.cursor() + 1, False
+        first, unresolved = journal.versions.cursor() + 1, 0
 
-        def exchange(requests: DataFrame) -> DataFrame | None:
-            """Store the replies, and return them unless all are successes."""
-            nonlocal failed
+        def exchange(requests: DataFrame) -> tuple[str, dict]:
             seen = Observation()
-            counts = F.expr("count_if(NOT succeeded) AS failed"), F.expr("any(outage) AS down")
-            batch = journal.append(send(requests, transport).observe(seen, *counts), part=entity)
-            failed |= seen.get["failed"] > 0
-            if seen.get["down"]:
+            replies = send(requests, transport).observe(seen, *map(F.expr, WAVE_COUNTS))
+            batch = journal.append(replies, part=entity)
+            if seen.get["outages"]:
                 raise TargetDown(f"{transport.target} answered neither a request nor the probe")
-            return journal.read([batch]) if seen.get["failed"] else None
+            return batch, seen.get
 
         try:
             for number, wave in enumerate(waves, start=1):
-                replies = exchange(wave)
-                if retries and replies is not None and not refusals(replies).isEmpty():
-                    exchange(retries(replies))
-                log.info("wave %d is stored", number)
+                batch, counts = exchange(wave)
+                unresolved += counts["failures"]
+                if retries and counts["failures"]:
+                    if not refusals(replies := journal.read([batch])).isEmpty():
+                        unresolved -= exchange(retries(replies))[1]["successes"]
+                log.info("wave %d is stored: %s", number, counts)
                 if number % WAVES_PER_BOOKING == 0:
-                    self._book(journal, fresh=True, failed=failed)
-                    failed = False
+                    self._book(journal, fresh=True, failed=unresolved > 0)
+                    unresolved = 0
         except Exception:
             self._book(journal, fresh=False)
             raise
-        self._book(journal, fresh=True, failed=failed)
+        self._book(journal, fresh=True, failed=unresolved > 0)
         return journal.read_from(first)
 
 
