@@ -55,7 +55,7 @@ class Encoder(ABC):
 
 
 class Vocabulary(NamedTuple):
-    """The content of a tokenizer's file, which only the driver has to be able to read."""
+    """The content of a tokenizer's file, which the executors need not be able to read."""
 
     suffix: str
     content: bytes
