@@ -196,13 +196,13 @@ class Journal:
         self.versions.commit(folder)
         return self.read()
 
-    def compact(self) -> None:
-        """Merge every ``FAN_IN`` segments of one part that hold about as many batches.
+    def compact(self, fan_in: int | None = None) -> None:
+        """Merge every ``fan_in`` segments of one part that hold about as many batches.
 
         The number of segments, and how often a row is rewritten, then grow with the logarithm of
         the number of batches.
         """
-        while sources := self._crowded():
+        while sources := self._crowded(max(fan_in or FAN_IN, 2)):
             folder = self.versions.start()
             rows = self._open(sources, numbered=True)
             Folder(self.spark, folder).publish(MERGED, rows.write.parquet)
@@ -210,12 +210,12 @@ class Journal:
             merged = Segment(number_of(folder), MERGED, parts[0], max(newest), sum(batches))
             self.versions.substitute(merged, sources)
 
-    def _crowded(self) -> list[Segment]:
+    def _crowded(self, fan_in: int) -> list[Segment]:
         tiers = defaultdict(list)
         for segment in self.versions.segments():
             if segment.table != ROWS:
-                tiers[segment.part, int(math.log(segment.batches + 0.5, FAN_IN))].append(segment)
-        return next((tier for tier in tiers.values() if len(tier) >= FAN_IN), [])
+                tiers[segment.part, int(math.log(segment.batches + 0.5, fan_in))].append(segment)
+        return next((tier for tier in tiers.values() if len(tier) >= fan_in), [])
 
     def _open(self, segments: Iterable[Segment], *, numbered: bool = False) -> DataFrame:
         paths = [f"{self.versions.folder(each.number)}/{each.table}" for each in segments]
