@@ -209,8 +209,8 @@ def _scores(
         work = np.bincount(rows, lengths[terms], len(batch)).astype(np.int64) + postings.item_count
         for classes in (batch[some] for some in slices(work, NUMBERS_AT_ONCE)):
             rows, terms, tf = _entries(classes["bag"])
-            gains = weights[terms] * (10**9 * tf // (1000 * tf + k1 * classes["m"].to_numpy()[rows]))
-            held = lengths[terms]
+            m, held = classes["m"].to_numpy()[rows], lengths[terms]
+            gains = weights[terms] * (10**9 * tf // (1000 * tf + k1 * m))
             at = ranges(postings.firsts[terms], held)
             scores = np.zeros(len(classes) * postings.item_count, np.int64)
             cells = np.repeat(rows * postings.item_count, held) + postings.items[at]
