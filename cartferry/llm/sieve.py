@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cartferry.llm.arrays import Batches, bunches, flat_bytes, scramble, small_batches
 from cartferry.llm.steps import settle
-from cartferry.llm.tallies import TALLIES, Tally, merge, pack_sorted, tally_of
+from cartferry.llm.tallies import TALLIES, Tally, gather, pack_sorted, totals
 from cartferry.llm.words import Words, word_hashes
 
 # A filter spends this many bits on a key, but no more than 16 MiB in all.
@@ -64,8 +64,8 @@ def frequent_keys(
     levels, filters = [], []
     for _ in range(longest):
         counts = coded.mapInArrow(partial(_count_keys, [*filters], blocks), TALLIES)
-        totals = merge(counts, blocks, least=min_count)
-        levels.append(settle(totals.mapInArrow(_listed, "key bigint, count bigint")))
+        frequent = partial(_frequent, blocks, min_count)
+        levels.append(settle(gather(counts, blocks).mapInArrow(frequent, "key long, count long")))
         filters.append(_key_filter(levels[-1]))
     return levels, filters
 
@@ -99,6 +99,7 @@ def _count_keys(filters: list[Broadcast], blocks: int, batches: Batches) -> Batc
         yield from pack_sorted(Tally(keys, np.zeros(len(keys), np.int8), counts), blocks)
 
 
-def _listed(batches: Batches) -> Batches:
-    for keys, _, counts in map(tally_of, batches):
+def _frequent(blocks: int, min_count: int, batches: Batches) -> Batches:
+    for total in totals(batches, blocks):
+        keys, _, counts = total.take(total.counts >= min_count)
         yield pa.record_batch([keys, counts], ["key", "count"])

@@ -106,24 +106,36 @@ def deal(tallies: DataFrame, pieces: Column | int = 1) -> DataFrame:
     return tallies.repartition("block", piece).sortWithinPartitions("block")
 
 
-def merge(
-    tallies: DataFrame,
-    blocks: int,
-    hot_pieces: Column | int = 1,
-    into: DataFrame | None = None,
-    least: float = -math.inf,
+def gather(
+    tallies: DataFrame, blocks: int, hot_pieces: Column | int = 1, into: DataFrame | None = None
 ) -> DataFrame:
-    """From what ``pack`` gave, a row for each piece of each block in which each pair occurs once.
+    """What ``pack`` gave, split into blocks and dealt out, with an earlier ``merge`` to add to."""
+    for width, finer in pairwise(_lane_widths(blocks)):
+        pieces = hot_pieces + shuffle_partitions(tallies) * width // (2 * blocks)
+        tallies = deal(tallies, pieces).mapInArrow(partial(_merged, blocks, finer), TALLIES)
+    return deal(tallies if into is None else tallies.union(into), hot_pieces)
 
-    ``into`` is an earlier result to add to. Pairs that sum to less than ``least`` are left out.
-    """
-    for width, finer in pairwise([*_lane_widths(blocks), 1]):
-        pieces = hot_pieces + shuffle_partitions(tallies) * (width - 1) // (2 * blocks)
-        task = partial(_merged, blocks, finer, least=least if width == 1 else -math.inf)
-        if width == 1 and into is not None:
-            tallies = tallies.union(into)
-        tallies = deal(tallies, pieces).mapInArrow(task, TALLIES)
-    return tallies
+
+def totals(batches: Batches, blocks: int) -> Iterator[Tally]:
+    """The sum of each block that a task was dealt. That of a wider lane may come in parts."""
+    for _, rows in by_block(batches):
+        parts, waiting = [], 0
+        for part in map(tally_of, rows):
+            if waiting >= PAIRS_AT_ONCE:
+                parts, waiting = [_summed(parts, blocks)], 0
+                if len(runs(_block(runs(parts[0].symbols)[0], blocks))[0]) > 1:
+                    yield parts.pop()
+            parts.append(part)
+            waiting += len(part.counts)
+        yield _summed(parts, blocks)
+
+
+def merge(
+    tallies: DataFrame, blocks: int, hot_pieces: Column | int = 1, into: DataFrame | None = None
+) -> DataFrame:
+    """What ``gather`` gives, as one row for each piece of each block with each pair once."""
+    gathered = gather(tallies, blocks, hot_pieces, into)
+    return gathered.mapInArrow(partial(_merged, blocks, 1), TALLIES)
 
 
 def merge_by_frequency(tallies: DataFrame, blocks: int, shelf: Column) -> DataFrame:
@@ -159,20 +171,8 @@ def _block(symbols: np.ndarray, blocks: int) -> np.ndarray:
     return np.where(symbols < 0, symbols // ((1 << 62) // blocks + 1), symbols % blocks)
 
 
-def _merged(blocks: int, width: int, batches: Batches, least: float = -math.inf) -> Batches:
-    """Each lane's pairs summed up, as lanes of that width. Only a single block is ever held."""
-    for _, rows in by_block(batches):
-        parts, waiting = [], 0
-        for part in map(tally_of, rows):
-            if waiting >= PAIRS_AT_ONCE:
-                parts, waiting = [_summed(parts, blocks)], 0
-                if len(runs(_block(runs(parts[0].symbols)[0], blocks))[0]) > 1:
-                    yield from pack_sorted(parts.pop(), blocks, width)
-            parts.append(part)
-            waiting += len(part.counts)
-        total = _summed(parts, blocks)
-        if least > -math.inf:
-            total = total.take(total.counts >= least)
+def _merged(blocks: int, width: int, batches: Batches) -> Batches:
+    for total in totals(batches, blocks):
         yield from pack_sorted(total, blocks, width)
 
 
