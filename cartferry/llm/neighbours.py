@@ -39,6 +39,9 @@ HOLD_OUT_EVERY, TRIAL_QUERIES = 8, 512
 BLOCK_VALUES = 1 << 17
 
 FILED = "node string, id bigint, vector array<double>"
+PROBES = """
+    node string,
+    members array<struct<id: bigint, vector: array<double>, log_chance: double, needs: bigint>>"""
 
 
 @dataclass(frozen=True)
@@ -101,7 +104,7 @@ def search(index: VectorIndex, queries: DataFrame, k: int = 10) -> DataFrame:
     query id is answered once, for its least vector; a repeated row of the index is found as often
     as it is there. An empty table on either side gives no rows.
     """
-    return nearest_within(index.blocks, _probes(index, queries, k), k, index.block_values)
+    return nearest_within(index.blocks, _probes(index, queries, k), k)
 
 
 def measure_recall(index: VectorIndex, queries: DataFrame, k: int = 10) -> float:
@@ -116,7 +119,8 @@ def measure_recall(index: VectorIndex, queries: DataFrame, k: int = 10) -> float
 def measure_candidates(index: VectorIndex, queries: DataFrame, k: int = 10) -> float:
     """With how many vectors ``search`` compares the average query."""
     sizes = index.blocks.select("node", "size").distinct()
-    per_query = salted_join(_probes(index, queries, k), sizes, "node").groupBy("id").sum("size")
+    probed = salted_join(_probes(index, queries, k), sizes, "node")
+    per_query = probed.select("size", F.explode("members.id").alias("id")).groupBy("id").sum("size")
     return per_query.agg(F.avg("sum(size)")).first()[0] or 0.0
 
 
@@ -165,21 +169,16 @@ def _children(blocks: DataFrame) -> DataFrame:
 
 
 def _probes(index: VectorIndex, queries: DataFrame, k: int) -> DataFrame:
-    """``(node, id, vector)`` for each query and each leaf that it probes."""
+    """``(node, members)``: for each leaf, blocks of the queries that probe it."""
     asked = _one_per_id(usable_vectors(queries))
     # One of the candidates that a query needs may be its own row.
-    going, arrived = reused(asked.selectExpr("*", "0D AS log_chance", f"{k + 1:d}L AS needs")), []
+    asked = asked.selectExpr("*", "0D AS log_chance", f"{k + 1:d}L AS needs")
+    going, arrived = settle(in_blocks(asked, index.block_values).select("node", "members")), []
     for routers in index.levels:
         arrived.append(salted_join(going, routers.select("node"), "node", "left_anti"))
-        going = settle(_step_down(going, routers, index.least_log_chance, index.block_values))
-    return stack([*arrived, going]).select("node", "id", "vector")
-
-
-def _step_down(
-    queries: DataFrame, routers: DataFrame, least: float, block_values: int
-) -> DataFrame:
-    routed = salted_join(in_blocks(queries, block_values), routers, "node", keys_like=queries)
-    return routed.mapInArrow(partial(_route, least), f"{FILED}, log_chance double, needs bigint")
+        routed = salted_join(going, routers, "node")
+        going = settle(routed.mapInArrow(partial(_route, index.least_log_chance), PROBES))
+    return stack([*arrived, going])
 
 
 def _under(
@@ -205,6 +204,11 @@ def _route(least: float, batches: Batches) -> Batches:
         ranking = np.argsort(-chances, axis=1, kind="stable")
         held, chances = sizes[ranking], np.take_along_axis(chances, ranking, axis=1)
         lacking = np.maximum(needs[:, None] - (np.cumsum(held, axis=1) - held), 0)
-        probed = np.nonzero((held > 0) & ((chances >= least) | (lacking > 0)))
+        askers, turns = np.nonzero((held > 0) & ((chances >= least) | (lacking > 0)))
+        order = np.argsort(ranking[askers, turns], kind="stable")
+        probed = askers[order], turns[order]
         rows = _under(row["node"], ranking[probed], ids[probed[0]], vectors[probed[0]])
-        yield with_columns(rows, log_chance=chances[probed], needs=lacking[probed])
+        rows = with_columns(rows, log_chance=chances[probed], needs=lacking[probed])
+        _, firsts, counts = np.unique(ranking[probed], return_index=True, return_counts=True)
+        members = lists(rows.drop_columns("node").to_struct_array(), counts)
+        yield pa.record_batch({"node": rows["node"].take(firsts), "members": members})

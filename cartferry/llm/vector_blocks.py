@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartferry.llm.arrays import Batches
+from cartferry.llm.arrays import Batches, bunches
 from cartferry.llm.tops import first_of_each
 from cartferry.operators.skew import salted_join, spread_by
 from cartferry.sources.scratch import reused
@@ -25,6 +25,9 @@ BLOCKS_PER_GROUP = 16
 # The differences between queries and vectors take up to this many numbers at a time.
 VALUES_AT_ONCE = 1 << 22
 
+# A task keeps only each query's best hits whenever it has so many.
+HITS_AT_ONCE = 1 << 18
+
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
     """``(node, id, vector)`` of the rows that take part. The node is the vector's length."""
@@ -56,10 +59,10 @@ def unpack(block: pa.ListScalar) -> tuple[np.ndarray, ...]:
     return ids.to_numpy(), matrix, *(field.to_numpy() for field in further)
 
 
-def nearest_within(blocks: DataFrame, queries: DataFrame, k: int, block_values: int) -> DataFrame:
-    """``(query_id, rank, vec_id, score)``: each query's nearest in the nodes of its rows."""
+def nearest_within(blocks: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """``(query_id, rank, vec_id, score)``: each query's nearest in the nodes of its blocks."""
     grouped = blocks.withColumn("group", F.expr(f"block div {BLOCKS_PER_GROUP}"))
-    asked = in_blocks(queries, block_values).selectExpr("node", "members AS queries")
+    asked = queries.selectExpr("node", "members AS queries")
     visits = asked.join(grouped.select("node", "group").distinct(), "node")
     found = (
         spread_by(visits, "node", "group")
@@ -72,14 +75,31 @@ def nearest_within(blocks: DataFrame, queries: DataFrame, k: int, block_values:
 
 
 def _rerank(k: int, batches: Batches) -> Batches:
+    """Each query's ``k`` nearest in all blocks of the task, unless those are too many to hold."""
+    kept = []
+    for hits in bunches(_hits(k, batches), HITS_AT_ONCE):
+        kept = [_best(*(column.to_numpy() for column in pa.concat_batches(kept + hits)), k)]
+        if len(kept[0]) > HITS_AT_ONCE:
+            yield kept.pop()
+    yield from kept
+
+
+def _hits(k: int, batches: Batches) -> Batches:
     for batch in batches:
         for queries, members in zip(batch["queries"], batch["members"], strict=True):
-            (query_ids, asked), (ids, vectors) = unpack(queries), unpack(members)
+            (query_ids, asked, *_), (ids, vectors) = unpack(queries), unpack(members)
             step = max(1, VALUES_AT_ONCE // vectors.size)
             for some in (slice(first, first + step) for first in range(0, len(query_ids), step)):
                 yield _closest(query_ids[some], asked[some], ids, vectors, k)
 
 
+def _best(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> pa.RecordBatch:
+    order = np.lexsort((ids, scores, query_ids))
+    best = order[np.arange(len(order)) - np.searchsorted(query_ids[order], query_ids[order]) < k]
+    columns = [query_ids[best], ids[best], scores[best]]
+    return pa.record_batch(columns, ["query_id", "vec_id", "score"])
+
+
 def _closest(
     query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
 ) -> pa.RecordBatch:
@@ -97,7 +117,4 @@ def _closest(
 
     askers, near = np.nonzero(~(too_far | own))
     exact = np.sqrt(((vectors[near] - queries[askers]) ** 2).sum(axis=1))
-    ranks = np.arange(len(askers)) - np.searchsorted(askers, askers)
-    best = np.lexsort((ids[near], exact, askers))[ranks < k]
-    columns = [query_ids[askers[best]], ids[near[best]], exact[best]]
-    return pa.record_batch(columns, ["query_id", "vec_id", "score"])
+    return _best(query_ids[askers], ids[near], exact, k)
