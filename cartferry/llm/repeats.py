@@ -6,8 +6,10 @@ al., "Deduplicating training data makes language models better", 2022, get them
 array). As in any most-significant-digit sort, a suffix is done once it is alone in its group.
 
 1. The leading digit is the window's *anchor*, a minimizer. Neighbouring suffixes mostly share it,
-   so they travel as one *run*: a row for about seventy suffixes, at first without their bytes.
-2. Runs that are not alone fetch their bytes, and equal runs fuse into one with a count.
+   and form a *run* of about seventy. At first only the runs' anchors travel, packed in arrays.
+2. Anchors that occur twice are marked in a bitmap of bounded size. A second reading of the texts
+   keeps the marked runs, with their bytes, and equal runs fuse into one with a count. A run that
+   is marked by chance costs time, and is found to be alone in the next step.
 3. Each anchor's bucket is sorted in a task, eight bytes a pass, to the depth of the window.
 4. A bucket too large for a task is dealt out again by a wider anchor, at last by the whole window.
 
@@ -23,14 +25,25 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartferry.llm.arrays import Batches, flat_bytes, ranges, small_batches, with_columns
+from cartferry.llm.arrays import (
+    Batches,
+    bunches,
+    flat_bytes,
+    lists,
+    ranges,
+    scramble,
+    small_batches,
+    with_columns,
+)
 from cartferry.llm.rows import KEY, KEY_SCHEMA, key_columns, packed, text_bytes
-from cartferry.llm.steps import distil, settle
+from cartferry.llm.steps import distil, frugal, settle
 from cartferry.llm.suffixes import cut_runs, tied_suffixes
-from cartferry.operators.skew import salted_join, spread_by
+from cartferry.operators.skew import salted_join, sparse_join, spread_by
+from cartferry.sources.sizes import input_bytes
 
 WINDOW = 200
 BUCKET_RUNS = 1024
@@ -43,6 +56,12 @@ SPANS = "array<struct<start: bigint, end: bigint>>"
 BEYOND_ANY_TEXT = 1 << 40
 SLICE_BYTES = 1 << 19
 
+# Anchors are dealt into lanes, each of which owns so many bits of the bitmap: 32 MB at the most.
+LANE_BITS, MOST_LANES, INPUT_BYTES_PER_LANE = 1 << 16, 1 << 12, 1 << 20
+
+# A task packs so many anchors at a time.
+ANCHORS_AT_ONCE = 1 << 19
+
 
 def remove_repeats(
     docs: DataFrame, window: int = WINDOW, bucket_runs: int = BUCKET_RUNS
@@ -70,15 +89,11 @@ def remove_repeats(
     original = F.col("row.text").cast("string")
     touched = F.when(F.col("spans").isNotNull(), original.cast("binary")), F.col("spans")
     kept = F.arrow_udf(_kept_bytes, "binary")(*touched)
-    return (
-        packed(docs)
-        .join(found, KEY, "left")
-        .select(
-            "row",
-            F.coalesce("spans", F.array().cast(SPANS)).alias("spans"),
-            F.coalesce(kept, original.cast("binary"), F.lit(b"")).alias("kept"),
-            F.coalesce(F.arrow_udf(_kept_text, "string")(*touched), original).alias("text"),
-        )
+    return sparse_join(packed(docs), found, KEY, "left").select(
+        "row",
+        F.coalesce("spans", F.array().cast(SPANS)).alias("spans"),
+        F.coalesce(kept, original.cast("binary"), F.lit(b"")).alias("kept"),
+        F.coalesce(F.arrow_udf(_kept_text, "string")(*touched), original).alias("text"),
     )
 
 
@@ -126,26 +141,20 @@ def _paired(opens: Column, closes: Column) -> Column:
 
 
 def _undecided_stretches(texts: DataFrame, window: int, width: int) -> DataFrame:
-    """The first pass: the stretches of suffixes, with their bytes, that share their anchor."""
-    runs = texts.mapInArrow(partial(_bare_runs, window, width), f"{RANGES}, anchor bigint")
-    lone = (
-        runs.groupBy("anchor")
-        .agg(F.count("*").alias("runs"), *_any_of(*KEY, "start", "suffixes"))
-        .where("runs = 1")
-    )
-    first, last = F.array(F.lit(0).cast("bigint")), F.array(F.lit(BEYOND_ANY_TEXT))
-    between = _paired(
-        F.concat(first, F.collect_list(F.col("start") + F.col("suffixes"))),
-        F.concat(last, F.collect_list("start")),
-    )
-    gaps = settle(lone.repartition(*KEY).groupBy(*KEY).agg(between.alias("gaps")))
-    return (
-        texts.join(gaps, KEY, "left")
-        .withColumn("gaps", F.coalesce("gaps", _paired(first, last)))
-        .where(F.col("gaps")[0]["start"] + window <= F.length("bytes"))
-        .mapInArrow(partial(_stretches, window), f"{RANGES}, bytes binary")
-        .withColumn("copies", F.lit(1).cast("bigint"))
+    """The first pass: the stretches of suffixes, with their bytes, that may share their anchor."""
+    lanes = min(MOST_LANES, 1 + input_bytes(texts) // INPUT_BYTES_PER_LANE)
+    packets = texts.select("bytes").mapInArrow(
+        partial(_anchor_packets, window, width, lanes), "lane bigint, anchors array<bigint>"
     )
+    by_lane = packets.groupBy("lane")
+    with frugal(texts.sparkSession):
+        marks = by_lane.applyInArrow(_mark_shared, "lane bigint, bits binary").collect()
+    bitmap = np.zeros((lanes, LANE_BITS // 8), np.uint8)
+    for lane, bits in marks:
+        bitmap[lane] = np.frombuffer(bits, np.uint8)
+    marked = partial(_stretches, window, width, texts.sparkSession.sparkContext.broadcast(bitmap))
+    stretches = texts.mapInArrow(marked, f"{RANGES}, bytes binary")
+    return stretches.withColumn("copies", F.lit(1).cast("bigint"))
 
 
 def _lone_ranges(
@@ -180,30 +189,53 @@ def _any_of(*columns: str) -> list[Column]:
     return [F.max(column).alias(column) for column in columns]
 
 
-def _bare_runs(window: int, width: int, batches: Batches) -> Batches:
-    for batch in batches:
-        data, offsets = flat_bytes(batch["bytes"])
-        for runs in cut_runs(data, offsets, window, width):
-            yield with_columns(
-                batch.select(KEY).take(runs.row),
-                start=runs.start - offsets[runs.row],
-                suffixes=runs.suffixes,
-                anchor=runs.anchor,
-            )
+def _spots(anchors: np.ndarray, lanes: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """Each anchor's lane, and its bit there, which does not depend on the number of lanes."""
+    mixed = (scramble(anchors.view(np.uint64)) >> np.uint64(16)).astype(np.int64)
+    return mixed // LANE_BITS % lanes, mixed % LANE_BITS
+
+
+def _anchor_packets(window: int, width: int, lanes: int, batches: Batches) -> Batches:
+    found = (
+        runs.anchor
+        for batch in batches
+        for runs in cut_runs(*flat_bytes(batch["bytes"]), window, width)
+    )
+    for bunch in bunches(found, ANCHORS_AT_ONCE):
+        distinct, counts = np.unique(np.concatenate(bunch), return_counts=True)
+        # Two occurrences say as much as a million, and crowd no lane.
+        anchors = np.repeat(distinct, np.minimum(counts, 2))
+        lane, _ = _spots(anchors, lanes)
+        used, lengths = np.unique(lane, return_counts=True)
+        yield pa.record_batch({"lane": used, "anchors": lists(anchors[np.argsort(lane)], lengths)})
+
 
+def _mark_shared(packets: pa.Table) -> pa.Table:
+    anchors = np.sort(packets["anchors"].combine_chunks().flatten().to_numpy())
+    _, shared = _spots(anchors[1:][anchors[1:] == anchors[:-1]])
+    bits = np.packbits(np.bincount(shared, minlength=LANE_BITS) > 0, bitorder="little")
+    return pa.table({"lane": packets["lane"][:1], "bits": [bits.tobytes()]})
 
-def _stretches(window: int, batches: Batches) -> Batches:
-    for batch in small_batches(batches, "bytes", SLICE_BYTES):
+
+def _stretches(window: int, width: int, shared: Broadcast, batches: Batches) -> Batches:
+    bitmap = shared.value
+    for batch in batches:
         data, offsets = flat_bytes(batch["bytes"])
-        rows = np.repeat(np.arange(len(batch)), batch["gaps"].value_lengths())
-        starts, ends = (column.to_numpy() for column in batch["gaps"].flatten().flatten())
-        suffixes = np.minimum(ends, np.diff(offsets)[rows] - window + 1) - starts
-        rows, starts, suffixes = (column[suffixes > 0] for column in (rows, starts, suffixes))
+        if not (chunks := list(cut_runs(data, offsets, window, width))):
+            continue
+        rows, starts, suffixes, anchors = map(np.concatenate, zip(*chunks, strict=True))
+        lane, bit = _spots(anchors, len(bitmap))
+        marked = np.flatnonzero((bitmap[lane, bit // 8] >> (bit % 8)) & 1)
+        if not len(marked):
+            continue
+        rows, starts, suffixes = rows[marked], starts[marked], suffixes[marked]
+        firsts = np.flatnonzero(starts != np.append(-1, (starts + suffixes)[:-1]))
+        rows, starts, suffixes = rows[firsts], starts[firsts], np.add.reduceat(suffixes, firsts)
         yield with_columns(
             batch.select(KEY).take(rows),
-            start=starts,
+            start=starts - offsets[rows],
             suffixes=suffixes,
-            bytes=_substrings(data, offsets[rows] + starts, suffixes + window - 1),
+            bytes=_substrings(data, starts, suffixes + window - 1),
         )
 
 

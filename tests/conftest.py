@@ -71,6 +71,12 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def only_tiny_broadcasts(configure):
+    """Plan as for a large shop, in a session that does not forbid broadcasts altogether."""
+    configure(AS_IF_LARGE | {"spark.sql.autoBroadcastJoinThreshold": "1"})
+
+
 @pytest.fixture
 def as_if_large(configure):
     configure(AS_IF_LARGE)

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from cartferry.llm.repeats import remove_repeats, strip_repeats
 from cartferry.llm.suffixes import cut_runs, tied_suffixes
 from tests.llm.support import prose
-from tests.support import physical_plan, rows_of
+from tests.support import physical_plan, rows_of, rows_shuffled
 
 FEW_LETTERS = st.text("ab\0", max_size=60).map(str.encode)
 
@@ -73,6 +73,14 @@ def test_crowded_buckets_are_dealt_out_again_without_loss(docs, as_if_large):
     assert_like_brute_force(docs, rows, 30, bucket_runs=2)
 
 
+def test_only_texts_with_repeats_are_shuffled(docs, only_tiny_broadcasts, monkeypatch):
+    monkeypatch.setattr("cartferry.llm.repeats.INPUT_BYTES_PER_LANE", 5000)
+    rows = [(number, prose(number, 60)) for number in range(1, 200)]
+    rows += [(number, f"{number} {prose(0, 60)}") for number in (300, 400)]
+    assert rows_shuffled(remove_repeats(docs(rows)), "row") == 2
+    assert_like_brute_force(docs, rows, 200)
+
+
 def test_stripping_keeps_columns_and_whole_characters(docs):
     # The two accented letters share their first byte, so the repeat ends within them.
     rows = [(1, "one 0123456789é two"), (2, "six.0123456789è ten"), (3, "0123456789"), (4, None)]

@@ -83,6 +83,30 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles(result: DataFrame) -> list[tuple[set[str], int]]:
+    """The column names of each shuffle in the plan, and how many rows it has moved so far."""
+
+    def below(node) -> list[tuple[set[str], int]]:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        children = node.children()
+        found = [each for n in range(children.size()) for each in below(children.apply(n))]
+        if node.nodeName() == "Exchange":
+            rows = node.metrics().apply("shuffleRecordsWritten").value()
+            found.append((set(node.schema().fieldNames()), rows))
+        return found
+
+    return below(result._jdf.queryExecution().executedPlan())
+
+
+def rows_shuffled(result: DataFrame, column: str) -> int:
+    """How many rows with that column are shuffled to compute the result."""
+    result.collect()
+    return sum(rows for columns, rows in shuffles(result) if column in columns)
+
+
 def recording(
     log: Path, answer: Callable[[Request], Reply], waves_of: int = 100
 ) -> tuple[Transport, Callable[[], list[Request]]]:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from cartferry.operators.components import connected_components, star_edges
 from cartferry.operators.identity import typo_patterns
 from cartferry.operators.ranking import with_running_total
-from cartferry.operators.skew import salted_join
-from tests.support import rows_of
+from cartferry.operators.skew import salted_join, sparse_join
+from tests.support import rows_of, rows_shuffled
 
 ROWS = 12_000
 
@@ -33,6 +33,21 @@ def test_a_salted_join_equals_the_plain_one(spark, lopsided, as_if_large, how):
     assert rows_of(salted) == rows_of(lopsided.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_sparse_join_equals_the_plain_one_though_its_filter_is_crowded(
+    spark, lopsided, only_tiny_broadcasts, monkeypatch, how
+):
+    monkeypatch.setattr("cartferry.operators.skew.FILTER_WORDS", 8)
+    lookup = spark.range(500).selectExpr("nullif(int(id div 2), 9) AS key", "id AS value")
+    joined = sparse_join(lopsided, lookup, "key", how)
+    assert rows_of(joined) == rows_of(lopsided.join(lookup, "key", how))
+
+
+def test_a_sparse_join_leaves_unmatched_rows_where_they_are(spark, only_tiny_broadcasts):
+    rows = spark.range(ROWS).selectExpr("id", "string(id) AS load")
+    assert 10 <= rows_shuffled(sparse_join(rows, spark.range(10), "id", "left"), "load") < 20
+
+
 def test_salting_spreads_hot_keys_over_the_tasks(spark, lopsided, as_if_large, configure):
     configure({"spark.sql.shuffle.partitions": "16"})
     lookup = lopsided.groupBy("key").count()
