@@ -22,8 +22,17 @@ from pyspark.sql import functions as F
 from cartferry.llm.arrays import Batches, lists, with_columns
 from cartferry.llm.probing import least_log_chance, with_routers
 from cartferry.llm.router import learn_router
-from cartferry.llm.steps import settle
-from cartferry.llm.vector_blocks import in_blocks, nearest_within, unpack, usable_vectors
+from cartferry.llm.shelves import at_shelves, choose_children, visits
+from cartferry.llm.steps import frugal, settle
+from cartferry.llm.tops import first_of_each
+from cartferry.llm.vector_blocks import (
+    best_hits,
+    closest,
+    in_blocks,
+    settle_blocks,
+    unpack,
+    usable_vectors,
+)
 from cartferry.operators.keyed import stack
 from cartferry.operators.skew import salted_join, spread_by
 from cartferry.sources.scratch import reused
@@ -38,6 +47,10 @@ HOLD_OUT_EVERY, TRIAL_QUERIES = 8, 512
 # A block of vectors or of queries holds about this many numbers: 2,048 vectors of 64.
 BLOCK_VALUES = 1 << 17
 
+# Queries are copied to the nodes that they probe on all but so many last levels.
+LEVELS_AT_SHELVES = 2
+
+HITS = "query_id bigint, vec_id bigint, score double"
 FILED = "node string, id bigint, vector array<double>"
 PROBES = """
     node string,
@@ -79,15 +92,15 @@ def build_index(
     if partitions < 2 or leaf_rows < 1:
         raise ValueError("a router needs at least two partitions, and a leaf at least one row")
     usable, most_bits = usable_vectors(vectors), partitions.bit_length() - 1
-    roots = blocks = settle(in_blocks(usable, block_values))
+    roots = blocks = settle_blocks(in_blocks(usable, block_values))
     largest, leaves, levels = roots.agg(F.max("size")).first()[0] or 1, [], []
     for _ in range(math.ceil(_halvings(largest, leaf_rows) / most_bits)):
         leaves.append(blocks.where(F.col("size") <= leaf_rows))
         crowded = blocks.where(F.col("size") > leaf_rows)
-        routers = settle(_routers(crowded, most_bits, leaf_rows, sample_rows, block_values))
+        routers = settle_blocks(_routers(crowded, most_bits, leaf_rows, sample_rows, block_values))
         filed = settle(salted_join(crowded, routers, "node").mapInArrow(_file, FILED))
-        blocks = settle(in_blocks(filed, block_values))
-        levels.append(settle(routers.join(_children(blocks), "node")))
+        blocks = settle_blocks(in_blocks(filed, block_values))
+        levels.append(settle_blocks(routers.join(_children(blocks), "node")))
     blocks, least, lot = stack([*leaves, blocks]), -math.inf, F.xxhash64("id")
     if levels:
         trial = usable.where(lot % HOLD_OUT_EVERY == 0).orderBy(lot, "vector").limit(TRIAL_QUERIES)
@@ -104,7 +117,9 @@ def search(index: VectorIndex, queries: DataFrame, k: int = 10) -> DataFrame:
     query id is answered once, for its least vector; a repeated row of the index is found as often
     as it is there. An empty table on either side gives no rows.
     """
-    return nearest_within(index.blocks, _probes(index, queries, k), k)
+    found = _probes(index, queries, k).mapInArrow(partial(_rerank, index.least_log_chance, k), HITS)
+    ranked = first_of_each(found, ["query_id"], ["score", "vec_id"], k)
+    return settle(ranked.select("query_id", "rank", "vec_id", "score"))
 
 
 def measure_recall(index: VectorIndex, queries: DataFrame, k: int = 10) -> float:
@@ -118,10 +133,10 @@ def measure_recall(index: VectorIndex, queries: DataFrame, k: int = 10) -> float
 
 def measure_candidates(index: VectorIndex, queries: DataFrame, k: int = 10) -> float:
     """With how many vectors ``search`` compares the average query."""
-    sizes = index.blocks.select("node", "size").distinct()
-    probed = salted_join(_probes(index, queries, k), sizes, "node")
-    per_query = probed.select("size", F.explode("members.id").alias("id")).groupBy("id").sum("size")
-    return per_query.agg(F.avg("sum(size)")).first()[0] or 0.0
+    count = partial(_count_candidates, index.least_log_chance)
+    probed = _probes(index, queries, k).mapInArrow(count, "id bigint, size bigint")
+    with frugal(queries.sparkSession):
+        return probed.groupBy("id").sum("size").agg(F.avg("sum(size)")).first()[0] or 0.0
 
 
 def _one_per_id(rows: DataFrame) -> DataFrame:
@@ -169,16 +184,18 @@ def _children(blocks: DataFrame) -> DataFrame:
 
 
 def _probes(index: VectorIndex, queries: DataFrame, k: int) -> DataFrame:
-    """``(node, members)``: for each leaf, blocks of the queries that probe it."""
+    """Blocks of the queries, each beside every shelf of leaves that it may probe."""
     asked = _one_per_id(usable_vectors(queries))
     # One of the candidates that a query needs may be its own row.
     asked = asked.selectExpr("*", "0D AS log_chance", f"{k + 1:d}L AS needs")
-    going, arrived = settle(in_blocks(asked, index.block_values).select("node", "members")), []
-    for routers in index.levels:
+    going = settle_blocks(in_blocks(asked, index.block_values).select("node", "members"))
+    upper, arrived = index.levels[:-LEVELS_AT_SHELVES], []
+    for routers in upper:
         arrived.append(salted_join(going, routers.select("node"), "node", "left_anti"))
         routed = salted_join(going, routers, "node")
-        going = settle(routed.mapInArrow(partial(_route, index.least_log_chance), PROBES))
-    return stack([*arrived, going])
+        going = settle_blocks(routed.mapInArrow(partial(_route, index.least_log_chance), PROBES))
+    going = stack([*arrived, going])
+    return at_shelves(going, index.blocks, index.levels, len(upper), index.block_values)
 
 
 def _under(
@@ -196,19 +213,23 @@ def _file(batches: Batches) -> Batches:
 
 
 def _route(least: float, batches: Batches) -> Batches:
-    """Each query under its probable children, and under the likeliest until it has enough."""
-    for row, router in with_routers(batches):
-        ids, vectors, log_chance, needs = unpack(row["members"])
-        sizes = np.bincount(*np.array(row["children"].as_py()).T, len(router.bias)).astype(np.int64)
-        chances = log_chance[:, None] + router.log_chances(vectors)
-        ranking = np.argsort(-chances, axis=1, kind="stable")
-        held, chances = sizes[ranking], np.take_along_axis(chances, ranking, axis=1)
-        lacking = np.maximum(needs[:, None] - (np.cumsum(held, axis=1) - held), 0)
-        askers, turns = np.nonzero((held > 0) & ((chances >= least) | (lacking > 0)))
-        order = np.argsort(ranking[askers, turns], kind="stable")
-        probed = askers[order], turns[order]
-        rows = _under(row["node"], ranking[probed], ids[probed[0]], vectors[probed[0]])
-        rows = with_columns(rows, log_chance=chances[probed], needs=lacking[probed])
-        _, firsts, counts = np.unique(ranking[probed], return_index=True, return_counts=True)
-        members = lists(rows.drop_columns("node").to_struct_array(), counts)
-        yield pa.record_batch({"node": rows["node"].take(firsts), "members": members})
+    """For each block of queries and each child of its node, the block of those that go there."""
+    for row in (row for batch in batches for row in batch.to_struct_array()):
+        ids, vectors, *state = unpack(row["members"])
+        probes, chances, needs = choose_children(row, least, vectors, *state)
+        for child in np.flatnonzero(probes.any(axis=0)):
+            on = probes[:, child]
+            rows = _under(row["node"], np.full(on.sum(), child), ids[on], vectors[on])
+            rows = with_columns(rows, log_chance=chances[on, child], needs=needs[on, child])
+            members = lists(rows.drop_columns("node").to_struct_array(), np.array([len(rows)]))
+            yield pa.record_batch({"node": rows["node"][:1], "members": members})
+
+
+def _rerank(least: float, k: int, batches: Batches) -> Batches:
+    return best_hits((hits for visit in visits(least, batches) for hits in closest(visit, k)), k)
+
+
+def _count_candidates(least: float, batches: Batches) -> Batches:
+    for visit in visits(least, batches):
+        sizes = visit.probes @ visit.sizes.astype(np.int64)
+        yield pa.record_batch({"id": visit.query_ids, "size": sizes})

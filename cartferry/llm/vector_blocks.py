@@ -7,7 +7,7 @@ many blocks and so crowds no task.
 from __future__ import annotations
 
 import math
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +15,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartferry.llm.arrays import Batches, bunches
-from cartferry.llm.tops import first_of_each
-from cartferry.operators.skew import salted_join, spread_by
+from cartferry.llm.steps import settle
+from cartferry.operators.skew import salted_join
 from cartferry.sources.scratch import reused
 
-# A block of queries is copied once for so many blocks of vectors.
-BLOCKS_PER_GROUP = 16
+# Spark reads thousands of rows at once, but never more than one row group.
+SMALL_ROW_GROUPS = {
+    "parquet.block.size": str(8 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "8",
+    "parquet.enable.dictionary": "false",
+}
 
 # The differences between queries and vectors take up to this many numbers at a time.
 VALUES_AT_ONCE = 1 << 22
@@ -29,6 +34,18 @@ VALUES_AT_ONCE = 1 << 22
 HITS_AT_ONCE = 1 << 18
 
 
+class Visit(NamedTuple):
+    """Some queries, and the vectors of some leaves, end to end."""
+
+    query_ids: np.ndarray
+    queries: np.ndarray
+    probes: np.ndarray
+    """Queries by leaves: whether the one probes the other."""
+    sizes: np.ndarray
+    ids: np.ndarray
+    vectors: np.ndarray
+
+
 def usable_vectors(rows: DataFrame) -> DataFrame:
     """``(node, id, vector)`` of the rows that take part. The node is the vector's length."""
     vector = F.col("embedding").cast("array<double>")
@@ -52,6 +69,11 @@ def in_blocks(rows: DataFrame, block_values: int) -> DataFrame:
     return dealt.repartition("node", "block").groupBy("node", "size", "block").agg(members)
 
 
+def settle_blocks(blocks: DataFrame) -> DataFrame:
+    """Settle rows that may take a megabyte each, so that a reader holds only a few at a time."""
+    return settle(blocks, **SMALL_ROW_GROUPS)
+
+
 def unpack(block: pa.ListScalar) -> tuple[np.ndarray, ...]:
     """The ids of a block's members, their vectors as a matrix, and any further fields."""
     ids, vectors, *further = block.values.flatten()
@@ -59,38 +81,35 @@ def unpack(block: pa.ListScalar) -> tuple[np.ndarray, ...]:
     return ids.to_numpy(), matrix, *(field.to_numpy() for field in further)
 
 
-def nearest_within(blocks: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """``(query_id, rank, vec_id, score)``: each query's nearest in the nodes of its blocks."""
-    grouped = blocks.withColumn("group", F.expr(f"block div {BLOCKS_PER_GROUP}"))
-    asked = queries.selectExpr("node", "members AS queries")
-    visits = asked.join(grouped.select("node", "group").distinct(), "node")
-    found = (
-        spread_by(visits, "node", "group")
-        .join(grouped, ["node", "group"])
-        .select("queries", "members")
-        .mapInArrow(partial(_rerank, k), "query_id bigint, vec_id bigint, score double")
-    )
-    ranked = first_of_each(found, ["query_id"], ["score", "vec_id"], k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
-
-
-def _rerank(k: int, batches: Batches) -> Batches:
-    """Each query's ``k`` nearest in all blocks of the task, unless those are too many to hold."""
+def best_hits(found: Batches, k: int) -> Batches:
+    """Each query's ``k`` nearest among a task's hits, unless those are too many to hold."""
     kept = []
-    for hits in bunches(_hits(k, batches), HITS_AT_ONCE):
+    for hits in bunches(found, HITS_AT_ONCE):
         kept = [_best(*(column.to_numpy() for column in pa.concat_batches(kept + hits)), k)]
         if len(kept[0]) > HITS_AT_ONCE:
             yield kept.pop()
     yield from kept
 
 
-def _hits(k: int, batches: Batches) -> Batches:
-    for batch in batches:
-        for queries, members in zip(batch["queries"], batch["members"], strict=True):
-            (query_ids, asked, *_), (ids, vectors) = unpack(queries), unpack(members)
-            step = max(1, VALUES_AT_ONCE // vectors.size)
-            for some in (slice(first, first + step) for first in range(0, len(query_ids), step)):
-                yield _closest(query_ids[some], asked[some], ids, vectors, k)
+def closest(visit: Visit, k: int) -> Batches:
+    """Each query's ``k`` nearest among the vectors of the leaves that it probes.
+
+    A matrix product rules out what is too far even after allowing for its rounding. The rest is
+    measured by differences, which are exact for copies and never cancel.
+    """
+    ids, vectors = visit.ids, visit.vectors
+    squares, last = (vectors**2).sum(axis=1), min(k, len(ids)) - 1
+    step = max(1, VALUES_AT_ONCE // vectors.size)
+    for some in (slice(first, first + step) for first in range(0, len(visit.queries), step)):
+        query_ids, queries = visit.query_ids[some], visit.queries[some]
+        norms = (queries**2).sum(axis=1)[:, None] + squares
+        barred = (query_ids[:, None] == ids) | ~np.repeat(visit.probes[some], visit.sizes, axis=1)
+        rough, error = np.where(barred, np.inf, norms - 2 * queries @ vectors.T), 1e-11 * norms
+        too_far = rough - error > np.partition(rough + error, last, axis=1)[:, last, None]
+
+        askers, near = np.nonzero(~(too_far | barred))
+        exact = np.sqrt(((vectors[near] - queries[askers]) ** 2).sum(axis=1))
+        yield _best(query_ids[askers], ids[near], exact, k)
 
 
 def _best(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> pa.RecordBatch:
@@ -98,23 +117,3 @@ def _best(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) ->
     best = order[np.arange(len(order)) - np.searchsorted(query_ids[order], query_ids[order]) < k]
     columns = [query_ids[best], ids[best], scores[best]]
     return pa.record_batch(columns, ["query_id", "vec_id", "score"])
-
-
-def _closest(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
-) -> pa.RecordBatch:
-    """Each query's ``k`` nearest in one block.
-
-    A matrix product rules out what is too far even after allowing for its rounding. The rest is
-    measured by differences, which are exact for copies and never cancel.
-    """
-    norms = (queries**2).sum(axis=1)[:, None] + (vectors**2).sum(axis=1)
-    rough, error = norms - 2 * queries @ vectors.T, 1e-11 * norms
-    own = query_ids[:, None] == ids
-    rough[own] = np.inf
-    last = min(k, len(ids)) - 1
-    too_far = rough - error > np.partition(rough + error, last, axis=1)[:, last, None]
-
-    askers, near = np.nonzero(~(too_far | own))
-    exact = np.sqrt(((vectors[near] - queries[askers]) ** 2).sum(axis=1))
-    return _best(query_ids[askers], ids[near], exact, k)

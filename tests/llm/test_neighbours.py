@@ -9,6 +9,7 @@ import pyarrow as pa
 
 from cartferry.llm.neighbours import (
     PARTITIONS,
+    _probes,
     build_index,
     measure_candidates,
     measure_recall,
@@ -51,6 +52,18 @@ def test_a_few_probes_find_nine_in_ten_neighbours_with_exact_distances(table):
     assert measure_recall(index, queries) == hits / 1500 >= 0.9
 
 
+def test_a_deep_tree_is_searched_without_a_copy_of_the_queries_for_each_leaf(table):
+    points = np.random.default_rng(0).normal(size=(9000, 16))
+    vectors = settle(table(VECTORS, enumerate(points.tolist())))
+    index, queries = build_index(vectors, 8, leaf_rows=24), vectors.where("vec_id % 100 = 0")
+    assert len(index.levels) == 3
+    assert _probes(index, queries, 10).count() < index.blocks.count() / 3
+    truth = nearest(points[::100], points, 11)
+    found = search(index, queries).collect()
+    assert len({(row.query_id, row.vec_id) for row in found}) == len(found) == 900
+    assert sum(row.vec_id in truth[row.query_id // 100] for row in found) >= 0.9 * 900
+
+
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(table):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [(1, [1.0, 0.0]), (1, [9.0, 9.0]), (5, [1.0, 1.0]), (None, [1.0, 0.0])]
