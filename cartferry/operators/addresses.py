@@ -17,7 +17,7 @@ from cartferry.operators.attributes import (
     read_attributes,
 )
 from cartferry.operators.customers import emailed_orders
-from cartferry.operators.skew import lookup_join, salted_join
+from cartferry.operators.skew import lookup_join, salted_join, sparse_join
 from cartferry.settings import Settings
 
 # An address as the target takes it.
@@ -154,13 +154,14 @@ def gather_addresses(
 ) -> DataFrame:
     """The customers' default, billing, shipping and saved addresses, each with its ``clean_phone``.
 
-    ``book`` is the customers' own address book.
+    ``book`` is the customers' own address book. A billing or shipping row has its ``order_id``.
     Only ids travel until the last join, so the wide address rows are shuffled once.
     """
-    emailed = emailed_orders(orders)
-    uses = emailed.select("email", address_uses())
-    uses = uses.unionByName(_default_uses(orders, addresses))
-    uses = salted_join(uses, customers.select("email"), "email", keys_like=emailed)
+    emails = customers.select("email")
+    placed = salted_join(emailed_orders(orders), emails, "email")
+    uses = placed.select("email", F.col("entity_id").alias("order_id"), address_uses())
+    defaults = _default_uses(orders, addresses).join(emails, "email")
+    uses = uses.unionByName(defaults, allowMissingColumns=True)
     typed = _with_typed_fields(uses, orders, addresses).withColumnRenamed("address_id", "source_id")
     saved = book.drop("address_id", "region_id", "account_id").withColumn("origin", F.lit("book"))
     gathered = typed.unionByName(saved, allowMissingColumns=True)
@@ -191,7 +192,7 @@ def phone_owners(gathered: DataFrame) -> DataFrame:
 def lost_phones(gathered: DataFrame, owners: DataFrame) -> DataFrame:
     """``(clean_phone, email)`` of each address whose phone goes to another customer."""
     claims = gathered.select("clean_phone", "email")
-    return salted_join(claims, owners, "clean_phone").where("email != owner").drop("owner")
+    return sparse_join(claims, owners, "clean_phone").where("email != owner").drop("owner")
 
 
 def phone_notes(lost: DataFrame) -> DataFrame:
@@ -202,7 +203,7 @@ def phone_notes(lost: DataFrame) -> DataFrame:
 def finish_addresses(gathered: DataFrame, owners: DataFrame) -> DataFrame:
     """The gathered addresses with names and streets cleansed and lost phones blanked."""
     return (
-        salted_join(gathered, owners, "clean_phone", "left")
+        sparse_join(gathered, owners, "clean_phone", "left")
         .transform(cleansing.with_recased_names)
         .transform(cleansing.with_address_lines)
         .select(
@@ -213,6 +214,7 @@ def finish_addresses(gathered: DataFrame, owners: DataFrame) -> DataFrame:
             *ADDRESS_FIELDS[:-1],
             "clean_phone",
             F.expr("if(email != owner, '', clean_phone) AS phone"),
+            "order_id",
         )
     )
 

@@ -289,10 +289,10 @@ class Migration:
         return stack(tables)
 
     def _stamp(self, entity: str) -> str:
-        """Changes with the extracts, the settings, the merges, and the loss of any linked id."""
+        """Changes with the extracts, settings, merges and columns, and when a linked id is lost."""
         lost = ENTITIES[entity].links_to and self.courier.ledger.removed.versions.segments()
         sources = self.shop.stamp, self.settings, self.merges.versions.segments(), lost
-        return hashlib.sha256(repr(sources).encode()).hexdigest()[:32]
+        return hashlib.sha256(repr((sources, ENTITIES[entity].schemas)).encode()).hexdigest()[:32]
 
     def _merged_shop(self, *tables: str) -> Shop:
         """The shop, with each merged email in these tables read as its final one."""

@@ -25,7 +25,9 @@ from cartferry.operators.keyed import stack
 from cartferry.operators.skew import salted_join
 from cartferry.settings import Settings
 from cartferry.sources.extracts import Shop
+from cartferry.sources.layouts import COMPACT
 from cartferry.sources.scratch import materialize, reused
+from cartferry.sources.sizes import has_small_input
 from cartferry.sources.tables import Tables
 
 MONEY = "decimal(10,2)"
@@ -39,7 +41,7 @@ CUSTOMER_SCHEMAS = {
         accepts_marketing int, tax_exempt int, tags string, note string""",
     "addresses": f"""
         email string, origin string, source_id bigint, is_default int, {ADDRESS},
-        clean_phone string""",
+        clean_phone string, order_id bigint""",
     "metafields": """
         email string, key string, description string, namespace string, value string,
         value_type string""",
@@ -111,7 +113,7 @@ def gathered_addresses(
     accounts = customers.accounts_of(buyers, shop.accounts)
     book = addresses.address_book(shop.attributes, accounts, shop.lookups, settings)
     return materialize(
-        addresses.gather_addresses(buyers, shop.orders, shop.addresses, book, settings)
+        addresses.gather_addresses(buyers, shop.orders, shop.addresses, book, settings), **COMPACT
     )
 
 
@@ -180,10 +182,13 @@ def order_tables(
     shop: Shop, settings: Settings, customer_addresses: DataFrame, card_ids: DataFrame
 ) -> Tables:
     """The order tables, for the orders of staged customers. All are keyed by ``order_id``."""
-    source = materialize(orders.migrating_orders(shop.orders, customer_addresses))
-    transactions = reused(payments.all_transactions(shop.payments, shop.vouchers, card_ids, source))
-    labels = products.current_labels(shop.catalog, shop.attributes, settings)
-    progress = reused(fulfillments.order_progress(shop.activity))
+    source = orders.migrating_orders(shop.orders, customer_addresses)
+    source = source.drop("customer_id", "customer_group_id")
+    source = materialize(source) if has_small_input(source) else reused(source, "entity_id")
+    paid = payments.all_transactions(shop.payments, shop.vouchers, card_ids, source)
+    transactions = reused(paid, "order_id")
+    labels = reused(products.current_labels(shop.catalog, shop.attributes, settings))
+    progress = reused(fulfillments.order_progress(shop.activity), "order_id")
     headers = (
         orders.order_headers(source, settings, "phone", *orders.schedule_dates())
         .transform(orders.with_comments, shop.activity)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
@@ -12,6 +11,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from cartferry.sources.files import TemporaryFolder
+from cartferry.sources.layouts import write_buckets
 from cartferry.sources.sizes import has_small_input, shuffle_partitions
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
@@ -39,23 +39,18 @@ def materialize(rows: DataFrame, partition_by: str | None = None, **options: str
 
 
 def bucketed(rows: DataFrame, key: str) -> DataFrame:
-    """Like ``materialize``, but in buckets: later joins and groupings on the key need no shuffle.
+    """Like ``materialize``, but in buckets: joins and groupings on the key need no shuffle."""
+    return write_buckets(rows, _step_path(rows.sparkSession), key, shuffle_partitions(rows))
 
-    Spark learns of buckets only through its catalog, so the table is listed there for a moment.
+
+def reused(rows: DataFrame, key: str | None = None) -> DataFrame:
+    """Rows that several branches of a plan read: materialized, unless they are cheap to redo.
+
+    With a ``key`` they are stored in its buckets, and joined there instead of being broadcast.
     """
-    spark, buckets = rows.sparkSession, shuffle_partitions(rows)
-    name = f"cartferry_step_{uuid.uuid4().hex}"
-    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
-    writer.saveAsTable(name, "parquet", path=_step_path(spark))
-    try:
-        return spark.table(name)
-    finally:
-        spark.sql(f"DROP TABLE {name}")
-
-
-def reused(rows: DataFrame) -> DataFrame:
-    """Rows that several branches of a plan read: materialized, unless they are cheap to redo."""
-    return rows if has_small_input(rows) else materialize(rows)
+    if has_small_input(rows):
+        return rows
+    return bucketed(rows, key).hint("merge") if key else materialize(rows)
 
 
 @contextmanager
