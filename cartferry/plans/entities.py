@@ -14,7 +14,8 @@ from cartferry.operators.replies import CREATE_STEP
 from cartferry.operators.skew import salted_join
 from cartferry.plans import staging
 from cartferry.settings import Settings
-from cartferry.sources.scratch import materialize
+from cartferry.sources.scratch import bucketed, materialize
+from cartferry.sources.sizes import has_small_input
 from cartferry.sources.tables import Tables
 
 
@@ -27,6 +28,7 @@ class Entity:
     entities whose staging tables or target ids this one is staged from; its documents carry the ids
     of the one that it ``links_to``. ``send_order`` is a SQL expression over the root table and its
     ``record_key``. ``sizes`` estimates the documents, where their lists have no bound.
+    Tables that are staged in buckets of ``bucket_by`` are cut down, sized and nested in place.
     """
 
     name: str
@@ -38,6 +40,7 @@ class Entity:
     source_id: str = "source_id"
     needs: tuple[str, ...] = ()
     links_to: str | None = None
+    bucket_by: str | None = None
     sizes: Callable[[Tables], DataFrame] | None = None
     repair: Callable[[DataFrame], DataFrame] | None = None
     follow_ups: Callable[[DataFrame, DataFrame], DataFrame] | None = None
@@ -88,9 +91,17 @@ class Entity:
     def _narrowed(self, staged: Tables, keys: DataFrame, how: str) -> Tables:
         """The children are cut down too, so that only those of the remaining records are nested."""
         named = keys.selectExpr(f"record_key AS {self.key}")
-        parents = materialize(staged[self.root].join(named, self.key, how).select(self.child_key))
+        kept = staged[self.root].join(named, self.key, how).select(self.child_key)
+        in_place = self.bucket_by and not has_small_input(kept)
+        parents = bucketed(kept, self.child_key) if in_place else materialize(kept)
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            if in_place:
+                return rows.join(parents.hint("shuffle_hash"), self.child_key, "left_semi")
+            return salted_join(rows, parents, self.child_key, "left_semi")
+
         return staged | {
-            name: salted_join(rows, parents, self.child_key, "left_semi").select(*rows.columns)
+            name: narrow(rows).select(*rows.columns)
             for name, rows in staged.items()
             if self.child_key in rows.columns
         }
@@ -127,6 +138,7 @@ ORDER = Entity(
     source_id="order_id",
     needs=("customer", "gift_card"),
     links_to="gift_card",
+    bucket_by="order_id",
     sizes=sizing.order_sizes,
     repair=repairs.repair_order_phones,
     follow_ups=follow_ups.order_follow_ups,

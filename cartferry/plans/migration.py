@@ -61,7 +61,9 @@ class Migration:
         self.courier = Courier(shop.spark, self.workspace, settings.max_failures)
         self.merges = Journal(shop.spark, f"{self.workspace}/merges", merging.MERGE_SCHEMA)
         self.snapshots = {
-            name: Snapshot(shop.spark, f"{self.workspace}/staging/{name}", entity.schemas)
+            name: Snapshot(
+                shop.spark, f"{self.workspace}/staging/{name}", entity.schemas, entity.bucket_by
+            )
             for name, entity in ENTITIES.items()
         }
 

@@ -24,6 +24,15 @@ def write_buckets(rows: DataFrame, path: str, key: str, buckets: int) -> DataFra
         return spark.table(name)
 
 
+def read_buckets(spark: SparkSession, path: str, ddl: str, key: str, buckets: int) -> DataFrame:
+    """The rows that ``write_buckets`` has stored with the same key and number."""
+    location = Folder(spark, path).qualified().replace("\\", "\\\\").replace("'", "\\'")
+    layout = f"CLUSTERED BY ({key}) INTO {buckets:d} BUCKETS LOCATION '{location}'"
+    with _listed(spark) as name:
+        spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet {layout}")
+        return spark.table(name)
+
+
 @contextmanager
 def _listed(spark: SparkSession) -> Iterator[str]:
     """Spark learns of buckets only through its catalog, so a table is listed there for a moment."""

@@ -2,10 +2,30 @@
 
 from __future__ import annotations
 
+import pytest
+
+from cartferry.plans.migration import Migration
 from cartferry.plans.orders import order_address_slots
-from tests.support import shuffles
+from tests.support import AS_IF_LARGE, shuffles
+
+
+@pytest.fixture(scope="module")
+def large(spark, messy_shop, tmp_path_factory):
+    """A migration whose tables an earlier one has staged as those of a large shop."""
+    session, workspace = spark.newSession(), f"{tmp_path_factory.mktemp('large')}/o'neil shop"
+    for name, value in (AS_IF_LARGE | {"spark.sql.autoBroadcastJoinThreshold": "1"}).items():
+        session.conf.set(name, value)
+    earlier = Migration.continuing(session, messy_shop, workspace)
+    earlier.refresh_all()
+    return Migration(earlier.shop, workspace)
 
 
 def test_addresses_reach_their_orders_in_one_shuffle(spark, messy_shop):
     moved = [columns for columns, _ in shuffles(order_address_slots(spark, messy_shop))]
     assert sum(bool(columns & {"city", "address"}) for columns in moved) == 1
+
+
+def test_pending_orders_are_nested_where_they_are_stored(large):
+    requests = large.requests("order", large.courier.settled("order"))
+    moved = set().union(*(columns for columns, _ in shuffles(requests)))
+    assert moved <= {"order_id", "email", "buyer_accepts_marketing", "_salt"}
