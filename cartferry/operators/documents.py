@@ -23,6 +23,7 @@ from cartferry.operators.order_lines import properties
 from cartferry.operators.orders import note_attributes
 from cartferry.operators.skew import salted_join, spread_by
 from cartferry.settings import Settings
+from cartferry.sources.sizes import has_small_input
 
 Staged = Mapping[str, DataFrame]
 
@@ -140,6 +141,9 @@ def order_documents(staged: Staged, customers: DataFrame, settings: Settings) ->
 
 def _with_order_parts(rows: DataFrame, staged: Staged, settings: Settings) -> DataFrame:
     """Join all child tables on the order's id. Those with one row per order need no grouping."""
+    if not has_small_input(rows):
+        # Children of few distinct values make tiny files, which Spark would broadcast however long.
+        staged = {name: table.hint("merge") for name, table in staged.items()}
     lines = _decimals_as_text(staged["line_items"]).withColumn("properties", properties())
     rows = with_children(rows, "line_items", lines, "order_id", ["item_id"], LINE_FIELDS)
     for name in ("transactions", "tax_lines"):

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from cartferry.plans.migration import Migration
 from cartferry.plans.orders import order_address_slots
-from tests.support import AS_IF_LARGE, shuffles
+from cartferry.sources.extracts import Shop
+from cartferry.sources.sizes import input_bytes
+from tests.support import AS_IF_LARGE, physical_plan, shuffles
 
 
 @pytest.fixture(scope="module")
@@ -29,3 +33,11 @@ def test_pending_orders_are_nested_where_they_are_stored(large):
     requests = large.requests("order", large.courier.settled("order"))
     moved = set().union(*(columns for columns, _ in shuffles(requests)))
     assert moved <= {"order_id", "email", "buyer_accepts_marketing", "_salt"}
+
+
+def test_child_tables_with_small_files_are_not_broadcast(spark, large, configure):
+    migration = Migration(Shop(spark, large.shop.folder), large.workspace)
+    limit = input_bytes(migration.staged("order")["orders"])
+    configure({"spark.sql.autoBroadcastJoinThreshold": str(limit)})
+    plan = physical_plan(migration.documents("order"))
+    assert len(re.findall(r"SortMergeJoin \[order_id", plan)) >= 7
