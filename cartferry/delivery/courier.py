@@ -23,6 +23,7 @@ from cartferry.operators.ranking import with_rank
 from cartferry.operators.replies import carried_out, created_ids, ledger_entries, refusals
 from cartferry.settings import DEFAULTS
 from cartferry.sources.files import Folder
+from cartferry.sources.layouts import COMPACT
 from cartferry.sources.scratch import materialize, short_lived
 from cartferry.sources.tables import Journal, concurrently
 
@@ -61,7 +62,7 @@ class Courier:
         self, spark: SparkSession, path: str, max_failures: int = DEFAULTS.max_failures
     ) -> None:
         self.spark = spark
-        self.replies = Journal(spark, f"{path}/replies", REPLY_SCHEMA)
+        self.replies = Journal(spark, f"{path}/replies", REPLY_SCHEMA, **COMPACT)
         self.update_replies = Journal(spark, f"{path}/update_replies", REPLY_SCHEMA)
         self.removal_replies = Journal(spark, f"{path}/removal_replies", REPLY_SCHEMA)
         self.ledger = Ledger(spark, f"{path}/ledger")
@@ -92,7 +93,8 @@ class Courier:
             self._begun.touch(entity)
         pending = requests(self.settled(entity))
         waves = itertools.islice(_waves(pending, transport.wave_size), max_waves)
-        return self._send(self.replies, entity, waves, transport, _retrying(repair, "post"))
+        retries = _retrying(repair, "post")
+        return self._send(self.replies, entity, waves, transport, retries, one_step=True)
 
     @short_lived()
     def update(
@@ -202,14 +204,16 @@ class Courier:
         waves: Iterable[DataFrame],
         transport: Transport,
         retries: Transform | None = None,
+        *,
+        one_step: bool = False,
     ) -> DataFrame:
         """Send the waves. No wave lists or reads what earlier ones have stored."""
         first, unresolved = journal.versions.cursor() + 1, 0
 
         def exchange(requests: DataFrame) -> tuple[str, dict]:
             seen = Observation()
-            replies = send(requests, transport).observe(seen, *map(F.expr, WAVE_COUNTS))
-            batch = journal.append(replies, part=entity)
+            replies = send(requests, transport, one_step=one_step)
+            batch = journal.append(replies.observe(seen, *map(F.expr, WAVE_COUNTS)), part=entity)
             if seen.get["outages"]:
                 raise TargetDown(f"{transport.target} answered neither a request nor the probe")
             return batch, seen.get

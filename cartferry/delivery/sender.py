@@ -17,7 +17,7 @@ from cartferry import delivery
 from cartferry.delivery.transport import Reply, Request, Transport
 from cartferry.operators.replies import CREATE_STEP, FIRST_SERVER_ERROR, TURNED_AWAY
 from cartferry.sources.extracts import SOURCE_SCHEMAS
-from cartferry.sources.sizes import shuffle_partitions
+from cartferry.sources.sizes import has_small_input, shuffle_partitions
 from cartferry.sources.tables import parse_schema
 
 # This package travels with each task, so the executors need not have the library installed.
@@ -30,12 +30,13 @@ REPLY_SCHEMA = f"{SOURCE_SCHEMAS['api_replies']}, succeeded boolean, outage bool
 MOST_OUTAGES = 10
 
 
-def send(requests: DataFrame, transport: Transport) -> DataFrame:
+def send(requests: DataFrame, transport: Transport, *, one_step: bool = False) -> DataFrame:
     """The reply to each request, with the columns of the ``api_replies`` extract and two more.
 
     Evaluating the result makes the calls, so write it exactly once and read it back. Each sender
     works in ``send_order``. One record's steps stay together and in order, and after one that
-    fails the others are not sent.
+    fails the others are not sent. ``one_step`` promises that no record has several, so that a
+    transport without a pace of its own can be called wherever the requests are built.
     Reply ids count up from the clock's nanoseconds, which no sender can outrun: they are unique,
     and higher for a record's later replies, without anything having to be looked up.
     """
@@ -61,6 +62,8 @@ def send(requests: DataFrame, transport: Transport) -> DataFrame:
     requests = transport.prepare(requests)
     if transport.senders:
         dealt = requests.repartition(transport.senders, "record_key")
+    elif one_step and transport.wave_size is None and not has_small_input(requests):
+        dealt = requests.coalesce(most_tasks)
     else:
         dealt = requests.repartition("record_key")
     return (

@@ -179,11 +179,9 @@ def _distinct_addresses(addresses: DataFrame) -> DataFrame:
     spreads a busy customer's rows over the cluster and leaves only those few to be nested.
     """
     folded = F.to_json(F.array(*map(fold, ADDRESS_FIELDS)))
-    # The hash only leads the key, where it lets the sort tell most rows apart by eight bytes.
-    spellings = (
-        addresses.withColumn("folded", folded)
-        .groupBy(F.xxhash64("folded"), "folded", "email", "is_default")
-        .agg(F.min(F.struct(*ADDRESS_FIELDS)).alias("address"))
+    # A digest stands for the folded address, which would else travel beside the address itself.
+    spellings = addresses.groupBy(F.unhex(F.md5(folded)), "email", "is_default").agg(
+        F.min(F.struct(*ADDRESS_FIELDS)).alias("address")
     )
     return spellings.selectExpr("email", "address.*", "is_default AS `default`").withColumns(
         {name: title_case(name) for name in ("address1", "address2", "city")}

@@ -5,7 +5,10 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from cartferry.delivery.courier import Courier
+from cartferry.delivery.dry_run import DryRun
 from cartferry.plans.migration import Migration
 from cartferry.plans.orders import order_address_slots
 from cartferry.sources.extracts import Shop
@@ -24,6 +27,37 @@ def large(spark, messy_shop, tmp_path_factory):
     return Migration(earlier.shop, workspace)
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The rows of each Parquet or JSON table that is written during the test."""
+    tables = []
+
+    def noting(write):
+        def note(writer, *arguments, **options):
+            tables.append(writer._df)
+            return write(writer, *arguments, **options)
+
+        return note
+
+    for kind in ("parquet", "json"):
+        monkeypatch.setattr(DataFrameWriter, kind, noting(getattr(DataFrameWriter, kind)))
+    return tables
+
+
+def product_requests(spark, method: str, endpoint: str):
+    """Ninety requests, in more partitions than the session shuffles into."""
+    return spark.range(0, 90, numPartitions=9).selectExpr(
+        "'product' AS entity",
+        "string(id) AS record_key",
+        "1 AS attempt",
+        "0 AS step",
+        f"'{method}' AS method",
+        f"'{endpoint}' AS endpoint",
+        "to_json(named_struct('product', named_struct('title', 'Box'))) AS body",
+        "id AS send_order",
+    )
+
+
 def test_addresses_reach_their_orders_in_one_shuffle(spark, messy_shop):
     moved = [columns for columns, _ in shuffles(order_address_slots(spark, messy_shop))]
     assert sum(bool(columns & {"city", "address"}) for columns in moved) == 1
@@ -41,3 +75,11 @@ def test_child_tables_with_small_files_are_not_broadcast(spark, large, configure
     configure({"spark.sql.autoBroadcastJoinThreshold": str(limit)})
     plan = physical_plan(migration.documents("order"))
     assert len(re.findall(r"SortMergeJoin \[order_id", plan)) >= 7
+
+
+def test_documents_are_sent_from_where_they_are_built(spark, workspace, as_if_large, written):
+    requests = product_requests(spark, "post", "/products.json")
+    courier = Courier(spark, workspace)
+    replies = courier.create("product", lambda _: requests, DryRun(validate=False))
+    assert "Exchange" not in physical_plan(written[0])
+    assert replies.where("succeeded").select("reply_id").distinct().count() == 90
