@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cartferry.operators import follow_ups, repairs, sizing
 from cartferry.operators.ranking import with_rank
 from cartferry.operators.replies import CREATE_STEP
-from cartferry.operators.skew import salted_join
+from cartferry.operators.skew import sparse_join
 from cartferry.plans import staging
 from cartferry.settings import Settings
 from cartferry.sources.scratch import bucketed, materialize
@@ -98,7 +98,7 @@ class Entity:
         def narrow(rows: DataFrame) -> DataFrame:
             if in_place:
                 return rows.join(parents.hint("shuffle_hash"), self.child_key, "left_semi")
-            return salted_join(rows, parents, self.child_key, "left_semi")
+            return sparse_join(rows, parents, self.child_key, "left_semi")
 
         return staged | {
             name: narrow(rows).select(*rows.columns)

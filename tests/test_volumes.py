@@ -13,7 +13,7 @@ from cartferry.plans.migration import Migration
 from cartferry.plans.orders import order_address_slots
 from cartferry.sources.extracts import Shop
 from cartferry.sources.sizes import input_bytes
-from tests.support import AS_IF_LARGE, physical_plan, shuffles
+from tests.support import AS_IF_LARGE, physical_plan, rows_shuffled, shuffles
 
 
 @pytest.fixture(scope="module")
@@ -83,3 +83,10 @@ def test_documents_are_sent_from_where_they_are_built(spark, workspace, as_if_la
     replies = courier.create("product", lambda _: requests, DryRun(validate=False))
     assert "Exchange" not in physical_plan(written[0])
     assert replies.where("succeeded").select("reply_id").distinct().count() == 90
+
+
+def test_a_selective_delivery_shuffles_only_the_selected_addresses(large):
+    chosen = large.sendable_keys("customer").orderBy("record_key").limit(2)
+    among = chosen.selectExpr("'customer' AS entity", "record_key")
+    addresses = large.pending("customer", among.limit(0), among)["addresses"]
+    assert rows_shuffled(addresses, "city") == addresses.count() > 0
