@@ -13,7 +13,8 @@ from cartferry.plans.migration import Migration
 from cartferry.plans.orders import order_address_slots
 from cartferry.sources.extracts import Shop
 from cartferry.sources.sizes import input_bytes
-from tests.support import AS_IF_LARGE, physical_plan, rows_shuffled, shuffles
+from tests.support import AS_IF_LARGE, physical_plan, rows_of, rows_shuffled, shuffles
+from tests.tiny_shop import tiny_tables
 
 
 @pytest.fixture(scope="module")
@@ -90,3 +91,19 @@ def test_a_selective_delivery_shuffles_only_the_selected_addresses(large):
     among = chosen.selectExpr("'customer' AS entity", "record_key")
     addresses = large.pending("customer", among.limit(0), among)["addresses"]
     assert rows_shuffled(addresses, "city") == addresses.count() > 0
+
+
+def test_new_card_ids_are_linked_without_deriving_the_orders_again(spark, shop_with, monkeypatch):
+    tables = tiny_tables()
+    tables["order_payments"] = [row for row in tables["order_payments"] if row["parent_id"] != 2]
+    spent = [{"action_code": code, "amount": "5", "order_increment_id": "N2"} for code in (1, 5)]
+    tables["gift_vouchers"].append({"giftvoucher_id": 2, "gift_code": "SPENT", "history": spent})
+    migration = Migration(Shop(spark, shop_with(**tables)))
+    before = rows_of(migration.stage("order")["orders"], "name", "processing_method")
+    migration.run(["gift_card"], transport=DryRun(validate=False))
+    with monkeypatch.context() as patch:
+        patch.delattr("cartferry.plans.staging.order_tables")
+        relinked = migration.refresh("order")
+    assert rows_of(relinked["orders"], "name", "processing_method") != before
+    for name, rows in migration.stage("order").items():
+        assert rows_of(relinked[name]) == rows_of(rows), name
