@@ -65,18 +65,23 @@ class Entity:
         if self.sizes:
             sizing.refuse_oversized(self.sizes(staged), self.key, settings)
 
-    def send_ranks(self, staged: Tables) -> DataFrame:
-        """``(record_key, send_rank)``: each record's place in line, found without its document."""
-        line = (
-            staged[self.root]
-            .withColumn("record_key", F.col(self.key))
-            .selectExpr("record_key", f"'{self.name}' AS entity", f"{self.send_order} AS place")
+    def with_send_ranks(self, documents: DataFrame, staged: Tables) -> DataFrame:
+        """Add ``send_rank`` to the tables' documents: each record's place in line.
+
+        Only keys are ranked, and the ranks go to where the documents are nested.
+        """
+        root = staged[self.root]
+        has_ids = self.bucket_by and root.where(F.isnull(self.bucket_by)).isEmpty()
+        home = self.bucket_by if has_ids else "record_key"
+        line = root.withColumn("record_key", F.col(self.key)).selectExpr(
+            f"{home} AS home", "record_key", f"'{self.name}' entity", f"{self.send_order} AS place"
         )
         ranked = with_rank(line, "send_rank", "entity", ["place", "record_key"])
-        return ranked.select("record_key", "send_rank")
+        ranks = ranked.selectExpr(f"home AS {home}", "send_rank")
+        return documents.join(ranks.hint("shuffle_hash"), home)
 
-    def requests(self, documents: DataFrame) -> DataFrame:
-        """The request that creates each document's record."""
+    def requests(self, documents: DataFrame, *extra: str) -> DataFrame:
+        """The request that creates each document's record, followed by any ``extra`` columns."""
         return documents.selectExpr(
             f"'{self.name}' AS entity",
             "record_key",
@@ -86,6 +91,7 @@ class Entity:
             f"'/{self.name}s.json' AS endpoint",
             "body",
             f"{self.send_order} AS send_order",
+            *extra,
         )
 
     def _narrowed(self, staged: Tables, keys: DataFrame, how: str) -> Tables:

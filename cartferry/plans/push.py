@@ -5,6 +5,8 @@ Without a transport each job is a dry run, which shows what the target would ref
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from cartferry.plans.entities import ENTITIES
 from cartferry.plans.migration import Migration
 from cartferry.settings import DEFAULTS, Settings
 from cartferry.sources.scratch import short_lived
+from cartferry.sources.sizes import input_bytes
 from cartferry.sources.tables import concurrently
 from cartferry.sources.versions import Versions
 
@@ -24,6 +27,11 @@ EXPORT_SCHEMA = """
     entity string, record_key string, send_rank bigint, method string, endpoint string,
     body string"""
 
+LINES_PER_FILE = 20_000
+
+# Requests take about ten times the room of their staging tables. Beyond this they are compressed.
+MOST_PLAIN_STAGED_BYTES = 32 << 20
+
 
 def push_customers(
     spark: SparkSession,
@@ -105,13 +113,18 @@ def export_requests(
     source_dir: str,
     workspace: str | None = None,
     settings: Settings = DEFAULTS,
+    compression: str | None = None,
 ) -> DataFrame:
     """Write the requests for all undelivered records as JSON Lines, for another tool to send.
 
     Each entity gets a folder whose files, taken by name, hold its requests in sending order.
+    ``compression`` is one of Spark's codecs, or 'none'. By default only a large shop gets gzip.
     """
     migration = Migration.continuing(spark, source_dir, workspace, settings)
     migration.refresh_all()
+    if compression is None:
+        staged = (rows for entity in ENTITIES for rows in migration.staged(entity).values())
+        compression = "gzip" if sum(map(input_bytes, staged)) > MOST_PLAIN_STAGED_BYTES else "none"
     exports = Versions(spark, f"{migration.workspace}/export")
     folder = exports.start()
 
@@ -119,10 +132,14 @@ def export_requests(
     def export(entity: str) -> DataFrame:
         kind = ENTITIES[entity]
         pending = migration.pending(entity, migration.courier.ledger.ids(entity))
-        requests = kind.requests(migration.documents(entity, pending))
-        ranked = requests.join(kind.send_ranks(pending), "record_key")
-        lines = ranked.select("entity", "record_key", "send_rank", "method", "endpoint", "body")
-        lines.orderBy("send_rank").write.json(f"{folder}/{entity}")
+        ranked = kind.with_send_ranks(migration.documents(entity, pending), pending)
+        requests = kind.requests(ranked, "send_rank")
+        lines = requests.select("entity", "record_key", "send_rank", "method", "endpoint", "body")
+        # The ranks say which file a line belongs in. A sort would build all twice, to sample them.
+        files = max(1, math.ceil(pending[kind.root].count() / LINES_PER_FILE))
+        filed = lines.repartitionById(files, F.expr(f"int((send_rank - 1) div {LINES_PER_FILE})"))
+        in_order = filed.sortWithinPartitions("send_rank")
+        in_order.write.json(f"{folder}/{entity}", compression=compression)
         return spark.read.json(f"{folder}/{entity}", EXPORT_SCHEMA, mode="FAILFAST")
 
     written = concurrently(spark, export, ENTITIES)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import gzip
+import json
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -11,6 +14,7 @@ from cartferry.delivery.courier import Courier
 from cartferry.delivery.dry_run import DryRun
 from cartferry.plans.migration import Migration
 from cartferry.plans.orders import order_address_slots
+from cartferry.plans.push import export_requests
 from cartferry.sources.extracts import Shop
 from cartferry.sources.sizes import input_bytes
 from tests.support import AS_IF_LARGE, physical_plan, rows_of, rows_shuffled, shuffles
@@ -45,6 +49,10 @@ def written(monkeypatch):
     return tables
 
 
+def times_shuffled(rows, column: str) -> int:
+    return sum(column in columns for columns, _ in shuffles(rows))
+
+
 def product_requests(spark, method: str, endpoint: str):
     """Ninety requests, in more partitions than the session shuffles into."""
     return spark.range(0, 90, numPartitions=9).selectExpr(
@@ -107,3 +115,16 @@ def test_new_card_ids_are_linked_without_deriving_the_orders_again(spark, shop_w
     assert rows_of(relinked["orders"], "name", "processing_method") != before
     for name, rows in migration.stage("order").items():
         assert rows_of(relinked[name]) == rows_of(rows), name
+
+
+def test_a_large_export_moves_each_body_once_into_compressed_files(large, written, monkeypatch):
+    monkeypatch.setattr("cartferry.plans.push.MOST_PLAIN_STAGED_BYTES", 1000)
+    monkeypatch.setattr("cartferry.plans.push.LINES_PER_FILE", 20)
+    exported = export_requests(large.shop.spark, large.shop.folder, large.workspace)
+    files = sorted(Path(large.workspace).glob("export/*/order/*.json.gz"))
+    text = b"".join(gzip.decompress(file.read_bytes()) for file in files)
+    lines = [tuple(json.loads(line).values()) for line in text.splitlines()]
+    assert len(files) > 1
+    assert [line[2] for line in lines] == list(range(1, len(lines) + 1))
+    assert sorted(lines) == rows_of(exported.where("entity = 'order'"))
+    assert [times_shuffled(rows, "body") for rows in written if "body" in rows.columns] == [1] * 4
