@@ -13,9 +13,10 @@ from cartferry.delivery.transport import Transport
 from cartferry.operators.keyed import stack
 from cartferry.operators.replies import CREATE_STEP, RECORD, ledger_entries, with_outcome
 from cartferry.operators.skew import salted_join
-from cartferry.plans.entities import ENTITIES, GIFT_CARD
+from cartferry.plans.entities import ENTITIES, GIFT_CARD, ORDER
 from cartferry.plans.migration import Migration
 from cartferry.settings import DEFAULTS, Settings
+from cartferry.sources.layouts import COMPACT
 from cartferry.sources.scratch import materialize, short_lived
 from cartferry.sources.tables import Snapshot, Tables, concurrently
 
@@ -85,15 +86,20 @@ def prepare_updates(migration: Migration) -> Tables:
     """Replace the workspace's update requests, and return them by entity."""
     spark = migration.shop.spark
     migration.refresh_all()
-    versions = materialize(sent_versions(migration), "entity")
+    orders = ORDER.sendable(migration.staged(ORDER.name))[ORDER.root]
+    homes = orders.selectExpr(f"'{ORDER.name}' AS entity", "name AS record_key", "order_id")
+    # With its order's id, a sent version can go to where the new one is nested.
+    entries = migration.courier.ledger.read().join(homes.hint("merge"), RECORD, "left")
+    versions = materialize(sent_versions(migration, entries), "entity", **COMPACT)
 
     def requests(entity: str) -> DataFrame:
         kind, delivered = ENTITIES[entity], versions.where(F.col("entity") == entity)
         tables = kind.only(kind.sendable(migration.staged(entity)), delivered)
+        home = kind.bucket_by or "record_key"
         return (
             migration.documents(entity, tables)
-            .select("record_key", "body")
-            .join(delivered, "record_key")
+            .select(home, "body")
+            .join(delivered.hint("merge"), home)
             .transform(changed_records)
             .selectExpr(
                 "*",
@@ -108,8 +114,8 @@ def prepare_updates(migration: Migration) -> Tables:
     return stored.replace(dict(zip(ENTITIES, concurrently(spark, requests, ENTITIES), strict=True)))
 
 
-def sent_versions(migration: Migration) -> DataFrame:
-    """``(entity, record_key, target_id, sent, whole)``: the last accepted body of each record.
+def sent_versions(migration: Migration, entries: DataFrame) -> DataFrame:
+    """The ledger's ``entries`` with ``sent`` and ``whole``: each record's last accepted body.
 
     What was sent from this workspace is known ``whole``, and as it was before any repair, so that
     a repaired phone is no change. For earlier deliveries there is the ``sent_requests`` extract.
@@ -120,12 +126,12 @@ def sent_versions(migration: Migration) -> DataFrame:
     first_attempts = own.where((F.col("step") == CREATE_STEP) & (F.col("attempt") == 1))
     versions = first_attempts.join(accepted, RECORD).where("reply_id <= accepted_id")
     latest = versions.groupBy(*RECORD).agg(F.max_by("request_body", "reply_id").alias("own_body"))
+    kept, ledger = migration.shop.sent_requests, courier.ledger.journal.read()
     return (
-        salted_join(courier.ledger.read(), migration.shop.sent_requests, "reply_id", "left")
+        salted_join(entries, kept, "reply_id", "left", keys_like=ledger)
         .join(latest, RECORD, "left")
         .selectExpr(
-            *RECORD,
-            "target_id",
+            *entries.drop("reply_id", "attempt", "recorded_at").columns,
             "coalesce(own_body, request_body) AS sent",
             "own_body IS NOT NULL AS whole",
         )

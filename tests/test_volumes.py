@@ -15,6 +15,7 @@ from cartferry.delivery.dry_run import DryRun
 from cartferry.plans.migration import Migration
 from cartferry.plans.orders import order_address_slots
 from cartferry.plans.push import export_requests
+from cartferry.plans.updates import prepare_updates
 from cartferry.sources.extracts import Shop
 from cartferry.sources.sizes import input_bytes
 from tests.support import AS_IF_LARGE, physical_plan, rows_of, rows_shuffled, shuffles
@@ -128,3 +129,9 @@ def test_a_large_export_moves_each_body_once_into_compressed_files(large, writte
     assert [line[2] for line in lines] == list(range(1, len(lines) + 1))
     assert sorted(lines) == rows_of(exported.where("entity = 'order'"))
     assert [times_shuffled(rows, "body") for rows in written if "body" in rows.columns] == [1] * 4
+
+
+def test_documents_are_compared_where_they_are_nested(large, written):
+    assert not prepare_updates(large)["order"].isEmpty()
+    (orders,) = (rows for rows in written if "/orders/" in physical_plan(rows).split("FileScan")[0])
+    assert times_shuffled(orders, "body") == 0
