@@ -63,7 +63,7 @@ class Courier:
     ) -> None:
         self.spark = spark
         self.replies = Journal(spark, f"{path}/replies", REPLY_SCHEMA, **COMPACT)
-        self.update_replies = Journal(spark, f"{path}/update_replies", REPLY_SCHEMA)
+        self.update_replies = Journal(spark, f"{path}/update_replies", REPLY_SCHEMA, **COMPACT)
         self.removal_replies = Journal(spark, f"{path}/removal_replies", REPLY_SCHEMA)
         self.ledger = Ledger(spark, f"{path}/ledger")
         self.error_log = ErrorLog(spark, f"{path}/error_log")
@@ -109,8 +109,8 @@ class Courier:
         They are kept apart from those to creations, and never reach the ledger.
         """
         self.open_books(transport)
-        waves = _waves(requests, transport.wave_size)
-        return self._send(self.update_replies, entity, waves, transport, _retrying(repair, "put"))
+        waves, retries = _waves(requests, transport.wave_size), _retrying(repair, "put")
+        return self._send(self.update_replies, entity, waves, transport, retries, one_step=True)
 
     @short_lived()
     def follow_up(self, entity: str, actions: Transform, transport: Transport) -> DataFrame:

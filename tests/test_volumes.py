@@ -135,3 +135,10 @@ def test_documents_are_compared_where_they_are_nested(large, written):
     assert not prepare_updates(large)["order"].isEmpty()
     (orders,) = (rows for rows in written if "/orders/" in physical_plan(rows).split("FileScan")[0])
     assert times_shuffled(orders, "body") == 0
+
+
+def test_updates_are_sent_from_where_they_are_read(spark, workspace, as_if_large, written):
+    requests = product_requests(spark, "put", "/products/7.json")
+    replies = Courier(spark, workspace).update("product", requests, DryRun(validate=False))
+    assert "Exchange" not in physical_plan(written[0])
+    assert replies.where("succeeded").select("reply_id").distinct().count() == 90
