@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartferry.functions.contacts import normalize_email
-from cartferry.operators.skew import salted_join
+from cartferry.operators.skew import sparse_join
 
 MERGE_SCHEMA = "email string, final_email string"
 
@@ -36,7 +36,7 @@ def remap(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     """The rows with each email in the column that is among the ``replacements`` replaced."""
     finals = merges.selectExpr("email AS _email", "final_email AS _final")
     return (
-        salted_join(rows.withColumn("_email", normalize_email(column)), finals, "_email", "left")
+        sparse_join(rows.withColumn("_email", normalize_email(column)), finals, "_email", "left")
         .withColumn(column, F.coalesce("_final", column))
         .select(*rows.columns)
     )

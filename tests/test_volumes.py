@@ -12,6 +12,7 @@ from pyspark.sql import DataFrameWriter
 
 from cartferry.delivery.courier import Courier
 from cartferry.delivery.dry_run import DryRun
+from cartferry.operators.merging import remap
 from cartferry.plans.migration import Migration
 from cartferry.plans.orders import order_address_slots
 from cartferry.plans.push import export_requests
@@ -142,3 +143,12 @@ def test_updates_are_sent_from_where_they_are_read(spark, workspace, as_if_large
     replies = Courier(spark, workspace).update("product", requests, DryRun(validate=False))
     assert "Exchange" not in physical_plan(written[0])
     assert replies.where("succeeded").select("reply_id").distinct().count() == 90
+
+
+def test_merging_shuffles_only_the_rows_of_replaced_emails(spark, only_tiny_broadcasts):
+    rows = spark.range(1000).selectExpr("id AS number", "concat(id, '@shop.example') AS buyer")
+    merges = rows.where("number < 3").selectExpr("buyer email", "'a@shop.example' final_email")
+    merged = remap(rows, "buyer", merges)
+    assert rows_shuffled(merged, "number") == 3
+    assert rows_of(merged.where("buyer = 'a@shop.example'"), "number") == [(0,), (1,), (2,)]
+    assert merged.count() == 1000
