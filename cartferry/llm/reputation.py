@@ -63,8 +63,9 @@ def host_reputation(
 
     ``pages`` has ``url`` and ``bad``, which is null for a page without a label. A site is a host
     without user, port and final dot. ``bad_share`` is its posterior mean, and the true share is
-    above ``bad_share_bound`` with about that ``confidence``. Further rows, such as "?.example.com"
-    and "?.com", have the prior of any site that is new to a domain or to a suffix.
+    above ``bad_share_bound`` with about that ``confidence``. The further columns
+    ``domain_shares`` and ``suffix_shares`` hold both for any site that is new to its domain or
+    suffix.
 
     Null and malformed URLs count as one site with an empty name. Repeated rows count each time,
     other columns are ignored and no pages give no rows.
@@ -88,11 +89,12 @@ def host_reputation(
 
         weight = F.col("labelled") + F.col("strength")
         mean = (F.col("bad") + F.col("strength") * F.col("prior")) / weight
-        return level.select(
+        rated = level.select(
             *("site", "domain", "suffix", "labelled", "bad"),
             mean.alias("bad_share"),
             beta_lower_bound(mean, weight, confidence).alias("bad_share_bound"),
         )
+        return _with_newcomers_shares(rated)
 
     return distil(build)
 
@@ -130,9 +132,12 @@ def filter_urls(
     sited = parsed.withColumn("site", _site(host))
     lineage = _lineage(F.col("site"), suffixes)
     judged = named = sited.withColumns({up: _any_in(lineage[up]) for up in ("domain", "suffix")})
-    shares = reputation.select("site", F.struct("bad_share", "bad_share_bound"))
-    for level in ("site", "domain", "suffix"):
-        judged = salted_join(judged, shares.toDF(level, f"{level}_shares"), level, "left", named)
+    own = reputation.select("site", F.struct("bad_share", "bad_share_bound").alias("site_shares"))
+    judged = salted_join(judged, own, "site", "left", named)
+    for level in ("domain", "suffix"):
+        name = f"{level}_shares"
+        shares = reputation.groupBy(_any_in(F.col(level)).alias(level)).agg(F.max(name).alias(name))
+        judged = salted_join(judged, shares, level, "left", named)
     return judged.select(
         *parsed.columns,
         ruling["rule"].alias("rule"),
@@ -188,6 +193,17 @@ def _newcomers(parents: DataFrame, parent: str, child: str) -> DataFrame:
     return parents.withColumns(blank)
 
 
+def _with_newcomers_shares(rated: DataFrame) -> DataFrame:
+    """The real sites, each with the shares of a newcomer to its domain and to its suffix."""
+    is_new = F.col("site").startswith("?")
+    shares = rated.where(is_new).select("site", F.struct("bad_share", "bad_share_bound"))
+    newcomers = {f"new_to_{level}": _any_in(F.col(level)) for level in ("domain", "suffix")}
+    sites = named = rated.where(~is_new).withColumns(newcomers)
+    for key, name in zip(newcomers, ("domain_shares", "suffix_shares"), strict=True):
+        sites = salted_join(sites, shares.toDF(key, name), key, "left", named)
+    return sites.drop(*newcomers)
+
+
 def _with_priors(children: DataFrame, parents: DataFrame, parent: str) -> DataFrame:
     """Add each child's beta prior: its mean ``prior``, and its ``strength`` in pages.
 
